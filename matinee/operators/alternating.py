@@ -1,0 +1,247 @@
+"""Alternating products of a sparse matrix X with user and movie factors, all three kept distributed.
+
+Users and movies are hashed into blocks, as in blocked alternating least squares. In one half-step, each block of
+one side receives the factor rows that its cells refer to, multiplies, updates its own factors and mails them to the
+blocks that need them. A row travels once per block rather than once per cell, and a half-step is one shuffle.
+
+A row of X too long for one block, such as a blockbuster's, would pull in a large share of the other side. Its
+product is summed by the senders instead, so that it receives one partial sum per block.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions import arrays
+from matinee.functions.hashing import bucket_of
+from matinee.operators.matrix import OTHER_SIDE, RatingMatrix
+from matinee.operators.tiles import map_tiles
+from matinee.runtime import TaskSizes, materialize, task_count
+
+BLOCK_SCHEMA = (
+    "tile int, side string, ids array<long>, peers array<int>, peer_offsets array<long>, "
+    "receive_offsets array<long>, receive_columns array<long>, receive_values array<double>, "
+    "send_offsets array<long>, send_columns array<long>, send_values array<double>"
+)
+# A matrix of doubles addressed to a block, or to every block if ``tile`` is null. Its kind is one of:
+#   mail     factor rows for the other side        gram     the sender's share of its side's Gram matrix
+#   memory   what the sender keeps for next time   parked   the other side's memory, waiting for its turn
+#   history  Gram matrices of earlier half-steps
+MESSAGE_SCHEMA = "tile int, kind string, position int, width int, data binary"
+# Up to this many blocks add up each other's Gram shares themselves, which lets half-steps chain in a single job.
+MAX_GRAM_SHARES = 64
+GRAM_HISTORY = 3
+
+
+@dataclass(frozen=True)
+class HalfStep:
+    """What one block knows when it updates its factors.
+
+    Attributes:
+        ids: the block's users or movies, one for each row.
+        product: its rows of X (or of X transposed) times the other side's factors.
+        grams: the Gram matrices of all factors from the latest half-steps, so the other side's comes first.
+        memory: the matrices that the block returned last time.
+    """
+
+    ids: np.ndarray
+    product: np.ndarray | None
+    grams: list[np.ndarray]
+    memory: list[np.ndarray]
+
+
+# Returns the block's new factors, followed by anything else that it wants to remember.
+Update = Callable[[HalfStep], list[np.ndarray]]
+
+
+class AlternatingFactors:
+    """The factors of both sides of the matrix whose entries are ``cells.value``. Movies take the first turn."""
+
+    def __init__(self, matrix: RatingMatrix, cells: DataFrame, width: int):
+        spark = cells.sparkSession
+        block_cells = max(4, 4 * TaskSizes.of(spark).tile_entries // max(width, 32))
+        self.n_blocks = task_count(spark, matrix.n_cells, block_cells, smallest_share=1 / 8)
+        for side, extent in matrix.extents.items():
+            is_long = F.lit(False)
+            if extent.longest > block_cells // 4:
+                cells, is_long = matrix.attach(cells, side, length="n_cells"), F.col("length") > block_cells // 4
+            cells = cells.withColumn(f"{side}_long", is_long).drop("length")
+        tiles = spark.range(self.n_blocks, numPartitions=1).select(F.col("id").cast("int").alias("tile"))
+        by_block = self._cells_of_side(cells, "user").unionByName(self._cells_of_side(cells, "item"))
+        self.blocks = materialize(map_tiles(tiles, by_block, _pack_blocks, BLOCK_SCHEMA, self.n_blocks))
+        self.messages = spark.createDataFrame([], MESSAGE_SCHEMA).limit(0)
+        self.next_side = "item"
+
+    def run(self, updates: Iterable[Update]) -> list[np.ndarray]:
+        """Apply ``updates`` to the sides in turn, checkpoint, and return the latest Gram matrices, newest first."""
+        every_block = F.sequence(F.lit(0), F.lit(self.n_blocks - 1))
+        receivers = F.explode(F.when(F.col("tile").isNull(), every_block).otherwise(F.array("tile")))
+        for update in updates:
+            self.messages = map_tiles(
+                self.blocks.where(F.col("side") == self.next_side),
+                self.messages.withColumn("tile", receivers),
+                partial(_half_step, update=update),
+                MESSAGE_SCHEMA,
+                self.n_blocks,
+            )
+            self.next_side = OTHER_SIDE[self.next_side]
+            if self.n_blocks > MAX_GRAM_SHARES:
+                self._combine_gram_shares()
+        self.messages = materialize(self.messages)
+        wanted = (F.col("kind") == "gram") | ((F.col("kind") == "history") & (F.col("tile") == 0))
+        grams = _open(self.messages.where(wanted).toArrow())
+        return [sum(grams["gram"]), *grams["history"]]
+
+    def vectors(self, side: str, transform: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        """The latest ``factors`` of each user or movie, after applying ``transform`` to blocks of rows."""
+        key = f"{side}_id"
+
+        def unpack(block: pa.Table, latest: pa.Table) -> pa.Table:
+            factors = transform(_matrix(latest, 0))
+            lengths = np.full(len(factors), factors.shape[1])
+            return pa.table({key: arrays.flat(block["ids"]), "factors": arrays.list_column(lengths, factors.ravel())})
+
+        ids = self.blocks.where(F.col("side") == side).select("tile", "ids")
+        return map_tiles(ids, self._latest(side), unpack, f"{key} long, factors array<double>", self.n_blocks)
+
+    def total(self, side: str, summary: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The sum, over the blocks of one side, of a short vector computed from the block's latest factors."""
+
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    values = summary(_matrix(batch, row))
+                    yield pa.record_batch({"position": np.arange(len(values)), "value": values})
+
+        parts = self._latest(side).mapInArrow(summarize, "position long, value double")
+        return np.array([value for _, value in sorted(parts.groupBy("position").sum("value").collect())])
+
+    def _latest(self, side: str) -> DataFrame:
+        kind = "parked" if side == self.next_side else "memory"
+        return self.messages.where((F.col("kind") == kind) & (F.col("position") == 0))
+
+    def _cells_of_side(self, cells: DataFrame, side: str) -> DataFrame:
+        """Cells by block of ``side``. Of a long row, its block only learns which blocks hold the cells."""
+        other = OTHER_SIDE[side]
+        oriented = cells.select(
+            bucket_of(self.n_blocks, f"{side}_id").alias("tile"),
+            F.lit(side).alias("side"),
+            F.col(f"{side}_id").alias("id"),
+            F.col(f"{side}_long").alias("long"),
+            bucket_of(self.n_blocks, f"{other}_id").alias("peer"),
+            F.col(f"{other}_id").alias("other_id"),
+            F.col(f"{other}_long").alias("other_long"),
+            "value",
+        )
+        elsewhere = F.col("long") & ~F.col("other_long")
+        presence = {"other_id": F.lit(0).cast("long"), "value": (F.col("value") != 0).cast("double")}
+        return oriented.where(~elsewhere).unionByName(oriented.where(elsewhere).withColumns(presence).distinct())
+
+    def _combine_gram_shares(self) -> None:
+        """Add up the Gram shares in a tree, so that each block is sent one matrix rather than one per block."""
+
+        def add(shares: pa.Table) -> pa.Table:
+            return _messages([(None, "gram", min(shares["position"].to_pylist()), sum(_open(shares)["gram"]))])
+
+        messages = materialize(self.messages)
+        shares, span = messages.where(F.col("kind") == "gram"), 1
+        while span < self.n_blocks:
+            span *= MAX_GRAM_SHARES
+            groups = shares.withColumn("group", F.floor(F.col("position") / span)).groupBy("group")
+            shares = groups.applyInArrow(add, MESSAGE_SCHEMA)
+        self.messages = messages.where(F.col("kind") != "gram").unionByName(shares)
+
+
+def _pack_blocks(tile: pa.Table, cells: pa.Table) -> pa.Table:
+    """Turn a block's cells into two sparse matrices: from received rows to its product, and from its factors to mail.
+
+    Both ends number the rows of a message by sorting the same keys, so messages need not carry ids.
+    """
+    blocks = []
+    frame = cells.to_pandas()
+    for side in OTHER_SIDE:
+        own = frame[frame.side == side]
+        ids, rows = arrays.numbered(own.id.to_numpy())
+        own = own.assign(row=rows)[own.value != 0]
+        incoming = _links(own, own.long, own.id.where(own.long, own.other_id), own.value.mask(own.long, 1.0))
+        outgoing = _links(
+            own, own.other_long, own.other_id.where(own.other_long, own.id), own.value.where(own.other_long, 1.0)
+        )
+        incoming, outgoing = incoming.sort_values(["row", "slot"]), outgoing.sort_values(["slot", "row"])
+        rows_per_peer = outgoing.groupby("peer").slot.nunique()
+        blocks.append(
+            {
+                "tile": tile["tile"][0].as_py(),
+                "side": side,
+                "ids": ids,
+                "peers": rows_per_peer.index.to_numpy(),
+                "peer_offsets": arrays.offsets_from(rows_per_peer.to_numpy()),
+                "receive_offsets": arrays.offsets_from(np.bincount(incoming.row, minlength=len(ids))),
+                "receive_columns": incoming.slot.to_numpy(),
+                "receive_values": incoming.value.to_numpy(),
+                "send_offsets": arrays.offsets_from(np.bincount(outgoing.slot)),
+                "send_columns": outgoing.row.to_numpy(),
+                "send_values": outgoing.value.to_numpy(),
+            }
+        )
+    return pa.Table.from_pylist(blocks)
+
+
+def _links(cells: pd.DataFrame, summed: pd.Series, subject: pd.Series, value: pd.Series) -> pd.DataFrame:
+    """Link the block's rows to message slots. A slot holds ``subject``'s factors or, if ``summed``, its partial sum."""
+    links = cells[["row", "peer"]].assign(summed=summed, subject=subject, value=value).drop_duplicates()
+    return links.assign(slot=links.groupby(["peer", "summed", "subject"]).ngroup())
+
+
+def _half_step(block: pa.Table, messages: pa.Table, update: Update) -> pa.Table:
+    def multiply(direction: str, dense: np.ndarray) -> np.ndarray:
+        parts = (arrays.flat(block[f"{direction}_{part}"]) for part in ("offsets", "columns", "values"))
+        return arrays.sparse_product(*parts, dense)
+
+    tile, inbox = block["tile"][0].as_py(), _open(messages)
+    product, grams = None, []
+    if inbox["gram"]:
+        grams = [sum(inbox["gram"]), *inbox["history"]]
+        product = multiply("receive", np.vstack(inbox["mail"] or [grams[0][:0]]))
+    memory = update(HalfStep(arrays.flat(block["ids"]), product, grams, inbox["parked"]))
+    mail = np.split(multiply("send", memory[0]), arrays.flat(block["peer_offsets"])[1:-1])
+    kept = {"memory": memory, "parked": inbox["memory"], "history": grams[:GRAM_HISTORY]}
+    return _messages(
+        [(None, "gram", tile, memory[0].T @ memory[0])]
+        + [(peer, "mail", tile, rows) for peer, rows in zip(arrays.flat(block["peers"]), mail)]
+        + [(tile, kind, position, data) for kind, matrices in kept.items() for position, data in enumerate(matrices)]
+    )
+
+
+def _messages(messages: list[tuple[int | None, str, int, np.ndarray]]) -> pa.Table:
+    tiles, kinds, positions, matrices = zip(*messages)
+    return pa.table(
+        {
+            "tile": pa.array(tiles, pa.int32()),
+            "kind": kinds,
+            "position": pa.array(positions, pa.int32()),
+            "width": pa.array([matrix.shape[1] for matrix in matrices], pa.int32()),
+            "data": pa.array([matrix.tobytes() for matrix in matrices], pa.binary()),
+        }
+    )
+
+
+def _open(messages: pa.Table) -> dict[str, list[np.ndarray]]:
+    """The matrices of each kind, in order of position."""
+    opened = defaultdict(list)
+    for row in np.argsort(messages["position"].to_numpy()):
+        opened[messages["kind"][row].as_py()].append(_matrix(messages, row))
+    return opened
+
+
+def _matrix(messages: pa.Table | pa.RecordBatch, row: int) -> np.ndarray:
+    return np.frombuffer(messages["data"][row].as_buffer()).reshape(-1, messages["width"][row].as_py())
