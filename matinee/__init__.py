@@ -4,10 +4,10 @@ import sys
 
 from pyspark import cloudpickle
 
-from matinee.models import ContentModel, EnsembleModel, FactorModel, HybridModel, NeighborModel, load_model
+from matinee.models import ContentModel, EnsembleModel, FactorModel, HybridModel, NeighborModel, load_model, save_model
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.text import TextIndex
-from matinee.runtime import create_session
+from matinee.runtime import create_session, local_session
 
 # Task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,4 +22,6 @@ __all__ = [
     "TextIndex",
     "create_session",
     "load_model",
+    "local_session",
+    "save_model",
 ]

@@ -1,12 +1,11 @@
 """NumPy helpers for tasks that work on one bounded tile of a matrix.
 
-A column of lists is handled as Arrow stores it: all values in one flat array, and offsets where each list starts.
+A column of lists is handled as Arrow stores it: all values in one flat array, beside the length of each list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,9 +14,10 @@ import pyarrow.compute as pc
 
 from matinee.functions.ranking import SCORE_UNITS, TIE_MARGIN
 
-# Elements in a temporary that should stay in the processor's cache, and in one that only has to fit in memory.
-CACHE_ELEMENTS = 1 << 16
-CHUNK_ELEMENTS = 1 << 22
+# Elements in a temporary that should stay in the processor's cache.
+CACHE_ELEMENTS = 1 << 15
+# Low bits of a sort key that hold a position within a tile.
+POSITION_BITS = 28
 
 
 def flat(column: pa.ChunkedArray) -> np.ndarray:
@@ -25,108 +25,110 @@ def flat(column: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy()
 
 
-def offsets_of(column: pa.ChunkedArray) -> np.ndarray:
-    """Where each list starts in ``flat(column)``, and where the last one ends."""
-    return offsets_from(pc.list_value_length(column).fill_null(0).to_numpy())
+def lengths_of(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(column).fill_null(0).to_numpy()
 
 
-def offsets_from(lengths: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+def starts_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each list starts among the flat values."""
+    return np.cumsum(lengths, dtype=np.int64) - lengths
 
 
-def owners(offsets: np.ndarray) -> np.ndarray:
+def owners(lengths: np.ndarray) -> np.ndarray:
     """For each flat value, the number of the list that holds it."""
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    return np.repeat(np.arange(len(lengths)), lengths)
 
 
-def as_matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as the rows of a matrix."""
-    values = flat(column)
-    return values.reshape(len(column), len(values) // len(column))
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``range(start, start + length)`` for every pair, end to end."""
+    return np.repeat(starts - starts_of(lengths), lengths) + np.arange(lengths.sum())
 
 
 def list_column(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets_from(lengths).astype(np.int32), values)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``range(start, start + length)`` for every pair, end to end."""
-    offsets = offsets_from(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+def as_matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as the rows of a matrix of doubles."""
+    values = flat(column).astype(float, copy=False)
+    return values.reshape(len(column), len(values) // max(len(column), 1))
+
+
+def vector_column(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of lists."""
+    return list_column(np.full(len(matrix), matrix.shape[1]), matrix.ravel())
+
+
+def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids`` in ascending order, and each id's position among them."""
+    positions, distinct = pd.factorize(ids, sort=True)
+    return distinct, positions
 
 
-def chunks(n_rows: int, row_elements: int, elements: int = CHUNK_ELEMENTS) -> Iterator[tuple[int, int]]:
-    """Cut ``n_rows`` into (start, stop) runs of about ``elements`` elements."""
-    step = max(1, elements // max(1, row_elements))
-    return ((start, min(start + step, n_rows)) for start in range(0, n_rows, step))
+def positions_in(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The position of each of ``wanted`` among the distinct ``ids``, or -1 if it is not there."""
+    return pd.Index(ids).get_indexer(wanted)
 
 
-def equal_lengths(starts: np.ndarray, lengths: np.ndarray, width: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def chunks(n_rows: int, rows_per_chunk: int) -> Iterator[slice]:
+    step = max(1, rows_per_chunk)
+    return (slice(start, min(start + step, n_rows)) for start in range(0, n_rows, step))
+
+
+def equal_lengths(starts: np.ndarray, lengths: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Batches of equally long, non-empty lists: their numbers, and a matrix of their flat positions.
 
     Equal lengths turn ragged work into rectangular work. ``width`` is how many elements each position expands to.
     """
     order = np.argsort(lengths, kind="stable")
-    distinct, first, count = np.unique(lengths[order], return_index=True, return_counts=True)
-    for length, begin, n_lists in zip(distinct, first, count):
+    distinct, first = np.unique(lengths[order], return_index=True)
+    for length, lists in zip(distinct, np.split(order, first[1:])):
         if length:
-            for start, stop in chunks(n_lists, length * width, CACHE_ELEMENTS):
-                lists = order[begin + start : begin + stop]
-                yield lists, starts[lists, None] + np.arange(length)
-
+            for chunk in chunks(len(lists), CACHE_ELEMENTS // (length * width)):
+                yield lists[chunk], starts[lists[chunk], None] + np.arange(length)
 
-def sparse_product(offsets: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
-    """A sparse matrix in compressed row form times a dense one."""
-    product = np.zeros((len(offsets) - 1, dense.shape[1]))
-    for rows, entries in equal_lengths(offsets[:-1], np.diff(offsets), dense.shape[1]):
-        product[rows] = (values[entries][:, None, :] @ dense[columns[entries]])[:, 0]
-    return product
 
+class SparseRows:
+    """A sparse matrix, given row by row, for multiplying with dense matrices of about ``width`` columns."""
 
-def numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``ids`` in ascending order, and each id's position among them."""
-    positions, distinct = pd.factorize(ids, sort=True)
-    return distinct, positions
-
+    def __init__(self, lengths: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int):
+        self.n_rows = len(lengths)
+        batches = equal_lengths(starts_of(lengths), lengths, width)
+        self.batches = [(rows, columns[entries], values[entries][:, None]) for rows, entries in batches]
 
-def locate(ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``wanted`` occur in the distinct ``ids``, and at what positions there."""
-    position = pd.Index(ids).get_indexer(wanted)
-    found = np.flatnonzero(position >= 0)
-    return found, position[found]
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        product = np.zeros((self.n_rows, dense.shape[1]))
+        for rows, columns, values in self.batches:
+            product[rows] = (values @ dense.take(columns, axis=0))[:, 0]
+        return product
 
 
-def best_of_groups(groups: np.ndarray, scores: np.ndarray, ties: np.ndarray, n: int) -> np.ndarray:
-    """Positions of each group's ``n`` best entries, by score at nine decimals and then the lower tie value."""
-    order = np.lexsort((ties, -np.rint(scores * SCORE_UNITS), groups))
-    ordered = groups[order]
-    keep = np.ones(len(order), dtype=bool)
-    keep[n:] = ordered[n:] != ordered[:-n]
-    return order[keep]
+def sort_keys(scores: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Integers that put similarities or ratings in order: higher at nine decimals first, then the lower position."""
+    return positions - (np.rint(scores * SCORE_UNITS).astype(np.int64) << POSITION_BITS)
 
 
-def best_of_runs(groups: np.ndarray, scores: np.ndarray, ties: np.ndarray, n: int) -> np.ndarray:
-    """``best_of_groups`` for ascending groups that are far longer than ``n``: sorts only what can win."""
-    offsets = np.append(np.flatnonzero(np.diff(groups, prepend=-1)), len(groups))
-    floors = [np.partition(scores[a:b], -n)[-n] if b - a > n else -np.inf for a, b in pairwise(offsets)]
-    contenders = np.flatnonzero(scores >= np.repeat(floors, np.diff(offsets)) - TIE_MARGIN)
-    return contenders[best_of_groups(groups[contenders], scores[contenders], ties[contenders], n)]
+def best(scores: np.ndarray, positions: np.ndarray, n: int) -> np.ndarray:
+    """Where the first ``n`` by ``sort_keys`` lie along the last axis, in no particular order."""
+    keys = sort_keys(scores, positions)
+    return np.argpartition(keys, n)[..., :n] if keys.shape[-1] > n else np.argsort(keys)
 
 
-def best_of_rows(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, column) of each row's ``n`` best scores, with ties going to the lower column. Minus infinity never wins.
+def best_of_columns(scores: np.ndarray, n: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of each column's ``n`` best scores above its floor, with ties going to the lower row.
 
-    The ``n``-th largest of a few stripe maxima is a cheap floor for the winners, so only a handful get sorted.
+    The ``n``-th largest of a few stripe maxima is a cheap bound on the winners, so only a handful get sorted.
     """
-    n_rows, width = scores.shape
-    stripes = 8 * n
-    contenders = scores > -np.inf
-    if width > n:
-        order = np.rint(scores * SCORE_UNITS)
-        order -= np.arange(width) / (2 * width)
-        depth = width // stripes
-        peaks = order[:, : depth * stripes].reshape(n_rows, depth, stripes).max(axis=1) if depth > 1 else order
-        contenders &= order >= np.partition(peaks, -n, axis=1)[:, -n, None]
-    rows, columns = np.divmod(np.flatnonzero(contenders), width)
-    best = best_of_groups(rows, scores[rows, columns], columns, n)
-    return rows[best], columns[best]
+    height, width = scores.shape
+    if height > n:
+        stripes = 8 * n
+        depth = height // stripes
+        peaks = scores[: depth * stripes].reshape(depth, stripes, width).max(axis=0) if depth > 1 else scores
+        bound = np.partition(peaks, -n, axis=0)[-n]
+        floors = np.maximum(floors, np.nextafter(bound - TIE_MARGIN, -np.inf))
+    rows, columns = np.divmod(np.flatnonzero(scores > floors), width)
+    order = np.lexsort((-np.rint(scores[rows, columns] * SCORE_UNITS), columns.astype(np.min_scalar_type(width))))
+    rows, columns = rows[order], columns[order]
+    leading = np.ones(len(order), dtype=bool)
+    leading[n:] = columns[n:] != columns[:-n]
+    return rows[leading], columns[leading]

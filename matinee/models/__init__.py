@@ -1,4 +1,4 @@
-"""Recommenders with one protocol: ``fit``, ``recommend``, ``predict`` where it applies, ``save`` and ``load_model``."""
+"""Recommenders with one protocol: ``fit``, ``recommend`` and, where it applies, ``predict``."""
 
 from __future__ import annotations
 
@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from matinee.arguments import require_choice
-from matinee.models.base import NotFittedError, Recommender, load_metrics, load_model
-from matinee.models.combined import EnsembleModel, HybridModel, hybrid_members, standard_members
+from matinee.models.base import NotFittedError, Recommender
+from matinee.models.combined import HYBRID_MEMBERS, EnsembleModel, HybridModel, hybrid_members, standard_members
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
 from matinee.models.neighbors import NeighborModel
-
-MODEL_KINDS = ("neighbors", "factors", "content", "hybrid", "ensemble")
+from matinee.models.storage import MODEL_KINDS, load_metrics, load_model, save_model
 
 __all__ = [
     "MODEL_KINDS",
@@ -26,6 +25,7 @@ __all__ = [
     "build_model",
     "load_metrics",
     "load_model",
+    "save_model",
 ]
 
 
@@ -38,8 +38,10 @@ def build_model(
     seed: int = 42,
     max_terms: int = 1000,
     stop_words: Sequence[str] | None = None,
+    extra_columns: Sequence[str] = (),
     cf_weight: float = 0.7,
     content_weight: float = 0.3,
+    hybrid_of: Sequence[str] = HYBRID_MEMBERS,
 ) -> Recommender:
     """An unfitted model from flat options. ``method`` is the model's own; the other options also reach its members."""
     require_choice("model kind", kind, MODEL_KINDS)
@@ -47,11 +49,12 @@ def build_model(
     single = {
         "neighbors": NeighborModel(k_neighbors=k_neighbors, min_common=min_common),
         "factors": FactorModel(n_factors=n_factors, seed=seed),
-        "content": ContentModel(max_terms=max_terms, stop_words=stop_words, seed=seed),
+        "content": ContentModel(max_terms=max_terms, stop_words=stop_words, extra_columns=extra_columns, seed=seed),
     }
     if kind in single:
         return replace(single[kind], **chosen)
     members = standard_members(**single)
     if kind == "ensemble":
         return EnsembleModel(**chosen, members=members)
-    return HybridModel(**chosen, members=hybrid_members(members), cf_weight=cf_weight, content_weight=content_weight)
+    members = hybrid_members(members, hybrid_of)
+    return HybridModel(**chosen, members=members, cf_weight=cf_weight, content_weight=content_weight)

@@ -1,36 +1,30 @@
-"""The protocol that all recommenders follow, and how they are saved.
-
-A saved model is a folder with ``model.json`` (its kind and parameters), one Parquet table for each piece of fitted
-state, its members in subfolders, and ``metrics.json`` if it was evaluated.
-"""
+"""The protocol that all recommenders follow."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields, replace
-from functools import partial
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from typing import Any, ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.arguments import require_choice, require_positive
+from matinee.arguments import require_positive
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.text import TextIndex
-from matinee.runtime import in_parallel, materialize
-from matinee.sources import files
-from matinee.sources.versions import VersionedFolder
-
-MODEL_FILE, METRICS_FILE = "model.json", "metrics.json"
-
-_KINDS: dict[str, type[Recommender]] = {}
+from matinee.runtime import counted, materialize
 
 
 class NotFittedError(ValueError):
     """A model was used before ``fit``."""
 
 
+def distinct_ids(rows: DataFrame, *ids: str) -> DataFrame:
+    """The distinct combinations of the ``ids`` columns in which none is null."""
+    return rows.select(*(F.col(name).cast("long") for name in ids)).dropna().distinct()
+
+
 @dataclass(eq=False)
 class Recommender(ABC):
     """A model whose dataclass fields are its parameters. It answers whole tables of users or pairs at once."""
@@ -39,34 +33,29 @@ class Recommender(ABC):
     predicts_ratings: ClassVar[bool] = False
     _matrix = None
 
-    def __init_subclass__(cls) -> None:
-        if "kind" in vars(cls):
-            _KINDS[cls.kind] = cls
-
     @abstractmethod
     def fit(self, ratings: DataFrame | RatingMatrix, movies: DataFrame | TextIndex | None = None) -> Self:
         """Learn from the valid ``ratings`` and, for models that read content, from ``movies``."""
 
-    def index(self, movies: DataFrame | TextIndex | None) -> DataFrame | TextIndex | None:
-        """What to pass as ``movies`` when fitting this model several times, so that text is indexed only once."""
-        return movies
-
     def recommend(self, users: DataFrame, n: int = 10, exclude_seen: bool = True) -> DataFrame:
         """Up to ``n`` rows of ``user_id``, ``rank``, ``item_id`` and ``score`` for each distinct user in ``users``."""
+        self._require_fitted()
         require_positive(n=n)
-        return self._lists(self._distinct(users, "user_id"), n, exclude_seen)
-
-    def recommend_each(self, users: DataFrame, sizes: Sequence[int], exclude_seen: bool = True) -> list[DataFrame]:
-        """Materialised lists of each of ``sizes``, for the price of the longest."""
-        longest = materialize(self.recommend(users, max(sizes), exclude_seen))
-        return [longest.where(F.col("rank") <= n) for n in sizes]
+        return self._lists(materialize(distinct_ids(users, "user_id")), n, exclude_seen)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The ``predicted_rating`` of each distinct ``user_id`` and ``item_id`` in ``pairs``.
 
         An unknown user gets the global mean, and an unknown movie the user's mean.
         """
-        raise NotImplementedError(f"The {self.kind} model ranks movies but predicts no ratings")
+        self._require_fitted()
+        if not self.predicts_ratings:
+            raise NotImplementedError(f"The {self.kind} model ranks movies but predicts no ratings")
+        return self._predictions(*counted(distinct_ids(pairs, "user_id", "item_id")))
+
+    @property
+    def is_fitted(self) -> bool:
+        return self._matrix is not None
 
     @property
     def matrix(self) -> RatingMatrix:
@@ -74,10 +63,6 @@ class Recommender(ABC):
         self._require_fitted()
         return self._matrix
 
-    @property
-    def is_fitted(self) -> bool:
-        return self._matrix is not None
-
     @property
     def text_index(self) -> TextIndex | None:
         """The model's text vectors, if it has any."""
@@ -86,74 +71,41 @@ class Recommender(ABC):
     @property
     def n_candidates(self) -> int:
         """The number of movies that coverage is measured against."""
-        return self.matrix.extents["item"].count
+        return self.matrix.count("item")
+
+    def index(self, movies: DataFrame | TextIndex | None) -> DataFrame | TextIndex | None:
+        """What to pass as ``movies`` when fitting this model several times, so that text is indexed only once."""
+        return movies
 
     def unfitted(self) -> Self:
         """A new model with the same parameters."""
         return replace(self)
 
-    def save(self, path: str, metrics: dict[str, Any] | None = None) -> None:
-        """Publish the model, and its ``metrics`` if there are any, as the current version at ``path``."""
-        spark = self.matrix.cells.sparkSession
-        with VersionedFolder(spark, path).publish() as folder:
-            self.write(folder)
-            if metrics:
-                files.write_json(spark, f"{folder}/{METRICS_FILE}", metrics)
-
-    def write(self, folder: str) -> None:
-        """Write the model's files into a new ``folder``."""
-        spark = self.matrix.cells.sparkSession
-        parts = self._writers()
-        in_parallel(spark, [partial(write, f"{folder}/{name}") for name, write in parts.items()])
-        description = {"kind": self.kind, "parameters": self._parameters(), "parts": list(parts)}
-        files.write_json(spark, f"{folder}/{MODEL_FILE}", description)
+    def sources(self, n: int) -> list[tuple[Recommender, int]]:
+        """The single models whose lists make up this model's lists of ``n``, each with the length that it takes."""
+        return [(self, n)]
 
-    @abstractmethod
-    def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
-        """``recommend`` for distinct, materialised users."""
+    def assemble(self, lists: Mapping[Recommender, DataFrame], n: int) -> DataFrame:
+        """This model's lists of ``n`` from lists of its ``sources`` that are at least long enough."""
+        return lists[self].where(F.col("rank") <= n)
 
-    def _parameters(self) -> dict[str, Any]:
-        return {field.name: getattr(self, field.name) for field in fields(self)}
+    def state(self) -> dict[str, Any]:
+        """What ``fit`` learned besides the matrix, as DataFrames and small JSON values by name."""
+        return {}
 
-    def _tables(self) -> dict[str, DataFrame]:
-        """The fitted state, by name."""
-        return {"cells": self.matrix.cells, "margins": self.matrix.margins}
+    def restore(self, matrix: RatingMatrix) -> Self:
+        """Become fitted without fitting. Subclasses take the entries of their ``state`` as further arguments."""
+        self._matrix = matrix
+        return self
 
-    def _writers(self) -> dict[str, Callable[[str], None]]:
-        return {name: table.write.parquet for name, table in self._tables().items()}
-
-    def _restore(self, tables: dict[str, DataFrame]) -> None:
-        """Take over the state that ``_tables`` returned."""
-        self._matrix = RatingMatrix.from_cells(tables["cells"], tables["margins"])
+    @abstractmethod
+    def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
+        """``recommend`` for distinct, materialised users."""
 
-    @classmethod
-    def _read(cls, spark: SparkSession, parameters: dict[str, Any], parts: dict[str, str]) -> Self:
-        model = cls(**parameters)
-        model._restore({name: spark.read.parquet(path) for name, path in parts.items()})
-        return model
+    def _predictions(self, pairs: DataFrame, n_pairs: int) -> DataFrame:
+        """``predict`` for distinct, materialised pairs."""
+        raise NotImplementedError
 
     def _require_fitted(self) -> None:
         if not self.is_fitted:
             raise NotFittedError(f"The {self.kind} model has not been fitted")
-
-    def _distinct(self, rows: DataFrame, *ids: str) -> DataFrame:
-        self._require_fitted()
-        return materialize(rows.select(*(F.col(name).cast("long") for name in ids)).dropna().distinct())
-
-
-def load_model(spark: SparkSession, path: str) -> Recommender:
-    """The current model at ``path``, ready to use without refitting."""
-    return read_model(spark, VersionedFolder(spark, path).latest())
-
-
-def load_metrics(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The metrics saved beside the current model at ``path``."""
-    return files.read_json(spark, f"{VersionedFolder(spark, path).latest()}/{METRICS_FILE}")
-
-
-def read_model(spark: SparkSession, folder: str) -> Recommender:
-    """The model that ``Recommender.write`` put into ``folder``."""
-    description = files.read_json(spark, f"{folder}/{MODEL_FILE}")
-    require_choice("model kind", description["kind"], _KINDS)
-    parts = {name: f"{folder}/{name}" for name in description["parts"]}
-    return _KINDS[description["kind"]]._read(spark, description["parameters"], parts)

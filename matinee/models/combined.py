@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
-from typing import Any, ClassVar, Self
+from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_choice
-from matinee.models.base import Recommender, read_model
+from matinee.models.base import Recommender, distinct_ids
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
 from matinee.models.neighbors import NeighborModel
@@ -20,7 +20,7 @@ from matinee.operators import fusion
 from matinee.operators.explain import explanations, similar_liked_movies
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.text import TextIndex
-from matinee.runtime import in_parallel, materialize
+from matinee.runtime import counted, in_parallel, materialize
 
 HYBRID_METHODS = ("weighted", "switching", "mixed")
 VOTING_METHODS = ("rank", "score")
@@ -30,7 +30,7 @@ HYBRID_MEMBERS = ("cf_user", "mf_svd", "content")
 def standard_members(
     neighbors: NeighborModel | None = None, factors: FactorModel | None = None, content: ContentModel | None = None
 ) -> dict[str, Recommender]:
-    """One model of each method under its usual name, with the other parameters of the given examples."""
+    """One unfitted model of each method under its usual name, with the other parameters of the given examples."""
     return {
         "cf_user": replace(neighbors or NeighborModel(), method="user_based"),
         "cf_item": replace(neighbors or NeighborModel(), method="item_based"),
@@ -40,16 +40,19 @@ def standard_members(
     }
 
 
-def hybrid_members(members: dict[str, Recommender] | None = None) -> dict[str, Recommender]:
-    """The three of ``standard_members`` that a hybrid usually has."""
+def hybrid_members(
+    members: dict[str, Recommender] | None = None, names: Sequence[str] = HYBRID_MEMBERS
+) -> dict[str, Recommender]:
+    """Three of the ``standard_members`` for a hybrid: by default user neighbours, the SVD and content."""
     members = members or standard_members()
-    return {name: members[name] for name in HYBRID_MEMBERS}
+    return {name: members[name] for name in names}
 
 
 def explain(pairs: DataFrame, neighbors: NeighborModel, index: TextIndex) -> DataFrame:
     """Why each distinct user and movie of ``pairs`` fit: by the neighbours' rating and by a similar liked movie."""
-    pairs = materialize(pairs.select("user_id", "item_id").dropna().distinct())
-    jobs = [partial(neighbors.predict, pairs), partial(similar_liked_movies, pairs, neighbors.matrix, index)]
+    matrix = neighbors.matrix
+    pairs, n_pairs = counted(distinct_ids(pairs, "user_id", "item_id"))
+    jobs = [partial(neighbors.predict, pairs), partial(similar_liked_movies, pairs, n_pairs, matrix, index)]
     return explanations(*in_parallel(pairs.sparkSession, jobs))
 
 
@@ -65,14 +68,9 @@ class CombinedModel(Recommender):
         in_parallel(matrix.cells.sparkSession, [partial(model.fit, matrix, movies) for model in self.members.values()])
         return self
 
-    def index(self, movies: DataFrame | TextIndex | None) -> DataFrame | TextIndex | None:
-        readers = [model for model in self.members.values() if isinstance(model, ContentModel | CombinedModel)]
-        return readers[0].index(movies) if len(readers) == 1 else movies
-
-    def recommend_each(self, users: DataFrame, sizes: Sequence[int], exclude_seen: bool = True) -> list[DataFrame]:
-        """Members are asked once, but each size is fused separately: a short list need not start the long one."""
-        lists = self._member_lists(self._distinct(users, "user_id"), max(sizes), exclude_seen)
-        return in_parallel(users.sparkSession, [partial(materialize, self._fuse(lists, n)) for n in sizes])
+    def with_method(self, method: str) -> Self:
+        """The same members, fitted or not, fused in another way."""
+        return replace(self, method=method)
 
     @property
     def is_fitted(self) -> bool:
@@ -87,38 +85,38 @@ class CombinedModel(Recommender):
     def text_index(self) -> TextIndex | None:
         return next((model.text_index for model in self.members.values() if model.text_index), None)
 
+    def index(self, movies: DataFrame | TextIndex | None) -> DataFrame | TextIndex | None:
+        readers = [model for model in self.members.values() if isinstance(model, ContentModel | CombinedModel)]
+        return readers[0].index(movies) if len(readers) == 1 else movies
+
     def unfitted(self) -> Self:
         return replace(self, members={name: model.unfitted() for name, model in self.members.items()})
 
+    def sources(self, n: int) -> list[tuple[Recommender, int]]:
+        return [source for name, depth in self._depths(n).items() for source in self.members[name].sources(depth)]
+
+    def assemble(self, lists: Mapping[Recommender, DataFrame], n: int) -> DataFrame:
+        named = {name: self.members[name].assemble(lists, depth) for name, depth in self._depths(n).items()}
+        return materialize(self._fuse(_as_member_lists(named), n))
+
     @abstractmethod
-    def _orders(self, users: DataFrame, n: int) -> dict[str, tuple[DataFrame, int]]:
-        """For which users each member must list how many movies, for fused lists of ``n``."""
+    def _depths(self, n: int) -> dict[str, int]:
+        """How many movies each member that takes part must list, for fused lists of ``n``."""
 
     @abstractmethod
     def _fuse(self, lists: DataFrame, n: int) -> DataFrame:
         """One list of ``n`` per user from the members' lists."""
 
-    def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
-        return self._fuse(self._member_lists(users, n, exclude_seen), n)
-
-    def _member_lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
-        def ask(name: str, chosen: DataFrame, depth: int) -> DataFrame:
-            lists = self.members[name].recommend(chosen, depth, exclude_seen)
-            return materialize(lists.select(F.lit(name).alias("model_name"), "user_id", "rank", "item_id", "score"))
-
-        jobs = [partial(ask, name, chosen, depth) for name, (chosen, depth) in self._orders(users, n).items() if depth]
-        return reduce(DataFrame.unionByName, in_parallel(users.sparkSession, jobs))
-
-    def _parameters(self) -> dict[str, Any]:
-        return {name: value for name, value in super()._parameters().items() if name != "members"}
+    def _audience(self, name: str, users: DataFrame) -> DataFrame:
+        """Those of ``users`` for whom a member's list can matter."""
+        return users
 
-    def _writers(self) -> dict[str, Callable[[str], None]]:
-        return {name: model.write for name, model in self.members.items()}
+    def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
+        def ask(name: str, depth: int) -> tuple[str, DataFrame]:
+            return name, materialize(self.members[name].recommend(self._audience(name, users), depth, exclude_seen))
 
-    @classmethod
-    def _read(cls, spark: SparkSession, parameters: dict[str, Any], parts: dict[str, str]) -> Self:
-        members = in_parallel(spark, [partial(read_model, spark, folder) for folder in parts.values()])
-        return cls(**parameters, members=dict(zip(parts, members)))
+        named = in_parallel(users.sparkSession, [partial(ask, *order) for order in self._depths(n).items()])
+        return self._fuse(_as_member_lists(dict(named)), n)
 
 
 @dataclass(eq=False)
@@ -153,17 +151,19 @@ class HybridModel(CombinedModel):
     def weights(self) -> dict[str, float]:
         return dict(zip(self.members, (self.cf_weight / 2, self.cf_weight / 2, self.content_weight)))
 
-    def _orders(self, users: DataFrame, n: int) -> dict[str, tuple[DataFrame, int]]:
+    def _depths(self, n: int) -> dict[str, int]:
         if self.method == "weighted":
-            return dict.fromkeys(self.members, (users, fusion.WEIGHTED_DEPTH * n))
+            return dict.fromkeys(self.members, fusion.WEIGHTED_DEPTH * n)
         if self.method == "mixed":
-            return {name: (users, quota) for name, quota in fusion.quotas(list(self.members), n).items()}
+            return {name: quota for name, quota in fusion.quotas(list(self.members), n).items() if quota}
         _, factors, content = self.members
+        return {factors: n, content: n}
+
+    def _audience(self, name: str, users: DataFrame) -> DataFrame:
+        if self.method != "switching":
+            return users
         experienced = self._n_rated.where(F.col("n_rated") >= fusion.SWITCH_AT)
-        return {
-            factors: (users.join(experienced, "user_id", "left_semi"), n),
-            content: (users.join(experienced, "user_id", "left_anti"), n),
-        }
+        return users.join(experienced, "user_id", "left_semi" if self.members[name].predicts_ratings else "left_anti")
 
     def _fuse(self, lists: DataFrame, n: int) -> DataFrame:
         if self.method == "mixed":
@@ -194,10 +194,16 @@ class EnsembleModel(CombinedModel):
         if not self.members:
             raise ValueError("An ensemble needs at least one member")
 
-    def _orders(self, users: DataFrame, n: int) -> dict[str, tuple[DataFrame, int]]:
-        return dict.fromkeys(self.members, (users, fusion.VOTING_DEPTH * n))
+    def _depths(self, n: int) -> dict[str, int]:
+        return dict.fromkeys(self.members, fusion.VOTING_DEPTH * n)
 
     def _fuse(self, lists: DataFrame, n: int) -> DataFrame:
         if self.method == "score":
             return fusion.score_vote(lists, n)
         return fusion.rank_vote(lists, n).withColumn("score", F.col("points").cast("double")).drop("points")
+
+
+def _as_member_lists(named: Mapping[str, DataFrame]) -> DataFrame:
+    columns = ("user_id", "rank", "item_id", "score")
+    labelled = (lists.select(F.lit(name).alias("model_name"), *columns) for name, lists in named.items())
+    return reduce(DataFrame.unionByName, labelled)

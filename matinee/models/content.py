@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar, Self
+from typing import Any, ClassVar, Self
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
@@ -42,6 +42,8 @@ class ContentModel(Recommender):
 
     def __post_init__(self) -> None:
         require_choice("content method", self.method, ("tfidf",))
+        if self.stop_words is not None:
+            self.stop_words = sorted(self.stop_words)
 
     def index(self, movies: DataFrame | TextIndex | None) -> TextIndex:
         """The text vectors of ``movies`` under this model's settings. An index is passed through, to be shared."""
@@ -55,15 +57,14 @@ class ContentModel(Recommender):
     def fit(self, ratings: DataFrame | RatingMatrix | None, movies: DataFrame | TextIndex | None = None) -> Self:
         if isinstance(ratings, DataFrame):
             jobs = [lambda: RatingMatrix.of(ratings), lambda: self.index(movies)]
-            matrix, self._index = in_parallel(ratings.sparkSession, jobs)
+            return self.fit(*in_parallel(ratings.sparkSession, jobs))
+        index = self.index(movies)
+        if ratings is None:
+            matrix, profiles = RatingMatrix.of(index.vectors.sparkSession.createDataFrame([], RATINGS_SCHEMA)), None
         else:
-            self._index = self.index(movies)
-            matrix = ratings or RatingMatrix.of(self._index.vectors.sparkSession.createDataFrame([], RATINGS_SCHEMA))
-        self._liked = None
-        if ratings is not None:
-            self._liked = materialize(content.liked_sums(matrix.cells, self._index, matrix.extents["item"].longest))
-        self._matrix = matrix
-        return self
+            sums = content.liked_sums(ratings.cells, index, ratings.longest("item"))
+            matrix, profiles = ratings, materialize(content.profile_vectors(sums))
+        return self.restore(matrix, index.vocabulary, index.vectors, index.n_movies, profiles)
 
     @property
     def text_index(self) -> TextIndex:
@@ -77,9 +78,9 @@ class ContentModel(Recommender):
     def profiles(self) -> DataFrame:
         """Each user's taste: ``n_liked``, and the mean ``weight`` of every ``term`` over the movies they liked."""
         index = self.text_index
-        if self._liked is None:
+        if self._profiles is None:
             raise ValueError("A model fitted without ratings has no profiles")
-        return index.spelled_out(content.mean_profiles(self._liked))
+        return index.entries(self._profiles)
 
     def similar_movies(self, items: DataFrame | None = None, n: int = 10) -> DataFrame:
         """The ``n`` most similar other movies of each ``item_id`` in ``items``, or of every movie."""
@@ -89,16 +90,26 @@ class ContentModel(Recommender):
         """``similar_movies`` with a score on the rating scale."""
         return content.more_like_this(self.text_index, items, n)
 
+    def state(self) -> dict[str, Any]:
+        return {
+            "vocabulary": self._index.vocabulary,
+            "movie_vectors": self._index.vectors,
+            "n_movies": self._index.n_movies,
+            "profiles": self._profiles,
+        }
+
+    def restore(
+        self,
+        matrix: RatingMatrix,
+        vocabulary: DataFrame,
+        movie_vectors: DataFrame,
+        n_movies: int,
+        profiles: DataFrame | None,
+    ) -> Self:
+        self._index, self._profiles = TextIndex(vocabulary, movie_vectors, n_movies), profiles
+        return super().restore(matrix)
+
     def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
-        if self._liked is None:
+        if self._profiles is None:
             return random_lists(users, self._index.vectors, n, self.seed).withColumn("source", F.lit("random"))
-        return content.profile_lists(users, self._liked, self._index, self.matrix, n, exclude_seen)
-
-    def _tables(self) -> dict[str, DataFrame]:
-        tables = super()._tables() | {"vocabulary": self._index.vocabulary, "movie_vectors": self._index.vectors}
-        return tables if self._liked is None else tables | {"profiles": self._liked}
-
-    def _restore(self, tables: dict[str, DataFrame]) -> None:
-        super()._restore(tables)
-        self._index = TextIndex(tables["vocabulary"], tables["movie_vectors"], tables["movie_vectors"].count())
-        self._liked = tables.get("profiles")
+        return content.profile_lists(users, self._profiles, self._index, self.matrix, n, exclude_seen)

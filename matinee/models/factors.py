@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from typing import ClassVar, Self
+from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_choice, require_positive
-from matinee.models.base import Recommender
+from matinee.models.base import Recommender, distinct_ids
 from matinee.operators.factor_scoring import factor_lists, predict_from_factors, usable_vectors
 from matinee.operators.factorization import nonnegative_factors, truncated_svd
 from matinee.operators.matrix import RatingMatrix
@@ -46,14 +46,11 @@ class FactorModel(Recommender):
     ) -> Self:
         """A model of vectors learned elsewhere. Those without exactly ``n_factors`` finite numbers count as absent."""
         vectors = (usable_vectors(table, n_factors) for table in (user_factors, item_factors))
-        return cls(n_factors=n_factors)._with_state(RatingMatrix.of(ratings), *vectors)
+        return cls(n_factors=n_factors).restore(RatingMatrix.of(ratings), *vectors)
 
     def fit(self, ratings: DataFrame | RatingMatrix, movies: DataFrame | TextIndex | None = None) -> Self:
         matrix = RatingMatrix.of(ratings)
-        return self._with_state(matrix, *SOLVERS[self.method](matrix, self.n_factors, self.seed, self.max_iterations))
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        return self.with_predictions(self._distinct(pairs, "user_id", "item_id"))
+        return self.restore(matrix, *SOLVERS[self.method](matrix, self.n_factors, self.seed, self.max_iterations))
 
     def with_predictions(self, rows: DataFrame) -> DataFrame:
         """``rows`` as they are, plus ``predicted_rating`` and its ``source``: 'model', 'user_mean' or 'global_mean'."""
@@ -63,7 +60,8 @@ class FactorModel(Recommender):
         self, users: DataFrame, n: int = 10, exclude_seen: bool = True, recall: float = 0.96
     ) -> DataFrame:
         """Like ``recommend``, but scores only as many movies as it takes to find about ``recall`` of the best."""
-        users = self._distinct(users, "user_id")
+        require_positive(n=n)
+        users = distinct_ids(users, "user_id")
         return factor_lists(users, self.matrix, self.user_factors, self.item_factors, n, exclude_seen, recall)
 
     def truncated(self, n_factors: int) -> Self:
@@ -72,18 +70,17 @@ class FactorModel(Recommender):
             raise ValueError("Only an SVD can be truncated, and only to fewer factors")
         matrix, first = self.matrix, F.slice("factors", 1, n_factors)
         vectors = (table.withColumn("factors", first) for table in (self.user_factors, self.item_factors))
-        return replace(self, n_factors=n_factors)._with_state(matrix, *vectors)
+        return replace(self, n_factors=n_factors).restore(matrix, *vectors)
 
-    def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
-        return factor_lists(users, self.matrix, self.user_factors, self.item_factors, n, exclude_seen)
+    def state(self) -> dict[str, Any]:
+        return {"user_factors": self.user_factors, "item_factors": self.item_factors}
 
-    def _with_state(self, matrix: RatingMatrix, user_factors: DataFrame, item_factors: DataFrame) -> Self:
-        self._matrix, self.user_factors, self.item_factors = matrix, user_factors, item_factors
-        return self
+    def restore(self, matrix: RatingMatrix, user_factors: DataFrame, item_factors: DataFrame) -> Self:
+        self.user_factors, self.item_factors = user_factors, item_factors
+        return super().restore(matrix)
 
-    def _tables(self) -> dict[str, DataFrame]:
-        return super()._tables() | {"user_factors": self.user_factors, "item_factors": self.item_factors}
+    def _predictions(self, pairs: DataFrame, n_pairs: int) -> DataFrame:
+        return predict_from_factors(pairs, self.matrix, self.user_factors, self.item_factors, busiest=n_pairs)
 
-    def _restore(self, tables: dict[str, DataFrame]) -> None:
-        super()._restore(tables)
-        self._with_state(self.matrix, tables["user_factors"], tables["item_factors"])
+    def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
+        return factor_lists(users, self.matrix, self.user_factors, self.item_factors, n, exclude_seen)

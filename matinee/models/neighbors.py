@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import ClassVar, Self
+from dataclasses import dataclass, replace
+from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matinee.arguments import require_choice, require_positive
-from matinee.functions.ranking import best_first, top_n
 from matinee.models.base import Recommender
-from matinee.operators.matrix import OTHER_SIDE, RatingMatrix
-from matinee.operators.neighbors import NeighborScorer
-from matinee.operators.popularity import popular_lists
-from matinee.operators.similarity import RatingVectors, SimilarityRows, similarity_rows
-from matinee.operators.skew import lookup
+from matinee.operators.inverted_index import RatingVectors
+from matinee.operators.matrix import RatingMatrix
+from matinee.operators.neighbors import neighbor_lists, predict_from_neighbors
 from matinee.operators.text import TextIndex
-from matinee.runtime import materialize
 
 SIDES = {"user_based": "user", "item_based": "item"}
 
@@ -26,12 +21,12 @@ SIDES = {"user_based": "user", "item_based": "item"}
 class NeighborModel(Recommender):
     """Scores a movie by the most similar users who rated it, or by the most similar movies that the user rated.
 
+    The fitted model is as large as the ratings. Similarities would be far larger, and are computed on demand.
+
     Attributes:
         method: 'user_based' or 'item_based'.
         k_neighbors: how many neighbours each estimate uses.
         min_common: two users (or movies) with fewer movies (or raters) in common are not similar at all.
-        precompute: compute all similarities in ``fit`` and keep them with the model. Without it, each call computes
-            just the similarities that it needs, which is cheaper for a model that is asked once.
     """
 
     kind: ClassVar[str] = "neighbors"
@@ -40,63 +35,28 @@ class NeighborModel(Recommender):
     method: str = "user_based"
     k_neighbors: int = 50
     min_common: int = 1
-    precompute: bool = True
 
     def __post_init__(self) -> None:
         require_choice("neighbour method", self.method, SIDES)
         require_positive(k_neighbors=self.k_neighbors, min_common=self.min_common)
 
     def fit(self, ratings: DataFrame | RatingMatrix, movies: DataFrame | TextIndex | None = None) -> Self:
-        self._matrix = RatingMatrix.of(ratings)
-        self._vectors = RatingVectors.of(self._matrix, SIDES[self.method], self.min_common)
-        self._similarities = None
-        if self.precompute:
-            computed = similarity_rows(self._vectors)
-            self._similarities = SimilarityRows(materialize(computed.rows.drop("n_common")), computed.sizes)
-        return self
-
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        pairs = self._distinct(pairs, "user_id", "item_id")
-        asked = pairs.withColumnsRenamed({name: role for role, name in self._roles.items()})
-        estimates = self._scorer(asked.select("id").distinct()).estimates(asked).withColumnsRenamed(self._roles)
-        prediction = F.coalesce("score", "mean_rating", F.lit(self.matrix.global_mean))
-        return (
-            lookup(pairs, self.matrix.users, "user_id", "left")
-            .join(estimates, ["user_id", "item_id"], "left")
-            .select("user_id", "item_id", prediction.alias("predicted_rating"))
-        )
+        vectors = RatingVectors.of(RatingMatrix.of(ratings), SIDES[self.method], self.min_common)
+        return self.restore(vectors.matrix, vectors.entries, vectors.hubs)
+
+    def with_neighbors(self, k_neighbors: int) -> Self:
+        """The same fitted model with another number of neighbours."""
+        return replace(self, k_neighbors=k_neighbors).restore(self.matrix, **self.state())
+
+    def state(self) -> dict[str, Any]:
+        return {"rating_vectors": self._vectors.entries, "hubs": self._vectors.hubs}
+
+    def restore(self, matrix: RatingMatrix, rating_vectors: DataFrame, hubs: list[int]) -> Self:
+        self._vectors = RatingVectors(matrix, SIDES[self.method], rating_vectors, hubs, self.min_common)
+        return super().restore(matrix)
+
+    def _predictions(self, pairs: DataFrame, n_pairs: int) -> DataFrame:
+        return predict_from_neighbors(pairs, self._vectors, self.k_neighbors, busiest=n_pairs)
 
     def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
-        if self.method == "user_based":
-            candidates = self._scorer(users.toDF("id")).candidates(n, exclude_seen)
-        else:
-            candidates = self._scorer().candidates(n, exclude_seen, features=users.toDF("feature"))
-        personal = top_n(candidates.withColumnsRenamed(self._roles), ["user_id"], best_first(), n)
-        popular = popular_lists(users.join(self.matrix.users, "user_id", "left_anti"), self.matrix, n)
-        return popular.withColumn("source", F.lit("popular")).unionByName(personal.withColumn("source", F.lit("model")))
-
-    @property
-    def _roles(self) -> dict[str, str]:
-        """Which id column the similarity operators call ``id``, and which ``feature``."""
-        side = SIDES[self.method]
-        return {"id": f"{side}_id", "feature": f"{OTHER_SIDE[side]}_id"}
-
-    def _scorer(self, ids: DataFrame | None = None) -> NeighborScorer:
-        if self._similarities is None:
-            similarities = similarity_rows(self._vectors, ids)
-        else:
-            similarities = self._similarities if ids is None else self._similarities.only(ids)
-        return NeighborScorer(self._vectors, similarities, self.k_neighbors, self.method == "user_based")
-
-    def _tables(self) -> dict[str, DataFrame]:
-        tables = super()._tables() | {"rating_vectors": self._vectors.entries}
-        if self._similarities is not None:
-            tables |= {"similarities": self._similarities.rows, "similarity_sizes": self._similarities.sizes}
-        return tables
-
-    def _restore(self, tables: dict[str, DataFrame]) -> None:
-        super()._restore(tables)
-        self._vectors = RatingVectors.stored(tables["rating_vectors"], self.matrix, SIDES[self.method], self.min_common)
-        self._similarities = None
-        if "similarities" in tables:
-            self._similarities = SimilarityRows(tables["similarities"], tables["similarity_sizes"])
+        return neighbor_lists(users, self._vectors, self.k_neighbors, n, exclude_seen)

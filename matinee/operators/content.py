@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_positive
@@ -10,46 +10,49 @@ from matinee.functions.ranking import top_n, with_shortlist
 from matinee.functions.scale import MAX_RATING, is_liked
 from matinee.functions.vectors import norm, scaled, sparse_dot
 from matinee.operators.factor_search import best_products
-from matinee.operators.matrix import RatingMatrix, rating_cells
+from matinee.operators.matrix import RatingMatrix
 from matinee.operators.popularity import top_rated
 from matinee.operators.ratings import valid_ratings
 from matinee.operators.retrieval import ranked, scan, search, with_floor
 from matinee.operators.skew import lookup
-from matinee.operators.text import TextIndex, sum_vectors
-from matinee.runtime import TaskSizes, in_parallel, materialize
+from matinee.operators.text import TextIndex, term_sums
+from matinee.runtime import TaskSizes, counted, in_parallel, materialize
+
+# The first pass goes through a movie's heaviest terms until what is left of its unit vector is shorter than this.
+FIRST_PASS_LENGTH = 0.85
 
 
 def similar_items(index: TextIndex, n: int = 10, items: DataFrame | None = None) -> DataFrame:
     """Exactly the ``n`` most similar other movies of every movie, or of the catalogued ``items``.
 
     Returns ``query_item_id``, ``rank``, ``item_id`` and ``similarity``; movies with similarity 0 fill short lists.
-
-    A catalogue that fits one tile is scanned. In a larger one, a movie first meets those that share its heaviest
-    term. Any movie that shares only its lighter terms scores at most the length of that part of its vector, so it
-    goes on through its terms only while that length can still beat its ``n``-th match. Terms as common as a genre
-    weigh little and are seldom reached.
+    A catalogue that fits one tile is scanned, and a larger one is searched term by term.
     """
     require_positive(n=n)
-    queries = index.vectors if items is None else materialize(index.vectors.join(items, "item_id", "left_semi"))
+    queries, n_queries = index.vectors, index.n_movies
+    if items is not None:
+        queries, n_queries = counted(queries.join(items.select("item_id").distinct(), "item_id", "left_semi"))
     queries = queries.withColumnRenamed("item_id", "query_id")
     if index.n_movies <= TaskSizes.of(queries.sparkSession).tile_side:
-        return _as_similar(scan(queries, index.vectors, n, _themselves(queries)))
+        return _as_similar(ranked(_others(scan(queries, n_queries, index.vectors, index.n_movies, n + 1)), n))
 
-    members = _term_members(index, n)
-    first = materialize(ranked(_search_terms(_probes(queries).where(F.col("place") == 0), members, n), n))
-    waiting = materialize(with_floor(queries, first, n))
-    further = _probes(waiting).where((F.col("place") > 0) & (F.col("remaining") >= F.col("floor")))
+    matches, floors = _search_by_terms(queries, index, n, optimism=1.0)
     zeros = index.vectors.select("item_id", F.lit(0.0).alias("score"))
-    filler = with_shortlist(waiting.where(F.col("floor") <= 0).select("query_id"), zeros, n + 1)
-    matches = first.unionByName(filler.where(F.col("query_id") != F.col("item_id"))).drop("rank")
-    return _as_similar(_ranked_once(matches.unionByName(_search_terms(further, members, n)), n))
+    filler = with_shortlist(floors.where(F.col("floor") <= 0).select("query_id"), zeros, n + 1).drop("rank")
+    return _as_similar(_ranked_once(matches.unionByName(filler), n))
 
 
-def approximate_similar_items(index: TextIndex, n: int = 10, n_probes: int = 4) -> DataFrame:
-    """Nearly the positive matches of ``similar_items``: a movie meets only those sharing one of its heaviest terms."""
-    require_positive(n=n, n_probes=n_probes)
-    probes = _probes(index.vectors.withColumnRenamed("item_id", "query_id")).where(F.col("place") < n_probes)
-    return _as_similar(_ranked_once(_search_terms(probes, _term_members(index, n), n), n))
+def approximate_similar_items(index: TextIndex, n: int = 10, optimism: float = 0.7) -> DataFrame:
+    """Nearly the positive matches of ``similar_items``, with true similarities.
+
+    The search assumes that no movie reaches more than the share ``optimism`` of what it could in theory, and so stops
+    before the most common terms. No match returned is worse than ``optimism`` times one that was missed.
+    """
+    require_positive(n=n)
+    if not 0 < optimism <= 1:
+        raise ValueError(f"optimism must be above 0 and at most 1, not {optimism}")
+    matches, _ = _search_by_terms(index.vectors.withColumnRenamed("item_id", "query_id"), index, n, optimism)
+    return _as_similar(_ranked_once(matches, n))
 
 
 def more_like_this(index: TextIndex, items: DataFrame, n: int = 10) -> DataFrame:
@@ -62,94 +65,119 @@ def with_details(lists: DataFrame, movies: DataFrame) -> DataFrame:
     """Add each listed movie's ``title`` and ``genres``, with stand-ins if the catalogue lacks such a column."""
     stand_ins = {"title": F.format_string("Movie_%d", "item_id"), "genres": F.lit("")}
     details = [F.col(name) if name in movies.columns else value.alias(name) for name, value in stand_ins.items()]
-    return lookup(materialize(lists), movies.select("item_id", *details), "item_id").select(*lists.columns, *stand_ins)
+    stored, n_rows = counted(lists)
+    return lookup(stored, movies.select("item_id", *details), "item_id", busiest=n_rows).select(*lists.columns, *stand_ins)
 
 
-def pair_similarity(pairs: DataFrame, index: TextIndex, left: str, right: str) -> DataFrame:
+def pair_similarity(pairs: DataFrame, index: TextIndex, left: str, right: str, busiest: int | None = None) -> DataFrame:
     """Add the ``similarity`` of the movies in columns ``left`` and ``right``; null if either is not catalogued."""
     joined = pairs
     for key, name in ((left, "left_vector"), (right, "right_vector")):
         vectors = index.vectors.select(F.col("item_id").alias(key), F.map_from_arrays("terms", "weights").alias(name))
-        joined = lookup(joined, vectors, key, "left", keys_from=pairs)
+        joined = lookup(joined, vectors, key, "left", busiest, keys_from=pairs)
     return joined.select(*pairs.columns, sparse_dot("left_vector", "right_vector").alias("similarity"))
 
 
 def liked_cells(ratings: DataFrame) -> DataFrame:
-    """The materialised cells of just the liked ratings, for building profiles without a whole matrix."""
-    return materialize(rating_cells(valid_ratings(ratings).where(is_liked())).select("user_id", "item_id", "n_liked"))
+    """``n_liked`` of every user and movie that has any, for building profiles without a whole matrix."""
+    return valid_ratings(ratings).where(is_liked()).groupBy("user_id", "item_id").agg(F.count("*").alias("n_liked"))
 
 
 def liked_sums(cells: DataFrame, index: TextIndex, busiest: int | None = None) -> DataFrame:
-    """Per user, ``n_liked`` and the sum of the vectors of their liked rows, from cells of catalogued movies."""
+    """The ``term_sums`` of each user's liked rows of catalogued movies, with ``n_liked``. New rows can be added."""
     liked = cells.where(F.col("n_liked") > 0).select("user_id", "item_id", "n_liked")
     vectors = lookup(liked, index.vectors, "item_id", busiest=busiest)
-    return sum_vectors(vectors.withColumn("weights", scaled("weights", F.col("n_liked"))), ["user_id"], ["n_liked"])
+    return term_sums(vectors, ["user_id"], ["n_liked"], times=F.col("n_liked"))
+
+
+def mean_profiles(sums: DataFrame, index: TextIndex) -> DataFrame:
+    """``liked_sums`` as the mean ``weight`` of each ``term``. A user has at most one row per term of the vocabulary."""
+    totals = sums.withColumn("n_liked", F.sum("n_liked").over(Window.partitionBy("user_id")))
+    mean = F.col("weight") / F.col("n_liked")
+    return index.spelled_out(totals).select("user_id", "term", mean.alias("weight"), "n_liked")
 
 
-def mean_profiles(sums: DataFrame) -> DataFrame:
-    """``liked_sums`` as mean vectors. The sums are what gets stored, because new ratings can be added to them."""
-    return sums.withColumn("weights", scaled("weights", 1 / F.col("n_liked")))
+def profile_vectors(sums: DataFrame) -> DataFrame:
+    """``liked_sums`` as one row per user: ``n_liked``, and their mean vector as ``terms`` and ``weights``."""
+    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "weight"))
+    mean = scaled("entries.weight", 1 / F.col("n_liked"))
+    return (
+        sums.repartition("user_id")
+        .groupBy("user_id")
+        .agg(F.sum("n_liked").alias("n_liked"), F.collect_list(entry).alias("entries"))
+        .select("user_id", "n_liked", F.col("entries.term_id").alias("terms"), mean.alias("weights"))
+    )
 
 
 def profile_lists(
-    users: DataFrame, profiles: DataFrame, index: TextIndex, matrix: RatingMatrix, n: int = 10, exclude_seen: bool = True
+    users: DataFrame, profiles: DataFrame, index: TextIndex, matrix: RatingMatrix, n: int, exclude_seen: bool = True
 ) -> DataFrame:
     """For each of the distinct ``users``, the ``n`` catalogue movies closest to their profile, on the rating scale.
 
-    Users without a profile get the top-rated movies.
+    Users who are not among the ``profile_vectors`` get the top-rated movies.
     """
 
-    def seen_by(chosen: DataFrame) -> DataFrame | None:
+    def seen_by(queries: DataFrame) -> DataFrame | None:
+        chosen = queries.select(F.col("query_id").alias("user_id"))
         return matrix.cells_of(chosen).withColumnRenamed("user_id", "query_id") if exclude_seen else None
 
     def by_profile() -> DataFrame:
-        to_scale = F.try_divide(F.lit(MAX_RATING), norm("weights"))
-        queries = profiles.join(users, "user_id", "left_semi").select(
-            F.col("user_id").alias("query_id"), "terms", scaled("weights", to_scale).alias("weights")
-        )
-        return scan(materialize(queries), index.vectors, n, seen_by(users)).withColumn("source", F.lit("profile"))
+        on_scale = scaled("weights", F.try_divide(F.lit(MAX_RATING), norm("weights"))).alias("weights")
+        chosen = profiles.join(users, "user_id", "left_semi")
+        queries, n_queries = counted(chosen.select(F.col("user_id").alias("query_id"), "terms", on_scale))
+        matches = scan(queries, n_queries, index.vectors, index.n_movies, n, seen_by(queries))
+        return ranked(matches, n).withColumn("source", F.lit("profile"))
 
     def by_mean_rating() -> DataFrame:
         # As vectors of one number, the same search skips however many of the best movies a user has seen.
-        others = materialize(users.join(profiles, "user_id", "left_anti"))
-        queries = others.select(
+        queries = users.join(profiles, "user_id", "left_anti").select(
             F.col("user_id").alias("query_id"), F.array(F.lit(1.0)).alias("vector"), F.lit(0.0).alias("offset")
         )
         items = top_rated(matrix.items).select("item_id", F.array("score").alias("vector"))
-        return best_products(queries, items, n, seen_by(others)).withColumn("source", F.lit("top_rated"))
+        return best_products(queries, items, n, seen_by(queries)).withColumn("source", F.lit("top_rated"))
 
     personal, fallback = in_parallel(users.sparkSession, [by_profile, by_mean_rating])
     return personal.unionByName(fallback).withColumnRenamed("query_id", "user_id")
 
 
-def _term_members(index: TextIndex, n: int) -> DataFrame:
-    """Movies under each of their terms. Of movies with equal vectors, only the lowest ids can ever be listed."""
+def _search_by_terms(queries: DataFrame, index: TextIndex, n: int, optimism: float) -> tuple[DataFrame, DataFrame]:
+    """Matches, some repeated, that include each query's best ``n``; and the queries with the ``floor`` they had.
+
+    A movie first meets those that share one of its heaviest terms. Any movie that shares only its lighter terms
+    scores at most the length of that part of its vector, so it goes on through its terms only while that length can
+    still beat its ``n``-th match. Terms as common as a genre weigh little and are seldom reached.
+    """
+    # Of movies with equal vectors, only the lowest ids can ever be listed.
     contenders = materialize(top_n(index.vectors, ["terms", "weights"], ["item_id"], n + 1).drop("rank"))
-    return contenders.withColumn("bucket", F.explode("terms"))
+    members = contenders.withColumn("bucket", F.explode("terms"))
+
+    def matches(probes: DataFrame) -> DataFrame:
+        return search(materialize(probes.drop("remaining")), members, n + 1)
+
+    early = F.col("remaining") >= FIRST_PASS_LENGTH
+    first = materialize(_ranked_once(matches(_probes(queries).where(early)), n))
+    floors = with_floor(queries, first, n)
+    further = _probes(floors).where(~early & (F.col("remaining") * optimism > F.col("floor")))
+    return first.drop("rank").unionByName(matches(further)), floors
 
 
 def _probes(queries: DataFrame) -> DataFrame:
-    """Each query under each of its terms: the term's ``place`` by weight, and the length ``remaining`` from there on."""
+    """Each query under each of its terms, with the length ``remaining`` in that term and all lighter ones."""
 
     def with_remaining(entry: Column, place: Column) -> Column:
         lighter = F.slice("by_weight.weights", place + 1, F.size("by_weight"))
-        return F.struct(entry["terms"].alias("bucket"), place.alias("place"), norm(lighter).alias("remaining"))
+        return F.struct(entry["terms"].alias("bucket"), norm(lighter).alias("remaining"))
 
     by_weight = queries.withColumn("by_weight", F.sort_array(F.arrays_zip("weights", "terms"), asc=False))
     return by_weight.select(*queries.columns, F.inline(F.transform("by_weight", with_remaining)))
 
 
-def _search_terms(probes: DataFrame, members: DataFrame, n: int) -> DataFrame:
-    probes = materialize(probes.drop("place", "remaining"))
-    return search(probes, members, n, _themselves(probes))
-
-
-def _themselves(queries: DataFrame) -> DataFrame:
-    return queries.withColumn("item_id", F.col("query_id"))
+def _others(matches: DataFrame) -> DataFrame:
+    return matches.where(F.col("query_id") != F.col("item_id"))
 
 
 def _ranked_once(matches: DataFrame, n: int) -> DataFrame:
-    distinct = matches.repartition("query_id").groupBy("query_id", "item_id").agg(F.max("score").alias("score"))
+    distinct = _others(matches).groupBy("query_id", "item_id").agg(F.max("score").alias("score"))
     return ranked(distinct, n)
 
 

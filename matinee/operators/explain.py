@@ -20,18 +20,18 @@ NEIGHBOR_REASON = "Similar users rated this movie highly: we expect %.2f out of
 CONTENT_REASON = "It resembles movie %d, which you liked (similarity %.2f)."
 
 
-def similar_liked_movies(pairs: DataFrame, matrix: RatingMatrix, index: TextIndex) -> DataFrame:
+def similar_liked_movies(pairs: DataFrame, n_pairs: int, matrix: RatingMatrix, index: TextIndex) -> DataFrame:
     """For the distinct ``pairs`` that have one: the first liked movie (by id) whose similar movies include theirs."""
     cells = matrix.cells_of(pairs.select("user_id").distinct()).where(is_liked())
     liked = materialize(top_n(cells, ["user_id"], ["item_id"], LIKED_MOVIES_TRIED).select("user_id", "item_id"))
     similar = (
-        similar_items(index, SIMILAR_MOVIES_TRIED, liked.select("item_id").distinct())
+        similar_items(index, SIMILAR_MOVIES_TRIED, liked)
         .groupBy(F.col("query_item_id").alias("liked_item_id"))
         .agg(F.map_from_entries(F.collect_list(F.struct("item_id", "similarity"))).alias("similar"))
     )
-    tried = lookup(pairs.select("user_id", "item_id"), liked.withColumnRenamed("item_id", "liked_item_id"), "user_id")
+    tried = lookup(pairs, liked.withColumnRenamed("item_id", "liked_item_id"), "user_id", busiest=n_pairs)
     return (
-        lookup(tried, similar, "liked_item_id")
+        lookup(tried, similar, "liked_item_id", busiest=n_pairs)
         .withColumn("liked_similarity", F.try_element_at("similar", "item_id"))
         .where(F.col("liked_similarity").isNotNull())
         .groupBy("user_id", "item_id")

@@ -19,7 +19,7 @@ from matinee.functions.scale import clipped
 from matinee.functions.vectors import dot, is_vector
 from matinee.operators.factor_search import best_products
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.popularity import popular_lists
+from matinee.operators.popularity import with_popular_fallback
 from matinee.operators.skew import lookup
 
 
@@ -29,7 +29,7 @@ def usable_vectors(vectors: DataFrame, n_factors: int) -> DataFrame:
 
 
 def predict_from_factors(
-    pairs: DataFrame, matrix: RatingMatrix, user_factors: DataFrame, item_factors: DataFrame
+    pairs: DataFrame, matrix: RatingMatrix, user_factors: DataFrame, item_factors: DataFrame, busiest: int | None = None
 ) -> DataFrame:
     """Add ``predicted_rating``, clipped to the scale, and its ``source`` to rows with ``user_id`` and ``item_id``.
 
@@ -37,7 +37,7 @@ def predict_from_factors(
     """
     users = _known_users(matrix, user_factors).withColumnRenamed("factors", "user_vector")
     items = item_factors.select("item_id", F.col("factors").alias("item_vector"))
-    joined = lookup(lookup(pairs, users, "user_id", "left"), items, "item_id", "left", keys_from=pairs)
+    joined = lookup(lookup(pairs, users, "user_id", "left", busiest), items, "item_id", "left", busiest, pairs)
     new_user, new_item = F.col("user_vector").isNull(), F.col("item_vector").isNull()
     rating = (
         F.when(new_user, F.lit(matrix.global_mean).cast("double"))
@@ -67,11 +67,10 @@ def factor_lists(
     queries = known.select(
         F.col("user_id").alias("query_id"), F.col("factors").alias("vector"), F.col("user_mean").alias("offset")
     )
-    seen = matrix.cells_of(users).select(F.col("user_id").alias("query_id"), "item_id") if exclude_seen else None
+    seen = matrix.cells_of(known).select(F.col("user_id").alias("query_id"), "item_id") if exclude_seen else None
     items = item_factors.select("item_id", F.col("factors").alias("vector"))
     personal = best_products(queries, items, n, seen, recall).withColumnRenamed("query_id", "user_id")
-    popular = popular_lists(users.join(known, "user_id", "left_anti"), matrix, n)
-    return personal.withColumn("source", F.lit("model")).unionByName(popular.withColumn("source", F.lit("popular")))
+    return with_popular_fallback(personal, users.join(known, "user_id", "left_anti"), matrix, n)
 
 
 def fold_in(matrix: RatingMatrix, item_factors: DataFrame, n_factors: int) -> DataFrame:
@@ -86,13 +85,12 @@ def fold_in(matrix: RatingMatrix, item_factors: DataFrame, n_factors: int) -> Da
             users, row = arrays.numbered(batch["user_id"].to_numpy())
             order, counts = np.argsort(row, kind="stable"), np.bincount(row)
             weights, vectors = batch["centered"].to_numpy()[order], arrays.as_matrix(batch["factors"])
-            sums = arrays.sparse_product(arrays.offsets_from(counts), order, weights, vectors)
-            factors = arrays.list_column(np.full(len(users), n_factors), sums.ravel())
-            yield pa.record_batch({"user_id": users, "n_movies": counts, "factors": factors})
+            sums = arrays.SparseRows(counts, order, weights, n_factors) @ vectors
+            yield pa.record_batch({"user_id": users, "n_movies": counts, "factors": arrays.vector_column(sums)})
 
     cells = matrix.centered().select("user_id", "item_id", "centered")
     sums = (
-        lookup(cells, item_factors, "item_id", busiest=matrix.extents["item"].longest)
+        lookup(cells, item_factors, "item_id", busiest=matrix.longest("item"))
         .sortWithinPartitions("user_id")
         .mapInArrow(partial_sums, "user_id long, n_movies long, factors array<double>")
         .groupBy("user_id")

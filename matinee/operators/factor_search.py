@@ -2,14 +2,17 @@
 
 A dot product is at most the product of the two lengths, so the longest movie vectors are scored first. They give
 each user a score to beat. The other movies are bucketed by length, and a user visits only the buckets that could
-still beat it, which is exact. The approximate search also buckets by direction and replaces the worst case by what
-a sample of users shows to be enough.
+still beat it, which is exact (Teflioudi, Gemulla and Mykytiuk, 2015). The approximate search also buckets by
+direction, and replaces the worst case by what a sample of users shows to be enough.
+
+Columns are those of ``matinee.operators.retrieval``; queries have an ``offset``.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +25,14 @@ from matinee.functions import arrays
 from matinee.functions.vectors import norm, scaled
 from matinee.operators.retrieval import ranked, scan, search, with_floor
 from matinee.operators.skew import lookup
-from matinee.runtime import TaskSizes, materialize
+from matinee.runtime import TaskSizes, counted, in_parallel, materialize, measured
 
 LENGTH_BANDS = 24
 BAND_RATIO = 1.2
 MAX_DIRECTIONS = 256
 CALIBRATION_USERS = 512
+# No cosine exceeds the average of its direction by more than this, so it makes the search exact.
+FULL_SLACK = 2.0
 
 
 @dataclass(frozen=True)
@@ -54,42 +59,47 @@ def best_products(
     """
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
-    side = TaskSizes.of(queries.sparkSession).tile_side
-    head_size = max(n, side if recall == 1 else side // 32)
-    queries, n_items = materialize(queries), items.count()
-    if n_items <= head_size:
-        return scan(queries, items, n, skips)
-
-    measured = items.withColumn("length", norm("vector"))
-    head = materialize(measured.orderBy(F.desc("length"), "item_id").limit(head_size))
-    first = materialize(scan(queries, head, n, skips))
-    n_directions = 1 if recall == 1 else min(MAX_DIRECTIONS, math.ceil(8 * n_items / side))
-    rest, buckets = _bucketed(measured.join(head, "item_id", "left_anti"), head, n_directions, seed)
-    waiting = materialize(with_floor(queries, first, n))
-    if skips is not None:
-        skips = lookup(skips, rest.select("item_id", "bucket"), "item_id")
+    spark, exact = queries.sparkSession, recall == 1
+    side = TaskSizes.of(spark).tile_side
+    head_size = max(n, side // 4 if exact else side // 32)
+    (queries, n_queries), n_items = in_parallel(spark, [partial(counted, queries), items.count])
+    if n_items <= (max(n, side) if exact else head_size):
+        return ranked(scan(queries, n_queries, items, n_items, n, skips), n)
+
+    by_length = items.withColumn("length", norm("vector"))
+    head, shape = measured(
+        by_length.orderBy(F.desc("length"), "item_id").limit(head_size),
+        shortest=F.min("length"),
+        width=F.max(F.size("vector")),
+    )
 
-    def improved(chosen: DataFrame, slack: float) -> DataFrame:
-        @F.arrow_udf("array<int>")
-        def promising(vectors: pa.Array, to_beat: pa.Array) -> pa.Array:
-            matrix, needed = arrays.as_matrix(vectors), to_beat.to_numpy()
-            runs = arrays.chunks(len(matrix), len(buckets.lengths))
-            visit = np.vstack([buckets.slack_needed(matrix[a:b], needed[a:b]) <= slack for a, b in runs])
-            return arrays.list_column(visit.sum(axis=1), np.nonzero(visit)[1].astype(np.int32))
+    def search_head() -> tuple[DataFrame, DataFrame]:
+        found = materialize(ranked(scan(queries, n_queries, head, head_size, n, skips), n))
+        return found, with_floor(queries, found, n).withColumn("to_beat", F.col("floor") - F.col("offset"))
 
-        probes = chosen.withColumn("buckets", promising("vector", F.col("floor") - F.col("offset")))
-        probes = materialize(probes).withColumn("bucket", F.explode("buckets")).drop("buckets")
-        return ranked(first.drop("rank").unionByName(search(probes, rest, n, skips)), n)
+    def bucket_rest() -> tuple[DataFrame, _Buckets]:
+        n_directions = 1 if exact else min(MAX_DIRECTIONS, math.ceil(8 * n_items / side))
+        return _bucketed(by_length.join(head, "item_id", "left_anti"), n_directions, seed, **shape)
 
-    if recall == 1:
-        return improved(waiting, 1.0)
-    sample = waiting.where(norm("vector") > 0).orderBy(F.xxhash64(F.lit(seed), "query_id")).limit(CALIBRATION_USERS)
-    sample = materialize(sample)
-    return improved(waiting, _slack_for(recall, sample, improved(sample, 2.0), rest, buckets))
+    def search_sample() -> DataFrame | None:
+        if exact:
+            return None
+        shuffled = queries.where(norm("vector") > 0).orderBy(F.xxhash64(F.lit(seed), "query_id"))
+        sample = materialize(shuffled.limit(CALIBRATION_USERS))
+        own_skips = None if skips is None else skips.join(F.broadcast(sample), "query_id", "left_semi")
+        return materialize(ranked(scan(sample, CALIBRATION_USERS, items, n_items, n, own_skips), n))
 
+    (first, waiting), (rest, buckets), truth = in_parallel(spark, [search_head, bucket_rest, search_sample])
+    slack = FULL_SLACK if exact else _slack_for(recall, truth.join(waiting, "query_id"), rest, buckets)
+    if skips is not None:
+        skips = lookup(skips, rest.select("item_id", "bucket"), "item_id")
+    return ranked(first.drop("rank").unionByName(search(_probes(waiting, buckets, slack), rest, n, skips)), n)
 
-def _bucketed(items: DataFrame, head: DataFrame, n_directions: int, seed: int) -> tuple[DataFrame, _Buckets]:
-    longest, width = head.agg(F.min("length"), F.max(F.size("vector"))).first()
+
+def _bucketed(
+    items: DataFrame, n_directions: int, seed: int, shortest: float, width: int
+) -> tuple[DataFrame, _Buckets]:
+    """Give movies a ``bucket`` by direction and by how much shorter they are than the ``shortest`` of the head."""
     centers = np.zeros((1, width))
     items = items.withColumn("direction", F.lit(0))
     if n_directions > 1:
@@ -97,7 +107,7 @@ def _bucketed(items: DataFrame, head: DataFrame, n_directions: int, seed: int) -
         items = materialize(items.drop("direction").withColumn("features", array_to_vector(unit)))
         model = KMeans(k=n_directions, initMode="random", maxIter=4, seed=seed, predictionCol="direction").fit(items)
         items, centers = model.transform(items), np.array(model.clusterCenters())
-    band = F.least(F.floor(F.log(BAND_RATIO, F.try_divide(F.lit(longest), "length"))), F.lit(LENGTH_BANDS - 1))
+    band = F.least(F.floor(F.log(BAND_RATIO, F.try_divide(F.lit(shortest), "length"))), F.lit(LENGTH_BANDS - 1))
     bucket = (F.col("direction") * LENGTH_BANDS + band).cast("int")
     members = materialize(items.select("item_id", "vector", "length", bucket.alias("bucket")))
     lengths = np.full(len(centers) * LENGTH_BANDS, np.nan)
@@ -106,17 +116,31 @@ def _bucketed(items: DataFrame, head: DataFrame, n_directions: int, seed: int) -
     return members.drop("length"), _Buckets(lengths, centers)
 
 
-def _slack_for(recall: float, sample: DataFrame, exact: DataFrame, rest: DataFrame, buckets: _Buckets) -> float:
-    """The smallest slack with which the ``sample`` of users finds ``recall`` of their ``exact`` matches."""
-    placed = exact.join(sample, "query_id").join(rest.select("item_id", "bucket"), "item_id", "left")
+def _probes(queries: DataFrame, buckets: _Buckets, slack: float) -> DataFrame:
+    """Each query once for every ``bucket`` that, given ``slack``, may hold a movie that reaches its ``to_beat``."""
+
+    @F.arrow_udf("array<int>")
+    def promising(vectors: pa.Array, to_beat: pa.Array) -> pa.Array:
+        matrix, needed = arrays.as_matrix(vectors), to_beat.to_numpy()
+        runs = arrays.chunks(len(matrix), CALIBRATION_USERS)
+        visit = np.vstack([buckets.slack_needed(matrix[run], needed[run]) <= slack for run in runs])
+        return arrays.list_column(visit.sum(axis=1), np.nonzero(visit)[1].astype(np.int32))
+
+    chosen = materialize(queries.withColumn("buckets", promising("vector", "to_beat")))
+    return chosen.withColumn("bucket", F.explode("buckets")).drop("buckets", "to_beat")
+
+
+def _slack_for(recall: float, truth: DataFrame, rest: DataFrame, buckets: _Buckets) -> float:
+    """The smallest slack with which a bounded sample of users finds ``recall`` of their exact matches."""
     users = (
-        placed.groupBy("query_id", "vector", (F.col("floor") - F.col("offset")).alias("to_beat"))
+        truth.join(rest.select("item_id", "bucket"), "item_id", "left")
+        .groupBy("query_id", "vector", "to_beat")
         .agg(F.count("*").alias("matches"), F.collect_list("bucket").alias("buckets"))
         .toArrow()
     )
     if not users.num_rows:
-        return 2.0
+        return FULL_SLACK
     needed = buckets.slack_needed(arrays.as_matrix(users["vector"]), users["to_beat"].to_numpy())
-    beyond_head = np.sort(needed[arrays.owners(arrays.offsets_of(users["buckets"])), arrays.flat(users["buckets"])])
+    beyond_head = np.sort(needed[arrays.owners(arrays.lengths_of(users["buckets"])), arrays.flat(users["buckets"])])
     may_miss = math.floor((1 - recall) * users["matches"].to_numpy().sum())
     return float(beyond_head[-1 - may_miss]) if may_miss < len(beyond_head) else -math.inf

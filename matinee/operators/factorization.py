@@ -1,35 +1,52 @@
-"""Truncated SVD and non-negative factorisation of the mean-centred rating matrix.
+"""Truncated SVD and non-negative factorisation of the mean-centred rating matrix X.
 
 Unrated pairs are zeros that count in the loss. That differs from MLlib's ALS, which fits the rated cells only,
 and MLlib's SVD needs one side's factors in a single process. Here only factor-by-factor matrices are ever collected.
+Both solvers return a table of ``user_id`` and ``factors``, and one of ``item_id`` and ``factors``.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import islice
+from typing import TypeVar
 
 import numpy as np
-from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_positive
-from matinee.operators.alternating import AlternatingFactors, HalfStep, Update
 from matinee.operators.matrix import RatingMatrix
+from matinee.operators.products import Block, BlockedMatrix, Factors
 from matinee.runtime import in_parallel, materialize
 
 log = logging.getLogger(__name__)
+T = TypeVar("T")
 
 # Squared singular values below this share of the largest are rounding noise.
-RANK_TOLERANCE = 1e-12
+RANK_TOLERANCE = 1e-10
 MIN_EXTRA_COLUMNS = 10
+# How well the singular vectors that start the non-negative factors are approximated.
 START_ITERATIONS = 3
 COORDINATE_SWEEPS = 4
 MOMENTUM = 0.7
 
 
+@dataclass(frozen=True)
+class _Subspace:
+    """Movie columns Z and user columns X·Z. ``rotation`` turns Z into orthonormal singular directions of X within
+    Z's span, whose squared singular ``values`` descend. Directions beyond the rank are zero columns.
+    """
+
+    users: Factors
+    items: Factors
+    values: np.ndarray
+    rotation: np.ndarray
+
+
 def truncated_svd(
     matrix: RatingMatrix, n_factors: int = 50, seed: int = 42, max_iterations: int = 200, tolerance: float = 2e-3
 ) -> tuple[DataFrame, DataFrame]:
@@ -41,14 +58,11 @@ def truncated_svd(
     require_positive(n_factors=n_factors, max_iterations=max_iterations)
     if not matrix.n_cells:
         return _no_vectors(matrix)
-    factors, rank = _blocks(matrix, "centered", n_factors)
-
-    def captured(user_gram: np.ndarray, item_gram: np.ndarray) -> float:
-        return _ritz(user_gram, item_gram)[0][:rank].sum()
-
-    grams = _iterate(factors, _subspace_start(matrix, rank, seed), [_refine, _project], captured, 4, max_iterations, tolerance)
-    rotation = _ritz(*grams[:2])[1][:, :rank]
-    return _vectors(matrix, factors, lambda rows: rows @ rotation)
+    blocked, rank = _blocked(matrix, "centered", n_factors)
+    iterations = ((space.values[:rank].sum(), space) for space in _subspaces(blocked, rank, seed))
+    space = _until_settled(iterations, max_iterations, tolerance)
+    jobs = [partial(materialize, side.rotated(space.rotation[:, :rank])) for side in (space.users, space.items)]
+    return _named(*in_parallel(blocked.spark, jobs))
 
 
 def nonnegative_factors(
@@ -63,54 +77,50 @@ def nonnegative_factors(
     require_positive(n_factors=n_factors, max_iterations=max_iterations)
     if not matrix.n_cells:
         return _no_vectors(matrix)
-    factors, rank = _blocks(matrix, "positive_part", n_factors)
-    grams = factors.run(_subspace_start(matrix, rank, seed) + [_refine, _project] * (START_ITERATIONS - 1))
-    rotation = _ritz(*grams[:2])[1][:, :rank]
-    rotation = rotation * _dominant_signs(factors, rotation)
+    blocked, rank = _blocked(matrix, "positive_part", n_factors)
+    *_, space = islice(_subspaces(blocked, rank, seed), START_ITERATIONS)
+    rotation = space.rotation[:, :rank] * _dominant_signs(space, rank)
 
-    def start_items(step: HalfStep) -> list[np.ndarray]:
-        return [np.maximum(step.memory[0] @ rotation, 0)] * 2
+    def start_items(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        factors = np.maximum(block.factors @ rotation, 0)
+        return factors, factors
 
-    def start_users(step: HalfStep) -> list[np.ndarray]:
-        return [_descend(np.maximum(step.memory[0] @ rotation, 0), step)]
+    def iterations() -> Iterator[tuple[float, tuple[Factors, Factors]]]:
+        items = blocked.multiply("item", space.users, start_items, space.items)
+        users = blocked.multiply("user", items, partial(_improve_users, gram=items.gram, rotation=rotation), space.users)
+        while True:
+            # Every user's vector is scaled optimally, which makes this the explained sum of squares.
+            yield np.vdot(users.gram, items.gram), (users, items)
+            items = blocked.multiply("item", users, partial(_improve_items, gram=users.gram), items)
+            users = blocked.multiply("user", items, partial(_improve_users, gram=items.gram), users)
 
-    # Each user's vector is scaled optimally, which makes the explained sum of squares the squared norm of the product.
-    _iterate(factors, [start_items, start_users], [_improve_items, _improve_users], np.vdot, 8, max_iterations, tolerance)
-    return _vectors(matrix, factors, np.asarray)
+    return _named(*(side.vectors for side in _until_settled(iterations(), max_iterations, tolerance)))
 
 
-def _blocks(matrix: RatingMatrix, value: str, n_factors: int) -> tuple[AlternatingFactors, int]:
-    rank = min(n_factors, *(extent.count for extent in matrix.extents.values()))
+def _blocked(matrix: RatingMatrix, value: str, n_factors: int) -> tuple[BlockedMatrix, int]:
+    rank = min(n_factors, matrix.count("user"), matrix.count("item"))
     cells = matrix.centered().select("user_id", "item_id", F.col(value).alias("value"))
-    return AlternatingFactors(matrix, cells, _subspace_width(matrix, rank)), rank
+    return BlockedMatrix(matrix, cells, _subspace_width(rank)), rank
 
 
-def _subspace_width(matrix: RatingMatrix, rank: int) -> int:
-    return min(rank + max(rank, MIN_EXTRA_COLUMNS), *(extent.count + 1 for extent in matrix.extents.values()))
+def _subspace_width(rank: int) -> int:
+    return rank + max(rank, MIN_EXTRA_COLUMNS)
 
 
-def _iterate(
-    factors: AlternatingFactors,
-    start: list[Update],
-    iteration: list[Update],
-    quality: Callable[[np.ndarray, np.ndarray], float],
-    first_check: int,
-    max_iterations: int,
-    tolerance: float,
-) -> list[np.ndarray]:
-    """Repeat ``iteration`` until ``quality`` of the two Gram matrices settles. Several iterations share one job."""
-    done = min(first_check, max_iterations)
-    grams = factors.run(start + iteration * done)
-    while done < max_iterations and abs(quality(*grams[:2]) - quality(*grams[2:])) > tolerance * quality(*grams[:2]):
-        more = min(first_check // 2, max_iterations - done)
-        grams, done = factors.run(iteration * more), done + more
-    log.info("Factors capture a sum of squares of %.6g after %d iterations", quality(*grams[:2]), done)
-    return grams
+def _until_settled(iterations: Iterator[tuple[float, T]], max_iterations: int, tolerance: float) -> T:
+    """The first state whose quality is within a share of ``tolerance`` of the one before, or else the last allowed."""
+    previous = np.inf
+    for done, (quality, state) in enumerate(iterations, start=1):
+        if done == max_iterations or abs(quality - previous) <= tolerance * quality:
+            break
+        previous = quality
+    log.info("Factors capture a sum of squares of %.6g after %d iterations", quality, done)
+    return state
 
 
-def _vectors(matrix: RatingMatrix, factors: AlternatingFactors, transform: Callable) -> tuple[DataFrame, DataFrame]:
-    jobs = [partial(materialize, factors.vectors(side, transform)) for side in ("user", "item")]
-    return tuple(in_parallel(matrix.cells.sparkSession, jobs))
+def _named(users: DataFrame, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    factors = F.col("factors").cast("array<double>").alias("factors")
+    return users.select(F.col("id").alias("user_id"), factors), items.select(F.col("id").alias("item_id"), factors)
 
 
 def _no_vectors(matrix: RatingMatrix) -> tuple[DataFrame, DataFrame]:
@@ -118,38 +128,26 @@ def _no_vectors(matrix: RatingMatrix) -> tuple[DataFrame, DataFrame]:
     return matrix.users.select("user_id", none), matrix.items.select("item_id", none)
 
 
-def _subspace_start(matrix: RatingMatrix, rank: int, seed: int) -> list[Update]:
-    """Random movie columns and one plain power iteration, which brings them into the row space of X."""
-    width = _subspace_width(matrix, rank)
-    salts = np.random.default_rng(seed).integers(2**63, size=width, dtype=np.uint64)
-
-    def draw(step: HalfStep) -> list[np.ndarray]:
-        # Hashing ids makes the start independent of how movies fall into blocks.
-        keys = hash_array(step.ids)[:, None] ^ salts
-        return [hash_array(keys.ravel()).reshape(keys.shape) / 2.0**64 - 0.5]
-
-    def power(step: HalfStep) -> list[np.ndarray]:
-        return [step.product @ _ritz(*step.grams[:2])[1], np.zeros_like(step.product)]
+def _subspaces(blocked: BlockedMatrix, rank: int, seed: int) -> Iterator[_Subspace]:
+    """Ever better approximations of the space of the leading right singular vectors."""
+    items = blocked.multiply("item", blocked.random("user", _subspace_width(rank), seed))
+    while True:
+        users = blocked.multiply("user", items)
+        values, rotation = _singular_directions(users.gram, items.gram)
+        yield _Subspace(users, items, values, rotation)
+        items = blocked.multiply("item", users, partial(_refine, weakest=values[-1], rotation=rotation), items)
 
-    return [draw, _project, power, _project]
 
+def _refine(block: Block, weakest: float, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One step of the recurrence that damps every direction weaker than the ``weakest`` one in the subspace."""
+    ahead = block.product - weakest / 2 * block.factors
+    if block.memory.size:
+        ahead -= (weakest / 4) ** 2 * block.memory
+    return ahead @ rotation, block.factors @ rotation
 
-def _project(step: HalfStep) -> list[np.ndarray]:
-    return [step.product]
 
-
-def _refine(step: HalfStep) -> list[np.ndarray]:
-    """One step of the recurrence that damps every direction weaker than the weakest one in the subspace."""
-    values, rotation = _ritz(*step.grams[:2])
-    current, previous = step.memory
-    ahead = step.product - values[-1] / 2 * current - (values[-1] / 4) ** 2 * previous
-    return [ahead @ rotation, current @ rotation]
-
-
-def _ritz(user_gram: np.ndarray, item_gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For movie columns Z and user columns X·Z: the squared singular values of X within Z's span, descending, and the
-    matrix that turns Z into their orthonormal directions. Directions beyond the rank become zero columns.
-    """
+def _singular_directions(user_gram: np.ndarray, item_gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``values`` and ``rotation`` of a subspace, by the Rayleigh-Ritz method."""
     lengths = np.sqrt(np.diag(item_gram))
     unit = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
     spread, axes = np.linalg.eigh(item_gram * np.outer(unit, unit))
@@ -160,42 +158,43 @@ def _ritz(user_gram: np.ndarray, item_gram: np.ndarray) -> tuple[np.ndarray, np.
     values, directions = np.linalg.eigh(orthonormal.T @ user_gram @ orthonormal)
     real = values > RANK_TOLERANCE * values[-1]
     rotation = orthonormal @ directions * real
+    # A fixed rule for the signs makes a rerun give the same factors.
     leading = np.abs(rotation * lengths[:, None]).argmax(axis=0)
     rotation *= np.sign(rotation[leading, np.arange(len(values))])
     return (values * real)[::-1], rotation[:, ::-1]
 
 
-def _dominant_signs(factors: AlternatingFactors, rotation: np.ndarray) -> np.ndarray:
+def _dominant_signs(space: _Subspace, rank: int) -> np.ndarray:
     """For each pair of singular vectors, the sign under which the product of their positive parts is larger."""
-
-    def masses(side: str) -> np.ndarray:
-        def of_block(rows: np.ndarray) -> np.ndarray:
-            rotated = rows @ rotation
-            return np.concatenate([np.square(np.maximum(sign * rotated, 0)).sum(axis=0) for sign in (1, -1)])
-
-        return factors.total(side, of_block)
-
-    users, items = in_parallel(factors.blocks.sparkSession, [partial(masses, "user"), partial(masses, "item")])
-    positive, negative = np.split(users * items, 2)
+    sides = [
+        factors.rotated(space.rotation[:, :rank]).select(F.lit(side).alias("side"), F.posexplode("factors"))
+        for side, factors in enumerate((space.users, space.items))
+    ]
+    parts = sides[0].union(sides[1]).groupBy((F.col("col") > 0).cast("int"), "side", "pos")
+    masses = np.zeros((2, 2, rank))
+    for positive, side, factor, mass in parts.agg(F.sum(F.col("col") * F.col("col"))).collect():
+        masses[positive, side, factor] = mass
+    negative, positive = masses.prod(axis=1)
     return np.where(positive >= negative, 1.0, -1.0)
 
 
-def _improve_users(step: HalfStep) -> list[np.ndarray]:
-    return [_descend(step.memory[0], step)]
+def _improve_users(block: Block, gram: np.ndarray, rotation: np.ndarray | None = None) -> tuple[np.ndarray, None]:
+    start = block.factors if rotation is None else np.maximum(block.factors @ rotation, 0)
+    return _descend(start, block.product, gram), None
 
 
-def _improve_items(step: HalfStep) -> list[np.ndarray]:
-    published, previous = step.memory
-    improved = _descend(published, step)
-    return [np.maximum(improved + MOMENTUM * (improved - previous), 0), improved]
+def _improve_items(block: Block, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    improved = _descend(block.factors, block.product, gram)
+    return np.maximum(improved + MOMENTUM * (improved - block.memory), 0), improved
 
 
-def _descend(start: np.ndarray, step: HalfStep) -> np.ndarray:
+def _descend(start: np.ndarray, product: np.ndarray, gram: np.ndarray) -> np.ndarray:
     """Lower each row's loss one factor at a time with the other side fixed, then give the row its best scale."""
-    gram, target, columns = step.grams[0], np.ascontiguousarray(step.product.T), start.T.copy()
+    target, columns = np.ascontiguousarray(product.T), start.T.copy()
     alive = np.diag(gram) > 0
     columns[~alive] = 0
     for factor in np.tile(np.flatnonzero(alive), COORDINATE_SWEEPS):
-        columns[factor] = np.maximum(columns[factor] + (target[factor] - gram[factor] @ columns) / gram[factor, factor], 0)
+        step = (target[factor] - gram[factor] @ columns) / gram[factor, factor]
+        columns[factor] = np.maximum(columns[factor] + step, 0)
     fit, size = (target * columns).sum(axis=0), (gram @ columns * columns).sum(axis=0)
     return np.ascontiguousarray((columns * np.divide(fit, size, out=np.zeros_like(fit), where=size > 0)).T)

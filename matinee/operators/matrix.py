@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.scale import is_liked
 from matinee.operators.ratings import by_level, valid_ratings
 from matinee.operators.skew import lookup
-from matinee.runtime import materialize
+from matinee.runtime import materialize, measured
 
 OTHER_SIDE = {"user": "item", "item": "user"}
 MARGIN_COLUMNS = ("n_ratings", "mean_rating", "n_cells", "cell_sum", "norm")
@@ -20,39 +21,27 @@ MARGIN_COLUMNS = ("n_ratings", "mean_rating", "n_cells", "cell_sum", "norm")
 def rating_cells(ratings: DataFrame) -> DataFrame:
     """One row per rated pair: its mean ``rating``, and the count, sum and liked count of its rows."""
     return ratings.groupBy("user_id", "item_id").agg(
-        F.avg("rating").alias("rating"),
+        (F.sum("rating") / F.count("*")).alias("rating"),
         F.count("*").alias("n_ratings"),
         F.sum("rating").alias("rating_sum"),
         F.count_if(is_liked()).alias("n_liked"),
     )
 
 
-@dataclass(frozen=True)
-class Extent:
-    """How many users or movies a matrix has, and how many cells the busiest of them holds."""
-
-    count: int = 0
-    longest: int = 0
-
-
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Rating cells with their row and column statistics. An unrated pair has no row and stands for 0.
+    """Rating cells with the statistics of both *sides*, 'user' and 'item'. An unrated pair has no row.
 
     Attributes:
         cells: the result of ``rating_cells``.
         margins: one row per user and movie (``level``, ``entity_id``). ``n_ratings`` and ``mean_rating`` are taken
             over rating rows; ``n_cells``, ``cell_sum`` and the Euclidean ``norm`` over cells.
-        extents: the extent of the sides 'user' and 'item'.
-        global_mean: the mean of all rating rows, None without any.
+        totals: a few numbers about the whole matrix, which let later steps size their tasks without a job.
     """
 
     cells: DataFrame
     margins: DataFrame
-    extents: dict[str, Extent]
-    n_cells: int
-    n_ratings: int
-    global_mean: float | None
+    totals: dict[str, Any]
 
     @classmethod
     def of(cls, ratings: DataFrame | RatingMatrix) -> RatingMatrix:
@@ -65,33 +54,45 @@ class RatingMatrix:
         return cls.from_cells(materialize(rating_cells(typed)))
 
     @classmethod
-    def from_cells(cls, cells: DataFrame, margins: DataFrame | None = None) -> RatingMatrix:
+    def from_cells(cls, cells: DataFrame) -> RatingMatrix:
         """The matrix of stored or materialised ``cells``."""
-        if margins is None:
-            margins = materialize(
-                by_level(cells)
-                .groupBy("level", "entity_id")
-                .agg(
-                    F.sum("n_ratings").alias("n_ratings"),
-                    (F.sum("rating_sum") / F.sum("n_ratings")).alias("mean_rating"),
-                    F.count("*").alias("n_cells"),
-                    F.sum("rating").alias("cell_sum"),
-                    F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"),
-                    F.sum("rating_sum").alias("rating_sum"),
-                )
+        margins = (
+            by_level(cells)
+            .groupBy("level", "entity_id")
+            .agg(
+                F.sum("n_ratings").alias("n_ratings"),
+                F.sum("rating_sum").alias("rating_sum"),
+                F.count("*").alias("n_cells"),
+                F.sum("rating").alias("cell_sum"),
+                F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"),
             )
-        totals = margins.groupBy("level").agg(
-            F.count("*").alias("entities"),
-            F.max("n_cells").alias("longest"),
-            F.sum("n_cells").alias("n_cells"),
-            F.sum("n_ratings").alias("n_ratings"),
-            (F.sum("rating_sum") / F.sum("n_ratings")).alias("mean"),
+            .withColumn("mean_rating", F.col("rating_sum") / F.col("n_ratings"))
         )
-        sides = {row.level: row for row in totals.collect()}
-        if not sides:
-            return cls(cells, margins, dict.fromkeys(OTHER_SIDE, Extent()), 0, 0, None)
-        extents = {side: Extent(row.entities, row.longest) for side, row in sides.items()}
-        return cls(cells, margins, extents, sides["user"].n_cells, sides["user"].n_ratings, sides["user"].mean)
+
+        def on(side: str, name: str) -> Column:
+            return F.when(F.col("level") == side, F.col(name))
+
+        aggregates = {name: F.sum(on("user", name)) for name in ("n_cells", "n_ratings", "rating_sum")}
+        for side in OTHER_SIDE:
+            length = on(side, "n_cells")
+            aggregates[f"{side}_count"] = F.count(length)
+            aggregates[f"{side}_longest"] = F.max(length)
+            aggregates[f"{side}_cell_pairs"] = F.sum(F.pow(length, 2))
+        margins, totals = measured(margins, **aggregates)
+        return cls(cells, margins, {name: value or 0 for name, value in totals.items()})
+
+    @property
+    def n_cells(self) -> int:
+        return self.totals["n_cells"]
+
+    @property
+    def n_ratings(self) -> int:
+        return self.totals["n_ratings"]
+
+    @property
+    def global_mean(self) -> float | None:
+        """The mean of all rating rows, None without any."""
+        return self.totals["rating_sum"] / self.n_ratings if self.n_ratings else None
 
     @property
     def users(self) -> DataFrame:
@@ -101,6 +102,18 @@ class RatingMatrix:
     def items(self) -> DataFrame:
         return self.margin("item")
 
+    def count(self, side: str) -> int:
+        """The number of users or movies."""
+        return self.totals[f"{side}_count"]
+
+    def longest(self, side: str) -> int:
+        """The number of cells of the busiest user or movie."""
+        return self.totals[f"{side}_longest"]
+
+    def cell_pairs(self, side: str) -> float:
+        """The number of rows that joining the cells to themselves on the user, or on the movie, would give."""
+        return self.totals[f"{side}_cell_pairs"]
+
     def margin(self, side: str) -> DataFrame:
         """The statistics of one side, keyed by ``user_id`` or ``item_id``."""
         key = F.col("entity_id").alias(f"{side}_id")
@@ -110,11 +123,11 @@ class RatingMatrix:
         """Add statistics of each cell's user or movie, as in ``attach(cells, "user", user_mean="mean_rating")``."""
         key = f"{side}_id"
         table = self.margin(side).select(key, *(F.col(source).alias(name) for name, source in statistics.items()))
-        return lookup(cells, table, key, busiest=self.extents[side].longest)
+        return lookup(cells, table, key, busiest=self.longest(side), table_rows=self.count(side))
 
     def cells_of(self, users: DataFrame) -> DataFrame:
         """The cells of the distinct ``users``."""
-        return lookup(self.cells, users.select("user_id"), "user_id", "left_semi", self.extents["user"].longest)
+        return lookup(self.cells, users.select("user_id"), "user_id", "left_semi", self.longest("user"))
 
     def centered(self) -> DataFrame:
         """Each cell less its user's mean (``centered``), and the same with negatives set to 0 (``positive_part``)."""
@@ -123,6 +136,6 @@ class RatingMatrix:
             "user_id", "item_id", deviation.alias("centered"), F.greatest(deviation, F.lit(0.0)).alias("positive_part")
         )
 
-    def wide(self, item_ids: Sequence[int]) -> DataFrame:
+    def pivot(self, item_ids: Sequence[int]) -> DataFrame:
         """One row per user and one column for each of a few movies, with 0 where unrated."""
         return self.cells.groupBy("user_id").pivot("item_id", list(item_ids)).agg(F.first("rating")).fillna(0.0)

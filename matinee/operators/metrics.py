@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.scale import is_liked
-from matinee.functions.vectors import squared_norm
 from matinee.operators.ratings import valid_ratings
 from matinee.operators.skew import lookup
-from matinee.operators.text import TextIndex, sum_vectors
+from matinee.operators.text import TextIndex, term_sums
 from matinee.runtime import materialize
 
 K_VALUES = (5, 10, 20)
@@ -139,19 +138,21 @@ def reach(lists: DataFrame, history: DataFrame, n_items: int | None = None) -> D
     )
 
 
-def intra_list_diversity(lists: DataFrame, index: TextIndex) -> DataFrame:
+def intra_list_diversity(lists: DataFrame, index: TextIndex, n_lists: int | None = None) -> DataFrame:
     """One minus the mean cosine between a list's catalogued movies, averaged over the ``n_users`` with two or more.
 
     The cosines of all ordered pairs add up to the squared length of the list's summed vector, less each vector's
-    own, so no pair is ever formed. ``lists`` is read twice.
+    own, so no pair is ever formed. Without an upper bound ``n_lists`` on their number, ``lists`` is read twice.
     """
     counters = {"n_known": F.col("terms").isNotNull().cast("long"), "n_filled": (F.size("terms") > 0).cast("long")}
-    vectors = lookup(lists, index.vectors, "item_id", "left").withColumns(counters)
+    vectors = lookup(lists, index.vectors, "item_id", "left", n_lists).withColumns(counters).repartition("user_id")
     n_pairs = F.col("n_known") * (F.col("n_known") - 1)
-    mean_cosine = F.try_divide(squared_norm("weights") - F.col("n_filled"), n_pairs)
+    mean_cosine = F.try_divide(F.coalesce("squared_length", F.lit(0.0)) - F.col("n_filled"), n_pairs)
     diversity = F.least(F.greatest(F.avg(1 - mean_cosine), F.lit(0.0)), F.lit(1.0))
     return (
-        sum_vectors(vectors, ["model_name", "user_id"], list(counters))
+        term_sums(vectors, ["model_name", "user_id"], list(counters))
+        .groupBy("model_name", "user_id")
+        .agg(F.sum(F.pow("weight", 2)).alias("squared_length"), *(F.sum(name).alias(name) for name in counters))
         .groupBy("model_name")
         .agg(F.count_if(n_pairs > 0).alias("n_users"), diversity.alias("intra_list_diversity"))
     )
@@ -165,6 +166,7 @@ def list_report(
     index: TextIndex | None = None,
     n_items: int | None = None,
     k_values: Sequence[int] = K_VALUES,
+    n_lists: int | None = None,
 ) -> DataFrame:
     """One wide row per model: ranking quality of ``long_lists``; reach and, with ``index``, diversity of the short."""
     cuts = [
@@ -176,4 +178,6 @@ def list_report(
         "model_name", "coverage", "unique_items", "avg_novelty", "n_evaluated"
     )
     report = ranking_quality(long_lists, relevant, k_values).groupBy("model_name").agg(*cuts).join(spread, "model_name")
-    return report if index is None else report.join(intra_list_diversity(short_lists, index).drop("n_users"), "model_name")
+    if index is None:
+        return report
+    return report.join(intra_list_diversity(short_lists, index, n_lists).drop("n_users"), "model_name")

@@ -1,262 +1,162 @@
 """Nearest-neighbour rating estimates, for given pairs or for whole recommendation lists.
 
 User-based and item-based estimates are one computation with the sides swapped. For a vector ``id`` and a
-``feature``, the neighbours are the ``k`` vectors that hold the feature and are most similar to ``id``, and the
-estimate is the similarity-weighted mean of what they gave the feature. Neighbours are chosen anew for every pair,
-so a precomputed list of each vector's nearest ones would give different answers.
+``feature``, the *voters* are the ``k`` vectors that hold the feature and are most similar to ``id``. Between users,
+the estimate is the user's mean plus the similarity-weighted mean of the voters' deviations from their own means.
+Between movies, it is the weighted mean of the voters' ratings. Without voters it is the mean rating of ``id``.
 
-That is a product of the similarity matrix with the rating matrix in which each sum keeps its ``k`` largest terms.
-It runs in tiles of similarity rows by rating columns, and a tile emits only what was asked for or can make a list.
-A row or column too long for one tile is cut into pieces; these emit their ``k`` best neighbours instead of an
-estimate, and Spark merges them.
+Voters are chosen anew for every pair, so a stored list of each vector's nearest ones would give different answers.
+Similarities are instead computed in the task that uses them, and never stored or shuffled. Only the pairs that are
+too large for a task go through joins.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions import arrays
 from matinee.functions.hashing import bucket_of, each_of
-from matinee.functions.ranking import SCORE_UNITS, best_first, top_n
-from matinee.functions.scale import MAX_RATING, MIN_RATING, clipped
-from matinee.operators.similarity import RatingVectors, SimilarityRows
+from matinee.functions.ranking import best_first, top_n
+from matinee.functions.scale import clipped
+from matinee.operators.inverted_index import InvertedIndex, RatingVectors, joined_similarities
+from matinee.operators.matrix import OTHER_SIDE
+from matinee.operators.overlaps import IndexTile
+from matinee.operators.popularity import with_popular_fallback
 from matinee.operators.skew import lookup
-from matinee.operators.tiles import map_tiles
-from matinee.runtime import TaskSizes, materialize, task_count
+from matinee.operators.tiles import Columns, map_tiles
+from matinee.operators.votes import Votes
+from matinee.runtime import TaskSizes
 
-# A row without a neighbour holds the pair's estimate or, if the pair is spread over pieces, its fallback.
-VOTE_SCHEMA = "id long, feature long, neighbor_id long, similarity double, score double"
+SCORE_SCHEMA = "id long, feature long, score double"
+REQUEST_COLUMNS = ("tile", "id", "feature", "rating", "mean_rating")
 
 
-class NeighborScorer:
-    """Estimates from the ``similarities`` of some or all ``vectors``.
+def predict_from_neighbors(pairs: DataFrame, vectors: RatingVectors, k: int, busiest: int | None = None) -> DataFrame:
+    """The ``predicted_rating`` of distinct, materialised ``pairs`` of ``user_id`` and ``item_id``.
 
-    With ``user_based``, neighbours contribute their deviation from their own mean, which is added to the user's
-    mean; otherwise they contribute their rating. A pair without neighbours gets the mean rating of ``id``.
+    An unknown user gets the global mean, and an unknown movie the user's mean. ``busiest`` is as for ``lookup``.
     """
+    matrix, roles = vectors.matrix, _roles(vectors)
+    asked = pairs.withColumnsRenamed({name: role for role, name in roles.items()})
+    estimates = _estimates(lookup(asked, vectors.features, "feature", busiest=busiest), vectors, k)
+    prediction = F.coalesce("score", "mean_rating", F.lit(matrix.global_mean))
+    return (
+        lookup(pairs, matrix.users, "user_id", "left", busiest)
+        .join(estimates.withColumnsRenamed(roles), ["user_id", "item_id"], "left")
+        .select("user_id", "item_id", prediction.alias("predicted_rating"))
+    )
 
-    def __init__(self, vectors: RatingVectors, similarities: SimilarityRows, k: int, user_based: bool):
-        self.vectors, self.similarities, self.k, self.user_based = vectors, similarities, k, user_based
-        spark = vectors.entries.sparkSession
-        tile_entries = TaskSizes.of(spark).tile_entries
-        self.shard_cells, self.piece_cells = max(1, tile_entries // 4), max(1, tile_entries // 64)
-        size, pieces = similarities.sizes.agg(F.sum("size"), F.max("pieces")).first()
-        self.n_blocks = max(task_count(spark, size or 0, tile_entries), pieces or 1)
-        self.has_pieces = (pieces or 1) > 1 or vectors.feature_extent.longest > self.piece_cells
-        self.block = ((bucket_of(self.n_blocks, "id") + F.col("piece")) % self.n_blocks).alias("block")
 
-    def estimates(self, pairs: DataFrame) -> DataFrame:
-        """The ``score`` of each distinct, materialised pair of ``id`` and ``feature`` that the matrix knows both of.
+def neighbor_lists(users: DataFrame, vectors: RatingVectors, k: int, n: int, exclude_seen: bool = True) -> DataFrame:
+    """The ``n`` rated movies with the highest estimate for each of the distinct, materialised ``users``.
 
-        A block of similarity rows is sent only the columns that it asks about.
-        """
-        blocks = self.similarities.sizes.withColumn("piece", each_of(F.col("pieces"))).select("id", self.block)
-        degrees = self.vectors.entries.select("feature", "degree").distinct()
-        asked = materialize(
-            lookup(pairs, blocks, "id")
-            .groupBy("block", "feature")
-            .agg(F.collect_list("id").alias("askers"))
-            .join(degrees, "feature")
-        )
-        load = F.sum(F.col("degree") + F.size("askers"))
-        shards = materialize(asked.groupBy("block").agg(F.ceil(load / self.shard_cells).alias("shards")))
-        columns = (
-            asked.withColumn("piece", each_of(F.ceil(F.col("degree") / self.piece_cells)))
-            .join(shards, "block")
-            .join(self._columns(self.vectors.entries), ["feature", "piece"])
-        )
-        rows = self.similarities.rows.select("*", self.block).join(shards, "block")
-        n_tiles = shards.agg(F.sum("shards")).first()[0] or 1
-        return self._merge(self._run(rows, columns, _Tile.asked_pairs, max(n_tiles, self.n_blocks)))
-
-    def candidates(self, n: int, exclude_seen: bool, features: DataFrame | None = None) -> DataFrame:
-        """Scored pairs of ``id`` and ``feature`` that include every user's ``n`` best movies.
-
-        All vectors with a similarity row compete on the distinct ``features``, or on all features.
-        """
-        entries = self.vectors.entries
-        if features is not None:
-            entries = lookup(entries, features, "feature", "left_semi", self.vectors.feature_extent.longest)
-        n_shards = max(1, math.ceil(entries.count() / self.shard_cells))
-        shards = F.lit(n_shards).alias("shards")
-        votes = self._run(
-            self.similarities.rows.select("*", self.block, shards),
-            self._columns(entries).select("*", each_of(self.n_blocks).alias("block"), shards),
-            partial(_Tile.best_pairs, n=n, exclude_seen=exclude_seen),
-            self.n_blocks * n_shards,
-        )
-        scores = self._merge(votes)
-        # A piece of a column cannot tell that the pair was rated if the rating lies in another piece.
-        return scores.join(entries, ["id", "feature"], "left_anti") if exclude_seen and self.has_pieces else scores
-
-    def _columns(self, entries: DataFrame) -> DataFrame:
-        """Rating columns in pieces of bounded length, each in ascending order of id."""
-        value = F.col("rating") - F.col("mean_rating") if self.user_based else F.col("rating")
-        return (
-            entries.withColumn("pieces", F.ceil(F.col("degree") / self.piece_cells))
-            .groupBy("feature", "pieces", bucket_of(F.col("pieces"), "id").alias("piece"))
-            .agg(F.sort_array(F.collect_list(F.struct("id", value.alias("value"), "hub_weights"))).alias("cells"))
-            .select(
-                "feature",
-                "pieces",
-                "piece",
-                "cells.id",
-                "cells.value",
-                F.flatten("cells.hub_weights").alias("hub_weights"),
-            )
-        )
-
-    def _run(self, rows: DataFrame, columns: DataFrame, emit, n_tiles: int) -> DataFrame:
-        settings = (self.k, self.user_based, self.vectors.min_common == 1)
-
-        def score_tile(tile_rows: pa.Table, tile_columns: pa.Table) -> pa.Table | None:
-            parts = list(emit(_Tile(tile_rows, tile_columns, *settings))) if tile_columns.num_rows else []
-            return pa.concat_tables(parts).combine_chunks() if parts else None
-
-        tile = F.col("block") + F.col("shard") * self.n_blocks
-        return map_tiles(
-            rows.drop("n_common").withColumn("shard", each_of(F.col("shards"))).withColumn("tile", tile),
-            columns.withColumn("shard", bucket_of(F.col("shards"), "feature", "piece")).withColumn("tile", tile),
-            score_tile,
-            VOTE_SCHEMA,
-            n_tiles,
-        )
-
-    def _merge(self, votes: DataFrame) -> DataFrame:
-        if not self.has_pieces:
-            return votes.select("id", "feature", "score")
-        # Pieces of a row that do not hold a neighbour see only its similarity through the hubs, which is smaller.
-        distinct = votes.groupBy("id", "feature", "neighbor_id").agg(
-            F.max("similarity").alias("similarity"), F.max("score").alias("score")
-        )
-        weighted_mean = F.try_divide(F.sum(F.col("similarity") * F.col("score")), F.sum("similarity"))
-        return (
-            top_n(distinct, ["id", "feature"], best_first("similarity", "neighbor_id"), self.k)
-            .groupBy("id", "feature")
-            .agg(clipped(F.coalesce(weighted_mean, F.max("score"))).alias("score"))
-        )
-
-
-class _Tile:
-    """A block of similarity rows and a shard of rating columns, as NumPy arrays."""
+    Users without ratings get the most popular movies.
+    """
+    candidates = _candidates(users, vectors, k, n, exclude_seen).withColumnsRenamed(_roles(vectors))
+    personal = top_n(candidates, ["user_id"], best_first(), n)
+    return with_popular_fallback(personal, users.join(vectors.matrix.users, "user_id", "left_anti"), vectors.matrix, n)
 
-    def __init__(self, rows: pa.Table, columns: pa.Table, k: int, user_based: bool, hubs_suffice: bool):
-        self.k, self.user_based = k, user_based
-        self.rows, columns = rows.sort_by("id"), columns.sort_by("feature")
-        self.columns = columns
-        self.ids, self.means = self.rows["id"].to_numpy(), self.rows["mean_rating"].to_numpy()
-        self.features, self.values = columns["feature"].to_numpy(), arrays.flat(columns["value"])
-        self.split_rows, self.split_columns = self.rows["pieces"].to_numpy() > 1, columns["pieces"].to_numpy() > 1
-        self.offsets = arrays.offsets_of(columns["id"])
-        self.starts, self.lengths = self.offsets[:-1], np.diff(self.offsets)
-        self.neighbors, self.holder = arrays.numbered(arrays.flat(columns["id"]))
-        self.row_hubs = arrays.as_matrix(self.rows["hub_weights"]) * hubs_suffice
-        self.neighbor_hubs = np.empty((len(self.neighbors), self.row_hubs.shape[1]))
-        self.neighbor_hubs[self.holder] = arrays.flat(columns["hub_weights"]).reshape(len(self.holder), -1)
 
-    def asked_pairs(self) -> Iterator[pa.Table]:
-        """Votes for the ``askers`` of every column."""
-        found, rows = arrays.locate(self.ids, arrays.flat(self.columns["askers"]))
-        columns = arrays.owners(arrays.offsets_of(self.columns["askers"]))[found]
-        for start, stop, similarities in self._similarity_chunks():
-            inside = (rows >= start) & (rows < stop)
-            yield from self._votes(similarities, start, rows[inside], columns[inside])
+def _roles(vectors: RatingVectors) -> dict[str, str]:
+    return {"id": f"{vectors.side}_id", "feature": f"{OTHER_SIDE[vectors.side]}_id"}
 
-    def best_pairs(self, n: int, exclude_seen: bool) -> Iterator[pa.Table]:
-        """Each user's ``n`` best pairs in this tile, and votes for the pairs that it cannot finish."""
-        found, rated_rows = arrays.locate(self.ids, self.neighbors[self.holder])
-        rated_columns = arrays.owners(self.offsets)[found]
-        values_and_ones = np.stack([self.values, np.ones_like(self.values)], axis=1)
-        best = []
-        for start, stop, similarities in self._similarity_chunks():
-            scores = np.empty((len(self.features), stop - start))
-            for columns, cells in arrays.equal_lengths(self.starts, self.lengths, stop - start):
-                weights = similarities[self.holder[cells]]
-                _keep_nearest(weights.transpose(0, 2, 1), self.k)
-                sums = values_and_ones[cells].transpose(0, 2, 1) @ weights
-                scores[columns] = self._estimate(sums[:, 0], sums[:, 1], self.means[start:stop])
-            if exclude_seen:
-                inside = (rated_rows >= start) & (rated_rows < stop)
-                scores[rated_columns[inside], rated_rows[inside] - start] = -np.inf
-            if self.split_columns.any() or self.split_rows[start:stop].any():
-                columns, rows = np.nonzero((self.split_columns[:, None] | self.split_rows[start:stop]) & (scores > 0))
-                yield from self._votes(similarities, start, rows + start, columns)
-                scores[columns, rows] = -np.inf
-            if self.user_based:
-                rows, columns = arrays.best_of_rows(scores.T, n)
-            else:
-                columns, rows = arrays.best_of_rows(scores, n)
-            best.append((rows + start, columns, scores[columns, rows]))
-            if not self.user_based and len(best) > 1:
-                rows, columns, merged = (np.concatenate(part) for part in zip(*best))
-                kept = arrays.best_of_groups(columns, merged, rows, n)
-                best = [(rows[kept], columns[kept], merged[kept])]
-        for rows, columns, scores in best:
-            yield self._table(rows, columns, scores)
 
-    def _similarity_chunks(self) -> Iterator[tuple[int, int, np.ndarray]]:
-        """Dense similarities of every possible neighbour (down) to a run of rows (across)."""
-        for start, stop in arrays.chunks(len(self.ids), max(len(self.neighbors), len(self.features))):
-            rows = self.rows.slice(start, stop - start)
-            similarities = self.neighbor_hubs @ self.row_hubs[start:stop].T
-            found, neighbor = arrays.locate(self.neighbors, arrays.flat(rows["neighbor_ids"]))
-            row = arrays.owners(arrays.offsets_of(rows["neighbor_ids"]))[found]
-            similarities[neighbor, row] = arrays.flat(rows["similarities"])[found]
-            row, itself = arrays.locate(self.neighbors, self.ids[start:stop])
-            similarities[itself, row] = 0
-            yield start, stop, similarities
+def _estimates(asked: DataFrame, vectors: RatingVectors, k: int) -> DataFrame:
+    """The ``score`` of each asked ``id`` and ``feature``. A block gets the lists that it holds or asks about."""
+    hubs, min_common, between_users = vectors.hubs, vectors.min_common, vectors.side == "user"
 
-    def _votes(self, similarities: np.ndarray, start: int, rows: np.ndarray, columns: np.ndarray) -> Iterator[pa.Table]:
-        scores = self.means[rows]
-        split = self.split_rows[rows] | self.split_columns[columns]
-        for pairs, cells in arrays.equal_lengths(self.starts[columns], self.lengths[columns]):
-            weights = similarities[self.holder[cells], rows[pairs, None] - start]
-            _keep_nearest(weights, self.k)
-            if split[pairs].any():
-                pair, place = np.nonzero(weights * split[pairs, None])
-                cell, row, column = cells[pair, place], rows[pairs[pair]], columns[pairs[pair]]
-                vote = self.values[cell] + self.user_based * self.means[row]
-                yield self._table(row, column, vote, self.neighbors[self.holder[cell]], weights[pair, place])
-                weights[split[pairs]] = 0
-            scores[pairs] = self._estimate((weights * self.values[cells]).sum(axis=1), weights.sum(axis=1), scores[pairs])
-        yield self._table(rows, columns, scores)
+    def estimate_tile(requests: pa.Table, lists: pa.Table) -> Iterator[Columns]:
+        return Votes(IndexTile(requests, lists, hubs, min_common), k, between_users).asked_pairs()
 
-    def _estimate(self, weighted_sum: np.ndarray, weight: np.ndarray, mean: np.ndarray) -> np.ndarray:
-        with np.errstate(invalid="ignore"):
-            estimate = weighted_sum / weight + self.user_based * mean
-        return np.where(weight > 0, estimate, mean).clip(MIN_RATING, MAX_RATING)
+    index = InvertedIndex.of(vectors, k)
+    own = vectors.entries_of(asked.select("id").distinct())
+    blocks = index.blocks(own.unionByName(asked, allowMissingColumns=True))
+    requests = blocks.requests.select(*REQUEST_COLUMNS)
+    scores = map_tiles(requests, index.send(index.lists(), blocks), estimate_tile, SCORE_SCHEMA, blocks.count)
+    if blocks.wide is None:
+        return scores
+    return scores.unionByName(_joined_estimates(lookup(asked, blocks.wide, "id", "left_semi"), blocks.wide, vectors, k))
 
-    def _table(self, rows, columns, scores, neighbors=None, similarities=None) -> pa.Table:
-        return pa.table(
-            {
-                "id": self.ids[rows],
-                "feature": self.features[columns],
-                "neighbor_id": pa.nulls(len(rows), pa.int64()) if neighbors is None else neighbors,
-                "similarity": np.zeros(len(rows)) if similarities is None else similarities,
-                "score": scores,
-            }
-        )
 
+def _candidates(users: DataFrame, vectors: RatingVectors, k: int, n: int, exclude_seen: bool) -> DataFrame:
+    """Scored pairs that include every user's ``n`` best movies.
 
-def _keep_nearest(similarities: np.ndarray, k: int) -> None:
-    """Set all but the ``k`` largest along the last axis to 0. At nine decimals, earlier entries win ties."""
-    if similarities.shape[-1] <= k:
-        return
-    crowded = np.count_nonzero(similarities, axis=-1) > k
-    candidates = similarities[crowded]
-    units = np.rint(candidates * SCORE_UNITS).astype(np.int32)
-    ordered = np.sort(units, axis=1)
-    cut = ordered[:, -k, None]
-    keep = units >= cut
-    tied = np.flatnonzero(ordered[:, -k - 1] == ordered[:, -k])
-    if len(tied):
-        above, at_cut = units[tied] > cut[tied], units[tied] == cut[tied]
-        keep[tied] = above | (at_cut & (at_cut.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True)))
-    similarities[crowded] = candidates * keep
+    A tile scores one block of vectors on one shard of the features, and returns only each user's winners.
+    """
+    spark, matrix = users.sparkSession, vectors.matrix
+    hubs, min_common, between_users = vectors.hubs, vectors.min_common, vectors.side == "user"
+
+    def score_tile(requests: pa.Table, lists: pa.Table) -> Iterator[Columns]:
+        competing = np.unique(lists["feature"].filter(lists["competes"]).to_numpy())
+        votes = Votes(IndexTile(requests, lists, hubs, min_common), k, between_users)
+        return votes.best_pairs(competing, n, exclude_seen)
+
+    index = InvertedIndex.of(vectors, k)
+    if between_users:
+        ids, features, n_entries = users.toDF("id"), vectors.features, matrix.n_cells
+    else:
+        ids, features = None, vectors.features.join(users.toDF("feature"), "feature", "left_semi")
+        n_entries = matrix.n_cells if matrix.n_cells <= 2 * index.max_reach else matrix.cells_of(users).count()
+    blocks = index.blocks(vectors.entries_of(ids))
+    n_shards = max(1, math.ceil(n_entries / TaskSizes.of(spark).tile_entries))
+
+    fits = index.length <= index.max_reach
+    shards = features.where(fits).select("feature", bucket_of(n_shards, "feature").alias("own_shard"))
+    competes = F.col("own_shard").eqNullSafe(F.col("shard"))
+    tile = (F.col("tile") + F.col("shard") * blocks.count).alias("tile")
+    placed = index.lists().join(shards, "feature", "left")
+    lists = index.send(placed, blocks).withColumn("shard", each_of(n_shards))
+    if not blocks.whole_index:
+        competing = placed.dropna(subset="own_shard").withColumn("shard", F.col("own_shard"))
+        lists = lists.where(~competes).unionByName(competing.withColumn("tile", each_of(blocks.count)))
+    scores = map_tiles(
+        blocks.requests.withColumn("shard", each_of(n_shards)).withColumn("tile", tile).select(*REQUEST_COLUMNS),
+        lists.withColumns({"tile": tile, "competes": competes}),
+        score_tile,
+        SCORE_SCHEMA,
+        blocks.count * n_shards,
+    )
+
+    oversized = []
+    if blocks.wide is not None:
+        oversized.append((blocks.wide, _with_each(features, "feature", blocks.wide)))
+    if matrix.longest(OTHER_SIDE[vectors.side]) > index.max_reach and not features.where(~fits).isEmpty():
+        narrow = blocks.requests.select("id").distinct()
+        oversized.append((narrow, _with_each(narrow, "id", features.where(~fits))))
+    for owners, pairs in oversized:
+        unseen = pairs.join(vectors.entries, ["id", "feature"], "left_anti") if exclude_seen else pairs
+        scores = scores.unionByName(_joined_estimates(unseen, owners, vectors, k))
+    return scores
+
+
+def _with_each(rows: DataFrame, key: str, oversized: DataFrame) -> DataFrame:
+    """``rows`` beside each of the few users or movies that no tile can take, spread over the cluster by ``key``."""
+    n_salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    salted = rows.withColumn("salt", bucket_of(n_salts, key))
+    return salted.join(oversized.withColumn("salt", each_of(n_salts)), "salt").drop("salt")
+
+
+def _joined_estimates(pairs: DataFrame, ids: DataFrame, vectors: RatingVectors, k: int) -> DataFrame:
+    """The ``score`` of ``pairs`` of the given ``ids``, however wide the vector or long the feature's list."""
+    baseline = F.col("member.mean_rating") if vectors.side == "user" else F.lit(0.0)
+    holders = InvertedIndex.complete(vectors).with_members(pairs).select(
+        "id", "feature", F.col("member.id").alias("neighbor_id"), (F.col("member.rating") - baseline).alias("vote")
+    )
+    similar_holders = holders.join(joined_similarities(vectors, ids), ["id", "neighbor_id"])
+    votes = (
+        top_n(similar_holders, ["id", "feature"], best_first("similarity", "neighbor_id"), k)
+        .groupBy("id", "feature")
+        .agg((F.sum(F.col("similarity") * F.col("vote")) / F.sum("similarity")).alias("vote"))
+    )
+    means = vectors.matrix.margin(vectors.side).select(F.col(f"{vectors.side}_id").alias("id"), "mean_rating")
+    estimate = F.col("mean_rating") + F.col("vote") if vectors.side == "user" else F.col("vote")
+    return (
+        lookup(pairs, means, "id")
+        .join(votes, ["id", "feature"], "left")
+        .select("id", "feature", clipped(F.coalesce(estimate, "mean_rating")).alias("score"))
+    )

@@ -10,14 +10,14 @@ from matinee.functions.ranking import with_shortlist
 from matinee.functions.scale import NEUTRAL_RATING
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.skew import with_positions
-from matinee.runtime import materialize
+from matinee.runtime import counted
 
 TOP_RATED_MINIMUM = 5
 
 
 def popularity(matrix: RatingMatrix) -> DataFrame:
     """Each movie's mean cell over all users, counting 0 for those who did not rate it."""
-    n_users = max(matrix.extents["user"].count, 1)
+    n_users = max(matrix.count("user"), 1)
     return matrix.items.select("item_id", (F.col("cell_sum") / n_users).alias("score"))
 
 
@@ -26,6 +26,12 @@ def popular_lists(users: DataFrame, matrix: RatingMatrix, n: int = 10) -> DataFr
     return with_shortlist(users, popularity(matrix), n)
 
 
+def with_popular_fallback(lists: DataFrame, newcomers: DataFrame, matrix: RatingMatrix, n: int) -> DataFrame:
+    """A model's ``lists`` and the popular list for each of ``newcomers``, told apart by ``source``."""
+    popular = popular_lists(newcomers, matrix, n).withColumn("source", F.lit("popular"))
+    return popular.unionByName(lists.withColumn("source", F.lit("model")))
+
+
 def top_rated(items: DataFrame, minimum: int = TOP_RATED_MINIMUM) -> DataFrame:
     """The movies with at least ``minimum`` in ``n_ratings``, scored by their ``mean_rating``."""
     enough = items.where(F.col("n_ratings") >= minimum)
@@ -38,8 +44,7 @@ def random_lists(users: DataFrame, movies: DataFrame, n: int = 10, seed: int = 4
     Movies are numbered once. Each user then draws ``n`` numbers without replacement by Floyd's method, so the
     work is ``n`` rows per user however large the catalogue is.
     """
-    numbered = materialize(with_positions(movies.select("item_id"), hex_draw(seed, "item_id"), ["item_id"]))
-    n_movies = numbered.count()
+    numbered, n_movies = counted(with_positions(movies.select("item_id"), hex_draw(seed, "item_id"), ["item_id"]))
     length = min(n, n_movies)
 
     def draw_next(drawn: Column, step: Column) -> Column:

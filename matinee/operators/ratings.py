@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matinee.arguments import require_choice
 from matinee.functions.scale import NEUTRAL_RATING, is_valid_rating
 from matinee.operators.skew import lookup
-from matinee.runtime import materialize
+from matinee.runtime import counted, materialize, measured
 
 NORMALIZATIONS = ("mean", "zscore")
 # Added to the deviation, so that a user who always gives the same rating scores 0.
@@ -35,26 +35,38 @@ def filter_min_ratings(ratings: DataFrame, minimum: int = 20) -> DataFrame:
         return ratings
     kept = ratings
     for key in ("user_id", "item_id"):
-        counts = materialize(kept.groupBy(key).count().where(F.col("count") >= minimum))
-        kept = lookup(kept, counts.select(key), key, "left_semi", busiest=_largest(counts, "count"))
+        counts, sizes = _with_sizes(kept.groupBy(key).count().where(F.col("count") >= minimum))
+        kept = lookup(kept, counts.select(key), key, "left_semi", **sizes)
     return kept.select(*ratings.columns)
 
 
 def filter_rating_core(ratings: DataFrame, minimum: int = 20) -> DataFrame:
     """The largest set of rows in which every user and every movie has at least ``minimum`` rows.
 
-    Users and movies below the minimum are peeled off the table of pair counts until none is left.
+    Users and movies below the minimum are peeled off until none is left. Each pass only takes the rows of those just
+    removed from their partners' counts, so it rewrites the counts and never the ratings.
     """
+    is_weak = F.col("count") < minimum
+    summary = {"n_alive": F.count("*"), "n_weak": F.count_if(is_weak), "busiest": F.max("count")}
     pairs = materialize(ratings.groupBy("user_id", "item_id").count())
-    busiest = 0
-    while True:
-        counts = materialize(by_level(pairs).groupBy("level", "entity_id").agg(F.sum("count").alias("count")))
-        too_few = F.col("count") < minimum
-        n_weak, largest = counts.agg(F.count_if(too_few), F.max("count")).first()
-        busiest = max(busiest, largest or 0)
-        if not n_weak:
-            return _keep_entities(ratings, counts, "left_semi", busiest).select(*ratings.columns)
-        pairs = materialize(_keep_entities(pairs, counts.where(too_few), "left_anti", busiest))
+    alive, totals = measured(by_level(pairs).groupBy("level", "entity_id").agg(F.sum("count").alias("count")), **summary)
+    busiest = totals["busiest"] or 0
+
+    def rows_of(rows: DataFrame, level: str, entities: DataFrame, n_entities: int) -> DataFrame:
+        ids = entities.where(F.col("level") == level).select(F.col("entity_id").alias(f"{level}_id"))
+        return lookup(rows, ids, f"{level}_id", "left_semi", busiest, table_rows=n_entities)
+
+    while totals["n_weak"]:
+        changes = alive.where(~is_weak).withColumn("alive", F.lit(True))
+        for level, partner in (("user", "item"), ("item", "user")):
+            lost = rows_of(pairs, level, alive.where(is_weak), totals["n_weak"])
+            changes = changes.union(lost.select(F.lit(partner), f"{partner}_id", -F.col("count"), F.lit(False)))
+        counts = changes.groupBy("level", "entity_id").agg(F.sum("count").alias("count"), F.some("alive").alias("alive"))
+        alive, totals = measured(counts.where("alive").drop("alive"), **summary)
+    kept = ratings
+    for level in ("user", "item"):
+        kept = rows_of(kept, level, alive, totals["n_alive"])
+    return kept.select(*ratings.columns)
 
 
 def normalize_ratings(ratings: DataFrame, method: str = "mean") -> DataFrame:
@@ -65,10 +77,10 @@ def normalize_ratings(ratings: DataFrame, method: str = "mean") -> DataFrame:
     require_choice("normalisation method", method, NORMALIZATIONS)
     spread = F.stddev_samp("rating") + ZSCORE_EPSILON if method == "zscore" else F.lit(1.0)
     mean = F.when(F.min("rating") == F.max("rating"), F.min("rating")).otherwise(F.avg("rating"))
-    users = materialize(
-        ratings.groupBy("user_id").agg(F.count("*").alias("rows"), mean.alias("mean"), spread.alias("spread"))
+    users, sizes = _with_sizes(
+        ratings.groupBy("user_id").agg(F.count("*").alias("count"), mean.alias("mean"), spread.alias("spread"))
     )
-    return lookup(ratings, users, "user_id", busiest=_largest(users, "rows")).select(
+    return lookup(ratings, users, "user_id", **sizes).select(
         *ratings.columns, ((F.col("rating") - F.col("mean")) / F.col("spread")).alias("rating_normalized")
     )
 
@@ -102,9 +114,9 @@ def dataset_summary(ratings: DataFrame, minimums: Sequence[int] = (0, 5, 10, 20)
     pairs = materialize(
         ratings.groupBy("user_id", "item_id").agg(F.count("*").alias("rows"), F.sum("rating").alias("total"))
     )
-    users = pairs.groupBy("user_id").agg(F.sum("rows").alias("user_rows"))
-    pairs_with_users = lookup(pairs, users, "user_id")
-    passed = (
+    users, user_sizes = _with_sizes(ratings.groupBy("user_id").count())
+    pairs_with_users = lookup(pairs, users.withColumnRenamed("count", "user_rows"), "user_id", **user_sizes)
+    passed, n_passed = counted(
         pairs_with_users.select("*", settings)
         .where(F.col("user_rows") >= F.col("min_ratings"))
         .groupBy("item_id", "min_ratings")
@@ -114,7 +126,7 @@ def dataset_summary(ratings: DataFrame, minimums: Sequence[int] = (0, 5, 10, 20)
         .agg(F.max("min_ratings").alias("strictest_passed"))
     )
     kept = (
-        lookup(pairs_with_users, passed, "item_id")
+        lookup(pairs_with_users, passed, "item_id", table_rows=n_passed)
         .select("*", settings)
         .where(F.col("min_ratings") <= F.least("user_rows", "strictest_passed"))
     )
@@ -147,12 +159,6 @@ def dataset_summary(ratings: DataFrame, minimums: Sequence[int] = (0, 5, 10, 20)
     )
 
 
-def _largest(table: DataFrame, column: str) -> int:
-    return table.agg(F.max(column)).first()[0] or 0
-
-
-def _keep_entities(rows: DataFrame, entities: DataFrame, how: str, busiest: int) -> DataFrame:
-    for level in ("user", "item"):
-        ids = entities.where(F.col("level") == level).select(F.col("entity_id").alias(f"{level}_id"))
-        rows = lookup(rows, ids, f"{level}_id", how, busiest)
-    return rows
+def _with_sizes(table: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Materialise a table with a ``count`` of rows per key, and measure what ``lookup`` needs to join it well."""
+    return measured(table, busiest=F.max("count"), table_rows=F.count("*"))

@@ -1,15 +1,16 @@
 """Top-n retrieval by dot product, in tiles that return only their winners.
 
 Queries have a ``query_id`` and movies an ``item_id``. Both carry either a dense ``vector``, or sparse ``terms`` and
-``weights``. A query may also have an ``offset`` that is added to its scores and a ``floor`` below which matches are
-not wanted. ``skips`` are pairs of ``query_id`` and ``item_id`` that must not be returned.
+``weights``. A query may also have an ``offset`` that is added to its scores and a ``floor`` that a match must
+exceed. ``skips`` are pairs of ``query_id`` and ``item_id`` that must not be returned.
 
-Scores exist only inside a task, a few rows of a matrix product at a time; no table ever holds all pairs.
+Scores exist only inside a task, a few columns of a matrix product at a time; no table ever holds all pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 from matinee.functions import arrays
 from matinee.functions.hashing import bucket_of, each_of
 from matinee.functions.ranking import TIE_MARGIN, best_first, top_n
-from matinee.operators.tiles import map_tiles
+from matinee.operators.tiles import Columns, map_tiles
 from matinee.runtime import TaskSizes, task_count
 
 MATCH_SCHEMA = "query_id long, item_id long, score double"
+QUERIES_AT_ONCE = 64
 
 
 def ranked(matches: DataFrame, n: int) -> DataFrame:
@@ -32,32 +34,45 @@ def ranked(matches: DataFrame, n: int) -> DataFrame:
 
 
 def with_floor(queries: DataFrame, found: DataFrame, n: int) -> DataFrame:
-    """Add ``floor``: the score that a new match must reach to enter a query's ranked list of ``n``."""
+    """Add ``floor``: the score that a new match must exceed to enter a query's ranked list of ``n``."""
     last = found.where(F.col("rank") == n).select("query_id", (F.col("score") - TIE_MARGIN).alias("floor"))
     return queries.join(last, "query_id", "left").fillna(-math.inf, ["floor"])
 
 
-def scan(queries: DataFrame, items: DataFrame, n: int, skips: DataFrame | None = None) -> DataFrame:
-    """The ``ranked`` best ``n`` of all ``items`` for each query. Both inputs are read twice."""
+def scan(
+    queries: DataFrame, n_queries: int, items: DataFrame, n_items: int, n: int, skips: DataFrame | None = None
+) -> DataFrame:
+    """Matches that include each query's best ``n`` of all ``items``."""
     probes, members = (rows.withColumn("bucket", F.lit(0)) for rows in (queries, items))
-    return ranked(search(probes, members, n, None if skips is None else skips.withColumn("bucket", F.lit(0))), n)
+    skips = None if skips is None else skips.withColumn("bucket", F.lit(0))
+    return _search(probes, np.array([n_queries]), members, np.array([n_items]), n, skips)
 
 
 def search(probes: DataFrame, members: DataFrame, n: int, skips: DataFrame | None = None) -> DataFrame:
-    """Matches that include each query's best ``n`` in every ``bucket`` that it probes.
+    """Matches that include each query's best ``n`` in every ``bucket`` that it probes. Both inputs are read twice.
 
-    Buckets are a bounded set of small numbers, such as the terms of a vocabulary. A full bucket is cut on both
-    sides, into blocks of queries and shards of movies.
+    Buckets are a bounded set of small numbers, such as the terms of a vocabulary.
     """
+    sides = probes.select("bucket", F.lit(0).alias("side")).union(members.select("bucket", F.lit(1)))
+    counts = sides.groupBy("side", "bucket").count().collect()
+    sizes = np.zeros((2, 1 + max((row.bucket for row in counts), default=0)), dtype=np.int64)
+    for side, bucket, count in counts:
+        sizes[side, bucket] = count
+    return _search(probes, sizes[0], members, sizes[1], n, skips)
+
+
+def _search(
+    probes: DataFrame, n_queries: np.ndarray, members: DataFrame, n_items: np.ndarray, n: int, skips: DataFrame | None
+) -> DataFrame:
+    """Cut every bucket on both sides, into blocks of queries and shards of movies, and search each such tile."""
     spark = probes.sparkSession
     side = TaskSizes.of(spark).tile_side
-    n_queries, n_items = _bucket_sizes(probes, members)
     work = n_queries * n_items.astype(float)
     n_tasks = task_count(spark, work.sum(), side * side, smallest_share=1 / 256)
     shards = np.maximum(np.ceil(n_items / side), 1).astype(int)
     fair_blocks = np.rint(n_tasks * work / max(work.sum(), 1) / shards)
     blocks = np.maximum(np.maximum(np.ceil(n_queries / side), fair_blocks), 1).astype(int)
-    first_tile, n_blocks, n_shards = (_per_bucket(part) for part in (arrays.offsets_from(blocks * shards), blocks, shards))
+    first_tile, n_blocks, n_shards = map(_per_bucket, (arrays.starts_of(blocks * shards), blocks, shards))
 
     def in_tiles(rows: DataFrame, block: Column, shard: Column) -> DataFrame:
         placed = rows.withColumn("block", block).withColumn("shard", shard)
@@ -65,7 +80,7 @@ def search(probes: DataFrame, members: DataFrame, n: int, skips: DataFrame | Non
         return placed.withColumn("tile", tile).drop("bucket", "block", "shard")
 
     own_block, own_shard = bucket_of(n_blocks, "query_id"), bucket_of(n_shards, "item_id")
-    left = in_tiles(probes, own_block, each_of(n_shards))
+    left = in_tiles(probes, own_block, each_of(n_shards)).withColumn("item_id", F.lit(None).cast("long"))
     if skips is not None:
         skipped = in_tiles(skips.select("bucket", "query_id", "item_id"), own_block, own_shard)
         left = left.unionByName(skipped, allowMissingColumns=True)
@@ -73,60 +88,46 @@ def search(probes: DataFrame, members: DataFrame, n: int, skips: DataFrame | Non
     return map_tiles(left, right, partial(_search_tile, n=n), MATCH_SCHEMA, n_tasks)
 
 
-def _bucket_sizes(probes: DataFrame, members: DataFrame) -> np.ndarray:
-    sides = probes.select("bucket", F.lit(0).alias("side")).union(members.select("bucket", F.lit(1)))
-    counts = sides.groupBy("side", "bucket").count().collect()
-    sizes = np.zeros((2, 1 + max((row.bucket for row in counts), default=0)), dtype=np.int64)
-    for side, bucket, count in counts:
-        sizes[side, bucket] = count
-    return sizes
-
-
 def _per_bucket(values: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(map(str, values))})[bucket]")
 
 
-def _search_tile(left: pa.Table, items: pa.Table, n: int) -> pa.Table | None:
-    is_skip = left["item_id"].is_valid().to_numpy() if "item_id" in left.column_names else np.zeros(len(left), bool)
-    queries, skips, items = left.filter(~is_skip), left.filter(is_skip), items.sort_by("item_id")
-    if not queries.num_rows or not items.num_rows:
-        return None
+def _search_tile(left: pa.Table, items: pa.Table, n: int) -> Iterator[Columns]:
+    queries, skips = left.filter(left["item_id"].is_null()), left.filter(left["item_id"].is_valid())
+    if not items.num_rows:
+        return
+    items = items.sort_by("item_id")
     query_ids, item_ids = queries["query_id"].to_numpy(), items["item_id"].to_numpy()
-    skipped = np.empty(0, dtype=np.int64)
-    if skips.num_rows:
-        known, rows = arrays.locate(query_ids, skips["query_id"].to_numpy())
-        known, columns = arrays.locate(item_ids, skips["item_id"].to_numpy()[known])
-        skipped = np.sort(rows[known] * len(item_ids) + columns)
+    skipped_item = arrays.positions_in(item_ids, skips["item_id"].to_numpy())
+    skipping_query = np.where(skipped_item < 0, -1, arrays.positions_in(query_ids, skips["query_id"].to_numpy()))
+    floors = queries["floor"].to_numpy() if "floor" in left.column_names else np.full(len(query_ids), -np.inf)
 
     products = _dense_products(items) if "vector" in items.column_names else _sparse_products(items)
-    found = []
-    for start, stop in arrays.chunks(len(query_ids), max(len(item_ids), 1024), 4 * arrays.CACHE_ELEMENTS):
-        chunk = queries.slice(start, stop - start)
-        scores = products(chunk)
-        if "offset" in chunk.column_names:
-            scores += chunk["offset"].to_numpy()[:, None]
-        first, last = np.searchsorted(skipped, [start * len(item_ids), stop * len(item_ids)])
-        scores.flat[skipped[first:last] - start * len(item_ids)] = -np.inf
-        rows, columns = arrays.best_of_rows(scores, n)
-        found.append((rows + start, columns, scores[rows, columns]))
-    rows, columns, scores = (np.concatenate(part) for part in zip(*found))
-    matches = pa.table({"query_id": query_ids[rows], "item_id": item_ids[columns], "score": scores})
-    return matches.filter(scores >= queries["floor"].to_numpy()[rows]) if "floor" in left.column_names else matches
-
-
-def _dense_products(items: pa.Table):
-    transposed = np.ascontiguousarray(arrays.as_matrix(items["vector"]).T)
-    return lambda queries: arrays.as_matrix(queries["vector"]) @ transposed
-
-
-def _sparse_products(items: pa.Table):
-    terms, columns = arrays.numbered(arrays.flat(items["terms"]))
-    offsets, weights = arrays.offsets_of(items["terms"]), arrays.flat(items["weights"])
+    for chunk in arrays.chunks(len(query_ids), QUERIES_AT_ONCE):
+        scores = products(queries[chunk])
+        if "offset" in left.column_names:
+            scores += queries["offset"][chunk].to_numpy()
+        inside = np.flatnonzero((skipping_query >= chunk.start) & (skipping_query < chunk.stop))
+        scores[skipped_item[inside], skipping_query[inside] - chunk.start] = -np.inf
+        rows, columns = arrays.best_of_columns(scores, n, floors[chunk])
+        yield {"query_id": query_ids[chunk][columns], "item_id": item_ids[rows], "score": scores[rows, columns]}
+
+
+def _dense_products(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    """A function from some queries (across) to their dot products with the ``items`` (down)."""
+    vectors = arrays.as_matrix(items["vector"])
+    return lambda queries: vectors @ arrays.as_matrix(queries["vector"]).T
+
+
+def _sparse_products(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+    terms = arrays.flat(items["terms"])
+    vectors = arrays.SparseRows(arrays.lengths_of(items["terms"]), terms, arrays.flat(items["weights"]), QUERIES_AT_ONCE)
+    last_term = terms.max(initial=0)
 
     def products(queries: pa.Table) -> np.ndarray:
-        dense = np.zeros((len(terms), queries.num_rows))
-        shared, term = arrays.locate(terms, arrays.flat(queries["terms"]))
-        dense[term, arrays.owners(arrays.offsets_of(queries["terms"]))[shared]] = arrays.flat(queries["weights"])[shared]
-        return np.ascontiguousarray(arrays.sparse_product(offsets, columns, weights, dense).T)
+        held = arrays.flat(queries["terms"])
+        dense = np.zeros((held.max(initial=last_term) + 1, queries.num_rows))
+        dense[held, arrays.owners(arrays.lengths_of(queries["terms"]))] = arrays.flat(queries["weights"])
+        return vectors @ dense
 
     return products

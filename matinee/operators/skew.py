@@ -27,14 +27,19 @@ def lookup(
     how: str = "inner",
     busiest: int | None = None,
     keys_from: DataFrame | None = None,
+    table_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, salting the keys that are hot in ``rows``.
 
     Finding them costs one pass over ``rows``, or over ``keys_from`` if that is cheaper. A caller that knows an
-    upper bound on the rows of one key passes it as ``busiest``, which skips the pass when no key can be hot.
+    upper bound on the rows of one key passes it as ``busiest``, which skips the pass when no key can be hot. One that
+    has counted a narrow ``table`` passes ``table_rows``, and the table is broadcast instead if that is small enough.
     """
     spark = rows.sparkSession
-    limit = TaskSizes.of(spark).hot_key_rows
+    sizes = TaskSizes.of(spark)
+    if table_rows is not None and table_rows <= sizes.broadcast_rows:
+        return rows.join(F.broadcast(table), key, how)
+    limit = sizes.hot_key_rows
     hot = hot_keys(rows if keys_from is None else keys_from, key) if busiest is None or busiest > limit else {}
     if not hot:
         return rows.join(table, key, how)
@@ -45,17 +50,22 @@ def lookup(
     return salted.join(table.withColumn("salt", each_of(salts)), [key, "salt"], how).drop("salt")
 
 
-def with_positions(rows: DataFrame, draw: Column, ties: list[str], group: str | None = None) -> DataFrame:
+def with_positions(
+    rows: DataFrame, draw: Column, ties: list[str], group: str | None = None, n_rows: int | None = None
+) -> DataFrame:
     """Number the rows of each group, or of the whole table, in the order of a hexadecimal ``draw``, then ``ties``.
 
     Adds ``position``, counted from 0, and ``group_size``. Groups too large for one task are cut into ranges of
-    the draw, which are numbered separately and then shifted by the sizes of the ranges before them.
+    the draw, which are numbered separately and then shifted by the sizes of the ranges before them. Passing
+    ``n_rows``, if it is known, can save a pass over the rows.
     """
     drawn = rows.withColumn("draw", draw)
     if group is None:
-        numbered = _number_by_ranges(drawn.withColumn("everything", F.lit(0)), "everything", ties, rows.count())
+        n_rows = rows.count() if n_rows is None else n_rows
+        numbered = _number_by_ranges(drawn.withColumn("everything", F.lit(0)), "everything", ties, n_rows)
     else:
-        hot = hot_keys(rows, group)
+        may_be_hot = n_rows is None or n_rows > TaskSizes.of(rows.sparkSession).hot_key_rows
+        hot = hot_keys(rows, group) if may_be_hot else {}
         order = Window.partitionBy(group).orderBy("draw", *ties)
         whole_group = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         numbered = drawn.where(~_is_among(group, hot)).withColumns(

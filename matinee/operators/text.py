@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matinee.arguments import require_positive
 from matinee.functions.text import content_text, tokens, words_and_pairs
 from matinee.functions.vectors import norm, scaled
-from matinee.runtime import materialize
+from matinee.runtime import counted, materialize, spread
 
 # The vocabulary is broadcast and sizes per-user profiles, so it has a hard bound.
 MAX_VOCABULARY = 200_000
@@ -73,11 +73,11 @@ class TextIndex:
         if not 1 <= max_terms <= MAX_VOCABULARY:
             raise ValueError(f"max_terms must lie between 1 and {MAX_VOCABULARY}, not {max_terms}")
         text = content_text(movies.columns, extra_columns)
-        counted = with_term_counts(movies, text, stop_words).select(F.col("item_id").cast("long"), "term_counts")
-        counted = materialize(counted)
-        n_movies = counted.count()
+        # Splitting text costs far more than reading it, so a catalogue in few files is spread out first.
+        texts = spread(movies.select(F.col("item_id").cast("long"), text.alias("text")), "item_id")
+        bags, n_movies = counted(with_term_counts(texts, "text", stop_words).drop("text"))
         vocabulary = materialize(
-            counted.select(F.inline("term_counts"))
+            bags.select(F.inline("term_counts"))
             .groupBy("term")
             .agg(F.sum("count").alias("total_count"), F.count("*").alias("movie_count"))
             .orderBy(F.desc("total_count"), "term")
@@ -89,7 +89,7 @@ class TextIndex:
         )
         entry = F.when(F.col("idf").isNotNull(), F.struct("term_id", (F.col("count") * F.col("idf")).alias("weight")))
         vectors = (
-            counted.select("item_id", F.inline_outer("term_counts"))
+            bags.select("item_id", F.inline_outer("term_counts"))
             .join(F.broadcast(vocabulary), "term", "left")
             .groupBy("item_id")
             .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
@@ -101,30 +101,30 @@ class TextIndex:
         )
         return cls(vocabulary, materialize(vectors), n_movies)
 
-    def spelled_out(self, vectors: DataFrame) -> DataFrame:
+    def spelled_out(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``term`` that their ``term_id`` stands for."""
+        return rows.join(F.broadcast(self.vocabulary.select("term_id", "term")), "term_id")
+
+    def entries(self, vectors: DataFrame) -> DataFrame:
         """Sparse ``vectors`` as one row per ``term`` and ``weight``, beside their other columns."""
         others = [name for name in vectors.columns if name not in ("terms", "weights")]
         entries = F.inline(F.arrays_zip("terms", "weights")).alias("term_id", "weight")
-        names = F.broadcast(self.vocabulary.select("term_id", "term"))
-        return vectors.select(*others, entries).join(names, "term_id").select(*others, "term", "weight")
+        return self.spelled_out(vectors.select(*others, entries)).select(*others, "term", "weight")
 
 
-def sum_vectors(rows: DataFrame, group: Sequence[str], counters: Sequence[str]) -> DataFrame:
-    """Per group, the sum of the sparse vectors (``terms``, ``weights``) and of each of the ``counters``.
+def term_sums(rows: DataFrame, group: Sequence[str], counters: Sequence[str], times: Column | int = 1) -> DataFrame:
+    """Add up sparse vectors (``terms``, ``weights``), each taken ``times``: one ``weight`` per group and ``term_id``.
 
-    Sums are taken per term first, so a group of any size collects at most one entry per vocabulary term.
+    The ``counters`` of a row go with just one of its terms, or with a null term if it has none, so that their sums
+    over a group's terms are the group's totals.
     """
     entries = F.posexplode_outer(F.arrays_zip("terms", "weights")).alias("place", "entry")
     once_per_row = F.coalesce("place", F.lit(0)) == 0
-    entry = F.when(F.col("term_id").isNotNull(), F.struct("term_id", "weight"))
     return (
         rows.select(*group, *counters, entries)
         .groupBy(*group, F.col("entry.terms").alias("term_id"))
         .agg(
-            F.sum("entry.weights").alias("weight"),
+            F.sum(F.col("entry.weights") * times).alias("weight"),
             *(F.sum(F.when(once_per_row, F.col(name))).alias(name) for name in counters),
         )
-        .groupBy(*group)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), *(F.sum(name).alias(name) for name in counters))
-        .select(*group, *counters, F.col("entries.term_id").alias("terms"), F.col("entries.weight").alias("weights"))
     )

@@ -1,8 +1,9 @@
-"""Run an Arrow function on matching blocks of two tables."""
+"""Run a NumPy function on matching blocks of two tables."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -11,11 +12,13 @@ from pyspark.sql.types import StructType
 
 MAX_TASKS = 200_000
 
-TileFunction = Callable[[pa.Table, pa.Table], pa.Table | None]
+# A run of output rows, as one NumPy or Arrow array for each column.
+Columns = Mapping[str, Any]
+TileFunction = Callable[[pa.Table, pa.Table], Iterable[Columns]]
 
 
 def map_tiles(left: DataFrame, right: DataFrame, function: TileFunction, schema: str, tasks: int) -> DataFrame:
-    """Call ``function`` on the rows of both tables that share a ``tile`` number. It may return None for no rows.
+    """Call ``function`` on the rows of both tables that share a ``tile`` number, if ``left`` has any.
 
     Callers number their tiles so that each holds a bounded amount of data. Tiles are dealt to ``tasks`` tasks by
     number, not by hash: they are few and heavy, so a hash collision would double the length of the stage.
@@ -24,8 +27,9 @@ def map_tiles(left: DataFrame, right: DataFrame, function: TileFunction, schema:
     arrow_output = to_arrow_schema(output)
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        result = function(left_rows, right_rows) if left_rows.num_rows else None
-        return arrow_output.empty_table() if result is None else result.select(arrow_output.names).cast(arrow_output)
+        parts = function(left_rows, right_rows) if left_rows.num_rows else ()
+        batches = [pa.RecordBatch.from_pydict(part, arrow_output) for part in parts]
+        return pa.Table.from_batches(batches, arrow_output).combine_chunks()
 
     def by_tile(rows: DataFrame) -> GroupedData:
         # Fresh column identities: Spark confuses the two sides of a cogroup if they stem from the same table.

@@ -1,10 +1,12 @@
-"""Measuring a fitted model on ratings that it has not seen."""
+"""Measuring fitted models on ratings that they have not seen."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +20,13 @@ from matinee.operators.matrix import RatingMatrix
 from matinee.operators.ratings import filter_min_ratings, valid_ratings
 from matinee.operators.splits import train_test_split
 from matinee.operators.text import TextIndex
-from matinee.runtime import in_parallel, materialize
+from matinee.runtime import counted, in_parallel, materialize
 from matinee.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 Metrics = dict[str, Any]
+# Coverage, novelty and diversity are measured on lists of this length.
 LIST_SIZE = 10
 
 
@@ -39,48 +42,83 @@ class Holdout:
     @classmethod
     def of(cls, ratings: DataFrame, min_ratings: int = 20, test_size: float = 0.2, seed: int = 42) -> Holdout:
         """Drop invalid ratings and sparse users and movies, then hold out ``test_size`` of each user's rows."""
-
-        def split() -> DataFrame:
-            kept = filter_min_ratings(valid_ratings(ratings), min_ratings)
-            return materialize(train_test_split(kept, test_size, seed))
-
-        rows, n_invalid = in_parallel(ratings.sparkSession, [split, lambda: report_invalid(ratings)])
-        return cls.where(rows, F.col("split") == "test", n_invalid)
+        kept, n_kept, n_invalid = usable_ratings(ratings, min_ratings)
+        rows = materialize(train_test_split(kept, test_size, seed, n_rows=n_kept))
+        return cls.where(rows, n_kept, F.col("split") == "test", n_invalid)
 
     @classmethod
-    def where(cls, ratings: DataFrame, is_test: Column, n_invalid: int = 0) -> Holdout:
+    def where(cls, ratings: DataFrame, n_ratings: int, is_test: Column, n_invalid: int = 0) -> Holdout:
+        """Divide ``n_ratings`` valid rows by a condition."""
+        train = RatingMatrix.of(ratings.where(~is_test))
         test = ratings.where(is_test).select("user_id", "item_id", "rating")
-        jobs = [lambda: RatingMatrix.of(ratings.where(~is_test)), test.count]
-        train, n_test = in_parallel(ratings.sparkSession, jobs)
-        return cls(train, test, n_test, n_invalid)
+        return cls(train, test, n_ratings - train.n_ratings, n_invalid)
 
-
-def report_invalid(ratings: DataFrame) -> int:
-    """Log and return how many ratings lack an id or lie off the scale."""
-    n_invalid = ratings.agg(F.count("*") - F.count_if(is_valid_rating())).first()[0]
+    @classmethod
+    def given(cls, train: DataFrame | RatingMatrix, test: DataFrame) -> Holdout:
+        """A division made elsewhere, such as a history and the ratings that followed it."""
+        return cls(RatingMatrix.of(train), *counted(valid_ratings(test).select("user_id", "item_id", "rating")))
+
+
+def usable_ratings(ratings: DataFrame, min_ratings: int) -> tuple[DataFrame, int, int]:
+    """The valid ratings that pass ``filter_min_ratings``, their number, and the logged number of invalid ones."""
+    jobs = [
+        lambda: counted(filter_min_ratings(valid_ratings(ratings), min_ratings)),
+        ratings.agg(F.count("*") - F.count_if(is_valid_rating())).first,
+    ]
+    (kept, n_kept), (n_invalid,) = in_parallel(ratings.sparkSession, jobs)
     log.log(logging.WARNING if n_invalid else logging.INFO, "Leaving out %d invalid ratings", n_invalid)
-    return n_invalid
+    return kept, n_kept, n_invalid
 
 
-def evaluate(
-    model: Recommender,
-    holdout: Holdout,
-    k_values: Sequence[int] = metrics.K_VALUES,
-    index: TextIndex | None = None,
-    n_items: int | None = None,
-) -> Metrics:
-    """All metrics of a ``model`` fitted on ``holdout.train``, over every test row and every test user.
+class Evaluator:
+    """Measures any of ``models`` once it is fitted on ``holdout.train``, over every test row and every test user.
 
-    Rating errors are measured if the model predicts ratings, and diversity if it or the caller has a text ``index``.
-    ``n_items`` replaces the model's own number of candidates as the denominator of coverage.
+    A single model is asked for its lists only once, however many hybrids and ensembles it is a member of.
     """
-    jobs = [lambda: _list_quality(model, holdout, k_values, index, n_items)]
-    if model.predicts_ratings:
-        jobs.insert(0, lambda: prediction_error(model, holdout.test))
-    result = {"n_train": holdout.train.n_ratings, "n_test": holdout.n_test}
-    for part in in_parallel(holdout.test.sparkSession, jobs):
-        result |= part
-    return result
+
+    def __init__(self, holdout: Holdout, models: Iterable[Recommender], k_values: Sequence[int] = metrics.K_VALUES):
+        self.holdout, self.k_values, self.spark = holdout, k_values, holdout.test.sparkSession
+        self._longest = max(*k_values, LIST_SIZE)
+        sources = [source for model in models for source in model.sources(self._longest)]
+        self._depths = dict(sorted(sources, key=lambda source: source[1]))
+        self._locks = {single: threading.Lock() for single in self._depths}
+        self._lists: dict[Recommender, DataFrame] = {}
+
+    def evaluate(self, model: Recommender, index: TextIndex | None = None, n_items: int | None = None) -> Metrics:
+        """Ranking quality, coverage and novelty; rating errors if the model predicts ratings; and diversity if it or
+        the caller has a text ``index``. ``n_items`` replaces the model's own denominator of coverage.
+        """
+        jobs = [partial(prediction_error, model, self.holdout.test)] if model.predicts_ratings else []
+        jobs.append(partial(self._list_quality, model, index or model.text_index, n_items))
+        result = {"n_train": self.holdout.train.n_ratings, "n_test": self.holdout.n_test}
+        for part in in_parallel(self.spark, jobs):
+            result |= part
+        return result
+
+    def _list_quality(self, model: Recommender, index: TextIndex | None, n_items: int | None) -> Metrics:
+        in_parallel(self.spark, [partial(self._ask, single) for single, _ in model.sources(self._longest)])
+        jobs = [partial(model.assemble, self._lists, n) for n in (max(self.k_values), LIST_SIZE)]
+        report = metrics.list_report(
+            *(lists.withColumn("model_name", F.lit(model.kind)) for lists in in_parallel(self.spark, jobs)),
+            metrics.relevant_items(self.holdout.test),
+            self.holdout.train.items,
+            index,
+            model.n_candidates if n_items is None else n_items,
+            self.k_values,
+            n_lists=self.holdout.n_test,
+        ).drop("model_name")
+        rows = report.collect()
+        return rows[0].asDict() if rows else {name: 0.0 if kind == "double" else 0 for name, kind in report.dtypes}
+
+    def _ask(self, single: Recommender) -> None:
+        with self._locks[single]:
+            if single not in self._lists:
+                self._lists[single] = materialize(single.recommend(self.holdout.test, self._depths[single]))
+
+
+def evaluate(model: Recommender, holdout: Holdout, k_values: Sequence[int] = metrics.K_VALUES) -> Metrics:
+    """All metrics of one ``model`` that was fitted on ``holdout.train``."""
+    return Evaluator(holdout, [model], k_values).evaluate(model)
 
 
 def prediction_error(model: Recommender, test: DataFrame) -> Metrics:
@@ -99,10 +137,13 @@ def evaluate_candidates(
 ) -> DataFrame:
     """Judge the lists that outside models handed in against ``later`` ratings, and publish one JSON line per model."""
     spark = candidates.sparkSession
-    lists = materialize(rank_candidates(candidates, max(metrics.K_VALUES)))
-    counts = materialize(metrics.item_counts(valid_ratings(history)))
+    jobs = [
+        partial(counted, rank_candidates(candidates, max(metrics.K_VALUES))),
+        partial(materialize, metrics.item_counts(valid_ratings(history))),
+    ]
+    (lists, n_entries), counts = in_parallel(spark, jobs)
     short = lists.where(F.col("rank") <= LIST_SIZE)
-    report = metrics.list_report(lists, short, metrics.relevant_items(later), counts, index)
+    report = metrics.list_report(lists, short, metrics.relevant_items(later), counts, index, n_lists=n_entries)
     with VersionedFolder(spark, output).publish() as folder:
         report.write.json(folder)
     return spark.read.json(folder, report.schema)
@@ -117,19 +158,3 @@ def metrics_table(spark: SparkSession, rows: Sequence[Metrics]) -> DataFrame:
         return F.struct(*(F.lit(row.get(name)).cast(kind).alias(name) for name, kind in columns.items()))
 
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*map(as_struct, rows))))
-
-
-def _list_quality(
-    model: Recommender, holdout: Holdout, k_values: Sequence[int], index: TextIndex | None, n_items: int | None
-) -> Metrics:
-    long_and_short = model.recommend_each(holdout.test, (max(k_values), LIST_SIZE))
-    report = metrics.list_report(
-        *(lists.withColumn("model_name", F.lit(model.kind)) for lists in long_and_short),
-        metrics.relevant_items(holdout.test),
-        holdout.train.items,
-        index or model.text_index,
-        model.n_candidates if n_items is None else n_items,
-        k_values,
-    ).drop("model_name")
-    rows = report.collect()
-    return rows[0].asDict() if rows else {name: 0.0 if kind == "double" else 0 for name, kind in report.dtypes}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.models import NeighborModel, Recommender
 from matinee.operators.ratings import filter_min_ratings
-from matinee.plans.evaluation import Holdout, Metrics
+from matinee.plans.evaluation import Metrics
 from matinee.plans.ingest import load_feed, one_line_per_movie
 from matinee.plans.training import train
 from matinee.runtime import in_parallel
@@ -40,7 +40,7 @@ def train_from_files(
 ) -> Metrics:
     """Train ``model`` on a delivery and publish it at ``output``. The metrics start with the counts of the input."""
     ratings, catalogue, counts = load_delivery(spark, data_folder)
-    return train(model, Holdout.of(ratings, min_ratings, test_size, seed), output, catalogue, counts)
+    return train(model, ratings, output, catalogue, min_ratings, test_size, seed, notes=counts)
 
 
 def recommend_from_files(spark: SparkSession, data_folder: str, min_ratings: int = 20, n: int = 10) -> DataFrame:
@@ -49,4 +49,4 @@ def recommend_from_files(spark: SparkSession, data_folder: str, min_ratings: int
     Users and movies with fewer than ``min_ratings`` are left out of the model; those users get popular movies.
     """
     ratings = load_feed(spark, data_folder, RATINGS).rows
-    return NeighborModel(precompute=False).fit(filter_min_ratings(ratings, min_ratings)).recommend(ratings, n)
+    return NeighborModel().fit(filter_min_ratings(ratings, min_ratings)).recommend(ratings, n)

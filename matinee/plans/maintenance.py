@@ -7,33 +7,30 @@ from pyspark.sql import functions as F
 
 from matinee.operators.matrix import RatingMatrix, rating_cells
 from matinee.operators.ratings import valid_ratings
-from matinee.operators.similarity import similar_pairs
-from matinee.operators.skew import lookup
+from matinee.operators.similarity import similar_pairs, similar_to
 from matinee.plans.ingest import one_line_per_movie, quarantine_table
-from matinee.runtime import materialize
+from matinee.runtime import in_parallel
 from matinee.sources import feeds, files
 from matinee.sources.tables import SCHEMAS
-from matinee.sources.versions import Table, VersionedFolder
+from matinee.sources.versions import Table, VersionedFolder, oldest
 
 CELL_KEY = ("user_id", "item_id")
 CELL_SCHEMA = "user_id long, item_id long, rating_sum double, n_ratings long, last_rated_at long"
+CELL_RULES = {"rating_sum": F.sum, "n_ratings": F.sum, "last_rated_at": F.max}
+# Catalogue columns that deliveries do not carry.
+UNDELIVERED = ("director", "cast_names", "plot")
 
 
 class StoredCells:
     """The user-by-movie matrix at ``path``. Cells keep sums and counts, so that means stay exact as batches come."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, CELL_SCHEMA, CELL_KEY)
+        self.table = Table(spark, path, CELL_SCHEMA, CELL_KEY, CELL_RULES)
 
     def merge(self, ratings: DataFrame, batch: str) -> None:
         """Add the valid ``ratings``. Only the cells that they touch are written."""
-        singles = valid_ratings(ratings).select(
-            *CELL_KEY,
-            F.col("rating").alias("rating_sum"),
-            F.lit(1).alias("n_ratings"),
-            F.col("rated_at").alias("last_rated_at"),
-        )
-        self.table.accumulate(self._combine(singles), batch, self._combine)
+        cells = valid_ratings(ratings).groupBy(*CELL_KEY).agg(F.sum("rating"), F.count("*"), F.max("rated_at"))
+        self.table.apply(cells.toDF(*self.table.schema.names), batch)
 
     def read(self, after: str | None = None) -> DataFrame:
         """The current cells or, with a ``status``, the cells as the batch named ``after`` left them."""
@@ -41,20 +38,12 @@ class StoredCells:
         mean = F.col("rating_sum") / F.col("n_ratings")
         return cells.select(*CELL_KEY, mean.alias("rating"), "n_ratings", "last_rated_at", *status)
 
-    @staticmethod
-    def _combine(cells: DataFrame) -> DataFrame:
-        return cells.groupBy(*CELL_KEY).agg(
-            F.sum("rating_sum").alias("rating_sum"),
-            F.sum("n_ratings").alias("n_ratings"),
-            F.max("last_rated_at").alias("last_rated_at"),
-        )
-
 
 class StoredCatalogue:
     """The movie catalogue under ``path``, beside a quarantine of the lines that deliveries had rejected."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, f"{path}/movies", SCHEMAS["movies"], ["item_id"])
+        self.table = Table(spark, f"{path}/movies", SCHEMAS["movies"], ["item_id"], dict.fromkeys(UNDELIVERED, oldest))
         self.quarantine = quarantine_table(spark, path)
 
     def merge(self, lines: DataFrame, batch: str) -> None:
@@ -63,16 +52,16 @@ class StoredCatalogue:
         Credits and plots are not delivered, and keep their stored values.
         """
         parsed = feeds.parse_lines(lines, feeds.MOVIES)
-        self.quarantine.apply(feeds.rejected(parsed), batch)
-        changes = feeds.accepted(parsed).select(
+        delivered = feeds.accepted(parsed).select(
             "item_id",
             "title",
             feeds.genres_from_flags(feeds.GENRE_NAMES).alias("genres"),
             F.regexp_extract("release_date", r"([0-9]{4})\z", 1).try_cast("int").alias("release_year"),
             "line_order",
         )
-        undelivered = self.table.read().drop("title", "genres", "release_year")
-        self.table.apply(one_line_per_movie(changes, latest=True).join(undelivered, "item_id", "left"), batch)
+        changes = one_line_per_movie(delivered, latest=True).withColumns(dict.fromkeys(UNDELIVERED, F.lit(None)))
+        jobs = [lambda: self.quarantine.apply(feeds.rejected(parsed), batch), lambda: self.table.apply(changes, batch)]
+        in_parallel(lines.sparkSession, jobs)
 
 
 class StoredItemSimilarity:
@@ -85,34 +74,34 @@ class StoredItemSimilarity:
         """Start over from ``ratings``, keeping the pairs with at least ``min_common`` common raters."""
         with self.location.publish() as folder:
             matrix = self._write_cells(rating_cells(valid_ratings(ratings)), folder, min_common)
-            self._pairs(matrix, min_common).withColumn("is_new", F.lit(True)).write.parquet(f"{folder}/pairs")
+            pairs = _ordered(similar_pairs(matrix, "item", min_common))
+            pairs.withColumn("is_new", F.lit(True)).write.parquet(f"{folder}/pairs")
 
     def refresh(self, ratings: DataFrame, batch: str) -> None:
         """Add ``ratings``. Only pairs with a newly rated movie are computed again; the others cannot have changed."""
         if self.location.has_batch(batch):
             return
-        current, stored = self.location.latest(), self.read()
+        current, stored, added = self.location.latest(), self.read(), valid_ratings(ratings)
         min_common = files.read_json(self.spark, f"{current}/settings.json")["min_common"]
-        added = materialize(rating_cells(valid_ratings(ratings)))
-        touched = added.select(F.col("item_id").alias("id")).distinct()
         cells = (
             self.spark.read.parquet(f"{current}/cells")
-            .unionByName(added)
+            .unionByName(rating_cells(added))
             .groupBy(*CELL_KEY)
             .agg(*(F.sum(name).alias(name) for name in ("n_ratings", "rating_sum", "n_liked")))
             .withColumn("rating", F.col("rating_sum") / F.col("n_ratings"))
         )
         with self.location.publish(batch) as folder:
             matrix = self._write_cells(cells, folder, min_common)
-            unchanged = known = stored.withColumn("is_new", F.lit(False))
-            for side in ("item_a", "item_b"):
-                unchanged = lookup(unchanged, touched.toDF(side), side, "left_anti", matrix.extents["item"].count)
-            recomputed = (
-                self._pairs(matrix, min_common, touched)
-                .join(known.select("item_a", "item_b", "is_new"), ["item_a", "item_b"], "left")
-                .fillna(True, ["is_new"])
+            touched = added.select(F.col("item_id").alias("id")).distinct()
+            fresh = _ordered(similar_to(matrix, "item", touched, min_common)).withColumn("is_new", F.lit(True))
+            # Ratings only add common raters, so no stored pair disappears.
+            values = (F.max_by(name, "is_new").alias(name) for name in ("n_common", "similarity"))
+            (
+                fresh.unionByName(stored.withColumn("is_new", F.lit(False)))
+                .groupBy("item_a", "item_b")
+                .agg(*values, F.every("is_new").alias("is_new"))
+                .write.parquet(f"{folder}/pairs")
             )
-            recomputed.unionByName(unchanged).write.parquet(f"{folder}/pairs")
 
     def read(self) -> DataFrame:
         """The current pairs; ``is_new`` marks those that the last ``fit`` or ``refresh`` added."""
@@ -123,6 +112,7 @@ class StoredItemSimilarity:
         files.write_json(self.spark, f"{folder}/settings.json", {"min_common": min_common})
         return RatingMatrix.from_cells(self.spark.read.schema(cells.schema).parquet(f"{folder}/cells"))
 
-    @staticmethod
-    def _pairs(matrix: RatingMatrix, min_common: int, ids: DataFrame | None = None) -> DataFrame:
-        return similar_pairs(matrix, "item", min_common, ids).withColumnsRenamed({"id_a": "item_a", "id_b": "item_b"})
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    ends = ("id", "neighbor_id")
+    return pairs.select(F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b"), "n_common", "similarity")

@@ -10,7 +10,7 @@ from matinee.operators.fusion import rank_candidates
 from matinee.plans import comparison
 from matinee.plans.evaluation import LIST_SIZE, evaluate_candidates, predicted_ratings
 from matinee.queries.inputs import catalogue_index, history, recent, stored_factor_model
-from matinee.runtime import materialize, scratch_folder
+from matinee.runtime import counted, in_parallel, materialize, scratch_folder
 from matinee.sources.tables import read_table
 
 
@@ -21,7 +21,7 @@ def eval_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 def eval_rating_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """The rating error of item neighbours by gender, occupation and age, to show whom the model serves badly."""
-    model = NeighborModel("item_based", precompute=False).fit(history(spark, folder))
+    model = NeighborModel("item_based").fit(history(spark, folder))
     predictions = predicted_ratings(model, recent(spark, folder))
     return metrics.rating_error_by_segment(predictions, read_table(spark, folder, "viewers"))
 
@@ -44,7 +44,9 @@ def eval_novelty(spark: SparkSession, folder: str) -> DataFrame:
 
 def eval_intra_list_diversity(spark: SparkSession, folder: str) -> DataFrame:
     """How different in content the movies within each model's top tens are."""
-    return metrics.intra_list_diversity(materialize(_lists(spark, folder, LIST_SIZE)), catalogue_index(spark, folder))
+    jobs = [lambda: counted(_lists(spark, folder, LIST_SIZE)), lambda: catalogue_index(spark, folder)]
+    (lists, n_entries), index = in_parallel(spark, jobs)
+    return metrics.intra_list_diversity(lists, index, n_entries)
 
 
 def eval_all(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.functions.text import content_text, genre_list, title_year
 from matinee.operators.text import with_keywords
 from matinee.queries.inputs import catalogue_index
+from matinee.runtime import spread
 from matinee.sources.tables import read_stop_words, read_table
 
 
@@ -22,7 +23,7 @@ def process_genres(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words and word pairs of each whole plot."""
-    plots = read_table(spark, folder, "movies").select("item_id", "plot")
+    plots = spread(read_table(spark, folder, "movies").select("item_id", "plot"), "item_id")
     return with_keywords(plots, "plot", read_stop_words(spark, folder)).drop("plot")
 
 
@@ -40,4 +41,4 @@ def tfidf_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's unit-length TF-IDF vector, as one row per term."""
     index = catalogue_index(spark, folder)
-    return index.spelled_out(index.vectors)
+    return index.entries(index.vectors)

@@ -106,7 +106,7 @@ def _with_text(kind: str, spark: SparkSession, folder: str) -> Recommender:
 
 
 def _train(model: Recommender, spark: SparkSession, folder: str, movies: DataFrame | None = None) -> DataFrame:
-    metrics = train(model, Holdout.of(read_table(spark, folder, "ratings")), scratch_folder(spark, model.kind), movies)
+    metrics = train(model, read_table(spark, folder, "ratings"), scratch_folder(spark, model.kind), movies)
     return metrics_table(spark, [metrics]).drop("n_predictions", "n_invalid")
 
 

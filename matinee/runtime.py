@@ -9,10 +9,11 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -21,7 +22,22 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative fits leave a checkpoint behind at every step.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A training run repeats a few hundred distinct stages, which should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the call site of every column expression makes building a plan five times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# On one machine inputs are small, so work is cut finer and tasks start with less memory than on a cluster.
+LOCAL_DEFAULTS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 SETTINGS_PREFIX = "spark.matinee."
 MAX_CONCURRENT_JOBS = 8
@@ -29,10 +45,19 @@ MAX_CONCURRENT_JOBS = 8
 _checkpoint_setup = threading.Lock()
 
 
-def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def create_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Every job also runs on a session made elsewhere."""
-    builder = SparkSession.builder.appName("matinee").config(map=SESSION_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    return SparkSession.builder.appName("matinee").config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "4g", settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on this machine, for trying things out and for tests."""
+    machine = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return create_session(LOCAL_DEFAULTS | machine | (settings or {}))
 
 
 @dataclass(frozen=True)
@@ -43,13 +68,15 @@ class TaskSizes:
 
     Attributes:
         hot_key_rows: a key with more rows than this is spread over several tasks.
+        broadcast_rows: a table of a few numbers per row is broadcast if it has at most so many rows.
         tile_entries: sparse matrix entries that one NumPy task holds.
         tile_side: vectors on each side of a tile that scores users against movies.
-        list_piece: entries in one stored piece of an inverted list.
+        list_piece: entries in one piece of an inverted list.
     """
 
     hot_key_rows: int = 250_000
-    tile_entries: int = 8_000_000
+    broadcast_rows: int = 500_000
+    tile_entries: int = 4_000_000
     tile_side: int = 16_384
     list_piece: int = 2_048
 
@@ -58,13 +85,20 @@ class TaskSizes:
         return cls(**{f.name: int(spark.conf.get(SETTINGS_PREFIX + f.name, str(f.default))) for f in fields(cls)})
 
 
-def task_count(spark: SparkSession, work: int, per_task: int, smallest_share: float = 1 / 64) -> int:
-    """Tasks needed to keep each under ``per_task`` units of work.
+def task_count(spark: SparkSession, work: float, per_task: float, smallest_share: float = 1 / 64) -> int:
+    """Tasks needed to keep each under ``per_task`` units of work, rounded up to whole waves over the cores.
 
     Smaller inputs are still spread over the idle cores, as long as a task keeps ``smallest_share`` of a full one.
     """
-    worthwhile = math.ceil(work / (per_task * smallest_share))
-    return max(2, math.ceil(work / per_task), min(worthwhile, spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(work / per_task / cores)
+    return max(2, min(waves * cores, math.ceil(work / (per_task * smallest_share))))
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` dealt to all cores by ``key``, unless they come from enough files to keep every core busy anyway."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -75,12 +109,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _checkpoint_setup:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if folder is None:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="matinee-")
-        if context.getCheckpointDir() is None:
+        if in_use is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -96,6 +131,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` the rows, and compute ``aggregates`` over all of them in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` the rows, and count them in the same pass."""
+    stored, totals = measured(rows, n_rows=F.count("*"))
+    return stored, totals["n_rows"]
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs side by side, so that one's small stages do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

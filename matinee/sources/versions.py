@@ -8,23 +8,33 @@ output expects one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.runtime import materialize
 from matinee.sources import files
 
 MARKERS = "_published"
 WHOLE, CHANGES = "whole", "changes"
 # After this many batches of changes, a keyed table is written out whole again to keep reading it cheap.
-COMPACT_AFTER = 16
+COMPACT_AFTER = 32
+
+# An aggregate that merges the values which several batches hold in one column for one key.
+MergeRule = Callable[[str], Column]
+
+
+def newest(column: str) -> Column:
+    return F.max_by(column, "version")
+
+
+def oldest(column: str) -> Column:
+    return F.min_by(column, "version")
 
 
 @dataclass(frozen=True)
@@ -66,18 +76,34 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A Parquet table that applies each named batch exactly once.
+    """A Parquet table that applies each named batch exactly once, at a cost that follows the batch and not the table.
 
-    A batch writes only its own rows. They replace the stored rows with the same ``key``, or are appended if the
-    table has no key.
+    A batch writes only its own rows, at most one per ``key``. Reading merges the rows of a key by the ``rules`` for
+    each column, of which ``newest`` is the default. A table without a key is only appended to.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        rules: Mapping[str, MergeRule] | None = None,
+    ):
         super().__init__(spark, path)
-        self.schema, self.key = StructType.fromDDL(schema), list(key)
+        self.schema, self.key, self.rules = StructType.fromDDL(schema), list(key), rules or {}
 
     def read(self) -> DataFrame:
-        return self._state(self.versions())
+        versions = _in_force(self.versions())
+        return self._merged(versions).select(*self.schema.names) if self.key and versions[1:] else self._scan(*versions)
+
+    def after(self, batch: str) -> DataFrame:
+        """The table as ``batch`` left it, with a ``status`` of 'inserted', 'updated' or 'kept' for each row."""
+        versions = self.versions()
+        versions = _in_force(versions[: [version.batch for version in versions].index(batch) + 1])
+        last = len(versions) - 1
+        status = F.when(F.max("version") < last, "kept").when(F.min("version") < last, "updated").otherwise("inserted")
+        return self._merged(versions, status.alias("status"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -87,46 +113,23 @@ class Table(VersionedFolder):
         """Upsert or append ``rows``, unless ``batch`` has been applied already."""
         if self.has_batch(batch):
             return
-        self._write(rows, batch, CHANGES if self.versions() else WHOLE)
+        self._write(rows, batch, CHANGES)
         if self.key and len(_in_force(self.versions())) > COMPACT_AFTER:
             self.replace(self.read())
 
-    def accumulate(self, increments: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply a batch whose rows ``combine`` aggregates with the stored rows of the same keys."""
-        if self.versions() and not self.has_batch(batch):
-            increments = materialize(increments)
-            stored = self.read().join(increments.select(*self.key), self.key, "left_semi")
-            increments = combine(stored.unionByName(increments))
-        self.apply(increments, batch)
-
-    def after(self, batch: str) -> DataFrame:
-        """The table as ``batch`` left it, with a ``status`` of 'inserted', 'updated' or 'kept' for each row."""
-        versions = self.versions()
-        position = [version.batch for version in versions].index(batch)
-        before, changed = self._state(versions[:position]), self._scan(versions[position])
-        known = before.select(*self.key, F.lit("updated").alias("status"))
-        kept = before.join(changed, self.key, "left_anti").withColumn("status", F.lit("kept"))
-        return kept.unionByName(changed.join(known, self.key, "left").fillna("inserted", ["status"]))
-
     def _write(self, rows: DataFrame, batch: str, kind: str) -> None:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         with self.publish(batch, kind) as folder:
-            rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)).write.parquet(folder)
+            # Sorted files let a filter on the key skip most row groups.
+            (typed.sortWithinPartitions(self.key[0]) if self.key else typed).write.parquet(folder)
 
     def _scan(self, *versions: Version) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(version.folder for version in versions))
 
-    def _state(self, versions: list[Version]) -> DataFrame:
-        versions = _in_force(versions)
-        if len(versions) < 2 or not self.key:
-            return self._scan(*versions)
-        changes = (self._scan(version).withColumn("age", F.lit(-number)) for number, version in enumerate(versions[1:]))
-        newest = (
-            reduce(DataFrame.unionByName, changes)
-            .withColumn("age", F.rank().over(Window.partitionBy(*self.key).orderBy("age")))
-            .where(F.col("age") == 1)
-            .drop("age")
-        )
-        return newest.unionByName(self._scan(versions[0]).join(self._scan(*versions[1:]), self.key, "left_anti"))
+    def _merged(self, versions: list[Version], *more: Column) -> DataFrame:
+        parts = (self._scan(version).withColumn("version", F.lit(number)) for number, version in enumerate(versions))
+        values = [self.rules.get(name, newest)(name).alias(name) for name in self.schema.names if name not in self.key]
+        return reduce(DataFrame.unionByName, parts).groupBy(*self.key).agg(*values, *more)
 
 
 def _in_force(versions: list[Version]) -> list[Version]:

@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.ranking import best_first, top_n
 from matinee.operators.content import liked_cells, liked_sums, mean_profiles
 from matinee.operators.ratings import by_level, valid_ratings
-from matinee.operators.text import TextIndex, sum_vectors
+from matinee.operators.text import TextIndex
 from matinee.plans.ingest import quarantine_table
 from matinee.plans.maintenance import StoredCells
-from matinee.runtime import in_parallel, materialize
+from matinee.runtime import counted, in_parallel, materialize
 from matinee.sources import feeds
 from matinee.sources.versions import Table
 from matinee.streaming.job import StreamJob
 
 DAY_SECONDS = 86_400
 WEEK_SECONDS = 7 * DAY_SECONDS
+# A batch that touches more weeks than this has every chart computed again.
+MAX_LISTED_WEEKS = 1000
 
 
 def dated_ratings(ratings: DataFrame, period: str, seconds: int) -> DataFrame:
@@ -28,10 +30,6 @@ def dated_ratings(ratings: DataFrame, period: str, seconds: int) -> DataFrame:
     return valid_ratings(ratings).where(time >= 0).withColumn(period, time - time % seconds)
 
 
-def sums_of(*columns: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in columns]
-
-
 class RatingFiles(StreamJob):
     """Lines of rating files into the stored user-by-movie matrix, and rejected lines into a quarantine."""
 
@@ -89,45 +87,46 @@ class WeeklyCharts(StreamJob):
         super().__init__(spark, output)
         self.n = n
         cells = "week_start long, user_id long, item_id long, rating_sum double, n_ratings long"
-        charts = "week_start long, rank int, item_id long, score double, n_raters long"
-        self.cells = Table(spark, f"{output}/cells", cells, ["week_start", "user_id", "item_id"])
+        sums = {"rating_sum": F.sum, "n_ratings": F.sum}
+        charts = "week_start long, chart array<struct<rank int, item_id long, score double, n_raters long>>"
+        self.cells = Table(spark, f"{output}/cells", cells, ["week_start", "user_id", "item_id"], sums)
         self.charts = Table(spark, f"{output}/charts", charts, ["week_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        dated = dated_ratings(stream, "week_start", WEEK_SECONDS)
-        return dated.select(*self.cells.key, F.col("rating").alias("rating_sum"), F.lit(1).alias("n_ratings"))
+        return dated_ratings(stream, "week_start", WEEK_SECONDS)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        def combine(cells: DataFrame) -> DataFrame:
-            return cells.groupBy(*self.cells.key).agg(*sums_of("rating_sum", "n_ratings"))
-
-        self.cells.accumulate(combine(rows), batch, combine)
-        cells = self.cells.read().join(rows.select("week_start").distinct(), "week_start", "left_semi")
-        totals = materialize(
-            by_level(cells)
-            .groupBy("week_start", "level", "entity_id")
-            .agg(F.sum(F.col("rating_sum") / F.col("n_ratings")).alias("cell_sum"), F.count("*").alias("n_raters"))
-        )
-        n_users = totals.where(F.col("level") == "user").groupBy("week_start").count()
+        added = rows.groupBy(*self.cells.key).agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("n_ratings"))
+        touched = rows.select("week_start").distinct().limit(MAX_LISTED_WEEKS + 1)
+        _, weeks = in_parallel(self.spark, [partial(self.cells.apply, added, batch), touched.collect])
+        cells = self.cells.read()
+        if len(weeks) <= MAX_LISTED_WEEKS:
+            cells = cells.where(F.col("week_start").isin([week.week_start for week in weeks]))
+        self.charts.apply(self._charts(cells), batch)
+
+    def result(self) -> DataFrame:
+        return self.charts.read().select("week_start", F.inline("chart"))
+
+    def _charts(self, cells: DataFrame) -> DataFrame:
+        n_users = cells.groupBy("week_start").agg(F.count_distinct("user_id").alias("n_users"))
         scores = (
-            totals.where(F.col("level") == "item")
+            cells.groupBy("week_start", "item_id")
+            .agg(F.sum(F.col("rating_sum") / F.col("n_ratings")).alias("cell_sum"), F.count("*").alias("n_raters"))
             .join(n_users, "week_start")
-            .withColumns({"item_id": F.col("entity_id"), "score": F.col("cell_sum") / F.col("count")})
+            .withColumn("score", F.col("cell_sum") / F.col("n_users"))
         )
-        self.charts.apply(top_n(scores, ["week_start"], best_first(), self.n), batch)
-
-    def result(self) -> DataFrame:
-        return self.charts.read()
+        chart = F.sort_array(F.collect_list(F.struct("rank", "item_id", "score", "n_raters")))
+        return top_n(scores, ["week_start"], best_first(), self.n).groupBy("week_start").agg(chart.alias("chart"))
 
 
 class TasteProfiles(StreamJob):
-    """Users' content profiles against a fixed text ``index``. A batch rewrites only the users who liked something."""
+    """Users' content profiles against a fixed text ``index``. A batch writes only what it adds to them."""
 
     def __init__(self, spark: SparkSession, output: str, index: TextIndex):
         super().__init__(spark, output)
         self.index = index
-        schema = "user_id long, n_liked long, terms array<int>, weights array<double>"
-        self.sums = Table(spark, f"{output}/profiles", schema, ["user_id"])
+        schema, sums = "user_id long, term_id int, weight double, n_liked long", {"weight": F.sum, "n_liked": F.sum}
+        self.sums = Table(spark, f"{output}/profiles", schema, ["user_id", "term_id"], sums)
 
     def begin_with(self, history: DataFrame) -> None:
         """Store the profiles of past ratings as the starting state. Doing so again changes nothing."""
@@ -135,8 +134,8 @@ class TasteProfiles(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         if not self.sums.has_batch(batch):
-            combine = partial(sum_vectors, group=["user_id"], counters=["n_liked"])
-            self.sums.accumulate(liked_sums(liked_cells(rows), self.index), batch, combine)
+            liked, n_liked = counted(liked_cells(rows))
+            self.sums.apply(liked_sums(liked, self.index, n_liked), batch)
 
     def result(self) -> DataFrame:
-        return self.index.spelled_out(mean_profiles(self.sums.read())).select("user_id", "term", "weight", "n_liked")
+        return mean_profiles(self.sums.read(), self.index)

@@ -14,7 +14,7 @@ from matinee.operators.skew import lookup
 from matinee.runtime import in_parallel, materialize
 from matinee.sources.versions import Table
 from matinee.streaming.job import StreamJob
-from matinee.streaming.ratings import DAY_SECONDS, dated_ratings, sums_of
+from matinee.streaming.ratings import DAY_SECONDS, dated_ratings
 
 DEFAULT_LIST_SIZE = 10
 MAX_LIST_SIZE = 100
@@ -69,16 +69,14 @@ class ErrorMonitor(StreamJob):
         super().__init__(spark, output)
         self.model = model
         schema = "day_start long, source string, n_predictions long, squared_error double, absolute_error double"
-        self.errors = Table(spark, f"{output}/daily_errors", schema, ["day_start", "source"])
+        sums = dict.fromkeys(("n_predictions", "squared_error", "absolute_error"), F.sum)
+        self.errors = Table(spark, f"{output}/daily_errors", schema, ["day_start", "source"], sums)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return dated_ratings(stream, "day_start", DAY_SECONDS)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        def combine(sums: DataFrame) -> DataFrame:
-            return sums.groupBy(*self.errors.key).agg(*sums_of("n_predictions", "squared_error", "absolute_error"))
-
-        self.errors.accumulate(error_sums(self.model.with_predictions(rows), *self.errors.key), batch, combine)
+        self.errors.apply(error_sums(self.model.with_predictions(rows), *self.errors.key), batch)
 
     def result(self) -> DataFrame:
         n_predictions, *errors = error_measures()
