@@ -13,6 +13,7 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matinee.arguments import require_choice
 from matinee.models.base import Recommender
@@ -42,7 +43,10 @@ def load_model(spark: SparkSession, path: str) -> Recommender:
     """The current model at ``path``, ready to use without refitting."""
     folder = VersionedFolder(spark, path).latest()
     saved = files.read_json(spark, f"{folder}/{MODEL_FILE}")
-    tables = {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in saved["schemas"].items()}
+    tables = {
+        name: spark.read.schema(StructType.fromDDL(schema)).parquet(f"{folder}/{name}")
+        for name, schema in saved["schemas"].items()
+    }
     matrix = RatingMatrix(tables["cells"], tables["margins"], saved["totals"])
 
     def rebuild(description: dict[str, Any], prefix: str = "") -> Recommender:

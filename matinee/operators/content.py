@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.arguments import require_positive
+from matinee.arguments import require_positive, require_share
 from matinee.functions.ranking import top_n, with_shortlist
 from matinee.functions.scale import MAX_RATING, is_liked
 from matinee.functions.vectors import norm, scaled, sparse_dot
@@ -49,8 +49,7 @@ def approximate_similar_items(index: TextIndex, n: int = 10, optimism: float = 0
     before the most common terms. No match returned is worse than ``optimism`` times one that was missed.
     """
     require_positive(n=n)
-    if not 0 < optimism <= 1:
-        raise ValueError(f"optimism must be above 0 and at most 1, not {optimism}")
+    require_share(optimism=optimism)
     matches, _ = _search_by_terms(index.vectors.withColumnRenamed("item_id", "query_id"), index, n, optimism)
     return _as_similar(_ranked_once(matches, n))
 

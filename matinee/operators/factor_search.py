@@ -21,6 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.arguments import require_share
 from matinee.functions import arrays
 from matinee.functions.vectors import norm, scaled
 from matinee.operators.retrieval import ranked, scan, search, with_floor
@@ -57,8 +58,7 @@ def best_products(
 
     A ``recall`` below 1 aims to find that share of the exact matches; the scores returned are always true.
     """
-    if not 0 < recall <= 1:
-        raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
+    require_share(recall=recall)
     spark, exact = queries.sparkSession, recall == 1
     side = TaskSizes.of(spark).tile_side
     head_size = max(n, side // 4 if exact else side // 32)

@@ -27,6 +27,8 @@ from matinee.operators.skew import lookup
 from matinee.runtime import TaskSizes, counted, materialize, measured, task_count
 
 MAX_HUBS = 16
+# A feature is a hub if its list alone makes this share of the pairs that all ordinary lists make.
+HUB_SHARE = 1 / 12
 # Shares of a vector's length that agree to this many parts differ by rounding only.
 SHARE_UNITS = 1e13
 # A task that holds every list anyway may compute this many times more products than a tile has entries.
@@ -230,4 +232,4 @@ def _find_hubs(matrix: RatingMatrix, side: str, limit: int) -> list[int]:
     busy = matrix.margin(side).where(F.col("n_cells") > shortest).select(f"{side}_id", "n_cells")
     degrees = dict(busy.orderBy(F.desc("n_cells"), f"{side}_id").limit(limit).collect())
     other_pairs = matrix.cell_pairs(side) - math.fsum(degree**2 for degree in degrees.values())
-    return [feature for feature, degree in degrees.items() if degree**2 > other_pairs / 8]
+    return [feature for feature, degree in degrees.items() if degree**2 > HUB_SHARE * other_pairs]

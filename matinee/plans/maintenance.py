@@ -65,24 +65,31 @@ class StoredCatalogue:
 
 
 class StoredItemSimilarity:
-    """Movie similarities at ``path``, published together with the cells that they were computed from."""
+    """The similarities of movies with ``min_common`` common raters, published at ``path`` with their cells."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.location = spark, VersionedFolder(spark, path)
-
-    def fit(self, ratings: DataFrame, min_common: int = 5) -> None:
-        """Start over from ``ratings``, keeping the pairs with at least ``min_common`` common raters."""
-        with self.location.publish() as folder:
-            matrix = self._write_cells(rating_cells(valid_ratings(ratings)), folder, min_common)
-            pairs = _ordered(similar_pairs(matrix, "item", min_common))
-            pairs.withColumn("is_new", F.lit(True)).write.parquet(f"{folder}/pairs")
-
-    def refresh(self, ratings: DataFrame, batch: str) -> None:
-        """Add ``ratings``. Only pairs with a newly rated movie are computed again; the others cannot have changed."""
-        if self.location.has_batch(batch):
-            return
-        current, stored, added = self.location.latest(), self.read(), valid_ratings(ratings)
+    def __init__(self, spark: SparkSession, path: str, min_common: int = 5):
+        self.spark, self.location, self.min_common = spark, VersionedFolder(spark, path), min_common
+
+    def merge(self, ratings: DataFrame, batch: str) -> None:
+        """Add ``ratings``, the first batch being the history to start from."""
+        if not self.location.has_batch(batch):
+            build = self._refresh if self.location.versions() else self._fit
+            with self.location.publish(batch) as folder:
+                build(valid_ratings(ratings), folder).write.parquet(f"{folder}/pairs")
+
+    def read(self) -> DataFrame:
+        """The current pairs; ``is_new`` marks those that the last batch added."""
+        return self.spark.read.parquet(f"{self.location.latest()}/pairs")
+
+    def _fit(self, ratings: DataFrame, folder: str) -> DataFrame:
+        return _as_new_pairs(similar_pairs(self._write_cells(rating_cells(ratings), folder), "item", self.min_common))
+
+    def _refresh(self, added: DataFrame, folder: str) -> DataFrame:
+        """Only pairs with a newly rated movie are computed again. The others cannot have changed, and none can go."""
+        current = self.location.latest()
         min_common = files.read_json(self.spark, f"{current}/settings.json")["min_common"]
+        if min_common != self.min_common:
+            raise ValueError(f"The stored similarities have min_common {min_common}, not {self.min_common}")
         cells = (
             self.spark.read.parquet(f"{current}/cells")
             .unionByName(rating_cells(added))
@@ -90,29 +97,21 @@ class StoredItemSimilarity:
             .agg(*(F.sum(name).alias(name) for name in ("n_ratings", "rating_sum", "n_liked")))
             .withColumn("rating", F.col("rating_sum") / F.col("n_ratings"))
         )
-        with self.location.publish(batch) as folder:
-            matrix = self._write_cells(cells, folder, min_common)
-            touched = added.select(F.col("item_id").alias("id")).distinct()
-            fresh = _ordered(similar_to(matrix, "item", touched, min_common)).withColumn("is_new", F.lit(True))
-            # Ratings only add common raters, so no stored pair disappears.
-            values = (F.max_by(name, "is_new").alias(name) for name in ("n_common", "similarity"))
-            (
-                fresh.unionByName(stored.withColumn("is_new", F.lit(False)))
-                .groupBy("item_a", "item_b")
-                .agg(*values, F.every("is_new").alias("is_new"))
-                .write.parquet(f"{folder}/pairs")
-            )
-
-    def read(self) -> DataFrame:
-        """The current pairs; ``is_new`` marks those that the last ``fit`` or ``refresh`` added."""
-        return self.spark.read.parquet(f"{self.location.latest()}/pairs")
+        touched = added.select(F.col("item_id").alias("id")).distinct()
+        fresh = _as_new_pairs(similar_to(self._write_cells(cells, folder), "item", touched, min_common))
+        values = (F.max_by(name, "is_new").alias(name) for name in ("n_common", "similarity"))
+        return (
+            fresh.unionByName(self.read().withColumn("is_new", F.lit(False)))
+            .groupBy("item_a", "item_b")
+            .agg(*values, F.every("is_new").alias("is_new"))
+        )
 
-    def _write_cells(self, cells: DataFrame, folder: str, min_common: int) -> RatingMatrix:
+    def _write_cells(self, cells: DataFrame, folder: str) -> RatingMatrix:
         cells.write.parquet(f"{folder}/cells")
-        files.write_json(self.spark, f"{folder}/settings.json", {"min_common": min_common})
+        files.write_json(self.spark, f"{folder}/settings.json", {"min_common": self.min_common})
         return RatingMatrix.from_cells(self.spark.read.schema(cells.schema).parquet(f"{folder}/cells"))
 
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    ends = ("id", "neighbor_id")
-    return pairs.select(F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b"), "n_common", "similarity")
+def _as_new_pairs(pairs: DataFrame) -> DataFrame:
+    ends = F.least("id", "neighbor_id").alias("item_a"), F.greatest("id", "neighbor_id").alias("item_b")
+    return pairs.select(*ends, "n_common", "similarity", F.lit(True).alias("is_new"))

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.hashing import hex_draw, uniform
 from matinee.functions.scale import clipped
 from matinee.operators.skew import lookup, with_positions
-from matinee.runtime import materialize
+from matinee.runtime import counted, in_parallel
 
 # What generated movies, viewers and ratings are drawn from.
 GENRES = ("Action", "Comedy", "Drama", "Horror", "Romance", "Thriller", "Sci-Fi", "Documentary", "Animation")
@@ -32,6 +33,18 @@ RATING_NOISE = 0.5
 PARETO_SHAPES = {"user_id": 0.5, "item_id": 1.0}
 
 
+def synthetic_tables(
+    spark: SparkSession, n_users: int = 100, n_movies: int = 500, n_ratings: int = 10_000, seed: int = 42
+) -> dict[str, DataFrame]:
+    """The tables 'ratings', 'movies' and 'viewers', with ids counted from 1."""
+    users, movies = spark.range(1, n_users + 1).toDF("user_id"), spark.range(1, n_movies + 1).toDF("item_id")
+    return {
+        "ratings": synthetic_ratings(users, movies, n_ratings, seed),
+        "movies": synthetic_movies(movies, seed),
+        "viewers": synthetic_viewers(users, seed),
+    }
+
+
 def synthetic_movies(ids: DataFrame, seed: int = 42) -> DataFrame:
     """A catalogue row for each distinct ``item_id`` of ``ids``."""
     draws = [F.struct(uniform(seed, genre, "item_id").alias("draw"), F.lit(genre).alias("name")) for genre in GENRES]
@@ -56,11 +69,16 @@ def synthetic_viewers(ids: DataFrame, seed: int = 42) -> DataFrame:
 
 def synthetic_ratings(users: DataFrame, movies: DataFrame, n_ratings: int, seed: int = 42) -> DataFrame:
     """``n_ratings`` rows whose users and movies are drawn with replacement and heavy-tailed weights."""
-    rows = users.sparkSession.range(n_ratings)
-    for key, ids in (("user_id", users), ("item_id", movies)):
-        ranked = materialize(with_positions(_distinct(ids, key), hex_draw(seed, key), [key]).drop("group_size"))
-        position = _pareto_position(uniform(seed, key, "id"), ranked.count(), PARETO_SHAPES[key])
-        rows = lookup(rows.withColumn("position", position), ranked, "position").drop("position")
+    spark, tables = users.sparkSession, {"user_id": users, "item_id": movies}
+
+    def shuffled(key: str) -> tuple[DataFrame, int]:
+        ids, n_ids = counted(_distinct(tables[key], key))
+        return with_positions(ids, hex_draw(seed, key), [key], n_rows=n_ids).drop("group_size"), n_ids
+
+    rows = spark.range(n_ratings)
+    for key, (ranked, n_ids) in zip(tables, in_parallel(spark, [partial(shuffled, key) for key in tables])):
+        drawn = rows.withColumn("position", _pareto_position(uniform(seed, key, "id"), n_ids, PARETO_SHAPES[key]))
+        rows = lookup(drawn, ranked, "position", table_rows=n_ids).drop("position")
     bases = [rating for rating, share in BASE_RATING_SHARES.items() for _ in range(round(10 * share))]
     normal = F.sqrt(-2 * F.log(uniform(seed, "radius", "id"))) * F.cos(2 * math.pi * uniform(seed, "angle", "id"))
     return rows.select(

@@ -128,14 +128,17 @@ class TasteProfiles(StreamJob):
         schema, sums = "user_id long, term_id int, weight double, n_liked long", {"weight": F.sum, "n_liked": F.sum}
         self.sums = Table(spark, f"{output}/profiles", schema, ["user_id", "term_id"], sums)
 
-    def begin_with(self, history: DataFrame) -> None:
-        """Store the profiles of past ratings as the starting state. Doing so again changes nothing."""
-        self.apply(history, "history")
+    def begin_with(self, cells: DataFrame) -> None:
+        """Store the profiles of past rating ``cells`` as the starting state. Doing so again changes nothing."""
+        self._add(cells, "history")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        if not self.sums.has_batch(batch):
-            liked, n_liked = counted(liked_cells(rows))
-            self.sums.apply(liked_sums(liked, self.index, n_liked), batch)
+        self._add(liked_cells(rows), batch)
 
     def result(self) -> DataFrame:
         return mean_profiles(self.sums.read(), self.index)
+
+    def _add(self, cells: DataFrame, batch: str) -> None:
+        if not self.sums.has_batch(batch):
+            cells, n_cells = counted(cells)
+            self.sums.apply(liked_sums(cells, self.index, n_cells), batch)
