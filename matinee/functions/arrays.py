@@ -26,7 +26,7 @@ def flat(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def lengths_of(column: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_value_length(column).fill_null(0).to_numpy()
+    return pc.list_value_length(column).to_numpy()
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
@@ -108,10 +108,23 @@ def sort_keys(scores: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return positions - (np.rint(scores * SCORE_UNITS).astype(np.int64) << POSITION_BITS)
 
 
+def positions_of(keys: np.ndarray) -> np.ndarray:
+    """The positions that went into ``sort_keys``."""
+    return keys & (2**POSITION_BITS - 1)
+
+
 def best(scores: np.ndarray, positions: np.ndarray, n: int) -> np.ndarray:
-    """Where the first ``n`` by ``sort_keys`` lie along the last axis, in no particular order."""
-    keys = sort_keys(scores, positions)
-    return np.argpartition(keys, n)[..., :n] if keys.shape[-1] > n else np.argsort(keys)
+    """Where the first ``n`` by ``sort_keys`` lie, in no particular order."""
+    return np.argpartition(sort_keys(scores, positions), n)[:n] if len(scores) > n else np.arange(len(scores))
+
+
+def first_of_groups(groups: np.ndarray, n: int) -> np.ndarray:
+    """Where the first ``n`` occurrences of each group number lie, group after group."""
+    # A stable sort of short integers is a radix sort.
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    ordered, leading = groups[order], np.ones(len(order), dtype=bool)
+    leading[n:] = ordered[n:] != ordered[:-n]
+    return order[leading]
 
 
 def best_of_columns(scores: np.ndarray, n: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,8 +140,6 @@ def best_of_columns(scores: np.ndarray, n: int, floors: np.ndarray) -> tuple[np.
         bound = np.partition(peaks, -n, axis=0)[-n]
         floors = np.maximum(floors, np.nextafter(bound - TIE_MARGIN, -np.inf))
     rows, columns = np.divmod(np.flatnonzero(scores > floors), width)
-    order = np.lexsort((-np.rint(scores[rows, columns] * SCORE_UNITS), columns.astype(np.min_scalar_type(width))))
-    rows, columns = rows[order], columns[order]
-    leading = np.ones(len(order), dtype=bool)
-    leading[n:] = columns[n:] != columns[:-n]
-    return rows[leading], columns[leading]
+    order = np.argsort(-np.rint(scores[rows, columns] * SCORE_UNITS), kind="stable")
+    order = order[first_of_groups(columns[order], n)]
+    return rows[order], columns[order]

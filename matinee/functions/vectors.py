@@ -12,8 +12,9 @@ def is_finite(value: Column) -> Column:
 
 
 def is_vector(column: str, length: int) -> Column:
-    """True for an array of exactly ``length`` finite numbers."""
-    return (F.size(column) == length) & F.forall(column, lambda value: value.isNotNull() & is_finite(value))
+    """True only for an array of exactly ``length`` finite numbers."""
+    # array_contains is null rather than false for an array that holds a null, which rules such arrays out too.
+    return (F.size(column) == length) & is_finite(F.array_max(column)) & ~F.array_contains(column, float("-inf"))
 
 
 def dot(left: str, right: str) -> Column:

@@ -52,10 +52,6 @@ class FactorModel(Recommender):
         matrix = RatingMatrix.of(ratings)
         return self.restore(matrix, *SOLVERS[self.method](matrix, self.n_factors, self.seed, self.max_iterations))
 
-    def with_predictions(self, rows: DataFrame) -> DataFrame:
-        """``rows`` as they are, plus ``predicted_rating`` and its ``source``: 'model', 'user_mean' or 'global_mean'."""
-        return predict_from_factors(rows, self.matrix, self.user_factors, self.item_factors)
-
     def recommend_approximately(
         self, users: DataFrame, n: int = 10, exclude_seen: bool = True, recall: float = 0.96
     ) -> DataFrame:

@@ -48,7 +48,7 @@ class _Subspace:
 
 
 def truncated_svd(
-    matrix: RatingMatrix, n_factors: int = 50, seed: int = 42, max_iterations: int = 200, tolerance: float = 2e-3
+    matrix: RatingMatrix, n_factors: int = 50, seed: int = 42, max_iterations: int = 200, tolerance: float = 3e-3
 ) -> tuple[DataFrame, DataFrame]:
     """User vectors X·V and orthonormal movie vectors V for the ``n_factors`` largest singular values of X.
 

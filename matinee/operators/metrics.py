@@ -19,6 +19,11 @@ RANKING_MEASURES = ("precision", "recall", "f1")
 UNRATED_NOVELTY = 10.0
 
 
+def distinct_ratings(ratings: DataFrame, *more: str) -> DataFrame:
+    """Equal ratings as one row, counted in ``n_rows``, so that a flood of copies is predicted only once."""
+    return ratings.groupBy("user_id", "item_id", "rating", *more).agg(F.count("*").alias("n_rows"))
+
+
 def error_sums(predictions: DataFrame, *group: str) -> DataFrame:
     """Per group, sums of the error of ``predicted_rating`` against ``rating`` that can be added up further.
 

@@ -29,7 +29,7 @@ from matinee.operators.overlaps import IndexTile
 from matinee.operators.popularity import with_popular_fallback
 from matinee.operators.skew import lookup
 from matinee.operators.tiles import Columns, map_tiles
-from matinee.operators.votes import Votes
+from matinee.operators.votes import Shard, asked_pairs
 from matinee.runtime import TaskSizes
 
 SCORE_SCHEMA = "id long, feature long, score double"
@@ -71,7 +71,7 @@ def _estimates(asked: DataFrame, vectors: RatingVectors, k: int) -> DataFrame:
     hubs, min_common, between_users = vectors.hubs, vectors.min_common, vectors.side == "user"
 
     def estimate_tile(requests: pa.Table, lists: pa.Table) -> Iterator[Columns]:
-        return Votes(IndexTile(requests, lists, hubs, min_common), k, between_users).asked_pairs()
+        return asked_pairs(IndexTile(requests, lists, hubs, min_common), k, between_users)
 
     index = InvertedIndex.of(vectors, k)
     own = vectors.entries_of(asked.select("id").distinct())
@@ -93,8 +93,8 @@ def _candidates(users: DataFrame, vectors: RatingVectors, k: int, n: int, exclud
 
     def score_tile(requests: pa.Table, lists: pa.Table) -> Iterator[Columns]:
         competing = np.unique(lists["feature"].filter(lists["competes"]).to_numpy())
-        votes = Votes(IndexTile(requests, lists, hubs, min_common), k, between_users)
-        return votes.best_pairs(competing, n, exclude_seen)
+        shard = Shard(IndexTile(requests, lists, hubs, min_common), competing, k, between_users, exclude_seen)
+        return shard.best_features(n) if between_users else shard.best_queries(n)
 
     index = InvertedIndex.of(vectors, k)
     if between_users:

@@ -58,7 +58,7 @@ class IndexTile:
         self.hub_ratings = arrays.flat(lists["hub_ratings"]).reshape(len(self.members), len(hubs))[any_entry].T.copy()
 
         self.queries = self._queries(requests.sort_by([("id", "ascending"), ("feature", "ascending")]))
-        self._slots = np.empty(len(self.ids), dtype=np.int64)
+        self._slots, self._similarity = np.empty(len(self.ids), dtype=np.int64), np.empty(len(self.ids))
 
     def overlaps(self, query: Query) -> Overlaps:
         """The other members of the query's lists that share at least ``min_common`` features with it."""
@@ -81,13 +81,42 @@ class IndexTile:
         similarity = np.minimum(dots[kept] / (query.norm * self.norms[neighbors[kept]]), 1.0)
         return Overlaps(neighbors[kept], similarity, n_common[kept])
 
+    def nearest_first(self, query: Query) -> tuple[np.ndarray, np.ndarray]:
+        """All vectors of the tile that are similar to the query, if only through hubs, and their similarities."""
+        found = self.overlaps(query)
+        neighbors, similarity = found.neighbors, self._similarity
+        if self._meets_through_hubs(query):
+            similarity = self.hub_similarity(query, slice(None))
+            similarity[neighbors] = 1.0
+            neighbors = np.flatnonzero(similarity > 0)
+        similarity[found.neighbors] = found.similarity
+        neighbors = arrays.positions_of(np.sort(arrays.sort_keys(similarity[neighbors], neighbors)))
+        return neighbors, similarity[neighbors]
+
     def hub_similarity(self, query: Query, others: np.ndarray | slice) -> np.ndarray | float:
         """The similarity to ``others`` if they share nothing but hubs with the query, and less than it otherwise."""
-        if self.min_common > 1 or not query.hub_ratings.any():
+        if not self._meets_through_hubs(query):
             return 0.0
         dots = query.hub_ratings @ self.hub_ratings[:, others]
         return dots / (query.norm * self.norms[others]) * (self.ids[others] != query.id)
 
+    def holders(self, lists: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
+        """Who holds the features of ``lists``: for each rating, its place in ``lists``, its vector and its value.
+
+        The list of a hub is not complete, so its holders are found among the ``candidates``, who carry that rating.
+        """
+        hubs = self.hub_of[lists]
+        lengths = self.lengths[lists] * (hubs == ABSENT)
+        entries = arrays.ranges(self.starts[lists], lengths)
+        parts = [(arrays.owners(lengths), self.members[entries], self.ratings[entries])]
+        for place in np.flatnonzero(hubs != ABSENT):
+            given = self.hub_ratings[hubs[place], candidates]
+            parts.append((np.full(np.count_nonzero(given), place), candidates[given > 0], given[given > 0]))
+        return [np.concatenate(part) for part in zip(*parts)]
+
+    def _meets_through_hubs(self, query: Query) -> bool:
+        return self.min_common == 1 and query.hub_ratings.any()
+
     def _queries(self, requests: pa.Table) -> list[Query]:
         features, ratings, means = (requests[name].to_numpy() for name in ("feature", "rating", "mean_rating"))
         ids, owner = arrays.numbered(requests["id"].to_numpy())

@@ -21,7 +21,8 @@ def map_tiles(left: DataFrame, right: DataFrame, function: TileFunction, schema:
     """Call ``function`` on the rows of both tables that share a ``tile`` number, if ``left`` has any.
 
     Callers number their tiles so that each holds a bounded amount of data. Tiles are dealt to ``tasks`` tasks by
-    number, not by hash: they are few and heavy, so a hash collision would double the length of the stage.
+    number, not by hash: they are few and heavy, so a hash collision would double the length of the stage. A null
+    array arrives as an empty one.
     """
     output = StructType.fromDDL(schema)
     arrow_output = to_arrow_schema(output)
@@ -32,8 +33,10 @@ def map_tiles(left: DataFrame, right: DataFrame, function: TileFunction, schema:
         return pa.Table.from_batches(batches, arrow_output).combine_chunks()
 
     def by_tile(rows: DataFrame) -> GroupedData:
-        # Fresh column identities: Spark confuses the two sides of a cogroup if they stem from the same table.
-        renamed = rows.selectExpr(*(f"`{name}` AS `{name}`" for name in rows.columns))
+        # Null arrays are ten times slower to convert to Arrow than empty ones. The aliases give fresh column
+        # identities, without which Spark confuses the two sides of a cogroup that stem from the same table.
+        values = {name: f"coalesce({name}, array())" if "array" in kind else name for name, kind in rows.dtypes}
+        renamed = rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
         return renamed.repartitionById(min(tasks, MAX_TASKS), "tile").groupBy("tile")
 
     return by_tile(left).cogroup(by_tile(right)).applyInArrow(run, output)

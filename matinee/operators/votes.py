@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -11,129 +12,145 @@ from matinee.functions.scale import MAX_RATING, MIN_RATING
 from matinee.operators.overlaps import ABSENT, IndexTile, Query
 from matinee.operators.tiles import Columns
 
-# Queries that are scored together, unless their similarities would take more than so many elements.
+# A query whose neighbours hold less than this share of a shard's ratings visits just those. The others are scored
+# together by a matrix product, so many at a time unless their similarities would take too many elements.
+SPARSE_SHARE = 0.25
 QUERIES_AT_ONCE = 128
-MAX_SIMILARITIES = 1 << 22
+MAX_SIMILARITIES = 1 << 23
 # A score below the scale, for pairs that must not be listed.
 EXCLUDED = 0.0
 
+# For each feature, the sum of the weighted votes and the sum of their weights.
+Tally = tuple[np.ndarray, np.ndarray]
 
-class Votes:
-    """Estimates for the queries of a ``tile`` from the ``k`` most similar holders of each feature."""
-
-    def __init__(self, tile: IndexTile, k: int, between_users: bool):
-        self.tile, self.k, self.between_users = tile, k, between_users
-        self.baselines = tile.mean_ratings * between_users
-
-    def asked_pairs(self) -> Iterator[Columns]:
-        """The estimates that each query asks for, at a cost that follows the lengths of just those lists."""
-        tile, similarity = self.tile, np.zeros(len(self.tile.ids))
-        for query in tile.queries:
-            found = tile.overlaps(query)
-            similarity[found.neighbors] = found.similarity
-            scores = self._estimates(query, query.asked, found.neighbors, similarity)
-            similarity[found.neighbors] = 0
-            yield {"id": np.full(len(scores), query.id), "feature": tile.features[query.asked], "score": scores}
-
-    def best_pairs(self, features: np.ndarray, n: int, exclude_seen: bool) -> Iterator[Columns]:
-        """Each user's ``n`` best estimates among the queries and the ascending ``features``."""
-        ids = np.array([query.id for query in self.tile.queries])
-        chunks = self._score_chunks(arrays.positions_in(self.tile.features, features), exclude_seen)
-        if self.between_users:
-            for queries, scores in chunks:
-                columns = arrays.best(scores.T, np.arange(len(features)), n)
-                yield _listed(ids[queries, None], features[columns], np.take_along_axis(scores.T, columns, 1))
-            return
-        # Here users are the features, and each keeps their best movies so far while the chunks go by.
-        leading, leaders = np.empty((len(features), 0)), np.empty((len(features), 0), dtype=np.int64)
-        for queries, scores in chunks:
-            leaders = np.hstack([leaders, np.broadcast_to(np.arange(len(ids))[queries], scores.shape)])
-            leading = np.hstack([leading, scores])
-            kept = arrays.best(leading, leaders, n)
-            leading, leaders = np.take_along_axis(leading, kept, 1), np.take_along_axis(leaders, kept, 1)
-        yield _listed(ids[leaders], features[:, None], leading)
-
-    def _estimates(self, query: Query, lists: np.ndarray, neighbors: np.ndarray, similarity: np.ndarray) -> np.ndarray:
-        """One query's estimates on a few ``lists``, given its ``similarity`` to the ``neighbors`` that it overlaps."""
-        tile = self.tile
-        lengths = tile.lengths[lists] * (tile.hub_of[lists] == ABSENT)
-        entries = arrays.ranges(tile.starts[lists], lengths)
-        pair, voters, ratings = arrays.owners(lengths), tile.members[entries], tile.ratings[entries]
-        starts = arrays.starts_of(lengths)
-        # Whoever can vote on a hub is among the neighbours, and carries that rating with them.
-        for place in np.flatnonzero(tile.hub_of[lists] != ABSENT):
-            given = tile.hub_ratings[tile.hub_of[lists[place]], neighbors]
-            starts[place], lengths[place] = len(voters), np.count_nonzero(given)
-            pair = np.append(pair, np.full(lengths[place], place))
-            voters, ratings = np.append(voters, neighbors[given > 0]), np.append(ratings, given[given > 0])
 
+def asked_pairs(tile: IndexTile, k: int, between_users: bool) -> Iterator[Columns]:
+    """The estimates that each query asks for, at a cost that follows the lengths of just those lists."""
+    similarity = np.zeros(len(tile.ids))
+    for query in tile.queries:
+        found = tile.overlaps(query)
+        pair, voters, ratings = tile.holders(query.asked, found.neighbors)
+        similarity[found.neighbors] = found.similarity
         weights = np.maximum(similarity[voters], tile.hub_similarity(query, voters))
-        for place in np.flatnonzero(np.bincount(pair, weights > 0) > self.k):
-            run = slice(starts[place], starts[place] + lengths[place])
-            keys = arrays.sort_keys(weights[run], voters[run])
-            weights[run] *= keys < np.partition(keys, self.k)[self.k]
-        votes = np.bincount(pair, weights * (ratings - self.baselines[voters]), len(lists))
-        return self._estimate(votes, np.bincount(pair, weights, len(lists)), query.mean_rating)
-
-    def _score_chunks(self, lists: np.ndarray, exclude_seen: bool) -> Iterator[tuple[slice, np.ndarray]]:
-        """Runs of the queries (across), with their estimates on all of ``lists`` (down) as one sparse product."""
-        tile = self.tile
-        width = max(1, min(QUERIES_AT_ONCE, MAX_SIMILARITIES // max(len(tile.ids), len(lists), 1)))
-        is_hub = tile.hub_of[lists] != ABSENT
-        row_of = arrays.positions_in(lists, np.arange(len(tile.lengths)))
-        batches = []
-        for rows, entries in arrays.equal_lengths(tile.starts[lists], tile.lengths[lists] * ~is_hub, width // 2 + 1):
-            voters = tile.members[entries]
-            votes_and_ones = np.stack([tile.ratings[entries] - self.baselines[voters], np.ones(voters.shape)], axis=1)
-            batches.append((rows, voters, votes_and_ones))
-
-        for chunk in arrays.chunks(len(tile.queries), width):
-            queries = tile.queries[chunk]
-            similarity, places, on_hubs = self._similarities(queries, lists[is_hub])
-            sums = np.zeros((len(lists), 2, len(queries)))
-            for rows, voters, votes_and_ones in batches:
-                weights = similarity.take(voters, axis=0)
-                if voters.shape[1] > self.k:
-                    self._keep_nearest(weights, places.take(voters, axis=0))
-                sums[rows] = votes_and_ones @ weights
-            scores = self._estimate(sums[:, 0], sums[:, 1], np.array([query.mean_rating for query in queries]))
-            scores[is_hub] = on_hubs
-            for column, query in enumerate(queries if exclude_seen else ()):
-                rated = row_of[query.lists]
-                scores[rated[rated != ABSENT], column] = EXCLUDED
-            yield chunk, scores
-
-    def _similarities(self, queries: Sequence[Query], hub_lists: np.ndarray) -> list[np.ndarray]:
-        """For each query (across): its similarity to every vector, their places by it, and its estimates on hubs."""
-        tile, n_vectors = self.tile, len(self.tile.ids)
-        similarities, on_hubs = np.empty((len(queries), n_vectors)), np.empty((len(queries), len(hub_lists)))
-        places = np.full(similarities.shape, n_vectors, dtype=np.uint16 if n_vectors < 2**16 else np.uint32)
-        for query, similarity, place, on_hub in zip(queries, similarities, places, on_hubs):
-            found = tile.overlaps(query)
-            similarity[:] = tile.hub_similarity(query, slice(None))
-            similarity[found.neighbors] = found.similarity
-            similar = np.flatnonzero(similarity > 0)
-            nearest_first = np.sort(arrays.sort_keys(similarity[similar], similar)) & (2**arrays.POSITION_BITS - 1)
-            place[nearest_first] = np.arange(len(similar))
-            if len(hub_lists):
-                on_hub[:] = self._estimates(query, hub_lists, found.neighbors, similarity)
-        return [np.ascontiguousarray(matrix.T) for matrix in (similarities, places, on_hubs)]
-
-    def _keep_nearest(self, weights: np.ndarray, places: np.ndarray) -> None:
-        """In an array of lists by voters by queries, set all but the weights of the ``k`` first ``places`` to 0."""
-        last = len(self.tile.ids)
-        crowded = (places < last).sum(axis=1, dtype=places.dtype) > self.k
-        if crowded.any():
-            cut = np.full(crowded.shape, last, dtype=places.dtype)
-            cut[crowded] = np.sort(places.transpose(0, 2, 1)[crowded])[:, self.k]
-            weights *= places < cut[:, None]
-
-    def _estimate(self, votes: np.ndarray, weight: np.ndarray, mean: np.ndarray | float) -> np.ndarray:
-        with np.errstate(invalid="ignore"):
-            estimate = votes / weight + self.between_users * mean
-        return np.where(weight > 0, estimate, mean).clip(MIN_RATING, MAX_RATING)
-
-
-def _listed(ids: np.ndarray, features: np.ndarray, scores: np.ndarray) -> Columns:
-    ids, features, allowed = np.broadcast_arrays(ids, features, scores != EXCLUDED)
-    return {"id": ids[allowed], "feature": features[allowed], "score": scores[allowed]}
+        similarity[found.neighbors] = 0
+
+        heard = np.flatnonzero(weights)
+        heard = heard[np.argsort(arrays.sort_keys(weights[heard], voters[heard]))]
+        heard = heard[arrays.first_of_groups(pair[heard], k)]
+        votes = ratings[heard] - between_users * tile.mean_ratings[voters[heard]]
+        tally = _tally(pair[heard], weights[heard], votes, len(query.asked))
+        scores = _estimates(tally, query, between_users)
+        yield {"id": np.full(len(scores), query.id), "feature": tile.features[query.asked], "score": scores}
+
+
+class Shard:
+    """The ascending ``features`` of a tile on which all its queries are scored."""
+
+    def __init__(self, tile: IndexTile, features: np.ndarray, k: int, between_users: bool, exclude_seen: bool):
+        self.tile, self.features, self.k = tile, features, k
+        self.between_users, self.exclude_seen = between_users, exclude_seen
+        lists = arrays.positions_in(tile.features, features)
+        self.column_of = arrays.positions_in(lists, np.arange(len(tile.lengths)))
+        columns, voters, ratings = tile.holders(lists, np.arange(len(tile.ids)))
+        by_voter = np.argsort(voters, kind="stable")
+        self.columns, self.voters = columns[by_voter], voters[by_voter]
+        self.votes = ratings[by_voter] - between_users * tile.mean_ratings[self.voters]
+        self.n_votes = np.bincount(voters, minlength=len(tile.ids))
+        self.first_vote = arrays.starts_of(self.n_votes)
+        self.width = max(1, min(QUERIES_AT_ONCE, MAX_SIMILARITIES // max(len(tile.ids), len(features), 1)))
+
+    def best_features(self, n: int) -> Iterator[Columns]:
+        """Each query's ``n`` best features."""
+        for query, scores in self._scores():
+            best, _ = arrays.best_of_columns(scores[:, None], n, np.array([EXCLUDED]))
+            yield {"id": np.full(len(best), query.id), "feature": self.features[best], "score": scores[best]}
+
+    def best_queries(self, n: int) -> Iterator[Columns]:
+        """Each feature's ``n`` best queries. A score is kept only while it beats the feature's ``n``-th so far."""
+        ids = np.array([query.id for query in self.tile.queries])
+        to_beat = np.zeros(len(self.features), dtype=np.int64)
+        kept, n_kept = [], 0
+
+        def leaders() -> list[np.ndarray]:
+            columns, keys, scores = map(np.concatenate, zip(*kept))
+            order = np.argsort(keys)
+            order = order[arrays.first_of_groups(columns[order], n)]
+            lengths = np.bincount(columns[order], minlength=len(to_beat))
+            to_beat[lengths == n] = keys[order[np.cumsum(lengths)[lengths == n] - 1]]
+            return [columns[order], keys[order], scores[order]]
+
+        for query, scores in self._scores():
+            keys = arrays.sort_keys(scores, np.searchsorted(ids, query.id))
+            better = np.flatnonzero(keys < to_beat)
+            kept.append([better, keys[better], scores[better]])
+            n_kept += len(better)
+            if n_kept > 2 * n * len(self.features):
+                kept, n_kept = [leaders()], 0
+        columns, keys, scores = leaders()
+        yield {"id": ids[arrays.positions_of(keys)], "feature": self.features[columns], "score": scores}
+
+    def _scores(self) -> Iterator[tuple[Query, np.ndarray]]:
+        for query, tally in self._tallies():
+            scores = _estimates(tally, query, self.between_users)
+            if self.exclude_seen:
+                rated = self.column_of[query.lists]
+                scores[rated[rated != ABSENT]] = EXCLUDED
+            yield query, scores
+
+    def _tallies(self) -> Iterator[tuple[Query, Tally]]:
+        waiting = []
+        for query in self.tile.queries:
+            neighbors, similarity = self.tile.nearest_first(query)
+            if self.n_votes[neighbors].sum() <= SPARSE_SHARE * len(self.votes):
+                yield query, self._tally_one(neighbors, similarity)
+            else:
+                waiting.append((query, neighbors, similarity))
+            if len(waiting) == self.width or (waiting and query is self.tile.queries[-1]):
+                queries, *neighborhoods = zip(*waiting)
+                yield from zip(queries, self._tally_many(*neighborhoods))
+                waiting = []
+
+    def _tally_one(self, neighbors: np.ndarray, similarity: np.ndarray) -> Tally:
+        """Go through the votes of one query's ``neighbors``, nearest first, and hear the first ``k`` per feature."""
+        entries = arrays.ranges(self.first_vote[neighbors], self.n_votes[neighbors])
+        columns, weights = self.columns[entries], np.repeat(similarity, self.n_votes[neighbors])
+        crowded = np.flatnonzero((np.bincount(columns) > self.k)[columns])
+        weights[np.delete(crowded, arrays.first_of_groups(columns[crowded], self.k))] = 0
+        return _tally(columns, weights, self.votes[entries], len(self.features))
+
+    def _tally_many(self, neighbors: Sequence[np.ndarray], similarities: Sequence[np.ndarray]) -> np.ndarray:
+        """Go through all votes, feature by feature, and weigh them for several queries at once."""
+        similarity, last = np.zeros((len(self.tile.ids), len(neighbors))), max(map(len, neighbors))
+        places = np.full(similarity.shape, last, dtype=np.uint16 if last < 2**16 else np.uint32)
+        for query, (nearest_first, values) in enumerate(zip(neighbors, similarities)):
+            similarity[nearest_first, query], places[nearest_first, query] = values, np.arange(len(values))
+
+        sums = np.zeros((len(self.features), 2, len(neighbors)))
+        for columns, voters, votes_and_ones in self._by_feature:
+            weights = similarity.take(voters, axis=0)
+            if voters.shape[1] > self.k:
+                own_places = places.take(voters, axis=0)
+                first_unheard = np.sort(own_places.transpose(0, 2, 1).copy())[:, :, self.k].copy()
+                weights *= own_places < first_unheard[:, None]
+            sums[columns] = votes_and_ones @ weights
+        return np.ascontiguousarray(sums.T)
+
+    @cached_property
+    def _by_feature(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of features with equally many voters: their columns, voters, and votes above a row of ones."""
+        order, lengths, batches = np.argsort(self.columns, kind="stable"), np.bincount(self.columns), []
+        for columns, entries in arrays.equal_lengths(arrays.starts_of(lengths), lengths, self.width):
+            votes = self.votes[order[entries]]
+            batches.append((columns, self.voters[order[entries]], np.stack([votes, np.ones_like(votes)], axis=1)))
+        return batches
+
+
+def _tally(columns: np.ndarray, weights: np.ndarray, votes: np.ndarray, n_columns: int) -> Tally:
+    return np.bincount(columns, weights * votes, n_columns), np.bincount(columns, weights, n_columns)
+
+
+def _estimates(tally: Tally, query: Query, between_users: bool) -> np.ndarray:
+    votes, weight = tally
+    with np.errstate(invalid="ignore"):
+        estimates = votes / weight + between_users * query.mean_rating
+    return np.where(weight > 0, estimates, query.mean_rating).clip(MIN_RATING, MAX_RATING)

@@ -16,7 +16,7 @@ from matinee.sources.tables import read_table
 
 def eval_rating(spark: SparkSession, folder: str) -> DataFrame:
     """The stored factor model's rating error, overall and separately for each cold-start fallback."""
-    return metrics.rating_error_by_source(stored_factor_model(spark, folder).with_predictions(recent(spark, folder)))
+    return metrics.rating_error_by_source(predicted_ratings(stored_factor_model(spark, folder), recent(spark, folder)))
 
 
 def eval_rating_by_segment(spark: SparkSession, folder: str) -> DataFrame:

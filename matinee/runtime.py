@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative fits leave a checkpoint behind at every step.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep state for every user, movie and request, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{STATE_STORES}.RocksDBStateStoreProvider",
     # A training run repeats a few hundred distinct stages, which should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every column expression makes building a plan five times slower.
@@ -35,6 +38,7 @@ LOCAL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.buffer.pageSize": "4m",
+    "spark.sql.streaming.stateStore.providerClass": f"{STATE_STORES}.HDFSBackedStateStoreProvider",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",

@@ -11,6 +11,7 @@ from matinee.models import FactorModel, Recommender
 from matinee.operators.metrics import error_measures, error_sums
 from matinee.operators.popularity import popular_lists
 from matinee.operators.skew import lookup
+from matinee.plans.evaluation import predicted_ratings
 from matinee.runtime import in_parallel, materialize
 from matinee.sources.versions import Table
 from matinee.streaming.job import StreamJob
@@ -76,7 +77,7 @@ class ErrorMonitor(StreamJob):
         return dated_ratings(stream, "day_start", DAY_SECONDS)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.errors.apply(error_sums(self.model.with_predictions(rows), *self.errors.key), batch)
+        self.errors.apply(error_sums(predicted_ratings(self.model, rows, "day_start"), *self.errors.key), batch)
 
     def result(self) -> DataFrame:
         n_predictions, *errors = error_measures()
