@@ -28,7 +28,7 @@ from matinee.runtime import TaskSizes, counted, materialize, measured, task_coun
 
 MAX_HUBS = 16
 # A feature is a hub if its list alone makes this share of the pairs that all ordinary lists make.
-HUB_SHARE = 1 / 12
+HUB_SHARE = 1 / 8
 # Shares of a vector's length that agree to this many parts differ by rounding only.
 SHARE_UNITS = 1e13
 # A task that holds every list anyway may compute this many times more products than a tile has entries.

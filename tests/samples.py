@@ -58,11 +58,12 @@ def ratings() -> pa.Table:
         (USERS[user], ITEMS[item], float(np.clip(np.rint(liking[user, item]), 1, 5)), int(random.integers(4_000_000)))
         for user, item in np.argwhere(random.random(chance.shape) < chance)
     ]
-    fans_of_hits_only = [(2000 + fan, BLOCKBUSTER, 1.0 + fan % 5, fan) for fan in range(12)]
-    fans_of_hits_only += [(2000 + fan, SECOND_HIT, 5.0 - fan % 2, fan) for fan in range(8, 16)]
+    fans_of_hits_only = [(2000 + fan, BLOCKBUSTER, 1.0 + fan % 5, fan) for fan in range(40)]
+    fans_of_hits_only += [(2000 + fan, SECOND_HIT, 5.0 - fan % 2, fan) for fan in range(25, 50)]
     repeats = [*rows[:30], *((user, item, 2.5, None) for user, item, *_ in rows[40:60])]
     repeats += [(USERS[9], BLOCKBUSTER, 5.0, 17)] * 60
     unusual = [(LONER, LONERS_MOVIE, 2.0, 0), *((STEADY_USER, item, 3.0, -5) for item in ITEMS[:4])]
+    unusual += [(HEAVY_USER, 4000 + rarity, 1.0 + rarity % 5, rarity) for rarity in range(25)]
     invalid = [(None, 2, 4.0, 1), (3, None, 4.0, 1), (NEWCOMER, 2, None, 1)]
     invalid += [(3, 4, rating, 1) for rating in (0.5, 6.0, -1.0, float("nan"), float("inf"))]
     return rating_table(rows + fans_of_hits_only + repeats + unusual + invalid)

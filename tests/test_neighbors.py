@@ -14,10 +14,10 @@ from tests.samples import frame, rating_frame
 
 LAYOUTS = {
     "one tile": {},
-    "one hub": {"list_piece": 80},
+    "one hub": {"list_piece": 97},
     "many hubs": {"list_piece": 8},
     "shards": {"list_piece": 60, "tile_entries": 2000},
-    "oversized": {"list_piece": 80, "tile_entries": 120, "hot_key_rows": 60, "broadcast_rows": 0},
+    "oversized": {"list_piece": 97, "tile_entries": 120, "hot_key_rows": 60, "broadcast_rows": 0},
 }
 THREE_FRIENDS = [(1, 1, 5.0), (1, 2, 4.0), (1, 3, 3.0), (2, 1, 4.0), (2, 2, 5.0), (2, 4, 2.0)]
 THREE_FRIENDS += [(3, 2, 3.0), (3, 3, 5.0), (3, 4, 4.0)]
@@ -96,6 +96,14 @@ def test_predictions_and_lists(spark, matrix, dense, task_sizes, side, layout, m
     assert_rows(model.recommend(asked, 7, exclude_seen).drop("source"), wanted)
 
 
+def test_users_who_share_only_a_blockbuster(spark, task_sizes):
+    task_sizes(list_piece=8)
+    fans = RatingMatrix.of(spark.range(30_000).selectExpr("id AS user_id", "1 AS item_id", "1 + id % 5 AS rating"))
+    assert similar_pairs(fans, "user", min_common=2).isEmpty()
+    times_listed = nearest_neighbors(fans, "user", k=2).groupBy("neighbor_id", "similarity").count()
+    assert_rows(times_listed, [(0, 1.0, 29_999), (1, 1.0, 29_999), (2, 1.0, 2)])
+
+
 @pytest.mark.parametrize(
     ("method", "scores"),
     [("user_based", [2.983964, 3.396825, 4.684593]), ("item_based", [3.475639, 3.381716, 3.625197])],
