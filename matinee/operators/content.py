@@ -13,10 +13,10 @@ from matinee.operators.factor_search import best_products
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.popularity import top_rated
 from matinee.operators.ratings import valid_ratings
-from matinee.operators.retrieval import ranked, scan, search, with_floor
+from matinee.operators.retrieval import ranked, scan, scan_is_cheap, search, with_floor
 from matinee.operators.skew import lookup
 from matinee.operators.text import TextIndex, term_sums
-from matinee.runtime import TaskSizes, counted, in_parallel, materialize
+from matinee.runtime import counted, in_parallel, materialize
 
 # The first pass goes through a movie's heaviest terms until what is left of its unit vector is shorter than this.
 FIRST_PASS_LENGTH = 0.85
@@ -26,14 +26,13 @@ def similar_items(index: TextIndex, n: int = 10, items: DataFrame | None = None)
     """Exactly the ``n`` most similar other movies of every movie, or of the catalogued ``items``.
 
     Returns ``query_item_id``, ``rank``, ``item_id`` and ``similarity``; movies with similarity 0 fill short lists.
-    A catalogue that fits one tile is scanned, and a larger one is searched term by term.
     """
     require_positive(n=n)
     queries, n_queries = index.vectors, index.n_movies
     if items is not None:
         queries, n_queries = counted(queries.join(items.select("item_id").distinct(), "item_id", "left_semi"))
     queries = queries.withColumnRenamed("item_id", "query_id")
-    if index.n_movies <= TaskSizes.of(queries.sparkSession).tile_side:
+    if scan_is_cheap(queries.sparkSession, n_queries, index.n_movies):
         return _as_similar(ranked(_others(scan(queries, n_queries, index.vectors, index.n_movies, n + 1)), n))
 
     matches, floors = _search_by_terms(queries, index, n, optimism=1.0)
@@ -65,7 +64,8 @@ def with_details(lists: DataFrame, movies: DataFrame) -> DataFrame:
     stand_ins = {"title": F.format_string("Movie_%d", "item_id"), "genres": F.lit("")}
     details = [F.col(name) if name in movies.columns else value.alias(name) for name, value in stand_ins.items()]
     stored, n_rows = counted(lists)
-    return lookup(stored, movies.select("item_id", *details), "item_id", busiest=n_rows).select(*lists.columns, *stand_ins)
+    detailed = lookup(stored, movies.select("item_id", *details), "item_id", busiest=n_rows)
+    return detailed.select(*lists.columns, *stand_ins)
 
 
 def pair_similarity(pairs: DataFrame, index: TextIndex, left: str, right: str, busiest: int | None = None) -> DataFrame:

@@ -9,18 +9,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import arrays
+from matinee.functions.hashing import bucket_of
 from matinee.functions.scale import clipped
 from matinee.functions.vectors import dot, is_vector
 from matinee.operators.factor_search import best_products
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.popularity import with_popular_fallback
+from matinee.operators.products import cells_per_block
 from matinee.operators.skew import lookup
+from matinee.operators.tiles import Columns, map_tiles
+from matinee.runtime import task_count
 
 
 def usable_vectors(vectors: DataFrame, n_factors: int) -> DataFrame:
@@ -77,28 +82,30 @@ def fold_in(matrix: RatingMatrix, item_factors: DataFrame, n_factors: int) -> Da
     """Vectors for the users of ``matrix`` from fixed movie vectors, as a truncated SVD would project them.
 
     ``factors`` sums each rated movie's vector times the user's deviation from their ``mean_rating``, over the
-    ``n_movies`` that have a vector. Vectors are added up within each task before they are shuffled.
+    ``n_movies`` that have a vector. A movie's vector is sent once to each block of users that needs it. The cells of
+    a very busy user are spread over several blocks, whose partial sums are added up afterwards.
     """
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            users, row = arrays.numbered(batch["user_id"].to_numpy())
-            order, counts = np.argsort(row, kind="stable"), np.bincount(row)
-            weights, vectors = batch["centered"].to_numpy()[order], arrays.as_matrix(batch["factors"])
-            sums = arrays.SparseRows(counts, order, weights, n_factors) @ vectors
-            yield pa.record_batch({"user_id": users, "n_movies": counts, "factors": arrays.vector_column(sums)})
-
-    cells = matrix.centered().select("user_id", "item_id", "centered")
-    sums = (
-        lookup(cells, item_factors, "item_id", busiest=matrix.longest("item"))
-        .sortWithinPartitions("user_id")
-        .mapInArrow(partial_sums, "user_id long, n_movies long, factors array<double>")
-        .groupBy("user_id")
-        .agg(
-            F.sum("n_movies").alias("n_movies"),
-            vector_to_array(Summarizer.sum(array_to_vector(F.col("factors")))).alias("factors"),
-        )
+    spark = item_factors.sparkSession
+    block_cells = cells_per_block(spark, 2 * n_factors)
+    n_blocks, longest_row = task_count(spark, matrix.n_cells, block_cells), block_cells // 4
+
+    def sum_block(cells: pa.Table, vectors: pa.Table) -> Iterator[Columns]:
+        cells = cells.filter(pc.is_in(cells["item_id"], vectors["item_id"].combine_chunks())).sort_by("user_id")
+        users, n_movies = np.unique(cells["user_id"].to_numpy(), return_counts=True)
+        columns = arrays.positions_in(vectors["item_id"].to_numpy(), cells["item_id"].to_numpy())
+        deviations = arrays.SparseRows(n_movies, columns, cells["centered"].to_numpy(), n_factors)
+        factors = deviations @ arrays.as_matrix(vectors["factors"])
+        yield {"user_id": users, "n_movies": n_movies, "factors": arrays.vector_column(factors)}
+
+    piece = bucket_of(F.ceil(F.col("length") / longest_row), "item_id")
+    cells = matrix.attach(matrix.centered(), "user", length="n_cells").select(
+        bucket_of(n_blocks, "user_id", piece).alias("tile"), "user_id", "item_id", "centered"
     )
+    vectors = cells.select("tile", "item_id").distinct().join(item_factors.select("item_id", "factors"), "item_id")
+    sums = map_tiles(cells, vectors, sum_block, "user_id long, n_movies long, factors array<double>", n_blocks)
+    if matrix.longest("user") > longest_row:
+        total = vector_to_array(Summarizer.sum(array_to_vector(F.col("factors"))))
+        sums = sums.groupBy("user_id").agg(F.sum("n_movies").alias("n_movies"), total.alias("factors"))
     return matrix.users.join(sums, "user_id", "left").select(
         "user_id",
         "mean_rating",

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from matinee.arguments import require_share
 from matinee.functions import arrays
 from matinee.functions.vectors import norm, scaled
-from matinee.operators.retrieval import ranked, scan, search, with_floor
+from matinee.operators.retrieval import ranked, scan, scan_is_cheap, search, with_floor
 from matinee.operators.skew import lookup
 from matinee.runtime import TaskSizes, counted, in_parallel, materialize, measured
 
@@ -63,7 +63,7 @@ def best_products(
     side = TaskSizes.of(spark).tile_side
     head_size = max(n, side // 4 if exact else side // 32)
     (queries, n_queries), n_items = in_parallel(spark, [partial(counted, queries), items.count])
-    if n_items <= (max(n, side) if exact else head_size):
+    if n_items <= head_size or (exact and scan_is_cheap(spark, n_queries, n_items)):
         return ranked(scan(queries, n_queries, items, n_items, n, skips), n)
 
     by_length = items.withColumn("length", norm("vector"))

@@ -85,9 +85,12 @@ def nonnegative_factors(
         factors = np.maximum(block.factors @ rotation, 0)
         return factors, factors
 
+    def start_users(block: Block, gram: np.ndarray) -> tuple[np.ndarray, None]:
+        return _descend(np.maximum(block.factors @ rotation, 0), block.product, gram), None
+
     def iterations() -> Iterator[tuple[float, tuple[Factors, Factors]]]:
         items = blocked.multiply("item", space.users, start_items, space.items)
-        users = blocked.multiply("user", items, partial(_improve_users, gram=items.gram, rotation=rotation), space.users)
+        users = blocked.multiply("user", items, partial(start_users, gram=items.gram), space.users)
         while True:
             # Every user's vector is scaled optimally, which makes this the explained sum of squares.
             yield np.vdot(users.gram, items.gram), (users, items)
@@ -178,9 +181,8 @@ def _dominant_signs(space: _Subspace, rank: int) -> np.ndarray:
     return np.where(positive >= negative, 1.0, -1.0)
 
 
-def _improve_users(block: Block, gram: np.ndarray, rotation: np.ndarray | None = None) -> tuple[np.ndarray, None]:
-    start = block.factors if rotation is None else np.maximum(block.factors @ rotation, 0)
-    return _descend(start, block.product, gram), None
+def _improve_users(block: Block, gram: np.ndarray) -> tuple[np.ndarray, None]:
+    return _descend(block.factors, block.product, gram), None
 
 
 def _improve_items(block: Block, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,8 +23,8 @@ SWITCH_AT = 10
 
 def rank_candidates(candidates: DataFrame, depth: int) -> DataFrame:
     """Member lists of at most ``depth`` entries from scored rows in any order, without copies and non-finite scores."""
-    distinct = candidates.where(is_finite(F.col("score"))).select("model_name", "user_id", "item_id", "score").distinct()
-    return top_n(distinct, ["model_name", "user_id"], [F.desc("score"), "item_id"], depth)
+    finite = candidates.where(is_finite(F.col("score"))).select("model_name", "user_id", "item_id", "score")
+    return top_n(finite.distinct(), ["model_name", "user_id"], [F.desc("score"), "item_id"], depth)
 
 
 def member_scores(lists: DataFrame, members: Sequence[str], depth: int) -> DataFrame:

@@ -154,12 +154,19 @@ class InvertedIndex:
         """The most list entries that one vector may ask of a task."""
         return self._sizes.tile_entries // 2
 
-    def blocks(self, requests: DataFrame) -> Blocks:
+    @property
+    def fits(self) -> Column:
+        """For a row with ``feature`` and ``degree``, whether a task can be sent that list."""
+        return self.length <= self.max_reach
+
+    def blocks(self, requests: DataFrame, vectors_per_block: int | None = None) -> Blocks:
         """Divide rows with ``id``, ``feature`` and ``degree`` by ``id``, so that the lists of a block fit a task."""
+        spark = requests.sparkSession
         is_wide = F.col("reach") > self.max_reach
         reach, totals = measured(
             requests.groupBy("id").agg(F.sum(self.length + 1).alias("reach")),
             work=F.coalesce(F.sum(F.when(~is_wide, F.col("reach"))), F.lit(0)),
+            n_vectors=F.count("*"),
             n_wide=F.count_if(is_wide),
         )
         wide = reach.where(is_wide).select("id") if totals["n_wide"] else None
@@ -167,7 +174,9 @@ class InvertedIndex:
 
         capacity, n_entries = self._sizes.tile_entries, self.vectors.matrix.n_cells
         factor = WHOLE_INDEX_FACTOR if n_entries <= capacity else 1
-        count = task_count(requests.sparkSession, totals["work"], capacity * factor, 1 / (16 * factor))
+        count = task_count(spark, totals["work"], capacity * factor, smallest_share=1 / (16 * factor))
+        if vectors_per_block is not None:
+            count = max(count, task_count(spark, totals["n_vectors"], vectors_per_block))
         whole_index = n_entries <= min(capacity, 2 * totals["work"] / count)
         return Blocks(narrow.withColumn("tile", bucket_of(count, "id")), count, wide, whole_index)
 

@@ -68,10 +68,8 @@ def rating_error_by_segment(predictions: DataFrame, viewers: DataFrame) -> DataF
         "occupation": F.lower(F.trim("occupation")),
         "age": (F.floor(F.col("age") / 10) * 10).cast("string"),
     }
-    segments = [
-        F.struct(F.lit(name).alias("dimension"), F.coalesce(F.nullif(value, F.lit("")), F.lit("unknown")).alias("segment"))
-        for name, value in values.items()
-    ]
+    known = {name: F.when(value != "", value).otherwise("unknown") for name, value in values.items()}
+    segments = [F.struct(F.lit(name).alias("dimension"), value.alias("segment")) for name, value in known.items()]
     return (
         error_sums(predictions, "user_id")
         .join(viewers, "user_id", "left")
@@ -91,7 +89,8 @@ def ranking_quality(lists: DataFrame, relevant: DataFrame, k_values: Sequence[in
 
     Precision divides by ``k`` even for a shorter list. Without such users the means are 0. ``n_hits`` is a total.
     """
-    hits = [F.struct(F.lit(k).alias("k"), F.count_if(F.col("hit") & (F.col("rank") <= k)).alias("hits")) for k in k_values]
+    hits = {k: F.count_if(F.col("hit") & (F.col("rank") <= k)) for k in k_values}
+    cuts = [F.struct(F.lit(k).alias("k"), count.alias("hits")) for k, count in hits.items()]
     n_relevant = relevant.groupBy("user_id").agg(F.count("*").alias("n_relevant"))
     per_user = {
         "precision": F.when(F.col("n_relevant").isNotNull(), F.col("hits") / F.col("k")),
@@ -102,7 +101,7 @@ def ranking_quality(lists: DataFrame, relevant: DataFrame, k_values: Sequence[in
         lists.where(F.col("rank") <= max(k_values))
         .join(relevant.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
         .groupBy("model_name", "user_id")
-        .agg(F.array(*hits).alias("cuts"))
+        .agg(F.array(*cuts).alias("cuts"))
         .join(n_relevant, "user_id", "left")
         .select("model_name", "n_relevant", F.inline("cuts"))
         .groupBy("model_name", "k")

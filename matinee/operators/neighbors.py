@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from matinee.functions.hashing import bucket_of, each_of
 from matinee.functions.ranking import best_first, top_n
 from matinee.functions.scale import clipped
-from matinee.operators.inverted_index import InvertedIndex, RatingVectors, joined_similarities
+from matinee.operators.inverted_index import Blocks, InvertedIndex, RatingVectors, joined_similarities
 from matinee.operators.matrix import OTHER_SIDE
 from matinee.operators.overlaps import IndexTile
 from matinee.operators.popularity import with_popular_fallback
@@ -88,7 +88,7 @@ def _candidates(users: DataFrame, vectors: RatingVectors, k: int, n: int, exclud
 
     A tile scores one block of vectors on one shard of the features, and returns only each user's winners.
     """
-    spark, matrix = users.sparkSession, vectors.matrix
+    sizes, matrix = TaskSizes.of(users.sparkSession), vectors.matrix
     hubs, min_common, between_users = vectors.hubs, vectors.min_common, vectors.side == "user"
 
     def score_tile(requests: pa.Table, lists: pa.Table) -> Iterator[Columns]:
@@ -96,42 +96,43 @@ def _candidates(users: DataFrame, vectors: RatingVectors, k: int, n: int, exclud
         shard = Shard(IndexTile(requests, lists, hubs, min_common), competing, k, between_users, exclude_seen)
         return shard.best_features(n) if between_users else shard.best_queries(n)
 
-    index = InvertedIndex.of(vectors, k)
     if between_users:
         ids, features, n_entries = users.toDF("id"), vectors.features, matrix.n_cells
     else:
         ids, features = None, vectors.features.join(users.toDF("feature"), "feature", "left_semi")
-        n_entries = matrix.n_cells if matrix.n_cells <= 2 * index.max_reach else matrix.cells_of(users).count()
-    blocks = index.blocks(vectors.entries_of(ids))
-    n_shards = max(1, math.ceil(n_entries / TaskSizes.of(spark).tile_entries))
+        n_entries = matrix.n_cells if matrix.n_cells <= sizes.tile_entries else matrix.cells_of(users).count()
+    index = InvertedIndex.of(vectors, k)
+    blocks = index.blocks(vectors.entries_of(ids), vectors_per_block=sizes.tile_side // 2)
+    n_shards = max(1, math.ceil(n_entries / sizes.tile_entries))
+    scores = map_tiles(*_tiles(index, blocks, features, n_shards), score_tile, SCORE_SCHEMA, blocks.count * n_shards)
+    for owners, pairs in _oversized_pairs(index, blocks, features):
+        unseen = pairs.join(vectors.entries, ["id", "feature"], "left_anti") if exclude_seen else pairs
+        scores = scores.unionByName(_joined_estimates(unseen, owners, vectors, k))
+    return scores
+
 
-    fits = index.length <= index.max_reach
-    shards = features.where(fits).select("feature", bucket_of(n_shards, "feature").alias("own_shard"))
+def _tiles(index: InvertedIndex, blocks: Blocks, features: DataFrame, n_shards: int) -> tuple[DataFrame, DataFrame]:
+    """The requests and the lists of each tile: those that its block holds, and those whose feature ``competes``."""
+    own_shard = bucket_of(n_shards, "feature").alias("own_shard")
+    placed = index.lists().join(features.where(index.fits).select("feature", own_shard), "feature", "left")
     competes = F.col("own_shard").eqNullSafe(F.col("shard"))
-    tile = (F.col("tile") + F.col("shard") * blocks.count).alias("tile")
-    placed = index.lists().join(shards, "feature", "left")
     lists = index.send(placed, blocks).withColumn("shard", each_of(n_shards))
     if not blocks.whole_index:
         competing = placed.dropna(subset="own_shard").withColumn("shard", F.col("own_shard"))
         lists = lists.where(~competes).unionByName(competing.withColumn("tile", each_of(blocks.count)))
-    scores = map_tiles(
-        blocks.requests.withColumn("shard", each_of(n_shards)).withColumn("tile", tile).select(*REQUEST_COLUMNS),
-        lists.withColumns({"tile": tile, "competes": competes}),
-        score_tile,
-        SCORE_SCHEMA,
-        blocks.count * n_shards,
-    )
+    tile = F.col("tile") + F.col("shard") * blocks.count
+    requests = blocks.requests.withColumn("shard", each_of(n_shards)).withColumn("tile", tile)
+    return requests.select(*REQUEST_COLUMNS), lists.withColumns({"tile": tile, "competes": competes})
+
 
-    oversized = []
+def _oversized_pairs(index: InvertedIndex, blocks: Blocks, features: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
+    """The ids and the pairs that no tile scores: those of wide vectors, and those of features with too long a list."""
     if blocks.wide is not None:
-        oversized.append((blocks.wide, _with_each(features, "feature", blocks.wide)))
-    if matrix.longest(OTHER_SIDE[vectors.side]) > index.max_reach and not features.where(~fits).isEmpty():
+        yield blocks.wide, _with_each(features, "feature", blocks.wide)
+    too_long = features.where(~index.fits)
+    if index.vectors.matrix.longest(OTHER_SIDE[index.vectors.side]) > index.max_reach and not too_long.isEmpty():
         narrow = blocks.requests.select("id").distinct()
-        oversized.append((narrow, _with_each(narrow, "id", features.where(~fits))))
-    for owners, pairs in oversized:
-        unseen = pairs.join(vectors.entries, ["id", "feature"], "left_anti") if exclude_seen else pairs
-        scores = scores.unionByName(_joined_estimates(unseen, owners, vectors, k))
-    return scores
+        yield narrow, _with_each(narrow, "id", too_long)
 
 
 def _with_each(rows: DataFrame, key: str, oversized: DataFrame) -> DataFrame:

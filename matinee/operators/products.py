@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.accumulators import AddingAccumulatorParam
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions import arrays
@@ -68,13 +68,17 @@ class Block:
 Update = Callable[[Block], tuple[np.ndarray, np.ndarray | None]]
 
 
+def cells_per_block(spark: SparkSession, width: int) -> int:
+    """How many cells fit a task if, at worst, each pulls in a vector of ``width`` four-byte numbers of its own."""
+    return max(4, 10 * TaskSizes.of(spark).tile_entries // max(width, 32))
+
+
 class BlockedMatrix:
     """The matrix whose entries are ``cells.value``, laid out for products with vectors of up to ``width`` numbers."""
 
     def __init__(self, matrix: RatingMatrix, cells: DataFrame, width: int):
         self.spark = cells.sparkSession
-        # In the worst case every cell of a block pulls in a vector of its own.
-        block_cells = max(4, 10 * TaskSizes.of(self.spark).tile_entries // max(width, 32))
+        block_cells = cells_per_block(self.spark, width)
         self.n_blocks = task_count(self.spark, matrix.n_cells, block_cells, smallest_share=1 / 6)
         longest_row = block_cells // 4
         self.has_long_rows = {side: matrix.longest(side) > longest_row for side in OTHER_SIDE}
@@ -93,8 +97,10 @@ class BlockedMatrix:
         draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda column: uniform(seed, side, "id", column) - 0.5)
         return Factors(self._at_home(side).select("id", "readers", draws.cast("array<float>").alias("factors")), width)
 
-    def multiply(self, side: str, others: Factors, update: Update | None = None, last: Factors | None = None) -> Factors:
-        """New factors for ``side``: its rows of X times ``others``, passed with its ``last`` ones through ``update``."""
+    def multiply(
+        self, side: str, others: Factors, update: Update | None = None, last: Factors | None = None
+    ) -> Factors:
+        """New factors for ``side``: X times ``others``, or what ``update`` makes of that and of the ``last`` ones."""
         # Extra precision keeps the order in which tasks finish from showing in the sum.
         gram = self.spark.sparkContext.accumulator(0, AddingAccumulatorParam(np.longdouble(0)))
         product = partial(_product, width=others.width)
@@ -116,7 +122,8 @@ class BlockedMatrix:
         def sent_home(vectors: DataFrame, role: str) -> DataFrame:
             return vectors.drop("readers").withColumns({"tile": bucket_of(self.n_blocks, "id"), "role": F.lit(role)})
 
-        inputs = others.vectors.select(F.explode("readers").alias("tile"), F.lit("other").alias("role"), "id", "factors")
+        reader = F.explode("readers").alias("tile")
+        inputs = others.vectors.select(reader, F.lit("other").alias("role"), "id", "factors")
         if self.has_long_rows[side]:
             away = F.col("tile") >= self.n_blocks
             pieces = self.rows[side].where(away)

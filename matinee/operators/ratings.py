@@ -47,9 +47,10 @@ def filter_rating_core(ratings: DataFrame, minimum: int = 20) -> DataFrame:
     removed from their partners' counts, so it rewrites the counts and never the ratings.
     """
     is_weak = F.col("count") < minimum
+    total = F.sum("count").alias("count")
     summary = {"n_alive": F.count("*"), "n_weak": F.count_if(is_weak), "busiest": F.max("count")}
     pairs = materialize(ratings.groupBy("user_id", "item_id").count())
-    alive, totals = measured(by_level(pairs).groupBy("level", "entity_id").agg(F.sum("count").alias("count")), **summary)
+    alive, totals = measured(by_level(pairs).groupBy("level", "entity_id").agg(total), **summary)
     busiest = totals["busiest"] or 0
 
     def rows_of(rows: DataFrame, level: str, entities: DataFrame, n_entities: int) -> DataFrame:
@@ -61,7 +62,7 @@ def filter_rating_core(ratings: DataFrame, minimum: int = 20) -> DataFrame:
         for level, partner in (("user", "item"), ("item", "user")):
             lost = rows_of(pairs, level, alive.where(is_weak), totals["n_weak"])
             changes = changes.union(lost.select(F.lit(partner), f"{partner}_id", -F.col("count"), F.lit(False)))
-        counts = changes.groupBy("level", "entity_id").agg(F.sum("count").alias("count"), F.some("alive").alias("alive"))
+        counts = changes.groupBy("level", "entity_id").agg(total, F.some("alive").alias("alive"))
         alive, totals = measured(counts.where("alive").drop("alive"), **summary)
     kept = ratings
     for level in ("user", "item"):

@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions import arrays
@@ -39,6 +39,12 @@ def with_floor(queries: DataFrame, found: DataFrame, n: int) -> DataFrame:
     return queries.join(last, "query_id", "left").fillna(-math.inf, ["floor"])
 
 
+def scan_is_cheap(spark: SparkSession, n_queries: int, n_items: int) -> bool:
+    """Whether either side is so small that a ``scan`` costs less than bucketing the movies for a ``search``."""
+    side = TaskSizes.of(spark).tile_side
+    return n_items <= side or n_queries <= side // 4
+
+
 def scan(
     queries: DataFrame, n_queries: int, items: DataFrame, n_items: int, n: int, skips: DataFrame | None = None
 ) -> DataFrame:
@@ -120,8 +126,8 @@ def _dense_products(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
 
 
 def _sparse_products(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    terms = arrays.flat(items["terms"])
-    vectors = arrays.SparseRows(arrays.lengths_of(items["terms"]), terms, arrays.flat(items["weights"]), QUERIES_AT_ONCE)
+    terms, weights = arrays.flat(items["terms"]), arrays.flat(items["weights"])
+    vectors = arrays.SparseRows(arrays.lengths_of(items["terms"]), terms, weights, QUERIES_AT_ONCE)
     last_term = terms.max(initial=0)
 
     def products(queries: pa.Table) -> np.ndarray:

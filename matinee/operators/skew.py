@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.hashing import each_of
-from matinee.runtime import TaskSizes, materialize, task_count
+from matinee.runtime import TaskSizes, measured, task_count
 
 # Any key beyond the busiest thousand holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -87,10 +87,11 @@ def _number_by_ranges(drawn: DataFrame, group: str, ties: list[str], largest_gro
     spark = drawn.sparkSession
     limit = TaskSizes.of(spark).hot_key_rows
     fraction = F.conv(F.substring("draw", 1, 8), 16, 10).cast("long") / 16**8
-    distinct = materialize(
+    distinct, totals = measured(
         drawn.groupBy(*drawn.columns)
         .agg(F.count("*").alias("copies"))
-        .withColumn("range", F.floor(fraction * task_count(spark, largest_group, limit)))
+        .withColumn("range", F.floor(fraction * task_count(spark, largest_group, limit))),
+        most_copies=F.coalesce(F.max("copies"), F.lit(0)),
     )
     ranges = Window.partitionBy(group)
     shifts = (
@@ -105,11 +106,13 @@ def _number_by_ranges(drawn: DataFrame, group: str, ties: list[str], largest_gro
     )
     so_far = Window.partitionBy(group, "range").orderBy("draw", *ties).rowsBetween(Window.unboundedPreceding, 0)
     last = F.col("last")
-    return (
+    runs = (
         distinct.join(shifts, [group, "range"])
         .withColumn("last", F.col("shift") + F.sum("copies").over(so_far) - 1)
         .withColumn("first", F.explode(F.sequence(last - F.col("copies") + 1, last, F.lit(limit))))
-        .repartition(group, "first")
-        .withColumn("position", F.explode(F.sequence("first", F.least(F.col("first") + (limit - 1), last))))
-        .select(*drawn.columns, "position", "group_size")
     )
+    if totals["most_copies"] > limit:
+        # A fixed number of partitions, because Spark would merge these few rows without knowing what they unfold to.
+        runs = runs.repartition(task_count(spark, largest_group, limit), group, "first")
+    positions = F.sequence("first", F.least(F.col("first") + (limit - 1), last))
+    return runs.select(*drawn.columns, F.explode(positions).alias("position"), "group_size")

@@ -1,5 +1,6 @@
 """The content queries as plain SQL, which compares everything with everything."""
 
+from matinee.queries.neighbors_sql import REQUESTING_USERS
 from matinee.queries.preparation_sql import best, matrix
 from matinee.queries.text_sql import MOVIE_TEXT, tfidf
 
@@ -64,6 +65,9 @@ MOVIE_PAIR_SIMILARITY = f"""
 RECOMMEND_CONTENT = f"""
     WITH {matrix()}, {tfidf()}, {content_lists("viewers", 10)}
     SELECT user_id, rank, item_id, score, source FROM lists"""
+RECOMMEND_FROM_SAVED_MODEL = f"""
+    WITH {matrix()}, {tfidf()}, {content_lists(REQUESTING_USERS, 10)}
+    SELECT user_id, rank, item_id, score, source FROM lists"""
 RECOMMEND_TOP_RATED = f"""
     WITH {matrix()}
     SELECT rank, item_id, mean AS score, n_ratings

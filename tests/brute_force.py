@@ -79,8 +79,8 @@ class Catalogue:
         self.vectors = unit_rows(counts * (np.log((1 + len(bags)) / (1 + (counts > 0).sum(axis=0))) + 1))
 
     def similar(self, n: int) -> Lists:
-        cosines = self.vectors @ self.vectors.T
-        return {item: best(self.ids[self.ids != item], row[self.ids != item], n) for item, row in zip(self.ids, cosines)}
+        cosines, ids = self.vectors @ self.vectors.T, self.ids
+        return {item: best(ids[ids != item], row[ids != item], n) for item, row in zip(ids, cosines)}
 
     def vectors_of(self, items: Iterable[int]) -> np.ndarray:
         positions = self.ids.get_indexer(list(items))
@@ -172,17 +172,19 @@ class Ratings:
             own = self.rows[self.rows.user_id == user]
             liked, scores = catalogue.vectors_of(own.item_id[own.rating >= 4]), top_rated
             if len(liked):
-                scores = pd.Series(catalogue.vectors @ unit_rows(liked.sum(axis=0, keepdims=True))[0] * 5, catalogue.ids)
+                (profile,) = unit_rows(liked.sum(axis=0, keepdims=True))
+                scores = pd.Series(5 * (catalogue.vectors @ profile), catalogue.ids)
             scores = scores[~(scores.index.isin(own.item_id) & exclude_seen)]
             lists[user] = best(scores.index, scores, n)
         return lists
 
 
 def weighted(members: Sequence[Lists], n: int, weights: Sequence[float] = (0.35, 0.35, 0.3)) -> Lists:
-    return {
-        user: _totals([(item, w * score) for w, lists in zip(weights, members) for item, score in lists[user][: 3 * n]], n)
-        for user in members[0]
-    }
+    def parts(user: int) -> list[tuple[int, float]]:
+        heads = [lists[user][: 3 * n] for lists in members]
+        return [(item, weight * score) for weight, head in zip(weights, heads) for item, score in head]
+
+    return {user: _totals(parts(user), n) for user in members[0]}
 
 
 def borda(members: Sequence[Lists], n: int) -> Lists:
@@ -208,12 +210,13 @@ def list_metrics(
     tens = [[item for item, _ in entries[:10]] for entries in short.values()]
     listed, counts = pd.Series([item for items in tens for item in items]), train.item_id.value_counts()
     vectors = [known for known in map(catalogue.vectors_of, tens) if len(known) > 1]
+    cosines = [(rows @ rows.T)[np.triu_indices(len(rows), 1)].mean() for rows in vectors]
     return metrics | {
         "unique_items": listed.nunique(),
         "coverage": listed.nunique() / len(counts),
         "avg_novelty": np.log2(counts.max() / listed.map(counts)).fillna(10).mean(),
         "n_evaluated": len(listed),
-        "intra_list_diversity": 1 - np.mean([(rows @ rows.T)[np.triu_indices(len(rows), 1)].mean() for rows in vectors]),
+        "intra_list_diversity": 1 - np.mean(cosines),
     }
 
 

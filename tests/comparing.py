@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +14,7 @@ from matinee.sources.tables import SCHEMAS
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with TemporaryDirectory() as spill, duckdb.connect(config={"temp_directory": spill}) as connection:
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")

@@ -57,7 +57,9 @@ def test_matrix_of_zeros_gives_zero_vectors_and_mean_predictions(spark, method):
     assert_rows(model.predict(frame(spark, "user_id item_id", [(1, 3)])), [(1, 3, 4.0, "model")])
 
 
-def test_folding_in_known_users_gives_their_own_vectors(matrix, svd):
+@pytest.mark.parametrize("tile_entries", [4_000_000, 400])
+def test_folding_in_known_users_gives_their_own_vectors(matrix, svd, task_sizes, tile_entries):
+    task_sizes(tile_entries=tile_entries)
     assert_rows(fold_in(matrix, svd.item_factors, 4).select("user_id", "factors"), svd.user_factors, tolerance=1e-5)
 
 

@@ -172,6 +172,14 @@ def test_hybrid_lists(spark, sample_folder, exact, asking):
         np.testing.assert_allclose(rows[column], wanted, atol=1e-9)
 
 
+def test_switching_hybrid_lists(spark, sample_folder, exact, asking):
+    rows = fusion.recommend_hybrid_switching(spark, sample_folder).toPandas()
+    experienced = set(exact.ratings.users[exact.ratings.seen.sum(axis=1) >= 10]) & set(asking)
+    assert share_in_common(as_lists(rows[rows.source == "mf_svd"]), exact.lists("svd", experienced, 10)) >= 0.8
+    wanted = brute_force.ranked_rows(exact.lists("content", set(asking) - experienced, 10))
+    assert_rows(rows[rows.source == "content"].iloc[:, :4].itertuples(index=False), wanted)
+
+
 def test_explained_hybrid_lists(spark, sample_folder, exact, asking):
     rows = fusion.recommend_hybrid_explained(spark, sample_folder).toPandas().sort_values(["user_id", "rank"])
     ratings = exact.ratings
@@ -267,8 +275,9 @@ def test_approximate_lists_from_stored_factors(spark, sample_folder, exact):
 
     ratings, users, items = exact.ratings, usable("user_factors"), usable("movie_factors")
     users = users[users.index.isin(ratings.users)]
-    seen = pd.DataFrame(ratings.seen, ratings.users, ratings.items).reindex(users.index, columns=items.index, fill_value=False)
-    scores = (users @ items.T + ratings.user_means[ratings.users.get_indexer(users.index)]).mask(seen, -np.inf).to_numpy()
+    seen = pd.DataFrame(ratings.seen, ratings.users, ratings.items).reindex(columns=items.index, fill_value=False)
+    means = ratings.user_means[ratings.users.get_indexer(users.index)]
+    scores = np.where(seen.loc[users.index], -np.inf, users @ items.T + means)
     found = as_lists(factors.approx_recommend_from_factors(spark, sample_folder))
     assert {user: len(entries) for user, entries in found.items()} == dict.fromkeys(users.index, 10)
     assert_true_scores(found, scores, users.index, items.index)

@@ -1,6 +1,6 @@
 """Salted joins, and the rules for where checkpoints go and how work is cut up."""
 
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ def skewed(spark, task_sizes):
     """Rows of which a third have key 1 and a third have none, and a table of most keys."""
     task_sizes(hot_key_rows=100)
     key = F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 3 == 1, F.col("id") + 1)
-    return spark.range(3000, numPartitions=12).withColumn("key", key), spark.range(2000).selectExpr("id AS key", "-id AS v")
+    rows = spark.range(3000, numPartitions=12).withColumn("key", key)
+    return rows, spark.range(2000).selectExpr("id AS key", "-id AS value")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -45,8 +46,7 @@ def test_only_a_table_counted_as_small_is_marked_for_broadcast(skewed, task_size
 
 def cluster_session(settings: dict) -> SimpleNamespace:
     """A stand-in for a session on a cluster."""
-    context = SimpleNamespace(master="yarn", defaultParallelism=100, getCheckpointDir=lambda: None, setCheckpointDir=str)
-    return SimpleNamespace(sparkContext=context, conf=settings)
+    return Mock(sparkContext=Mock(master="yarn", defaultParallelism=100, getCheckpointDir=lambda: None), conf=settings)
 
 
 def test_cluster_uses_its_own_checkpoint_folder_or_is_refused():

@@ -54,7 +54,8 @@ def drain_with_a_stop(monkeypatch):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    users, items = frame(spark, "user_id factors", [(1, [1.0])]), frame(spark, "item_id factors", [(1, [1.0]), (3, [0.5])])
+    users = frame(spark, "user_id factors", [(1, [1.0])])
+    items = frame(spark, "item_id factors", [(1, [1.0]), (3, [0.5])])
     return FactorModel.from_vectors(rating_frame(spark, [(1, 1, 3.0), (2, 1, 5.0)]), users, items, n_factors=1)
 
 
@@ -96,7 +97,7 @@ def test_daily_errors(spark, tmp_path, arriving, drain_with_a_stop, model):
 def test_each_request_is_answered_once_with_its_own_options(spark, tmp_path, arriving, drain_with_a_stop, model):
     first = [(1, 1, None, None), (1, 1, None, None), (2, 1, 1, False), (3, 1, 0, True)]
     second = [(1, 1, None, None), (4, None, 500, None), (5, 2, 2, True)]
-    stream = arriving([samples.table("request_id user_id list_size exclude_seen", b) for b in (first, second)], "rec_requests")
-    answers = drain_with_a_stop(RequestServer(spark, f"{tmp_path}/output", model), stream)
+    batches = [samples.table("request_id user_id list_size exclude_seen", rows) for rows in (first, second)]
+    answers = drain_with_a_stop(RequestServer(spark, f"{tmp_path}/output", model), arriving(batches, "rec_requests"))
     popular = [(4, 1, None, 1, 4.0, "popular"), (5, 1, 2, 1, 4.0, "popular")]
     assert_rows(answers, [(1, 1, 1, 3, 3.5, "model"), (2, 1, 1, 1, 4.0, "model"), *popular])
