@@ -144,7 +144,7 @@ def run_stream(spark: SparkSession, options: Namespace) -> None:
             job = TasteProfiles(spark, options.output, model.text_index)
             job.begin_with(model.matrix.cells)
         elif options.what == "errors":
-            job = ErrorMonitor(spark, options.output, _model_for_stream(spark, options, "factors"))
+            job = ErrorMonitor(spark, options.output, _model_for_stream(spark, options, "factors").predictor)
         else:
             job = (RatingStatistics if options.what == "statistics" else WeeklyCharts)(spark, options.output)
     job.start(stream, options.every).awaitTermination()

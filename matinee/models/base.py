@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matinee.arguments import require_positive
 from matinee.operators.matrix import RatingMatrix
+from matinee.operators.ratings import distinct_ids
 from matinee.operators.text import TextIndex
 from matinee.runtime import counted, materialize
 
@@ -20,11 +21,6 @@ class NotFittedError(ValueError):
     """A model was used before ``fit``."""
 
 
-def distinct_ids(rows: DataFrame, *ids: str) -> DataFrame:
-    """The distinct combinations of the ``ids`` columns in which none is null."""
-    return rows.select(*(F.col(name).cast("long") for name in ids)).dropna().distinct()
-
-
 @dataclass(eq=False)
 class Recommender(ABC):
     """A model whose dataclass fields are its parameters. It answers whole tables of users or pairs at once."""

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_choice
-from matinee.models.base import Recommender, distinct_ids
+from matinee.models.base import Recommender
 from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
 from matinee.models.neighbors import NeighborModel
 from matinee.operators import fusion
 from matinee.operators.explain import explanations, similar_liked_movies
 from matinee.operators.matrix import RatingMatrix
+from matinee.operators.ratings import distinct_ids
 from matinee.operators.text import TextIndex
 from matinee.runtime import counted, in_parallel, materialize
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_choice, require_positive
-from matinee.models.base import Recommender, distinct_ids
-from matinee.operators.factor_scoring import factor_lists, predict_from_factors, usable_vectors
+from matinee.models.base import Recommender
+from matinee.operators.factor_scoring import FactorPredictor, factor_lists, usable_vectors
 from matinee.operators.factorization import nonnegative_factors, truncated_svd
 from matinee.operators.matrix import RatingMatrix
+from matinee.operators.ratings import distinct_ids
 from matinee.operators.text import TextIndex
 
 SOLVERS = {"svd": truncated_svd, "nmf": nonnegative_factors}
@@ -52,6 +53,10 @@ class FactorModel(Recommender):
         matrix = RatingMatrix.of(ratings)
         return self.restore(matrix, *SOLVERS[self.method](matrix, self.n_factors, self.seed, self.max_iterations))
 
+    @property
+    def predictor(self) -> FactorPredictor:
+        return FactorPredictor(self.matrix.users, self.matrix.global_mean, self.user_factors, self.item_factors)
+
     def recommend_approximately(
         self, users: DataFrame, n: int = 10, exclude_seen: bool = True, recall: float = 0.96
     ) -> DataFrame:
@@ -76,7 +81,7 @@ class FactorModel(Recommender):
         return super().restore(matrix)
 
     def _predictions(self, pairs: DataFrame, n_pairs: int) -> DataFrame:
-        return predict_from_factors(pairs, self.matrix, self.user_factors, self.item_factors, busiest=n_pairs)
+        return self.predictor.with_predictions(pairs, busiest=n_pairs)
 
     def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
         return factor_lists(users, self.matrix, self.user_factors, self.item_factors, n, exclude_seen)

@@ -6,6 +6,7 @@ Factor tables have ``user_id`` or ``item_id``, and ``factors``. A score is the u
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ from matinee.operators.factor_search import best_products
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.popularity import with_popular_fallback
 from matinee.operators.products import cells_per_block
+from matinee.operators.ratings import valid_ratings
 from matinee.operators.skew import lookup
 from matinee.operators.tiles import Columns, map_tiles
-from matinee.runtime import task_count
+from matinee.runtime import measured, task_count
 
 
 def usable_vectors(vectors: DataFrame, n_factors: int) -> DataFrame:
@@ -33,26 +35,47 @@ def usable_vectors(vectors: DataFrame, n_factors: int) -> DataFrame:
     return vectors.where(is_vector("factors", n_factors))
 
 
-def predict_from_factors(
-    pairs: DataFrame, matrix: RatingMatrix, user_factors: DataFrame, item_factors: DataFrame, busiest: int | None = None
-) -> DataFrame:
-    """Add ``predicted_rating``, clipped to the scale, and its ``source`` to rows with ``user_id`` and ``item_id``.
+@dataclass(frozen=True)
+class FactorPredictor:
+    """Predicts ratings from vectors. Of the ratings it needs only the means, which are far cheaper than a matrix.
 
-    A user without a vector or without ratings gets the global mean; a movie without a vector gets the user's mean.
+    Attributes:
+        user_means: the ``mean_rating`` of each ``user_id`` with valid ratings.
+        global_mean: the mean of all valid ratings, None without any.
     """
-    users = _known_users(matrix, user_factors).withColumnRenamed("factors", "user_vector")
-    items = item_factors.select("item_id", F.col("factors").alias("item_vector"))
-    joined = lookup(lookup(pairs, users, "user_id", "left", busiest), items, "item_id", "left", busiest, pairs)
-    new_user, new_item = F.col("user_vector").isNull(), F.col("item_vector").isNull()
-    rating = (
-        F.when(new_user, F.lit(matrix.global_mean).cast("double"))
-        .when(new_item, F.col("user_mean"))
-        .otherwise(clipped(F.col("user_mean") + F.col("product")))
-    )
-    source = F.when(new_user, "global_mean").when(new_item, "user_mean").otherwise("model")
-    return joined.withColumn("product", dot("user_vector", "item_vector")).select(
-        *pairs.columns, rating.alias("predicted_rating"), source.alias("source")
-    )
+
+    user_means: DataFrame
+    global_mean: float | None
+    user_factors: DataFrame
+    item_factors: DataFrame
+
+    @classmethod
+    def of(cls, ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> FactorPredictor:
+        sums = valid_ratings(ratings).groupBy("user_id").agg(F.sum("rating").alias("total"), F.count("*").alias("rows"))
+        sums, overall = measured(sums, mean=F.sum("total") / F.sum("rows"))
+        means = sums.withColumn("mean_rating", F.col("total") / F.col("rows"))
+        return cls(means, overall["mean"], user_factors, item_factors)
+
+    def with_predictions(self, rows: DataFrame, busiest: int | None = None) -> DataFrame:
+        """Add ``predicted_rating``, clipped to the scale, and its ``source`` to rows with ``user_id`` and ``item_id``.
+
+        A user without a vector or without ratings gets the 'global_mean', and a movie without a vector the
+        'user_mean'; the others are predicted by the 'model'. ``busiest`` is as for ``lookup``.
+        """
+        users = _known_users(self.user_means, self.user_factors).withColumnRenamed("factors", "user_vector")
+        items = self.item_factors.select("item_id", F.col("factors").alias("item_vector"))
+        with_users = lookup(rows, users, "user_id", "left", busiest)
+        joined = lookup(with_users, items, "item_id", "left", busiest, keys_from=rows)
+        new_user, new_item = F.col("user_vector").isNull(), F.col("item_vector").isNull()
+        rating = (
+            F.when(new_user, F.lit(self.global_mean).cast("double"))
+            .when(new_item, F.col("user_mean"))
+            .otherwise(clipped(F.col("user_mean") + F.col("product")))
+        )
+        source = F.when(new_user, "global_mean").when(new_item, "user_mean").otherwise("model")
+        return joined.withColumn("product", dot("user_vector", "item_vector")).select(
+            *rows.columns, rating.alias("predicted_rating"), source.alias("source")
+        )
 
 
 def factor_lists(
@@ -68,7 +91,7 @@ def factor_lists(
 
     Users without a vector or without ratings get the most popular movies. See ``best_products`` for ``recall``.
     """
-    known = _known_users(matrix, user_factors).join(users, "user_id", "left_semi")
+    known = _known_users(matrix.users, user_factors).join(users, "user_id", "left_semi")
     queries = known.select(
         F.col("user_id").alias("query_id"), F.col("factors").alias("vector"), F.col("user_mean").alias("offset")
     )
@@ -114,6 +137,6 @@ def fold_in(matrix: RatingMatrix, item_factors: DataFrame, n_factors: int) -> Da
     )
 
 
-def _known_users(matrix: RatingMatrix, user_factors: DataFrame) -> DataFrame:
-    means = matrix.users.select("user_id", F.col("mean_rating").alias("user_mean"))
+def _known_users(user_means: DataFrame, user_factors: DataFrame) -> DataFrame:
+    means = user_means.select("user_id", F.col("mean_rating").alias("user_mean"))
     return means.join(user_factors.select("user_id", "factors"), "user_id")

@@ -234,11 +234,12 @@ def joined_similarities(vectors: RatingVectors, ids: DataFrame) -> DataFrame:
 
 
 def _find_hubs(matrix: RatingMatrix, side: str, limit: int) -> list[int]:
-    """The busiest features, as far as leaving out their pairs saves more than carrying their ratings costs."""
-    shortest = TaskSizes.of(matrix.cells.sparkSession).list_piece
-    if not limit or matrix.longest(side) <= shortest:
+    """The busiest features, if their lists would crowd a task or make more pairs than carrying their ratings costs."""
+    sizes = TaskSizes.of(matrix.cells.sparkSession)
+    if not limit or matrix.longest(side) <= sizes.list_piece:
         return []
-    busy = matrix.margin(side).where(F.col("n_cells") > shortest).select(f"{side}_id", "n_cells")
+    busy = matrix.margin(side).where(F.col("n_cells") > sizes.list_piece).select(f"{side}_id", "n_cells")
     degrees = dict(busy.orderBy(F.desc("n_cells"), f"{side}_id").limit(limit).collect())
     other_pairs = matrix.cell_pairs(side) - math.fsum(degree**2 for degree in degrees.values())
-    return [feature for feature, degree in degrees.items() if degree**2 > HUB_SHARE * other_pairs]
+    too_many_pairs = min(HUB_SHARE * other_pairs, (sizes.tile_entries / 8) ** 2)
+    return [feature for feature, degree in degrees.items() if degree**2 > too_many_pairs]

@@ -38,6 +38,11 @@ class IndexTile:
     """Inverted lists as flat arrays, with the ``queries`` that are to be matched against them.
 
     ``requests`` are the entries of the queries and, without a rating, the features that they want estimates for.
+
+    Attributes:
+        features, starts, lengths, hub_of: for each list, its feature, where its entries lie, and which hub it is.
+        members, ratings: for each entry, the position of its vector in ``ids`` and what that gave the feature.
+        ids, norms, mean_ratings, hub_ratings: for each vector in any list. ``hub_ratings`` has one row per hub.
     """
 
     def __init__(self, requests: pa.Table, lists: pa.Table, hubs: list[int], min_common: int):

@@ -28,6 +28,8 @@ from matinee.runtime import TaskSizes, in_parallel, materialize, task_count
 
 FACTOR_SCHEMA = "id long, readers array<int>, factors array<float>, memory array<float>"
 PARTIAL_SCHEMA = "id long, factors array<float>"
+# Every task reports one Gram matrix, so there are only as many tasks as keep all reports within this size.
+MAX_REPORTED_BYTES = 1 << 29
 
 
 @dataclass(frozen=True)
@@ -74,12 +76,16 @@ def cells_per_block(spark: SparkSession, width: int) -> int:
 
 
 class BlockedMatrix:
-    """The matrix whose entries are ``cells.value``, laid out for products with vectors of up to ``width`` numbers."""
+    """The matrix whose entries are ``cells.value``, laid out for products with vectors of up to ``width`` numbers.
+
+    Tiles below ``n_blocks`` are the homes of the rows, and as many further ones hold the pieces of long rows.
+    """
 
     def __init__(self, matrix: RatingMatrix, cells: DataFrame, width: int):
         self.spark = cells.sparkSession
         block_cells = cells_per_block(self.spark, width)
         self.n_blocks = task_count(self.spark, matrix.n_cells, block_cells, smallest_share=1 / 6)
+        self.n_tasks = max(2, min(self.n_blocks, MAX_REPORTED_BYTES // (8 * width**2)))
         longest_row = block_cells // 4
         self.has_long_rows = {side: matrix.longest(side) > longest_row for side in OTHER_SIDE}
         for side, other in OTHER_SIDE.items():
@@ -102,7 +108,7 @@ class BlockedMatrix:
     ) -> Factors:
         """New factors for ``side``: X times ``others``, or what ``update`` makes of that and of the ``last`` ones."""
         # Extra precision keeps the order in which tasks finish from showing in the sum.
-        gram = self.spark.sparkContext.accumulator(0, AddingAccumulatorParam(np.longdouble(0)))
+        gram = self.spark.sparkContext.accumulator(np.longdouble(0), AddingAccumulatorParam(0.0))
         product = partial(_product, width=others.width)
 
         def update_block(rows: pa.Table, inputs: pa.Table) -> Iterator[Columns]:
@@ -127,13 +133,13 @@ class BlockedMatrix:
         if self.has_long_rows[side]:
             away = F.col("tile") >= self.n_blocks
             pieces = self.rows[side].where(away)
-            partials = map_tiles(pieces, inputs.where(away), multiply_pieces, PARTIAL_SCHEMA, self.n_blocks)
+            partials = map_tiles(pieces, inputs.where(away), multiply_pieces, PARTIAL_SCHEMA, self.n_tasks)
             inputs = inputs.where(~away).unionByName(sent_home(partials, "partial"))
         inputs = inputs.withColumn("memory", F.lit(None).cast("array<float>"))
         if last is not None:
             inputs = inputs.unionByName(sent_home(last.vectors, "own"))
         # The blocks are updated in the last stage of this job, where Spark counts each task's sum exactly once.
-        vectors = materialize(map_tiles(self._at_home(side), inputs, update_block, FACTOR_SCHEMA, self.n_blocks))
+        vectors = materialize(map_tiles(self._at_home(side), inputs, update_block, FACTOR_SCHEMA, self.n_tasks))
         return Factors(vectors, len(gram.value), gram.value.astype(float))
 
     def _at_home(self, side: str) -> DataFrame:
@@ -144,7 +150,7 @@ class BlockedMatrix:
         other = OTHER_SIDE[side]
         cell = F.when(F.col("value") != 0, F.struct(F.col(f"{other}_id").alias("other_id"), "value"))
         rows = (
-            cells.repartitionById(self.n_blocks, f"{side}_tile")
+            cells.repartitionById(self.n_tasks, f"{side}_tile")
             .groupBy(F.col(f"{side}_tile").alias("tile"), F.col(f"{side}_id").alias("id"))
             .agg(
                 F.sort_array(F.collect_list(cell)).alias("cells"),

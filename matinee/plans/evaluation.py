@@ -126,9 +126,9 @@ def prediction_error(model: Recommender, test: DataFrame) -> Metrics:
     return metrics.rating_error(predicted_ratings(model, test)).first().asDict()
 
 
-def predicted_ratings(model: Recommender, ratings: DataFrame, *more: str) -> DataFrame:
-    """The ``distinct_ratings``, keeping ``more`` columns, with their prediction."""
-    return metrics.distinct_ratings(ratings, *more).join(model.predict(ratings), ["user_id", "item_id"])
+def predicted_ratings(model: Recommender, ratings: DataFrame) -> DataFrame:
+    """The ``distinct_ratings`` with their prediction."""
+    return metrics.distinct_ratings(ratings).join(model.predict(ratings), ["user_id", "item_id"])
 
 
 def evaluate_candidates(

@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.ratings import by_level
-from matinee.runtime import in_parallel, materialize
+from matinee.runtime import in_parallel, measured
 from matinee.sources import feeds
 from matinee.sources.feeds import MOVIES, RATINGS, VIEWERS, Feed
 from matinee.sources.versions import Table, VersionedFolder
@@ -36,7 +36,7 @@ def ingest(spark: SparkSession, data_folder: str, feed: Feed, output: str) -> Da
     The two are published together, and a rerun replaces both.
     """
     parsed = feeds.parse_lines(feeds.read_lines(spark, data_folder, feed), feed)
-    rows = _typed_rows(parsed, feed).drop("line_order")
+    rows = feeds.accepted(parsed).select(*_typed_columns(feed)).drop("line_order")
     with VersionedFolder(spark, output).publish() as folder:
         outputs = {f"{folder}/rows": rows, f"{folder}/quarantine": feeds.rejected(parsed)}
         in_parallel(spark, [partial(table.write.parquet, path) for path, table in outputs.items()])
@@ -56,10 +56,14 @@ def quarantine_table(spark: SparkSession, output: str) -> Table:
 def load_feed(spark: SparkSession, data_folder: str, feed: Feed) -> Loaded:
     """Parse a feed for immediate use, and report how many of its lines are left out."""
     parsed = feeds.parse_lines(feeds.read_lines(spark, data_folder, feed), feed)
-    counts = parsed.agg(F.count_if(F.col("verdict") == feeds.ACCEPTED), F.count("reason"))
-    rows, (n_accepted, n_rejected) = in_parallel(spark, [partial(materialize, _typed_rows(parsed, feed)), counts.first])
-    log.log(logging.WARNING if n_rejected else logging.INFO, "Leaving out %d invalid %s lines", n_rejected, feed.name)
-    return Loaded(rows, n_accepted, n_rejected)
+    stored, counts = measured(
+        parsed.select("verdict", *_typed_columns(feed)),
+        n_accepted=F.count_if(F.col("verdict") == feeds.ACCEPTED),
+        n_rejected=F.count_if(F.col("verdict").isin(feeds.BAD_SHAPE, feeds.BAD_VALUE)),
+    )
+    level = logging.WARNING if counts["n_rejected"] else logging.INFO
+    log.log(level, "Leaving out %d invalid %s lines", counts["n_rejected"], feed.name)
+    return Loaded(feeds.accepted(stored).drop("verdict"), **counts)
 
 
 def one_line_per_movie(rows: DataFrame, latest: bool) -> DataFrame:
@@ -96,6 +100,6 @@ def validate_delivery(lines: Mapping[str, DataFrame]) -> DataFrame:
     return per_file.join(unknown, ["feed", "file_name"], "left").fillna(0, list(orphans))
 
 
-def _typed_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
+def _typed_columns(feed: Feed) -> list[str | Column]:
     extra = [feeds.genres_from_flags().alias("genres"), "line_order"] if feed is MOVIES else []
-    return feeds.accepted(parsed).select(*feed.columns, *extra)
+    return [*feed.columns, *extra]

@@ -9,14 +9,16 @@ from matinee.operators import metrics
 from matinee.operators.fusion import rank_candidates
 from matinee.plans import comparison
 from matinee.plans.evaluation import LIST_SIZE, evaluate_candidates, predicted_ratings
-from matinee.queries.inputs import catalogue_index, history, recent, stored_factor_model
+from matinee.queries.inputs import catalogue_index, history, recent, stored_factor_predictor
 from matinee.runtime import counted, in_parallel, materialize, scratch_folder
 from matinee.sources.tables import read_table
 
 
 def eval_rating(spark: SparkSession, folder: str) -> DataFrame:
     """The stored factor model's rating error, overall and separately for each cold-start fallback."""
-    return metrics.rating_error_by_source(predicted_ratings(stored_factor_model(spark, folder), recent(spark, folder)))
+    ratings, n_ratings = counted(metrics.distinct_ratings(recent(spark, folder)))
+    predictions = stored_factor_predictor(spark, folder).with_predictions(ratings, busiest=n_ratings)
+    return metrics.rating_error_by_source(predictions)
 
 
 def eval_rating_by_segment(spark: SparkSession, folder: str) -> DataFrame:

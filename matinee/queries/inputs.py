@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.models import FactorModel
+from matinee.operators.factor_scoring import FactorPredictor, usable_vectors
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.ratings import valid_ratings
 from matinee.operators.text import TextIndex
@@ -36,5 +37,14 @@ def catalogue_index(spark: SparkSession, folder: str, extra_columns: Sequence[st
 
 def stored_factor_model(spark: SparkSession, folder: str) -> FactorModel:
     """The vectors of an outside factor model, with means and seen movies from the history."""
-    vectors = (read_table(spark, folder, name) for name in ("user_factors", "movie_factors"))
-    return FactorModel.from_vectors(history(spark, folder), *vectors, STORED_FACTORS)
+    return FactorModel.from_vectors(history(spark, folder), *_stored_vectors(spark, folder), STORED_FACTORS)
+
+
+def stored_factor_predictor(spark: SparkSession, folder: str) -> FactorPredictor:
+    """The same vectors with just the means of the history, which is all that predicting ratings takes."""
+    vectors = (usable_vectors(table, STORED_FACTORS) for table in _stored_vectors(spark, folder))
+    return FactorPredictor.of(history(spark, folder), *vectors)
+
+
+def _stored_vectors(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return [read_table(spark, folder, name) for name in ("user_factors", "movie_factors")]

@@ -16,7 +16,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
     system, location = _resolve(spark, folder)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:

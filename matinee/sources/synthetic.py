@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.hashing import hex_draw, uniform
 from matinee.functions.scale import clipped
+from matinee.operators.ratings import distinct_ids
 from matinee.operators.skew import lookup, with_positions
 from matinee.runtime import counted, in_parallel
 
@@ -49,7 +50,7 @@ def synthetic_movies(ids: DataFrame, seed: int = 42) -> DataFrame:
     """A catalogue row for each distinct ``item_id`` of ``ids``."""
     draws = [F.struct(uniform(seed, genre, "item_id").alias("draw"), F.lit(genre).alias("name")) for genre in GENRES]
     n_genres = _within(GENRES_PER_MOVIE, uniform(seed, "genres", "item_id")).cast("int")
-    return _distinct(ids, "item_id").select(
+    return distinct_ids(ids, "item_id").select(
         "item_id",
         F.format_string("Movie_%d", "item_id").alias("title"),
         F.array_join(F.slice(F.sort_array(F.array(*draws)), 1, n_genres)["name"], "|").alias("genres"),
@@ -59,7 +60,7 @@ def synthetic_movies(ids: DataFrame, seed: int = 42) -> DataFrame:
 
 def synthetic_viewers(ids: DataFrame, seed: int = 42) -> DataFrame:
     """Demographics for each distinct ``user_id`` of ``ids``."""
-    return _distinct(ids, "user_id").select(
+    return distinct_ids(ids, "user_id").select(
         "user_id",
         _within(AGES, uniform(seed, "age", "user_id")).cast("int").alias("age"),
         _one_of(GENDERS, uniform(seed, "gender", "user_id")).alias("gender"),
@@ -72,7 +73,7 @@ def synthetic_ratings(users: DataFrame, movies: DataFrame, n_ratings: int, seed:
     spark, tables = users.sparkSession, {"user_id": users, "item_id": movies}
 
     def shuffled(key: str) -> tuple[DataFrame, int]:
-        ids, n_ids = counted(_distinct(tables[key], key))
+        ids, n_ids = counted(distinct_ids(tables[key], key))
         return with_positions(ids, hex_draw(seed, key), [key], n_rows=n_ids).drop("group_size"), n_ids
 
     rows = spark.range(n_ratings)
@@ -98,10 +99,6 @@ def _pareto_position(draw: Column, n_ids: int, shape: float) -> Column:
     return F.least(F.floor(rank), F.lit(n_ids)) - 1
 
 
-def _distinct(ids: DataFrame, key: str) -> DataFrame:
-    return ids.select(key).dropna().distinct()
-
-
 def _within(values: range, draw: Column) -> Column:
     return values.start + F.floor(draw * len(values))
 

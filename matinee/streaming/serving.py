@@ -7,12 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.models import FactorModel, Recommender
-from matinee.operators.metrics import error_measures, error_sums
+from matinee.models import Recommender
+from matinee.operators.factor_scoring import FactorPredictor
+from matinee.operators.metrics import distinct_ratings, error_measures, error_sums
 from matinee.operators.popularity import popular_lists
 from matinee.operators.skew import lookup
-from matinee.plans.evaluation import predicted_ratings
-from matinee.runtime import in_parallel, materialize
+from matinee.runtime import counted, in_parallel, materialize
 from matinee.sources.versions import Table
 from matinee.streaming.job import StreamJob
 from matinee.streaming.ratings import DAY_SECONDS, dated_ratings
@@ -66,9 +66,9 @@ class RequestServer(StreamJob):
 class ErrorMonitor(StreamJob):
     """A factor model's rating error for each day, and how many of its predictions were cold-start fallbacks."""
 
-    def __init__(self, spark: SparkSession, output: str, model: FactorModel):
+    def __init__(self, spark: SparkSession, output: str, predictor: FactorPredictor):
         super().__init__(spark, output)
-        self.model = model
+        self.predictor = predictor
         schema = "day_start long, source string, n_predictions long, squared_error double, absolute_error double"
         sums = dict.fromkeys(("n_predictions", "squared_error", "absolute_error"), F.sum)
         self.errors = Table(spark, f"{output}/daily_errors", schema, ["day_start", "source"], sums)
@@ -77,7 +77,9 @@ class ErrorMonitor(StreamJob):
         return dated_ratings(stream, "day_start", DAY_SECONDS)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.errors.apply(error_sums(predicted_ratings(self.model, rows, "day_start"), *self.errors.key), batch)
+        ratings, n_ratings = counted(distinct_ratings(rows, "day_start"))
+        predictions = self.predictor.with_predictions(ratings, busiest=n_ratings)
+        self.errors.apply(error_sums(predictions, *self.errors.key), batch)
 
     def result(self) -> DataFrame:
         n_predictions, *errors = error_measures()

@@ -18,7 +18,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(4, "6g")
+    # A task may be retried once, as it would be on a cluster.
+    session = local_session(4, "6g", {"spark.master": "local[4, 2]"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -4,8 +4,10 @@ import logging
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from matinee import FactorModel, RatingMatrix
+from matinee.functions import arrays
 from matinee.operators.factor_scoring import fold_in
 from tests import brute_force, samples
 from tests.comparing import assert_rows
@@ -42,6 +44,22 @@ def test_factors_do_not_depend_on_blocks_or_on_long_rows_being_split(matrix, svd
         np.testing.assert_allclose(split, whole, atol=1e-4)
 
 
+def test_tasks_that_fail_late_and_are_retried_count_once(matrix, svd, monkeypatch, tmp_path):
+    vector_column = arrays.vector_column
+
+    def fail_on_first_attempt(values):
+        task = TaskContext.get()
+        if task.partitionId() == task.attemptNumber() == 0:
+            (tmp_path / str(task.stageId())).touch()
+            raise OSError("lost by the test")
+        return vector_column(values)
+
+    monkeypatch.setattr(arrays, "vector_column", fail_on_first_attempt)
+    for retried, unbroken in zip(as_arrays(FactorModel("svd", n_factors=4).fit(matrix)), as_arrays(svd)):
+        np.testing.assert_allclose(retried, unbroken, atol=1e-9)
+    assert len(list(tmp_path.iterdir())) >= 4
+
+
 def test_rerun_gives_the_same_factors_and_stops_at_the_limit(matrix, caplog):
     with caplog.at_level(logging.INFO, "matinee"):
         first, second = (as_arrays(FactorModel("nmf", n_factors=3, max_iterations=2).fit(matrix)) for _ in range(2))

@@ -44,7 +44,7 @@ def test_only_a_table_counted_as_small_is_marked_for_broadcast(skewed, task_size
         assert ("strategy=broadcast" in capsys.readouterr().out) == (table_rows == 2000)
 
 
-def cluster_session(settings: dict) -> SimpleNamespace:
+def cluster_session(settings: dict) -> Mock:
     """A stand-in for a session on a cluster."""
     return Mock(sparkContext=Mock(master="yarn", defaultParallelism=100, getCheckpointDir=lambda: None), conf=settings)
 

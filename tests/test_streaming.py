@@ -90,7 +90,7 @@ def test_taste_profiles(spark, tmp_path, arriving, drain_with_a_stop):
 
 
 def test_daily_errors(spark, tmp_path, arriving, drain_with_a_stop, model):
-    errors = drain_with_a_stop(ErrorMonitor(spark, f"{tmp_path}/output", model), arriving(BATCHES))
+    errors = drain_with_a_stop(ErrorMonitor(spark, f"{tmp_path}/output", model.predictor), arriving(BATCHES))
     assert_rows(errors, [(0, 3, 1, (10 / 3) ** 0.5, 4 / 3), (WEEK_SECONDS, 1, 1, 1.0, 1.0)])
 
 
