@@ -45,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("matinee").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or create_session(), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    options.run(SparkSession.getActiveSession() or create_session(settings), options)
 
 
 def run_train(spark: SparkSession, options: Namespace) -> None:
@@ -167,6 +168,7 @@ def build_parser() -> ArgumentParser:
         )
         command.set_defaults(run=run)
         command.add_argument("--output", required=True, help="where the result goes")
+        command.add_argument("--conf", nargs="+", default=(), metavar="KEY=VALUE", help="Spark settings to override")
         for add_options in option_sets:
             add_options(command)
         return command

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,9 @@ from matinee.models.base import Recommender
 from matinee.operators.inverted_index import RatingVectors
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.neighbors import neighbor_lists, predict_from_neighbors
+from matinee.operators.ratings import distinct_ids
 from matinee.operators.text import TextIndex
+from matinee.runtime import counted
 
 SIDES = {"user_based": "user", "item_based": "item"}
 
@@ -44,9 +47,12 @@ class NeighborModel(Recommender):
         vectors = RatingVectors.of(RatingMatrix.of(ratings), SIDES[self.method], self.min_common)
         return self.restore(vectors.matrix, vectors.entries, vectors.hubs)
 
-    def with_neighbors(self, k_neighbors: int) -> Self:
-        """The same fitted model with another number of neighbours."""
-        return replace(self, k_neighbors=k_neighbors).restore(self.matrix, **self.state())
+    def predict_for_each(self, pairs: DataFrame, neighbor_counts: Sequence[int]) -> DataFrame:
+        """``predict`` with each of ``neighbor_counts`` as ``k``, computing the similarities only once."""
+        self._require_fitted()
+        require_positive(k_neighbors=min(neighbor_counts))
+        pairs, n_pairs = counted(distinct_ids(pairs, "user_id", "item_id"))
+        return predict_from_neighbors(pairs, self._vectors, sorted(set(neighbor_counts)), busiest=n_pairs)
 
     def state(self) -> dict[str, Any]:
         return {"rating_vectors": self._vectors.entries, "hubs": self._vectors.hubs}
@@ -56,7 +62,7 @@ class NeighborModel(Recommender):
         return super().restore(matrix)
 
     def _predictions(self, pairs: DataFrame, n_pairs: int) -> DataFrame:
-        return predict_from_neighbors(pairs, self._vectors, self.k_neighbors, busiest=n_pairs)
+        return predict_from_neighbors(pairs, self._vectors, [self.k_neighbors], busiest=n_pairs).drop("k")
 
     def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
         return neighbor_lists(users, self._vectors, self.k_neighbors, n, exclude_seen)

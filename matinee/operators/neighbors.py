@@ -13,7 +13,7 @@ too large for a task go through joins.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,19 +36,22 @@ SCORE_SCHEMA = "id long, feature long, score double"
 REQUEST_COLUMNS = ("tile", "id", "feature", "rating", "mean_rating")
 
 
-def predict_from_neighbors(pairs: DataFrame, vectors: RatingVectors, k: int, busiest: int | None = None) -> DataFrame:
-    """The ``predicted_rating`` of distinct, materialised ``pairs`` of ``user_id`` and ``item_id``.
+def predict_from_neighbors(
+    pairs: DataFrame, vectors: RatingVectors, k_values: Sequence[int], busiest: int | None = None
+) -> DataFrame:
+    """For each ``k``, the ``predicted_rating`` of distinct, materialised ``pairs`` of ``user_id`` and ``item_id``.
 
     An unknown user gets the global mean, and an unknown movie the user's mean. ``busiest`` is as for ``lookup``.
     """
     matrix, roles = vectors.matrix, _roles(vectors)
     asked = pairs.withColumnsRenamed({name: role for role, name in roles.items()})
-    estimates = _estimates(lookup(asked, vectors.features, "feature", busiest=busiest), vectors, k)
+    estimates = _estimates(lookup(asked, vectors.features, "feature", busiest=busiest), vectors, k_values)
     prediction = F.coalesce("score", "mean_rating", F.lit(matrix.global_mean))
     return (
         lookup(pairs, matrix.users, "user_id", "left", busiest)
-        .join(estimates.withColumnsRenamed(roles), ["user_id", "item_id"], "left")
-        .select("user_id", "item_id", prediction.alias("predicted_rating"))
+        .withColumn("k", F.explode(F.lit(list(k_values))))
+        .join(estimates.withColumnsRenamed(roles), ["user_id", "item_id", "k"], "left")
+        .select("user_id", "item_id", "k", prediction.alias("predicted_rating"))
     )
 
 
@@ -66,21 +69,23 @@ def _roles(vectors: RatingVectors) -> dict[str, str]:
     return {"id": f"{vectors.side}_id", "feature": f"{OTHER_SIDE[vectors.side]}_id"}
 
 
-def _estimates(asked: DataFrame, vectors: RatingVectors, k: int) -> DataFrame:
+def _estimates(asked: DataFrame, vectors: RatingVectors, k_values: Sequence[int]) -> DataFrame:
     """The ``score`` of each asked ``id`` and ``feature``. A block gets the lists that it holds or asks about."""
     hubs, min_common, between_users = vectors.hubs, vectors.min_common, vectors.side == "user"
 
     def estimate_tile(requests: pa.Table, lists: pa.Table) -> Iterator[Columns]:
-        return asked_pairs(IndexTile(requests, lists, hubs, min_common), k, between_users)
+        return asked_pairs(IndexTile(requests, lists, hubs, min_common), k_values, between_users)
 
-    index = InvertedIndex.of(vectors, k)
+    index = InvertedIndex.of(vectors, max(k_values))
     own = vectors.entries_of(asked.select("id").distinct())
     blocks = index.blocks(own.unionByName(asked, allowMissingColumns=True))
-    requests = blocks.requests.select(*REQUEST_COLUMNS)
-    scores = map_tiles(requests, index.send(index.lists(), blocks), estimate_tile, SCORE_SCHEMA, blocks.count)
-    if blocks.wide is None:
-        return scores
-    return scores.unionByName(_joined_estimates(lookup(asked, blocks.wide, "id", "left_semi"), blocks.wide, vectors, k))
+    requests, lists = blocks.requests.select(*REQUEST_COLUMNS), index.send(index.lists(), blocks)
+    scores = map_tiles(requests, lists, estimate_tile, f"{SCORE_SCHEMA}, k int", blocks.count)
+    if blocks.wide is not None:
+        oversized = lookup(asked, blocks.wide, "id", "left_semi")
+        for k in k_values:
+            scores = scores.unionByName(_joined_estimates(oversized, blocks.wide, vectors, k).withColumn("k", F.lit(k)))
+    return scores
 
 
 def _candidates(users: DataFrame, vectors: RatingVectors, k: int, n: int, exclude_seen: bool) -> DataFrame:

@@ -24,8 +24,8 @@ EXCLUDED = 0.0
 Tally = tuple[np.ndarray, np.ndarray]
 
 
-def asked_pairs(tile: IndexTile, k: int, between_users: bool) -> Iterator[Columns]:
-    """The estimates that each query asks for, at a cost that follows the lengths of just those lists."""
+def asked_pairs(tile: IndexTile, k_values: Sequence[int], between_users: bool) -> Iterator[Columns]:
+    """For each ``k``, the estimates that the queries ask for, at a cost that follows the lengths of those lists."""
     similarity = np.zeros(len(tile.ids))
     for query in tile.queries:
         found = tile.overlaps(query)
@@ -34,13 +34,14 @@ def asked_pairs(tile: IndexTile, k: int, between_users: bool) -> Iterator[Column
         weights = np.maximum(similarity[voters], tile.hub_similarity(query, voters))
         similarity[found.neighbors] = 0
 
-        heard = np.flatnonzero(weights)
-        heard = heard[np.argsort(arrays.sort_keys(weights[heard], voters[heard]))]
-        heard = heard[arrays.first_of_groups(pair[heard], k)]
-        votes = ratings[heard] - between_users * tile.mean_ratings[voters[heard]]
-        tally = _tally(pair[heard], weights[heard], votes, len(query.asked))
-        scores = _estimates(tally, query, between_users)
-        yield {"id": np.full(len(scores), query.id), "feature": tile.features[query.asked], "score": scores}
+        similar = np.flatnonzero(weights)
+        nearest_first = similar[np.argsort(arrays.sort_keys(weights[similar], voters[similar]))]
+        for k in k_values:
+            heard = nearest_first[arrays.first_of_groups(pair[nearest_first], k)]
+            votes = ratings[heard] - between_users * tile.mean_ratings[voters[heard]]
+            scores = _estimates(_tally(pair[heard], weights[heard], votes, len(query.asked)), query, between_users)
+            constants = {"id": np.full(len(scores), query.id), "k": np.full(len(scores), k)}
+            yield constants | {"feature": tile.features[query.asked], "score": scores}
 
 
 class Shard:

@@ -37,7 +37,9 @@ def _errors(side: str, k: int = 50) -> str:
 def _trained_neighbors(side: str, division: str) -> str:
     return f"""
     WITH {division}, {similarities(side)}, {neighbor_lists(side, TEST_USERS, 20)}
-    SELECT {COUNTS}, * EXCLUDE (n_predictions, model_name) FROM {_errors(side)}, {report("test", NAMED_LISTS)}"""
+    SELECT {COUNTS}, rmse, mae, coalesce(COLUMNS(* EXCLUDE (model_name, n_predictions, rmse, mae)), 0)
+    FROM (SELECT 'model' AS model_name, * FROM {_errors(side)})
+    LEFT JOIN {report("test", NAMED_LISTS)} USING (model_name)"""
 
 
 def _cross_validated(side: str) -> str:

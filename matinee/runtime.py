@@ -23,6 +23,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cut even long lists on both sides of the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # Iterative fits leave a checkpoint behind at every step.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams keep state for every user, movie and request, which is too much for the heap.

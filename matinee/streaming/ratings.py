@@ -62,13 +62,15 @@ class RatingStatistics(StreamJob):
         self.statistics = Table(spark, f"{output}/statistics", schema, ["level", "entity_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        # Merging running moments leaves rounding noise, which must not pass for a spread among equal ratings.
+        varies = (F.min("rating") < F.max("rating")).cast("double")
         return (
             by_level(valid_ratings(stream), overall=True)
             .groupBy("level", "entity_id")
             .agg(
                 F.count("*").alias("n_ratings"),
                 F.avg("rating").alias("mean_rating"),
-                F.stddev_samp("rating").alias("std_rating"),
+                (F.stddev_samp("rating") * varies).alias("std_rating"),
             )
         )
 

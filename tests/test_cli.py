@@ -41,6 +41,8 @@ def test_from_generated_tables_to_lists_and_metrics(spark, run, tmp_path):
 
     run(f"merge cells --input {ratings} --batch first --output {tmp_path}/cells")
     assert StoredCells(spark, f"{tmp_path}/cells").read().groupBy().sum("n_ratings").first()[0] == 900
+    run(f"compare neighbors --tables {tmp_path} --min-ratings 5 --output {tmp_path}/settings")
+    assert spark.read.csv(f"{tmp_path}/settings", header=True).count() == 8
     assert "rmse" in run(f"train --tables {tmp_path} --output {tmp_path}/folds --cross-validate --folds 2")
 
 

@@ -96,6 +96,17 @@ def test_predictions_and_lists(spark, matrix, dense, task_sizes, side, layout, m
     assert_rows(model.recommend(asked, 7, exclude_seen).drop("source"), wanted)
 
 
+def test_several_neighbour_counts_in_one_pass(spark, matrix, dense, task_sizes):
+    task_sizes(**LAYOUTS["shards"])
+    pairs = list(product(dense.users, [samples.BLOCKBUSTER, *samples.ITEMS[:3]]))
+    wanted = [
+        (*pair, k, score)
+        for k in (1, 6)
+        for pair, score in zip(pairs, dense.predict(dense.neighbor_scores("user", k), *zip(*pairs)))
+    ]
+    assert_rows(NeighborModel().fit(matrix).predict_for_each(frame(spark, "user_id item_id", pairs), (1, 6)), wanted)
+
+
 def test_users_who_share_only_a_blockbuster(spark, task_sizes):
     task_sizes(list_piece=8)
     fans = RatingMatrix.of(spark.range(30_000).selectExpr("id AS user_id", "1 AS item_id", "1 + id % 5 AS rating"))
