@@ -121,10 +121,11 @@ class Shard:
 
     def _tally_many(self, neighbors: Sequence[np.ndarray], similarities: Sequence[np.ndarray]) -> np.ndarray:
         """Go through all votes, feature by feature, and weigh them for several queries at once."""
-        similarity, last = np.zeros((len(self.tile.ids), len(neighbors))), max(map(len, neighbors))
+        similarity, last = np.zeros((len(neighbors), len(self.tile.ids))), max(map(len, neighbors))
         places = np.full(similarity.shape, last, dtype=np.uint16 if last < 2**16 else np.uint32)
         for query, (nearest_first, values) in enumerate(zip(neighbors, similarities)):
-            similarity[nearest_first, query], places[nearest_first, query] = values, np.arange(len(values))
+            similarity[query, nearest_first], places[query, nearest_first] = values, np.arange(len(values))
+        similarity, places = similarity.T.copy(), places.T.copy()
 
         sums = np.zeros((len(self.features), 2, len(neighbors)))
         for columns, voters, votes_and_ones in self._by_feature:

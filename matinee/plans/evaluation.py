@@ -79,8 +79,10 @@ class Evaluator:
     def __init__(self, holdout: Holdout, models: Iterable[Recommender], k_values: Sequence[int] = metrics.K_VALUES):
         self.holdout, self.k_values, self.spark = holdout, k_values, holdout.test.sparkSession
         self._longest = max(*k_values, LIST_SIZE)
-        sources = [source for model in models for source in model.sources(self._longest)]
-        self._depths = dict(sorted(sources, key=lambda source: source[1]))
+        self._depths: dict[Recommender, int] = {}
+        for model in models:
+            for single, depth in model.sources(self._longest):
+                self._depths[single] = max(depth, self._depths.get(single, 0))
         self._locks = {single: threading.Lock() for single in self._depths}
         self._lists: dict[Recommender, DataFrame] = {}
 
@@ -134,7 +136,7 @@ def predicted_ratings(model: Recommender, ratings: DataFrame) -> DataFrame:
 def evaluate_candidates(
     candidates: DataFrame, history: DataFrame, later: DataFrame, index: TextIndex, output: str
 ) -> DataFrame:
-    """Judge the lists that outside models handed in against ``later`` ratings, and publish one JSON line per model."""
+    """Measure the lists of outside models against ``later`` ratings, and publish one JSON line per model."""
     spark = candidates.sparkSession
     jobs = [
         partial(counted, rank_candidates(candidates, max(metrics.K_VALUES))),
