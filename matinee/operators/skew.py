@@ -2,52 +2,96 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.hashing import each_of
-from matinee.runtime import TaskSizes, measured, task_count
+from matinee.functions.hashing import bucket_of, each_of
+from matinee.functions.names import quoted, unused_name
+from matinee.runtime import TaskSizes, measured, shuffle_partitions, task_count
 
-# Any key beyond the busiest thousand holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# A hot key is cut finer than one task's share, so that a task which gets a few more pieces is not overloaded.
+PIECES_PER_TASK = 16
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict:
-    """The keys too busy for one task, at most ``MAX_HOT_KEYS`` of them, with their row counts."""
-    counts = rows.groupBy(key).count().where(F.col("count") > TaskSizes.of(rows.sparkSession).hot_key_rows)
-    return dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that are too busy for one task.
+
+    A key is hot if it has over ``hot_key_rows`` rows, and more than one piece of what an average task gets of all such
+    rows. So there are under ``PIECES_PER_TASK`` hot keys per shuffle partition, and their table can be broadcast.
+
+    Attributes:
+        table: the keys, and the ``pieces`` that each should be cut into.
+        busiest: the rows of the busiest key.
+    """
+
+    keys: list[str]
+    table: DataFrame
+    busiest: int
+
+    @classmethod
+    def among(cls, counts: DataFrame, keys: list[str]) -> HotKeys | None:
+        """The hot keys, if any, of a table that has each key's ``count`` of rows."""
+        spark, count = counts.sparkSession, F.col("count")
+        limit = TaskSizes.of(spark).hot_key_rows
+        busy, totals = measured(counts.select(*keys, count).where(count > limit), rows=F.sum(count), most=F.max(count))
+        if not totals["rows"]:
+            return None
+        piece = max(limit, totals["rows"] / shuffle_partitions(spark)) / PIECES_PER_TASK
+        return cls(keys, busy.where(count > piece).select(*keys, F.ceil(count / piece).alias("pieces")), totals["most"])
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with their key's number of pieces as column ``name``, which is 1 unless the key is hot."""
+        twins = [f"{name}_key_{number}" for number in range(len(self.keys))]
+        same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in zip(self.keys, twins)]
+        marked = rows.join(F.broadcast(self.table.toDF(*twins, name)), same, "left")
+        return marked.drop(*twins).withColumn(name, F.coalesce(name, F.lit(1)))
 
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "inner",
     busiest: int | None = None,
     keys_from: DataFrame | None = None,
     table_rows: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, salting the keys that are hot in ``rows``.
 
-    Finding them costs one pass over ``rows``, or over ``keys_from`` if that is cheaper. A caller that knows an
-    upper bound on the rows of one key passes it as ``busiest``, which skips the pass when no key can be hot. One that
-    has counted a narrow ``table`` passes ``table_rows``, and the table is broadcast instead if that is small enough.
+    Finding them costs one pass over ``rows``, or over ``keys_from`` if that is cheaper, or over ``counts`` if the
+    caller has each key's ``count`` already. A caller that knows an upper bound on the rows of one key passes it as
+    ``busiest``, which skips the pass when no key can be hot. One that has counted a narrow ``table`` passes
+    ``table_rows``, and the table is broadcast instead if that is small enough.
     """
-    spark = rows.sparkSession
-    sizes = TaskSizes.of(spark)
+    sizes, keys = TaskSizes.of(rows.sparkSession), [key] if isinstance(key, str) else list(key)
     if table_rows is not None and table_rows <= sizes.broadcast_rows:
-        return rows.join(F.broadcast(table), key, how)
-    limit = sizes.hot_key_rows
-    hot = hot_keys(rows if keys_from is None else keys_from, key) if busiest is None or busiest > limit else {}
-    if not hot:
-        return rows.join(table, key, how)
-    n_salts = min(4 * math.ceil(max(hot.values()) / limit), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    salts = F.when(_is_among(key, hot), n_salts).otherwise(1)
-    # Salting by input partition also separates exact copies, and a retried task salts its rows the same way.
-    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
-    return salted.join(table.withColumn("salt", each_of(salts)), [key, "salt"], how).drop("salt")
+        return rows.join(F.broadcast(table), keys, how)
+    if busiest is not None and busiest <= sizes.hot_key_rows:
+        return rows.join(table, keys, how)
+    if counts is None:
+        counts = (rows if keys_from is None else keys_from).groupBy(*keys).count()
+    hot = HotKeys.among(counts, keys)
+    if hot is None:
+        return rows.join(table, keys, how)
+    salt = unused_name("salt", rows, table)
+    salted = hot.mark(rows, salt).withColumn(salt, bucket_of(F.col(salt), *_row_identity(rows, keys)))
+    return salted.join(hot.mark(table, salt).withColumn(salt, each_of(F.col(salt))), [*keys, salt], how).drop(salt)
+
+
+def _row_identity(rows: DataFrame, keys: list[str]) -> list[Column]:
+    """Values that tell the rows of one key apart, and that a retried task computes alike.
+
+    The input partition separates exact copies. Doubles are left out, because sums differ in their last bits from
+    run to run, and strings are read only where no cheaper column will do.
+    """
+    others = [(name, kind) for name, kind in rows.dtypes if name not in keys and rows.columns.count(name) == 1]
+    exact = [name for name, kind in others if kind in ("bigint", "int", "timestamp")]
+    return [F.spark_partition_id(), *map(quoted, exact or [name for name, kind in others if kind == "string"])]
 
 
 def with_positions(
@@ -65,23 +109,18 @@ def with_positions(
         numbered = _number_by_ranges(drawn.withColumn("everything", F.lit(0)), "everything", ties, n_rows)
     else:
         may_be_hot = n_rows is None or n_rows > TaskSizes.of(rows.sparkSession).hot_key_rows
-        hot = hot_keys(rows, group) if may_be_hot else {}
+        hot = HotKeys.among(rows.groupBy(group).count(), [group]) if may_be_hot else None
+        marked = hot.mark(drawn, "pieces") if hot else drawn.withColumn("pieces", F.lit(1))
         order = Window.partitionBy(group).orderBy("draw", *ties)
         whole_group = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        numbered = drawn.where(~_is_among(group, hot)).withColumns(
+        numbered = marked.where("pieces = 1").withColumns(
             {"position": F.row_number().over(order).cast("long") - 1, "group_size": F.count("*").over(whole_group)}
         )
         if hot:
-            large = _number_by_ranges(drawn.where(_is_among(group, hot)), group, ties, max(hot.values()))
-            numbered = numbered.unionByName(large)
+            numbered = numbered.unionByName(_number_by_ranges(marked.where("pieces > 1"), group, ties, hot.busiest))
     return numbered.select(*rows.columns, "position", "group_size")
 
 
-def _is_among(key: str, values: dict) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
-
-
 def _number_by_ranges(drawn: DataFrame, group: str, ties: list[str], largest_group: int) -> DataFrame:
     """Exact copies share a draw, so they are folded into one row while being numbered and unfolded afterwards."""
     spark = drawn.sparkSession

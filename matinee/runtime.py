@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Start every shuffle with partitions enough for a large input; Spark merges those that turn out small.
+    INITIAL_PARTITIONS: "8192",
     # Cut even long lists on both sides of the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # Iterative fits leave a checkpoint behind at every step.
@@ -48,7 +51,15 @@ LOCAL_DEFAULTS = {
 SETTINGS_PREFIX = "spark.matinee."
 MAX_CONCURRENT_JOBS = 8
 
-_checkpoint_setup = threading.Lock()
+
+class _LocalLock(threading.Semaphore):
+    """A lock that is made anew if a class whose methods use it is sent to an executor."""
+
+    def __reduce__(self) -> tuple:
+        return threading.Semaphore, ()
+
+
+_checkpoint_setup = _LocalLock()
 
 
 def create_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -62,6 +73,7 @@ def local_session(cores: int, memory: str = "4g", settings: dict[str, str] | Non
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        INITIAL_PARTITIONS: str(cores),
     }
     return create_session(LOCAL_DEFAULTS | machine | (settings or {}))
 
@@ -91,6 +103,11 @@ class TaskSizes:
         return cls(**{f.name: int(spark.conf.get(SETTINGS_PREFIX + f.name, str(f.default))) for f in fields(cls)})
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions that a shuffle starts with."""
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, work: float, per_task: float, smallest_share: float = 1 / 64) -> int:
     """Tasks needed to keep each under ``per_task`` units of work, rounded up to whole waves over the cores.
 
@@ -137,7 +154,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table that stays in the shared folder, and whose true size Spark knows.
+
+    A checkpoint keeps Spark's estimate of its size, which for a join is the product of both sides. In a loop of
+    self-joins, that number soon has so many digits that planning takes longer than the work.
+    """
+    path = scratch_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize`` the rows, and compute ``aggregates`` over all of them in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))

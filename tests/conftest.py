@@ -38,15 +38,21 @@ def sample_folder(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempP
 
 
 @pytest.fixture
-def task_sizes(spark: SparkSession) -> Iterator[Callable[..., None]]:
-    """Sets task sizes for one test, so that a few rows take the paths that are meant for huge and skewed tables."""
-    changed = []
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes session settings for one test."""
+    before = {}
 
-    def use(**sizes: int) -> None:
-        for name, size in sizes.items():
-            changed.append(SETTINGS_PREFIX + name)
-            spark.conf.set(SETTINGS_PREFIX + name, str(size))
+    def use(changes: dict[str, str]) -> None:
+        for name, value in changes.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
 
     yield use
-    for setting in changed:
-        spark.conf.unset(setting)
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def task_sizes(settings: Callable[[dict[str, str]], None]) -> Callable[..., None]:
+    """Sets task sizes for one test, so that a few rows take the paths that are meant for huge and skewed tables."""
+    return lambda **sizes: settings({SETTINGS_PREFIX + name: str(size) for name, size in sizes.items()})

@@ -5,8 +5,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import lookup
-from matinee.runtime import shared_folder, task_count
+from matinee.operators.skew import HotKeys, lookup
+from matinee.runtime import INITIAL_PARTITIONS, shared_folder, task_count
 from tests.comparing import assert_rows
 
 
@@ -25,22 +25,33 @@ def test_salted_join_equals_plain_join(skewed, how):
     assert_rows(lookup(rows, table, "key", how), rows.join(table, "key", how))
 
 
-def test_hot_key_is_spread_over_tasks(spark, skewed):
+@pytest.mark.parametrize("partitions", [1, 12])
+def test_hot_key_is_spread_over_tasks(skewed, settings, partitions):
     rows, table = skewed
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        joined = lookup(rows, table.hint("merge"), "key").withColumn("task", F.spark_partition_id())
-        shares = [row["count"] for row in joined.groupBy("task", "key").count().collect() if row.key == 1]
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    settings({"spark.sql.adaptive.enabled": "false"})
+    joined = lookup(rows.coalesce(partitions), table.hint("merge"), "key").withColumn("task", F.spark_partition_id())
+    shares = [row["count"] for row in joined.groupBy("task", "key").count().collect() if row.key == 1]
     assert sum(shares) == 1000 and max(shares) <= 600
 
 
+def test_salting_keeps_columns_of_any_name_and_joins_on_several_keys(skewed):
+    rows, table = (side.withColumn("part", F.col("key") % 2) for side in skewed)
+    rows = rows.withColumns({"salt": F.lit("pinch"), "a.b": F.lit(1), "pieces": F.create_map("id", "id")})
+    assert_rows(lookup(rows, table, ["key", "part"], "left"), rows.join(table, ["key", "part"], "left"))
+
+
+def test_thousands_of_keys_can_be_hot(spark, task_sizes, settings):
+    task_sizes(hot_key_rows=100)
+    settings({INITIAL_PARTITIONS: "2000"})
+    hot = HotKeys.among(spark.range(3000).selectExpr("id AS key", "200 AS count"), ["key"])
+    assert hot.table.where("pieces > 1").count() == 3000
+
+
 def test_only_a_table_counted_as_small_is_marked_for_broadcast(skewed, task_sizes, capsys):
     rows, table = skewed
     task_sizes(broadcast_rows=2000)
     for table_rows in (2000, 2001):
-        lookup(rows, table, "key", table_rows=table_rows).explain(extended=True)
+        lookup(rows.where("key > 1"), table, "key", table_rows=table_rows).explain(extended=True)
         assert ("strategy=broadcast" in capsys.readouterr().out) == (table_rows == 2000)
 
 
