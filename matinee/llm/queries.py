@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.llm import tokenizer
 from matinee.llm.batches import text_of
 from matinee.llm.forest import nearest_neighbors
 from matinee.llm.language import LanguageModel
@@ -16,6 +15,7 @@ from matinee.llm.minhash import NearDuplicates
 from matinee.llm.mixing import mix_sources
 from matinee.llm.quality import QualityModel
 from matinee.llm.substrings import RepeatedPassages
+from matinee.llm.tokenizer import round_trip
 from matinee.llm.toxicity import ToxicityModel
 from matinee.llm.urls import Rule, judge_urls, path_of
 from matinee.llm.vocabulary import Vocabulary
@@ -108,8 +108,7 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def with_round_trip(docs: DataFrame) -> DataFrame:
     """``docs`` with their token ``ids`` and ``decoded`` text, the number of tokens, and the SHA-256 of both."""
-    vocabulary = Vocabulary.load()
-    return tokenizer.decode(tokenizer.encode(docs, vocabulary), vocabulary).withColumns(
+    return round_trip(docs, Vocabulary.load()).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
             "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),

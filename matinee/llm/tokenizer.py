@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import list_column, starts_of
-from matinee.llm.batches import BATCH_BYTES, bytes_of, computed, cut_at, text_of
+from matinee.llm.batches import bytes_of, computed, cut_at, struct_of, text_of, with_fields
 from matinee.llm.vocabulary import SPACE_MARK, Vocabulary, whole_prefixes
 from matinee.llm.words import sums_per_text
 
+# A word is encoded only once within so many bytes of text.
+ENCODED_BYTES = 2 << 20
 # Longer fragments are too few to be worth reading in step.
 LONG_FRAGMENT = 40
 REMEMBERED_PAIRS = 400_000
@@ -34,7 +36,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, add_end: bool = True) -> Dat
     With ``add_end`` the end id follows, so a null or empty text is that id alone.
     """
     table = docs.sparkSession.sparkContext.broadcast(PrefixTable(vocabulary))
-    ids = computed(lambda texts: table.value.encode(texts, add_end), "array<int>", text_of(), BATCH_BYTES // 2)
+    ids = computed(lambda texts: table.value.encode(texts, add_end), "array<int>", text_of(), ENCODED_BYTES)
     return docs.withColumn("ids", ids)
 
 
@@ -48,6 +50,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", computed(lambda lists: decoded(lists, shared.value), "string", ids))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, add_end: bool = True) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+    table = docs.sparkSession.sparkContext.broadcast(PrefixTable(vocabulary))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = table.value.encode(texts, add_end)
+        return struct_of(ids=ids, decoded=decoded(ids, table.value.vocabulary))
+
+    both = computed(there_and_back, "ids array<int>, decoded string", text_of(), ENCODED_BYTES)
+    return with_fields(docs, both, lambda both: {"ids": both.ids, "decoded": both.decoded})
+
+
 class PrefixTable:
     """Encodes batches of texts. It remembers what it has worked out about pieces, within a fixed bound."""
 
