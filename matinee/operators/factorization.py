@@ -48,7 +48,7 @@ class _Subspace:
 
 
 def truncated_svd(
-    matrix: RatingMatrix, n_factors: int = 50, seed: int = 42, max_iterations: int = 200, tolerance: float = 3e-3
+    matrix: RatingMatrix, n_factors: int = 50, seed: int = 42, max_iterations: int = 200, tolerance: float = 2e-3
 ) -> tuple[DataFrame, DataFrame]:
     """User vectors X·V and orthonormal movie vectors V for the ``n_factors`` largest singular values of X.
 
@@ -60,7 +60,8 @@ def truncated_svd(
         return _no_vectors(matrix)
     blocked, rank = _blocked(matrix, "centered", n_factors)
     iterations = ((space.values[:rank].sum(), space) for space in _subspaces(blocked, rank, seed))
-    space = _until_settled(iterations, max_iterations, tolerance)
+    with blocked:
+        space = _until_settled(iterations, max_iterations, tolerance)
     jobs = [partial(materialize, side.rotated(space.rotation[:, :rank])) for side in (space.users, space.items)]
     return _named(*in_parallel(blocked.spark, jobs))
 
@@ -78,6 +79,14 @@ def nonnegative_factors(
     if not matrix.n_cells:
         return _no_vectors(matrix)
     blocked, rank = _blocked(matrix, "positive_part", n_factors)
+    with blocked:
+        sides = _until_settled(_nonnegative_iterations(blocked, rank, seed), max_iterations, tolerance)
+    return _named(*(side.vectors for side in sides))
+
+
+def _nonnegative_iterations(
+    blocked: BlockedMatrix, rank: int, seed: int
+) -> Iterator[tuple[float, tuple[Factors, Factors]]]:
     *_, space = islice(_subspaces(blocked, rank, seed), START_ITERATIONS)
     rotation = space.rotation[:, :rank] * _dominant_signs(space, rank)
 
@@ -88,16 +97,13 @@ def nonnegative_factors(
     def start_users(block: Block, gram: np.ndarray) -> tuple[np.ndarray, None]:
         return _descend(np.maximum(block.factors @ rotation, 0), block.product, gram), None
 
-    def iterations() -> Iterator[tuple[float, tuple[Factors, Factors]]]:
-        items = blocked.multiply("item", space.users, start_items, space.items)
-        users = blocked.multiply("user", items, partial(start_users, gram=items.gram), space.users)
-        while True:
-            # Every user's vector is scaled optimally, which makes this the explained sum of squares.
-            yield np.vdot(users.gram, items.gram), (users, items)
-            items = blocked.multiply("item", users, partial(_improve_items, gram=users.gram), items)
-            users = blocked.multiply("user", items, partial(_improve_users, gram=items.gram), users)
-
-    return _named(*(side.vectors for side in _until_settled(iterations(), max_iterations, tolerance)))
+    items = blocked.multiply("item", space.users, start_items, space.items)
+    users = blocked.multiply("user", items, partial(start_users, gram=items.gram), space.users)
+    while True:
+        # Every user's vector is scaled optimally, which makes this the explained sum of squares.
+        yield np.vdot(users.gram, items.gram), (users, items)
+        items = blocked.multiply("item", users, partial(_improve_items, gram=users.gram), items)
+        users = blocked.multiply("user", items, partial(_improve_users, gram=items.gram), users)
 
 
 def _blocked(matrix: RatingMatrix, value: str, n_factors: int) -> tuple[BlockedMatrix, int]:

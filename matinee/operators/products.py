@@ -1,7 +1,8 @@
 """Products of a sparse user-by-movie matrix X with the factors of either side, all three kept distributed.
 
 Users and movies are hashed into blocks. To multiply, each vector of the other side is sent once to every block with
-a cell that refers to it, rather than once per cell, and a task multiplies and updates one block in NumPy.
+a cell that refers to it, rather than once per cell, and a task multiplies and updates one block in NumPy. The cells
+are dealt to their tasks once and cached there, on top of a checkpoint, so that an iteration moves only vectors.
 
 A row of X that is too long for a block, such as a blockbuster's, would pull in a large share of the other side. Its
 cells are spread over blocks of their own, and only their partial products are sent to the row's home.
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from matinee.functions import arrays
 from matinee.functions.hashing import bucket_of, uniform
 from matinee.operators.matrix import OTHER_SIDE, RatingMatrix
-from matinee.operators.tiles import Columns, map_tiles
+from matinee.operators.tiles import Columns, dealt, map_tiles
 from matinee.runtime import TaskSizes, in_parallel, materialize, task_count
 
 FACTOR_SCHEMA = "id long, readers array<int>, factors array<float>, memory array<float>"
@@ -98,6 +100,13 @@ class BlockedMatrix:
             cells = cells.withColumn(f"{side}_tile", tile).drop("length")
         self.rows = dict(zip(OTHER_SIDE, in_parallel(self.spark, [partial(self._pack, cells, s) for s in OTHER_SIDE])))
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for rows in self.rows.values():
+            rows.unpersist()
+
     def random(self, side: str, width: int, seed: int) -> Factors:
         """Vectors of ``width`` random numbers that depend only on the seed and the id."""
         draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda column: uniform(seed, side, "id", column) - 0.5)
@@ -110,6 +119,7 @@ class BlockedMatrix:
         # Extra precision keeps the order in which tasks finish from showing in the sum.
         gram = self.spark.sparkContext.accumulator(np.longdouble(0), AddingAccumulatorParam(0.0))
         product = partial(_product, width=others.width)
+        in_place = partial(map_tiles, tasks=self.n_tasks, left_is_dealt=True)
 
         def update_block(rows: pa.Table, inputs: pa.Table) -> Iterator[Columns]:
             rows, own = rows.sort_by("id"), _having_role(inputs, "own").sort_by("id")
@@ -133,13 +143,13 @@ class BlockedMatrix:
         if self.has_long_rows[side]:
             away = F.col("tile") >= self.n_blocks
             pieces = self.rows[side].where(away)
-            partials = map_tiles(pieces, inputs.where(away), multiply_pieces, PARTIAL_SCHEMA, self.n_tasks)
+            partials = in_place(pieces, inputs.where(away), multiply_pieces, PARTIAL_SCHEMA)
             inputs = inputs.where(~away).unionByName(sent_home(partials, "partial"))
         inputs = inputs.withColumn("memory", F.lit(None).cast("array<float>"))
         if last is not None:
             inputs = inputs.unionByName(sent_home(last.vectors, "own"))
         # The blocks are updated in the last stage of this job, where Spark counts each task's sum exactly once.
-        vectors = materialize(map_tiles(self._at_home(side), inputs, update_block, FACTOR_SCHEMA, self.n_tasks))
+        vectors = materialize(in_place(self._at_home(side), inputs, update_block, FACTOR_SCHEMA))
         return Factors(vectors, len(gram.value), gram.value.astype(float))
 
     def _at_home(self, side: str) -> DataFrame:
@@ -158,12 +168,15 @@ class BlockedMatrix:
             )
         )
         rows = materialize(rows.select("tile", "id", "readers", "cells.other_id", "cells.value"))
-        if not self.has_long_rows[side]:
-            return rows
-        everywhere = F.sequence(F.lit(0), F.lit(2 * self.n_blocks - 1))
-        long_ids = materialize(rows.where(F.col("tile") >= self.n_blocks).select("id").distinct())
-        homes = long_ids.withColumns({"tile": bucket_of(self.n_blocks, "id"), "readers": everywhere})
-        return rows.unionByName(homes, allowMissingColumns=True)
+        if self.has_long_rows[side]:
+            everywhere = F.sequence(F.lit(0), F.lit(2 * self.n_blocks - 1))
+            long_ids = rows.where(F.col("tile") >= self.n_blocks).select("id").distinct()
+            homes = long_ids.withColumns({"tile": bucket_of(self.n_blocks, "id"), "readers": everywhere})
+            rows = rows.unionByName(homes, allowMissingColumns=True)
+        rows = dealt(rows, self.n_tasks).persist()
+        # Spark trusts the partitioning of a cache only once it is filled.
+        rows.write.format("noop").mode("append").save()
+        return rows
 
 
 def _having_role(inputs: pa.Table, role: str) -> pa.Table:

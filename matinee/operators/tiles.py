@@ -17,7 +17,14 @@ Columns = Mapping[str, Any]
 TileFunction = Callable[[pa.Table, pa.Table], Iterable[Columns]]
 
 
-def map_tiles(left: DataFrame, right: DataFrame, function: TileFunction, schema: str, tasks: int) -> DataFrame:
+def dealt(rows: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` in the partitions where ``map_tiles`` wants them."""
+    return rows.repartitionById(min(tasks, MAX_TASKS), "tile")
+
+
+def map_tiles(
+    left: DataFrame, right: DataFrame, function: TileFunction, schema: str, tasks: int, left_is_dealt: bool = False
+) -> DataFrame:
     """Call ``function`` on the rows of both tables that share a ``tile`` number, if ``left`` has any.
 
     Callers number their tiles so that each holds a bounded amount of data. Tiles are dealt to ``tasks`` tasks by
@@ -32,11 +39,11 @@ def map_tiles(left: DataFrame, right: DataFrame, function: TileFunction, schema:
         batches = [pa.RecordBatch.from_pydict(part, arrow_output) for part in parts]
         return pa.Table.from_batches(batches, arrow_output).combine_chunks()
 
-    def by_tile(rows: DataFrame) -> GroupedData:
+    def by_tile(rows: DataFrame, is_dealt: bool = False) -> GroupedData:
         # Null arrays are ten times slower to convert to Arrow than empty ones. The aliases give fresh column
         # identities, without which Spark confuses the two sides of a cogroup that stem from the same table.
         values = {name: f"coalesce({name}, array())" if "array" in kind else name for name, kind in rows.dtypes}
         renamed = rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
-        return renamed.repartitionById(min(tasks, MAX_TASKS), "tile").groupBy("tile")
+        return (renamed if is_dealt else dealt(renamed, tasks)).groupBy("tile")
 
-    return by_tile(left).cogroup(by_tile(right)).applyInArrow(run, output)
+    return by_tile(left, left_is_dealt).cogroup(by_tile(right)).applyInArrow(run, output)
