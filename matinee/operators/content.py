@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,17 +11,17 @@ from matinee.arguments import require_positive, require_share
 from matinee.functions.ranking import top_n, with_shortlist
 from matinee.functions.scale import MAX_RATING, is_liked
 from matinee.functions.vectors import norm, scaled, sparse_dot
-from matinee.operators.factor_search import best_products
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.popularity import top_rated
+from matinee.operators.popularity import top_rated_lists
 from matinee.operators.ratings import valid_ratings
-from matinee.operators.retrieval import ranked, scan, scan_is_cheap, search, with_floor
+from matinee.operators.retrieval import ranked, scan, search, with_floor
 from matinee.operators.skew import lookup
 from matinee.operators.text import TextIndex, term_sums
 from matinee.runtime import counted, in_parallel, materialize
 
 # The first pass goes through a movie's heaviest terms until what is left of its unit vector is shorter than this.
 FIRST_PASS_LENGTH = 0.85
+CALIBRATION_MOVIES = 256
 
 
 def similar_items(index: TextIndex, n: int = 10, items: DataFrame | None = None) -> DataFrame:
@@ -27,30 +29,31 @@ def similar_items(index: TextIndex, n: int = 10, items: DataFrame | None = None)
 
     Returns ``query_item_id``, ``rank``, ``item_id`` and ``similarity``; movies with similarity 0 fill short lists.
     """
-    require_positive(n=n)
-    queries, n_queries = index.vectors, index.n_movies
+    queries = index.vectors
     if items is not None:
-        queries, n_queries = counted(queries.join(items.select("item_id").distinct(), "item_id", "left_semi"))
-    queries = queries.withColumnRenamed("item_id", "query_id")
-    if scan_is_cheap(queries.sparkSession, n_queries, index.n_movies):
-        return _as_similar(ranked(_others(scan(queries, n_queries, index.vectors, index.n_movies, n + 1)), n))
+        queries = queries.join(items.select("item_id").distinct(), "item_id", "left_semi")
+    return best_matches(queries, index.vectors, n)
 
-    matches, floors = _search_by_terms(queries, index, n, optimism=1.0)
-    zeros = index.vectors.select("item_id", F.lit(0.0).alias("score"))
-    filler = with_shortlist(floors.where(F.col("floor") <= 0).select("query_id"), zeros, n + 1).drop("rank")
-    return _as_similar(_ranked_once(matches.unionByName(filler), n))
+
+def best_matches(queries: DataFrame, among: DataFrame, n: int = 10) -> DataFrame:
+    """``similar_items`` for one table of text vectors ``among`` those of another."""
+    require_positive(n=n)
+    by_terms = _TermSearch(queries, among, n)
+    zeros = among.select("item_id", F.lit(0.0).alias("score"))
+    filler = with_shortlist(by_terms.queries.where(F.col("floor") <= 0).select("query_id"), zeros, n + 1).drop("rank")
+    return _as_similar(_ranked_once(by_terms.matches().unionByName(filler), n))
 
 
-def approximate_similar_items(index: TextIndex, n: int = 10, optimism: float = 0.7) -> DataFrame:
-    """Nearly the positive matches of ``similar_items``, with true similarities.
+def approximate_similar_items(index: TextIndex, n: int = 10, recall: float = 0.97, seed: int = 42) -> DataFrame:
+    """About the share ``recall`` of the positive matches of ``similar_items``, with true similarities.
 
-    The search assumes that no movie reaches more than the share ``optimism`` of what it could in theory, and so stops
-    before the most common terms. No match returned is worse than ``optimism`` times one that was missed.
+    The search assumes that no movie reaches more than some share of what it could in theory, and so stops before the
+    most common terms. That share is the smallest with which a sample of movies reaches the ``recall``.
     """
     require_positive(n=n)
-    require_share(optimism=optimism)
-    matches, _ = _search_by_terms(index.vectors.withColumnRenamed("item_id", "query_id"), index, n, optimism)
-    return _as_similar(_ranked_once(matches, n))
+    require_share(recall=recall)
+    by_terms = _TermSearch(index.vectors, index.vectors, n)
+    return _as_similar(_ranked_once(by_terms.matches(by_terms.optimism_for(recall, seed)), n))
 
 
 def more_like_this(index: TextIndex, items: DataFrame, n: int = 10) -> DataFrame:
@@ -121,43 +124,72 @@ def profile_lists(
         return matrix.cells_of(chosen).withColumnRenamed("user_id", "query_id") if exclude_seen else None
 
     def by_profile() -> DataFrame:
-        on_scale = scaled("weights", F.try_divide(F.lit(MAX_RATING), norm("weights"))).alias("weights")
         chosen = profiles.join(users, "user_id", "left_semi")
-        queries, n_queries = counted(chosen.select(F.col("user_id").alias("query_id"), "terms", on_scale))
+        queries, n_queries = counted(chosen.select(F.col("user_id").alias("query_id"), "terms", _on_rating_scale()))
         matches = scan(queries, n_queries, index.vectors, index.n_movies, n, seen_by(queries))
         return ranked(matches, n).withColumn("source", F.lit("profile"))
 
     def by_mean_rating() -> DataFrame:
-        # As vectors of one number, the same search skips however many of the best movies a user has seen.
-        queries = users.join(profiles, "user_id", "left_anti").select(
-            F.col("user_id").alias("query_id"), F.array(F.lit(1.0)).alias("vector"), F.lit(0.0).alias("offset")
-        )
-        items = top_rated(matrix.items).select("item_id", F.array("score").alias("vector"))
-        return best_products(queries, items, n, seen_by(queries)).withColumn("source", F.lit("top_rated"))
+        newcomers = users.join(profiles, "user_id", "left_anti")
+        return top_rated_lists(newcomers, matrix, n, exclude_seen).withColumn("source", F.lit("top_rated"))
 
     personal, fallback = in_parallel(users.sparkSession, [by_profile, by_mean_rating])
-    return personal.unionByName(fallback).withColumnRenamed("query_id", "user_id")
+    return personal.withColumnRenamed("query_id", "user_id").unionByName(fallback)
 
 
-def _search_by_terms(queries: DataFrame, index: TextIndex, n: int, optimism: float) -> tuple[DataFrame, DataFrame]:
-    """Matches, some repeated, that include each query's best ``n``; and the queries with the ``floor`` they had.
+def audiences(vectors: DataFrame, profiles: DataFrame, n: int = 100) -> DataFrame:
+    """For each movie of the text ``vectors``, the ``n`` users whose profile fits best among those that share a term.
+
+    Returns ``item_id``, ``rank``, ``user_id`` and a ``score`` on the rating scale.
+    """
+    require_positive(n=n)
+    movies = vectors.select(F.col("item_id").alias("query_id"), "terms", "weights", F.lit(0.0).alias("floor"))
+    users = profiles.select(F.col("user_id").alias("item_id"), "terms", _on_rating_scale())
+    jobs = [partial(counted, rows.where(F.size("terms") > 0)) for rows in (movies, users)]
+    asking, among = in_parallel(vectors.sparkSession, jobs)
+    return ranked(scan(*asking, *among, n), n).toDF("item_id", "rank", "user_id", "score")
+
+
+def _on_rating_scale() -> Column:
+    return scaled("weights", F.try_divide(F.lit(MAX_RATING), norm("weights"))).alias("weights")
+
+
+class _TermSearch:
+    """A search through inverted lists of terms, which has made its first pass.
 
     A movie first meets those that share one of its heaviest terms. Any movie that shares only its lighter terms
     scores at most the length of that part of its vector, so it goes on through its terms only while that length can
     still beat its ``n``-th match. Terms as common as a genre weigh little and are seldom reached.
+
+    Attributes:
+        queries: the movies asking, with the ``floor`` that the first pass gave them.
     """
-    # Of movies with equal vectors, only the lowest ids can ever be listed.
-    contenders = materialize(top_n(index.vectors, ["terms", "weights"], ["item_id"], n + 1).drop("rank"))
-    members = contenders.withColumn("bucket", F.explode("terms"))
-
-    def matches(probes: DataFrame) -> DataFrame:
-        return search(materialize(probes.drop("remaining")), members, n + 1)
-
-    early = F.col("remaining") >= FIRST_PASS_LENGTH
-    first = materialize(_ranked_once(matches(_probes(queries).where(early)), n))
-    floors = with_floor(queries, first, n)
-    further = _probes(floors).where(~early & (F.col("remaining") * optimism > F.col("floor")))
-    return first.drop("rank").unionByName(matches(further)), floors
+
+    def __init__(self, queries: DataFrame, among: DataFrame, n: int):
+        queries = queries.withColumnRenamed("item_id", "query_id")
+        # Of movies with equal vectors, only the lowest ids can ever be listed.
+        contenders = materialize(top_n(among, ["terms", "weights"], ["item_id"], n + 1).drop("rank"))
+        self.n, self.members = n, contenders.withColumn("bucket", F.explode("terms"))
+        self.early = F.col("remaining") >= FIRST_PASS_LENGTH
+        first = materialize(_ranked_once(self._search(_probes(queries).where(self.early)), n))
+        self.first, self.queries = first.drop("rank"), with_floor(queries, first, n)
+
+    def matches(self, optimism: float = 1.0, queries: DataFrame | None = None) -> DataFrame:
+        """Matches, some repeated, that with an ``optimism`` of 1 include the best ``n`` of all or some ``queries``."""
+        promising = ~self.early & (F.col("remaining") * optimism >= F.col("floor"))
+        return self.first.unionByName(self._search(_probes(queries or self.queries).where(promising)))
+
+    def optimism_for(self, recall: float, seed: int) -> float:
+        """The smallest optimism with which a bounded sample of the queries finds ``recall`` of its exact matches."""
+        sample = materialize(self.queries.orderBy(F.xxhash64(F.lit(seed), "query_id")).limit(CALIBRATION_MOVIES))
+        truth = _ranked_once(self.matches(queries=sample).join(F.broadcast(sample), "query_id", "left_semi"), self.n)
+        enough = F.when(self.early, 0.0).otherwise(F.greatest(F.col("floor") / F.col("remaining"), F.lit(0.0)))
+        shared_terms = self.members.join(F.broadcast(truth), "item_id").join(_probes(sample), ["query_id", "bucket"])
+        needed = shared_terms.groupBy("query_id", "item_id").agg(F.min(enough).alias("needed"))
+        return needed.agg(F.coalesce(F.percentile("needed", recall), F.lit(1.0))).first()[0]
+
+    def _search(self, probes: DataFrame) -> DataFrame:
+        return search(materialize(probes.drop("remaining")), self.members, self.n + 1)
 
 
 def _probes(queries: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The best movies for dense user vectors, leaving out the movies that cannot win.
 
 A dot product is at most the product of the two lengths, so the longest movie vectors are scored first. They give
-each user a score to beat. The other movies are bucketed by length, and a user visits only the buckets that could
-still beat it, which is exact (Teflioudi, Gemulla and Mykytiuk, 2015). The approximate search also buckets by
-direction, and replaces the worst case by what a sample of users shows to be enough.
+each user a score to beat. The other movies are bucketed by length and direction, and a user visits only the buckets
+whose longest vector and widest angle could still beat it, which is exact (Teflioudi, Gemulla and Mykytiuk, 2015). The
+approximate search replaces that worst case by what a sample of users shows to be enough.
 
 Columns are those of ``matinee.operators.retrieval``; queries have an ``offset``.
 """
@@ -16,39 +16,44 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_share
 from matinee.functions import arrays
-from matinee.functions.vectors import norm, scaled
-from matinee.operators.retrieval import ranked, scan, scan_is_cheap, search, with_floor
+from matinee.functions.vectors import norm
+from matinee.operators.retrieval import MATCH_SCHEMA, ranked, scan, search, with_floor
 from matinee.operators.skew import lookup
 from matinee.runtime import TaskSizes, counted, in_parallel, materialize, measured
 
 LENGTH_BANDS = 24
 BAND_RATIO = 1.2
-MAX_DIRECTIONS = 256
+MAX_DIRECTIONS = 1024
+# Directions are fitted on so many vectors each, in so many steps.
+SAMPLE_PER_DIRECTION, KMEANS_STEPS = 32, 5
 CALIBRATION_USERS = 512
 # No cosine exceeds the average of its direction by more than this, so it makes the search exact.
 FULL_SLACK = 2.0
+# Covers the rounding of angles that are computed from their cosines.
+ANGLE_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
 class _Buckets:
-    """For each bucket number, its longest vector (NaN if it is empty); for each direction, its mean unit vector."""
+    """Per bucket its longest vector (NaN if it is empty) and widest angle; per direction its mean unit vector."""
 
     lengths: np.ndarray
+    radii: np.ndarray
     centers: np.ndarray
 
     def slack_needed(self, vectors: np.ndarray, to_beat: np.ndarray) -> np.ndarray:
         """By how much a movie's cosine must exceed its direction's average for a bucket to reach ``to_beat``."""
         reach = np.linalg.norm(vectors, axis=1, keepdims=True) * self.lengths
         shortfall = to_beat[:, None] - np.repeat(vectors @ self.centers.T, LENGTH_BANDS, axis=1) * self.lengths
+        angles = np.repeat(_angles(vectors, self.centers), LENGTH_BANDS, axis=1)
+        at_best = reach * np.cos(np.clip(angles - self.radii - ANGLE_MARGIN, 0, np.pi / 2))
         with np.errstate(divide="ignore", invalid="ignore"):
-            return np.where(reach >= to_beat[:, None], np.where(reach > 0, shortfall / reach, -np.inf), np.inf)
+            return np.where(at_best >= to_beat[:, None], np.where(reach > 0, shortfall / reach, -np.inf), np.inf)
 
 
 def best_products(
@@ -63,23 +68,19 @@ def best_products(
     side = TaskSizes.of(spark).tile_side
     head_size = max(n, side // 4 if exact else side // 32)
     (queries, n_queries), n_items = in_parallel(spark, [partial(counted, queries), items.count])
-    if n_items <= head_size or (exact and scan_is_cheap(spark, n_queries, n_items)):
-        return ranked(scan(queries, n_queries, items, n_items, n, skips), n)
+    if not n_items:
+        return ranked(spark.createDataFrame([], MATCH_SCHEMA), n)
 
     by_length = items.withColumn("length", norm("vector"))
-    head, shape = measured(
-        by_length.orderBy(F.desc("length"), "item_id").limit(head_size),
-        shortest=F.min("length"),
-        width=F.max(F.size("vector")),
-    )
+    head, shape = measured(by_length.orderBy(F.desc("length"), "item_id").limit(head_size), shortest=F.min("length"))
 
     def search_head() -> tuple[DataFrame, DataFrame]:
-        found = materialize(ranked(scan(queries, n_queries, head, head_size, n, skips), n))
+        found = materialize(ranked(scan(queries, n_queries, head, min(head_size, n_items), n, skips), n))
         return found, with_floor(queries, found, n).withColumn("to_beat", F.col("floor") - F.col("offset"))
 
     def bucket_rest() -> tuple[DataFrame, _Buckets]:
-        n_directions = 1 if exact else min(MAX_DIRECTIONS, math.ceil(8 * n_items / side))
-        return _bucketed(by_length.join(head, "item_id", "left_anti"), n_directions, seed, **shape)
+        centers = _directions(items, min(MAX_DIRECTIONS, math.ceil(2 * n_items / side)), seed)
+        return _bucketed(by_length.join(head, "item_id", "left_anti"), centers, **shape)
 
     def search_sample() -> DataFrame | None:
         if exact:
@@ -96,24 +97,41 @@ def best_products(
     return ranked(first.drop("rank").unionByName(search(_probes(waiting, buckets, slack), rest, n, skips)), n)
 
 
-def _bucketed(
-    items: DataFrame, n_directions: int, seed: int, shortest: float, width: int
-) -> tuple[DataFrame, _Buckets]:
+def _units(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.divide(vectors, lengths, out=np.zeros(vectors.shape), where=lengths > 0)
+
+
+def _angles(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(_units(vectors) @ _units(centers).T, -1, 1))
+
+
+def _directions(items: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Mean unit vectors from spherical k-means on a bounded sample. Any would give exact results; good ones prune."""
+    sample = items.orderBy(F.xxhash64(F.lit(seed), "item_id")).limit(count * SAMPLE_PER_DIRECTION).toArrow()
+    units = _units(arrays.as_matrix(sample["vector"]))
+    centers = units[:count]
+    for _ in range(KMEANS_STEPS):
+        nearest, centers = (units @ _units(centers).T).argmax(axis=1), np.zeros_like(centers)
+        np.add.at(centers, nearest, units / np.bincount(nearest)[nearest, None])
+    return centers
+
+
+def _bucketed(items: DataFrame, centers: np.ndarray, shortest: float) -> tuple[DataFrame, _Buckets]:
     """Give movies a ``bucket`` by direction and by how much shorter they are than the ``shortest`` of the head."""
-    centers = np.zeros((1, width))
-    items = items.withColumn("direction", F.lit(0))
-    if n_directions > 1:
-        unit = scaled("vector", F.coalesce(F.try_divide(F.lit(1.0), "length"), F.lit(0.0)))
-        items = materialize(items.drop("direction").withColumn("features", array_to_vector(unit)))
-        model = KMeans(k=n_directions, initMode="random", maxIter=4, seed=seed, predictionCol="direction").fit(items)
-        items, centers = model.transform(items), np.array(model.clusterCenters())
+
+    @F.arrow_udf("direction long, angle double")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        angles = _angles(arrays.as_matrix(vectors), centers)
+        return pa.StructArray.from_arrays([angles.argmin(axis=1), angles.min(axis=1)], ["direction", "angle"])
+
     band = F.least(F.floor(F.log(BAND_RATIO, F.try_divide(F.lit(shortest), "length"))), F.lit(LENGTH_BANDS - 1))
-    bucket = (F.col("direction") * LENGTH_BANDS + band).cast("int")
-    members = materialize(items.select("item_id", "vector", "length", bucket.alias("bucket")))
-    lengths = np.full(len(centers) * LENGTH_BANDS, np.nan)
-    for number, length in members.groupBy("bucket").max("length").collect():
-        lengths[number] = length
-    return members.drop("length"), _Buckets(lengths, centers)
+    bucket = (F.col("nearest.direction") * LENGTH_BANDS + band).cast("int")
+    members = materialize(items.withColumn("nearest", nearest("vector")).withColumn("bucket", bucket))
+    bounds = np.full((2, len(centers) * LENGTH_BANDS), np.nan)
+    for number, *longest_and_widest in members.groupBy("bucket").agg(F.max("length"), F.max("nearest.angle")).collect():
+        bounds[:, number] = longest_and_widest
+    return members.select("item_id", "vector", "bucket"), _Buckets(*bounds, centers)
 
 
 def _probes(queries: DataFrame, buckets: _Buckets, slack: float) -> DataFrame:
@@ -122,7 +140,7 @@ def _probes(queries: DataFrame, buckets: _Buckets, slack: float) -> DataFrame:
     @F.arrow_udf("array<int>")
     def promising(vectors: pa.Array, to_beat: pa.Array) -> pa.Array:
         matrix, needed = arrays.as_matrix(vectors), to_beat.to_numpy()
-        runs = arrays.chunks(len(matrix), CALIBRATION_USERS)
+        runs = arrays.chunks(len(matrix), 32 * arrays.CACHE_ELEMENTS // len(buckets.lengths))
         visit = np.vstack([buckets.slack_needed(matrix[run], needed[run]) <= slack for run in runs])
         return arrays.list_column(visit.sum(axis=1), np.nonzero(visit)[1].astype(np.int32))
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.hashing import hex_draw
-from matinee.functions.ranking import with_shortlist
+from matinee.functions.ranking import best_first, shortlist, top_n, with_shortlist
 from matinee.functions.scale import NEUTRAL_RATING
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.skew import with_positions
+from matinee.operators.skew import lookup, with_positions
 from matinee.runtime import counted
 
 TOP_RATED_MINIMUM = 5
@@ -38,6 +38,20 @@ def top_rated(items: DataFrame, minimum: int = TOP_RATED_MINIMUM) -> DataFrame:
     return enough.select("item_id", F.col("mean_rating").alias("score"), "n_ratings")
 
 
+def top_rated_lists(users: DataFrame, matrix: RatingMatrix, n: int = 10, exclude_seen: bool = True) -> DataFrame:
+    """The ``n`` ``top_rated`` movies for each of the distinct ``users``, from one ranking for all.
+
+    Somebody who has seen m movies finds ``n`` others among the first ``n`` + m, so nobody looks further.
+    """
+    scores = top_rated(matrix.items).drop("n_ratings")
+    if not exclude_seen:
+        return with_shortlist(users, scores, n)
+    depth, own_depth = n + matrix.longest("user"), (n + F.coalesce("n_cells", F.lit(0))).cast("int")
+    places = users.join(matrix.users, "user_id", "left").withColumn("rank", F.explode(F.sequence(F.lit(1), own_depth)))
+    listed = lookup(places.select("user_id", "rank"), shortlist(scores, depth), "rank", table_rows=depth)
+    return top_n(listed.join(matrix.cells_of(users), ["user_id", "item_id"], "left_anti"), ["user_id"], best_first(), n)
+
+
 def random_lists(users: DataFrame, movies: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
     """``n`` different movies for each of the distinct ``users``, drawn uniformly and independently per user.
 

@@ -9,13 +9,14 @@ Scores exist only inside a task, a few columns of a matrix product at a time; no
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import arrays
@@ -24,6 +25,8 @@ from matinee.functions.ranking import TIE_MARGIN, best_first, top_n
 from matinee.operators.tiles import Columns, map_tiles
 from matinee.runtime import TaskSizes, task_count
 
+log = logging.getLogger(__name__)
+
 MATCH_SCHEMA = "query_id long, item_id long, score double"
 QUERIES_AT_ONCE = 64
 
@@ -39,12 +42,6 @@ def with_floor(queries: DataFrame, found: DataFrame, n: int) -> DataFrame:
     return queries.join(last, "query_id", "left").fillna(-math.inf, ["floor"])
 
 
-def scan_is_cheap(spark: SparkSession, n_queries: int, n_items: int) -> bool:
-    """Whether either side is so small that a ``scan`` costs less than bucketing the movies for a ``search``."""
-    side = TaskSizes.of(spark).tile_side
-    return n_items <= side or n_queries <= side // 4
-
-
 def scan(
     queries: DataFrame, n_queries: int, items: DataFrame, n_items: int, n: int, skips: DataFrame | None = None
 ) -> DataFrame:
@@ -54,26 +51,36 @@ def scan(
     return _search(probes, np.array([n_queries]), members, np.array([n_items]), n, skips)
 
 
-def search(probes: DataFrame, members: DataFrame, n: int, skips: DataFrame | None = None) -> DataFrame:
+def search(
+    probes: DataFrame, members: DataFrame, n: int, skips: DataFrame | None = None, min_common: int = 0
+) -> DataFrame:
     """Matches that include each query's best ``n`` in every ``bucket`` that it probes. Both inputs are read twice.
 
-    Buckets are a bounded set of small numbers, such as the terms of a vocabulary.
+    Buckets are a bounded set of small numbers, such as the terms of a vocabulary. Two dense vectors score 0 unless
+    they have ``min_common`` positive components in common.
     """
     sides = probes.select("bucket", F.lit(0).alias("side")).union(members.select("bucket", F.lit(1)))
     counts = sides.groupBy("side", "bucket").count().collect()
     sizes = np.zeros((2, 1 + max((row.bucket for row in counts), default=0)), dtype=np.int64)
     for side, bucket, count in counts:
         sizes[side, bucket] = count
-    return _search(probes, sizes[0], members, sizes[1], n, skips)
+    return _search(probes, sizes[0], members, sizes[1], n, skips, min_common)
 
 
 def _search(
-    probes: DataFrame, n_queries: np.ndarray, members: DataFrame, n_items: np.ndarray, n: int, skips: DataFrame | None
+    probes: DataFrame,
+    n_queries: np.ndarray,
+    members: DataFrame,
+    n_items: np.ndarray,
+    n: int,
+    skips: DataFrame | None,
+    min_common: int = 0,
 ) -> DataFrame:
     """Cut every bucket on both sides, into blocks of queries and shards of movies, and search each such tile."""
     spark = probes.sparkSession
     side = TaskSizes.of(spark).tile_side
     work = n_queries * n_items.astype(float)
+    log.info("Scoring %d pairs", work.sum())
     n_tasks = task_count(spark, work.sum(), side * side, smallest_share=1 / 256)
     shards = np.maximum(np.ceil(n_items / side), 1).astype(int)
     fair_blocks = np.rint(n_tasks * work / max(work.sum(), 1) / shards)
@@ -91,14 +98,14 @@ def _search(
         skipped = in_tiles(skips.select("bucket", "query_id", "item_id"), own_block, own_shard)
         left = left.unionByName(skipped, allowMissingColumns=True)
     right = in_tiles(members, each_of(n_blocks), own_shard)
-    return map_tiles(left, right, partial(_search_tile, n=n), MATCH_SCHEMA, n_tasks)
+    return map_tiles(left, right, partial(_search_tile, n=n, min_common=min_common), MATCH_SCHEMA, n_tasks)
 
 
 def _per_bucket(values: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(map(str, values))})[bucket]")
 
 
-def _search_tile(left: pa.Table, items: pa.Table, n: int) -> Iterator[Columns]:
+def _search_tile(left: pa.Table, items: pa.Table, n: int, min_common: int) -> Iterator[Columns]:
     queries, skips = left.filter(left["item_id"].is_null()), left.filter(left["item_id"].is_valid())
     if not items.num_rows:
         return
@@ -108,7 +115,7 @@ def _search_tile(left: pa.Table, items: pa.Table, n: int) -> Iterator[Columns]:
     skipping_query = np.where(skipped_item < 0, -1, arrays.positions_in(query_ids, skips["query_id"].to_numpy()))
     floors = queries["floor"].to_numpy() if "floor" in left.column_names else np.full(len(query_ids), -np.inf)
 
-    products = _dense_products(items) if "vector" in items.column_names else _sparse_products(items)
+    products = _dense_products(items, min_common) if "vector" in items.column_names else _sparse_products(items)
     for chunk in arrays.chunks(len(query_ids), QUERIES_AT_ONCE):
         scores = products(queries[chunk])
         if "offset" in left.column_names:
@@ -119,10 +126,16 @@ def _search_tile(left: pa.Table, items: pa.Table, n: int) -> Iterator[Columns]:
         yield {"query_id": query_ids[chunk][columns], "item_id": item_ids[rows], "score": scores[rows, columns]}
 
 
-def _dense_products(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
+def _dense_products(items: pa.Table, min_common: int) -> Callable[[pa.Table], np.ndarray]:
     """A function from some queries (across) to their dot products with the ``items`` (down)."""
     vectors = arrays.as_matrix(items["vector"])
-    return lambda queries: vectors @ arrays.as_matrix(queries["vector"]).T
+
+    def products(queries: pa.Table) -> np.ndarray:
+        asking = arrays.as_matrix(queries["vector"]).T
+        scores = vectors @ asking
+        return scores * (np.sign(vectors) @ np.sign(asking) >= min_common) if min_common > 1 else scores
+
+    return products
 
 
 def _sparse_products(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:

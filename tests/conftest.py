@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable, Iterator
 
@@ -37,6 +38,13 @@ def sample_folder(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempP
     return samples.write_tables(tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture
+def pairs_scored(caplog: pytest.LogCaptureFixture) -> Callable[[], float]:
+    """How many pairs the searches of this test have scored so far."""
+    caplog.set_level(logging.INFO, "matinee")
+    return lambda: sum(record.args[0] for record in caplog.records if record.name == "matinee.operators.retrieval")
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for one test."""

@@ -1,5 +1,6 @@
 """Text features, similar movies and lists from taste profiles."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def test_keywords_count_the_whole_text_and_bridge_stop_words(spark):
 
 
 @pytest.mark.parametrize("tile_side", [16_384, 12])
-def test_similar_movies_by_scan_and_by_terms(model, catalogue, task_sizes, tile_side):
+def test_similar_movies_whatever_the_size_of_tiles(model, catalogue, task_sizes, tile_side):
     task_sizes(tile_side=tile_side)
     assert_rows(model.similar_movies(n=6), brute_force.ranked_rows(catalogue.similar(6)))
 
@@ -74,6 +75,17 @@ def test_lists_from_profiles_and_from_top_rated_movies(spark, model, catalogue,
     assert_rows(lists.drop_columns("source"), wanted)
 
 
+def test_approximate_search_skips_most_pairs_and_keeps_its_recall(spark, pairs_scored):
+    random = np.random.default_rng(0)
+    titles = [" ".join(f"word{number}" for number in random.integers(0, 300, 3)) for _ in range(3000)]
+    rows = [(item, title, samples.GENRES[item % 2]) for item, title in enumerate(titles)]
+    movies = samples.table("item_id title genres release_year", rows)
+    found = content.approximate_similar_items(TextIndex.of(spark.createDataFrame(movies), [])).toPandas()
+    tenth = {item: entries[-1][1] for item, entries in brute_force.Catalogue(movies, []).similar(10).items()}
+    assert (found.similarity >= found.query_item_id.map(tenth) - 1e-9).sum() >= 0.93 * 10 * len(rows)
+    assert pairs_scored() < 0.1 * len(rows) ** 2
+
+
 def test_worked_example(spark):
     movies = frame(spark, "item_id title genres", FIVE_MOVIES)
     ratings = rating_frame(spark, [(1, 1, 5.0), (1, 3, 4.0), (2, 2, 5.0), (2, 4, 3.0), (3, 1, 1.0)])

@@ -8,7 +8,9 @@ from pyspark import TaskContext
 
 from matinee import FactorModel, RatingMatrix
 from matinee.functions import arrays
+from matinee.operators import products
 from matinee.operators.factor_scoring import fold_in
+from matinee.operators.factor_search import best_products
 from tests import brute_force, samples
 from tests.comparing import assert_rows
 from tests.samples import frame, rating_frame
@@ -97,6 +99,33 @@ def test_pruned_search_equals_scoring_everything(spark, svd, dense, task_sizes,
     assert_rows(lists.drop("source"), brute_force.ranked_rows(wanted))
 
 
+@pytest.mark.parametrize("recall", [1.0, 0.95])
+def test_directions_prune_movies_of_equal_length(spark, task_sizes, pairs_scored, recall):
+    task_sizes(tile_side=400)
+    random = np.random.default_rng(0)
+    users, items = (brute_force.unit_rows(random.normal(size=(count, 3))) for count in (3000, 5000))
+    queries = frame(spark, "user_id factors", list(enumerate(users.tolist()))).toDF("query_id", "vector")
+    movies = frame(spark, "item_id factors", list(enumerate(items.tolist()))).toDF("item_id", "vector")
+    found = best_products(queries.selectExpr("*", "0D AS offset"), movies, 3, recall=recall).toPandas()
+    third_best = np.partition(users @ items.T, -3)[:, -3]
+    assert len(found) == 9000 and (found.score >= third_best[found.query_id] - 1e-9).mean() >= 2 * recall - 1
+    assert pairs_scored() < 0.4 * len(users) * len(items)
+
+
+def test_an_iteration_shuffles_vectors_but_no_cells(matrix, monkeypatch):
+    plans, materialize = [], products.materialize
+    with products.BlockedMatrix(matrix, matrix.cells.withColumnRenamed("rating", "value"), 4) as blocked:
+        users = blocked.multiply("user", blocked.random("item", 4, seed=0))
+        monkeypatch.setattr(products, "materialize", lambda rows: plans.append(rows) or materialize(rows))
+        blocked.multiply("item", users)
+    cells, vectors = (plans[0]._jdf.queryExecution().executedPlan().initialPlan().children().apply(n) for n in (0, 1))
+
+    def shuffled(node) -> bool:
+        return node.nodeName() == "Exchange" or node.children().nonEmpty() and shuffled(node.children().head())
+
+    assert shuffled(vectors) and not shuffled(cells)
+
+
 def test_predictions_clip_and_fall_back_but_lists_do_not_clip(spark):
     ratings = rating_frame(spark, [(1, 1, 4.0), (2, 1, 1.0)])
     users = frame(spark, "user_id factors", [(1, [2.0, 0.0]), (2, [float("nan"), 1.0]), (3, [1.0, 1.0])])
