@@ -6,31 +6,30 @@ so the work follows the real overlaps and no table of pairs is shuffled. Two kin
 
 * A *hub* is a feature that a large share of all vectors hold, such as a blockbuster. Its list is never expanded.
   Every vector carries its ratings of the few hubs instead, and their part of a similarity is added on the spot.
+  Vectors that share nothing else meet in ``matinee.operators.hubs``.
 * A *wide* vector, such as a blockbuster among movies, reaches too many list entries for one task. It is left to
   salted joins and partial aggregation, which spread it over the cluster.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_choice, require_positive
 from matinee.functions.hashing import bucket_of, each_of
 from matinee.functions.ranking import best_first, top_n
-from matinee.functions.vectors import norm, scaled
 from matinee.operators.matrix import OTHER_SIDE, RatingMatrix
 from matinee.operators.skew import lookup
-from matinee.runtime import TaskSizes, counted, materialize, measured, task_count
+from matinee.runtime import TaskSizes, materialize, measured, task_count
 
-MAX_HUBS = 16
-# A feature is a hub if its list alone makes this share of the pairs that all ordinary lists make.
-HUB_SHARE = 1 / 8
-# Shares of a vector's length that agree to this many parts differ by rounding only.
-SHARE_UNITS = 1e13
+# Every hub makes the pairs of the ordinary lists dearer by this share, because its ratings travel with them.
+HUB_COST = 1 / 8
+# A hub is held by at least this share of all vectors. So the candidates are bounded by the length of an average one.
+HUB_SHARE = 1 / 64
 # A task that holds every list anyway may compute this many times more products than a tile has entries.
 WHOLE_INDEX_FACTOR = 8
 
@@ -53,12 +52,11 @@ class RatingVectors:
     min_common: int
 
     @classmethod
-    def of(cls, matrix: RatingMatrix, side: str, min_common: int = 1, max_hubs: int = MAX_HUBS) -> RatingVectors:
+    def of(cls, matrix: RatingMatrix, side: str, min_common: int = 1, max_hubs: int | None = None) -> RatingVectors:
         require_choice("side", side, OTHER_SIDE)
         require_positive(min_common=min_common)
         other = OTHER_SIDE[side]
-        # With fewer hubs than the minimum overlap, a pair that shares only hubs cannot qualify.
-        hubs = _find_hubs(matrix, other, max_hubs if min_common == 1 else min(max_hubs, min_common - 1))
+        hubs = _find_hubs(matrix, other)[:max_hubs]
         roles = {f"{side}_id": "id", f"{other}_id": "feature"}
 
         vectors = matrix.margin(side).withColumnsRenamed(roles)
@@ -126,20 +124,10 @@ class InvertedIndex:
         return cls(vectors, vectors.entries, F.col("degree"))
 
     @classmethod
-    def of(cls, vectors: RatingVectors, k: int = 0) -> InvertedIndex:
-        """Full lists, except that a hub lists only those who can be among somebody's ``k`` nearest by hubs alone.
-
-        Vectors whose hub ratings point in the same direction appeal to everybody in the same order, which is that
-        of the share of their length that lies on hubs. So each direction needs just its first ``k`` + 1.
-        """
-        members, hub_length = vectors.entries.where(~vectors.is_hub), 0
-        if vectors.hubs and k:
-            direction = F.transform(scaled("hub_ratings", SHARE_UNITS / norm("hub_ratings")), lambda x: F.rint(x))
-            share = F.rint(SHARE_UNITS * norm("hub_ratings") / F.col("norm"))
-            leaders = top_n(vectors.entries.where(vectors.is_hub), ["feature", direction], [-share, "id"], k + 1)
-            leaders, hub_length = counted(leaders) if len(vectors.hubs) > 1 else (leaders, k + 1)
-            members = members.unionByName(leaders.drop("rank"))
-        return cls(vectors, members, F.when(vectors.is_hub, hub_length).otherwise(F.col("degree")))
+    def of(cls, vectors: RatingVectors) -> InvertedIndex:
+        """Full lists of all features but the hubs."""
+        length = F.when(vectors.is_hub, 0).otherwise(F.col("degree"))
+        return cls(vectors, vectors.entries.where(~vectors.is_hub), length)
 
     def heads(self, size: int) -> InvertedIndex:
         """Every list cut to the ``size`` vectors that weigh its feature most."""
@@ -149,6 +137,16 @@ class InvertedIndex:
         members = self.members.where(~is_long).unionByName(heads)
         return InvertedIndex(self.vectors, members, F.least(self.length, F.lit(size)))
 
+    def among(self, ids: DataFrame) -> InvertedIndex:
+        """Every list cut to the vectors with the given distinct ``id`` values."""
+        busiest = self.vectors.matrix.longest(self.vectors.side)
+        return InvertedIndex(self.vectors, lookup(self.members, ids, "id", "left_semi", busiest), self.length)
+
+    @property
+    def capacity(self) -> int:
+        """The list entries that fit a task. Each holds four numbers, and one more for every hub."""
+        return self._sizes.tile_entries * 5 // (4 + max(len(self.vectors.hubs), 1))
+
     @property
     def max_reach(self) -> int:
         """The most list entries that one vector may ask of a task."""
@@ -172,7 +170,7 @@ class InvertedIndex:
         wide = reach.where(is_wide).select("id") if totals["n_wide"] else None
         narrow = requests if wide is None else lookup(requests, wide, "id", "left_anti")
 
-        capacity, n_entries = self._sizes.tile_entries, self.vectors.matrix.n_cells
+        capacity, n_entries = self.capacity, self.vectors.matrix.n_cells
         factor = WHOLE_INDEX_FACTOR if n_entries <= capacity else 1
         count = task_count(spark, totals["work"], capacity * factor, smallest_share=1 / (16 * factor))
         if vectors_per_block is not None:
@@ -233,13 +231,14 @@ def joined_similarities(vectors: RatingVectors, ids: DataFrame) -> DataFrame:
     )
 
 
-def _find_hubs(matrix: RatingMatrix, side: str, limit: int) -> list[int]:
-    """The busiest features, if their lists would crowd a task or make more pairs than carrying their ratings costs."""
+def _find_hubs(matrix: RatingMatrix, side: str) -> list[int]:
+    """As many of the busiest features as make the pairs of the remaining lists cheapest."""
     sizes = TaskSizes.of(matrix.cells.sparkSession)
-    if not limit or matrix.longest(side) <= sizes.list_piece:
+    shortest = max(sizes.list_piece, HUB_SHARE * matrix.count(OTHER_SIDE[side]))
+    if matrix.longest(side) <= shortest:
         return []
-    busy = matrix.margin(side).where(F.col("n_cells") > sizes.list_piece).select(f"{side}_id", "n_cells")
-    degrees = dict(busy.orderBy(F.desc("n_cells"), f"{side}_id").limit(limit).collect())
-    other_pairs = matrix.cell_pairs(side) - math.fsum(degree**2 for degree in degrees.values())
-    too_many_pairs = min(HUB_SHARE * other_pairs, (sizes.tile_entries / 8) ** 2)
-    return [feature for feature, degree in degrees.items() if degree**2 > too_many_pairs]
+    busy = matrix.margin(side).where(F.col("n_cells") > shortest).select(f"{side}_id", "n_cells").collect()
+    features, degrees = zip(*sorted(busy, key=lambda row: (-row[1], row[0])))
+    remaining = matrix.cell_pairs(side) - np.cumsum(np.square([0, *degrees], dtype=float))
+    cheapest = np.argmin((remaining + matrix.n_cells) * (1 + HUB_COST * np.arange(len(remaining))))
+    return list(features[:cheapest])

@@ -6,14 +6,15 @@ the estimate is the user's mean plus the similarity-weighted mean of the voters'
 Between movies, it is the weighted mean of the voters' ratings. Without voters it is the mean rating of ``id``.
 
 Voters are chosen anew for every pair, so a stored list of each vector's nearest ones would give different answers.
-Similarities are instead computed in the task that uses them, and never stored or shuffled. Only the pairs that are
-too large for a task go through joins.
+Similarities are instead computed in the task that uses them, and never stored or shuffled. Only the few nearest
+voters on a hub, and the pairs that are too large for a task, go through joins.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,18 @@ from pyspark.sql import functions as F
 from matinee.functions.hashing import bucket_of, each_of
 from matinee.functions.ranking import best_first, top_n
 from matinee.functions.scale import clipped
+from matinee.operators.hubs import nearest_by_hubs
 from matinee.operators.inverted_index import Blocks, InvertedIndex, RatingVectors, joined_similarities
 from matinee.operators.matrix import OTHER_SIDE
 from matinee.operators.overlaps import IndexTile
 from matinee.operators.popularity import with_popular_fallback
 from matinee.operators.skew import lookup
 from matinee.operators.tiles import Columns, map_tiles
-from matinee.operators.votes import Shard, asked_pairs
-from matinee.runtime import TaskSizes
+from matinee.operators.votes import Shard, asked_pairs, hub_voters
+from matinee.runtime import TaskSizes, counted, in_parallel, measured
 
 SCORE_SCHEMA = "id long, feature long, score double"
+VOTER_SCHEMA = "id long, feature long, neighbor_id long, similarity double"
 REQUEST_COLUMNS = ("tile", "id", "feature", "rating", "mean_rating")
 
 
@@ -45,7 +48,12 @@ def predict_from_neighbors(
     """
     matrix, roles = vectors.matrix, _roles(vectors)
     asked = pairs.withColumnsRenamed({name: role for role, name in roles.items()})
-    estimates = _estimates(lookup(asked, vectors.features, "feature", busiest=busiest), vectors, k_values)
+    asked = lookup(asked, vectors.features, "feature", busiest=busiest)
+    estimates = _together(
+        vectors,
+        partial(_estimates, asked.where(~vectors.is_hub), vectors, k_values),
+        partial(_hub_estimates, asked.where(vectors.is_hub), vectors, k_values),
+    )
     prediction = F.coalesce("score", "mean_rating", F.lit(matrix.global_mean))
     return (
         lookup(pairs, matrix.users, "user_id", "left", busiest)
@@ -76,7 +84,7 @@ def _estimates(asked: DataFrame, vectors: RatingVectors, k_values: Sequence[int]
     def estimate_tile(requests: pa.Table, lists: pa.Table) -> Iterator[Columns]:
         return asked_pairs(IndexTile(requests, lists, hubs, min_common), k_values, between_users)
 
-    index = InvertedIndex.of(vectors, max(k_values))
+    index = InvertedIndex.of(vectors)
     own = vectors.entries_of(asked.select("id").distinct())
     blocks = index.blocks(own.unionByName(asked, allowMissingColumns=True))
     requests, lists = blocks.requests.select(*REQUEST_COLUMNS), index.send(index.lists(), blocks)
@@ -88,8 +96,64 @@ def _estimates(asked: DataFrame, vectors: RatingVectors, k_values: Sequence[int]
     return scores
 
 
+def _hub_estimates(asked: DataFrame, vectors: RatingVectors, k_values: Sequence[int]) -> DataFrame | None:
+    """Like ``_estimates`` for hubs, whose voters are the nearest of those met on lists and those found by hubs."""
+    hubs, min_common, most = vectors.hubs, vectors.min_common, max(k_values)
+    asked, n_asked = counted(asked.select("id", "feature", "degree"))
+    if not n_asked:
+        return None
+
+    def voters_in_tile(requests: pa.Table, lists: pa.Table) -> Iterator[Columns]:
+        return hub_voters(IndexTile(requests, lists, hubs, min_common), most)
+
+    def on_lists() -> DataFrame:
+        index, own = InvertedIndex.of(vectors), vectors.entries_of(asked.select("id").distinct())
+        blocks = index.blocks(own.unionByName(asked, allowMissingColumns=True))
+        requests, lists = blocks.requests.select(*REQUEST_COLUMNS), index.send(index.lists(), blocks)
+        voters = map_tiles(requests, lists, voters_in_tile, VOTER_SCHEMA, blocks.count)
+        if blocks.wide is None:
+            return voters
+        oversized = _similar_holders(lookup(asked, blocks.wide, "id", "left_semi"), blocks.wide, vectors)
+        return voters.union(oversized.select(*voters.columns))
+
+    jobs = [on_lists, partial(nearest_by_hubs, vectors, asked.drop("degree"), most)]
+    both = reduce(DataFrame.unionByName, in_parallel(asked.sparkSession, jobs))
+    voters = both.groupBy("id", "feature", "neighbor_id").agg(F.max("similarity").alias("similarity"))
+    vote = F.col("rating") - F.col("mean_rating") * int(vectors.side == "user")
+    votes = vectors.entries.where(vectors.is_hub).select("feature", "id", vote).toDF("feature", "neighbor_id", "vote")
+    voters = lookup(voters, votes, ["feature", "neighbor_id"], busiest=min(n_asked, vectors.matrix.count(vectors.side)))
+    return reduce(DataFrame.union, (_tallied(asked, voters, vectors, k).withColumn("k", F.lit(k)) for k in k_values))
+
+
+def _together(
+    vectors: RatingVectors, ordinary: Callable[[], DataFrame], on_hubs: Callable[[], DataFrame | None]
+) -> DataFrame:
+    """The scores of ordinary features, and those of hubs if any are asked for."""
+    scores, *more = in_parallel(vectors.entries.sparkSession, [ordinary, on_hubs] if vectors.hubs else [ordinary])
+    return reduce(DataFrame.union, (part.select(*scores.columns) for part in more if part is not None), scores)
+
+
 def _candidates(users: DataFrame, vectors: RatingVectors, k: int, n: int, exclude_seen: bool) -> DataFrame:
-    """Scored pairs that include every user's ``n`` best movies.
+    """Scored pairs that include every user's ``n`` best movies."""
+    if vectors.side == "user":
+        ids, features = users.toDF("id").join(vectors.matrix.users, F.expr("id = user_id"), "semi"), vectors.features
+    else:
+        ids = vectors.matrix.items.selectExpr("item_id AS id")
+        features = vectors.features.join(users.toDF("feature"), "feature", "left_semi")
+
+    def on_hubs() -> DataFrame | None:
+        hubs = features.where(vectors.is_hub).agg(F.collect_list(F.struct("feature", "degree"))).scalar()
+        pairs = ids.withColumn("hubs", hubs).select("id", F.inline("hubs"))
+        seen = vectors.entries.where(vectors.is_hub & F.lit(exclude_seen))
+        return _hub_estimates(pairs.join(seen, ["id", "feature"], "left_anti"), vectors, [k])
+
+    return _together(vectors, partial(_ordinary_candidates, users, features, vectors, k, n, exclude_seen), on_hubs)
+
+
+def _ordinary_candidates(
+    users: DataFrame, features: DataFrame, vectors: RatingVectors, k: int, n: int, exclude_seen: bool
+) -> DataFrame:
+    """The ``_candidates`` on those ``features`` that are no hubs.
 
     A tile scores one block of vectors on one shard of the features, and returns only each user's winners.
     """
@@ -101,14 +165,15 @@ def _candidates(users: DataFrame, vectors: RatingVectors, k: int, n: int, exclud
         shard = Shard(IndexTile(requests, lists, hubs, min_common), competing, k, between_users, exclude_seen)
         return shard.best_features(n) if between_users else shard.best_queries(n)
 
+    index, features = InvertedIndex.of(vectors), features.where(~vectors.is_hub)
     if between_users:
-        ids, features, n_entries = users.toDF("id"), vectors.features, matrix.n_cells
+        ids, n_entries = users.toDF("id"), matrix.n_cells
     else:
-        ids, features = None, vectors.features.join(users.toDF("feature"), "feature", "left_semi")
-        n_entries = matrix.n_cells if matrix.n_cells <= sizes.tile_entries else matrix.cells_of(users).count()
-    index = InvertedIndex.of(vectors, k)
+        # Only the movies that these users rated can vote, so no other similarities are computed.
+        rated, totals = measured(matrix.cells_of(users).groupBy("item_id").count(), entries=F.sum("count"))
+        ids, n_entries, index = None, totals["entries"] or 0, index.among(rated.selectExpr("item_id AS id"))
     blocks = index.blocks(vectors.entries_of(ids), vectors_per_block=sizes.tile_side // 2)
-    n_shards = max(1, math.ceil(n_entries / sizes.tile_entries))
+    n_shards = max(1, math.ceil(n_entries / index.capacity))
     scores = map_tiles(*_tiles(index, blocks, features, n_shards), score_tile, SCORE_SCHEMA, blocks.count * n_shards)
     for owners, pairs in _oversized_pairs(index, blocks, features):
         unseen = pairs.join(vectors.entries, ["id", "feature"], "left_anti") if exclude_seen else pairs
@@ -149,13 +214,21 @@ def _with_each(rows: DataFrame, key: str, oversized: DataFrame) -> DataFrame:
 
 def _joined_estimates(pairs: DataFrame, ids: DataFrame, vectors: RatingVectors, k: int) -> DataFrame:
     """The ``score`` of ``pairs`` of the given ``ids``, however wide the vector or long the feature's list."""
+    return _tallied(pairs, _similar_holders(pairs, ids, vectors), vectors, k)
+
+
+def _similar_holders(pairs: DataFrame, ids: DataFrame, vectors: RatingVectors) -> DataFrame:
     baseline = F.col("member.mean_rating") if vectors.side == "user" else F.lit(0.0)
     holders = InvertedIndex.complete(vectors).with_members(pairs).select(
         "id", "feature", F.col("member.id").alias("neighbor_id"), (F.col("member.rating") - baseline).alias("vote")
     )
-    similar_holders = holders.join(joined_similarities(vectors, ids), ["id", "neighbor_id"])
+    return holders.join(joined_similarities(vectors, ids), ["id", "neighbor_id"])
+
+
+def _tallied(pairs: DataFrame, voters: DataFrame, vectors: RatingVectors, k: int) -> DataFrame:
+    """The ``score`` of ``pairs`` from the ``k`` nearest of their ``voters``."""
     votes = (
-        top_n(similar_holders, ["id", "feature"], best_first("similarity", "neighbor_id"), k)
+        top_n(voters, ["id", "feature"], best_first("similarity", "neighbor_id"), k)
         .groupBy("id", "feature")
         .agg((F.sum(F.col("similarity") * F.col("vote")) / F.sum("similarity")).alias("vote"))
     )

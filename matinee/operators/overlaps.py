@@ -23,6 +23,7 @@ class Query:
     ratings: np.ndarray
     hub_ratings: np.ndarray
     asked: np.ndarray
+    asked_hubs: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class IndexTile:
     ``requests`` are the entries of the queries and, without a rating, the features that they want estimates for.
 
     Attributes:
-        features, starts, lengths, hub_of: for each list, its feature, where its entries lie, and which hub it is.
+        features, starts, lengths: for each list, its feature and where its entries lie. Hubs have no list.
         members, ratings: for each entry, the position of its vector in ``ids`` and what that gave the feature.
         ids, norms, mean_ratings, hub_ratings: for each vector in any list. ``hub_ratings`` has one row per hub.
     """
@@ -52,7 +53,6 @@ class IndexTile:
         # One more, empty list stands for every absent one.
         self.lengths = np.bincount(piece_of, arrays.lengths_of(lists["id"]), len(self.features) + 1).astype(np.int64)
         self.starts = arrays.starts_of(self.lengths)
-        self.hub_of = np.append(arrays.positions_in(self.hubs, self.features), ABSENT)
 
         self.ids, self.members = arrays.numbered(arrays.flat(lists["id"]))
         self.ratings = arrays.flat(lists["rating"])
@@ -76,11 +76,10 @@ class IndexTile:
         once = np.flatnonzero(slots == places)
         neighbors = members[once]
 
-        # The list of a hub only introduces its members: the hubs count for every neighbour, listed there or not.
-        products = np.repeat(query.ratings * (self.hub_of[query.lists] == ABSENT), lengths) * self.ratings[entries]
+        products = np.repeat(query.ratings, lengths) * self.ratings[entries]
         on_hubs = query.hub_ratings[:, None] * self.hub_ratings.take(neighbors, axis=1)
         dots = np.bincount(slots, products)[once] + on_hubs.sum(axis=0)
-        n_common = np.bincount(slots, products > 0)[once].astype(np.int64) + np.count_nonzero(on_hubs, axis=0)
+        n_common = np.bincount(slots)[once] + np.count_nonzero(on_hubs, axis=0)
 
         kept = np.flatnonzero((n_common >= self.min_common) & (self.ids[neighbors] != query.id))
         similarity = np.minimum(dots[kept] / (query.norm * self.norms[neighbors[kept]]), 1.0)
@@ -103,24 +102,17 @@ class IndexTile:
         if not self._meets_through_hubs(query):
             return 0.0
         dots = query.hub_ratings @ self.hub_ratings[:, others]
+        if self.min_common > 1:
+            dots *= np.sign(query.hub_ratings) @ np.sign(self.hub_ratings[:, others]) >= self.min_common
         return dots / (query.norm * self.norms[others]) * (self.ids[others] != query.id)
 
-    def holders(self, lists: np.ndarray, candidates: np.ndarray) -> list[np.ndarray]:
-        """Who holds the features of ``lists``: for each rating, its place in ``lists``, its vector and its value.
-
-        The list of a hub is not complete, so its holders are found among the ``candidates``, who carry that rating.
-        """
-        hubs = self.hub_of[lists]
-        lengths = self.lengths[lists] * (hubs == ABSENT)
-        entries = arrays.ranges(self.starts[lists], lengths)
-        parts = [(arrays.owners(lengths), self.members[entries], self.ratings[entries])]
-        for place in np.flatnonzero(hubs != ABSENT):
-            given = self.hub_ratings[hubs[place], candidates]
-            parts.append((np.full(np.count_nonzero(given), place), candidates[given > 0], given[given > 0]))
-        return [np.concatenate(part) for part in zip(*parts)]
+    def holders(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Who holds the features of ``lists``: for each rating, its place in ``lists``, its vector and its value."""
+        entries = arrays.ranges(self.starts[lists], self.lengths[lists])
+        return arrays.owners(self.lengths[lists]), self.members[entries], self.ratings[entries]
 
     def _meets_through_hubs(self, query: Query) -> bool:
-        return self.min_common == 1 and query.hub_ratings.any()
+        return np.count_nonzero(query.hub_ratings) >= self.min_common
 
     def _queries(self, requests: pa.Table) -> list[Query]:
         features, ratings, means = (requests[name].to_numpy() for name in ("feature", "rating", "mean_rating"))
@@ -136,4 +128,5 @@ class IndexTile:
             return np.split(values[chosen], np.searchsorted(owner[chosen], np.arange(1, len(ids))))
 
         own = by_query(lists, rated), by_query(ratings, rated), hub_ratings[:, :-1]
-        return [query for query in map(Query, ids, mean_ratings, norms, *own, by_query(lists, ~rated)) if query.norm]
+        asked = by_query(lists, ~rated & (hubs == ABSENT)), by_query(hubs, ~rated & (hubs != ABSENT))
+        return [query for query in map(Query, ids, mean_ratings, norms, *own, *asked) if query.norm]

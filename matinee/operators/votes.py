@@ -29,7 +29,7 @@ def asked_pairs(tile: IndexTile, k_values: Sequence[int], between_users: bool) -
     similarity = np.zeros(len(tile.ids))
     for query in tile.queries:
         found = tile.overlaps(query)
-        pair, voters, ratings = tile.holders(query.asked, found.neighbors)
+        pair, voters, ratings = tile.holders(query.asked)
         similarity[found.neighbors] = found.similarity
         weights = np.maximum(similarity[voters], tile.hub_similarity(query, voters))
         similarity[found.neighbors] = 0
@@ -44,6 +44,21 @@ def asked_pairs(tile: IndexTile, k_values: Sequence[int], between_users: bool) -
             yield constants | {"feature": tile.features[query.asked], "score": scores}
 
 
+def hub_voters(tile: IndexTile, k: int) -> Iterator[Columns]:
+    """For each hub that a query asks about, the ``k`` nearest of its holders that are on the query's own lists."""
+    for query in tile.queries:
+        found = tile.overlaps(query)
+        nearest_first = np.argsort(arrays.sort_keys(found.similarity, found.neighbors))
+        holding = tile.hub_ratings[np.ix_(query.asked_hubs, found.neighbors[nearest_first])] > 0
+        hub, place = np.nonzero(holding & (holding.cumsum(axis=1) <= k))
+        yield {
+            "id": np.full(len(hub), query.id),
+            "feature": tile.hubs[query.asked_hubs[hub]],
+            "neighbor_id": tile.ids[found.neighbors[nearest_first[place]]],
+            "similarity": found.similarity[nearest_first[place]],
+        }
+
+
 class Shard:
     """The ascending ``features`` of a tile on which all its queries are scored."""
 
@@ -52,7 +67,7 @@ class Shard:
         self.between_users, self.exclude_seen = between_users, exclude_seen
         lists = arrays.positions_in(tile.features, features)
         self.column_of = arrays.positions_in(lists, np.arange(len(tile.lengths)))
-        columns, voters, ratings = tile.holders(lists, np.arange(len(tile.ids)))
+        columns, voters, ratings = tile.holders(lists)
         by_voter = np.argsort(voters, kind="stable")
         self.columns, self.voters = columns[by_voter], voters[by_voter]
         self.votes = ratings[by_voter] - between_users * tile.mean_ratings[self.voters]

@@ -40,7 +40,7 @@ def test_layouts_reach_hubs_and_wide_vectors(matrix, task_sizes):
     assert RatingVectors.of(matrix, "item").hubs == [samples.HEAVY_USER]
     vectors = RatingVectors.of(matrix, "user")
     assert vectors.hubs == [samples.BLOCKBUSTER, samples.SECOND_HIT]
-    blocks = InvertedIndex.of(vectors, k=3).blocks(vectors.entries)
+    blocks = InvertedIndex.of(vectors).blocks(vectors.entries)
     assert not blocks.whole_index and 0 < blocks.wide.count() < matrix.count("user")
 
 
@@ -96,6 +96,25 @@ def test_predictions_and_lists(spark, matrix, dense, task_sizes, side, layout, m
     assert_rows(model.recommend(asked, 7, exclude_seen).drop("source"), wanted)
 
 
+@pytest.mark.parametrize(("side", "min_common"), [("user", 1), ("item", 1), ("user", 5)])
+def test_dozens_of_hubs_need_no_table_of_pairs(spark, task_sizes, monkeypatch, side, min_common):
+    task_sizes(list_piece=40, tile_entries=4000, tile_side=100)
+    monkeypatch.delattr(InvertedIndex, "with_members")
+    random = np.random.default_rng(1)
+    cells = np.argwhere(random.random((200, 100)) < np.repeat([0.4, 0.02], [24, 76]))[:, :: 1 if side == "user" else -1]
+    ratings = samples.rating_table([(*map(int, cell), float(random.integers(1, 6))) for cell in cells])
+    matrix, dense = RatingMatrix.of(spark.createDataFrame(ratings)), brute_force.Ratings(brute_force.valid(ratings))
+    model = NeighborModel(f"{side}_based", k_neighbors=3, min_common=min_common).fit(matrix)
+    assert len(model.state()["hubs"]) == 24
+
+    assert_rows(nearest_neighbors(matrix, side, 4), brute_force.ranked_rows(dense.nearest(side, 4)))
+    scores, pairs = dense.neighbor_scores(side, 3, min_common), list(product(dense.users[::3], dense.items))
+    asked = frame(spark, "user_id item_id", pairs)
+    assert_rows(model.predict(asked), [(*pair, x) for pair, x in zip(pairs, dense.predict(scores, *zip(*pairs)))])
+    wanted = brute_force.ranked_rows(dense.lists(scores, dense.users[::3], 10))
+    assert_rows(model.recommend(asked).drop("source"), wanted)
+
+
 def test_several_neighbour_counts_in_one_pass(spark, matrix, dense, task_sizes):
     task_sizes(**LAYOUTS["shards"])
     pairs = list(product(dense.users, [samples.BLOCKBUSTER, *samples.ITEMS[:3]]))
