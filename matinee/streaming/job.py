@@ -7,25 +7,33 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from matinee.sources import files
+from matinee.sources.versions import VersionedFolder
+
 
 class StreamJob(ABC):
     """A job whose tables and streaming checkpoint live under ``output``.
 
     After a stop, Spark replays the unfinished batch under the same number, and a table ignores a batch that it has
-    already applied. No job sets a watermark, because a late row must still count.
+    already applied. Numbers start again if the checkpoint is lost, so the job then refuses to go on: it would take
+    new rows for old ones. No job sets a watermark, because a late row must still count.
     """
 
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
+        self._owner = VersionedFolder(spark, f"{output}/query")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``stream`` at an interval such as '1 minute' or, by default, until what has arrived is drained."""
+        owners = [version.batch for version in self._owner.versions()]
+        if owners and self._query_id() not in owners:
+            raise ValueError(f"The tables at {self.output} do not belong to its checkpoint; restore it or start anew")
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, number: self.apply(rows, f"stream-{number}"))
+            .foreachBatch(self._apply_numbered)
             .option("checkpointLocation", f"{self.output}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
@@ -47,3 +55,14 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
+
+    def _apply_numbered(self, rows: DataFrame, number: int) -> None:
+        if not self._owner.versions():
+            with self._owner.publish(self._query_id()):
+                pass
+        self.apply(rows, f"stream-{number}")
+
+    def _query_id(self) -> str | None:
+        """The id that Spark gave the query when it made the checkpoint, if there is one."""
+        path = f"{self.output}/progress/metadata"
+        return files.read_json(self.spark, path)["id"] if files.exists(self.spark, path) else None

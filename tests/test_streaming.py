@@ -1,5 +1,6 @@
 """Every stream is stopped after storing a batch but before Spark notes it, and must neither lose nor double it."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -101,3 +102,14 @@ def test_each_request_is_answered_once_with_its_own_options(spark, tmp_path, arr
     answers = drain_with_a_stop(RequestServer(spark, f"{tmp_path}/output", model), arriving(batches, "rec_requests"))
     popular = [(4, 1, None, 1, 4.0, "popular"), (5, 1, 2, 1, 4.0, "popular")]
     assert_rows(answers, [(1, 1, 1, 3, 3.5, "model"), (2, 1, 1, 1, 4.0, "model"), *popular])
+
+
+def test_tables_refuse_a_checkpoint_that_is_lost_or_not_theirs(spark, tmp_path, arriving):
+    stream = arriving(BATCHES[:1])
+    RatingStatistics(spark, f"{tmp_path}/job").drain(stream)
+    shutil.copytree(tmp_path / "job", tmp_path / "copy", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(ValueError, match="do not belong"):
+        RatingStatistics(spark, f"{tmp_path}/copy").drain(stream)
+    deliveries.write_lines(tmp_path / "copy/progress/metadata", ['{"id": "another-query"}'])
+    with pytest.raises(ValueError, match="do not belong"):
+        RatingStatistics(spark, f"{tmp_path}/copy").drain(stream)

@@ -72,6 +72,10 @@ def test_restart_trains_only_the_unfinished_models(spark, ratings, movies, tmp_p
         training.train_all(ratings, movies, str(tmp_path), min_ratings=5)
 
     saved = training.train_all(ratings, movies, str(tmp_path))
+    with pytest.raises(ValueError, match=r"\(seed\)"):
+        training.train_all(ratings, movies, str(tmp_path), seed=7)
+    with pytest.raises(ValueError, match=r"\(ratings\)"):
+        training.train_all(ratings.withColumn("rating", 6 - ratings.rating), movies, str(tmp_path))
     assert list(saved) == list(training.ALL_MODELS)
     assert all(len(VersionedFolder(spark, tmp_path / name).versions()) == 1 for name in saved)
 
