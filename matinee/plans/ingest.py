@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.ratings import by_level
-from matinee.runtime import in_parallel, measured
+from matinee.runtime import in_parallel, materialize, measured
 from matinee.sources import feeds
 from matinee.sources.feeds import MOVIES, RATINGS, VIEWERS, Feed
 from matinee.sources.versions import Table, VersionedFolder
@@ -36,6 +36,8 @@ def ingest(spark: SparkSession, data_folder: str, feed: Feed, output: str) -> Da
     The two are published together, and a rerun replaces both.
     """
     parsed = feeds.parse_lines(feeds.read_lines(spark, data_folder, feed), feed)
+    # Lines are parsed once for both outputs, and only the rejected ones keep their text.
+    parsed = materialize(parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))))
     rows = feeds.accepted(parsed).select(*_typed_columns(feed)).drop("line_order")
     with VersionedFolder(spark, output).publish() as folder:
         outputs = {f"{folder}/rows": rows, f"{folder}/quarantine": feeds.rejected(parsed)}

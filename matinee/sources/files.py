@@ -31,6 +31,12 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, target = _resolve(spark, new_path)
+    if not (system.mkdirs(target.getParent()) and system.rename(_resolve(spark, path)[1], target)):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     create_file(spark, path, json.dumps(content, indent=2) + "\n")
 
