@@ -46,6 +46,8 @@ def hybrid_members(
 ) -> dict[str, Recommender]:
     """Three of the ``standard_members`` for a hybrid: by default user neighbours, the SVD and content."""
     members = members or standard_members()
+    for name in names:
+        require_choice("member", name, members)
     return {name: members[name] for name in names}
 
 
@@ -113,11 +115,16 @@ class CombinedModel(Recommender):
         return users
 
     def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
+        return self._fuse(self.member_lists(users, n, exclude_seen), n)
+
+    def member_lists(self, users: DataFrame, n: int, exclude_seen: bool = True) -> DataFrame:
+        """The members' lists under their ``model_name``, each long enough for fused lists of ``n``."""
+
         def ask(name: str, depth: int) -> tuple[str, DataFrame]:
             return name, materialize(self.members[name].recommend(self._audience(name, users), depth, exclude_seen))
 
         named = in_parallel(users.sparkSession, [partial(ask, *order) for order in self._depths(n).items()])
-        return self._fuse(_as_member_lists(dict(named)), n)
+        return _as_member_lists(dict(named))
 
 
 @dataclass(eq=False)
@@ -132,6 +139,7 @@ class HybridModel(CombinedModel):
     """
 
     kind: ClassVar[str] = "hybrid"
+    SCORE_COLUMNS: ClassVar[tuple[str, ...]] = ("knn_score", "factor_score", "content_score")
 
     method: str = "weighted"
     members: dict[str, Recommender] = field(default_factory=hybrid_members)
@@ -172,9 +180,7 @@ class HybridModel(CombinedModel):
         if self.method == "switching":
             _, factors, content = self.members
             return fusion.switching(lists, self._n_rated, factors, content, n)
-        return fusion.weighted(lists, self.weights, n).toDF(
-            "user_id", "rank", "item_id", "score", "knn_score", "factor_score", "content_score"
-        )
+        return fusion.weighted(lists, self.weights, n).toDF("user_id", "rank", "item_id", "score", *self.SCORE_COLUMNS)
 
     @property
     def _n_rated(self) -> DataFrame:

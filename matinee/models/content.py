@@ -90,6 +90,13 @@ class ContentModel(Recommender):
         """``similar_movies`` with a score on the rating scale."""
         return content.more_like_this(self.text_index, items, n)
 
+    def audiences_of_unrated(self, users: DataFrame, n: int = 100) -> DataFrame:
+        """For each catalogue movie without ratings, the ``n`` of ``users`` whose profile fits it best."""
+        unrated = self.text_index.vectors.join(self.matrix.items, "item_id", "left_anti")
+        if self._profiles is None:
+            raise ValueError("A model fitted without ratings has no profiles")
+        return content.audiences(unrated, self._profiles.join(users.select("user_id").distinct(), "user_id"), n)
+
     def state(self) -> dict[str, Any]:
         return {
             "vocabulary": self._index.vocabulary,

@@ -24,14 +24,14 @@ SWITCH_AT = 10
 def rank_candidates(candidates: DataFrame, depth: int) -> DataFrame:
     """Member lists of at most ``depth`` entries from scored rows in any order, without copies and non-finite scores."""
     finite = candidates.where(is_finite(F.col("score"))).select("model_name", "user_id", "item_id", "score")
-    return top_n(finite.distinct(), ["model_name", "user_id"], [F.desc("score"), "item_id"], depth)
+    by_user = finite.repartition("user_id").distinct()
+    return top_n(by_user, ["model_name", "user_id"], [F.desc("score"), "item_id"], depth)
 
 
 def member_scores(lists: DataFrame, members: Sequence[str], depth: int) -> DataFrame:
     """One row per user and movie with ``<member>_score``, null where it is not in that member's first ``depth``."""
-    scores = [F.max(F.when(F.col("model_name") == name, F.col("score"))).alias(f"{name}_score") for name in members]
     chosen = lists.where(F.col("model_name").isin(*members))
-    return _heads(chosen, depth).groupBy("user_id", "item_id").agg(*scores)
+    return _heads(chosen, depth).groupBy("user_id", "item_id").agg(*_scores_of(members))
 
 
 def weighted_score(weights: Mapping[str, float | Column]) -> Column:
@@ -92,15 +92,22 @@ def rank_vote(lists: DataFrame, n: int = 10) -> DataFrame:
     return top_n(totals, ["user_id"], [F.desc("points"), "item_id"], n).select("user_id", "rank", "item_id", "points")
 
 
-def score_vote(lists: DataFrame, n: int = 10) -> DataFrame:
-    """The mean ``score`` over the members that list a movie, with their number, ``vote_count``, breaking ties."""
+def score_vote(lists: DataFrame, n: int = 10, shown: Sequence[str] = ()) -> DataFrame:
+    """The mean ``score`` over the members that list a movie, with their number, ``vote_count``, breaking ties.
+
+    The members that are ``shown`` get a column each, as in ``member_scores``.
+    """
     means = (
         _heads(lists, VOTING_DEPTH * n)
         .groupBy("user_id", "item_id")
-        .agg(F.avg("score").alias("score"), F.count("*").cast("int").alias("vote_count"))
+        .agg(F.avg("score").alias("score"), F.count("*").cast("int").alias("vote_count"), *_scores_of(shown))
     )
     fused = top_n(means, ["user_id"], [rounded("score").desc(), F.desc("vote_count"), "item_id"], n)
-    return fused.select("user_id", "rank", "item_id", "score", "vote_count")
+    return fused.select("user_id", "rank", "item_id", "score", "vote_count", *(f"{name}_score" for name in shown))
+
+
+def _scores_of(members: Sequence[str]) -> list[Column]:
+    return [F.max(F.when(F.col("model_name") == name, F.col("score"))).alias(f"{name}_score") for name in members]
 
 
 def _heads(lists: DataFrame, depth: int) -> DataFrame:

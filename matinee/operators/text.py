@@ -87,8 +87,18 @@ class TextIndex:
             .select("term_id", "entry.*")
             .withColumn("idf", F.log((1 + n_movies) / (1 + F.col("movie_count"))) + 1)
         )
+        return cls(vocabulary, cls._weighed(bags, vocabulary), n_movies)
+
+    @classmethod
+    def vectors_under(cls, vocabulary: DataFrame, movies: DataFrame, stop_words: Collection[str]) -> DataFrame:
+        """The ``vectors`` of further ``movies``, by the terms and weights of a ``vocabulary`` learned before."""
+        texts = movies.select("item_id", content_text(movies.columns).alias("text"))
+        return cls._weighed(with_term_counts(texts, "text", stop_words), vocabulary)
+
+    @staticmethod
+    def _weighed(bags: DataFrame, vocabulary: DataFrame) -> DataFrame:
         entry = F.when(F.col("idf").isNotNull(), F.struct("term_id", (F.col("count") * F.col("idf")).alias("weight")))
-        vectors = (
+        return materialize(
             bags.select("item_id", F.inline_outer("term_counts"))
             .join(F.broadcast(vocabulary), "term", "left")
             .groupBy("item_id")
@@ -99,7 +109,6 @@ class TextIndex:
                 scaled("entries.weight", F.try_divide(F.lit(1.0), norm("entries.weight"))).alias("weights"),
             )
         )
-        return cls(vocabulary, materialize(vectors), n_movies)
 
     def spelled_out(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``term`` that their ``term_id`` stands for."""

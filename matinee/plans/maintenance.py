@@ -52,14 +52,7 @@ class StoredCatalogue:
         Credits and plots are not delivered, and keep their stored values.
         """
         parsed = feeds.parse_lines(lines, feeds.MOVIES)
-        delivered = feeds.accepted(parsed).select(
-            "item_id",
-            "title",
-            feeds.genres_from_flags(feeds.GENRE_NAMES).alias("genres"),
-            F.regexp_extract("release_date", r"([0-9]{4})\z", 1).try_cast("int").alias("release_year"),
-            "line_order",
-        )
-        changes = one_line_per_movie(delivered, latest=True).withColumns(dict.fromkeys(UNDELIVERED, F.lit(None)))
+        changes = catalogue_changes(parsed).withColumns(dict.fromkeys(UNDELIVERED, F.lit(None)))
         jobs = [lambda: self.quarantine.apply(feeds.rejected(parsed), batch), lambda: self.table.apply(changes, batch)]
         in_parallel(lines.sparkSession, jobs)
 
@@ -112,6 +105,18 @@ class StoredItemSimilarity:
         return RatingMatrix.from_cells(self.spark.read.schema(cells.schema).parquet(f"{folder}/cells"))
 
 
+def catalogue_changes(parsed: DataFrame) -> DataFrame:
+    """The title, genres and year of each movie in parsed catalogue lines. Its last accepted line wins."""
+    delivered = feeds.accepted(parsed).select(
+        "item_id",
+        "title",
+        feeds.genres_from_flags(feeds.GENRE_NAMES).alias("genres"),
+        F.regexp_extract("release_date", r"([0-9]{4})\z", 1).try_cast("int").alias("release_year"),
+        "line_order",
+    )
+    return one_line_per_movie(delivered, latest=True)
+
+
 def _as_new_pairs(pairs: DataFrame) -> DataFrame:
     ends = F.least("id", "neighbor_id").alias("item_a"), F.greatest("id", "neighbor_id").alias("item_b")
     return pairs.select(*ends, "n_common", "similarity", F.lit(True).alias("is_new"))

@@ -72,3 +72,8 @@ RECOMMEND_TOP_RATED = f"""
     WITH {matrix()}
     SELECT rank, item_id, mean AS score, n_ratings
     FROM {best("(SELECT * FROM item_means WHERE n_ratings >= 5)", "true", score="mean")}"""
+NEW_MOVIE_AUDIENCES = f"""
+    WITH {matrix()}, {tfidf()}, {content_lists("viewers", 10)}
+    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY round(score, 9) DESC, user_id)::INT AS rank,
+           user_id, score
+    FROM matches SEMI JOIN viewers USING (user_id) ANTI JOIN history USING (item_id) QUALIFY rank <= 100"""

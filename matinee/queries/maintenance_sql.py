@@ -1,8 +1,10 @@
 """The delivery checks and merges as plain SQL, which rebuilds everything from scratch."""
 
-from matinee.queries.factors_sql import BOTH_PERIODS
+from matinee.queries.content_sql import COSINES, SIMILAR_MOVIES, most_similar
+from matinee.queries.factors_sql import BOTH_PERIODS, FOLD_IN_USERS, RECOMMEND_FROM_FACTORS, USABLE
 from matinee.queries.neighbors_sql import similar_pairs
-from matinee.queries.preparation_sql import matrix, valid
+from matinee.queries.preparation_sql import best, matrix, valid
+from matinee.queries.text_sql import MOVIE_TEXT, TFIDF_VOCABULARY, term_counts
 from matinee.sources.feeds import GENRE_NAMES
 
 DELIVERY = r"""
@@ -72,3 +74,27 @@ REFRESH_ITEM_SIMILARITY = f"""
     SELECT rebuilt.*, earlier.n_common IS NULL AS is_new
     FROM ({similar_pairs("item", matrix(BOTH_PERIODS))}) rebuilt
     LEFT JOIN ({similar_pairs("item")}) earlier USING (item_a, item_b)"""
+REFRESH_RECOMMENDATIONS = f"""
+    WITH earlier AS MATERIALIZED ({RECOMMEND_FROM_FACTORS}),
+    folded AS MATERIALIZED (SELECT * FROM ({FOLD_IN_USERS}) SEMI JOIN viewers USING (user_id)),
+    scored AS (
+        SELECT user_id, item_id, mean_rating + list_dot_product(u.factors, i.factors) AS score
+        FROM folded u, (SELECT * FROM movie_factors WHERE {USABLE}) i),
+    unseen AS (SELECT * FROM scored ANTI JOIN {BOTH_PERIODS} USING (user_id, item_id)),
+    renewed AS {best("unseen")}
+    SELECT user_id, r.rank, item_id, r.score, 'model' AS source, true AS refreshed, e.rank IS NULL AS is_new
+    FROM renewed r LEFT JOIN earlier e USING (user_id, item_id)
+    UNION ALL
+    SELECT *, false, false FROM earlier ANTI JOIN folded USING (user_id)"""
+REFRESH_SIMILAR_MOVIES = f"""
+    WITH earlier AS MATERIALIZED ({SIMILAR_MOVIES}), known AS MATERIALIZED ({TFIDF_VOCABULARY}),
+    merged AS MATERIALIZED ({UPSERT_MOVIES}),
+    renewed AS (
+        WITH movies AS (SELECT * FROM merged), catalogue AS (SELECT * FROM merged),
+        vectors AS MATERIALIZED (
+            WITH {term_counts(MOVIE_TEXT)}
+            SELECT item_id, term, n * idf / sqrt(sum(pow(n * idf, 2)) OVER (PARTITION BY item_id)) AS weight
+            FROM term_counts JOIN known USING (term)), {COSINES}
+        SELECT * FROM {most_similar(10)})
+    SELECT query_item_id, r.rank, item_id, r.similarity, e.rank IS NULL AS is_new
+    FROM renewed r LEFT JOIN earlier e USING (query_item_id, item_id)"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.models import FactorModel, NeighborModel, Recommender, build_model
 from matinee.plans import comparison
-from matinee.plans.cross_validation import cross_validate, summarize_folds
+from matinee.plans.cross_validation import cross_validate, cross_validate_all, summarize_folds
 from matinee.plans.evaluation import Holdout, metrics_table
 from matinee.plans.training import train, train_all
 from matinee.runtime import scratch_folder
@@ -82,6 +82,13 @@ def cross_validate_hybrid(spark: SparkSession, folder: str) -> DataFrame:
     return _cross_validate(_with_text("hybrid", spark, folder), spark, folder, read_table(spark, folder, "movies"))
 
 
+def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
+    """All metrics of user neighbours, non-negative factors and the weighted hybrid, on the same five folds."""
+    models = {"user_knn": NeighborModel(), "nmf": FactorModel("nmf"), "hybrid": _with_text("hybrid", spark, folder)}
+    ratings, movies = (read_table(spark, folder, name) for name in ("ratings", "movies"))
+    return cross_validate_all(models, ratings, scratch_folder(spark, "folds"), movies)
+
+
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Both neighbour models, a 30-factor SVD, content and the hybrid on one split, naming the best."""
     holdout = Holdout.of(read_table(spark, folder, "ratings"), min_ratings=10)

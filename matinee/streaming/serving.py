@@ -12,14 +12,12 @@ from matinee.operators.factor_scoring import FactorPredictor
 from matinee.operators.metrics import distinct_ratings, error_measures, error_sums
 from matinee.operators.popularity import popular_lists
 from matinee.operators.skew import lookup
+from matinee.plans.serving import DEFAULT_LIST_SIZE, MAX_LIST_SIZE
 from matinee.runtime import counted, in_parallel, materialize
 from matinee.sources.versions import Table
 from matinee.streaming.job import StreamJob
 from matinee.streaming.ratings import DAY_SECONDS, dated_ratings
 
-DEFAULT_LIST_SIZE = 10
-MAX_LIST_SIZE = 100
-
 
 class RequestServer(StreamJob):
     """Answers each ``request_id`` once, with its own ``list_size`` and ``exclude_seen``.

@@ -5,6 +5,7 @@ import pytest
 from matinee import ContentModel, EnsembleModel, FactorModel, HybridModel, NeighborModel
 from matinee.models import NotFittedError, build_model
 from matinee.operators import fusion
+from matinee.plans.serving import answer_requests
 from tests import samples
 from tests.comparing import assert_rows, rows_of
 from tests.samples import frame
@@ -62,6 +63,17 @@ def test_ensemble_of_one_model_voting_by_score_is_that_model(spark, hybrid):
     assert_rows(lists.drop("vote_count"), member.recommend(users, 4).drop("source"))
 
 
+def test_each_request_is_answered_once_by_its_own_options(spark, hybrid):
+    rows = [(1, 0, 2, False), (1, 0, 2, False), (2, 0, 500, False), (3, None, None, None), (4, 0, 0, True)]
+    answers = answer_requests(hybrid, frame(spark, "request_id user_id list_size exclude_seen", rows))
+    wanted = [
+        (request, *row[1:])
+        for request, user, *options in [(1, 0, 2, False), (2, 0, 100, False), (3, samples.NEWCOMER, 10, True)]
+        for row in rows_of(hybrid.recommend(frame(spark, "user_id", [(user,)]), *options))
+    ]
+    assert_rows(answers.drop("user_id"), wanted)
+
+
 def test_reasons_quote_the_typed_columns(spark, hybrid):
     pairs = frame(spark, "user_id item_id", [(user, item) for user in (0, samples.NEWCOMER) for item in samples.ITEMS])
     rows = hybrid.explain(pairs).collect()
@@ -84,3 +96,9 @@ def test_models_refuse_unknown_methods_and_use_before_fitting(spark, model):
 def test_a_hybrid_predicts_no_ratings(spark, hybrid):
     with pytest.raises(NotImplementedError):
         hybrid.predict(frame(spark, "user_id item_id", [(1, 1)]))
+
+
+@pytest.mark.parametrize("fuse", [lambda rows: fusion.weighted(rows, {"a": 1.0}), fusion.rank_vote, fusion.score_vote])
+def test_ranking_and_fusing_candidates_takes_one_shuffle(spark, capsys, fuse):
+    fuse(fusion.rank_candidates(frame(spark, "model_name user_id item_id score", CANDIDATES), 30)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cache
 
 import numpy as np
@@ -10,7 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from matinee.operators.matrix import OTHER_SIDE
+from matinee.operators.similarity import approximate_neighbors
 from matinee.queries import content, factors, fusion, neighbors, training
+from matinee.queries.inputs import history_matrix
 from tests import brute_force
 from tests.brute_force import Catalogue, Lists, Ratings
 from tests.comparing import assert_rows
@@ -203,6 +207,35 @@ def test_ensemble_lists(spark, sample_folder, exact, asking):
     assert share_in_common(found, exact.lists("ensemble", asking, 10)) >= 0.75
 
 
+def test_requests_to_a_hybrid_of_item_neighbours_and_nonnegative_factors(spark, sample_folder, exact):
+    answers = dict(iter(fusion.serve_hybrid_requests(spark, sample_folder).toPandas().groupby("request_id")))
+    found, wanted, ratings = {}, {}, exact.ratings
+    for request in pq.read_table(f"{sample_folder}/rec_requests.parquet").to_pylist():
+        key, user, unseen = request["request_id"], request["user_id"], request.get("exclude_seen") is not False
+        user = -1 if user is None else user
+        size = min(10 if request.get("list_size") is None else request["list_size"], 100)
+        if size > 0:
+            members = [ratings.lists(exact.scores(name, 50), [user], 3 * size, unseen) for name in ("item_knn", "nmf")]
+            members.append(ratings.content_lists(exact.catalogue, [user], 3 * size, unseen))
+            rows, wanted[key] = answers[key], brute_force.weighted(members, size)[user]
+            found |= as_lists(rows.drop(columns="user_id"))
+            for column, lists in (("knn_score", members[0]), ("content_score", members[2])):
+                np.testing.assert_allclose(rows[column], rows.item_id.map(dict(lists[user])), atol=1e-9)
+            np.testing.assert_allclose(rows.score, rows.iloc[:, -3:].fillna(0) @ np.array([0.35, 0.35, 0.3]))
+    assert answers.keys() == wanted.keys() and share_in_common(found, wanted) >= 0.75
+
+
+def test_published_score_vote(spark, sample_folder, exact):
+    rows = fusion.publish_ensemble_lists(spark, sample_folder).toPandas()
+    users = pq.read_table(f"{sample_folder}/viewers.parquet")["user_id"].to_pylist()
+    members = [exact.lists(name, users, 20) for name in ("user_knn", "item_knn", "svd", "nmf", "content")]
+    votes = pd.DataFrame([row for lists in members for row in brute_force.ranked_rows(lists)], columns=rows.columns[:4])
+    means = votes.groupby(["user_id", "item_id"]).score.agg(["mean", "size"]).round(9).reset_index()
+    wanted = means.sort_values(["mean", "size", "item_id"], ascending=[False, False, True]).groupby("user_id").head(10)
+    assert len(rows) == len(wanted) and len(rows.merge(wanted)) >= 0.9 * len(wanted)
+    np.testing.assert_allclose(rows[["score", "vote_count"]], rows.iloc[:, 5:].agg(["mean", "count"], axis=1))
+
+
 @pytest.mark.parametrize("name", ["svd", "nmf", "hybrid", "ensemble"])
 def test_training(spark, sample_folder, standard_split, name):
     models, test = standard_split
@@ -230,6 +263,16 @@ def test_cross_validation(spark, sample_folder, history, catalogue, query, name)
         assert_metrics(row, Exact(train, catalogue).metrics(name, test), name)
 
 
+def test_several_models_on_the_same_folds(spark, sample_folder, history, catalogue):
+    rows = {row[:2]: row for row in training.cross_validate_models(spark, sample_folder).collect()}
+    assert len(rows) == 15
+    for fold, (train, test) in enumerate(brute_force.folds(brute_force.filtered(history, 20)), start=1):
+        models = Exact(train, catalogue)
+        for name in ("user_knn", "nmf", "hybrid"):
+            without_text = {} if name == "hybrid" else {"intra_list_diversity": None}
+            assert_metrics(rows[name, fold], models.metrics(name, test) | without_text, name)
+
+
 def test_model_comparison(spark, sample_folder, history, catalogue):
     train, test = brute_force.split(brute_force.filtered(history, 10))
     models, rows = Exact(train, catalogue), training.compare_models(spark, sample_folder).collect()
@@ -259,6 +302,16 @@ def test_approximate_neighbors(spark, sample_folder, exact, side):
     assert share_as_good(found, exact.ratings.nearest(side, 50)) >= 0.9
 
 
+@pytest.mark.parametrize("side", ["user", "item"])
+def test_cut_lists_keep_their_recall(spark, sample_folder, exact, caplog, side):
+    caplog.set_level(logging.INFO, "matinee.operators.similarity")
+    matrix = history_matrix(spark, sample_folder)
+    found = as_lists(approximate_neighbors(matrix, side, k=10, head_size=20))
+    head_size, _ = caplog.records[-1].args
+    assert head_size < matrix.longest(OTHER_SIDE[side])
+    assert share_as_good(found, exact.ratings.nearest(side, 10)) >= 0.88
+
+
 def test_approximate_similar_movies(spark, sample_folder, catalogue):
     found = as_lists(content.approx_similar_movies(spark, sample_folder))
     positive = {item: [entry for entry in entries if entry[1] > 0] for item, entries in catalogue.similar(10).items()}
