@@ -1,7 +1,7 @@
 """Exact removal of repeated passages by seed and extend.
 
-*Seed.* In every window of words, winnowing picks the half-window with the smallest hash as its *anchor*. The pick
-depends on nothing outside the window, so equal windows pick the same anchor, and about one position in ten is enough.
+*Seed.* In every window of words, winnowing picks the short run with the smallest hash as its *anchor*. The pick
+depends on nothing outside the window, so equal windows pick the same anchor, and three per window length are enough.
 
 *Extend.* Each occurrence of a shared anchor is joined with one *lead* occurrence, and their match is extended word by
 word to the left and to the right. Windows that differ from the lead's can still equal each other; these are grouped by
@@ -42,7 +42,8 @@ class RepeatedPassages:
 
     @property
     def anchor_words(self) -> int:
-        return (self.window + 1) // 2
+        """A third of a window. Shorter anchors are picked less often, but match by chance more often."""
+        return (self.window + 2) // 3
 
     @property
     def flank_words(self) -> int:
