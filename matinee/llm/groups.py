@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.skew import lookup
 from matinee.runtime import materialize, measured, written
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files when it ends, for steps that store their result in the shared folder.
+
+    Otherwise the files stay until the next garbage collection, and a long job needs disk for all its steps at once.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
 
 def with_groups(rows: DataFrame, *keys: str, min_count: int = 1, **aggregates: Column) -> DataFrame:
     """The ``rows`` of groups with at least ``min_count`` of them, beside their group's ``count`` and ``aggregates``.

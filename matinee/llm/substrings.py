@@ -23,7 +23,7 @@ from matinee.arguments import require_positive
 from matinee.functions.arrays import list_column, ranges, starts_of
 from matinee.llm.batches import bytes_of, computed, struct_of, text_of
 from matinee.llm.copies import DistinctTexts
-from matinee.llm.groups import with_groups
+from matinee.llm.groups import short_lived_shuffles, with_groups
 from matinee.llm.words import SPACES, Words, let, sums_per_text, words_of
 from matinee.runtime import materialize
 
@@ -57,9 +57,11 @@ class RepeatedPassages:
         is left keeps its white space, and a text without repeats, even a null one, stays as it is.
         """
         summary = "n_words int, anchors array<long>, positions array<int>, n_before array<int>, n_after array<int>"
-        texts = DistinctTexts.of(docs, computed(self.anchors, summary, text_of()))
+        with short_lived_shuffles(docs.sparkSession):
+            texts = DistinctTexts.of(docs, computed(self.anchors, summary, text_of()))
+            matches = self._matches(self._seeds(texts))
         copies = texts.table.where(f"count > 1 AND n_words >= {self.window}").selectExpr("text_id", "0", "n_words")
-        repeats = _merged(self._matches(self._seeds(texts)).union(copies))
+        repeats = _merged(matches.union(copies))
         found = repeats.join(texts.table.select("text_id", "text_key"), "text_id").drop("text_id")
 
         def cut(text: Column) -> dict[str, Column]:
