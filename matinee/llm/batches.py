@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matinee.functions.names import unused_name
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 # Arrays made from so many bytes of text still fit the processor's cache.
 CACHE_BYTES = 1 << 18
 
@@ -38,7 +38,10 @@ def computed(kernel: Kernel, returns: str, values: Column, step: int = CACHE_BYT
     limit_batches(SparkSession.active())
 
     def compute(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(part) for part in slices(batch, step)])
+        column = pa.concat_arrays([kernel(part) for part in slices(batch, step)])
+        # Workers outlive their jobs, and Arrow would keep the memory of its temporaries for them.
+        pa.default_memory_pool().release_unused()
+        return column
 
     # The mark keeps Spark from running the kernel a second time for a filter on its result.
     return F.arrow_udf(compute, returns).asNondeterministic()(values)

@@ -80,7 +80,7 @@ class LanguageModel:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
         model = docs.sparkSession.sparkContext.broadcast(self)
         lettered = F.when(text_of().rlike(r"\p{L}"), text_of()).otherwise("")
-        best = computed(lambda texts: model.value._best(texts), "lang string, score double", lettered, BATCH_BYTES // 2)
+        best = computed(lambda texts: model.value._best(texts), "lang string, score double", lettered, BATCH_BYTES)
         return with_fields(docs, best, lambda best: {"lang_pred": best.lang, "score": best.score})
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:

@@ -24,7 +24,7 @@ from matinee.llm.vocabulary import SPACE_MARK, Vocabulary, whole_prefixes
 from matinee.llm.words import sums_per_text
 
 # A word is encoded only once within so many bytes of text.
-ENCODED_BYTES = 2 << 20
+ENCODED_BYTES = 1 << 20
 # Longer fragments are too few to be worth reading in step.
 LONG_FRAGMENT = 40
 REMEMBERED_PAIRS = 400_000
