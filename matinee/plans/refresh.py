@@ -80,7 +80,8 @@ class StoredSimilarMovies:
             return
         settings, (vocabulary, vectors, old) = self.report(), map(self.read, ("vocabulary", "vectors", "lists"))
         parsed, rejected = measured(feeds.parse_lines(lines, feeds.MOVIES), n_rejected=F.count("reason"))
-        log.log(logging.WARNING if rejected["n_rejected"] else logging.INFO, "Leaving out %(n_rejected)d lines", rejected)
+        level = logging.WARNING if rejected["n_rejected"] else logging.INFO
+        log.log(level, "Leaving out %d invalid catalogue lines", rejected["n_rejected"])
         changed = TextIndex.vectors_under(vocabulary, catalogue_changes(parsed), settings["stop_words"])
         vectors, n = materialize(vectors.join(changed, "item_id", "left_anti").unionByName(changed)), settings["n"]
 
