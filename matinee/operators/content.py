@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +21,8 @@ from matinee.operators.skew import lookup
 from matinee.operators.text import TextIndex, term_sums
 from matinee.runtime import counted, in_parallel, materialize
 
-# The first pass goes through a movie's heaviest terms until what is left of its unit vector is shorter than this.
-FIRST_PASS_LENGTH = 0.85
+# Each early pass goes through a movie's heaviest terms until what is left of its unit vector is shorter than this.
+EARLY_PASSES = (0.85, 0.5)
 CALIBRATION_MOVIES = 256
 
 
@@ -155,14 +157,14 @@ def _on_rating_scale() -> Column:
 
 
 class _TermSearch:
-    """A search through inverted lists of terms, which has made its first pass.
+    """A search through inverted lists of terms, which has made its early passes.
 
     A movie first meets those that share one of its heaviest terms. Any movie that shares only its lighter terms
     scores at most the length of that part of its vector, so it goes on through its terms only while that length can
     still beat its ``n``-th match. Terms as common as a genre weigh little and are seldom reached.
 
     Attributes:
-        queries: the movies asking, with the ``floor`` that the first pass gave them.
+        queries: the movies asking, with the ``floor`` that those passes gave them.
     """
 
     def __init__(self, queries: DataFrame, among: DataFrame, n: int):
@@ -170,9 +172,14 @@ class _TermSearch:
         # Of movies with equal vectors, only the lowest ids can ever be listed.
         contenders = materialize(top_n(among, ["terms", "weights"], ["item_id"], n + 1).drop("rank"))
         self.n, self.members = n, contenders.withColumn("bucket", F.explode("terms"))
-        self.early = F.col("remaining") >= FIRST_PASS_LENGTH
-        first = materialize(_ranked_once(self._search(_probes(queries).where(self.early)), n))
-        self.first, self.queries = first.drop("rank"), with_floor(queries, first, n)
+        remaining = F.col("remaining")
+        self.early = remaining >= EARLY_PASSES[-1]
+        self.first, self.queries = None, queries.withColumn("floor", F.lit(-math.inf))
+        for upper, lower in pairwise((math.inf, *EARLY_PASSES)):
+            promising = (remaining < upper) & (remaining >= F.greatest("floor", F.lit(lower)))
+            matches = self._search(_probes(self.queries).where(promising))
+            best = materialize(_ranked_once(matches if self.first is None else matches.unionByName(self.first), n))
+            self.first, self.queries = best.drop("rank"), with_floor(queries, best, n)
 
     def matches(self, optimism: float = 1.0, queries: DataFrame | None = None) -> DataFrame:
         """Matches, some repeated, that with an ``optimism`` of 1 include the best ``n`` of all or some ``queries``."""
