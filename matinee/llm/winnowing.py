@@ -7,6 +7,7 @@ A shared run of fewer than ``gram`` tokens is never reported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,8 @@ from matinee.llm.words import SPACES, let
 
 TOKEN_PATTERNS = {"word": f"[^{SPACES}]+", "character": f"[^{SPACES}]"}
 # Spark copies an array to append to it, so the hash is rolled over blocks of so many grams, and not over whole texts.
-BLOCK = 16
+BLOCK_BITS = 4
+BLOCK = 1 << BLOCK_BITS
 
 
 @dataclass(frozen=True)
@@ -53,31 +55,54 @@ class Winnower:
         )
 
     def gram_hashes(self, codes: Column) -> Column:
-        """The cyclic polynomial hash of every gram (Cohen, 1997): rotate, add the new token, take out the old one."""
+        """The cyclic polynomial hash of every gram (Cohen, 1997): rotate, add the new token, take out the old one.
+
+        The hashes of all blocks are rolled forward together: lane n holds the n-th hash of every block.
+        """
         last = F.greatest(F.size(codes) - self.gram, F.lit(0))
 
-        def roll(hashes: Column, start: Column) -> Column:
-            rolled = _rotated(F.element_at(hashes, -1), 1).bitwiseXOR(F.get(codes, start + (self.gram - 1)))
-            return F.concat(hashes, F.array(rolled.bitwiseXOR(_rotated(F.get(codes, start - 1), self.gram))))
+        def opening(first: Column) -> Column:
+            gram = F.slice(codes, first + 1, self.gram)
+            return F.aggregate(gram, F.lit(0).cast("long"), lambda bits, code: _rotated(bits, 1).bitwiseXOR(code))
+
+        def with_next_lane(lanes: Column, lane: Column) -> Column:
+            def rolled(bits: Column, block: Column) -> Column:
+                start = F.shiftleft(block, BLOCK_BITS).bitwiseOR(lane)
+                old, new = F.get(codes, start), F.get(codes, start + self.gram)
+                return _rotated(bits, 1).bitwiseXOR(new).bitwiseXOR(_rotated(old, self.gram))
+
+            return F.concat(lanes, F.array(F.transform(F.get(lanes, lane), rolled)))
 
-        def block(first: Column) -> Column:
-            opening = F.slice(codes, first + 1, self.gram)
-            seed = F.aggregate(opening, F.lit(0).cast("long"), lambda bits, code: _rotated(bits, 1).bitwiseXOR(code))
-            later = F.slice(F.sequence(first, F.least(first + (BLOCK - 1), last)), 2, BLOCK)
-            return F.aggregate(later, F.array(seed), roll)
+        def in_text_order(lanes: Column) -> Column:
+            def hash_at(start: Column) -> Column:
+                return F.get(F.get(lanes, start.bitwiseAND(BLOCK - 1)), F.shiftright(start, BLOCK_BITS))
 
-        return F.flatten(F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK)), block))
+            return F.transform(F.sequence(F.lit(0), last), hash_at)
+
+        first_lane = F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK)), opening)
+        return F.aggregate(F.sequence(F.lit(0), F.lit(BLOCK - 2)), F.array(first_lane), with_next_lane, in_text_order)
 
     def picks(self, hashes: Column) -> Column:
-        """The rightmost minimum of every window over a non-empty array of ``hashes``, each once."""
+        """The rightmost minimum of every window over a non-empty array of ``hashes``, each once.
+
+        A hash is picked if a window fits between the nearest smaller one to its left and the nearest one to its right
+        that is not larger. Those are mostly a step or two away, so few hashes are compared and no window is copied.
+        """
+        last, reach = F.size(hashes) - 1, self.window - 1
+
+        def room(is_blocked: Callable[[int], Column]) -> Column:
+            free = F.when(is_blocked(1), 0)
+            for step in range(1, reach):
+                free = free.when(is_blocked(step + 1), step)
+            return free.otherwise(reach)
 
-        def rightmost_minimum(start: Column) -> Column:
-            backwards = F.reverse(F.slice(hashes, start + 1, self.window))
-            return let(backwards, lambda run: start + F.size(run) - F.array_position(run, F.array_min(run)).cast("int"))
+        def if_picked(own: Column, at: Column) -> Column:
+            left = F.least(room(lambda step: F.get(hashes, at - step) < own), at)
+            right = F.least(room(lambda step: F.get(hashes, at + step) <= own), last - at)
+            fits = left + right >= F.least(last, F.lit(reach))
+            return F.when(fits, F.struct(at.alias("position"), own.alias("hash")))
 
-        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - self.window, F.lit(0)))
-        positions = F.array_distinct(F.transform(starts, rightmost_minimum))
-        return F.transform(positions, lambda at: F.struct(at.alias("position"), F.get(hashes, at).alias("hash")))
+        return F.array_compact(F.transform(hashes, if_picked))
 
 
 def likeness(left: Column, right: Column) -> Column:

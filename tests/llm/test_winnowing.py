@@ -23,7 +23,7 @@ def winnow(tokens: list[str], gram: int, window: int) -> list[tuple[int, int]]:
     return [(at, hashes[at]) for at in sorted(picks)] if tokens else []
 
 
-@pytest.mark.parametrize("winnower", [Winnower(), Winnower(1, 1), Winnower(7, 20, "character")])
+@pytest.mark.parametrize("winnower", [Winnower(), Winnower(1, 1), Winnower(2, 2), Winnower(7, 20, "character")])
 def test_picks_follow_the_definition(spark, winnower):
     lengths = [*range(1, 24), 36, 37, 5000]
     texts = [*corpus.ODD_TEXTS, "tie " * 40, "a B " * 30, *(" ".join(corpus.prose(n, n)) for n in lengths)]
