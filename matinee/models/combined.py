@@ -151,6 +151,15 @@ class HybridModel(CombinedModel):
         if [model.kind for model in self.members.values()] != [NeighborModel.kind, FactorModel.kind, ContentModel.kind]:
             raise ValueError("A hybrid needs a neighbour, a factor and a content model, in that order")
 
+    def fit(self, ratings: DataFrame | RatingMatrix, movies: DataFrame | TextIndex | None = None) -> Self:
+        """Fit the members. Switching lists nothing from the neighbours, so there they wait until they are needed."""
+        if self.method != "switching":
+            return super().fit(ratings, movies)
+        matrix, (neighbors, *serving) = RatingMatrix.of(ratings), self.members.values()
+        neighbors.fit_on_demand(matrix)
+        in_parallel(matrix.cells.sparkSession, [partial(model.fit, matrix, movies) for model in serving])
+        return self
+
     def explain(self, pairs: DataFrame) -> DataFrame:
         """The reasons for each distinct user and movie of ``pairs``, from the neighbour and content members."""
         neighbors, _, content = self.members.values()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame
@@ -44,9 +45,14 @@ class NeighborModel(Recommender):
         require_positive(k_neighbors=self.k_neighbors, min_common=self.min_common)
 
     def fit(self, ratings: DataFrame | RatingMatrix, movies: DataFrame | TextIndex | None = None) -> Self:
-        vectors = RatingVectors.of(RatingMatrix.of(ratings), SIDES[self.method], self.min_common)
+        vectors = self.fit_on_demand(RatingMatrix.of(ratings))._vectors
         return self.restore(vectors.matrix, vectors.entries, vectors.hubs)
 
+    def fit_on_demand(self, matrix: RatingMatrix) -> Self:
+        """Like ``fit``, but the work waits until the model is first used or saved, if it ever is."""
+        vars(self).pop("_vectors", None)
+        return super().restore(matrix)
+
     def predict_for_each(self, pairs: DataFrame, neighbor_counts: Sequence[int]) -> DataFrame:
         """``predict`` with each of ``neighbor_counts`` as ``k``, computing the similarities only once."""
         self._require_fitted()
@@ -61,6 +67,10 @@ class NeighborModel(Recommender):
         self._vectors = RatingVectors(matrix, SIDES[self.method], rating_vectors, hubs, self.min_common)
         return super().restore(matrix)
 
+    @cached_property
+    def _vectors(self) -> RatingVectors:
+        return RatingVectors.of(self.matrix, SIDES[self.method], self.min_common)
+
     def _predictions(self, pairs: DataFrame, n_pairs: int) -> DataFrame:
         return predict_from_neighbors(pairs, self._vectors, [self.k_neighbors], busiest=n_pairs).drop("k")
 

@@ -8,7 +8,7 @@ from matinee.operators import fusion
 from matinee.plans.serving import answer_requests
 from tests import samples
 from tests.comparing import assert_rows, rows_of
-from tests.samples import frame
+from tests.samples import frame, rating_frame
 
 CANDIDATES = [("a", 1, 10, 5.0), ("a", 1, 10, 5.0), ("a", 1, 11, 4.0), ("a", 1, 12, 4.0), ("a", 1, 13, float("nan"))]
 CANDIDATES += [("b", 1, 10, 3.0), ("c", 1, 14, 4.0), ("c", 1, 15, float("inf")), ("c", 2, 10, 1.0)]
@@ -102,3 +102,12 @@ def test_a_hybrid_predicts_no_ratings(spark, hybrid):
 def test_ranking_and_fusing_candidates_takes_one_shuffle(spark, capsys, fuse):
     fuse(fusion.rank_candidates(frame(spark, "model_name user_id item_id score", CANDIDATES), 30)).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_switching_fits_its_neighbours_only_when_they_are_asked(spark):
+    ratings = rating_frame(spark, [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0)])
+    model = HybridModel("switching").fit(ratings, frame(spark, "item_id title", [(1, "Alpha"), (2, "Beta")]))
+    neighbors = model.members["cf_user"]
+    assert_rows(model.recommend(ratings).select("user_id", "item_id"), [(2, 2)])
+    assert model.is_fitted and "_vectors" not in vars(neighbors)
+    assert_rows(neighbors.predict(frame(spark, "user_id item_id", [(2, 2)])), [(2, 2, 3.0)])
