@@ -11,7 +11,7 @@ from matinee.operators.content import similar_items
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.skew import lookup
 from matinee.operators.text import TextIndex
-from matinee.runtime import materialize
+from matinee.runtime import counted, materialize
 
 # How many of a user's liked movies are tried, and how far down their lists of similar movies to look.
 LIKED_MOVIES_TRIED = 3
@@ -29,9 +29,9 @@ def similar_liked_movies(pairs: DataFrame, n_pairs: int, matrix: RatingMatrix, i
         .groupBy(F.col("query_item_id").alias("liked_item_id"))
         .agg(F.map_from_entries(F.collect_list(F.struct("item_id", "similarity"))).alias("similar"))
     )
-    tried = lookup(pairs, liked.withColumnRenamed("item_id", "liked_item_id"), "user_id", busiest=n_pairs)
+    tried, n_tried = counted(lookup(pairs, liked.toDF("user_id", "liked_item_id"), "user_id", busiest=n_pairs))
     return (
-        lookup(tried, similar, "liked_item_id", busiest=n_pairs)
+        lookup(tried, similar, "liked_item_id", busiest=n_tried)
         .withColumn("liked_similarity", F.try_element_at("similar", "item_id"))
         .where(F.col("liked_similarity").isNotNull())
         .groupBy("user_id", "item_id")
