@@ -7,6 +7,7 @@ every row counts unless a function says that it works on cells.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from matinee.arguments import require_choice
 from matinee.functions.scale import NEUTRAL_RATING, is_valid_rating
 from matinee.operators.skew import lookup
-from matinee.runtime import counted, materialize, measured
+from matinee.runtime import counted, materialize, measured, written
 
 NORMALIZATIONS = ("mean", "zscore")
 # Added to the deviation, so that a user who always gives the same rating scores 0.
@@ -48,31 +49,35 @@ def filter_min_ratings(ratings: DataFrame, minimum: int = 20) -> DataFrame:
 def filter_rating_core(ratings: DataFrame, minimum: int = 20) -> DataFrame:
     """The largest set of rows in which every user and every movie has at least ``minimum`` rows.
 
-    Users and movies below the minimum are peeled off until none is left. Each pass only takes the rows of those just
-    removed from their partners' counts, so it rewrites the counts and never the ratings.
+    Users and movies below the minimum are peeled off until none is left. Each pass reads the rated pairs once, and
+    takes the rows of those just removed from their partners' counts. The pairs are rewritten only when half of their
+    rows are gone, so all rewrites together hold no more rows than the input.
     """
-    is_weak = F.col("count") < minimum
-    total = F.sum("count").alias("count")
-    summary = {"n_alive": F.count("*"), "n_weak": F.count_if(is_weak), "busiest": F.max("count")}
+    is_weak, total = F.col("count") < minimum, F.sum("count").alias("count")
+    summary = {"n_alive": F.count("*"), "n_weak": F.count_if(is_weak), "busiest": F.max("count"), "rows": total}
     pairs = materialize(ratings.groupBy("user_id", "item_id").count())
     alive, totals = measured(by_level(pairs).groupBy("level", "entity_id").agg(total), **summary)
-    busiest = totals["busiest"] or 0
+    degrees, held, busiest = alive, totals["rows"], totals["busiest"] or 0
 
-    def rows_of(rows: DataFrame, level: str, entities: DataFrame, n_entities: int) -> DataFrame:
-        ids = entities.where(F.col("level") == level).select(F.col("entity_id").alias(f"{level}_id"))
-        return lookup(rows, ids, f"{level}_id", "left_semi", busiest, table_rows=n_entities)
+    def of_level(entities: DataFrame, level: str) -> DataFrame:
+        return entities.where(F.col("level") == level).select(F.col("entity_id").alias(f"{level}_id"), "count")
+
+    def joined(rows: DataFrame, entities: DataFrame, n_entities: int, how: str) -> DataFrame:
+        for level in ("user", "item"):
+            found = of_level(entities, level).withColumnRenamed("count", f"{level}_count")
+            sizes = {"busiest": busiest, "table_rows": n_entities, "counts": of_level(degrees, level)}
+            rows = lookup(rows, found, f"{level}_id", how, **sizes)
+        return rows
 
     while totals["n_weak"]:
-        changes = alive.where(~is_weak).withColumn("alive", F.lit(True))
-        for level, partner in (("user", "item"), ("item", "user")):
-            lost = rows_of(pairs, level, alive.where(is_weak), totals["n_weak"])
-            changes = changes.union(lost.select(F.lit(partner), f"{partner}_id", -F.col("count"), F.lit(False)))
+        if 2 * totals["rows"] <= held:
+            pairs, held = materialize(joined(pairs, alive, totals["n_alive"], "left_semi")), totals["rows"]
+        marked = joined(pairs, alive.where(is_weak), totals["n_weak"], "left")
+        lost = by_level(marked.where("coalesce(user_count, item_count) IS NOT NULL"))
+        changes = alive.withColumn("alive", ~is_weak).union(lost.selectExpr("level", "entity_id", "-count", "false"))
         counts = changes.groupBy("level", "entity_id").agg(total, F.some("alive").alias("alive"))
-        alive, totals = measured(counts.where("alive").drop("alive"), **summary)
-    kept = ratings
-    for level in ("user", "item"):
-        kept = rows_of(kept, level, alive, totals["n_alive"])
-    return kept.select(*ratings.columns)
+        alive, totals = measured(counts.where("alive").drop("alive"), partial(written, name="core"), **summary)
+    return joined(ratings, alive, totals["n_alive"], "left_semi").select(*ratings.columns)
 
 
 def normalize_ratings(ratings: DataFrame, method: str = "mean") -> DataFrame:

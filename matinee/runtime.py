@@ -165,10 +165,12 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize`` the rows, and compute ``aggregates`` over all of them in the same pass."""
+def measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``store`` the rows, and compute ``aggregates`` over all of them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    stored = store(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, observation.get
 
 

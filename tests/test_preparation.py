@@ -39,6 +39,23 @@ def test_core_is_where_repeating_the_filter_ends(history):
     assert_rows(preparing.filter_rating_core(history, 19).select(KEY), tuples(wanted))
 
 
+@pytest.mark.parametrize("sizes", [{}, {"broadcast_rows": 0, "hot_key_rows": 5}])
+def test_core_sheds_dead_pairs_and_reads_the_rest_once_a_pass(spark, monkeypatch, task_sizes, sizes):
+    task_sizes(**sizes)
+    core = [(user, item, 3.0) for user in (100, 101) for item in (0, 100)]
+    chain = [(user, user + step, 3.0) for user in range(2) for step in (0, 1)]
+    one_timers = [(user, 0, 3.0) for user in range(200, 240)]
+    stored, materialize, passes, written = [], preparing.materialize, [], preparing.written
+    monkeypatch.setattr(preparing, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    monkeypatch.setattr(preparing, "written", lambda rows, name: passes.append(rows) or written(rows, name))
+    kept = preparing.filter_rating_core(rating_frame(spark, core + chain + one_timers), 2)
+    assert_rows(kept.select("user_id", "item_id", "rating"), core)
+    assert [pairs.count() for pairs in stored] == [48, 7]
+    for rows in passes:
+        scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("|").split("|")
+        assert sum("user_id" in scan and "item_id" in scan for scan in scans) == 1
+
+
 def test_core_of_a_chain_unravels_completely(spark):
     chain = rating_frame(spark, [(user, user + step, 3.0) for user in range(4) for step in (0, 1)])
     assert preparing.filter_rating_core(chain, 2).isEmpty()
