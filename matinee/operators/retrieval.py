@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 MATCH_SCHEMA = "query_id long, item_id long, score double"
 QUERIES_AT_ONCE = 64
+# However few pairs a bucket holds, opening it costs about this share of a full tile.
+OPENING_COST = 1 / 4096
 
 
 def ranked(matches: DataFrame, n: int) -> DataFrame:
@@ -81,7 +83,8 @@ def _search(
     side = TaskSizes.of(spark).tile_side
     work = n_queries * n_items.astype(float)
     log.info("Scoring %d pairs", work.sum())
-    n_tasks = task_count(spark, work.sum(), side * side, smallest_share=1 / 256)
+    openings = OPENING_COST * side * side * np.count_nonzero(work)
+    n_tasks = task_count(spark, work.sum() + openings, side * side, smallest_share=1 / 256)
     shards = np.maximum(np.ceil(n_items / side), 1).astype(int)
     fair_blocks = np.rint(n_tasks * work / max(work.sum(), 1) / shards)
     blocks = np.maximum(np.maximum(np.ceil(n_queries / side), fair_blocks), 1).astype(int)
