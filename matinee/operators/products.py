@@ -26,12 +26,13 @@ from matinee.functions import arrays
 from matinee.functions.hashing import bucket_of, uniform
 from matinee.operators.matrix import OTHER_SIDE, RatingMatrix
 from matinee.operators.tiles import Columns, dealt, map_tiles
-from matinee.runtime import TaskSizes, in_parallel, materialize, task_count
+from matinee.runtime import TaskSizes, in_parallel, materialize, shuffle_partitions, task_count
 
 FACTOR_SCHEMA = "id long, readers array<int>, factors array<float>, memory array<float>"
 PARTIAL_SCHEMA = "id long, factors array<float>"
-# Every task reports one Gram matrix, so there are only as many tasks as keep all reports within this size.
-MAX_REPORTED_BYTES = 1 << 29
+# A task takes its blocks one at a time and reports the sum of their Gram matrices, which is added up on arrival. So
+# tasks need only be enough to keep the cluster evenly busy, and the reports grow with the cluster, not with the data.
+TASKS_PER_CORE = 8
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,8 @@ class BlockedMatrix:
         self.spark = cells.sparkSession
         block_cells = cells_per_block(self.spark, width)
         self.n_blocks = task_count(self.spark, matrix.n_cells, block_cells, smallest_share=1 / 6)
-        self.n_tasks = max(2, min(self.n_blocks, MAX_REPORTED_BYTES // (8 * width**2)))
+        enough = max(TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism, shuffle_partitions(self.spark))
+        self.n_tasks = min(self.n_blocks, enough)
         longest_row = block_cells // 4
         self.has_long_rows = {side: matrix.longest(side) > longest_row for side in OTHER_SIDE}
         for side, other in OTHER_SIDE.items():

@@ -30,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # Iterative fits leave a checkpoint behind at every step.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task's Gram matrix counts toward the limit on a job's results only if it is too large to be sent directly.
+    "spark.task.maxDirectResultSize": "64m",
     # Streams keep state for every user, movie and request, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{STATE_STORES}.RocksDBStateStoreProvider",
     # A training run repeats a few hundred distinct stages, which should be compiled only once.
