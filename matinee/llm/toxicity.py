@@ -1,9 +1,11 @@
 """A toxicity classifier that is trained not to mind which group a sentence is about.
 
-It is a logistic regression over the log counts of a text's words and word stems. For every labelled sentence that
-mentions an identity, counterfactual twins are made by swapping the term, and the squared change in the logit is added
-to the loss (counterfactual logit pairing; Garg and others, 2019). Groups that are often abused in the labelled data
-thus do not become evidence of abuse.
+It is a logistic regression over words and word stems. Each counts by its rate in the passage where it is densest, so a
+stray word does not condemn a long text, and yet no amount of padding hides an abusive passage.
+
+For every labelled sentence that mentions an identity, counterfactual twins are made by swapping the term, and the
+squared change in the logit is added to the loss (counterfactual logit pairing; Garg and others, 2019). Groups that are
+often abused in the labelled data thus do not become evidence of abuse.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.arrays import flat, lengths_of, list_column, owners
+from matinee.functions.arrays import flat, lengths_of, list_column, owners, starts_of
 from matinee.llm.batches import bytes_of, computed, struct_of, text_of, with_fields
 from matinee.llm.logistic import fit_monotone, label_shares, labelled_sample, sigmoid
-from matinee.llm.words import Words, between, distinct_per_text, sums_per_text
+from matinee.llm.words import Words, between, distinct_per_text, sums_per_text, words_of
 from matinee.runtime import counted, measured
 
 # Lower-case words that can stand in for each other. Each group starts with one that names nobody in particular.
@@ -42,17 +44,25 @@ IDENTITY_TERMS = (
 STEM_BYTES = (None, 4, 5, 6, 7)
 # The G statistic from which a feature's tie to the label is unlikely to be chance: about one in a thousand.
 MIN_EVIDENCE = 10.8
-# Every weight has a small price, which rises with the root of the number of clean documents that have the feature.
-BASE_PRICE, CLEAN_PRICE, RIDGE = 0.005, 0.3, 0.002
+# A passage is long enough to hold this share of the labelled texts. They cannot show how abuse thins out beyond it.
+PASSAGE_QUANTILE = 0.9
+# Rates are damped by so many imagined clean words, so that they stay moderate in very short texts.
+DAMPING_WORDS = 100
+# Every weight has a small price, which rises with the norm of the feature's values in clean documents.
+BASE_PRICE, CLEAN_PRICE, RIDGE = 0.005, 0.03, 0.02
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of the features with the given ``hashes``, and the logit of a text that has none."""
+    """The ``weights`` of the features with the given ``hashes``, and the logit of a text that has none.
+
+    A text is read whole, in successive passages of ``passage_words``.
+    """
 
     hashes: np.ndarray
     weights: np.ndarray
     bias: float
+    passage_words: int
 
     @classmethod
     def fit(
@@ -72,20 +82,22 @@ class ToxicityModel:
         every text scores one half.
         """
         sample = labelled_sample(docs, label_shares(labels, "toxic"), max_rows)
-        sample, totals = measured(sample, rows=F.count("*"), toxic=F.sum("label"))
+        long_text = F.percentile(F.size(words_of(F.col("text"))), PASSAGE_QUANTILE)
+        sample, totals = measured(sample, rows=F.count("*"), toxic=F.sum("label"), words=long_text)
+        passage_words = max(1, round(totals["words"] or 0))
         hashes = _telling_features(sample, totals["rows"], totals["toxic"] or 0, max_features)
         if not len(hashes):
-            return cls(hashes, np.zeros(0), 0.0)
-        found = _found(F.col("text"), hashes).alias("found")
+            return cls(hashes, np.zeros(0), 0.0, passage_words)
+        found = _found(F.col("text"), hashes, passage_words).alias("found")
         rows = sample.select("doc_id", "label", found).select("doc_id", "label", "found.*").toArrow().sort_by("doc_id")
         present, values, holders = flat(rows["features"]), flat(rows["values"]), owners(lengths_of(rows["values"]))
         features = [(holders[present == feature], values[present == feature]) for feature in range(len(hashes))]
-        changes = _mean_squared_changes(counterfactuals(sample, identity_terms), hashes)
+        changes = _mean_squared_changes(counterfactuals(sample, identity_terms), hashes, passage_words)
         coupling = 2 * fairness * len(rows) * changes + RIDGE * np.eye(len(hashes))
         toxic = rows["label"].to_numpy()
-        prices = BASE_PRICE + CLEAN_PRICE * np.sqrt(np.bincount(present, 1 - toxic[holders], len(hashes)))
+        prices = BASE_PRICE + CLEAN_PRICE * np.sqrt(np.bincount(present, (1 - toxic[holders]) * values**2, len(hashes)))
         bias, weights = fit_monotone(features, toxic, prices, coupling)
-        return cls(hashes[weights > 0], weights[weights > 0], bias)
+        return cls(hashes[weights > 0], weights[weights > 0], bias, passage_words)
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
         """Add each whole text's ``score`` from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
@@ -94,7 +106,7 @@ class ToxicityModel:
         """
 
         def scores(texts: pa.Array) -> pa.Array:
-            present, values, counts = _find(texts, self.hashes)
+            present, values, counts = _find(texts, self.hashes, self.passage_words)
             return pa.array(sigmoid(self.bias + sums_per_text(self.weights[present] * values, counts)))
 
         score = computed(scores, "double", text_of())
@@ -135,18 +147,23 @@ def _hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.ravel().view(np.int64), words.counts * len(STEM_BYTES)
 
 
-def _find(texts: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features that each text has, as positions among ``hashes``; their values; and their number per text."""
+def _find(texts: pa.Array, hashes: np.ndarray, passage_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features that each text has, as positions among ``hashes``; their peak rates; and their number per text."""
     features, counts = _hashed_features(texts)
     positions = pd.Index(hashes).get_indexer(features)
-    holders = owners(sums_per_text(positions >= 0, counts))
-    pairs, times = np.unique(holders << 32 | positions[positions >= 0], return_counts=True)
-    return pairs.astype(np.int32), 1 + np.log(times), np.bincount(pairs >> 32, minlength=len(texts))
+    hits, holders = np.flatnonzero(positions >= 0), owners(sums_per_text(positions >= 0, counts))
+    passages = (hits - starts_of(counts)[holders]) // (passage_words * len(STEM_BYTES))
+    pairs, pair_of = np.unique(holders << 32 | positions[hits], return_inverse=True)
+    places, times = np.unique(pair_of << 32 | passages, return_counts=True)
+    peaks = np.zeros(len(pairs), times.dtype)
+    np.maximum.at(peaks, places >> 32, times)
+    room = np.minimum(counts // len(STEM_BYTES), passage_words)[pairs >> 32]
+    return pairs.astype(np.int32), peaks / (1 + room / DAMPING_WORDS), np.bincount(pairs >> 32, minlength=len(texts))
 
 
-def _found(text: Column, hashes: np.ndarray) -> Column:
+def _found(text: Column, hashes: np.ndarray, passage_words: int) -> Column:
     def lists(texts: pa.Array) -> pa.StructArray:
-        features, values, counts = _find(texts, hashes)
+        features, values, counts = _find(texts, hashes, passage_words)
         return struct_of(features=list_column(counts, features), values=list_column(counts, values))
 
     return computed(lists, "features array<int>, values array<double>", text)
@@ -179,9 +196,9 @@ def _telling_features(sample: DataFrame, n_rows: int, n_toxic: float, limit: int
     return np.array([row.feature for row in best.collect()], np.int64)
 
 
-def _mean_squared_changes(pairs: DataFrame, hashes: np.ndarray) -> np.ndarray:
+def _mean_squared_changes(pairs: DataFrame, hashes: np.ndarray, passage_words: int) -> np.ndarray:
     """The matrix M for which w . M . w is the mean squared difference between the logits of sentence and twin."""
-    sides = pairs.select(*(_found(F.col(side), hashes).alias(side) for side in ("sentence", "twin")))
+    sides = pairs.select(*(_found(F.col(side), hashes, passage_words).alias(side) for side in ("sentence", "twin")))
     sides, n_pairs = counted(sides)
     old, new = (F.map_from_arrays(f"{side}.features", f"{side}.values") for side in ("sentence", "twin"))
     changes = F.map_zip_with(old, new, lambda _, a, b: F.zeroifnull(b) - F.zeroifnull(a))

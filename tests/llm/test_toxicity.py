@@ -48,6 +48,19 @@ def test_abuse_is_found_anywhere_in_a_text(spark, model):
     assert scores(spark, model, [padding])[0] < 0.3
 
 
+def test_stray_words_in_a_long_text_are_told_from_an_abusive_passage(spark):
+    def text(seed, n_words, insults):
+        return " ".join(corpus.prose(seed, n_words) + ["vermin"] * insults)
+
+    # Made up for the test: one insult in thirty words is labelled as abuse, and one in six hundred is not.
+    kinds = [(30, 1, 1), (600, 20, 1), (600, 1, 0), (30, 0, 0), (600, 0, 0)] * 30
+    docs = corpus.documents(spark, [text(n, n_words, insults) for n, (n_words, insults, _) in enumerate(kinds)])
+    model = ToxicityModel.fit(docs, corpus.table(spark, [(n, kind[2]) for n, kind in enumerate(kinds)], LABELS))
+    strays = " ".join(text(seed, 2000, 1) for seed in range(20))
+    short, buried, clean = scores(spark, model, [text(1000, 30, 1), text(1001, 40_000, 20), strays])
+    assert min(short, buried) > 0.7 and clean < 0.3
+
+
 def test_twins_differ_in_one_identity_term(spark):
     docs = corpus.documents(spark, ["Nice day. Two WOMEN met women! Amen, mental.", None])
     twins = counterfactuals(docs, [("people", "women", "men")]).collect()
