@@ -29,6 +29,11 @@ def lengths_of(column: pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(column).to_numpy()
 
 
+def each_list(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of a non-empty column, one array each."""
+    return np.split(flat(column), np.cumsum(lengths_of(column))[:-1])
+
+
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts among the flat values."""
     return np.cumsum(lengths, dtype=np.int64) - lengths

@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_positive, require_share
-from matinee.functions.ranking import top_n, with_shortlist
+from matinee.functions.ranking import with_shortlist
 from matinee.functions.scale import MAX_RATING, is_liked
 from matinee.functions.vectors import norm, scaled, sparse_dot
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.popularity import top_rated_lists
+from matinee.operators.popularity import lists_from_ranking, top_rated_lists
 from matinee.operators.ratings import valid_ratings
-from matinee.operators.retrieval import ranked, scan, search, with_floor
+from matinee.operators.retrieval import ranked, scan
 from matinee.operators.skew import lookup
+from matinee.operators.term_search import TermSearch
 from matinee.operators.text import TextIndex, term_sums
-from matinee.runtime import counted, in_parallel, materialize
-
-# Each early pass goes through a movie's heaviest terms until what is left of its unit vector is shorter than this.
-EARLY_PASSES = (0.85, 0.5)
-CALIBRATION_MOVIES = 256
+from matinee.runtime import counted, in_parallel
 
 
 def similar_items(index: TextIndex, n: int = 10, items: DataFrame | None = None) -> DataFrame:
@@ -40,22 +35,22 @@ def similar_items(index: TextIndex, n: int = 10, items: DataFrame | None = None)
 def best_matches(queries: DataFrame, among: DataFrame, n: int = 10) -> DataFrame:
     """``similar_items`` for one table of text vectors ``among`` those of another."""
     require_positive(n=n)
-    by_terms = _TermSearch(queries, among, n)
+    by_terms = _among_others(queries, among, n)
     zeros = among.select("item_id", F.lit(0.0).alias("score"))
     filler = with_shortlist(by_terms.queries.where(F.col("floor") <= 0).select("query_id"), zeros, n + 1).drop("rank")
-    return _as_similar(_ranked_once(by_terms.matches().unionByName(filler), n))
+    return _as_similar(by_terms.best_of(by_terms.matches().unionByName(filler)))
 
 
 def approximate_similar_items(index: TextIndex, n: int = 10, recall: float = 0.97, seed: int = 42) -> DataFrame:
     """About the share ``recall`` of the positive matches of ``similar_items``, with true similarities.
 
-    The search assumes that no movie reaches more than some share of what it could in theory, and so stops before the
-    most common terms. That share is the smallest with which a sample of movies reaches the ``recall``.
+    The search assumes that no movie reaches more than some share of what it could in theory, and so leaves each
+    term's list earlier. That share is the smallest with which a sample of movies reaches the ``recall``.
     """
     require_positive(n=n)
     require_share(recall=recall)
-    by_terms = _TermSearch(index.vectors, index.vectors, n)
-    return _as_similar(_ranked_once(by_terms.matches(by_terms.optimism_for(recall, seed)), n))
+    by_terms = _among_others(index.vectors, index.vectors, n)
+    return _as_similar(by_terms.best_of(by_terms.matches(by_terms.optimism_for(recall, seed))))
 
 
 def more_like_this(index: TextIndex, items: DataFrame, n: int = 10) -> DataFrame:
@@ -118,18 +113,23 @@ def profile_lists(
 ) -> DataFrame:
     """For each of the distinct ``users``, the ``n`` catalogue movies closest to their profile, on the rating scale.
 
-    Users who are not among the ``profile_vectors`` get the top-rated movies.
+    Movies that share no term with it fill short lists. Users who are not among the ``profile_vectors`` get the
+    top-rated movies.
     """
 
-    def seen_by(queries: DataFrame) -> DataFrame | None:
-        chosen = queries.select(F.col("query_id").alias("user_id"))
-        return matrix.cells_of(chosen).withColumnRenamed("user_id", "query_id") if exclude_seen else None
+    def unseen(matches: DataFrame) -> DataFrame:
+        seen = matrix.cells.selectExpr("user_id AS query_id", "item_id")
+        return matches.join(seen, ["query_id", "item_id"], "left_anti") if exclude_seen else matches
 
     def by_profile() -> DataFrame:
-        chosen = profiles.join(users, "user_id", "left_semi")
-        queries, n_queries = counted(chosen.select(F.col("user_id").alias("query_id"), "terms", _on_rating_scale()))
-        matches = scan(queries, n_queries, index.vectors, index.n_movies, n, seen_by(queries))
-        return ranked(matches, n).withColumn("source", F.lit("profile"))
+        chosen = profiles.join(users, "user_id", "left_semi").join(matrix.users, "user_id", "left")
+        depth = (n + F.zeroifnull("n_cells") * int(exclude_seen)).alias("depth")
+        queries = chosen.select(F.col("user_id").alias("query_id"), "terms", _on_rating_scale(), depth)
+        by_terms = TermSearch(queries, index.vectors, n, unseen)
+        short = by_terms.queries.where(F.col("floor") <= 0).selectExpr("query_id AS user_id")
+        zeros = index.vectors.select("item_id", F.lit(0.0).alias("score"))
+        filler = lists_from_ranking(short, zeros, matrix, n, exclude_seen).select("user_id", "item_id", "score")
+        return by_terms.best_of(by_terms.matches().union(filler)).withColumn("source", F.lit("profile"))
 
     def by_mean_rating() -> DataFrame:
         newcomers = users.join(profiles, "user_id", "left_anti")
@@ -156,67 +156,10 @@ def _on_rating_scale() -> Column:
     return scaled("weights", F.try_divide(F.lit(MAX_RATING), norm("weights"))).alias("weights")
 
 
-class _TermSearch:
-    """A search through inverted lists of terms, which has made its early passes.
-
-    A movie first meets those that share one of its heaviest terms. Any movie that shares only its lighter terms
-    scores at most the length of that part of its vector, so it goes on through its terms only while that length can
-    still beat its ``n``-th match. Terms as common as a genre weigh little and are seldom reached.
-
-    Attributes:
-        queries: the movies asking, with the ``floor`` that those passes gave them.
-    """
-
-    def __init__(self, queries: DataFrame, among: DataFrame, n: int):
-        queries = queries.withColumnRenamed("item_id", "query_id")
-        # Of movies with equal vectors, only the lowest ids can ever be listed.
-        contenders = materialize(top_n(among, ["terms", "weights"], ["item_id"], n + 1).drop("rank"))
-        self.n, self.members = n, contenders.withColumn("bucket", F.explode("terms"))
-        remaining = F.col("remaining")
-        self.early = remaining >= EARLY_PASSES[-1]
-        self.first, self.queries = None, queries.withColumn("floor", F.lit(-math.inf))
-        for upper, lower in pairwise((math.inf, *EARLY_PASSES)):
-            promising = (remaining < upper) & (remaining >= F.greatest("floor", F.lit(lower)))
-            matches = self._search(_probes(self.queries).where(promising))
-            best = materialize(_ranked_once(matches if self.first is None else matches.unionByName(self.first), n))
-            self.first, self.queries = best.drop("rank"), with_floor(queries, best, n)
-
-    def matches(self, optimism: float = 1.0, queries: DataFrame | None = None) -> DataFrame:
-        """Matches, some repeated, that with an ``optimism`` of 1 include the best ``n`` of all or some ``queries``."""
-        promising = ~self.early & (F.col("remaining") * optimism >= F.col("floor"))
-        return self.first.unionByName(self._search(_probes(queries or self.queries).where(promising)))
-
-    def optimism_for(self, recall: float, seed: int) -> float:
-        """The smallest optimism with which a bounded sample of the queries finds ``recall`` of its exact matches."""
-        sample = materialize(self.queries.orderBy(F.xxhash64(F.lit(seed), "query_id")).limit(CALIBRATION_MOVIES))
-        truth = _ranked_once(self.matches(queries=sample).join(F.broadcast(sample), "query_id", "left_semi"), self.n)
-        enough = F.when(self.early, 0.0).otherwise(F.greatest(F.col("floor") / F.col("remaining"), F.lit(0.0)))
-        shared_terms = self.members.join(F.broadcast(truth), "item_id").join(_probes(sample), ["query_id", "bucket"])
-        needed = shared_terms.groupBy("query_id", "item_id").agg(F.min(enough).alias("needed"))
-        return needed.agg(F.coalesce(F.percentile("needed", recall), F.lit(1.0))).first()[0]
-
-    def _search(self, probes: DataFrame) -> DataFrame:
-        return search(materialize(probes.drop("remaining")), self.members, self.n + 1)
-
-
-def _probes(queries: DataFrame) -> DataFrame:
-    """Each query under each of its terms, with the length ``remaining`` in that term and all lighter ones."""
-
-    def with_remaining(entry: Column, place: Column) -> Column:
-        lighter = F.slice("by_weight.weights", place + 1, F.size("by_weight"))
-        return F.struct(entry["terms"].alias("bucket"), norm(lighter).alias("remaining"))
-
-    by_weight = queries.withColumn("by_weight", F.sort_array(F.arrays_zip("weights", "terms"), asc=False))
-    return by_weight.select(*queries.columns, F.inline(F.transform("by_weight", with_remaining)))
-
-
-def _others(matches: DataFrame) -> DataFrame:
-    return matches.where(F.col("query_id") != F.col("item_id"))
-
-
-def _ranked_once(matches: DataFrame, n: int) -> DataFrame:
-    distinct = _others(matches).groupBy("query_id", "item_id").agg(F.max("score").alias("score"))
-    return ranked(distinct, n)
+def _among_others(queries: DataFrame, among: DataFrame, n: int) -> TermSearch:
+    """A search in which movies ask for movies other than themselves."""
+    asking = queries.select(F.col("item_id").alias("query_id"), "terms", "weights", F.lit(n + 1).alias("depth"))
+    return TermSearch(asking, among, n, lambda matches: matches.where("query_id != item_id"))
 
 
 def _as_similar(matches: DataFrame) -> DataFrame:

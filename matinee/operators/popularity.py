@@ -39,11 +39,17 @@ def top_rated(items: DataFrame, minimum: int = TOP_RATED_MINIMUM) -> DataFrame:
 
 
 def top_rated_lists(users: DataFrame, matrix: RatingMatrix, n: int = 10, exclude_seen: bool = True) -> DataFrame:
-    """The ``n`` ``top_rated`` movies for each of the distinct ``users``, from one ranking for all.
+    """The ``n`` ``top_rated`` movies for each of the distinct ``users``."""
+    return lists_from_ranking(users, top_rated(matrix.items).drop("n_ratings"), matrix, n, exclude_seen)
+
+
+def lists_from_ranking(
+    users: DataFrame, scores: DataFrame, matrix: RatingMatrix, n: int, exclude_seen: bool
+) -> DataFrame:
+    """The ``n`` best movies for each of the distinct ``users``, by ``scores`` that are the same for all.
 
     Somebody who has seen m movies finds ``n`` others among the first ``n`` + m, so nobody looks further.
     """
-    scores = top_rated(matrix.items).drop("n_ratings")
     if not exclude_seen:
         return with_shortlist(users, scores, n)
     depth, own_depth = n + matrix.longest("user"), (n + F.coalesce("n_cells", F.lit(0))).cast("int")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from matinee.functions import arrays
 from matinee.functions.hashing import bucket_of, each_of
 from matinee.functions.ranking import TIE_MARGIN, best_first, top_n
-from matinee.operators.tiles import Columns, map_tiles
+from matinee.operators.tiles import Columns, TileFunction, map_tiles
 from matinee.runtime import TaskSizes, task_count
 
 log = logging.getLogger(__name__)
@@ -78,14 +78,32 @@ def _search(
     skips: DataFrame | None,
     min_common: int = 0,
 ) -> DataFrame:
-    """Cut every bucket on both sides, into blocks of queries and shards of movies, and search each such tile."""
+    """Score every query of a bucket against every movie of it."""
+    pairs = n_queries * n_items.astype(float)
+    shards = np.maximum(np.ceil(n_items / TaskSizes.of(probes.sparkSession).tile_side), 1).astype(int)
+    function = partial(_search_tile, n=n, min_common=min_common)
+    return search_tiles(probes, n_queries, members, shards, pairs.sum(), pairs, function, skips)
+
+
+def search_tiles(
+    probes: DataFrame,
+    n_queries: np.ndarray,
+    members: DataFrame,
+    shards: np.ndarray,
+    n_pairs: float,
+    work: np.ndarray,
+    function: TileFunction,
+    skips: DataFrame | None = None,
+) -> DataFrame:
+    """Cut every bucket into blocks of queries and ``shards`` of movies, and have ``function`` search each such tile.
+
+    The arrays have one number per bucket. ``work`` is counted in pairs of a matrix product.
+    """
     spark = probes.sparkSession
     side = TaskSizes.of(spark).tile_side
-    work = n_queries * n_items.astype(float)
-    log.info("Scoring %d pairs", work.sum())
+    log.info("Scoring %d pairs", n_pairs)
     openings = OPENING_COST * side * side * np.count_nonzero(work)
     n_tasks = task_count(spark, work.sum() + openings, side * side, smallest_share=1 / 256)
-    shards = np.maximum(np.ceil(n_items / side), 1).astype(int)
     fair_blocks = np.rint(n_tasks * work / max(work.sum(), 1) / shards)
     blocks = np.maximum(np.maximum(np.ceil(n_queries / side), fair_blocks), 1).astype(int)
     first_tile, n_blocks, n_shards = map(_per_bucket, (arrays.starts_of(blocks * shards), blocks, shards))
@@ -100,8 +118,8 @@ def _search(
     if skips is not None:
         skipped = in_tiles(skips.select("bucket", "query_id", "item_id"), own_block, own_shard)
         left = left.unionByName(skipped, allowMissingColumns=True)
-    right = in_tiles(members, each_of(n_blocks), own_shard)
-    return map_tiles(left, right, partial(_search_tile, n=n, min_common=min_common), MATCH_SCHEMA, n_tasks)
+    right = in_tiles(members.where(_per_bucket(n_queries > 0)), each_of(n_blocks), own_shard)
+    return map_tiles(left, right, function, MATCH_SCHEMA, n_tasks)
 
 
 def _per_bucket(values: np.ndarray) -> Column:

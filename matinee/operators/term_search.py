@@ -1,0 +1,174 @@
+"""Best matches of sparse, non-negative vectors, by walking term lists only as far as a movie can still win.
+
+Terms are ordered from rare to common. A vector's *reach* at a term is the length of its part in that term and all
+commoner ones. Two vectors score at most the product of their reaches at the rarest term that they share (Anastasiu and
+Karypis, 2014). So each term lists its movies by falling reach, and a query leaves the list once that product is below
+its ``n``-th match. Terms as common as a genre come last, where reaches are short, so little of their lists is read.
+
+The lists are laid end to end and cut into shards of bounded size. A query goes only to the shards that it reads.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from matinee.functions import arrays
+from matinee.functions.ranking import top_n
+from matinee.functions.vectors import norm
+from matinee.operators.retrieval import ranked, search_tiles, with_floor
+from matinee.operators.tiles import Columns
+from matinee.runtime import TaskSizes, in_parallel, materialize, measured
+
+# A list is ordered only into so many bands of reach, which takes counting and no sorting.
+BANDS = 32
+# The first pass reads what could have at least this cosine. Its matches tell the second pass where to stop.
+FIRST_PASS = 0.6
+CALIBRATION_QUERIES = 256
+# What a pair costs, in pairs of a matrix product. A query's visit to a shard costs about one row of a full tile.
+PAIR_COST = 8
+
+
+class TermSearch:
+    """A search for the ``n`` best matches of ``queries`` ``among`` unit vectors, which has made its first pass.
+
+    Both have ``terms`` from a bounded vocabulary, and ``weights``. ``allowed`` filters a table of matches. A query's
+    ``depth`` is ``n`` plus the most matches that this filter can take from it.
+
+    Attributes:
+        queries: those given, with the ``floor`` that a match must exceed after the first pass.
+    """
+
+    def __init__(self, queries: DataFrame, among: DataFrame, n: int, allowed: Callable[[DataFrame], DataFrame]):
+        spark = queries.sparkSession
+        self.n, self.allowed, self.sizes = n, allowed, TaskSizes.of(spark)
+        jobs = [partial(measured, queries, depth=F.max("depth")), partial(_term_counts, among)]
+        (queries, most), counts = in_parallel(spark, jobs)
+        # Of movies with equal vectors, only the lowest ids can ever be listed.
+        contenders = top_n(among, ["terms", "weights"], ["item_id"], most["depth"] or n).drop("rank")
+        probes = _with_reach(queries.withColumn("length", norm("weights")), counts, "query_id", "length")
+        probes = probes.withColumn("read", _bands_above(FIRST_PASS * F.col("length"), F.col("reach"))).drop("length")
+        _, self.probes = in_parallel(spark, [partial(self._lay_out, contenders, counts), partial(materialize, probes)])
+        first = self._walk(queries.withColumn("floor", F.lit(-math.inf)), self.probes, F.lit(0), F.col("read"))
+        self.first = materialize(self.best_of(first))
+        self.queries = with_floor(queries, self.first, n)
+
+    def matches(self, optimism: float = 1.0, queries: DataFrame | None = None) -> DataFrame:
+        """Matches, some repeated, that with an ``optimism`` of 1 include the best ``n`` of all or some ``queries``.
+
+        A lower optimism assumes that no movie scores more than that share of its bound.
+        """
+        queries = self.queries if queries is None else queries
+        probes = self.probes.join(queries.select("query_id", "floor"), "query_id")
+        promising = _bands_above(F.col("floor"), optimism * F.col("reach"))
+        return self.first.drop("rank").unionByName(self._walk(queries, probes, F.col("read"), promising))
+
+    def best_of(self, matches: DataFrame) -> DataFrame:
+        """Each query's ``n`` best of the allowed ``matches``, ranked. A repeated one counts with its highest score."""
+        distinct = matches.groupBy("query_id", "item_id").agg(F.max("score").alias("score"))
+        return ranked(self.allowed(distinct), self.n)
+
+    def optimism_for(self, recall: float, seed: int) -> float:
+        """The smallest optimism with which a bounded sample of the queries finds ``recall`` of its exact matches."""
+        sample = materialize(self.queries.orderBy(F.xxhash64(F.lit(seed), "query_id")).limit(CALIBRATION_QUERIES))
+        floors = F.broadcast(sample.select("query_id", "floor"))
+        truth = self.best_of(self.matches(queries=sample).join(floors, "query_id", "left_semi"))
+        probes = self.probes.join(floors, "query_id")
+        shared_terms = self.members.join(F.broadcast(truth), "item_id").join(probes, ["query_id", "term"])
+        bound = F.col("reach") * (1 - F.col("band") / BANDS)
+        enough = F.when(F.col("band") < F.col("read"), 0.0).otherwise(F.greatest(F.col("floor") / bound, F.lit(0.0)))
+        needed = shared_terms.groupBy("query_id", "item_id").agg(F.min(enough).alias("needed"))
+        return needed.agg(F.coalesce(F.percentile("needed", recall), F.lit(1.0))).first()[0]
+
+    def _lay_out(self, movies: DataFrame, counts: DataFrame) -> None:
+        """Find the ``offsets`` at which each term's bands start, and give their ``members`` a ``position`` inside."""
+        band, offsets = F.col("band"), F.col("offsets")
+        members = _with_reach(movies, counts, "item_id", "terms", "weights")
+        members = members.withColumn("band", F.greatest(BANDS - F.ceil(BANDS * F.col("reach")), F.lit(0)).cast("int"))
+        members, totals = measured(members.drop("reach"), rows=F.count("*"), width=F.avg(F.size("terms")))
+        self.shard_size = math.ceil(self.sizes.tile_entries / (2 * (totals["width"] or 1)))
+        self.n_shards = totals["rows"] // self.shard_size + 1
+
+        ahead = F.array(*(F.count_if(band < number) for number in range(BANDS + 1)))
+        lists = members.groupBy("term").agg(ahead.alias("offsets"))
+        # This window has one row per term of the vocabulary.
+        lists = lists.withColumn("start", F.sum(offsets[BANDS]).over(Window.orderBy("term")) - offsets[BANDS])
+        shifted = F.transform(offsets, lambda offset: F.col("start") + offset)
+        self.offsets = F.broadcast(materialize(lists.select("term", shifted.alias("offsets"))))
+        position = offsets[band] + F.pmod(F.xxhash64("item_id"), offsets[band + 1] - offsets[band])
+        self.members = members.join(self.offsets, "term").withColumn("position", position).drop("offsets")
+
+    def _walk(self, queries: DataFrame, probes: DataFrame, first_band: Column, end_band: Column) -> DataFrame:
+        """The best matches of ``queries`` in those bands of the lists that their ``probes`` name."""
+        size, offsets = self.shard_size, F.col("offsets")
+        visits = materialize(
+            probes.join(self.offsets, "term")
+            .select("query_id", offsets[first_band].alias("start"), offsets[end_band].alias("stop"))
+            .where("start < stop")
+            .withColumn("bucket", F.expr(f"explode(sequence(start div {size}, (stop - 1) div {size}))"))
+            .groupBy("query_id", "bucket")
+            .agg(
+                F.flatten(F.collect_list(F.array("start", "stop"))).alias("spans"),
+                F.expr(f"sum(least(stop, (bucket + 1) * {size}) - greatest(start, bucket * {size})) AS pairs"),
+            )
+        )
+        n_visits, pairs = np.zeros((2, self.n_shards))
+        for shard, count, total in visits.groupBy("bucket").agg(F.count("*"), F.sum("pairs")).collect():
+            n_visits[shard], pairs[shard] = count, total
+        members = self.members.selectExpr("item_id", "terms", "weights", "position", f"position div {size} AS bucket")
+        visits = visits.drop("pairs").join(queries, "query_id")
+        work = PAIR_COST * pairs + self.sizes.tile_side * n_visits
+        return search_tiles(visits, n_visits, members, np.ones(self.n_shards, int), pairs.sum(), work, _walk_tile)
+
+
+def _term_counts(vectors: DataFrame) -> DataFrame:
+    return materialize(vectors.select(F.explode("terms").alias("term")).groupBy("term").count())
+
+
+def _with_reach(vectors: DataFrame, counts: DataFrame, key: str, *kept: str) -> DataFrame:
+    """Each vector's ``key`` and ``kept`` columns, with its ``reach`` at every ``term`` that has a count."""
+    common_first = Window.partitionBy(key).orderBy(F.desc("count"), "term")
+    return (
+        vectors.select(key, *kept, F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight"))
+        .join(F.broadcast(counts), "term")
+        .select(key, *kept, "term", F.sqrt(F.sum(F.col("weight") ** 2).over(common_first)).alias("reach"))
+    )
+
+
+def _bands_above(score: Column, reach: Column) -> Column:
+    """How many leading bands of a list may hold a movie with that ``score``, for a query with that ``reach``."""
+    some = F.least(F.floor(BANDS * (1 - F.try_divide(score, reach))) + 1, F.lit(BANDS))
+    return F.when(score <= 0, BANDS).when(reach < score, 0).otherwise(some).cast("int")
+
+
+def _walk_tile(queries: pa.Table, members: pa.Table) -> Iterator[Columns]:
+    """Score each query against the members in its ``spans`` of positions, and return its ``depth`` best."""
+    members = members.sort_by("position")
+    ids, rows, movie_at = np.unique(members["item_id"].to_numpy(), return_index=True, return_inverse=True)
+    movies, positions = members.take(rows), members["position"].to_numpy()
+    terms, weights = arrays.flat(movies["terms"]).astype(np.intp), arrays.flat(movies["weights"])
+    lengths = arrays.lengths_of(movies["terms"]).astype(np.intp)
+    firsts = arrays.starts_of(lengths)
+    dense = np.zeros(terms.max(initial=arrays.flat(queries["terms"]).max()) + 1)
+
+    numbers = (queries[name].to_numpy() for name in ("query_id", "depth", "floor"))
+    lists = (arrays.each_list(queries[name]) for name in ("terms", "weights", "spans"))
+    winners = []
+    for query_id, depth, floor, own_terms, own_weights, spans in zip(*numbers, *lists):
+        starts, stops = positions.searchsorted(spans).reshape(-1, 2).T
+        met = np.sort(movie_at[arrays.ranges(starts, stops - starts)])
+        met = met[np.diff(met, prepend=-1) > 0]
+        entries = arrays.ranges(firsts[met], lengths[met])
+        dense[own_terms] = own_weights
+        scores = np.add.reduceat(dense[terms[entries]] * weights[entries], arrays.starts_of(lengths[met]))
+        dense[own_terms] = 0
+        best = arrays.best(scores, met, depth)
+        best = best[scores[best] > floor]
+        winners.append((np.full(len(best), query_id), ids[met[best]], scores[best]))
+    yield dict(zip(("query_id", "item_id", "score"), map(np.concatenate, zip(*winners))))

@@ -60,13 +60,13 @@ def test_keywords_count_the_whole_text_and_bridge_stop_words(spark):
 
 @pytest.mark.parametrize("tile_side", [16_384, 12])
 def test_similar_movies_whatever_the_size_of_tiles(model, catalogue, task_sizes, tile_side):
-    task_sizes(tile_side=tile_side)
+    task_sizes(tile_side=tile_side, tile_entries=10 * tile_side)
     assert_rows(model.similar_movies(n=6), brute_force.ranked_rows(catalogue.similar(6)))
 
 
 @pytest.mark.parametrize(("tile_side", "exclude_seen"), [(16_384, False), (40, True)])
 def test_lists_from_profiles_and_from_top_rated_movies(spark, model, catalogue, task_sizes, tile_side, exclude_seen):
-    task_sizes(tile_side=tile_side)
+    task_sizes(tile_side=tile_side, tile_entries=10 * tile_side)
     dense = brute_force.Ratings(brute_force.valid(samples.ratings()))
     users = [*dense.users, samples.NEWCOMER]
     lists = model.recommend(frame(spark, "user_id", [(user,) for user in users]), 8, exclude_seen).toArrow()
@@ -86,6 +86,23 @@ def test_approximate_search_skips_most_pairs_and_keeps_its_recall(spark, pairs_s
     assert pairs_scored() < 0.1 * len(rows) ** 2
 
 
+def test_profile_lists_skip_most_pairs_and_stay_exact(spark, task_sizes, pairs_scored):
+    task_sizes(tile_entries=20_000)
+    random = np.random.default_rng(0)
+    titles = [" ".join(f"word{number}" for number in random.integers(0, 300, 3)) for _ in range(2000)]
+    # A third of the catalogue has one and the same vector, and the last user has seen the first forty of those.
+    rows = [(item, title, samples.GENRES[item % 2 if title else 0]) for item, title in enumerate(titles + [""] * 1000)]
+    liked = [(user, int(item), 5.0) for user in range(200) for item in random.integers(0, 2000, 4)]
+    movies = samples.table("item_id title genres release_year", rows)
+    ratings = samples.rating_table(liked + [(200, item, 5.0) for item in range(2000, 2040)])
+    model = ContentModel(stop_words=[]).fit(spark.createDataFrame(ratings), spark.createDataFrame(movies))
+
+    dense, users = brute_force.Ratings(brute_force.valid(ratings)), list(range(201))
+    wanted = brute_force.ranked_rows(dense.content_lists(brute_force.Catalogue(movies, []), users, 10, True))
+    assert_rows(model.recommend(spark.range(len(users)).toDF("user_id")).drop("source"), wanted)
+    assert 0 < pairs_scored() < 0.15 * len(users) * len(rows)
+
+
 def test_worked_example(spark):
     movies = frame(spark, "item_id title genres", FIVE_MOVIES)
     ratings = rating_frame(spark, [(1, 1, 5.0), (1, 3, 4.0), (2, 2, 5.0), (2, 4, 3.0), (3, 1, 1.0)])
