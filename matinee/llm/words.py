@@ -5,6 +5,7 @@ A word is a run of characters other than the space, tab, line feed, vertical tab
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,6 +24,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{SPACES}]+"), 0)
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z lower-cased, and no other letter."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark would otherwise compute it anew for each array element."""
     return F.transform(F.array(value), body)[0]
