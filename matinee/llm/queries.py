@@ -1,6 +1,6 @@
 """Ready-made corpus jobs of ``(spark, folder)``, and the settings that they share with the corpus pipeline.
 
-The folder holds the Parquet tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
+The folder holds the Parquet tables ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from matinee.llm.batches import text_of
 from matinee.llm.forest import nearest_neighbors
 from matinee.llm.language import LanguageModel
+from matinee.llm.lexical import LexicalSearch
 from matinee.llm.minhash import NearDuplicates
 from matinee.llm.mixing import mix_sources
+from matinee.llm.negatives import HardNegatives
 from matinee.llm.quality import QualityModel
+from matinee.llm.simhash import SimHash
 from matinee.llm.substrings import RepeatedPassages
 from matinee.llm.tokenizer import round_trip
 from matinee.llm.toxicity import ToxicityModel
@@ -101,6 +104,24 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_neighbors(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+def group_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document's three-word shingles, and group those linked by at most two differing bits."""
+    simhash = SimHash(shingle_words=3, distance=2)
+    return simhash.group(simhash.fingerprint(read(spark, folder)).select("doc_id", "fingerprint"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best, and so may have leaked it."""
+    ranking = LexicalSearch(depth=10, k1_tenths=8, b_percent=90)
+    return ranking.search(read(spark, folder, "benchmark"), read(spark, folder))
+
+
+def training_triplets(vectors: DataFrame) -> DataFrame:
+    """For every hundredth vector and its five positives, the ten best negatives that score 30% to 90% as high."""
+    mining = HardNegatives(positives=5, negatives=10, low_percent=30, high_percent=90, scale=256)
+    return mining.mine(vectors, F.col("vec_id") % 100 == 0)
+
+
 def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit and apply the quality model. Documents have no URL: their source is the host, and their language its path."""
     return QualityModel.fit(docs, labels).score(docs, host=F.col("source"), section=F.col("lang"))

@@ -44,3 +44,31 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 """
+
+SEARCH_DOCUMENTS = r"""
+WITH texts AS (
+    SELECT true AS asks, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
+), terms AS (
+    SELECT asks, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), counts AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT asks GROUP BY ALL
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM counts
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts, totals GROUP BY term, n_documents
+), lengths AS (
+    SELECT doc_id, 10 + 90 * sum(tf) * n_documents // n_terms AS m
+    FROM counts, totals GROUP BY doc_id, n_documents, n_terms
+), scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE asks)
+    JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -64,7 +64,8 @@ def given(folder: str, name: str = "documents") -> pd.DataFrame:
 
 def documents_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        for name in ("documents", "benchmark", "embeddings"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
 
