@@ -59,6 +59,12 @@ def as_matrix(column: pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(column), len(values) // max(len(column), 1))
 
 
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """The rows of a matrix scaled to length 1, unless they are zero."""
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    return np.divide(matrix, lengths, out=np.zeros(matrix.shape), where=lengths > 0)
+
+
 def vector_column(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of lists."""
     return list_column(np.full(len(matrix), matrix.shape[1]), matrix.ravel())

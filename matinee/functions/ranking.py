@@ -35,6 +35,11 @@ def top_n(rows: DataFrame, group: Sequence[str | Column], order: Sequence[str |
     return rows.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
+def depth_of(rows: DataFrame, n: int) -> Column:
+    """The length of each row's list: its own ``depth``, which is at most ``n``, if there is such a column."""
+    return (F.col("depth") if "depth" in rows.columns else F.lit(n)).alias("depth")
+
+
 def shortlist(scores: DataFrame, n: int) -> DataFrame:
     """The ``n`` best rows of a table with ``item_id`` and ``score``, numbered from 1 in ``rank``."""
     entry = F.struct((-rounded("score")).alias("order"), F.col("item_id").alias("tie"), *scores.columns)

@@ -7,14 +7,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any, ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_positive
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.ratings import distinct_ids
 from matinee.operators.text import TextIndex
-from matinee.runtime import counted, materialize
+from matinee.runtime import counted, materialize, measured
 
 
 class NotFittedError(ValueError):
@@ -39,6 +39,15 @@ class Recommender(ABC):
         require_positive(n=n)
         return self._lists(materialize(distinct_ids(users, "user_id")), n, exclude_seen)
 
+    def recommend_each(self, users: DataFrame, length: Column, exclude_seen: bool = True) -> DataFrame:
+        """Like ``recommend``, with a list of each user's own highest ``length``. A long one costs the others little."""
+        self._require_fitted()
+        asking = users.where(F.col("user_id").isNotNull() & (length > 0))
+        depths = asking.groupBy(F.col("user_id").cast("long").alias("user_id")).agg(F.max(length).alias("depth"))
+        depths, totals = measured(depths, n=F.max("depth"))
+        lists = self._lists(depths, totals["n"] or 1, exclude_seen)
+        return lists.join(depths, "user_id").where("rank <= depth").select(*lists.columns)
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The ``predicted_rating`` of each distinct ``user_id`` and ``item_id`` in ``pairs``.
 
@@ -96,7 +105,7 @@ class Recommender(ABC):
 
     @abstractmethod
     def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:
-        """``recommend`` for distinct, materialised users."""
+        """``recommend`` for distinct, materialised users. Ranks beyond a user's own ``depth`` need not be right."""
 
     def _predictions(self, pairs: DataFrame, n_pairs: int) -> DataFrame:
         """``predict`` for distinct, materialised pairs."""

@@ -5,10 +5,10 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial, reduce
-from typing import ClassVar, Self
+from functools import cached_property, partial, reduce
+from typing import Any, ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_choice
@@ -17,7 +17,7 @@ from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
 from matinee.models.neighbors import NeighborModel
 from matinee.operators import fusion
-from matinee.operators.explain import explanations, similar_liked_movies
+from matinee.operators.explain import explanations, similar_liked_movies, similarity_cutoffs
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.ratings import distinct_ids
 from matinee.operators.text import TextIndex
@@ -51,11 +51,14 @@ def hybrid_members(
     return {name: members[name] for name in names}
 
 
-def explain(pairs: DataFrame, neighbors: NeighborModel, index: TextIndex) -> DataFrame:
-    """Why each distinct user and movie of ``pairs`` fit: by the neighbours' rating and by a similar liked movie."""
+def explain(pairs: DataFrame, neighbors: NeighborModel, cutoffs: DataFrame) -> DataFrame:
+    """Why each distinct user and movie of ``pairs`` fit: by the neighbours' rating and by a similar liked movie.
+
+    ``cutoffs`` are the catalogue's ``similarity_cutoffs``.
+    """
     matrix = neighbors.matrix
     pairs, n_pairs = counted(distinct_ids(pairs, "user_id", "item_id"))
-    jobs = [partial(neighbors.predict, pairs), partial(similar_liked_movies, pairs, n_pairs, matrix, index)]
+    jobs = [partial(neighbors.predict, pairs), partial(similar_liked_movies, pairs, n_pairs, matrix, cutoffs)]
     return explanations(*in_parallel(pairs.sparkSession, jobs))
 
 
@@ -153,6 +156,7 @@ class HybridModel(CombinedModel):
 
     def fit(self, ratings: DataFrame | RatingMatrix, movies: DataFrame | TextIndex | None = None) -> Self:
         """Fit the members. Switching lists nothing from the neighbours, so there they wait until they are needed."""
+        vars(self).pop("_cutoffs", None)
         if self.method != "switching":
             return super().fit(ratings, movies)
         matrix, (neighbors, *serving) = RatingMatrix.of(ratings), self.members.values()
@@ -161,9 +165,32 @@ class HybridModel(CombinedModel):
         return self
 
     def explain(self, pairs: DataFrame) -> DataFrame:
-        """The reasons for each distinct user and movie of ``pairs``, from the neighbour and content members."""
-        neighbors, _, content = self.members.values()
-        return explain(pairs, neighbors, content.text_index)
+        """The reasons for each distinct user and movie of ``pairs``, from the neighbour and content members.
+
+        The catalogue is searched once, when the model first explains or is saved, and never for a request.
+        """
+        return explain(pairs, next(iter(self.members.values())), self._cutoffs)
+
+    def state(self) -> dict[str, Any]:
+        return {"cutoffs": self._cutoffs}
+
+    def restore(self, matrix: RatingMatrix, cutoffs: DataFrame | None = None) -> Self:
+        if cutoffs is not None:
+            self._cutoffs = cutoffs
+        return super().restore(matrix)
+
+    @cached_property
+    def _cutoffs(self) -> DataFrame:
+        return similarity_cutoffs(self.text_index)
+
+    def lists_to_weigh(self, users: DataFrame, length: Column, exclude_seen: bool) -> DataFrame:
+        """Like ``member_lists``, but for each user only as long as weighted lists of their own ``length`` need."""
+
+        def ask(name: str, model: Recommender) -> tuple[str, DataFrame]:
+            return name, materialize(model.recommend_each(users, fusion.WEIGHTED_DEPTH * length, exclude_seen))
+
+        named = in_parallel(users.sparkSession, [partial(ask, *member) for member in self.members.items()])
+        return _as_member_lists(dict(named))
 
     @property
     def weights(self) -> dict[str, float]:

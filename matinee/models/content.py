@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, ClassVar, Self
 
 from pyspark.ml.feature import StopWordsRemover
@@ -15,6 +16,7 @@ from matinee.models.base import Recommender
 from matinee.operators import content
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.popularity import random_lists
+from matinee.operators.term_index import TermIndex, TermShards
 from matinee.operators.text import TextIndex
 from matinee.runtime import in_parallel, materialize
 from matinee.sources.tables import RATINGS_SCHEMA
@@ -63,8 +65,11 @@ class ContentModel(Recommender):
             matrix, profiles = RatingMatrix.of(index.vectors.sparkSession.createDataFrame([], RATINGS_SCHEMA)), None
         else:
             sums = content.liked_sums(ratings.cells, index, ratings.longest("item"))
-            matrix, profiles = ratings, materialize(content.profile_vectors(sums))
-        return self.restore(matrix, index.vocabulary, index.vectors, index.n_movies, profiles)
+            shards = partial(index.by_term.shards, ratings.longest("user"))
+            jobs = [partial(materialize, content.profile_vectors(sums)), shards]
+            matrix, (profiles, _) = ratings, in_parallel(sums.sparkSession, jobs)
+        self._index, self._profiles = index, profiles
+        return super().restore(matrix)
 
     @property
     def text_index(self) -> TextIndex:
@@ -98,11 +103,15 @@ class ContentModel(Recommender):
         return content.audiences(unrated, self._profiles.join(users.select("user_id").distinct(), "user_id"), n)
 
     def state(self) -> dict[str, Any]:
+        shards = self._index.by_term.shards()
         return {
             "vocabulary": self._index.vocabulary,
             "movie_vectors": self._index.vectors,
             "n_movies": self._index.n_movies,
             "profiles": self._profiles,
+            "postings": shards.postings,
+            "directory": shards.directory,
+            "copies": shards.copies,
         }
 
     def restore(
@@ -112,8 +121,10 @@ class ContentModel(Recommender):
         movie_vectors: DataFrame,
         n_movies: int,
         profiles: DataFrame | None,
+        **shards: Any,
     ) -> Self:
-        self._index, self._profiles = TextIndex(vocabulary, movie_vectors, n_movies), profiles
+        by_term = TermIndex(movie_vectors, TermShards(**shards) if shards else None)
+        self._index, self._profiles = TextIndex(vocabulary, by_term, n_movies), profiles
         return super().restore(matrix)
 
     def _lists(self, users: DataFrame, n: int, exclude_seen: bool) -> DataFrame:

@@ -13,7 +13,8 @@ from matinee.arguments import require_choice, require_positive
 from matinee.models.base import Recommender
 from matinee.operators.inverted_index import RatingVectors
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.neighbors import neighbor_lists, predict_from_neighbors
+from matinee.operators.neighbor_lists import neighbor_lists
+from matinee.operators.neighbors import predict_from_neighbors
 from matinee.operators.ratings import distinct_ids
 from matinee.operators.text import TextIndex
 from matinee.runtime import counted
@@ -45,8 +46,8 @@ class NeighborModel(Recommender):
         require_positive(k_neighbors=self.k_neighbors, min_common=self.min_common)
 
     def fit(self, ratings: DataFrame | RatingMatrix, movies: DataFrame | TextIndex | None = None) -> Self:
-        vectors = self.fit_on_demand(RatingMatrix.of(ratings))._vectors
-        return self.restore(vectors.matrix, vectors.entries, vectors.hubs)
+        matrix = RatingMatrix.of(ratings)
+        return self.restore(matrix, **self.fit_on_demand(matrix).state())
 
     def fit_on_demand(self, matrix: RatingMatrix) -> Self:
         """Like ``fit``, but the work waits until the model is first used or saved, if it ever is."""
@@ -61,10 +62,12 @@ class NeighborModel(Recommender):
         return predict_from_neighbors(pairs, self._vectors, sorted(set(neighbor_counts)), busiest=n_pairs)
 
     def state(self) -> dict[str, Any]:
-        return {"rating_vectors": self._vectors.entries, "hubs": self._vectors.hubs}
+        vectors = self._vectors
+        return {"rating_vectors": vectors.entries, "hubs": vectors.hubs, "marks_per_entry": vectors.marks_per_entry}
 
-    def restore(self, matrix: RatingMatrix, rating_vectors: DataFrame, hubs: list[int]) -> Self:
-        self._vectors = RatingVectors(matrix, SIDES[self.method], rating_vectors, hubs, self.min_common)
+    def restore(self, matrix: RatingMatrix, rating_vectors: DataFrame, hubs: list[int], marks_per_entry: float) -> Self:
+        side = SIDES[self.method]
+        self._vectors = RatingVectors(matrix, side, rating_vectors, hubs, marks_per_entry, self.min_common)
         return super().restore(matrix)
 
     @cached_property

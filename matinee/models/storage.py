@@ -22,7 +22,7 @@ from matinee.models.content import ContentModel
 from matinee.models.factors import FactorModel
 from matinee.models.neighbors import NeighborModel
 from matinee.operators.matrix import RatingMatrix
-from matinee.runtime import in_parallel
+from matinee.runtime import PARTITION_COLUMN, in_parallel, write_table
 from matinee.sources import files
 from matinee.sources.versions import VersionedFolder
 
@@ -69,7 +69,11 @@ def write_model(model: Recommender, folder: str) -> None:
     matrix = model.matrix
     spark = matrix.cells.sparkSession
     tables = {"cells": matrix.cells, "margins": matrix.margins} | dict(_tables(model))
-    in_parallel(spark, [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()])
+
+    def write(name: str, table: DataFrame) -> None:
+        write_table(table, f"{folder}/{name}", sharded=PARTITION_COLUMN in table.columns)
+
+    in_parallel(spark, [partial(write, *named) for named in tables.items()])
     schemas = {name: table.schema.simpleString() for name, table in tables.items()}
     files.write_json(spark, f"{folder}/{MODEL_FILE}", _describe(model) | {"totals": matrix.totals, "schemas": schemas})
 

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_positive, require_share
-from matinee.functions.ranking import with_shortlist
+from matinee.functions.ranking import depth_of, with_shortlist
 from matinee.functions.scale import MAX_RATING, is_liked
 from matinee.functions.vectors import norm, scaled, sparse_dot
+from matinee.operators.impacts import search_longer_vectors
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.popularity import lists_from_ranking, top_rated_lists
 from matinee.operators.ratings import valid_ratings
-from matinee.operators.retrieval import ranked, scan
+from matinee.operators.retrieval import Buckets, best_distinct, ranked, with_floor
 from matinee.operators.skew import lookup
-from matinee.operators.term_search import TermSearch
+from matinee.operators.term_index import TermIndex
 from matinee.operators.text import TextIndex, term_sums
-from matinee.runtime import counted, in_parallel
+from matinee.runtime import TaskSizes, counted, in_parallel, materialize
 
 
 def similar_items(index: TextIndex, n: int = 10, items: DataFrame | None = None) -> DataFrame:
@@ -29,16 +31,16 @@ def similar_items(index: TextIndex, n: int = 10, items: DataFrame | None = None)
     queries = index.vectors
     if items is not None:
         queries = queries.join(items.select("item_id").distinct(), "item_id", "left_semi")
-    return best_matches(queries, index.vectors, n)
+    return best_matches(queries, index.by_term, n)
 
 
-def best_matches(queries: DataFrame, among: DataFrame, n: int = 10) -> DataFrame:
-    """``similar_items`` for one table of text vectors ``among`` those of another."""
+def best_matches(queries: DataFrame, among: TermIndex, n: int = 10) -> DataFrame:
+    """``similar_items`` for a table of text vectors ``among`` the movies of an index."""
     require_positive(n=n)
-    by_terms = _among_others(queries, among, n)
-    zeros = among.select("item_id", F.lit(0.0).alias("score"))
-    filler = with_shortlist(by_terms.queries.where(F.col("floor") <= 0).select("query_id"), zeros, n + 1).drop("rank")
-    return _as_similar(by_terms.best_of(by_terms.matches().unionByName(filler)))
+    asking = queries.selectExpr("item_id AS query_id", "terms", "weights")
+    zeros = among.vectors.select("item_id", F.lit(0.0).alias("score"))
+    filler = with_shortlist(asking.select("query_id"), zeros, n + 1).drop("rank")
+    return _most_similar(among.search(asking, n + 1).unionByName(filler), n)
 
 
 def approximate_similar_items(index: TextIndex, n: int = 10, recall: float = 0.97, seed: int = 42) -> DataFrame:
@@ -49,8 +51,9 @@ def approximate_similar_items(index: TextIndex, n: int = 10, recall: float = 0.9
     """
     require_positive(n=n)
     require_share(recall=recall)
-    by_terms = _among_others(index.vectors, index.vectors, n)
-    return _as_similar(by_terms.best_of(by_terms.matches(by_terms.optimism_for(recall, seed))))
+    asking = index.vectors.withColumnRenamed("item_id", "query_id")
+    optimism = F.lit(index.by_term.optimism_for(asking, n, recall, seed))
+    return _most_similar(index.by_term.search(asking.withColumn("optimism", optimism), n + 1), n)
 
 
 def more_like_this(index: TextIndex, items: DataFrame, n: int = 10) -> DataFrame:
@@ -117,23 +120,23 @@ def profile_lists(
     top-rated movies.
     """
 
-    def unseen(matches: DataFrame) -> DataFrame:
-        seen = matrix.cells.selectExpr("user_id AS query_id", "item_id")
-        return matches.join(seen, ["query_id", "item_id"], "left_anti") if exclude_seen else matches
-
     def by_profile() -> DataFrame:
-        chosen = profiles.join(users, "user_id", "left_semi").join(matrix.users, "user_id", "left")
-        depth = (n + F.zeroifnull("n_cells") * int(exclude_seen)).alias("depth")
-        queries = chosen.select(F.col("user_id").alias("query_id"), "terms", _on_rating_scale(), depth)
-        by_terms = TermSearch(queries, index.vectors, n, unseen)
-        short = by_terms.queries.where(F.col("floor") <= 0).selectExpr("query_id AS user_id")
+        chosen = profiles.join(users, "user_id")
+        queries = chosen.select(F.col("user_id").alias("query_id"), "terms", _on_rating_scale(), depth_of(users, n))
+        if exclude_seen:
+            seen = matrix.cells_of(users).selectExpr("user_id AS query_id", "item_id")
+            matches = index.by_term.search(queries, n, seen, matrix.longest("user"), matrix.longest("item"))
+        else:
+            matches = index.by_term.search(queries, n)
+        found = materialize(best_distinct(matches, n))
+        short = with_floor(queries, found, n).where("floor <= 0").selectExpr("query_id AS user_id", "depth")
         zeros = index.vectors.select("item_id", F.lit(0.0).alias("score"))
         filler = lists_from_ranking(short, zeros, matrix, n, exclude_seen).select("user_id", "item_id", "score")
-        return by_terms.best_of(by_terms.matches().union(filler)).withColumn("source", F.lit("profile"))
+        return best_distinct(found.drop("rank").union(filler), n).withColumn("source", F.lit("profile"))
 
     def by_mean_rating() -> DataFrame:
         newcomers = users.join(profiles, "user_id", "left_anti")
-        return top_rated_lists(newcomers, matrix, n, exclude_seen).withColumn("source", F.lit("top_rated"))
+        return materialize(top_rated_lists(newcomers, matrix, n, exclude_seen)).withColumn("source", F.lit("top_rated"))
 
     personal, fallback = in_parallel(users.sparkSession, [by_profile, by_mean_rating])
     return personal.withColumnRenamed("query_id", "user_id").unionByName(fallback)
@@ -148,20 +151,16 @@ def audiences(vectors: DataFrame, profiles: DataFrame, n: int = 100) -> DataFram
     movies = vectors.select(F.col("item_id").alias("query_id"), "terms", "weights", F.lit(0.0).alias("floor"))
     users = profiles.select(F.col("user_id").alias("item_id"), "terms", _on_rating_scale())
     jobs = [partial(counted, rows.where(F.size("terms") > 0)) for rows in (movies, users)]
-    asking, among = in_parallel(vectors.sparkSession, jobs)
-    return ranked(scan(*asking, *among, n), n).toDF("item_id", "rank", "user_id", "score")
+    asking, (users, n_users) = in_parallel(vectors.sparkSession, jobs)
+    shards = Buckets.by_hash(users, n_users, max(1, math.ceil(n_users / TaskSizes.of(users.sparkSession).tile_side)))
+    return ranked(shards.search(*asking, search_longer_vectors, n), n).toDF("item_id", "rank", "user_id", "score")
 
 
 def _on_rating_scale() -> Column:
     return scaled("weights", F.try_divide(F.lit(MAX_RATING), norm("weights"))).alias("weights")
 
 
-def _among_others(queries: DataFrame, among: DataFrame, n: int) -> TermSearch:
-    """A search in which movies ask for movies other than themselves."""
-    asking = queries.select(F.col("item_id").alias("query_id"), "terms", "weights", F.lit(n + 1).alias("depth"))
-    return TermSearch(asking, among, n, lambda matches: matches.where("query_id != item_id"))
-
-
-def _as_similar(matches: DataFrame) -> DataFrame:
-    similarity = F.least("score", F.lit(1.0)).alias("similarity")
-    return matches.select(F.col("query_id").alias("query_item_id"), "rank", "item_id", similarity)
+def _most_similar(matches: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best of each movie's matches with other movies."""
+    best = best_distinct(matches.where("query_id != item_id"), n)
+    return best.selectExpr("query_id AS query_item_id", "rank", "item_id", "least(score, 1D) AS similarity")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.ranking import rounded, top_n
 from matinee.functions.scale import NEUTRAL_RATING, is_liked
+from matinee.functions.vectors import sparse_dot
 from matinee.operators.content import similar_items
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.skew import lookup
@@ -20,20 +21,34 @@ NEIGHBOR_REASON = "Similar users rated this movie highly: we expect %.2f out of
 CONTENT_REASON = "It resembles movie %d, which you liked (similarity %.2f)."
 
 
-def similar_liked_movies(pairs: DataFrame, n_pairs: int, matrix: RatingMatrix, index: TextIndex) -> DataFrame:
-    """For the distinct ``pairs`` that have one: the first liked movie (by id) whose similar movies include theirs."""
+def similarity_cutoffs(index: TextIndex) -> DataFrame:
+    """Each movie's text ``vector`` as a map, with the ``last_item_id`` and ``last_similarity`` of its similar movies.
+
+    That is all it takes to tell whether any other movie is on that list.
+    """
+    length = min(SIMILAR_MOVIES_TRIED, index.n_movies - 1)
+    last = similar_items(index, SIMILAR_MOVIES_TRIED).where(F.col("rank") == length)
+    last = last.selectExpr("query_item_id AS item_id", "item_id AS last_item_id", "similarity AS last_similarity")
+    vectors = index.vectors.select("item_id", F.map_from_arrays("terms", "weights").alias("vector"))
+    return materialize(vectors.join(last, "item_id"))
+
+
+def similar_liked_movies(pairs: DataFrame, n_pairs: int, matrix: RatingMatrix, cutoffs: DataFrame) -> DataFrame:
+    """For the distinct ``pairs`` that have one: the first liked movie (by id) whose similar movies include theirs.
+
+    No list is searched or read. The two movies are compared, and held against the liked one's ``similarity_cutoffs``.
+    """
     cells = matrix.cells_of(pairs.select("user_id").distinct()).where(is_liked())
-    liked = materialize(top_n(cells, ["user_id"], ["item_id"], LIKED_MOVIES_TRIED).select("user_id", "item_id"))
-    similar = (
-        similar_items(index, SIMILAR_MOVIES_TRIED, liked)
-        .groupBy(F.col("query_item_id").alias("liked_item_id"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("item_id", "similarity"))).alias("similar"))
-    )
-    tried, n_tried = counted(lookup(pairs, liked.toDF("user_id", "liked_item_id"), "user_id", busiest=n_pairs))
+    liked = top_n(cells, ["user_id"], ["item_id"], LIKED_MOVIES_TRIED).selectExpr("user_id", "item_id AS liked_item_id")
+    tried, n_tried = counted(lookup(pairs, liked, "user_id", busiest=n_pairs).where("item_id != liked_item_id"))
+    own = lookup(tried, cutoffs.selectExpr("item_id", "vector AS own_vector"), "item_id", busiest=n_tried)
+    limits = cutoffs.withColumnRenamed("item_id", "liked_item_id")
+    similarity, last = rounded("liked_similarity"), rounded("last_similarity")
+    is_ahead = (similarity > last) | (similarity == last) & F.expr("item_id < last_item_id")
     return (
-        lookup(tried, similar, "liked_item_id", busiest=n_tried)
-        .withColumn("liked_similarity", F.try_element_at("similar", "item_id"))
-        .where(F.col("liked_similarity").isNotNull())
+        lookup(own, limits, "liked_item_id", busiest=n_tried, keys_from=tried)
+        .withColumn("liked_similarity", F.least(sparse_dot("own_vector", "vector"), F.lit(1.0)))
+        .where(is_ahead | F.expr("item_id = last_item_id"))
         .groupBy("user_id", "item_id")
         .agg(
             F.min("liked_item_id").alias("liked_item_id"),

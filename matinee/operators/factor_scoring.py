@@ -91,10 +91,8 @@ def factor_lists(
 
     Users without a vector or without ratings get the most popular movies. See ``best_products`` for ``recall``.
     """
-    known = _known_users(matrix.users, user_factors).join(users, "user_id", "left_semi")
-    queries = known.select(
-        F.col("user_id").alias("query_id"), F.col("factors").alias("vector"), F.col("user_mean").alias("offset")
-    )
+    known = _known_users(matrix.users, user_factors).join(users, "user_id")
+    queries = known.withColumnsRenamed({"user_id": "query_id", "factors": "vector", "user_mean": "offset"})
     seen = matrix.cells_of(known).select(F.col("user_id").alias("query_id"), "item_id") if exclude_seen else None
     items = item_factors.select("item_id", F.col("factors").alias("vector"))
     personal = best_products(queries, items, n, seen, recall).withColumnRenamed("query_id", "user_id")

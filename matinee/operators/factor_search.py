@@ -3,7 +3,8 @@
 A dot product is at most the product of the two lengths, so the longest movie vectors are scored first. They give
 each user a score to beat. The other movies are bucketed by length and direction, and a user visits only the buckets
 whose longest vector and widest angle could still beat it, which is exact (Teflioudi, Gemulla and Mykytiuk, 2015). The
-approximate search replaces that worst case by what a sample of users shows to be enough.
+approximate search replaces that worst case by what a sample of users shows to be enough. Within a tile, most products
+are abandoned after their leading part, as ``matinee.operators.leading_axes`` describes.
 
 Columns are those of ``matinee.operators.retrieval``; queries have an ``offset``.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from matinee.arguments import require_share
 from matinee.functions import arrays
 from matinee.functions.vectors import norm
+from matinee.operators.leading_axes import search_by_leading_axes
 from matinee.operators.retrieval import MATCH_SCHEMA, ranked, scan, search, with_floor
 from matinee.operators.skew import lookup
 from matinee.runtime import TaskSizes, counted, in_parallel, materialize, measured
@@ -40,10 +42,11 @@ ANGLE_MARGIN = 1e-6
 
 @dataclass(frozen=True)
 class _Buckets:
-    """Per bucket its longest vector (NaN if it is empty) and widest angle; per direction its mean unit vector."""
+    """Per bucket its longest vector, widest angle and size (NaN if empty); per direction its mean unit vector."""
 
     lengths: np.ndarray
     radii: np.ndarray
+    sizes: np.ndarray
     centers: np.ndarray
 
     def slack_needed(self, vectors: np.ndarray, to_beat: np.ndarray) -> np.ndarray:
@@ -75,7 +78,8 @@ def best_products(
     head, shape = measured(by_length.orderBy(F.desc("length"), "item_id").limit(head_size), shortest=F.min("length"))
 
     def search_head() -> tuple[DataFrame, DataFrame]:
-        found = materialize(ranked(scan(queries, n_queries, head, min(head_size, n_items), n, skips), n))
+        matches = scan(queries, n_queries, head, min(head_size, n_items), search_by_leading_axes, n, skips)
+        found = materialize(ranked(matches, n))
         return found, with_floor(queries, found, n).withColumn("to_beat", F.col("floor") - F.col("offset"))
 
     def bucket_rest() -> tuple[DataFrame, _Buckets]:
@@ -88,31 +92,28 @@ def best_products(
         shuffled = queries.where(norm("vector") > 0).orderBy(F.xxhash64(F.lit(seed), "query_id"))
         sample = materialize(shuffled.limit(CALIBRATION_USERS))
         own_skips = None if skips is None else skips.join(F.broadcast(sample), "query_id", "left_semi")
-        return materialize(ranked(scan(sample, CALIBRATION_USERS, items, n_items, n, own_skips), n))
+        matches = scan(sample, CALIBRATION_USERS, items, n_items, search_by_leading_axes, n, own_skips)
+        return materialize(ranked(matches, n))
 
     (first, waiting), (rest, buckets), truth = in_parallel(spark, [search_head, bucket_rest, search_sample])
     slack = FULL_SLACK if exact else _slack_for(recall, truth.join(waiting, "query_id"), rest, buckets)
     if skips is not None:
         skips = lookup(skips, rest.select("item_id", "bucket"), "item_id")
-    return ranked(first.drop("rank").unionByName(search(_probes(waiting, buckets, slack), rest, n, skips)), n)
-
-
-def _units(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.divide(vectors, lengths, out=np.zeros(vectors.shape), where=lengths > 0)
+    probes, sizes = _probes(waiting, buckets, slack), np.nan_to_num(buckets.sizes)
+    return ranked(first.drop("rank").unionByName(search(probes, rest, sizes, search_by_leading_axes, n, skips)), n)
 
 
 def _angles(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(_units(vectors) @ _units(centers).T, -1, 1))
+    return np.arccos(np.clip(arrays.unit_rows(vectors) @ arrays.unit_rows(centers).T, -1, 1))
 
 
 def _directions(items: DataFrame, count: int, seed: int) -> np.ndarray:
     """Mean unit vectors from spherical k-means on a bounded sample. Any would give exact results; good ones prune."""
     sample = items.orderBy(F.xxhash64(F.lit(seed), "item_id")).limit(count * SAMPLE_PER_DIRECTION).toArrow()
-    units = _units(arrays.as_matrix(sample["vector"]))
+    units = arrays.unit_rows(arrays.as_matrix(sample["vector"]))
     centers = units[:count]
     for _ in range(KMEANS_STEPS):
-        nearest, centers = (units @ _units(centers).T).argmax(axis=1), np.zeros_like(centers)
+        nearest, centers = (units @ arrays.unit_rows(centers).T).argmax(axis=1), np.zeros_like(centers)
         np.add.at(centers, nearest, units / np.bincount(nearest)[nearest, None])
     return centers
 
@@ -128,9 +129,10 @@ def _bucketed(items: DataFrame, centers: np.ndarray, shortest: float) -> tuple[D
     band = F.least(F.floor(F.log(BAND_RATIO, F.try_divide(F.lit(shortest), "length"))), F.lit(LENGTH_BANDS - 1))
     bucket = (F.col("nearest.direction") * LENGTH_BANDS + band).cast("int")
     members = materialize(items.withColumn("nearest", nearest("vector")).withColumn("bucket", bucket))
-    bounds = np.full((2, len(centers) * LENGTH_BANDS), np.nan)
-    for number, *longest_and_widest in members.groupBy("bucket").agg(F.max("length"), F.max("nearest.angle")).collect():
-        bounds[:, number] = longest_and_widest
+    extents = members.groupBy("bucket").agg(F.max("length"), F.max("nearest.angle"), F.count("*"))
+    bounds = np.full((3, len(centers) * LENGTH_BANDS), np.nan)
+    for number, *extent in extents.collect():
+        bounds[:, number] = extent
     return members.select("item_id", "vector", "bucket"), _Buckets(*bounds, centers)
 
 

@@ -1,7 +1,9 @@
 """Nearest neighbours among the vectors that may have nothing but hubs in common.
 
-Ratings of hubs form short dense vectors, so this is a search by dot product. Its tiles are cut by neighbour id and
-return only their winners: however many hubs there are, no table holds the pairs of their holders.
+Ratings of hubs form short dense vectors, so this is a search by dot product. It is branch and bound over a tree of
+those vectors, and it starts from the similarity of the last neighbour met on the inverted lists. The top of the tree
+sends a query first to the region of its own direction, and then only to those that can still beat its floor. Each tile
+grows the rest of the tree, and returns only its winners.
 
 The similarity on hubs alone is exact for two vectors that share nothing else, and too low for all others. Those are
 found through the inverted index, so the best of both searches together are exactly the nearest.
@@ -9,43 +11,122 @@ found through the inverted index, so the best of both searches together are exac
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.ranking import top_n
+from matinee.functions import arrays
+from matinee.functions.ranking import TIE_MARGIN, best_first, top_n
 from matinee.functions.vectors import norm, scaled
+from matinee.operators.box_tree import ANY_AXIS, BoxTree
+from matinee.operators.contest import Contest
 from matinee.operators.inverted_index import RatingVectors
-from matinee.operators.retrieval import search
-from matinee.runtime import materialize
+from matinee.operators.retrieval import Buckets
+from matinee.runtime import TaskSizes, counted, in_parallel, materialize
 
 # Shares of a vector's length that agree to this many parts differ by rounding only.
 SHARE_UNITS = 1e13
+# A box of more vectors spans nearly all axes, and then its bound says little.
+LEAF_SIZE = 6
+# The top of the tree is grown on a sample of so many vectors per region. Any tree gives exact results.
+SAMPLE_PER_REGION, MAX_REGIONS = 32, 2048
 
 
-def nearest_by_hubs(vectors: RatingVectors, asking: DataFrame, k: int) -> DataFrame:
-    """The distinct rows of ``asking``, each with at least its ``k`` nearest: ``neighbor_id`` and ``similarity``.
+def with_nearest_by_hubs(
+    on_lists: Callable[[], DataFrame], vectors: RatingVectors, asking: DataFrame, k: int
+) -> DataFrame:
+    """The distinct rows of ``asking``, each with its ``k`` nearest: ``neighbor_id``, ``similarity`` and ``rank``.
 
     ``asking`` has an ``id``. If it also has a ``feature``, which must be a hub, only that hub's holders compete.
+    ``on_lists`` gives at least the ``k`` nearest of the neighbours that share an ordinary feature.
     """
-    ratings, hubs, by_hub = F.col("hub_ratings"), F.lit(vectors.hubs).cast("array<long>"), "feature" in asking.columns
-    held = F.array_compact(F.transform(ratings, lambda rating, hub: F.when(rating > 0, hub)))
-    holders = vectors.entries.where(vectors.is_hub & (F.col("feature") == F.get(hubs, F.get(held, 0))))
-    holders = holders.select("id", ratings, scaled("hub_ratings", 1 / F.col("norm")).alias("vector"))
+    keys, nearest_first, holders = asking.columns, best_first("similarity", "neighbor_id"), _holders(vectors)
+    jobs = [lambda: materialize(top_n(on_lists(), keys, nearest_first, k)), partial(_regions, holders, k + 1)]
+    listed, regions = in_parallel(asking.sparkSession, jobs)
 
-    # Vectors that point in the same direction appeal to everybody in the same order, which is that of their lengths.
-    direction = F.transform(scaled("hub_ratings", SHARE_UNITS / norm("hub_ratings")), lambda x: F.rint(x))
-    leaders = materialize(top_n(holders, [direction], [-F.rint(SHARE_UNITS * norm("vector")), "id"], k + 1))
-    members = leaders.withColumn("bucket", F.explode(held) if by_hub else F.lit(0))
-    bucket = (F.array_position(hubs, F.col("feature")) - 1).cast("int") if by_hub else F.lit(0)
-    probes = materialize(
-        asking.join(holders.select("id", "vector"), "id").withColumns(
-            {"query_id": F.monotonically_increasing_id(), "bucket": bucket, "floor": F.lit(0.0)}
-        )
+    floors = listed.where(F.col("rank") == k).select(*keys, (F.col("similarity") - TIE_MARGIN).alias("floor"))
+    hubs = F.lit(vectors.hubs).cast("array<long>")
+    probes, n_probes = counted(
+        asking.join(holders.select("id", "vector"), "id")
+        .join(floors, keys, "left")
+        .withColumn("floor", F.greatest("floor", F.lit(0.0)))
+        .withColumn("needed", F.array_position(hubs, F.col("feature")) - 1 if "feature" in keys else F.lit(ANY_AXIS))
+        .withColumn("query_id", F.monotonically_increasing_id())
     )
-    members = members.selectExpr("id AS item_id", "vector", "bucket")
-    matches = search(probes.drop(*asking.columns), members, k + 1, min_common=vectors.min_common)
-    return (
-        matches.join(probes.select("query_id", *asking.columns), "query_id")
+    descend = partial(_descend, min_common=vectors.min_common)
+    by_hubs = (
+        regions.search(probes.drop(*keys), n_probes, descend, k + 1)
+        .join(probes.select("query_id", *keys), "query_id")
         .where("id != item_id")
-        .selectExpr(*asking.columns, "item_id AS neighbor_id", "least(score, 1D) AS similarity")
+        .selectExpr(*keys, "item_id AS neighbor_id", "least(score, 1D) AS similarity")
     )
+    both = listed.select(*by_hubs.columns).union(by_hubs).repartition(*keys)
+    distinct = both.groupBy(*keys, "neighbor_id").agg(F.max("similarity").alias("similarity"))
+    return top_n(distinct, keys, nearest_first, k)
+
+
+def _holders(vectors: RatingVectors) -> DataFrame:
+    """Every ``id`` that holds a hub, with its ``hub_ratings`` and their part of its unit ``vector``."""
+    ratings = [F.max(F.when(F.col("feature") == hub, F.col("rating")).otherwise(0.0)) for hub in vectors.hubs]
+    holders = vectors.entries.where(vectors.is_hub).groupBy("id", "norm").agg(F.array(*ratings).alias("hub_ratings"))
+    return holders.select("id", "hub_ratings", scaled("hub_ratings", 1 / F.col("norm")).alias("vector"))
+
+
+def _regions(holders: DataFrame, depth: int) -> Buckets:
+    """The holders that can be among somebody's first ``depth``, divided by the leaves of the top of the tree."""
+    # Vectors that point in the same direction appeal to everybody in the same order, which is that of their lengths.
+    direction = F.transform(scaled("hub_ratings", SHARE_UNITS / norm("hub_ratings")), lambda x: F.rint(x))
+    leaders = top_n(holders, [direction], [-F.rint(SHARE_UNITS * norm("vector")), "id"], depth)
+    members, count = counted(leaders.selectExpr("id AS item_id", "vector"))
+    n_regions = min(MAX_REGIONS, math.ceil(count / TaskSizes.of(holders.sparkSession).tile_side))
+    if n_regions <= 1:
+        return Buckets.by_hash(members, count, 1)
+    sample = members.orderBy(F.xxhash64("item_id")).limit(n_regions * SAMPLE_PER_REGION).toArrow()
+    top = BoxTree.grow(arrays.as_matrix(sample["vector"]), SAMPLE_PER_REGION)
+    leaf_of = F.arrow_udf(lambda vectors: pa.array(top.leaves_of(arrays.as_matrix(vectors)), pa.int32()), "int")
+    members = materialize(members.withColumn("bucket", leaf_of("vector")))
+
+    points = members.select("bucket", F.posexplode(F.array_append("vector", norm("vector"))).alias("axis", "value"))
+    extents = points.groupBy("bucket", "axis").agg(F.min("value"), F.max("value"), F.count("*")).toArrow()
+    leaves, axes, lowest, highest, counts = (column.to_numpy() for column in extents.columns)
+    tree = top.around(leaves, axes, lowest, highest)
+
+    @F.arrow_udf("array<int>")
+    def promising(vectors: pa.Array, floors: pa.Array, needed: pa.Array) -> pa.Array:
+        visits = np.zeros((len(vectors), len(tree.children)), bool)
+        for some in tree.visits(arrays.as_matrix(vectors), floors.to_numpy(), needed.to_numpy()):
+            for leaf, queries in some.items():
+                visits[queries, leaf] = True
+        return arrays.list_column(visits.sum(axis=1), np.nonzero(visits)[1].astype(np.int32))
+
+    @F.arrow_udf("int")
+    def home(vectors: pa.Array, needed: pa.Array) -> pa.Array:
+        """The ideal neighbour has the query's direction and no other ratings, but holds the hub that is needed."""
+        own = arrays.as_matrix(vectors)
+        lacking = (np.arange(own.shape[1]) == needed.to_numpy()[:, None]) & (own == 0)
+        ideal = np.where(lacking, own.max(axis=1, keepdims=True) / 2, own)
+        return pa.array(tree.leaves_of(arrays.unit_rows(ideal)), pa.int32())
+
+    sizes = np.bincount(leaves, counts * (axes == 0), len(tree.children))
+    return Buckets(members, sizes, home("vector", "needed"), promising("vector", "floor", "needed"))
+
+
+def _descend(contest: Contest, min_common: int) -> None:
+    """Score the queries on the leaves that they cannot rule out. Too few common hubs give a similarity of 0."""
+    asking, vectors = (arrays.as_matrix(side["vector"]) for side in (contest.queries, contest.members))
+    tree, needed = BoxTree.grow(vectors, LEAF_SIZE), contest.queries["needed"].to_numpy()
+    leaves, holding = tree.leaves_of(vectors), np.vstack([vectors.T > 0, np.ones(len(vectors), bool)])
+    members_of = np.split(np.argsort(leaves), np.cumsum(np.bincount(leaves)))
+    for some in tree.visits(asking, contest.floors, needed):
+        blocks = [(asking.take(queries, axis=0).T, vectors[members_of[leaf]]) for leaf, queries in some.items()]
+        scores = np.concatenate([(own @ others).ravel() for others, own in blocks])
+        if min_common > 1:
+            scores *= np.concatenate([(np.sign(own) @ np.sign(others)).ravel() for others, own in blocks]) >= min_common
+        queries = np.concatenate([queries for leaf, queries in some.items() for _ in members_of[leaf]])
+        members = np.concatenate([members_of[leaf].repeat(len(queries)) for leaf, queries in some.items()])
+        contest.enter(queries, members, scores * holding[needed[queries], members])

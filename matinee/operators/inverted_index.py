@@ -7,15 +7,18 @@ so the work follows the real overlaps and no table of pairs is shuffled. Two kin
 * A *hub* is a feature that a large share of all vectors hold, such as a blockbuster. Its list is never expanded.
   Every vector carries its ratings of the few hubs instead, and their part of a similarity is added on the spot.
   Vectors that share nothing else meet in ``matinee.operators.hubs``.
-* A *wide* vector, such as a blockbuster among movies, reaches too many list entries for one task. It is left to
-  salted joins and partial aggregation, which spread it over the cluster.
+* A *wide* vector, such as a blockbuster among movies, reaches too many list entries for one task. Its lists are
+  cut by neighbour in ``matinee.operators.wide``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +26,9 @@ from matinee.arguments import require_choice, require_positive
 from matinee.functions.hashing import bucket_of, each_of
 from matinee.functions.ranking import best_first, top_n
 from matinee.operators.matrix import OTHER_SIDE, RatingMatrix
-from matinee.operators.skew import lookup
+from matinee.operators.overlaps import HUB_STRIDE, REQUEST_COLUMNS, IndexTile
+from matinee.operators.skew import lookup, with_running_total
+from matinee.operators.tiles import Columns, map_tiles
 from matinee.runtime import TaskSizes, materialize, measured, task_count
 
 # Every hub makes the pairs of the ordinary lists dearer by this share, because its ratings travel with them.
@@ -32,6 +37,13 @@ HUB_COST = 1 / 8
 HUB_SHARE = 1 / 64
 # A task that holds every list anyway may compute this many times more products than a tile has entries.
 WHOLE_INDEX_FACTOR = 8
+# A task has room for a rating of so many hubs by every entry of a full tile.
+SPELLED_OUT_HUBS = 8
+# In a block, a vector takes up its own reach and this share of the average one, which bounds their number too.
+VECTOR_COST = 1 / 4
+MEMBER_COLUMNS = ("id", "rating", "norm", "mean_rating", "hub_marks")
+
+TileSearch = Callable[[IndexTile], Iterable[Columns]]
 
 
 @dataclass(frozen=True)
@@ -40,8 +52,9 @@ class RatingVectors:
 
     Attributes:
         entries: one row per cell: ``id``, ``feature`` and ``rating``; the vector's ``norm``, ``mean_rating`` and
-            ``hub_ratings`` (0 where it has none); and the feature's ``degree``, which counts the vectors holding it.
-        hubs: the features that ``hub_ratings`` stand for.
+            ``hub_marks``; and the feature's ``degree``, which counts the vectors holding it.
+        hubs: their features. A hub mark is a rating of one, plus ``HUB_STRIDE`` times its place in this list.
+        marks_per_entry: how many hub marks an entry has on average.
         min_common: vectors that share fewer features have similarity 0.
     """
 
@@ -49,6 +62,7 @@ class RatingVectors:
     side: str
     entries: DataFrame
     hubs: list[int]
+    marks_per_entry: float
     min_common: int
 
     @classmethod
@@ -60,17 +74,18 @@ class RatingVectors:
         roles = {f"{side}_id": "id", f"{other}_id": "feature"}
 
         vectors = matrix.margin(side).withColumnsRenamed(roles)
-        hub_ratings = F.array_repeat(F.lit(0.0), len(hubs))
+        marks = F.array().cast("array<double>")
         if hubs:
-            ratings = [F.max(F.when(F.col("feature") == hub, F.col("rating")).otherwise(0.0)) for hub in hubs]
-            on_hubs = matrix.cells.withColumnsRenamed(roles).where(F.col("feature").isin(hubs))
-            vectors = vectors.join(on_hubs.groupBy("id").agg(F.array(*ratings).alias("held")), "id", "left")
-            hub_ratings = F.coalesce("held", hub_ratings)
-        vectors = vectors.select("id", "norm", "mean_rating", hub_ratings.alias("hub_ratings"))
+            place = F.array_position(F.lit(hubs).cast("array<long>"), F.col("feature")) - 1
+            on_hubs = matrix.cells.withColumnsRenamed(roles).where(F.col("feature").isin(hubs)).groupBy("id")
+            held = on_hubs.agg(F.sort_array(F.collect_list(HUB_STRIDE * place + F.col("rating"))).alias("held"))
+            vectors, marks = vectors.join(held, "id", "left"), F.coalesce("held", marks)
+        vectors = vectors.select("id", "norm", "mean_rating", marks.alias("hub_marks"))
 
         cells = matrix.attach(matrix.cells.select("user_id", "item_id", "rating"), other, degree="n_cells")
         entries = lookup(cells.withColumnsRenamed(roles), vectors, "id", busiest=matrix.longest(side))
-        return cls(matrix, side, materialize(entries), hubs, min_common)
+        entries, totals = measured(entries, marks=F.avg(F.size("hub_marks")))
+        return cls(matrix, side, entries, hubs, totals["marks"] or 0.0, min_common)
 
     @property
     def features(self) -> DataFrame:
@@ -78,6 +93,15 @@ class RatingVectors:
         other = OTHER_SIDE[self.side]
         return self.matrix.margin(other).select(F.col(f"{other}_id").alias("feature"), F.col("n_cells").alias("degree"))
 
+    @property
+    def roles(self) -> dict[str, str]:
+        """The columns of the matrix that ``id`` and ``feature`` stand for."""
+        return {"id": f"{self.side}_id", "feature": f"{OTHER_SIDE[self.side]}_id"}
+
+    @property
+    def longest_list(self) -> int:
+        return self.matrix.longest(OTHER_SIDE[self.side])
+
     @property
     def is_hub(self) -> Column:
         return F.col("feature").isin(self.hubs)
@@ -95,15 +119,25 @@ class Blocks:
 
     Attributes:
         requests: those of the vectors that fit a task, with a ``tile`` number below ``count``.
+        fewest: how many blocks would do, if there were no cores to keep busy.
         wide: the ``id`` of every other vector, or None if there is none.
+        wide_requests: the requests of those, if there are any.
         whole_index: whether all lists together fit a task and are hardly more than a block would ask for.
     """
 
     requests: DataFrame
     count: int
+    fewest: int
     wide: DataFrame | None
+    wide_requests: DataFrame | None
     whole_index: bool
 
+    def merged(self, at_most: int) -> Blocks:
+        """Up to so many successive blocks as one, as far as that fits a task."""
+        step = max(1, min(at_most, self.count // self.fewest))
+        requests = self.requests.withColumn("tile", F.expr(f"int(tile div {step})"))
+        return replace(self, requests=requests, count=math.ceil(self.count / step))
+
 
 @dataclass(frozen=True)
 class InvertedIndex:
@@ -118,11 +152,6 @@ class InvertedIndex:
     members: DataFrame
     length: Column
 
-    @classmethod
-    def complete(cls, vectors: RatingVectors) -> InvertedIndex:
-        """Every list in full, those of hubs too. It is for the joins of wide vectors."""
-        return cls(vectors, vectors.entries, F.col("degree"))
-
     @classmethod
     def of(cls, vectors: RatingVectors) -> InvertedIndex:
         """Full lists of all features but the hubs."""
@@ -142,10 +171,15 @@ class InvertedIndex:
         busiest = self.vectors.matrix.longest(self.vectors.side)
         return InvertedIndex(self.vectors, lookup(self.members, ids, "id", "left_semi", busiest), self.length)
 
+    def holding_hubs(self) -> InvertedIndex:
+        """Every list cut to the vectors that hold any hub."""
+        return InvertedIndex(self.vectors, self.members.where(F.size("hub_marks") > 0), self.length)
+
     @property
     def capacity(self) -> int:
-        """The list entries that fit a task. Each holds four numbers, and one more for every hub."""
-        return self._sizes.tile_entries * 5 // (4 + max(len(self.vectors.hubs), 1))
+        """The list entries that fit a task. Each has four numbers and its hub marks, which are spelled out there."""
+        relative_size = max((4 + self.vectors.marks_per_entry) / 5, len(self.vectors.hubs) / SPELLED_OUT_HUBS, 1)
+        return math.ceil(self._sizes.tile_entries / relative_size)
 
     @property
     def max_reach(self) -> int:
@@ -157,55 +191,89 @@ class InvertedIndex:
         """For a row with ``feature`` and ``degree``, whether a task can be sent that list."""
         return self.length <= self.max_reach
 
-    def blocks(self, requests: DataFrame, vectors_per_block: int | None = None) -> Blocks:
-        """Divide rows with ``id``, ``feature`` and ``degree`` by ``id``, so that the lists of a block fit a task."""
-        spark = requests.sparkSession
+    def blocks(
+        self, requests: DataFrame, vectors_per_block: int | None = None, places: DataFrame | None = None
+    ) -> Blocks:
+        """Divide ``requests`` by ``id``, so that the lists of a block fit a task.
+
+        Requests are entries, and rows with only ``id``, ``feature`` and ``degree`` that ask for an estimate. Blocks
+        are chosen by hash, unless a table of ``places`` has each ``id`` with columns to order the vectors by.
+        """
+        spark, matrix = requests.sparkSession, self.vectors.matrix
         is_wide = F.col("reach") > self.max_reach
         reach, totals = measured(
-            requests.groupBy("id").agg(F.sum(self.length + 1).alias("reach")),
+            requests.groupBy("id").agg(F.sum(self.length + 1).alias("reach"), F.count("*").alias("count")),
             work=F.coalesce(F.sum(F.when(~is_wide, F.col("reach"))), F.lit(0)),
-            n_vectors=F.count("*"),
+            n_narrow=F.count_if(~is_wide),
             n_wide=F.count_if(is_wide),
+            busiest=F.coalesce(F.max("count"), F.lit(0)),
         )
-        wide = reach.where(is_wide).select("id") if totals["n_wide"] else None
-        narrow = requests if wide is None else lookup(requests, wide, "id", "left_anti")
-
-        capacity, n_entries = self.capacity, self.vectors.matrix.n_cells
-        factor = WHOLE_INDEX_FACTOR if n_entries <= capacity else 1
-        count = task_count(spark, totals["work"], capacity * factor, smallest_share=1 / (16 * factor))
+        capacity, work = self.capacity, totals["work"]
+        factor = WHOLE_INDEX_FACTOR if matrix.n_cells <= capacity else 1
+        count = task_count(spark, work, capacity * factor, smallest_share=1 / (16 * factor))
+        fewest = math.ceil(max(1, work / capacity / factor, totals["n_narrow"] / (vectors_per_block or math.inf)))
         if vectors_per_block is not None:
-            count = max(count, task_count(spark, totals["n_vectors"], vectors_per_block))
-        whole_index = n_entries <= min(capacity, 2 * totals["work"] / count)
-        return Blocks(narrow.withColumn("tile", bucket_of(count, "id")), count, wide, whole_index)
+            count = max(count, task_count(spark, totals["n_narrow"], vectors_per_block))
 
-    def lists(self) -> DataFrame:
-        """Each list in pieces of bounded length: a row per ``feature`` and ``piece``, with its members as arrays."""
-        member = F.struct("id", "rating", "norm", "mean_rating", "hub_ratings")
+        def requests_by(ids: DataFrame, how: str) -> DataFrame:
+            return lookup(requests, ids, "id", how, totals["busiest"], counts=reach)
+
+        wide = reach.where(is_wide).select("id") if totals["n_wide"] else None
+        if places is None:
+            narrow = requests if wide is None else requests_by(wide, "left_anti")
+            narrow = narrow.withColumn("tile", bucket_of(count, "id"))
+        else:
+            cost, order = math.ceil(VECTOR_COST * work / max(totals["n_narrow"], 1)), [*places.drop("id").columns, "id"]
+            runs = with_running_total(reach.where(~is_wide).join(places, "id"), order, F.col("reach") + cost, "before")
+            tile = (F.col("before") / (work + cost * totals["n_narrow"] + 1) * count).cast("int")
+            narrow = materialize(requests_by(runs.select("id", tile.alias("tile")), "inner"))
+        whole_index = matrix.n_cells <= min(capacity, 2 * work / count)
+        wide_requests = None if wide is None else requests_by(wide, "left_semi")
+        return Blocks(narrow, count, fewest, wide, wide_requests, whole_index)
+
+    def lists(self, *keys: str) -> DataFrame:
+        """Each list in pieces of bounded length: a row per ``feature`` and ``piece``, with its members as arrays.
+
+        Members that differ in further ``keys`` are listed separately.
+        """
         return (
-            self.members.groupBy("feature", "degree", bucket_of(self._n_pieces, "id").alias("piece"))
-            .agg(F.collect_list(member).alias("members"))
-            .select(
-                "feature",
-                "degree",
-                "piece",
-                *(f"members.{name}" for name in ("id", "rating", "norm", "mean_rating")),
-                F.flatten("members.hub_ratings").alias("hub_ratings"),
-            )
+            self.members.groupBy(*keys, "feature", "degree", bucket_of(self._n_pieces, "id").alias("piece"))
+            .agg(F.collect_list(self._member).alias("members"))
+            .select(*keys, "feature", "degree", "piece", *(f"members.{name}" for name in MEMBER_COLUMNS))
+            .withColumns({"n_marks": F.transform("hub_marks", F.size), "hub_marks": F.flatten("hub_marks")})
         )
 
-    def send(self, lists: DataFrame, blocks: Blocks) -> DataFrame:
+    def send(self, blocks: Blocks) -> DataFrame:
         """The rows of ``lists``, once for each ``tile`` whose block asks for their feature."""
         if blocks.whole_index:
-            return lists.withColumn("tile", each_of(blocks.count))
+            return self.lists().withColumn("tile", each_of(blocks.count))
         wanted = blocks.requests.select("tile", "feature", "degree").distinct()
-        return wanted.withColumn("piece", each_of(self._n_pieces)).join(lists, ["feature", "degree", "piece"])
+        return wanted.withColumn("piece", each_of(self._n_pieces)).join(self.lists(), ["feature", "degree", "piece"])
+
+    def search(self, blocks: Blocks, search: TileSearch, schema: str) -> DataFrame:
+        """Run ``search`` on each block with the lists that it asks for."""
+        return self.map_tiles(blocks.requests, self.send(blocks), search, schema, blocks.count)
+
+    def map_tiles(
+        self, requests: DataFrame, lists: DataFrame, search: TileSearch, schema: str, tasks: int
+    ) -> DataFrame:
+        """Run ``search`` on the requests and lists that share a ``tile`` number."""
+        hubs, min_common = self.vectors.hubs, self.vectors.min_common
+
+        def run(own_requests: pa.Table, own_lists: pa.Table) -> Iterable[Columns]:
+            return search(IndexTile(own_requests, own_lists, hubs, min_common))
+
+        return map_tiles(requests.select("tile", *REQUEST_COLUMNS), lists.drop("degree", "piece"), run, schema, tasks)
 
     def with_members(self, rows: DataFrame) -> DataFrame:
         """Join rows with ``feature`` and ``degree`` to each ``member`` of that list, salted by the list's length."""
-        member = F.struct("id", "rating", "norm", "mean_rating").alias("member")
-        members = self.members.select("feature", bucket_of(self._n_pieces, "id").alias("piece"), member)
+        members = self.members.select("feature", bucket_of(self._n_pieces, "id").alias("piece"), self._member)
         return rows.withColumn("piece", each_of(self._n_pieces)).join(members, ["feature", "piece"]).drop("piece")
 
+    @property
+    def _member(self) -> Column:
+        return F.struct(*MEMBER_COLUMNS).alias("member")
+
     @property
     def _sizes(self) -> TaskSizes:
         return TaskSizes.of(self.members.sparkSession)
@@ -215,22 +283,6 @@ class InvertedIndex:
         return F.floor(self.length / self._sizes.list_piece) + 1
 
 
-def joined_similarities(vectors: RatingVectors, ids: DataFrame) -> DataFrame:
-    """``n_common`` and ``similarity`` of each of ``ids`` and every ``neighbor_id`` it overlaps, for any width."""
-    product = F.col("rating") * F.col("member.rating")
-    return (
-        InvertedIndex.complete(vectors)
-        .with_members(vectors.entries_of(ids))
-        .where(F.col("id") != F.col("member.id"))
-        .groupBy("id", F.col("member.id").alias("neighbor_id"))
-        .agg(
-            F.count("*").alias("n_common"),
-            F.least(F.sum(product) / F.max(F.col("norm") * F.col("member.norm")), F.lit(1.0)).alias("similarity"),
-        )
-        .where(F.col("n_common") >= vectors.min_common)
-    )
-
-
 def _find_hubs(matrix: RatingMatrix, side: str) -> list[int]:
     """As many of the busiest features as make the pairs of the remaining lists cheapest."""
     sizes = TaskSizes.of(matrix.cells.sparkSession)

@@ -18,6 +18,12 @@ OTHER_SIDE = {"user": "item", "item": "user"}
 MARGIN_COLUMNS = ("n_ratings", "mean_rating", "n_cells", "cell_sum", "norm")
 
 
+def typed_ratings(ratings: DataFrame, *others: str) -> DataFrame:
+    """The valid ``ratings`` with long ids and a double rating, and the ``others`` of their columns."""
+    ids = (F.col(f"{side}_id").cast("long") for side in OTHER_SIDE)
+    return valid_ratings(ratings).select(*ids, F.col("rating").cast("double"), *others)
+
+
 def rating_cells(ratings: DataFrame) -> DataFrame:
     """One row per rated pair: its mean ``rating``, and the count, sum and liked count of its rows."""
     return ratings.groupBy("user_id", "item_id").agg(
@@ -28,6 +34,37 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
     )
 
 
+def margins_of(cells: DataFrame, *keys: str) -> DataFrame:
+    """The ``margins`` of a ``RatingMatrix``, or those of several whose cells are told apart by ``keys``."""
+    return (
+        by_level(cells)
+        .groupBy(*keys, "level", "entity_id")
+        .agg(
+            F.sum("n_ratings").alias("n_ratings"),
+            F.sum("rating_sum").alias("rating_sum"),
+            F.count("*").alias("n_cells"),
+            F.sum("rating").alias("cell_sum"),
+            F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"),
+        )
+        .withColumn("mean_rating", F.col("rating_sum") / F.col("n_ratings"))
+    )
+
+
+def matrix_totals() -> dict[str, Column]:
+    """The ``totals`` of a ``RatingMatrix``, as aggregates over its margins."""
+
+    def on(side: str, name: str) -> Column:
+        return F.when(F.col("level") == side, F.col(name))
+
+    aggregates = {name: F.sum(on("user", name)) for name in ("n_cells", "n_ratings", "rating_sum")}
+    for side in OTHER_SIDE:
+        length = on(side, "n_cells")
+        aggregates[f"{side}_count"] = F.count(length)
+        aggregates[f"{side}_longest"] = F.max(length)
+        aggregates[f"{side}_cell_pairs"] = F.sum(F.pow(length, 2))
+    return aggregates
+
+
 @dataclass(frozen=True)
 class RatingMatrix:
     """Rating cells with the statistics of both *sides*, 'user' and 'item'. An unrated pair has no row.
@@ -48,37 +85,12 @@ class RatingMatrix:
         """The matrix of the valid rows of ``ratings``. A matrix is passed through, so that models can share one."""
         if isinstance(ratings, RatingMatrix):
             return ratings
-        typed = valid_ratings(ratings).select(
-            F.col("user_id").cast("long"), F.col("item_id").cast("long"), F.col("rating").cast("double")
-        )
-        return cls.from_cells(materialize(rating_cells(typed)))
+        return cls.from_cells(materialize(rating_cells(typed_ratings(ratings))))
 
     @classmethod
     def from_cells(cls, cells: DataFrame) -> RatingMatrix:
         """The matrix of stored or materialised ``cells``."""
-        margins = (
-            by_level(cells)
-            .groupBy("level", "entity_id")
-            .agg(
-                F.sum("n_ratings").alias("n_ratings"),
-                F.sum("rating_sum").alias("rating_sum"),
-                F.count("*").alias("n_cells"),
-                F.sum("rating").alias("cell_sum"),
-                F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"),
-            )
-            .withColumn("mean_rating", F.col("rating_sum") / F.col("n_ratings"))
-        )
-
-        def on(side: str, name: str) -> Column:
-            return F.when(F.col("level") == side, F.col(name))
-
-        aggregates = {name: F.sum(on("user", name)) for name in ("n_cells", "n_ratings", "rating_sum")}
-        for side in OTHER_SIDE:
-            length = on(side, "n_cells")
-            aggregates[f"{side}_count"] = F.count(length)
-            aggregates[f"{side}_longest"] = F.max(length)
-            aggregates[f"{side}_cell_pairs"] = F.sum(F.pow(length, 2))
-        margins, totals = measured(margins, **aggregates)
+        margins, totals = measured(margins_of(cells), **matrix_totals())
         return cls(cells, margins, {name: value or 0 for name, value in totals.items()})
 
     @property

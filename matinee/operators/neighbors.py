@@ -6,37 +6,29 @@ the estimate is the user's mean plus the similarity-weighted mean of the voters'
 Between movies, it is the weighted mean of the voters' ratings. Without voters it is the mean rating of ``id``.
 
 Voters are chosen anew for every pair, so a stored list of each vector's nearest ones would give different answers.
-Similarities are instead computed in the task that uses them, and never stored or shuffled. Only the few nearest
-voters on a hub, and the pairs that are too large for a task, go through joins.
+Similarities are instead computed in the task that uses them. Only the few nearest voters on a hub, or of a vector that
+is too wide for one task, are ever shuffled.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.hashing import bucket_of, each_of
 from matinee.functions.ranking import best_first, top_n
 from matinee.functions.scale import clipped
-from matinee.operators.hubs import nearest_by_hubs
-from matinee.operators.inverted_index import Blocks, InvertedIndex, RatingVectors, joined_similarities
-from matinee.operators.matrix import OTHER_SIDE
-from matinee.operators.overlaps import IndexTile
-from matinee.operators.popularity import with_popular_fallback
+from matinee.operators.hubs import with_nearest_by_hubs
+from matinee.operators.inverted_index import Blocks, InvertedIndex, RatingVectors
 from matinee.operators.skew import lookup
-from matinee.operators.tiles import Columns, map_tiles
-from matinee.operators.votes import Shard, asked_pairs, hub_voters
-from matinee.runtime import TaskSizes, counted, in_parallel, measured
+from matinee.operators.votes import asked_pairs, asked_voters, hub_voters
+from matinee.operators.wide import long_pairs, long_vectors, search_by_neighbor
+from matinee.runtime import counted, in_parallel, materialize
 
 SCORE_SCHEMA = "id long, feature long, score double"
 VOTER_SCHEMA = "id long, feature long, neighbor_id long, similarity double"
-REQUEST_COLUMNS = ("tile", "id", "feature", "rating", "mean_rating")
 
 
 def predict_from_neighbors(
@@ -46,86 +38,65 @@ def predict_from_neighbors(
 
     An unknown user gets the global mean, and an unknown movie the user's mean. ``busiest`` is as for ``lookup``.
     """
-    matrix, roles = vectors.matrix, _roles(vectors)
+    matrix, roles = vectors.matrix, vectors.roles
     asked = pairs.withColumnsRenamed({name: role for role, name in roles.items()})
     asked = lookup(asked, vectors.features, "feature", busiest=busiest)
-    estimates = _together(
+    scores = together(
         vectors,
-        partial(_estimates, asked.where(~vectors.is_hub), vectors, k_values),
-        partial(_hub_estimates, asked.where(vectors.is_hub), vectors, k_values),
+        partial(estimates, asked.where(~vectors.is_hub), vectors, k_values),
+        partial(hub_estimates, asked.where(vectors.is_hub), vectors, k_values),
     )
     prediction = F.coalesce("score", "mean_rating", F.lit(matrix.global_mean))
     return (
         lookup(pairs, matrix.users, "user_id", "left", busiest)
         .withColumn("k", F.explode(F.lit(list(k_values))))
-        .join(estimates.withColumnsRenamed(roles), ["user_id", "item_id", "k"], "left")
+        .join(scores.withColumnsRenamed(roles), ["user_id", "item_id", "k"], "left")
         .select("user_id", "item_id", "k", prediction.alias("predicted_rating"))
     )
 
 
-def neighbor_lists(users: DataFrame, vectors: RatingVectors, k: int, n: int, exclude_seen: bool = True) -> DataFrame:
-    """The ``n`` rated movies with the highest estimate for each of the distinct, materialised ``users``.
-
-    Users without ratings get the most popular movies.
-    """
-    candidates = _candidates(users, vectors, k, n, exclude_seen).withColumnsRenamed(_roles(vectors))
-    personal = top_n(candidates, ["user_id"], best_first(), n)
-    return with_popular_fallback(personal, users.join(vectors.matrix.users, "user_id", "left_anti"), vectors.matrix, n)
-
-
-def _roles(vectors: RatingVectors) -> dict[str, str]:
-    return {"id": f"{vectors.side}_id", "feature": f"{OTHER_SIDE[vectors.side]}_id"}
+def estimates(asked: DataFrame, vectors: RatingVectors, k_values: Sequence[int]) -> DataFrame:
+    """For each ``k``, the ``score`` of distinct rows of ``id``, ``feature`` and its ``degree``, which name no hub."""
+    index, blocks, between_users = InvertedIndex.of(vectors), _blocks(asked, vectors), vectors.side == "user"
+    estimate = partial(asked_pairs, k_values=k_values, between_users=between_users)
+    scores = index.search(blocks, estimate, f"{SCORE_SCHEMA}, k int")
+    if blocks.wide is None:
+        return scores
+    oversized = materialize(blocks.wide_requests.where("rating IS NULL").select("id", "feature", "degree"))
+    nearest = partial(asked_voters, k=max(k_values), between_users=between_users)
+    voters = search_by_neighbor(vectors, blocks.wide_requests, nearest, f"{VOTER_SCHEMA}, vote double")
+    voters = _with_long_voters(voters, oversized, blocks.wide, vectors)
+    voters = materialize(top_n(voters, ["id", "feature"], best_first("similarity", "neighbor_id"), max(k_values)))
+    return reduce(DataFrame.union, (_tallied(oversized, voters, vectors, k) for k in k_values), scores)
 
 
-def _estimates(asked: DataFrame, vectors: RatingVectors, k_values: Sequence[int]) -> DataFrame:
-    """The ``score`` of each asked ``id`` and ``feature``. A block gets the lists that it holds or asks about."""
-    hubs, min_common, between_users = vectors.hubs, vectors.min_common, vectors.side == "user"
+def hub_estimates(
+    asked: DataFrame, vectors: RatingVectors, k_values: Sequence[int], places: DataFrame | None = None
+) -> DataFrame | None:
+    """Like ``estimates`` for hubs, whose voters are the nearest of those met on lists and those found by hubs.
 
-    def estimate_tile(requests: pa.Table, lists: pa.Table) -> Iterator[Columns]:
-        return asked_pairs(IndexTile(requests, lists, hubs, min_common), k_values, between_users)
-
-    index = InvertedIndex.of(vectors)
-    own = vectors.entries_of(asked.select("id").distinct())
-    blocks = index.blocks(own.unionByName(asked, allowMissingColumns=True))
-    requests, lists = blocks.requests.select(*REQUEST_COLUMNS), index.send(index.lists(), blocks)
-    scores = map_tiles(requests, lists, estimate_tile, f"{SCORE_SCHEMA}, k int", blocks.count)
-    if blocks.wide is not None:
-        oversized = lookup(asked, blocks.wide, "id", "left_semi")
-        for k in k_values:
-            scores = scores.unionByName(_joined_estimates(oversized, blocks.wide, vectors, k).withColumn("k", F.lit(k)))
-    return scores
-
-
-def _hub_estimates(asked: DataFrame, vectors: RatingVectors, k_values: Sequence[int]) -> DataFrame | None:
-    """Like ``_estimates`` for hubs, whose voters are the nearest of those met on lists and those found by hubs."""
-    hubs, min_common, most = vectors.hubs, vectors.min_common, max(k_values)
+    ``places`` are as for ``InvertedIndex.blocks``.
+    """
     asked, n_asked = counted(asked.select("id", "feature", "degree"))
     if not n_asked:
         return None
 
-    def voters_in_tile(requests: pa.Table, lists: pa.Table) -> Iterator[Columns]:
-        return hub_voters(IndexTile(requests, lists, hubs, min_common), most)
-
     def on_lists() -> DataFrame:
-        index, own = InvertedIndex.of(vectors), vectors.entries_of(asked.select("id").distinct())
-        blocks = index.blocks(own.unionByName(asked, allowMissingColumns=True))
-        requests, lists = blocks.requests.select(*REQUEST_COLUMNS), index.send(index.lists(), blocks)
-        voters = map_tiles(requests, lists, voters_in_tile, VOTER_SCHEMA, blocks.count)
+        blocks, nearest = _blocks(asked, vectors, places), partial(hub_voters, k=max(k_values))
+        voters = InvertedIndex.of(vectors).holding_hubs().search(blocks, nearest, VOTER_SCHEMA)
         if blocks.wide is None:
             return voters
-        oversized = _similar_holders(lookup(asked, blocks.wide, "id", "left_semi"), blocks.wide, vectors)
-        return voters.union(oversized.select(*voters.columns))
+        voters = voters.union(search_by_neighbor(vectors, blocks.wide_requests, nearest, VOTER_SCHEMA))
+        return _with_long_voters(voters, asked.join(blocks.wide, "id"), blocks.wide, vectors)
 
-    jobs = [on_lists, partial(nearest_by_hubs, vectors, asked.drop("degree"), most)]
-    both = reduce(DataFrame.unionByName, in_parallel(asked.sparkSession, jobs))
-    voters = both.groupBy("id", "feature", "neighbor_id").agg(F.max("similarity").alias("similarity"))
+    voters = with_nearest_by_hubs(on_lists, vectors, asked.drop("degree"), max(k_values))
     vote = F.col("rating") - F.col("mean_rating") * int(vectors.side == "user")
     votes = vectors.entries.where(vectors.is_hub).select("feature", "id", vote).toDF("feature", "neighbor_id", "vote")
     voters = lookup(voters, votes, ["feature", "neighbor_id"], busiest=min(n_asked, vectors.matrix.count(vectors.side)))
-    return reduce(DataFrame.union, (_tallied(asked, voters, vectors, k).withColumn("k", F.lit(k)) for k in k_values))
+    return reduce(DataFrame.union, (_tallied(asked, voters, vectors, k) for k in k_values))
 
 
-def _together(
+def together(
     vectors: RatingVectors, ordinary: Callable[[], DataFrame], on_hubs: Callable[[], DataFrame | None]
 ) -> DataFrame:
     """The scores of ordinary features, and those of hubs if any are asked for."""
@@ -133,102 +104,25 @@ def _together(
     return reduce(DataFrame.union, (part.select(*scores.columns) for part in more if part is not None), scores)
 
 
-def _candidates(users: DataFrame, vectors: RatingVectors, k: int, n: int, exclude_seen: bool) -> DataFrame:
-    """Scored pairs that include every user's ``n`` best movies."""
-    if vectors.side == "user":
-        ids, features = users.toDF("id").join(vectors.matrix.users, F.expr("id = user_id"), "semi"), vectors.features
-    else:
-        ids = vectors.matrix.items.selectExpr("item_id AS id")
-        features = vectors.features.join(users.toDF("feature"), "feature", "left_semi")
-
-    def on_hubs() -> DataFrame | None:
-        hubs = features.where(vectors.is_hub).agg(F.collect_list(F.struct("feature", "degree"))).scalar()
-        pairs = ids.withColumn("hubs", hubs).select("id", F.inline("hubs"))
-        seen = vectors.entries.where(vectors.is_hub & F.lit(exclude_seen))
-        return _hub_estimates(pairs.join(seen, ["id", "feature"], "left_anti"), vectors, [k])
-
-    return _together(vectors, partial(_ordinary_candidates, users, features, vectors, k, n, exclude_seen), on_hubs)
+def _blocks(asked: DataFrame, vectors: RatingVectors, places: DataFrame | None = None) -> Blocks:
+    """A block gets the lists that its vectors hold or ask about."""
+    own = vectors.entries_of(asked.select("id").distinct())
+    return InvertedIndex.of(vectors).blocks(own.unionByName(asked, allowMissingColumns=True), places=places)
 
 
-def _ordinary_candidates(
-    users: DataFrame, features: DataFrame, vectors: RatingVectors, k: int, n: int, exclude_seen: bool
-) -> DataFrame:
-    """The ``_candidates`` on those ``features`` that are no hubs.
-
-    A tile scores one block of vectors on one shard of the features, and returns only each user's winners.
-    """
-    sizes, matrix = TaskSizes.of(users.sparkSession), vectors.matrix
-    hubs, min_common, between_users = vectors.hubs, vectors.min_common, vectors.side == "user"
-
-    def score_tile(requests: pa.Table, lists: pa.Table) -> Iterator[Columns]:
-        competing = np.unique(lists["feature"].filter(lists["competes"]).to_numpy())
-        shard = Shard(IndexTile(requests, lists, hubs, min_common), competing, k, between_users, exclude_seen)
-        return shard.best_features(n) if between_users else shard.best_queries(n)
-
-    index, features = InvertedIndex.of(vectors), features.where(~vectors.is_hub)
-    if between_users:
-        ids, n_entries = users.toDF("id"), matrix.n_cells
-    else:
-        # Only the movies that these users rated can vote, so no other similarities are computed.
-        rated, totals = measured(matrix.cells_of(users).groupBy("item_id").count(), entries=F.sum("count"))
-        ids, n_entries, index = None, totals["entries"] or 0, index.among(rated.selectExpr("item_id AS id"))
-    blocks = index.blocks(vectors.entries_of(ids), vectors_per_block=sizes.tile_side // 2)
-    n_shards = max(1, math.ceil(n_entries / index.capacity))
-    scores = map_tiles(*_tiles(index, blocks, features, n_shards), score_tile, SCORE_SCHEMA, blocks.count * n_shards)
-    for owners, pairs in _oversized_pairs(index, blocks, features):
-        unseen = pairs.join(vectors.entries, ["id", "feature"], "left_anti") if exclude_seen else pairs
-        scores = scores.unionByName(_joined_estimates(unseen, owners, vectors, k))
-    return scores
-
-
-def _tiles(index: InvertedIndex, blocks: Blocks, features: DataFrame, n_shards: int) -> tuple[DataFrame, DataFrame]:
-    """The requests and the lists of each tile: those that its block holds, and those whose feature ``competes``."""
-    own_shard = bucket_of(n_shards, "feature").alias("own_shard")
-    placed = index.lists().join(features.where(index.fits).select("feature", own_shard), "feature", "left")
-    competes = F.col("own_shard").eqNullSafe(F.col("shard"))
-    lists = index.send(placed, blocks).withColumn("shard", each_of(n_shards))
-    if not blocks.whole_index:
-        competing = placed.dropna(subset="own_shard").withColumn("shard", F.col("own_shard"))
-        lists = lists.where(~competes).unionByName(competing.withColumn("tile", each_of(blocks.count)))
-    tile = F.col("tile") + F.col("shard") * blocks.count
-    requests = blocks.requests.withColumn("shard", each_of(n_shards)).withColumn("tile", tile)
-    return requests.select(*REQUEST_COLUMNS), lists.withColumns({"tile": tile, "competes": competes})
-
-
-def _oversized_pairs(index: InvertedIndex, blocks: Blocks, features: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
-    """The ids and the pairs that no tile scores: those of wide vectors, and those of features with too long a list."""
-    if blocks.wide is not None:
-        yield blocks.wide, _with_each(features, "feature", blocks.wide)
-    too_long = features.where(~index.fits)
-    if index.vectors.matrix.longest(OTHER_SIDE[index.vectors.side]) > index.max_reach and not too_long.isEmpty():
-        narrow = blocks.requests.select("id").distinct()
-        yield narrow, _with_each(narrow, "id", too_long)
-
-
-def _with_each(rows: DataFrame, key: str, oversized: DataFrame) -> DataFrame:
-    """``rows`` beside each of the few users or movies that no tile can take, spread over the cluster by ``key``."""
-    n_salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    salted = rows.withColumn("salt", bucket_of(n_salts, key))
-    return salted.join(oversized.withColumn("salt", each_of(n_salts)), "salt").drop("salt")
-
-
-def _joined_estimates(pairs: DataFrame, ids: DataFrame, vectors: RatingVectors, k: int) -> DataFrame:
-    """The ``score`` of ``pairs`` of the given ``ids``, however wide the vector or long the feature's list."""
-    return _tallied(pairs, _similar_holders(pairs, ids, vectors), vectors, k)
-
-
-def _similar_holders(pairs: DataFrame, ids: DataFrame, vectors: RatingVectors) -> DataFrame:
-    baseline = F.col("member.mean_rating") if vectors.side == "user" else F.lit(0.0)
-    holders = InvertedIndex.complete(vectors).with_members(pairs).select(
-        "id", "feature", F.col("member.id").alias("neighbor_id"), (F.col("member.rating") - baseline).alias("vote")
-    )
-    return holders.join(joined_similarities(vectors, ids), ["id", "neighbor_id"])
+def _with_long_voters(voters: DataFrame, asked: DataFrame, wide: DataFrame, vectors: RatingVectors) -> DataFrame:
+    """Add the voters that tiles leave out: the long ones, on what the long ones of the ``wide`` vectors ask."""
+    if (long := long_vectors(vectors)) is None:
+        return voters
+    vote = F.col("member.rating") - F.col("member.mean_rating") * int(vectors.side == "user")
+    holders = long.with_members(asked).withColumns({"neighbor_id": F.col("member.id"), "vote": vote})
+    return voters.union(lookup(holders, long_pairs(long, wide), ["id", "neighbor_id"]).select(*voters.columns))
 
 
 def _tallied(pairs: DataFrame, voters: DataFrame, vectors: RatingVectors, k: int) -> DataFrame:
-    """The ``score`` of ``pairs`` from the ``k`` nearest of their ``voters``."""
+    """The ``score`` of ``pairs`` from their ``voters`` up to the ``rank`` ``k``."""
     votes = (
-        top_n(voters, ["id", "feature"], best_first("similarity", "neighbor_id"), k)
+        voters.where(F.col("rank") <= k)
         .groupBy("id", "feature")
         .agg((F.sum(F.col("similarity") * F.col("vote")) / F.sum("similarity")).alias("vote"))
     )
@@ -237,5 +131,5 @@ def _tallied(pairs: DataFrame, voters: DataFrame, vectors: RatingVectors, k: int
     return (
         lookup(pairs, means, "id")
         .join(votes, ["id", "feature"], "left")
-        .select("id", "feature", clipped(F.coalesce(estimate, "mean_rating")).alias("score"))
+        .select("id", "feature", clipped(F.coalesce(estimate, "mean_rating")).alias("score"), F.lit(k).alias("k"))
     )

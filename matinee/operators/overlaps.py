@@ -10,6 +10,9 @@ import pyarrow as pa
 from matinee.functions import arrays
 
 ABSENT = -1
+# It exceeds every rating, so that one number can hold both a hub's place and its rating.
+HUB_STRIDE = 8
+REQUEST_COLUMNS = ("id", "feature", "rating", "norm", "mean_rating")
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,7 @@ class IndexTile:
     """Inverted lists as flat arrays, with the ``queries`` that are to be matched against them.
 
     ``requests`` are the entries of the queries and, without a rating, the features that they want estimates for.
+    Rows of ``lists`` without a feature are ``ballots``. Their voters are known to the tile, but are on no list by that.
 
     Attributes:
         features, starts, lengths: for each list, its feature and where its entries lie. Hubs have no list.
@@ -49,9 +53,10 @@ class IndexTile:
     def __init__(self, requests: pa.Table, lists: pa.Table, hubs: list[int], min_common: int):
         self.hubs, self.min_common = np.array(hubs, dtype=np.int64), min_common
         lists = lists.sort_by("feature")
-        self.features, piece_of = arrays.numbered(lists["feature"].to_numpy())
+        self.features, piece_of = arrays.numbered(lists["feature"].drop_null().to_numpy())
+        pieces, self.ballots = lists[: len(piece_of)], lists[len(piece_of) :]
         # One more, empty list stands for every absent one.
-        self.lengths = np.bincount(piece_of, arrays.lengths_of(lists["id"]), len(self.features) + 1).astype(np.int64)
+        self.lengths = np.bincount(piece_of, arrays.lengths_of(pieces["id"]), len(self.features) + 1).astype(np.int64)
         self.starts = arrays.starts_of(self.lengths)
 
         self.ids, self.members = arrays.numbered(arrays.flat(lists["id"]))
@@ -60,7 +65,10 @@ class IndexTile:
         any_entry[self.members] = np.arange(len(self.members))
         self.norms = arrays.flat(lists["norm"])[any_entry]
         self.mean_ratings = arrays.flat(lists["mean_rating"])[any_entry]
-        self.hub_ratings = arrays.flat(lists["hub_ratings"]).reshape(len(self.members), len(hubs))[any_entry].T.copy()
+        n_marks, self.hub_ratings = arrays.flat(lists["n_marks"]), np.zeros((len(hubs), len(self.ids)))
+        marks = arrays.flat(lists["hub_marks"])[arrays.ranges(arrays.starts_of(n_marks)[any_entry], n_marks[any_entry])]
+        places = marks.astype(np.intp) // HUB_STRIDE
+        self.hub_ratings[places, arrays.owners(n_marks[any_entry])] = marks - HUB_STRIDE * places
 
         self.queries = self._queries(requests.sort_by([("id", "ascending"), ("feature", "ascending")]))
         self._slots, self._similarity = np.empty(len(self.ids), dtype=np.int64), np.empty(len(self.ids))
@@ -115,14 +123,13 @@ class IndexTile:
         return np.count_nonzero(query.hub_ratings) >= self.min_common
 
     def _queries(self, requests: pa.Table) -> list[Query]:
-        features, ratings, means = (requests[name].to_numpy() for name in ("feature", "rating", "mean_rating"))
-        ids, owner = arrays.numbered(requests["id"].to_numpy())
+        ids, features, ratings, own_norms, own_means = (requests[name].to_numpy() for name in REQUEST_COLUMNS)
+        ids, owner = arrays.numbered(ids)
         lists, hubs = (arrays.positions_in(known, features) for known in (self.features, self.hubs))
         rated = ~np.isnan(ratings)
-        hub_ratings, mean_ratings = np.zeros((len(ids), len(self.hubs) + 1)), np.full(len(ids), np.nan)
+        hub_ratings, (norms, mean_ratings) = np.zeros((len(ids), len(self.hubs) + 1)), np.zeros((2, len(ids)))
         hub_ratings[owner[rated], hubs[rated]] = ratings[rated]
-        mean_ratings[owner[rated]] = means[rated]
-        norms = np.sqrt(np.bincount(owner[rated], np.square(ratings[rated]), len(ids)))
+        norms[owner[rated]], mean_ratings[owner[rated]] = own_norms[rated], own_means[rated]
 
         def by_query(values: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
             return np.split(values[chosen], np.searchsorted(owner[chosen], np.arange(1, len(ids))))

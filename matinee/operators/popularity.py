@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.hashing import hex_draw
-from matinee.functions.ranking import best_first, shortlist, top_n, with_shortlist
+from matinee.functions.ranking import best_first, depth_of, shortlist, top_n, with_shortlist
 from matinee.functions.scale import NEUTRAL_RATING
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.skew import lookup, with_positions
@@ -28,7 +28,7 @@ def popular_lists(users: DataFrame, matrix: RatingMatrix, n: int = 10) -> DataFr
 
 def with_popular_fallback(lists: DataFrame, newcomers: DataFrame, matrix: RatingMatrix, n: int) -> DataFrame:
     """A model's ``lists`` and the popular list for each of ``newcomers``, told apart by ``source``."""
-    popular = popular_lists(newcomers, matrix, n).withColumn("source", F.lit("popular"))
+    popular = popular_lists(newcomers.select("user_id"), matrix, n).withColumn("source", F.lit("popular"))
     return popular.unionByName(lists.withColumn("source", F.lit("model")))
 
 
@@ -51,8 +51,8 @@ def lists_from_ranking(
     Somebody who has seen m movies finds ``n`` others among the first ``n`` + m, so nobody looks further.
     """
     if not exclude_seen:
-        return with_shortlist(users, scores, n)
-    depth, own_depth = n + matrix.longest("user"), (n + F.coalesce("n_cells", F.lit(0))).cast("int")
+        return with_shortlist(users.select("user_id"), scores, n)
+    depth, own_depth = n + matrix.longest("user"), (depth_of(users, n) + F.zeroifnull("n_cells")).cast("int")
     places = users.join(matrix.users, "user_id", "left").withColumn("rank", F.explode(F.sequence(F.lit(1), own_depth)))
     listed = lookup(places.select("user_id", "rank"), shortlist(scores, depth), "rank", table_rows=depth)
     return top_n(listed.join(matrix.cells_of(users), ["user_id", "item_id"], "left_anti"), ["user_id"], best_first(), n)

@@ -1,18 +1,19 @@
 """Top-n retrieval by dot product, in tiles that return only their winners.
 
 Queries have a ``query_id`` and movies an ``item_id``. Both carry either a dense ``vector``, or sparse ``terms`` and
-``weights``. A query may also have an ``offset`` that is added to its scores and a ``floor`` that a match must
-exceed. ``skips`` are pairs of ``query_id`` and ``item_id`` that must not be returned.
+``weights``. A query may also have an ``offset`` that is added to its scores, a ``floor`` that a match must exceed,
+and a ``depth`` below ``n``, beyond which its matches are not sure to be the best. ``skips`` are pairs of ``query_id``
+and ``item_id`` that must not be returned.
 
-Scores exist only inside a task, a few columns of a matrix product at a time; no table ever holds all pairs.
+Scores exist only inside a task, where a *strategy* decides which pairs are worth scoring. No table holds all pairs.
 """
 
 from __future__ import annotations
 
-import logging
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,52 +22,104 @@ from pyspark.sql import functions as F
 
 from matinee.functions import arrays
 from matinee.functions.hashing import bucket_of, each_of
-from matinee.functions.ranking import TIE_MARGIN, best_first, top_n
-from matinee.operators.tiles import Columns, TileFunction, map_tiles
-from matinee.runtime import TaskSizes, task_count
-
-log = logging.getLogger(__name__)
+from matinee.functions.ranking import TIE_MARGIN, best_first, depth_of, top_n
+from matinee.operators.contest import Contest
+from matinee.operators.tiles import Columns, map_tiles
+from matinee.runtime import TaskSizes, materialize, task_count, work_meter
 
 MATCH_SCHEMA = "query_id long, item_id long, score double"
-QUERIES_AT_ONCE = 64
 # However few pairs a bucket holds, opening it costs about this share of a full tile.
 OPENING_COST = 1 / 4096
 
+Strategy = Callable[[Contest], None]
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Movies in numbered buckets, and the way that a query takes through them.
+
+    Attributes:
+        members: the movies, each with a ``bucket``. One may be in several.
+        sizes: about how many members each bucket has.
+        home: for a query, the bucket that is likeliest to give it a high floor.
+        promising: for a query with a ``floor``, all buckets that may hold a better match.
+        fit_a_task: whether buckets are small enough as they are. Otherwise large ones are cut by id.
+    """
+
+    members: DataFrame
+    sizes: np.ndarray
+    home: Column
+    promising: Column
+    fit_a_task: bool = False
+
+    @classmethod
+    def by_hash(cls, movies: DataFrame, n_movies: int, count: int) -> Buckets:
+        """So many buckets that are all alike. Every query visits each, but from its second on with a floor."""
+        members, sizes = movies.withColumn("bucket", bucket_of(count, "item_id")), np.full(count, n_movies / count)
+        return cls(members, sizes, bucket_of(count, "query_id"), F.expr(f"sequence(0, {count - 1})"), fit_a_task=True)
+
+    def search(
+        self, queries: DataFrame, n_queries: int, strategy: Strategy, n: int, skips: DataFrame | None = None
+    ) -> DataFrame:
+        """Matches, some repeated, that include the best ``n`` of each of the materialised ``queries``."""
+
+        def visit(probes: DataFrame, n_probes: np.ndarray) -> DataFrame:
+            return _search(probes, n_probes, self.members, self.sizes, strategy, n, skips, self.fit_a_task)
+
+        if len(self.sizes) == 1:
+            return visit(queries.withColumn("bucket", F.lit(0)), np.array([n_queries]))
+        at_home = materialize(queries.withColumn("bucket", self.home)).dropna(subset="bucket")
+        first = materialize(ranked(visit(at_home, _sizes(at_home, len(self.sizes))), n))
+        others = F.explode(F.array_remove("promising", F.col("bucket")))
+        away = materialize(with_floor(at_home, first, n).withColumn("promising", self.promising))
+        away = away.withColumn("bucket", others).drop("promising")
+        return first.drop("rank").union(visit(away, _sizes(away, len(self.sizes))))
+
 
 def ranked(matches: DataFrame, n: int) -> DataFrame:
     """Each query's ``n`` best matches, with their ``rank``."""
     return top_n(matches, ["query_id"], best_first(), n).select("query_id", "rank", "item_id", "score")
 
 
+def best_distinct(matches: DataFrame, n: int) -> DataFrame:
+    """Like ``ranked``, where a repeated match counts once, with its highest score."""
+    return ranked(matches.repartition("query_id").groupBy("query_id", "item_id").agg(F.max("score").alias("score")), n)
+
+
 def with_floor(queries: DataFrame, found: DataFrame, n: int) -> DataFrame:
-    """Add ``floor``: the score that a new match must exceed to enter a query's ranked list of ``n``."""
-    last = found.where(F.col("rank") == n).select("query_id", (F.col("score") - TIE_MARGIN).alias("floor"))
-    return queries.join(last, "query_id", "left").fillna(-math.inf, ["floor"])
+    """Add or raise ``floor``: the score that a new match must exceed to enter a query's ranked list of ``n``."""
+    places = found if "depth" in queries.columns else found.where(F.col("rank") == n)
+    last = places.select("query_id", "rank", (F.col("score") - TIE_MARGIN).alias("last"))
+    floor = F.greatest("last", F.col("floor") if "floor" in queries.columns else F.lit(-math.inf))
+    joined = queries.withColumn("rank", depth_of(queries, n)).join(last, ["query_id", "rank"], "left")
+    return joined.withColumn("floor", floor).drop("rank", "last")
 
 
 def scan(
-    queries: DataFrame, n_queries: int, items: DataFrame, n_items: int, n: int, skips: DataFrame | None = None
+    queries: DataFrame,
+    n_queries: int,
+    items: DataFrame,
+    n_items: int,
+    strategy: Strategy,
+    n: int,
+    skips: DataFrame | None,
 ) -> DataFrame:
-    """Matches that include each query's best ``n`` of all ``items``."""
+    """Matches that include each query's best ``n`` of all ``items``, in one pass."""
     probes, members = (rows.withColumn("bucket", F.lit(0)) for rows in (queries, items))
     skips = None if skips is None else skips.withColumn("bucket", F.lit(0))
-    return _search(probes, np.array([n_queries]), members, np.array([n_items]), n, skips)
+    return _search(probes, np.array([n_queries]), members, np.array([n_items]), strategy, n, skips)
 
 
 def search(
-    probes: DataFrame, members: DataFrame, n: int, skips: DataFrame | None = None, min_common: int = 0
+    probes: DataFrame, members: DataFrame, sizes: np.ndarray, strategy: Strategy, n: int, skips: DataFrame | None
 ) -> DataFrame:
-    """Matches that include each query's best ``n`` in every ``bucket`` that it probes. Both inputs are read twice.
+    """Matches that include each query's best ``n`` in every ``bucket`` that it probes. The probes are read twice."""
+    return _search(probes, _sizes(probes, len(sizes)), members, sizes, strategy, n, skips)
 
-    Buckets are a bounded set of small numbers, such as the terms of a vocabulary. Two dense vectors score 0 unless
-    they have ``min_common`` positive components in common.
-    """
-    sides = probes.select("bucket", F.lit(0).alias("side")).union(members.select("bucket", F.lit(1)))
-    counts = sides.groupBy("side", "bucket").count().collect()
-    sizes = np.zeros((2, 1 + max((row.bucket for row in counts), default=0)), dtype=np.int64)
-    for side, bucket, count in counts:
-        sizes[side, bucket] = count
-    return _search(probes, sizes[0], members, sizes[1], n, skips, min_common)
+
+def _sizes(rows: DataFrame, n_buckets: int) -> np.ndarray:
+    counts = rows.groupBy("bucket").count().toArrow()
+    return np.bincount(counts["bucket"].to_numpy(), counts["count"].to_numpy(), n_buckets)
 
 
 def _search(
@@ -74,100 +127,44 @@ def _search(
     n_queries: np.ndarray,
     members: DataFrame,
     n_items: np.ndarray,
+    strategy: Strategy,
     n: int,
     skips: DataFrame | None,
-    min_common: int = 0,
+    fit_a_task: bool = False,
 ) -> DataFrame:
-    """Score every query of a bucket against every movie of it."""
-    pairs = n_queries * n_items.astype(float)
-    shards = np.maximum(np.ceil(n_items / TaskSizes.of(probes.sparkSession).tile_side), 1).astype(int)
-    function = partial(_search_tile, n=n, min_common=min_common)
-    return search_tiles(probes, n_queries, members, shards, pairs.sum(), pairs, function, skips)
-
+    """Cut every bucket into blocks of queries and shards of movies, and hold a contest in each such tile.
 
-def search_tiles(
-    probes: DataFrame,
-    n_queries: np.ndarray,
-    members: DataFrame,
-    shards: np.ndarray,
-    n_pairs: float,
-    work: np.ndarray,
-    function: TileFunction,
-    skips: DataFrame | None = None,
-) -> DataFrame:
-    """Cut every bucket into blocks of queries and ``shards`` of movies, and have ``function`` search each such tile.
-
-    The arrays have one number per bucket. ``work`` is counted in pairs of a matrix product.
+    The arrays have one number per bucket. The members of a bucket without queries are not read.
     """
-    spark = probes.sparkSession
-    side = TaskSizes.of(spark).tile_side
-    log.info("Scoring %d pairs", n_pairs)
+    spark, work = probes.sparkSession, n_queries * n_items.astype(float)
+    side, meter = TaskSizes.of(spark).tile_side, work_meter(spark)
     openings = OPENING_COST * side * side * np.count_nonzero(work)
     n_tasks = task_count(spark, work.sum() + openings, side * side, smallest_share=1 / 256)
+    shards = np.where(fit_a_task, 1, np.maximum(np.ceil(n_items / side), 1)).astype(int)
     fair_blocks = np.rint(n_tasks * work / max(work.sum(), 1) / shards)
     blocks = np.maximum(np.maximum(np.ceil(n_queries / side), fair_blocks), 1).astype(int)
-    first_tile, n_blocks, n_shards = map(_per_bucket, (arrays.starts_of(blocks * shards), blocks, shards))
+    first_tile = _per_bucket(arrays.starts_of(blocks * shards * (n_queries > 0)))
+    n_blocks, n_shards, is_visited = map(_per_bucket, (blocks, shards, n_queries > 0))
 
     def in_tiles(rows: DataFrame, block: Column, shard: Column) -> DataFrame:
-        placed = rows.withColumn("block", block).withColumn("shard", shard)
-        tile = (first_tile + F.col("block") * n_shards + F.col("shard")).cast("int")
-        return placed.withColumn("tile", tile).drop("bucket", "block", "shard")
-
-    own_block, own_shard = bucket_of(n_blocks, "query_id"), bucket_of(n_shards, "item_id")
+        placed = rows.where(is_visited).withColumn("row", block).withColumn("column", shard)
+        tile = (first_tile + F.col("row") * n_shards + F.col("column")).cast("int")
+        return placed.withColumn("tile", tile).drop("bucket", "row", "column")
+
+    def hold_contest(left: pa.Table, right: pa.Table) -> Iterator[Columns]:
+        if right.num_rows and left["item_id"].null_count:
+            contest = Contest(left, right, n)
+            strategy(contest)
+            meter.add(Counter(pairs_met=contest.queries.num_rows * right.num_rows, pairs_scored=contest.n_scored))
+            yield contest.winners()
+
+    own_block, own_shard = bucket_of(n_blocks, "query_id", "bucket"), bucket_of(n_shards, "item_id")
     left = in_tiles(probes, own_block, each_of(n_shards)).withColumn("item_id", F.lit(None).cast("long"))
     if skips is not None:
         skipped = in_tiles(skips.select("bucket", "query_id", "item_id"), own_block, own_shard)
         left = left.unionByName(skipped, allowMissingColumns=True)
-    right = in_tiles(members.where(_per_bucket(n_queries > 0)), each_of(n_blocks), own_shard)
-    return map_tiles(left, right, function, MATCH_SCHEMA, n_tasks)
+    return map_tiles(left, in_tiles(members, each_of(n_blocks), own_shard), hold_contest, MATCH_SCHEMA, n_tasks)
 
 
 def _per_bucket(values: np.ndarray) -> Column:
     return F.expr(f"array({', '.join(map(str, values))})[bucket]")
-
-
-def _search_tile(left: pa.Table, items: pa.Table, n: int, min_common: int) -> Iterator[Columns]:
-    queries, skips = left.filter(left["item_id"].is_null()), left.filter(left["item_id"].is_valid())
-    if not items.num_rows:
-        return
-    items = items.sort_by("item_id")
-    query_ids, item_ids = queries["query_id"].to_numpy(), items["item_id"].to_numpy()
-    skipped_item = arrays.positions_in(item_ids, skips["item_id"].to_numpy())
-    skipping_query = np.where(skipped_item < 0, -1, arrays.positions_in(query_ids, skips["query_id"].to_numpy()))
-    floors = queries["floor"].to_numpy() if "floor" in left.column_names else np.full(len(query_ids), -np.inf)
-
-    products = _dense_products(items, min_common) if "vector" in items.column_names else _sparse_products(items)
-    for chunk in arrays.chunks(len(query_ids), QUERIES_AT_ONCE):
-        scores = products(queries[chunk])
-        if "offset" in left.column_names:
-            scores += queries["offset"][chunk].to_numpy()
-        inside = np.flatnonzero((skipping_query >= chunk.start) & (skipping_query < chunk.stop))
-        scores[skipped_item[inside], skipping_query[inside] - chunk.start] = -np.inf
-        rows, columns = arrays.best_of_columns(scores, n, floors[chunk])
-        yield {"query_id": query_ids[chunk][columns], "item_id": item_ids[rows], "score": scores[rows, columns]}
-
-
-def _dense_products(items: pa.Table, min_common: int) -> Callable[[pa.Table], np.ndarray]:
-    """A function from some queries (across) to their dot products with the ``items`` (down)."""
-    vectors = arrays.as_matrix(items["vector"])
-
-    def products(queries: pa.Table) -> np.ndarray:
-        asking = arrays.as_matrix(queries["vector"]).T
-        scores = vectors @ asking
-        return scores * (np.sign(vectors) @ np.sign(asking) >= min_common) if min_common > 1 else scores
-
-    return products
-
-
-def _sparse_products(items: pa.Table) -> Callable[[pa.Table], np.ndarray]:
-    terms, weights = arrays.flat(items["terms"]), arrays.flat(items["weights"])
-    vectors = arrays.SparseRows(arrays.lengths_of(items["terms"]), terms, weights, QUERIES_AT_ONCE)
-    last_term = terms.max(initial=0)
-
-    def products(queries: pa.Table) -> np.ndarray:
-        held = arrays.flat(queries["terms"])
-        dense = np.zeros((held.max(initial=last_term) + 1, queries.num_rows))
-        dense[held, arrays.owners(arrays.lengths_of(queries["terms"]))] = arrays.flat(queries["weights"])
-        return vectors @ dense
-
-    return products

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.hashing import bucket_of, each_of
 from matinee.functions.names import quoted, unused_name
-from matinee.runtime import TaskSizes, measured, shuffle_partitions, task_count
+from matinee.runtime import TaskSizes, materialize, measured, shuffle_partitions, task_count
 
 # A hot key is cut finer than one task's share, so that a task which gets a few more pieces is not overloaded.
 PIECES_PER_TASK = 16
@@ -94,6 +94,19 @@ def _row_identity(rows: DataFrame, keys: list[str]) -> list[Column]:
     return [F.spark_partition_id(), *map(quoted, exact or [name for name, kind in others if kind == "string"])]
 
 
+def with_running_total(rows: DataFrame, order: Sequence[str], amount: Column, name: str) -> DataFrame:
+    """Materialise ``rows`` with the sum of ``amount`` over all earlier ones as ``name``. The ``order`` has no ties.
+
+    Ranges of the order are summed separately, so only one row per range passes through a single task.
+    """
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    totals = ranged.groupBy("range").agg(F.sum(amount).alias("total"))
+    shifts = totals.select("range", (F.sum("total").over(Window.orderBy("range")) - F.col("total")).alias("shift"))
+    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("shift") + F.sum(amount).over(so_far) - amount
+    return materialize(ranged.join(F.broadcast(shifts), "range").select(*rows.columns, before.alias(name)))
+
+
 def with_positions(
     rows: DataFrame, draw: Column, ties: list[str], group: str | None = None, n_rows: int | None = None
 ) -> DataFrame:

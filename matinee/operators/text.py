@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matinee.arguments import require_positive
 from matinee.functions.text import content_text, tokens, words_and_pairs
 from matinee.functions.vectors import norm, scaled
+from matinee.operators.term_index import TermIndex
 from matinee.runtime import counted, materialize, spread
 
 # The vocabulary is broadcast and sizes per-user profiles, so it has a hard bound.
@@ -58,13 +59,18 @@ class TextIndex:
 
     Attributes:
         vocabulary: ``term_id``, ``term``, ``total_count``, ``movie_count`` and ``idf`` of the most frequent terms.
-        vectors: for every movie, its ``terms`` (ascending term ids) and their ``weights``, of length 1 unless empty.
+        by_term: the ``vectors``, ready to be searched.
     """
 
     vocabulary: DataFrame
-    vectors: DataFrame
+    by_term: TermIndex
     n_movies: int
 
+    @property
+    def vectors(self) -> DataFrame:
+        """For every movie, its ``terms`` (ascending term ids) and their ``weights``, of length 1 unless empty."""
+        return self.by_term.vectors
+
     @classmethod
     def of(
         cls, movies: DataFrame, stop_words: Collection[str], max_terms: int = 1000, extra_columns: Sequence[str] = ()
@@ -87,7 +93,7 @@ class TextIndex:
             .select("term_id", "entry.*")
             .withColumn("idf", F.log((1 + n_movies) / (1 + F.col("movie_count"))) + 1)
         )
-        return cls(vocabulary, cls._weighed(bags, vocabulary), n_movies)
+        return cls(vocabulary, TermIndex(cls._weighed(bags, vocabulary)), n_movies)
 
     @classmethod
     def vectors_under(cls, vocabulary: DataFrame, movies: DataFrame, stop_words: Collection[str]) -> DataFrame:

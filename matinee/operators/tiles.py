@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matinee.runtime import work_meter
+
 MAX_TASKS = 200_000
 
 # A run of output rows, as one NumPy or Arrow array for each column.
@@ -32,11 +35,12 @@ def map_tiles(
     array arrives as an empty one.
     """
     output = StructType.fromDDL(schema)
-    arrow_output = to_arrow_schema(output)
+    arrow_output, meter = to_arrow_schema(output), work_meter(left.sparkSession)
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         parts = function(left_rows, right_rows) if left_rows.num_rows else ()
         batches = [pa.RecordBatch.from_pydict(part, arrow_output) for part in parts]
+        meter.add(Counter(tile_bytes=left_rows.nbytes + right_rows.nbytes, rows_returned=sum(map(len, batches))))
         return pa.Table.from_batches(batches, arrow_output).combine_chunks()
 
     def by_tile(rows: DataFrame, is_dealt: bool = False) -> GroupedData:

@@ -26,24 +26,36 @@ Tally = tuple[np.ndarray, np.ndarray]
 
 def asked_pairs(tile: IndexTile, k_values: Sequence[int], between_users: bool) -> Iterator[Columns]:
     """For each ``k``, the estimates that the queries ask for, at a cost that follows the lengths of those lists."""
-    similarity = np.zeros(len(tile.ids))
-    for query in tile.queries:
-        found = tile.overlaps(query)
-        pair, voters, ratings = tile.holders(query.asked)
-        similarity[found.neighbors] = found.similarity
-        weights = np.maximum(similarity[voters], tile.hub_similarity(query, voters))
-        similarity[found.neighbors] = 0
-
-        similar = np.flatnonzero(weights)
-        nearest_first = similar[np.argsort(arrays.sort_keys(weights[similar], voters[similar]))]
+    for query, pair, _, weights, votes in _similar_holders(tile, between_users):
         for k in k_values:
-            heard = nearest_first[arrays.first_of_groups(pair[nearest_first], k)]
-            votes = ratings[heard] - between_users * tile.mean_ratings[voters[heard]]
-            scores = _estimates(_tally(pair[heard], weights[heard], votes, len(query.asked)), query, between_users)
+            heard = arrays.first_of_groups(pair, k)
+            tally = _tally(pair[heard], weights[heard], votes[heard], len(query.asked))
+            scores = _estimates(tally, query, between_users)
             constants = {"id": np.full(len(scores), query.id), "k": np.full(len(scores), k)}
             yield constants | {"feature": tile.features[query.asked], "score": scores}
 
 
+def asked_voters(tile: IndexTile, k: int, between_users: bool) -> Iterator[Columns]:
+    """The ``k`` nearest voters for each estimate asked, in a tile that has only some of a query's neighbours."""
+    for query, pair, voters, weights, votes in _similar_holders(tile, between_users):
+        heard = arrays.first_of_groups(pair, k)
+        yield {
+            "id": np.full(len(heard), query.id),
+            "feature": tile.features[query.asked[pair[heard]]],
+            "neighbor_id": tile.ids[voters[heard]],
+            "similarity": weights[heard],
+            "vote": votes[heard],
+        }
+
+
+def best_pairs(tile: IndexTile, k: int, n: int, between_users: bool, exclude_seen: bool) -> Iterator[Columns]:
+    """Each user's ``n`` best estimates, of all that the tile's queries have on the features of its ballots."""
+    if not tile.ballots.num_rows:
+        return iter(())
+    shard = Shard(tile, k, between_users, exclude_seen)
+    return shard.best_features(n) if between_users else shard.best_queries(n)
+
+
 def hub_voters(tile: IndexTile, k: int) -> Iterator[Columns]:
     """For each hub that a query asks about, the ``k`` nearest of its holders that are on the query's own lists."""
     for query in tile.queries:
@@ -60,20 +72,21 @@ def hub_voters(tile: IndexTile, k: int) -> Iterator[Columns]:
 
 
 class Shard:
-    """The ascending ``features`` of a tile on which all its queries are scored."""
+    """The ascending ``features`` on a tile's ballots, on which all its queries are scored."""
 
-    def __init__(self, tile: IndexTile, features: np.ndarray, k: int, between_users: bool, exclude_seen: bool):
-        self.tile, self.features, self.k = tile, features, k
+    def __init__(self, tile: IndexTile, k: int, between_users: bool, exclude_seen: bool):
+        self.tile, self.features, self.k = tile, np.unique(arrays.flat(tile.ballots["marked"])), k
         self.between_users, self.exclude_seen = between_users, exclude_seen
-        lists = arrays.positions_in(tile.features, features)
-        self.column_of = arrays.positions_in(lists, np.arange(len(tile.lengths)))
-        columns, voters, ratings = tile.holders(lists)
+        self.column_of = np.append(arrays.positions_in(self.features, tile.features), ABSENT)
+        cast = tile.ballots.filter(arrays.lengths_of(tile.ballots["id"]) > 0)
+        columns, ratings = arrays.positions_in(self.features, arrays.flat(cast["marked"])), arrays.flat(cast["marks"])
+        voters = np.repeat(arrays.positions_in(tile.ids, arrays.flat(cast["id"])), arrays.lengths_of(cast["marks"]))
         by_voter = np.argsort(voters, kind="stable")
         self.columns, self.voters = columns[by_voter], voters[by_voter]
         self.votes = ratings[by_voter] - between_users * tile.mean_ratings[self.voters]
         self.n_votes = np.bincount(voters, minlength=len(tile.ids))
         self.first_vote = arrays.starts_of(self.n_votes)
-        self.width = max(1, min(QUERIES_AT_ONCE, MAX_SIMILARITIES // max(len(tile.ids), len(features), 1)))
+        self.width = max(1, min(QUERIES_AT_ONCE, MAX_SIMILARITIES // max(len(tile.ids), len(self.features), 1)))
 
     def best_features(self, n: int) -> Iterator[Columns]:
         """Each query's ``n`` best features."""
@@ -162,6 +175,22 @@ class Shard:
         return batches
 
 
+def _similar_holders(tile: IndexTile, between_users: bool) -> Iterator[tuple[Query, *tuple[np.ndarray, ...]]]:
+    """Each query with the votes on what it asks, nearest voter first: their place in ``asked``, voter and weight."""
+    similarity = np.zeros(len(tile.ids))
+    for query in tile.queries:
+        found = tile.overlaps(query)
+        pair, voters, ratings = tile.holders(query.asked)
+        similarity[found.neighbors] = found.similarity
+        weights = np.maximum(similarity[voters], tile.hub_similarity(query, voters))
+        similarity[found.neighbors] = 0
+
+        similar = np.flatnonzero(weights)
+        order = similar[np.argsort(arrays.sort_keys(weights[similar], voters[similar]))]
+        votes = ratings[order] - between_users * tile.mean_ratings[voters[order]]
+        yield query, pair[order], voters[order], weights[order], votes
+
+
 def _tally(columns: np.ndarray, weights: np.ndarray, votes: np.ndarray, n_columns: int) -> Tally:
     return np.bincount(columns, weights * votes, n_columns), np.bincount(columns, weights, n_columns)
 

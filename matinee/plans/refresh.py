@@ -16,6 +16,7 @@ from matinee.operators.factor_scoring import factor_lists, fold_in
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.ratings import distinct_ids, valid_ratings
 from matinee.operators.skew import lookup
+from matinee.operators.term_index import TermIndex
 from matinee.operators.text import TextIndex
 from matinee.plans.maintenance import catalogue_changes
 from matinee.runtime import in_parallel, materialize, measured
@@ -88,7 +89,7 @@ class StoredSimilarMovies:
         listing = lookup(old, changed.select("item_id"), "item_id").select(F.col("query_item_id").alias("item_id"))
         stale = materialize(listing.union(changed.select("item_id")).distinct())
         searches = [
-            partial(content.best_matches, vectors.join(stale, "item_id", how), among, n)
+            partial(content.best_matches, vectors.join(stale, "item_id", how), TermIndex(among), n)
             for how, among in (("left_semi", vectors), ("left_anti", changed))
         ]
         renewed, gained = in_parallel(self.spark, searches)

@@ -6,12 +6,14 @@ import math
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Accumulator, inheritable_thread_target
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,16 +54,18 @@ LOCAL_DEFAULTS = {
 }
 SETTINGS_PREFIX = "spark.matinee."
 MAX_CONCURRENT_JOBS = 8
+# A sharded table is stored in one partition for each value of this column.
+PARTITION_COLUMN = "shard"
 
 
-class _LocalLock(threading.Semaphore):
+class LocalLock(threading.Semaphore):
     """A lock that is made anew if a class whose methods use it is sent to an executor."""
 
     def __reduce__(self) -> tuple:
         return threading.Semaphore, ()
 
 
-_checkpoint_setup = _LocalLock()
+_setup = LocalLock()
 
 
 def create_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -105,6 +109,18 @@ class TaskSizes:
         return cls(**{f.name: int(spark.conf.get(SETTINGS_PREFIX + f.name, str(f.default))) for f in fields(cls)})
 
 
+def work_meter(spark: SparkSession) -> Accumulator[Counter]:
+    """Running totals of what the session's tiles have done. A retried task may count twice.
+
+    They are the ``tile_bytes`` sent and the ``rows_returned``, and of searches the ``pairs_met`` and ``pairs_scored``.
+    """
+    context = spark.sparkContext
+    with _setup:
+        if not hasattr(context, "matinee_meter"):
+            context.matinee_meter = context.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+    return context.matinee_meter
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The partitions that a shuffle starts with."""
     return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
@@ -133,7 +149,7 @@ def shared_folder(spark: SparkSession) -> str:
     files on one machine would be lost with that machine.
     """
     context = spark.sparkContext
-    with _checkpoint_setup:
+    with _setup:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if folder is None:
@@ -156,14 +172,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, name: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, sharded: bool) -> None:
+    """Write a new Parquet table. If it is ``sharded``, a filter on its shards will read only their folders."""
+    if sharded:
+        rows.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(path)
+    else:
+        rows.write.parquet(path)
+
+
+def written(rows: DataFrame, name: str, sharded: bool = False) -> DataFrame:
     """Like ``materialize``, but as a Parquet table that stays in the shared folder, and whose true size Spark knows.
 
     A checkpoint keeps Spark's estimate of its size, which for a join is the product of both sides. In a loop of
     self-joins, that number soon has so many digits that planning takes longer than the work.
     """
     path = scratch_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
+    write_table(rows, path, sharded)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

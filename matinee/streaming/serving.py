@@ -43,14 +43,14 @@ class RequestServer(StreamJob):
             return
         named = requests.where(F.col("user_id").isNotNull())
 
-        def answer(exclude_seen: bool, longest: int, n_requests: int) -> DataFrame:
+        def answer(exclude_seen: bool, n_requests: int) -> DataFrame:
             asking = named.where(F.col("exclude_seen") == exclude_seen)
-            lists = self.model.recommend(asking, longest, exclude_seen)
+            lists = self.model.recommend_each(asking, F.col("list_size"), exclude_seen)
             if "source" not in lists.columns:
                 lists = lists.withColumn("source", F.lit(self.model.kind))
             return lookup(asking, lists, "user_id", busiest=n_requests)
 
-        options = named.groupBy("exclude_seen").agg(F.max("list_size"), F.count("*")).collect()
+        options = named.groupBy("exclude_seen").count().collect()
         parts = in_parallel(self.spark, [partial(answer, *option) for option in options])
         anonymous = popular_lists(requests.where(F.col("user_id").isNull()), self.model.matrix, MAX_LIST_SIZE)
         parts.append(anonymous.withColumn("source", F.lit("popular")))

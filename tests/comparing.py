@@ -43,6 +43,20 @@ def rows_of(table) -> list[tuple]:
     return [tuple(row) for row in table]
 
 
+def partitions_read(result: DataFrame) -> int:
+    """How many folders of partitioned tables were read to collect ``result``."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().contains("numPartitions") and node.metrics().apply("numPartitions").value()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return below(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+        return sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

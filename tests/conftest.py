@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import logging
 import os
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from matinee.runtime import SETTINGS_PREFIX, local_session
+from matinee.runtime import SETTINGS_PREFIX, local_session, work_meter
+from matinee.sources import files, versions
 from tests import samples
 
 
@@ -38,11 +39,23 @@ def sample_folder(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempP
     return samples.write_tables(tmp_path_factory.mktemp("tables"))
 
 
+@pytest.fixture(scope="session")
+def folder_of() -> Callable[[str], str]:
+    """The given tables of a named scale, for tests of how much work a search leaves out."""
+    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture
-def pairs_scored(caplog: pytest.LogCaptureFixture) -> Callable[[], float]:
-    """How many pairs the searches of this test have scored so far."""
-    caplog.set_level(logging.INFO, "matinee")
-    return lambda: sum(record.args[0] for record in caplog.records if record.name == "matinee.operators.retrieval")
+def work(spark: SparkSession) -> Callable[[], Counter]:
+    """What tiles have done since the last call, or since the test began."""
+    meter = work_meter(spark)
+    readings = [meter.value.copy()]
+
+    def since() -> Counter:
+        readings.append(meter.value.copy())
+        return readings[-1] - readings[-2]
+
+    return since
 
 
 @pytest.fixture
@@ -64,3 +77,21 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 def task_sizes(settings: Callable[[dict[str, str]], None]) -> Callable[..., None]:
     """Sets task sizes for one test, so that a few rows take the paths that are meant for huge and skewed tables."""
     return lambda **sizes: settings({SETTINGS_PREFIX + name: str(size) for name, size in sizes.items()})
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """Runs a job that is stopped when everything but its marker has been written."""
+    create_file = files.create_file
+
+    def stop_at_marker(spark, path, text=""):
+        if versions.MARKERS in path:
+            raise InterruptedError
+        create_file(spark, path, text)
+
+    def run(job, *arguments):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "create_file", stop_at_marker)
+            job(*arguments)
+
+    return run

@@ -75,7 +75,7 @@ def test_lists_from_profiles_and_from_top_rated_movies(spark, model, catalogue,
     assert_rows(lists.drop_columns("source"), wanted)
 
 
-def test_approximate_search_skips_most_pairs_and_keeps_its_recall(spark, pairs_scored):
+def test_approximate_search_skips_most_pairs_and_keeps_its_recall(spark, work):
     random = np.random.default_rng(0)
     titles = [" ".join(f"word{number}" for number in random.integers(0, 300, 3)) for _ in range(3000)]
     rows = [(item, title, samples.GENRES[item % 2]) for item, title in enumerate(titles)]
@@ -83,10 +83,10 @@ def test_approximate_search_skips_most_pairs_and_keeps_its_recall(spark, pairs_s
     found = content.approximate_similar_items(TextIndex.of(spark.createDataFrame(movies), [])).toPandas()
     tenth = {item: entries[-1][1] for item, entries in brute_force.Catalogue(movies, []).similar(10).items()}
     assert (found.similarity >= found.query_item_id.map(tenth) - 1e-9).sum() >= 0.93 * 10 * len(rows)
-    assert pairs_scored() < 0.1 * len(rows) ** 2
+    assert work()["pairs_scored"] < 0.1 * len(rows) ** 2
 
 
-def test_profile_lists_skip_most_pairs_and_stay_exact(spark, task_sizes, pairs_scored):
+def test_profile_lists_skip_most_pairs_and_stay_exact(spark, task_sizes, work):
     task_sizes(tile_entries=20_000)
     random = np.random.default_rng(0)
     titles = [" ".join(f"word{number}" for number in random.integers(0, 300, 3)) for _ in range(2000)]
@@ -100,7 +100,7 @@ def test_profile_lists_skip_most_pairs_and_stay_exact(spark, task_sizes, pairs_s
     dense, users = brute_force.Ratings(brute_force.valid(ratings)), list(range(201))
     wanted = brute_force.ranked_rows(dense.content_lists(brute_force.Catalogue(movies, []), users, 10, True))
     assert_rows(model.recommend(spark.range(len(users)).toDF("user_id")).drop("source"), wanted)
-    assert 0 < pairs_scored() < 0.15 * len(users) * len(rows)
+    assert 0 < work()["pairs_scored"] < 0.15 * len(users) * len(rows)
 
 
 def test_worked_example(spark):

@@ -100,7 +100,7 @@ def test_pruned_search_equals_scoring_everything(spark, svd, dense, task_sizes,
 
 
 @pytest.mark.parametrize("recall", [1.0, 0.95])
-def test_directions_prune_movies_of_equal_length(spark, task_sizes, pairs_scored, recall):
+def test_directions_prune_movies_of_equal_length(spark, task_sizes, work, recall):
     task_sizes(tile_side=400)
     random = np.random.default_rng(0)
     users, items = (brute_force.unit_rows(random.normal(size=(count, 3))) for count in (3000, 5000))
@@ -109,7 +109,7 @@ def test_directions_prune_movies_of_equal_length(spark, task_sizes, pairs_scored
     found = best_products(queries.selectExpr("*", "0D AS offset"), movies, 3, recall=recall).toPandas()
     third_best = np.partition(users @ items.T, -3)[:, -3]
     assert len(found) == 9000 and (found.score >= third_best[found.query_id] - 1e-9).mean() >= 2 * recall - 1
-    assert pairs_scored() < 0.4 * len(users) * len(items)
+    assert work()["pairs_met"] < 0.4 * len(users) * len(items)
 
 
 def test_an_iteration_shuffles_vectors_but_no_cells(matrix, monkeypatch):
