@@ -15,7 +15,8 @@ from matinee.plans import comparison, from_files, training
 from matinee.plans.cross_validation import cross_validate, summarize_folds
 from matinee.plans.evaluation import Holdout, Metrics, evaluate
 from matinee.plans.ingest import ingest, validate_delivery
-from matinee.plans.maintenance import StoredCatalogue, StoredCells, StoredItemSimilarity
+from matinee.plans.maintenance import StoredCatalogue, StoredCells
+from matinee.plans.similarity_upkeep import StoredItemSimilarity
 from matinee.runtime import create_session
 from matinee.sources import feeds, files, synthetic
 from matinee.sources.tables import read_stop_words, read_table, stream_table

@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.matrix import RatingMatrix, rating_cells
 from matinee.operators.ratings import valid_ratings
-from matinee.operators.similarity import similar_pairs, similar_to
-from matinee.operators.skew import lookup
 from matinee.plans.ingest import one_line_per_movie, quarantine_table
-from matinee.runtime import counted, in_parallel, materialize
-from matinee.sources import feeds, files
+from matinee.runtime import in_parallel
+from matinee.sources import feeds
 from matinee.sources.tables import SCHEMAS
-from matinee.sources.versions import Table, VersionedFolder, oldest
+from matinee.sources.versions import Table, oldest
 
 CELL_KEY = ("user_id", "item_id")
-PAIR_KEY = ("item_a", "item_b")
 CELL_SCHEMA = "user_id long, item_id long, rating_sum double, n_ratings long, last_rated_at long"
 CELL_RULES = {"rating_sum": F.sum, "n_ratings": F.sum, "last_rated_at": F.max}
 # Catalogue columns that deliveries do not carry.
@@ -61,58 +55,6 @@ class StoredCatalogue:
         in_parallel(lines.sparkSession, jobs)
 
 
-class StoredItemSimilarity:
-    """The similarities of movies with ``min_common`` common raters, published at ``path`` with their cells."""
-
-    def __init__(self, spark: SparkSession, path: str, min_common: int = 5):
-        self.spark, self.location, self.min_common = spark, VersionedFolder(spark, path), min_common
-
-    def merge(self, ratings: DataFrame, batch: str) -> None:
-        """Add ``ratings``, the first batch being the history to start from."""
-        if not self.location.has_batch(batch):
-            build = self._refresh if self.location.versions() else self._fit
-            with self.location.publish(batch) as folder:
-                build(valid_ratings(ratings), folder).write.parquet(f"{folder}/pairs")
-
-    def read(self) -> DataFrame:
-        """The current pairs; ``is_new`` marks those that the last batch added."""
-        return self.spark.read.parquet(f"{self.location.latest()}/pairs")
-
-    def _fit(self, ratings: DataFrame, folder: str) -> DataFrame:
-        matrix = RatingMatrix.from_cells(self._write_cells(rating_cells(ratings), folder))
-        return _as_new_pairs(similar_pairs(matrix, "item", self.min_common))
-
-    def _refresh(self, added: DataFrame, folder: str) -> DataFrame:
-        """Compare the newly rated movies with the other movies of the batch's users, and with no others.
-
-        Every other pair keeps its common raters and its dot product, and is only scaled to the new norms.
-        """
-        current = self.location.latest()
-        min_common = files.read_json(self.spark, f"{current}/settings.json")["min_common"]
-        if min_common != self.min_common:
-            raise ValueError(f"The stored similarities have min_common {min_common}, not {self.min_common}")
-        before, (batch, n_batch) = self.spark.read.parquet(f"{current}/cells"), counted(rating_cells(added))
-        sums = [F.sum(name).alias(name) for name in ("n_ratings", "rating_sum", "n_liked")]
-        mean = (F.sum("rating_sum") / F.sum("n_ratings")).alias("rating")
-        cells = self._write_cells(_folded_in(before, batch, n_batch, CELL_KEY, mean, *sums), folder)
-
-        reached = RatingMatrix.from_cells(materialize(_sharing("item_id", cells, _sharing("user_id", cells, batch))))
-        touched = batch.select(F.col("item_id").alias("id")).distinct()
-        jobs = [
-            lambda: _rescaled(self.read(), _sharing("item_id", before, batch), reached),
-            lambda: counted(_as_new_pairs(similar_to(reached, "item", touched, min_common))),
-        ]
-        stored, fresh = in_parallel(self.spark, jobs)
-        values = [F.max_by(name, "is_new").alias(name) for name in ("n_common", "similarity")]
-        stored = stored.withColumn("is_new", F.lit(False))
-        return _folded_in(stored, *fresh, PAIR_KEY, *values, F.every("is_new").alias("is_new"))
-
-    def _write_cells(self, cells: DataFrame, folder: str) -> DataFrame:
-        cells.write.parquet(f"{folder}/cells")
-        files.write_json(self.spark, f"{folder}/settings.json", {"min_common": self.min_common})
-        return self.spark.read.schema(cells.schema).parquet(f"{folder}/cells")
-
-
 def catalogue_changes(parsed: DataFrame) -> DataFrame:
     """The title, genres and year of each movie in parsed catalogue lines. Its last accepted line wins."""
     delivered = feeds.accepted(parsed).select(
@@ -123,33 +65,3 @@ def catalogue_changes(parsed: DataFrame) -> DataFrame:
         "line_order",
     )
     return one_line_per_movie(delivered, latest=True)
-
-
-def _folded_in(stored: DataFrame, changes: DataFrame, n_changes: int, key: Sequence[str], *rules: Column) -> DataFrame:
-    """``stored`` and ``changes`` with one row per ``key``. Only the changed keys are grouped and given to ``rules``."""
-    untouched, touched = (
-        lookup(stored, changes.select(*key), key, how, busiest=1, table_rows=n_changes) for how in ("anti", "semi")
-    )
-    return untouched.unionByName(touched.unionByName(changes).groupBy(*key).agg(*rules))
-
-
-def _sharing(key: str, cells: DataFrame, others: DataFrame) -> DataFrame:
-    """The ``cells`` whose user or movie, as named by ``key``, occurs among ``others``."""
-    ids, n_ids = counted(others.select(key).distinct())
-    return lookup(cells, ids, key, "semi", table_rows=n_ids)
-
-
-def _rescaled(pairs: DataFrame, before: DataFrame, after: RatingMatrix) -> DataFrame:
-    """``pairs`` with the same dot products, under the norms that the movies of the cells ``before`` have ``after``."""
-    norms = before.groupBy("item_id").agg(F.expr("sqrt(sum(rating * rating)) AS old_norm")).join(after.items, "item_id")
-    ratios, n_ratios = counted(norms.selectExpr("item_id", "old_norm / norm AS ratio"))
-    scaled = pairs
-    for end in PAIR_KEY:
-        scaled = lookup(scaled, ratios.toDF(end, "ratio"), end, "left", keys_from=pairs, table_rows=n_ratios)
-        scaled = scaled.withColumn("similarity", F.expr("similarity * coalesce(ratio, 1)")).select(*pairs.columns)
-    return scaled.withColumn("similarity", F.least("similarity", F.lit(1.0)))
-
-
-def _as_new_pairs(pairs: DataFrame) -> DataFrame:
-    ends = F.least("id", "neighbor_id").alias("item_a"), F.greatest("id", "neighbor_id").alias("item_b")
-    return pairs.select(*ends, "n_common", "similarity", F.lit(True).alias("is_new"))

@@ -94,13 +94,13 @@ class Table(VersionedFolder):
         self.schema, self.key, self.rules = StructType.fromDDL(schema), list(key), rules or {}
 
     def read(self) -> DataFrame:
-        versions = _in_force(self.versions())
+        versions = in_force(self.versions())
         return self._merged(versions).select(*self.schema.names) if self.key and versions[1:] else self._scan(*versions)
 
     def after(self, batch: str) -> DataFrame:
         """The table as ``batch`` left it, with a ``status`` of 'inserted', 'updated' or 'kept' for each row."""
         versions = self.versions()
-        versions = _in_force(versions[: [version.batch for version in versions].index(batch) + 1])
+        versions = in_force(versions[: [version.batch for version in versions].index(batch) + 1])
         last = len(versions) - 1
         status = F.when(F.max("version") < last, "kept").when(F.min("version") < last, "updated").otherwise("inserted")
         return self._merged(versions, status.alias("status"))
@@ -114,7 +114,7 @@ class Table(VersionedFolder):
         if self.has_batch(batch):
             return
         self._write(rows, batch, CHANGES)
-        if self.key and len(_in_force(self.versions())) > COMPACT_AFTER:
+        if self.key and len(in_force(self.versions())) > COMPACT_AFTER:
             self.replace(self.read())
 
     def _write(self, rows: DataFrame, batch: str, kind: str) -> None:
@@ -132,6 +132,6 @@ class Table(VersionedFolder):
         return reduce(DataFrame.unionByName, parts).groupBy(*self.key).agg(*values, *more)
 
 
-def _in_force(versions: list[Version]) -> list[Version]:
+def in_force(versions: list[Version]) -> list[Version]:
     """The last whole version and the changes since."""
     return versions[max((i for i, version in enumerate(versions) if version.kind == WHOLE), default=0) :]

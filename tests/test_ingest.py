@@ -2,14 +2,11 @@
 
 import pytest
 
-from matinee import RatingMatrix
-from matinee.operators.similarity import similar_pairs
-from matinee.plans import maintenance
 from matinee.plans.from_files import load_delivery
 from matinee.plans.ingest import ingest, read_ingested, validate_delivery
-from matinee.plans.maintenance import StoredCatalogue, StoredCells, StoredItemSimilarity
-from matinee.sources import feeds, files, versions
-from tests import deliveries, samples
+from matinee.plans.maintenance import StoredCatalogue, StoredCells
+from matinee.sources import feeds, versions
+from tests import deliveries
 from tests.comparing import assert_rows
 from tests.samples import frame, rating_frame
 
@@ -19,24 +16,6 @@ def delivery(tmp_path_factory):
     return deliveries.write_delivery(tmp_path_factory.mktemp("delivery"))
 
 
-@pytest.fixture
-def stopped(monkeypatch):
-    """Runs a job that is stopped when everything but its marker has been written."""
-    create_file = files.create_file
-
-    def stop_at_marker(spark, path, text=""):
-        if versions.MARKERS in path:
-            raise InterruptedError
-        create_file(spark, path, text)
-
-    def run(job, *arguments):
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(files, "create_file", stop_at_marker)
-            job(*arguments)
-
-    return run
-
-
 def test_each_line_is_loaded_or_quarantined_and_a_rerun_doubles_nothing(spark, delivery, tmp_path):
     for _ in range(2):
         ingest(spark, delivery, feeds.RATINGS, str(tmp_path))
@@ -106,41 +85,3 @@ def test_cells_count_each_batch_once_across_stops_and_compaction(spark, tmp_path
     assert_rows(cells.read(after="2024/01_a"), wanted)
     assert cells.table.versions()[-1].kind == versions.WHOLE
     assert_rows(cells.read(), [row[:-1] for row in wanted])
-
-
-def test_refreshed_similarities_equal_a_rebuild(spark, tmp_path, stopped):
-    history = spark.createDataFrame(samples.ratings())
-    later = rating_frame(spark, [(0, 2, 1.0), *((user, samples.UNRATED_MOVIE, 4.0) for user in samples.USERS[:9])])
-    stored = StoredItemSimilarity(spark, str(tmp_path))
-    stored.merge(history, "history")
-    before = stored.read().toArrow()
-    stopped(stored.merge, later, "later")
-    assert_rows(stored.read(), before)
-
-    for _ in range(2):
-        stored.merge(later, "later")
-    assert_rows(stored.read().drop("is_new"), similar_pairs(RatingMatrix.of(history.union(later)), "item"))
-    assert stored.read().where("NOT is_new").count() == before.num_rows < stored.read().count()
-
-
-@pytest.mark.parametrize("sizes", [{}, {"broadcast_rows": 0, "hot_key_rows": 20}])
-def test_a_small_batch_compares_only_the_movies_of_its_users(spark, tmp_path, monkeypatch, task_sizes, sizes):
-    # Twelve circles of five users rate three movies of their own, and everybody rates movie 0.
-    rows = [(user, 1 + user // 5 * 3 + n, 1.0 + (user + n) % 5) for user in range(60) for n in range(3)]
-    history = rating_frame(spark, [*rows[1:], *((user, 0, 3.0) for user in range(60))])
-    later = rating_frame(spark, [rows[0], (0, 0, 5.0)])
-    stored, compared, similar_to = StoredItemSimilarity(spark, str(tmp_path)), [], maintenance.similar_to
-    stored.merge(history, "history")
-    task_sizes(**sizes)
-    monkeypatch.setattr(maintenance, "similar_to", lambda *given: compared.append(given[0]) or similar_to(*given))
-    stored.merge(later, "later")
-    assert compared[0].count("item") == 4
-    assert_rows(stored.read().drop("is_new"), similar_pairs(RatingMatrix.of(history.union(later)), "item"))
-    assert_rows(stored.read().where("is_new").select("item_a", "item_b"), [(0, 1), (1, 2), (1, 3)])
-
-
-def test_a_batch_without_valid_ratings_changes_no_similarity(spark, tmp_path):
-    stored = StoredItemSimilarity(spark, str(tmp_path), min_common=1)
-    stored.merge(rating_frame(spark, [(1, 1, 3.0), (1, 2, 4.0)]), "history")
-    stored.merge(rating_frame(spark, [(1, 1, 99.0)]), "later")
-    assert_rows(stored.read(), [(1, 2, 1, 1.0, False)])
