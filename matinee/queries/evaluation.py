@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.models import NeighborModel
 from matinee.operators import metrics
+from matinee.operators.experiments import paired_precision_test
 from matinee.operators.fusion import rank_candidates
 from matinee.plans import comparison
 from matinee.plans.evaluation import LIST_SIZE, evaluate_candidates, predicted_ratings
@@ -67,6 +68,12 @@ def tune_hybrid_weights(spark: SparkSession, folder: str) -> DataFrame:
     return comparison.tune_hybrid_weights(read_table(spark, folder, "member_lists"), recent(spark, folder))
 
 
+def ab_test_models(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two models, whether one's top tens suit the same users better than chance would explain."""
+    lists, relevant = _lists(spark, folder, LIST_SIZE), metrics.relevant_items(recent(spark, folder))
+    return paired_precision_test(lists, relevant, LIST_SIZE)
+
+
 def _lists(spark: SparkSession, folder: str, depth: int) -> DataFrame:
     return rank_candidates(read_table(spark, folder, "member_lists"), depth)
 

@@ -98,3 +98,25 @@ TUNE_HYBRID_WEIGHTS = f"""
         LEFT JOIN (SELECT * FROM {ranking(LATER, _reweighted())} WHERE k = 10) USING (model_name))
     SELECT *, row_number() OVER (ORDER BY round(10 * precision_at_10 * n_users) DESC, cf_percent) = 1 AS is_best
     FROM measured"""
+
+AB_TEST_MODELS = f"""
+WITH lists AS (
+    SELECT * FROM (SELECT DISTINCT * FROM member_lists WHERE isfinite(score))
+    QUALIFY row_number() OVER (PARTITION BY model_name, user_id ORDER BY score DESC, item_id) <= 10),
+relevant AS (SELECT DISTINCT user_id, item_id, true AS hit FROM {LATER} WHERE rating >= 4),
+per_list AS (
+    SELECT model_name, user_id, count(hit) AS hits FROM lists LEFT JOIN relevant USING (user_id, item_id)
+    WHERE user_id IN (SELECT user_id FROM relevant) GROUP BY ALL),
+paired AS (
+    SELECT a.model_name AS model_a, b.model_name AS model_b, a.hits AS a, b.hits AS b
+    FROM per_list a JOIN per_list b USING (user_id)),
+models AS (SELECT DISTINCT model_name FROM lists),
+tested AS (
+    SELECT model_a, model_b, count(a) AS n_users, coalesce(avg(a) / 10, 0) AS precision_a,
+           coalesce(avg(b) / 10, 0) AS precision_b, count(*) FILTER (a > b) AS wins_a,
+           count(*) FILTER (b > a) AS wins_b, stddev_samp(a - b) / 10 / sqrt(count(a)) AS std_error
+    FROM models x(model_a) JOIN models y(model_b) ON model_a < model_b LEFT JOIN paired USING (model_a, model_b)
+    GROUP BY ALL)
+SELECT *, CASE WHEN precision_a - precision_b > 1.96 * std_error THEN model_a
+               WHEN precision_b - precision_a > 1.96 * std_error THEN model_b END AS winner
+FROM tested"""
