@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ from matinee.llm.words import is_space, sums_per_text
 from matinee.runtime import materialize
 
 UNDETERMINED = "und"
-# A run of letters with no natural boundary gets one after so many bytes. All of it is still scored.
-LONGEST_FRAGMENT = 128
+# Fragments of up to so many bytes are read in step, and longer ones each by itself. Both give the same sums.
+LONG_FRAGMENT = 256
 # Prefixes times languages in the tables of one forward pass.
 LATTICE_CELLS = 1 << 21
 
@@ -51,17 +52,25 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, vocabulary: Vocabulary, iterations: int = 3, smoothing: float = 0.01
+        cls,
+        docs: DataFrame,
+        vocabulary: Vocabulary,
+        iterations: int = 3,
+        smoothing: float = 0.01,
+        max_languages: int = 256,
     ) -> LanguageModel:
         """Learn from the ``text`` of all documents that have a ``lang``.
 
         Texts are read once, into a table of word counts, over which the ``iterations`` then run. Only one number per
         language and piece is collected. The share ``smoothing`` of each language's probability is spread evenly.
+        The model is broadcast, so a table with more than ``max_languages`` values of ``lang`` is refused.
         """
         require_positive(iterations=iterations)
         context, n_pieces = docs.sparkSession.sparkContext, len(vocabulary.surfaces)
         labelled = docs.where(F.col("lang").isNotNull()).select("lang", text_of().alias("text"))
-        sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
+        sizes = dict(sorted(labelled.groupBy("lang").count().limit(max_languages + 1).collect()))
+        if len(sizes) > max_languages:
+            raise ValueError(f"The column lang has more than {max_languages} different values")
         languages, shared = list(sizes), context.broadcast(vocabulary)
         counts = materialize(_fragment_counts(labelled, languages, shared))
         log_pieces = np.full((n_pieces, len(languages)), -np.log(n_pieces))
@@ -86,8 +95,9 @@ class LanguageModel:
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per language."""
         fragments, counts = _fragments(texts, self.vocabulary)
-        parts = slices(fragments.dictionary, LATTICE_CELLS // len(self.languages))
-        totals = np.vstack([_Lattice(part, self.vocabulary).totals(self.log_pieces) for part in parts])
+        totals = np.empty((len(fragments.dictionary), len(self.languages)))
+        for places, lattice in _lattices(fragments.dictionary, self.vocabulary, len(self.languages)):
+            totals[places] = lattice.totals(self.log_pieces)
         return np.column_stack([sums_per_text(column[fragments.indices.to_numpy()], counts) for column in totals.T])
 
     def _best(self, texts: pa.Array) -> pa.StructArray:
@@ -132,15 +142,62 @@ class _Lattice:
         return forward
 
 
+class _LongLattice:
+    """Like ``_Lattice`` for one fragment of any length. A prefix is known by the ``longest`` piece that it ends in."""
+
+    def __init__(self, fragment: bytes, vocabulary: Vocabulary):
+        automaton, self.endings = vocabulary.automaton, {}
+        self.longest = automaton.longest[np.fromiter(accumulate(fragment, automaton.moves.item, initial=0), int)[1:]]
+        for piece in np.unique(self.longest):
+            pieces = [piece]
+            while automaton.shorter[pieces[-1]] != NO_PIECE:
+                pieces.append(automaton.shorter[pieces[-1]])
+            self.endings[piece] = np.array(pieces), vocabulary.lengths[pieces]
+
+    def totals(self, log_pieces: np.ndarray) -> np.ndarray:
+        kept = max(lengths[0] for _, lengths in self.endings.values())
+        return self._forward(log_pieces, kept)[len(self.longest) % kept]
+
+    def expected_uses(self, log_pieces: np.ndarray, count: int) -> np.ndarray:
+        forward = self._forward(log_pieces, len(self.longest) + 1)
+        backward, uses = np.full_like(forward, -np.inf), np.zeros(len(log_pieces))
+        backward[-1] = np.log(count) - forward[-1]
+        for after in range(len(self.longest), 0, -1):
+            pieces, lengths = self.endings[self.longest[after - 1]]
+            before, onward = after - lengths, log_pieces[pieces] + backward[after]
+            backward[before] = np.logaddexp(backward[before], onward)
+            uses[pieces] += np.exp(forward[before] + onward)
+        return uses
+
+    def _forward(self, log_pieces: np.ndarray, kept: int) -> np.ndarray:
+        """The log likelihoods of the last ``kept`` prefixes, each at its length modulo that number."""
+        steps = {piece: (log_pieces[pieces], lengths) for piece, (pieces, lengths) in self.endings.items()}
+        forward = np.zeros((kept, *log_pieces.shape[1:]))
+        for after, piece in enumerate(self.longest, start=1):
+            logs, lengths = steps[piece]
+            forward[after % kept] = np.logaddexp.reduce(forward.take(after % kept - lengths, axis=0) + logs)
+        return forward
+
+
+def _lattices(
+    fragments: pa.Array, vocabulary: Vocabulary, n_languages: int
+) -> Iterator[tuple[np.ndarray | int, _Lattice | _LongLattice]]:
+    """Lattices of bounded size that together cover the ``fragments``, each with the places of its own."""
+    is_long = pc.binary_length(fragments).to_numpy() > LONG_FRAGMENT
+    for place in np.flatnonzero(is_long):
+        yield place, _LongLattice(fragments[place].as_py(), vocabulary)
+    places = np.flatnonzero(~is_long)
+    for part in slices(fragments.take(places), LATTICE_CELLS // n_languages):
+        yield places[: len(part)], _Lattice(part, vocabulary)
+        places = places[len(part) :]
+
+
 def _fragments(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The fragments of lower-cased texts, with a space in front and for all white space, and their number per text."""
     data, offsets = bytes_of(pc.utf8_lower(texts))
     data = np.insert(np.where(is_space(data), ord(" "), data), offsets[:-1], ord(" "))
     offsets = offsets + np.arange(len(offsets))
     cuts = vocabulary.automaton.boundaries(data, offsets)
-    long = np.flatnonzero(np.diff(cuts) > LONGEST_FRAGMENT)
-    forced = [cut for at in long for cut in range(cuts[at] + LONGEST_FRAGMENT, cuts[at + 1], LONGEST_FRAGMENT)]
-    cuts = np.insert(cuts, np.searchsorted(cuts, forced), forced)
     return cut_at(data, cuts).dictionary_encode(), np.diff(np.searchsorted(cuts, offsets))
 
 
@@ -166,8 +223,9 @@ def _expected_uses(counts: DataFrame, vocabulary: Broadcast, log_pieces: Broadca
         for batch in batches:
             for language in batch["language"].unique().to_pylist():
                 own = batch.filter(pc.equal(batch["language"], language))
-                lattice = _Lattice(own["fragment"], vocabulary.value)
-                uses[:, language] += lattice.expected_uses(log_pieces.value[:, language], own["count"].to_numpy())
+                logs, times = log_pieces.value[:, language], own["count"].to_numpy()
+                for places, lattice in _lattices(own["fragment"], vocabulary.value, 1):
+                    uses[:, language] += lattice.expected_uses(logs, times[places])
         cells = np.flatnonzero(uses)
         yield pa.record_batch([cells, uses.flat[cells]], ["cell", "uses"])
 

@@ -20,6 +20,15 @@ def segmentations(text: bytes, ids: dict[bytes, int]) -> list[list[int]]:
     return [[ids[head], *rest] for head in heads for rest in segmentations(text[len(head) :], ids)] if text else [[]]
 
 
+def prefix_likelihoods(text: bytes, ids: dict[bytes, int], log_pieces: np.ndarray) -> list[np.ndarray]:
+    """The plain forward algorithm. No piece is longer than 48 bytes."""
+    forward = [np.zeros(log_pieces.shape[1:])]
+    for end in range(1, len(text) + 1):
+        starts = [start for start in range(max(end - 48, 0), end) if text[start:end] in ids]
+        forward.append(np.logaddexp.reduce([forward[start] + log_pieces[ids[text[start:end]]] for start in starts]))
+    return forward
+
+
 @pytest.fixture(scope="module")
 def model(spark, vocabulary):
     rows = [(n, " ".join(corpus.prose(n, 40, SYLLABLES[lang])), lang, None, 0) for lang in SYLLABLES for n in range(5)]
@@ -44,6 +53,39 @@ def test_one_iteration_gives_the_expected_uses_of_each_piece(spark, vocabulary):
     assert np.exp(fitted.log_pieces[list(uses), 0]) == pytest.approx(shares)
 
 
+@pytest.mark.parametrize("run", ["kalomine" * 250, "настоятельно" * 90, "=" * 2000], ids=["latin", "cyrillic", "rule"])
+def test_an_unbroken_run_loses_no_segmentation(model, vocabulary, run):
+    texts = [run, f"ka {run} lo {run[:300]}"]
+    expected = [prefix_likelihoods(f" {text}".encode(), vocabulary.ids, model.log_pieces)[-1] for text in texts]
+    np.testing.assert_allclose(model.log_likelihoods(pa.array(texts)), expected, 1e-12)
+
+
+def test_an_unbroken_run_is_learned_from_all_its_segmentations(spark, vocabulary):
+    text, n_pieces = f" {'настоятельно' * 90}".encode(), len(vocabulary.surfaces)
+    uniform = np.full(n_pieces, -np.log(n_pieces))
+    before = prefix_likelihoods(text, vocabulary.ids, uniform)
+    after = prefix_likelihoods(text[::-1], {piece[::-1]: n for piece, n in vocabulary.ids.items()}, uniform)[::-1]
+    uses = np.zeros(len(uniform))
+    for start, end in ((start, end) for end in range(len(text) + 1) for start in range(max(end - 48, 0), end)):
+        if text[start:end] in vocabulary.ids:
+            uses[vocabulary.ids[text[start:end]]] += np.exp(before[start] + after[end] - before[-1])
+    fitted = LanguageModel.fit(corpus.documents(spark, [text[1:].decode()]), vocabulary, iterations=1, smoothing=1e-12)
+    np.testing.assert_allclose(np.exp(fitted.log_pieces[:, 0]), uses / uses.sum(), 1e-6, 1e-12)
+
+
+def test_too_many_languages_for_a_broadcast_are_refused(spark, vocabulary):
+    with pytest.raises(ValueError, match="more than 2"):
+        LanguageModel.fit(corpus.table(spark, [(0, "x", lang, None, 1) for lang in "abc"]), vocabulary, max_languages=2)
+
+
+def test_predictions_are_the_posteriors_of_the_plain_forward_algorithm(spark, model, vocabulary):
+    texts = ["u", "ka ach", "s n", "𐌰 mi ne"]
+    for text, row in zip(texts, model.identify(corpus.documents(spark, texts)).collect(), strict=True):
+        joint = model.log_priors + prefix_likelihoods(f" {text}".encode(), vocabulary.ids, model.log_pieces)[-1]
+        assert row.lang_pred == model.languages[joint.argmax()]
+        assert row.score == pytest.approx(np.exp(joint.max() - np.logaddexp.reduce(joint)))
+
+
 def test_odd_rows(spark, model):
     texts = [*corpus.ODD_TEXTS, "KALOMI NESU", "ungtzö achsch", "𐌲𐌰 𐌳𐌱", "kalo " * 50 + "ungtzö " * 100_000]
     rows = model.identify(corpus.with_clashes(corpus.documents(spark, texts))).collect()
