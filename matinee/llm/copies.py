@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,17 @@ from pyspark.sql import functions as F
 from matinee.functions.names import unused_name
 from matinee.llm.batches import text_of
 from matinee.operators.skew import lookup
-from matinee.runtime import TaskSizes, counted, measured
+from matinee.runtime import materialize, measured
+
+# A Bloom filter has at most so many rows of 64 bits, in one of which a key sets so many. With ten million keys, it lets
+# about one other text in eighteen through.
+FILTER_ROWS, FILTER_BITS = 1 << 20, 3
 
 
 def text_key() -> Column:
     """Sixteen bytes that identify a text."""
-    return F.substring(F.unhex(F.sha2(text_of(), 256)), 1, 16)
+    # It is never null. Saying so keeps Spark from computing it a second time, for a null check before a join.
+    return F.coalesce(F.substring(F.unhex(F.sha2(text_of(), 256)), 1, 16), F.lit(b""))
 
 
 @dataclass(frozen=True)
@@ -46,28 +52,37 @@ class DistinctTexts:
         return cls(docs, table, totals["most_copies"] or 0)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """``wanted``, which has one row per ``text_id``, with the ``text`` read again from the documents."""
-        wanted, n_wanted = counted(wanted.join(self.table.select("text_id", "text_key"), "text_id"))
+        """``wanted``, which has one row per ``text_id``, with the ``text`` read again from the documents.
+
+        A Bloom filter of fixed size keeps the other texts out of the shuffle, as far as it can tell them apart.
+        """
+        wanted = materialize(wanted.join(self.table.select("text_id", "text_key"), "text_id"))
+        hashed = F.xxhash64("text_key")
+        marks = (F.call_function("shiftleft", F.lit(1).cast("long"), _digit(hashed, n)) for n in range(FILTER_BITS))
+        row, bits = F.pmod(hashed, F.lit(FILTER_ROWS)), reduce(lambda a, b: a.bitwiseOR(b), marks)
+        bloom = F.broadcast(wanted.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits")))
         texts = self.docs.select(text_key().alias("text_key"), text_of().alias("text"))
-        if n_wanted <= TaskSizes.of(texts.sparkSession).broadcast_rows:
-            texts = texts.join(F.broadcast(wanted.select("text_key")), "text_key", "left_semi")
+        texts = texts.join(bloom, (row == F.col("row")) & (F.col("bits").bitwiseAND(bits) == bits), "left_semi")
         return texts.dropDuplicates(["text_key"]).join(wanted, "text_key").drop("text_key")
 
-    def annotate(self, found: DataFrame, size: Column, fields: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    def annotate(self, found: DataFrame, fields: Callable[[Column], dict[str, Column]]) -> DataFrame:
         """The documents with the columns that ``fields`` derives from what was ``found`` out about their text.
 
         ``found`` has at most one row per text, with its ``text_key``. ``fields`` gets that row as a struct, or null.
-        ``size`` says for how many narrow rows one of them counts in the limit on broadcasts.
+        It grows with the corpus, so it is not broadcast. Texts with many copies are salted.
         """
-        found, totals = measured(found, size=F.sum(size))
-        key, row = unused_name("text_key", self.docs), unused_name("found", self.docs)
+        found, key, row = materialize(found), unused_name("text_key", self.docs), unused_name("found", self.docs)
         joined = lookup(
             self.docs.withColumn(key, text_key()),
             found.select(F.col("text_key").alias(key), F.struct(*found.drop("text_key").columns).alias(row)),
             key,
             "left",
             busiest=self.most_copies,
-            table_rows=totals["size"] or 0,
             counts=self.table.select(F.col("text_key").alias(key), "count"),
         )
         return joined.withColumns(fields(F.col(row))).drop(key, row)
+
+
+def _digit(number: Column, place: int) -> Column:
+    """Six bits of a 64-bit number, counting such digits from its top."""
+    return F.shiftrightunsigned(number, 58 - 6 * place).bitwiseAND(63).cast("int")

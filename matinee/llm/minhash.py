@@ -6,11 +6,16 @@ minhashes, and every pair of them is the key of one table (Andoni and Indyk, 200
 Buckets are never expanded into pairs. Each names one member as its *pivot*, and a pivot's *circle* is the union of its
 buckets. First every text is compared with one pivot, which settles nearly all groups of copies in linear time. Circles
 that still span several components are then compared exactly, in tiles of bounded size that return spanning forests.
+
+Pages made from one template fill many crowded circles, which overlap. These are merged into one *family*, so that such
+a pair of texts is compared once and not in every circle. Hashes only choose what to compare: every link is confirmed on
+the words of the shingles.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import TypeVar
@@ -29,13 +34,15 @@ from matinee.functions.names import unused_name
 from matinee.llm.batches import bytes_of, computed, struct_of, text_of
 from matinee.llm.copies import DistinctTexts
 from matinee.llm.groups import connected_components, with_groups
-from matinee.llm.words import GOLDEN, Words, distinct_per_text, scrambled
+from matinee.llm.words import GOLDEN, Words, scrambled, sums_per_text
 from matinee.operators.skew import lookup
-from matinee.runtime import TaskSizes, counted, materialize, written
+from matinee.runtime import TaskSizes, counted, materialize, work_meter, written
 
 HALF_WIDTH = 4
 # A block of a tile holds about so many texts at most, however short they are.
 BLOCK_TEXTS = 1024
+# A circle with more components than this is crowded.
+CROWD = 32
 # Shingles whose holders are multiplied at a time.
 PRODUCT_WIDTH = 1024
 
@@ -81,7 +88,7 @@ class NearDuplicates:
             kept = component.eqNullSafe(F.col("doc_id"))
             return {"n_shingles": text.n_shingles, "component_id": component, "kept": kept}
 
-        return texts.annotate(found, F.lit(1), labelled)
+        return texts.annotate(found, labelled)
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """``docs`` with exactly one row of each component: the one with the smallest id, or any of several such."""
@@ -92,15 +99,16 @@ class NearDuplicates:
             .selectExpr("text_key", "coalesce(component, text_id) AS group", "coalesce(component_id, first_id) AS id")
         )
         name = unused_name("copy_of", docs)
-        marked = texts.annotate(copied, F.lit(1), lambda group: {name: group})
+        marked = texts.annotate(copied, lambda group: {name: group})
         first = F.col(name).isNotNull() & F.col(name).id.eqNullSafe(F.col("doc_id"))
         return marked.where(F.col(name).isNull()).union(marked.where(first).dropDuplicates([name])).drop(name)
 
     def shingles(self, texts: pa.Array) -> pa.ListArray:
-        """The distinct 64-bit hashes of each text's shingles."""
-        words = Words.split(*bytes_of(pc.ascii_lower(texts)))
-        hashes, counts = distinct_per_text(*words.grams(self.shingle_words))
-        return list_column(counts, hashes.view(np.int64))
+        """A 64-bit hash for each of a text's distinct shingles."""
+        words = _words(texts)
+        hashes, counts = words.grams(self.shingle_words)
+        new = _are_new(pd.factorize(words.numbered_grams(self.shingle_words)[0])[0], owners(counts))
+        return list_column(sums_per_text(new, counts), hashes[new].view(np.int64))
 
     def sketches(self, texts: pa.Array) -> pa.StructArray:
         """Each text's ``n_shingles`` and half keys. A half key includes its number, so equal ones belong together."""
@@ -116,6 +124,20 @@ class NearDuplicates:
         keys = list_column((counts > 0) * self.n_halves, halves.T.ravel().view(np.int64))
         return struct_of(n_shingles=counts, halves=keys)
 
+    def _sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's distinct shingles as small numbers that are equal only for equal words, and how many it has."""
+        numbers, counts = _words(texts).numbered_grams(self.shingle_words)
+        codes = pd.factorize(numbers)[0]
+        new = _are_new(codes, owners(counts))
+        return codes[new], sums_per_text(new, counts)
+
+    def _are_linked(self, pairs: pa.Array) -> pa.Array:
+        """For each of some strings that hold two texts on a line each, whether those reach the threshold."""
+        codes, sizes = self._sets(pc.split_pattern(pairs, "\n").flatten())
+        totals = sizes.reshape(-1, 2).sum(axis=1)
+        unions = sums_per_text(_are_new(codes, owners(totals)), totals)
+        return pa.array(self._reaches(totals - unions, unions))
+
     def _reaches(self, shared: Numbers, union: Numbers) -> Numbers:
         """Whether ``shared / union`` is at least the threshold, in exact arithmetic."""
         threshold = Fraction(self.threshold).limit_denominator(10**6)
@@ -125,52 +147,47 @@ class NearDuplicates:
         """The different texts, and for each linked ``text_id`` its ``component`` and that one's ``component_id``."""
         texts = DistinctTexts.of(docs, computed(self.sketches, "n_shingles long, halves array<long>", text_of()))
         circles, n_members = counted(_circles(texts.table))
-        sets = texts.fetch(circles.select("text_id").distinct())
-        sets = materialize(sets.select("text_id", computed(self.shingles, "array<long>", F.col("text")).alias("set")))
-        components = connected_components(self._links_to_pivots(circles, sets, n_members))
-        members = circles.join(components.withColumnRenamed("node", "text_id"), "text_id", "left")
+        fetched = texts.fetch(circles.select("text_id").distinct())
+        lines = materialize(fetched.select("text_id", F.replace("text", F.lit("\n"), F.lit(" ")).alias("text")))
+        components = connected_components(self._links_to_pivots(circles, lines, n_members))
+        members = circles.drop("buckets").join(components.withColumnRenamed("node", "text_id"), "text_id", "left")
         members, n_open = counted(_unsettled(members.withColumn("component", F.coalesce("component", "text_id"))))
         if n_open:
-            members, n_open = counted(_unsettled(members.join(self._linkable(members, sets), "text_id")))
+            members, n_open = counted(_unsettled(members.join(self._linkable(members, lines), "text_id")))
         if n_open:
-            components = connected_components(components.union(self._links_in_tiles(members, sets)))
+            components = connected_components(components.union(self._links_in_tiles(_in_families(members), lines)))
         linked = components.toDF("text_id", "component").join(texts.table.select("text_id", "first_id"), "text_id")
         named = with_groups(linked, "component", component_id=F.min("first_id"))
         return texts, named.select("text_id", "component", "component_id")
 
-    def _links_to_pivots(self, circles: DataFrame, sets: DataFrame, n_members: int) -> DataFrame:
+    def _links_to_pivots(self, circles: DataFrame, lines: DataFrame, n_members: int) -> DataFrame:
         """The confirmed links between each text and the pivot with which it shares the most buckets."""
         closest = F.max_by("pivot", F.struct("buckets", -F.col("pivot"))).alias("pivot")
         pairs = circles.where("pivot != text_id").groupBy("text_id").agg(closest)
-        both = lookup(pairs.join(sets, "text_id"), sets.toDF("pivot", "other"), "pivot", "inner", n_members, pairs)
-        sizes = both.select(
-            "text_id",
-            "pivot",
-            F.size(F.array_intersect("set", "other")).cast("long").alias("shared"),
-            (F.size("set") + F.size("other")).alias("total"),
-        )
-        shared = F.col("shared")
-        return sizes.where(self._reaches(shared, F.col("total") - shared)).select("text_id", "pivot")
+        both = lookup(pairs.join(lines, "text_id"), lines.toDF("pivot", "other"), "pivot", "inner", n_members, pairs)
+        linked = computed(self._are_linked, "boolean", F.concat_ws("\n", "text", "other"))
+        return both.withColumn("linked", linked).where("linked").select("text_id", "pivot")
 
-    def _linkable(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+    def _linkable(self, members: DataFrame, lines: DataFrame) -> DataFrame:
         """The ``text_id`` and ``size`` of the members that have enough shingles in common with other components.
 
         No other member can gain a link. This removes, in linear time, the many texts that only share a passage.
         """
-        texts = members.select("text_id", "component").distinct().join(sets, "text_id")
-        sized = texts.withColumn("size", F.size("set").cast("long"))
+        texts = members.select("text_id", "component").distinct().join(lines, "text_id")
+        sets = materialize(texts.withColumn("set", computed(self.shingles, "array<long>", F.col("text"))).drop("text"))
+        sized = sets.withColumn("size", F.size("set").cast("long"))
         held = sized.select("text_id", "component", "size", F.explode("set").alias("key"))
         spread = with_groups(held, "key", min_count=2, mixed=F.min("component") < F.max("component"))
         shared = spread.where("mixed").groupBy("text_id", "size").count()
         return shared.where(self._reaches(F.col("count"), F.col("size"))).drop("count")
 
-    def _links_in_tiles(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+    def _links_in_tiles(self, members: DataFrame, lines: DataFrame) -> DataFrame:
         """Enough confirmed links to connect all that is connected within each circle.
 
         A circle's largest component is its core, and the other members are strays. Both are dealt into blocks, and
         each block of strays meets every block. Two blocks of the core have nothing to learn from each other.
         """
-        capacity = max(1, TaskSizes.of(members.sparkSession).tile_entries // 8)
+        capacity, meter = max(1, TaskSizes.of(lines.sparkSession).tile_entries // 8), work_meter(lines.sparkSession)
         load = F.sum(F.least(F.col("size") / capacity + 1 / BLOCK_TEXTS, F.lit(1))).alias("load")
         layouts = (
             members.groupBy("pivot", "component")
@@ -186,7 +203,7 @@ class NearDuplicates:
         block = F.when(in_core, strays + bucket_of(cores, "text_id")).otherwise(bucket_of(strays, "text_id"))
         dealt = (
             lookup(members, materialize(layouts), "pivot")
-            .join(sets, "text_id")
+            .join(lines, "text_id")
             .withColumn("block", block)
             .withColumn("partner", each_of(F.when(in_core, strays).otherwise(strays + cores)))
             .selectExpr(
@@ -195,13 +212,14 @@ class NearDuplicates:
                 "greatest(block, partner) AS high",
                 "block <= partner AS asks",
                 "component",
-                "set",
+                "text",
             )
         )
 
         def links(tile: pa.Table) -> pa.Table:
-            sizes, asks = lengths_of(tile["set"]).astype(np.int64), tile["asks"].to_numpy()
-            shared = _overlaps(flat(tile["set"]), sizes, asks)
+            meter.add(Counter(tile_bytes=tile.nbytes))
+            (codes, sizes), asks = self._sets(tile["text"].combine_chunks()), tile["asks"].to_numpy()
+            shared = _overlaps(codes, sizes, asks)
             linked = self._reaches(shared, sizes[asks, None] + sizes - shared)
             return _spanning_forest(linked, asks, tile["component"].to_numpy())
 
@@ -229,9 +247,37 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return mixed.where("mixed").select(*members.columns)
 
 
-def _overlaps(shingles: np.ndarray, sizes: np.ndarray, asks: np.ndarray) -> np.ndarray:
+def _in_families(members: DataFrame) -> DataFrame:
+    """The same circles, but with overlapping crowded ones merged, and without those that lie inside such a family.
+
+    A family's ``pivot`` is negative, unlike that of any circle.
+    """
+    crowded = with_groups(members, "pivot", components=F.count_distinct("component")).where(f"components > {CROWD}")
+    links, n_links = counted(crowded.selectExpr("-1 - pivot AS family", "text_id"))
+    if not n_links:
+        return members
+    placed = materialize(members.join(connected_components(links).toDF("text_id", "family"), "text_id", "left"))
+    inside = F.every(F.col("family").isNotNull()) & (F.min("family") == F.max("family"))
+    others = with_groups(placed, "pivot", inside=inside).where("NOT inside").select(*members.columns)
+    families = placed.dropna(subset="family").withColumn("pivot", F.col("family")).select(*members.columns)
+    return materialize(others.union(families.distinct()))
+
+
+def _words(texts: pa.Array) -> Words:
+    return Words.split(*bytes_of(pc.ascii_lower(texts)))
+
+
+def _are_new(codes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Which of some small numbers occur for the first time in their group. Groups lie one after the other."""
+    order = np.sort(codes << 32 | np.arange(len(codes)))
+    places, new = order & (2**32 - 1), np.ones(len(codes), bool)
+    new[places[1:]] = (np.diff(order >> 32) != 0) | (np.diff(groups[places]) != 0)
+    return new
+
+
+def _overlaps(codes: np.ndarray, sizes: np.ndarray, asks: np.ndarray) -> np.ndarray:
     """How many shingles each set that ``asks`` shares with every other set."""
-    codes, holders = pd.factorize(shingles)[0], owners(sizes)
+    holders = owners(sizes)
     useful = (np.bincount(codes) > 1) & (np.bincount(codes, asks[holders]) > 0)
     columns, holders = (np.cumsum(useful) - 1)[codes[useful[codes]]], holders[useful[codes]]
     shared = np.zeros((asks.sum(), len(sizes)), np.int64)

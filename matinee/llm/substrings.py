@@ -7,7 +7,8 @@ depends on nothing outside the window, so equal windows pick the same anchor, an
 word to the left and to the right. Windows that differ from the lead's can still equal each other; these are grouped by
 their extensions. So no repeat is lost, and yet the occurrences of an anchor are never paired with each other.
 
-Matches that are a window long are then merged into maximal repeats.
+Matches that are a window long are then merged into maximal repeats. Hashes only choose what to compare: anchors and
+extensions are equal only if their words are.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ class RepeatedPassages:
                 "repeats": spans,
             }
 
-        return texts.annotate(found, F.size("repeats"), cut)
+        return texts.annotate(found, cut)
 
     def anchors(self, texts: pa.Array) -> pa.StructArray:
         """Each text's anchors and their positions, and how far the windows that pick them reach to either side."""
@@ -95,7 +96,7 @@ class RepeatedPassages:
         )
 
     def _seeds(self, texts: DistinctTexts) -> DataFrame:
-        """Every occurrence of an anchor that occurs more than once, with the words ``before`` and ``after`` it."""
+        """Every pick of a hash that is picked twice, as the words of its ``anchor``, ``before`` and ``after``."""
         fields = ["anchor", "position", "n_before", "n_after"]
         anchors = texts.table.select("text_id", F.inline(F.arrays_zip("anchors", "positions", "n_before", "n_after")))
         hits = with_groups(anchors.toDF("text_id", *fields), "anchor", min_count=2)
@@ -104,7 +105,10 @@ class RepeatedPassages:
         def flanked(words: Column, hit: Column) -> Column:
             before = F.reverse(F.slice(words, hit.position - hit.n_before + 1, hit.n_before))
             after = F.slice(words, hit.position + self.anchor_words + 1, hit.n_after)
-            return hit.withField("before", F.array_join(before, " ")).withField("after", F.array_join(after, " "))
+            runs = {"anchor": F.slice(words, hit.position + 1, self.anchor_words), "before": before, "after": after}
+            for name, run in runs.items():
+                hit = hit.withField(name, F.array_join(run, " "))
+            return hit
 
         seeds = let(words_of(F.col("text")), lambda words: F.transform("hits", lambda hit: flanked(words, hit)))
         return materialize(texts.fetch(wanted).select("text_id", F.inline(seeds)))
@@ -135,20 +139,30 @@ class RepeatedPassages:
         open_ended = F.expr("count > 2 AND (left < n_before OR right < n_after)")
         extended = materialize(
             extended.select(
-                *("anchor", "text_id", "position", "left", "right"),
+                *("text_id", "position", "left", "right"),
                 F.col("lead.text_id").alias("lead_id"),
                 F.col("lead.position").alias("lead_position"),
                 F.when(open_ended, others).alias("others"),
+                F.when(open_ended, F.struct("before", "after")).alias("flanks"),
             )
         )
         long = extended.where(left + right >= flank)
         leads = long.groupBy("lead_id", "lead_position").agg(F.max(left), F.max(right))
         with_lead = long.select("text_id", "position", left, right).union(leads)
-        windows = extended.select("text_id", "anchor", F.inline("others"))
-        with_others = with_groups(windows, "anchor", "extension", min_count=2)
         return with_lead.selectExpr(
             "text_id", "position - left AS start", f"position + {self.anchor_words} + right AS stop"
-        ).union(with_others.selectExpr("text_id", "start", f"start + {self.window}"))
+        ).union(self._equal_to_others(extended).selectExpr("text_id", "start", f"start + {self.window}"))
+
+    def _equal_to_others(self, extended: DataFrame) -> DataFrame:
+        """The windows that differ from their lead's but not from another one's: by hash first, and then by words."""
+        lead, seed, reach = ["lead_id", "lead_position"], ["text_id", "position"], F.col("position") - F.col("start")
+        likely = with_groups(extended.select(*lead, *seed, F.inline("others")), *lead, "extension", min_count=2)
+        starts = likely.groupBy(*seed).agg(F.collect_list("start").alias("starts"))
+        flanks = extended.where("flanks IS NOT NULL").select(*lead, *seed, "flanks.*")
+        lengths = {"before": reach, "after": self.flank_words - reach}
+        words = {side: F.call_function("substring_index", side, F.lit(" "), count) for side, count in lengths.items()}
+        spelled = materialize(flanks.join(starts, seed)).withColumn("start", F.explode("starts")).withColumns(words)
+        return with_groups(spelled.drop("starts"), *lead, *words, min_count=2)
 
 
 def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:

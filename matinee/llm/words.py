@@ -1,4 +1,4 @@
-"""Words and word sequences: as Spark columns, and as 64-bit hashes for NumPy kernels.
+"""Words and word sequences: as Spark columns, and as hashes or exact numbers for NumPy kernels.
 
 A word is a run of characters other than the space, tab, line feed, vertical tab, form feed and carriage return.
 """
@@ -10,10 +10,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import ranges, starts_of
+from matinee.llm.batches import cut_at
 
 SPACES = r"\x20\x09-\x0D"
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -83,18 +85,44 @@ class Words:
         hashes[long] += np.add.reduceat(hashed(self.starts[words] + skipped, lengths[words] - skipped), starts_of(more))
         return hashes
 
+    def spaced(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all words with one space after each, and where each word starts, followed by the total."""
+        edges = np.zeros(len(self.data) + 1, np.int8)
+        edges[self.starts] = 1
+        edges[self.starts + self.lengths] -= 1
+        letters, ends = self.data[np.cumsum(edges[:-1], dtype=np.int8).view(bool)], np.cumsum(self.lengths)
+        return np.insert(letters, ends, ord(" ")), np.append(0, ends + np.arange(1, len(ends) + 1))
+
     def grams(self, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all runs of ``k`` words, and their number per text. A shorter text is one run, unless empty."""
-        room = np.where(self.counts > 0, np.maximum(self.counts, k), 0)
-        firsts, total = starts_of(room), room.sum()
-        words = np.zeros(total + k, np.uint64)
-        words[ranges(firsts, self.counts)] = self.hashes()
-        grams = np.zeros(total, np.uint64)
+        """Hashes of all runs of ``k`` words, and their number per text. A shorter text is one run, unless empty.
+
+        Different runs can be made to have the same hash, so equal hashes prove nothing.
+        """
+        words, places, counts = self._padded(self.hashes(), k)
+        grams = np.zeros(len(words) - k, np.uint64)
         for offset in range(k):
             grams *= FIRST_MIX
-            grams += words[offset : offset + total]
-        counts = np.maximum(room - k + 1, 0)
-        return scrambled(grams[ranges(firsts, counts)]), counts
+            grams += words[offset : offset + len(grams)]
+        return scrambled(grams[places]), counts
+
+    def numbered_grams(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``grams``, with numbers that are equal exactly if the words are. They hold only among these texts."""
+        spelled = cut_at(*self.spaced()).dictionary_encode()
+        words, places, counts = self._padded(spelled.indices.to_numpy().astype(np.int64) + 1, k)
+        grams, base = np.zeros(len(words) - k, np.int64), len(spelled.dictionary) + 1
+        for offset in range(k):
+            if grams.max(initial=0) >= 2**62 // base:
+                grams = pd.factorize(grams)[0]
+            grams = grams * base + words[offset : offset + len(grams)]
+        return grams[places], counts
+
+    def _padded(self, words: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Values of the words with zeros that fill short texts up to ``k``; where runs start; their number per text."""
+        room = np.where(self.counts > 0, np.maximum(self.counts, k), 0)
+        firsts, counts = starts_of(room), np.maximum(room - k + 1, 0)
+        padded = np.zeros(room.sum() + k, words.dtype)
+        padded[ranges(firsts, self.counts)] = words
+        return padded, ranges(firsts, counts), counts
 
 
 def distinct_per_text(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import duckdb
 import pandas as pd
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Made up for the tests: texts at the edges of what a text can be.
 ODD_TEXTS = [None, "", " \t\n\v\f\r", "x", "12 34 !?", "Ünï cödé 語 😀\0", "  two  words\n", "a" * 20_000]
+# Made up for the tests: two different words with the same hash.
+COLLIDING = ("}z!7lkqj%@xb+3%'", "}_$h_ei5%[u189-\\")
 # Names that operators use for their own working columns.
 CLASHING = (
     "salt", "Value", "key", "count", "found", "text_key", "text_id", "site", "rates", "rate", "copies", "run",
@@ -36,6 +38,11 @@ def table(spark: SparkSession, rows: list[tuple], schema: str = SCHEMA) -> DataF
     return spark.createDataFrame(pa.table(columns, schema=arrow_schema)) if rows else empty
 
 
+def in_given_order(operator: Callable[[DataFrame], DataFrame], docs: DataFrame) -> list:
+    """The rows that ``operator`` makes of ``docs``, in the order of these."""
+    return operator(docs.withColumn("given_order", F.monotonically_increasing_id())).orderBy("given_order").collect()
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in CLASHING})
 

@@ -37,6 +37,7 @@ def awkward_texts() -> list[str | None]:
     chain = [long[at : at + 100] for at in range(0, 300, 7)]
     sharing = [corpus.prose(3, 70) + corpus.prose(100 + n, 25) for n in range(60)]
     texts = [*map(" ".join, variants + chain + sharing), *corpus.ODD_TEXTS * 2, "X", "TWO words", *["a copy"] * 60]
+    texts += [*corpus.COLLIDING, *(" ".join(corpus.prose(4, n_words)) for n_words in (60_000, 58_000))]
     draw.shuffle(texts)
     return texts
 
@@ -61,6 +62,23 @@ def test_pairs_exactly_at_the_threshold_are_linked(spark):
     assert sorted(row.doc_id for row in rows if not row.kept) == list(range(1, 600, 4))
 
 
+def test_equal_hashes_make_neither_a_link_nor_one_shingle(spark):
+    dedup, texts = NearDuplicates(1, 0.85), [*corpus.COLLIDING, " ".join(corpus.COLLIDING)]
+    assert len(set(dedup.shingles(pa.array(texts)).values.to_pylist())) == 1
+    assert_rows(labelled(dedup, corpus.documents(spark, texts)), [(0, 1, 0, True), (1, 1, 1, True), (2, 2, 2, True)])
+
+
+def test_pages_of_one_template_are_compared_as_one_family(spark, work):
+    draw, template, dedup = random.Random(0), corpus.prose(0, 400), NearDuplicates(3, 0.85)
+    pages = ([word if at % 20 else f"{at}-{draw.randrange(6)}" for at, word in enumerate(template)] for _ in range(300))
+    texts = list(map(" ".join, pages))
+    expected = all_pairs(texts, dedup)
+    assert 10 < sum(kept for *_, kept in expected) < 290
+    assert_rows(labelled(dedup, corpus.documents(spark, texts)), expected)
+    # A page goes to two tiles: one with the other strays, and one with the family's largest component.
+    assert 0 < work()["tile_bytes"] < 2.1 * sum(map(len, texts))
+
+
 def test_half_keys_agree_as_often_as_the_banding_assumes():
     dedup = NearDuplicates(1, 0.85)
     texts = [" ".join(f"{n}-{at}" for at in range(size)) for n in range(2000) for size in (100, 85)]
@@ -75,7 +93,7 @@ def test_null_and_repeated_ids(spark):
     rows = [(7, one), (7, one), (None, f"{one} more"), (9, f"{one} most"), (None, other), (None, other)]
     rows += [(3, ""), (4, "")]
     docs = corpus.with_clashes(corpus.documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows]))
-    marked, kept = NearDuplicates().label(docs).collect(), NearDuplicates().drop(docs).collect()
+    marked, kept = (corpus.in_given_order(job, docs) for job in (NearDuplicates().label, NearDuplicates().drop))
     assert [row.component_id for row in marked] == [7, 7, 7, 7, None, None, 3, 4]
     assert [row.kept for row in marked] == [True, True, False, False, True, True, True, True]
     assert_rows([(row.doc_id, row.text) for row in kept], [(7, one), (None, other), (3, ""), (4, "")])

@@ -44,10 +44,16 @@ def test_hot_passages_copies_and_repeats_within_a_text(spark, as_if_huge):
     assert_like_counting_windows(spark, texts, 35)
 
 
+def test_windows_that_differ_only_in_words_with_equal_hashes_stay(spark):
+    frames = [(corpus.prose(place, 34), place) for place in range(35)]
+    texts = [" ".join([*words[:place], odd, *words[place:]]) for words, place in frames for odd in corpus.COLLIDING]
+    assert_like_counting_windows(spark, texts + [f"{text} again" for text in texts[:20:3]], 35)
+
+
 def test_what_is_left_keeps_its_layout_whatever_the_ids(spark):
     texts = ["Intro  line\nx y z\n\nOutro\tline\n", " x\ty\nz tail", "x y z", " alone  here\n", None]
     docs = corpus.with_clashes(corpus.documents(spark, texts, [1, 1, None, None, 2]))
-    rows = RepeatedPassages(3).remove(docs).collect()
+    rows = corpus.in_given_order(RepeatedPassages(3).remove, docs)
     assert [row.text for row in rows] == ["Intro  line\n\nOutro\tline", "tail", "", " alone  here\n", None]
     corpus.assert_clashes_survive(rows)
 
