@@ -28,7 +28,10 @@ def label_shares(labels: DataFrame, label: str) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, shares: DataFrame, max_rows: int) -> DataFrame:
-    """The ``doc_id``, ``text`` and ``label`` of at most ``max_rows`` labelled documents, chosen by a hash of the id."""
+    """The ``doc_id``, ``text`` and ``label`` of at most ``max_rows`` labelled documents, chosen by a hash of the id.
+
+    Of several texts with one id, the one that sorts last stands for all.
+    """
     require_positive(max_rows=max_rows)
     present = shares.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = materialize(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
@@ -40,10 +43,22 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+def by_column(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, n_columns: int) -> list[Feature]:
+    """The entries of a sparse matrix as one ``Feature`` per column."""
+    parts = np.split(np.argsort(columns, kind="stable"), np.cumsum(np.bincount(columns, minlength=n_columns)))
+    return [(rows[part], values[part]) for part in parts[:-1]]
+
+
 def fit_monotone(
-    features: Sequence[Feature], labels: np.ndarray, sparsity: np.ndarray | float, coupling: np.ndarray
+    features: Sequence[Feature],
+    labels: np.ndarray,
+    sparsity: np.ndarray | float,
+    ridge: float,
+    coupling: Sequence[Feature] = (),
 ) -> tuple[float, np.ndarray]:
-    """The bias and the weights w >= 0 that minimise the log loss + ``sparsity`` . w + w . ``coupling`` . w / 2.
+    """The bias and the weights w >= 0 that minimise the log loss + ``sparsity`` . w + w . (C + ``ridge``) . w / 2.
+
+    C is a sparse, symmetric matrix, whose columns are the ``coupling``, if there is any.
 
     Both classes weigh the same in the loss, so the logit is a log likelihood ratio and says nothing about how common
     they are. If there is only one class, all weights are zero. The method is cyclic coordinate descent with bounded
@@ -54,6 +69,8 @@ def fit_monotone(
         return bias, weights
     wanted = labels / (2 * labels.mean())
     mass = wanted + (1 - labels) / (2 * (1 - labels.mean()))
+    prices, coupling = np.broadcast_to(sparsity, len(weights)), coupling or [(np.zeros(0, int),) * 2] * len(weights)
+    stiffness = [ridge + strengths[others == j].sum() for j, (others, strengths) in enumerate(coupling)]
 
     def step(rows: np.ndarray | slice, values: np.ndarray | float, slope: float = 0, curvature: float = 0) -> float:
         scores = sigmoid(logits[rows])
@@ -64,9 +81,9 @@ def fit_monotone(
     for sweep in range(MAX_SWEEPS):
         before, everything = np.append(weights, bias), sweep % 10 == 0
         for j in range(len(features)) if everything else np.flatnonzero(weights):
-            rows, values = features[j]
-            penalty = np.broadcast_to(sparsity, len(weights))[j] + coupling[j] @ weights
-            change = max(step(rows, values, penalty, coupling[j, j]), -weights[j])
+            (rows, values), (others, strengths) = features[j], coupling[j]
+            penalty = prices[j] + ridge * weights[j] + strengths @ weights[others]
+            change = max(step(rows, values, penalty, stiffness[j]), -weights[j])
             weights[j] += change
             logits[rows] += change * values
         change = step(slice(None), 1.0)

@@ -1,8 +1,11 @@
 """Document quality from two kinds of evidence: the text itself, and the other documents of its site.
 
-A classifier turns signs of junk in the text into a likelihood ratio. The prior comes from the document's section
-(a path on a host), shrunk toward the host and then toward the whole corpus. So a doubtful text is judged by the
-company it keeps, while a clear one is judged by itself.
+A classifier turns signs of junk in the text into a likelihood ratio. One of them is learned: the share of letter
+trigrams that good documents hardly use. Labels seldom cover mere noise, so the classifier also sees copies of good
+documents with random letters as junk (noise-contrastive estimation; Gutmann and Hyvärinen, 2010).
+
+The prior comes from the document's section (a path on a host), shrunk toward the host and then toward the whole corpus.
+So a doubtful text is judged by the company it keeps, while a clear one is judged by itself.
 """
 
 from __future__ import annotations
@@ -16,90 +19,103 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arrays import flat, starts_of, vector_column
 from matinee.functions.names import unused_name
-from matinee.llm.batches import bytes_of, computed, text_of, with_fields
+from matinee.llm.batches import Kernel, bytes_of, computed, text_of
 from matinee.llm.logistic import fit_monotone, label_shares, labelled_sample
 from matinee.llm.shrinkage import shrunk_rates
+from matinee.llm.spelling import unlikely_letters, unlikely_trigrams, with_random_letters
 from matinee.llm.words import Words, between, distinct_per_text, is_space, sums_per_text
 from matinee.operators.skew import lookup
-from matinee.runtime import measured
+from matinee.runtime import materialize, measured, written
 
-SIGNALS = ("capitals", "digits", "symbols", "symbol_words", "overlong_words", "stutter", "repeated_phrases")
+SIGNALS = ("capitals", "digits", "symbols", "symbol_words", "overlong_words", "stutter", "repeated_phrases", "spelling")
 # A signal enters the model as a ramp between every two successive shares, so its effect can be any rising curve.
 KNOTS = np.array([0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 1.0])
 # The ASCII punctuation that is rare in prose.
 SYMBOLS = b"!#$%&*+/<=>@[\\]^_`{|}~"
 OVERLONG_BYTES, PHRASE_WORDS = 40, 3
 SPARSITY, RIDGE = 0.1, 0.1
+# One in so many good documents gets a copy with random letters, if it has the characters for that to show.
+NOISE_EVERY, NOISE_LENGTH = 16, 200
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The log likelihood ratio of junk: a ``bias``, plus ``weights`` times the ramps of the ``SIGNALS``."""
+    """The log likelihood ratio of junk: a ``bias``, plus ``weights`` times the ramps of the ``SIGNALS``.
+
+    ``unlikely`` marks the letter trigrams that count against a text's spelling.
+    """
 
     weights: np.ndarray
     bias: float
     good_share: float
+    unlikely: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityModel:
         """Learn from the whole texts of at most ``max_rows`` documents for which ``labels`` has a ``quality``.
 
         Null labels are ignored, and those of one document are averaged. Unless both classes occur, texts are no
-        evidence either way.
+        evidence either way. A null text counts as empty.
         """
-        sample = labelled_sample(docs, label_shares(labels, "quality"), max_rows)
-        shares = computed(lambda texts: vector_column(junk_signals(texts)[0]), "array<double>", F.col("text"))
-        rows = sample.select("doc_id", "label", shares.alias("shares")).toArrow().sort_by("doc_id")
-        good, ramps = rows["label"].to_numpy(), _ramps(flat(rows["shares"]).reshape(-1, len(SIGNALS)))
+        sample = materialize(labelled_sample(docs, label_shares(labels, "quality"), max_rows))
+        unlikely = unlikely_trigrams(sample.where("label > 0.5"))
+
+        def measure(rows: DataFrame, change: Kernel = lambda texts: texts) -> tuple[np.ndarray, np.ndarray]:
+            def shares(texts: pa.Array) -> pa.Array:
+                return vector_column(junk_signals(change(texts), unlikely)[0])
+
+            found = rows.select("doc_id", "label", computed(shares, "array<double>", F.col("text")).alias("shares"))
+            found = found.toArrow().sort_by("doc_id")
+            return found["label"].to_numpy(), _ramps(flat(found["shares"]).reshape(-1, len(SIGNALS)))
+
+        good, ramps = measure(sample)
+        if 0 < good.sum() < len(good):
+            copied = sample.where(f"label > 0.5 AND length(text) >= {NOISE_LENGTH} AND hash(text) % {NOISE_EVERY} = 0")
+            ramps = np.vstack([ramps, measure(copied, with_random_letters)[1]])
         features = [(np.flatnonzero(ramp), ramp[ramp > 0]) for ramp in ramps.T]
-        bias, weights = fit_monotone(features, 1 - good, SPARSITY, RIDGE * np.eye(len(features)))
-        return cls(weights, bias, float(good.sum() + 1) / (len(good) + 2))
+        bias, weights = fit_monotone(features, 1 - np.pad(good, (0, len(ramps) - len(good))), SPARSITY, RIDGE)
+        return cls(weights, bias, float(good.sum() + 1) / (len(good) + 2), unlikely)
 
     def evidence(self) -> Column:
         """The log likelihood ratio that a ``text`` is good, or null if it has no words."""
 
         def ratios(texts: pa.Array) -> pa.Array:
-            shares, n_words = junk_signals(texts)
+            shares, n_words = junk_signals(texts, self.unlikely)
             return pa.array(-self.bias - (_ramps(shares) * self.weights).sum(axis=1), mask=n_words == 0)
 
         return computed(ratios, "double", text_of())
 
-    def score(self, docs: DataFrame, host: Column, section: Column, threshold: float = 0.5) -> DataFrame:
+    def score(
+        self, docs: DataFrame, host: Column, section: Column, threshold: float = 0.5, keep_text: bool = True
+    ) -> DataFrame:
         """Add each document's ``text_score`` and ``site_prior``, their posterior ``score``, and whether it is ``kept``.
 
         ``host`` and ``section`` say where a document is from; nulls form a site of their own. Every document's text
-        score counts toward the priors of the others, so the texts are read twice. A document is kept from a score of
-        ``threshold`` on. One without words scores 0 and says nothing about its site.
+        score counts toward the priors of the others, so the rows are stored with their evidence, which is far cheaper
+        without ``keep_text``. A document is kept from a score of ``threshold`` on, that one included. One without words
+        scores 0 and says nothing about its site.
         """
-        key, site = unused_name("section", docs), unused_name("site", docs)
+        key, site, ratio = (unused_name(name, docs) for name in ("section", "site", "evidence"))
         place = F.to_json(F.struct(host.alias("host"), section.alias("section")))
-        keyed = docs.withColumn(key, F.xxhash64(place))
-        alone = F.when(F.col("evidence").isNotNull(), _posterior(F.col("evidence"), F.lit(self.good_share)))
-        counts = (
-            keyed.select(F.xxhash64(host).alias("host"), key, self.evidence().alias("evidence"))
-            .groupBy("host", key)
-            .agg(
-                F.count("*").alias("count"),
-                F.coalesce(F.sum(alone), F.lit(0)).alias("hits"),
-                F.count(alone).alias("trials"),
-            )
+        keyed = docs.withColumns({key: F.xxhash64(place), site: F.xxhash64(host), ratio: self.evidence()})
+        keyed, evidence = written(keyed if keep_text else keyed.drop("text"), "evidence"), F.col(ratio)
+        own = _posterior(evidence, F.lit(self.good_share))
+        counts = keyed.groupBy(F.col(site).alias("host"), key).agg(
+            F.count("*").alias("count"), F.sum(own).alias("hits"), F.count(evidence).alias("trials")
         )
         sites = shrunk_rates(counts, ["host", key]).select(key, "count", F.struct("alpha", "beta").alias(site))
         sites, totals = measured(sites, rows=F.count("*"), busiest=F.max("count"))
         sizes = {"busiest": totals["busiest"], "table_rows": totals["rows"], "counts": sites}
 
-        def judged(evidence: Column) -> dict[str, Column]:
-            own, alpha, beta = _posterior(evidence, F.lit(self.good_share)), F.col(site).alpha, F.col(site).beta
-            # A document's own text must not count twice, so it is taken out of its prior.
-            prior = (alpha - own) / (alpha + beta - evidence.isNotNull().cast("int"))
-            score = _posterior(evidence, prior)
-            return {"text_score": own, "site_prior": prior, "score": score, "kept": F.round(score, 9) >= threshold}
-
-        joined = lookup(keyed, sites.drop("count"), key, "left", **sizes)
-        return with_fields(joined, self.evidence(), judged).drop(key, site)
+        # A document's own text must not count twice, so it is taken out of its prior.
+        alpha, beta = F.col(site).alpha, F.col(site).beta
+        prior = (alpha - own) / (alpha + beta - evidence.isNotNull().cast("int"))
+        score = _posterior(evidence, prior)
+        judged = {"text_score": own, "site_prior": prior, "score": score, "kept": F.round(score, 9) >= threshold}
+        return lookup(keyed.drop(site), sites.drop("count"), key, "left", **sizes).withColumns(judged).drop(key, site)
 
 
-def junk_signals(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def junk_signals(texts: pa.Array, unlikely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text a row with the shares of it that are ``SIGNALS``, and its number of words.
 
     Shares are damped by a few imagined clean words, so that one odd word does not condemn a very short text.
@@ -113,6 +129,7 @@ def junk_signals(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # Scripts that are written without spaces have long words by nature, so only ASCII ones count.
     overlong = words.lengths * ((words.lengths > OVERLONG_BYTES) & (data[words.starts] < 128))
     ink, n_words = n_bytes - sums_per_text(spaces, n_bytes) + 12, words.counts + 2
+    n_unlikely, n_letters = unlikely_letters(data, offsets, unlikely)
     shares = {
         "capitals": sums_per_text(between(data, "A", "Z"), n_bytes) / ink,
         "digits": sums_per_text(between(data, "0", "9"), n_bytes) / ink,
@@ -121,6 +138,7 @@ def junk_signals(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         "overlong_words": sums_per_text(overlong, words.counts) / ink,
         "stutter": sums_per_text(stutter, words.counts) / n_words,
         "repeated_phrases": (n_phrases - distinct_per_text(phrases, n_phrases)[1]) / n_words,
+        "spelling": n_unlikely / (n_letters + 40),
     }
     return np.column_stack([shares[name] for name in SIGNALS]), words.counts
 

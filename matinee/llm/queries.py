@@ -20,7 +20,7 @@ from matinee.llm.simhash import SimHash
 from matinee.llm.substrings import RepeatedPassages
 from matinee.llm.tokenizer import round_trip
 from matinee.llm.toxicity import ToxicityModel
-from matinee.llm.urls import Rule, judge_urls, path_of
+from matinee.llm.urls import Rule, host_of, judge_urls, path_of
 from matinee.llm.vocabulary import Vocabulary
 from matinee.llm.words import words_of
 from matinee.operators.skew import lookup
@@ -75,7 +75,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality from its text and its site, and say whether it is kept."""
-    scored = with_quality(read(spark, folder), read(spark, folder, "labels"))
+    scored = with_quality(read(spark, folder), read(spark, folder, "labels"), keep_text=False)
     return scored.select("doc_id", "text_score", "site_prior", "score", "kept")
 
 
@@ -122,9 +122,16 @@ def training_triplets(vectors: DataFrame) -> DataFrame:
     return mining.mine(vectors, F.col("vec_id") % 100 == 0)
 
 
-def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fit and apply the quality model. Documents have no URL: their source is the host, and their language its path."""
-    return QualityModel.fit(docs, labels).score(docs, host=F.col("source"), section=F.col("lang"))
+def with_quality(docs: DataFrame, labels: DataFrame, keep_text: bool = True) -> DataFrame:
+    """Fit and apply the quality model. A site is the host of a document's ``url``, and the first folder of its path.
+
+    For a document without a URL, its source stands in for the host, and its language for the folder.
+    """
+    url = F.col("url") if ("url", "string") in docs.dtypes else F.lit("")
+    has_host = host_of(url) != ""
+    host = F.when(has_host, host_of(url)).otherwise(F.col("source"))
+    section = F.when(has_host, F.regexp_extract(path_of(url), "^/[^/]*/", 0)).otherwise(F.col("lang"))
+    return QualityModel.fit(docs, labels).score(docs, host, section, keep_text=keep_text)
 
 
 def with_round_trip(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.arrays import flat, lengths_of, list_column, owners, starts_of
 from matinee.llm.batches import bytes_of, computed, struct_of, text_of, with_fields
-from matinee.llm.logistic import fit_monotone, label_shares, labelled_sample, sigmoid
+from matinee.llm.logistic import Feature, by_column, fit_monotone, label_shares, labelled_sample, sigmoid
 from matinee.llm.words import Words, between, distinct_per_text, sums_per_text, words_of
 from matinee.runtime import counted, measured
 
@@ -46,6 +46,8 @@ STEM_BYTES = (None, 4, 5, 6, 7)
 MIN_EVIDENCE = 10.8
 # A passage is long enough to hold this share of the labelled texts. They cannot show how abuse thins out beyond it.
 PASSAGE_QUANTILE = 0.9
+# Every twin copies its sentence, so text without punctuation is divided after so many words.
+SENTENCE_WORDS = 100
 # Rates are damped by so many imagined clean words, so that they stay moderate in very short texts.
 DAMPING_WORDS = 100
 # Every weight has a small price, which rises with the norm of the feature's values in clean documents.
@@ -56,7 +58,7 @@ BASE_PRICE, CLEAN_PRICE, RIDGE = 0.005, 0.03, 0.02
 class ToxicityModel:
     """The ``weights`` of the features with the given ``hashes``, and the logit of a text that has none.
 
-    A text is read whole, in successive passages of ``passage_words``.
+    A text is read whole, through a sliding passage of ``passage_words``.
     """
 
     hashes: np.ndarray
@@ -72,31 +74,29 @@ class ToxicityModel:
         fairness: float = 5.0,
         identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         max_rows: int = 20_000,
-        max_features: int = 1024,
     ) -> ToxicityModel:
         """Learn from the whole texts of at most ``max_rows`` documents that ``labels`` marks as ``toxic`` or not.
 
-        Spark picks the ``max_features`` most telling features and sums the counterfactual changes, so at most
-        ``max_rows`` times ``max_features`` numbers are collected. ``fairness`` weighs the mean squared change against
-        the mean loss. Null labels are ignored, and those of one document are averaged. Unless both classes occur,
-        every text scores one half.
+        Spark finds every feature that is significantly tied to the label, and sums the counterfactual changes. Only
+        those features' rates in the sampled texts are collected. ``fairness`` weighs the mean squared change against
+        the mean loss. Null labels are ignored, and those of one document are averaged. Null texts count as empty.
+        Unless both classes occur, every text scores one half.
         """
         sample = labelled_sample(docs, label_shares(labels, "toxic"), max_rows)
         long_text = F.percentile(F.size(words_of(F.col("text"))), PASSAGE_QUANTILE)
         sample, totals = measured(sample, rows=F.count("*"), toxic=F.sum("label"), words=long_text)
         passage_words = max(1, round(totals["words"] or 0))
-        hashes = _telling_features(sample, totals["rows"], totals["toxic"] or 0, max_features)
+        hashes = _telling_features(sample, totals["rows"], totals["toxic"] or 0)
         if not len(hashes):
             return cls(hashes, np.zeros(0), 0.0, passage_words)
         found = _found(F.col("text"), hashes, passage_words).alias("found")
         rows = sample.select("doc_id", "label", found).select("doc_id", "label", "found.*").toArrow().sort_by("doc_id")
         present, values, holders = flat(rows["features"]), flat(rows["values"]), owners(lengths_of(rows["values"]))
-        features = [(holders[present == feature], values[present == feature]) for feature in range(len(hashes))]
         changes = _mean_squared_changes(counterfactuals(sample, identity_terms), hashes, passage_words)
-        coupling = 2 * fairness * len(rows) * changes + RIDGE * np.eye(len(hashes))
+        coupling = [(others, 2 * fairness * len(rows) * means) for others, means in changes]
         toxic = rows["label"].to_numpy()
         prices = BASE_PRICE + CLEAN_PRICE * np.sqrt(np.bincount(present, (1 - toxic[holders]) * values**2, len(hashes)))
-        bias, weights = fit_monotone(features, toxic, prices, coupling)
+        bias, weights = fit_monotone(by_column(holders, present, values, len(hashes)), toxic, prices, RIDGE, coupling)
         return cls(hashes[weights > 0], weights[weights > 0], bias, passage_words)
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -117,7 +117,7 @@ def counterfactuals(docs: DataFrame, identity_terms: Sequence[Sequence[str]] = I
     """Every ``sentence`` that mentions an identity, beside each ``twin`` in which one term is swapped.
 
     Each term is swapped for the neutral word of its group, and for another of the group, chosen by a hash. Both
-    sentences are given as lower-case words.
+    sentences are given as lower-case words. A run of more than ``SENTENCE_WORDS`` counts as several sentences.
     """
     groups = {term: F.lit(list(group)) for group in identity_terms for term in group[1:]}
     terms = F.lit(list(groups)).cast("array<string>")
@@ -125,9 +125,11 @@ def counterfactuals(docs: DataFrame, identity_terms: Sequence[Sequence[str]] = I
     group = F.map_from_arrays(terms, F.array(*groups.values()).cast("array<array<string>>"))[term]
     drawn = F.get(group, F.pmod(F.xxhash64(words, term), F.size(group)).cast("int"))
     swapped = F.transform(words, lambda word: F.when(word == term, other).otherwise(word))
+    firsts = F.sequence(F.lit(1), F.size(words) + 1, F.lit(SENTENCE_WORDS))
     return (
         docs.select(F.explode(F.split(F.lower(text_of()), r"[.!?\n]+")).alias("sentence"))
         .select(F.regexp_extract_all("sentence", F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"))
+        .select(F.explode(F.transform(firsts, lambda first: F.slice(words, first, SENTENCE_WORDS))).alias("words"))
         .select(words, F.explode(F.array_distinct(F.filter(words, lambda word: word.isin(*groups)))).alias("term"))
         .select(words, term, F.explode(F.array_except(F.array(group[0], drawn), F.array(term))).alias("other"))
         .select(F.array_join(words, " ").alias("sentence"), F.array_join(swapped, " ").alias("twin"))
@@ -152,9 +154,10 @@ def _find(texts: pa.Array, hashes: np.ndarray, passage_words: int) -> tuple[np.n
     features, counts = _hashed_features(texts)
     positions = pd.Index(hashes).get_indexer(features)
     hits, holders = np.flatnonzero(positions >= 0), owners(sums_per_text(positions >= 0, counts))
-    passages = (hits - starts_of(counts)[holders]) // (passage_words * len(STEM_BYTES))
+    words = (hits - starts_of(counts)[holders]) // len(STEM_BYTES)
     pairs, pair_of = np.unique(holders << 32 | positions[hits], return_inverse=True)
-    places, times = np.unique(pair_of << 32 | passages, return_counts=True)
+    places = np.sort(pair_of << 32 | words)
+    times = places.searchsorted(places + passage_words) - np.arange(len(places))
     peaks = np.zeros(len(pairs), times.dtype)
     np.maximum.at(peaks, places >> 32, times)
     room = np.minimum(counts // len(STEM_BYTES), passage_words)[pairs >> 32]
@@ -169,7 +172,7 @@ def _found(text: Column, hashes: np.ndarray, passage_words: int) -> Column:
     return computed(lists, "features array<int>, values array<double>", text)
 
 
-def _telling_features(sample: DataFrame, n_rows: int, n_toxic: float, limit: int) -> np.ndarray:
+def _telling_features(sample: DataFrame, n_rows: int, n_toxic: float) -> np.ndarray:
     """The features that are significantly more common in toxic documents, the surest first."""
     if not 0 < n_toxic < n_rows:
         return np.zeros(0, np.int64)
@@ -190,14 +193,12 @@ def _telling_features(sample: DataFrame, n_rows: int, n_toxic: float, limit: int
         .where(toxic * n_rows > rows * n_toxic)
         .withColumn("evidence", 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_rows))))
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(limit)
     )
-    return np.array([row.feature for row in best.collect()], np.int64)
+    return best.toArrow().sort_by([("evidence", "descending"), ("feature", "ascending")])["feature"].to_numpy()
 
 
-def _mean_squared_changes(pairs: DataFrame, hashes: np.ndarray, passage_words: int) -> np.ndarray:
-    """The matrix M for which w . M . w is the mean squared difference between the logits of sentence and twin."""
+def _mean_squared_changes(pairs: DataFrame, hashes: np.ndarray, passage_words: int) -> list[Feature]:
+    """The columns of the sparse M for which w . M . w is the mean squared change from a sentence's logit."""
     sides = pairs.select(*(_found(F.col(side), hashes, passage_words).alias(side) for side in ("sentence", "twin")))
     sides, n_pairs = counted(sides)
     old, new = (F.map_from_arrays(f"{side}.features", f"{side}.values") for side in ("sentence", "twin"))
@@ -208,7 +209,5 @@ def _mean_squared_changes(pairs: DataFrame, hashes: np.ndarray, passage_words: i
         .selectExpr("changes", "explode(changes) AS (i, a)")
         .selectExpr("i", "a", "explode(changes) AS (j, b)")
     )
-    matrix = np.zeros((len(hashes), len(hashes)))
-    for i, j, total in products.groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b"))).collect():
-        matrix[i, j] = total / n_pairs
-    return matrix
+    means = products.groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")) / max(n_pairs, 1)).toArrow().sort_by("i")
+    return by_column(*(column.to_numpy() for column in means.columns), len(hashes))

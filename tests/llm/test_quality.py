@@ -1,18 +1,24 @@
 """The quality classifier and its site priors."""
 
+import random
+import string
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm import queries
 from matinee.llm.quality import KNOTS, SIGNALS, QualityModel
+from matinee.llm.shrinkage import STRONGEST, WEAKEST
+from matinee.llm.spelling import N_SYMBOLS
 from tests.llm import corpus
 
 
 def test_sites_decide_doubtful_texts_but_not_clear_ones(spark, as_if_huge):
     weights = np.zeros((len(SIGNALS), len(KNOTS) - 1))
     weights[SIGNALS.index("capitals")] = 20 * np.diff(KNOTS)
-    model = QualityModel(weights.ravel(), bias=-9.5, good_share=0.5)
+    model = QualityModel(weights.ravel(), bias=-9.5, good_share=0.5, unlikely=np.zeros(N_SYMBOLS**3, bool))
     good, doubtful, junk = "fine " * 300, "fine LOUD " * 150, "LOUD " * 300
     kinds = {"good": good, "bad": junk}
     sites = {(f"{kind}{n}", path): text for kind, text in kinds.items() for n in range(3) for path in "ab"}
@@ -36,7 +42,8 @@ def test_sites_decide_doubtful_texts_but_not_clear_ones(spark, as_if_huge):
 
 def test_odd_rows_without_labels_are_kept_if_they_have_words(spark):
     docs = corpus.with_clashes(corpus.table(spark, [(None, text, None, None, None) for text in corpus.ODD_TEXTS * 2]))
-    rows = queries.with_quality(docs, corpus.table(spark, [(None, 1), (1, None)], "doc_id long, quality int")).collect()
+    labels = corpus.table(spark, [(None, 1), (1, None)], "doc_id long, quality int")
+    rows = corpus.in_given_order(lambda given: queries.with_quality(given, labels), docs)
     assert [row.kept for row in rows] == [bool(corpus.words(text)) for text in corpus.ODD_TEXTS * 2]
     assert all(0 <= row.score <= 1 and 0 < row.site_prior < 1 for row in rows)
     corpus.assert_clashes_survive(rows)
@@ -55,6 +62,60 @@ def test_accuracy_on_held_out_documents(spark, corpus_folder):
     assert held_out.kept[held_out.quality == 0].mean() <= 0.1
 
 
+def test_random_letters_are_rejected_but_other_scripts_are_not(spark, corpus_folder):
+    draw, labels = random.Random(0), queries.read(spark, corpus_folder, "labels")
+    noise = [" ".join("".join(draw.choices(string.ascii_lowercase, k=6)) for _ in range(n)) for n in (40, 300, 60_000)]
+    greek = " ".join(corpus.prose(0, 300, "κα λο μι νε σου ρα τε βο"))
+    model = QualityModel.fit(queries.read(spark, corpus_folder), labels)
+    scored = model.score(corpus.documents(spark, [*noise, greek]), F.col("doc_id"), F.col("lang"))
+    assert [row.kept for row in scored.orderBy("doc_id").collect()] == [False, False, False, True]
+
+
+def test_a_score_exactly_at_the_threshold_is_kept(spark):
+    undecided = QualityModel(np.zeros(len(SIGNALS) * (len(KNOTS) - 1)), 0.0, 0.5, np.zeros(N_SYMBOLS**3, bool))
+    row = undecided.score(corpus.documents(spark, ["text"]), F.col("source"), F.col("lang")).first()
+    assert row.kept and row.score == pytest.approx(0.5)
+
+
+def plain_posteriors(groups: pd.DataFrame, levels: list[str]) -> pd.DataFrame:
+    """``groups`` with ``alpha`` and ``beta``, level by level. The first level has a single value."""
+    if len(levels) == 1:
+        return groups.assign(alpha=1 + groups.hits, beta=1 + groups.trials - groups.hits)
+    families, rates = groups.groupby(levels[:-1]), groups.hits / groups.trials
+    family_trials = families.trials.transform("sum")
+    within = (groups.hits * (1 - rates)).sum() / (groups.trials - 1).sum()
+    between = (groups.trials * (rates - families.hits.transform("sum") / family_trials) ** 2).sum()
+    size = (groups.trials - groups.trials**2 / family_trials).sum()
+    spread = (between - within * (len(groups) - len(families))) / size
+    strength = np.clip(within / spread, WEAKEST, STRONGEST) if spread > 0 else STRONGEST
+    weights = (strength + 1) / (strength + groups.trials.clip(lower=1))
+    weighed = groups.assign(hits=weights * groups.hits, trials=weights * groups.trials)
+    parents = plain_posteriors(weighed.groupby(levels[:-1], as_index=False)[["hits", "trials"]].sum(), levels[:-1])
+    inherited = groups[levels[:-1]].merge(parents, how="left")
+    others = inherited.alpha + inherited.beta - weighed.trials
+    mean, firmness = (inherited.alpha - weighed.hits) / others, strength * others / (strength + others + 1)
+    return groups.assign(alpha=firmness * mean + groups.hits, beta=firmness * (1 - mean) + groups.trials - groups.hits)
+
+
+def test_posteriors_of_sites_from_urls_equal_a_plain_version(spark, corpus_folder):
+    labels = queries.read(spark, corpus_folder, "labels")
+    # Made-up addresses: junk gathers on two hosts, and there in three folders.
+    url = """format_string(
+        'https://Site%d.example/part%d/page?id=1', doc_id % IF(quality = 0, 2, 7), doc_id % IF(quality = 0, 3, 5))"""
+    docs = queries.read(spark, corpus_folder).join(labels, "doc_id").withColumn("url", F.expr(url))
+    rows = queries.with_quality(docs.where("trim(text) != ''"), labels, keep_text=False).toPandas()
+    rows = rows.assign(corpus=0, host=rows.url.str.split("/").str[2], folder=rows.url.str.split("/").str[3])
+    levels = ["corpus", "host", "folder"]
+    sites = rows.groupby(levels, as_index=False).agg(hits=("text_score", "sum"), trials=("text_score", "size"))
+    rows = rows.merge(plain_posteriors(sites, levels))
+    np.testing.assert_allclose(rows.site_prior, (rows.alpha - rows.text_score) / (rows.alpha + rows.beta - 1))
+    assert np.ptp(rows.site_prior) > 0.2
+
+    doubtful = rows[rows.text_score.between(1e-6, 1 - 1e-6)][["score", "text_score", "site_prior"]]
+    logits = np.log(doubtful / (1 - doubtful))
+    assert np.ptp(logits.score - logits.text_score - logits.site_prior) < 1e-6
+
+
 def test_job_scores_every_document(spark, given_folder):
     rows = queries.score_quality(spark, given_folder).toPandas()
     assert sorted(rows.doc_id) == sorted(corpus.given(given_folder).doc_id) and (rows.kept == (rows.score >= 0.5)).all()

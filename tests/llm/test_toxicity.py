@@ -1,13 +1,18 @@
 """The toxicity classifier: accuracy, and indifference to who is mentioned."""
 
 import random
+import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from matinee.llm import queries
-from matinee.llm.logistic import label_shares, labelled_sample
-from matinee.llm.toxicity import ToxicityModel, counterfactuals
+from matinee.llm.batches import bytes_of
+from matinee.llm.logistic import by_column, fit_monotone, label_shares, labelled_sample, sigmoid
+from matinee.llm.toxicity import DAMPING_WORDS, STEM_BYTES, ToxicityModel, counterfactuals
+from matinee.llm.words import Words
 from tests.llm import corpus
 
 LABELS = "doc_id long, toxic int"
@@ -68,6 +73,51 @@ def test_twins_differ_in_one_identity_term(spark):
     assert {"two people met people"} <= {row.twin for row in twins} <= {"two people met people", "two men met men"}
 
 
+def test_scores_equal_counting_stems_in_every_passage(spark, model):
+    def plain_logit(text: str) -> float:
+        words, logit = re.findall("[a-z0-9]+", text.lower()), model.bias
+        stems = [" ".join(word[:length] for length in STEM_BYTES) for word in words]
+        hashes = [Words.split(*bytes_of(pa.array([own]))).hashes().view(np.int64).tolist() for own in stems]
+        for feature, weight in zip(model.hashes, model.weights):
+            counts = [own.count(feature) for own in hashes]
+            peak = max(sum(counts[start : start + model.passage_words]) for start in range(len(words)))
+            logit += weight * peak / (1 + min(len(words), model.passage_words) / DAMPING_WORDS)
+        return logit
+
+    # However the insults are shifted by padding, one passage holds both.
+    texts = [f"{'pad ' * shift}dolts, dolts{' pad' * (30 - shift)}" for shift in range(12)] + ["louts like that"]
+    logits = np.array([plain_logit(text) for text in texts]) / 10
+    gentle = ToxicityModel(model.hashes, model.weights / 10, model.bias / 10, model.passage_words)
+    np.testing.assert_allclose(scores(spark, gentle, texts), sigmoid(logits))
+    assert np.ptp(logits[:-1]) < 1e-9
+
+
+def test_a_score_exactly_at_the_threshold_is_toxic(spark):
+    undecided = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0, 10)
+    assert undecided.score(corpus.documents(spark, ["text"]), threshold=0.5).first().predicted == 1
+
+
+def test_no_significant_feature_is_dropped_and_odd_texts_are_learned_from(spark):
+    # Made up for the test: 1,500 different insults, each the only word of eight toxic texts.
+    insults = [f"q{number:03x}" for number in range(1500)]
+    texts = [*insults * 8, *["fine"] * 24_000, None, "women " * 50_000]
+    labels = corpus.table(spark, [(n, int(n < 8 * len(insults))) for n in range(len(texts))], LABELS)
+    model = ToxicityModel.fit(corpus.documents(spark, texts), labels, max_rows=len(texts))
+    assert min(scores(spark, model, insults)) > 0.7 > scores(spark, model, ["fine"])[0]
+
+
+def test_fitted_weights_meet_the_conditions_for_a_minimum():
+    draw = np.random.default_rng(0)
+    values, mixed = draw.random((400, 6)) * (draw.random((400, 6)) < 0.5), draw.normal(size=(6, 6))
+    labels, coupling = 1.0 * (draw.random(400) < sigmoid(values @ [4, 2, 1, 0, -2, 0] - 2)), mixed @ mixed.T / 9
+    features, columns = (by_column(*dense.nonzero(), dense[dense != 0], 6) for dense in (values, coupling))
+    bias, weights = fit_monotone(features, labels, 0.3, 0.1, columns)
+    errors = (sigmoid(bias + values @ weights) - labels) / (2 * np.where(labels, labels.mean(), 1 - labels.mean()))
+    slopes = errors @ values + 0.3 + 0.1 * weights + coupling @ weights
+    assert 0 < np.count_nonzero(weights) < 6 and (slopes[weights == 0] > 0).all()
+    np.testing.assert_allclose([errors.sum(), *slopes[weights > 0]], 0, atol=0.02)
+
+
 def test_odd_rows(spark, model):
     rows = model.score(corpus.with_clashes(corpus.documents(spark, corpus.ODD_TEXTS * 2))).collect()
     assert len(rows) == 2 * len(corpus.ODD_TEXTS) and all(0 < row.score < 0.3 and row.predicted == 0 for row in rows)
