@@ -1,32 +1,45 @@
 """From raw documents to a shuffled, tokenized training mix: filter, deduplicate twice, mix and encode.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents``
-and ``labels``. All but the last return the columns that they were given.
+and ``labels``. All but the last return the columns that they were given. Every stage reads texts whole, however long
+they are, takes a null text as an empty one and a repeated row as a second copy, and leaves an empty table empty.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm import queries
 from matinee.llm.minhash import NearDuplicates
 from matinee.llm.mixing import mix_sources
-from matinee.runtime import written
+from matinee.runtime import scratch_folder
+from matinee.sources.versions import VersionedFolder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, which include those without words."""
+    """Drop the documents that the quality classifier rejects, which include those without words.
+
+    A score of exactly one half is kept. Without both good and bad labels, so is every document that has a word.
+    """
     return queries.with_quality(_wrapped(docs), queries.read(spark, sf_dir, "labels")).where("kept").select("given.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of documents that are linked by sharing 80% of their five-word shingles."""
+    """Keep one row of each group of documents that are linked by sharing 80% of their five-word shingles.
+
+    That is the row with the smallest id, or any one of several such. Documents without words all stay.
+    """
     return NearDuplicates(shingle_words=5, threshold=0.8).drop(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages, correct ``n_chars``, and drop the documents that consisted of nothing else."""
+    """Cut out repeated passages, correct ``n_chars``, and drop the documents that consisted of nothing else.
+
+    No occurrence of a passage is preferred: all are cut, also those within one text.
+    """
     cut = queries.PASSAGES.remove(_wrapped(docs)).where("n_removed = 0 OR text != ''")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("given.n_chars"))
     changed = F.col("given").withField("text", F.col("text")).withField("n_chars", n_chars)
@@ -34,12 +47,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, thin out and shuffle the documents, so that sources weigh as the square roots of their sizes."""
+    """Repeat, thin out and shuffle the documents, so that sources weigh as the square roots of their sizes.
+
+    A null source is a source of its own. Repeated rows are drawn alike, and their copies end up side by side.
+    """
     return mix_sources(_wrapped(docs), queries.MIX_EXPONENT).select("given.*")
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of every row, their number, and digests of the ids and of the text that they decode to."""
+    """The token ``ids`` of every row, their number, and digests of the ids and of the text that they decode to.
+
+    A null or empty text has the end id only.
+    """
     return queries.with_round_trip(docs).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "source", "ids")
 
 
@@ -52,14 +71,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each one's result is written to the shared folder and read by the next."""
-    docs = queries.read(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents. Each one's result is written under ``output`` and read by the next.
+
+    A run that is started again with the same ``output`` skips the stages that it finished on input files of the same
+    names. By default, results go to a new place in the shared folder.
+    """
+    docs, output = queries.read(spark, sf_dir), output or scratch_folder(spark, "corpus")
+    labels = queries.read(spark, sf_dir, "labels").inputFiles()
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), stage.__name__)
+        results = VersionedFolder(spark, f"{output}/{stage.__name__}")
+        inputs = hashlib.sha256("\n".join(sorted(docs.inputFiles() + labels)).encode()).hexdigest()
+        if inputs not in [version.batch for version in results.versions()[-1:]]:
+            with results.publish(inputs) as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(results.latest())
     return docs
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the whole row as ``given``, so that no added column replaces one of the input."""
-    return docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("given"))
+    url = ["url"] if "url" in docs.columns else []
+    return docs.select("doc_id", "text", "lang", "source", *url, F.struct("*").alias("given"))

@@ -10,7 +10,7 @@ FIRST = 10**9
 
 
 def test_planted_cases_through_all_stages(spark, corpus_folder, tmp_path):
-    clean, base, passage = (" ".join(corpus.prose(seed, size)) for seed, size in ((1, 200), (2, 300), (3, 55)))
+    clean, base, passage = (" ".join(corpus.prose(seed, size)) for seed, size in ((1, 50_000), (2, 300), (3, 55)))
     own = [" ".join(corpus.prose(seed, 150)) for seed in (4, 5)]
     # Made up for the test: junk, an exact and a near copy, and three texts that share a passage.
     junk = ["BUY!! NOW!! " * 80, None, " "]
@@ -38,6 +38,26 @@ def test_planted_cases_through_all_stages(spark, corpus_folder, tmp_path):
     assert sorted(row.decoded_sha256 for row in encoded) == sorted(corpus.sha256(row.text) for row in mixed)
 
 
+def test_a_restart_redoes_only_the_unfinished_stages(spark, given_folder, tmp_path, monkeypatch):
+    started = []
+
+    def first(spark, docs, folder):
+        started.append("first")
+        return docs.select("doc_id")
+
+    def second(spark, docs, folder):
+        started.append("second")
+        if len(started) == 2:
+            raise InterruptedError
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, given_folder, str(tmp_path))
+    assert corpus_pipeline.run(spark, given_folder, str(tmp_path)).count() == len(corpus.given(given_folder))
+    assert started == ["first", "second", "second"]
+
+
 def test_empty_corpus(spark, tmp_path):
     corpus.documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     corpus.table(spark, [], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
