@@ -56,6 +56,8 @@ RECOMMEND_FOR_MOVIE = f"""
     WITH {tfidf()}, {COSINES}
     SELECT query_item_id AS page_item_id, rank, item_id, 5 * similarity AS score
     FROM {most_similar(10)} WHERE query_item_id IN (SELECT page_item_id FROM pair_requests)"""
+SIMILAR_MOVIES_FROM_SAVED_INDEX = f"""
+    SELECT page_item_id AS query_item_id, rank, item_id, score / 5 AS similarity FROM ({RECOMMEND_FOR_MOVIE})"""
 MOVIE_PAIR_SIMILARITY = f"""
     WITH {tfidf()}, {COSINES}
     SELECT query_item_id AS page_item_id, item_id, similarity

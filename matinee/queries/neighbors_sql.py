@@ -86,3 +86,19 @@ RECOMMEND_POPULAR = f"""
     WITH {matrix()}
     SELECT user_id, rank, item_id, score
     FROM (SELECT user_id FROM viewers ANTI JOIN user_means USING (user_id)), {best("popularity", "true")}"""
+SERVE_KNN_REQUESTS = f"""
+    WITH {matrix()}, {similarities("user")},
+    requests AS (
+        SELECT DISTINCT request_id, user_id, least(coalesce(list_size, 10), 100) AS wanted,
+               coalesce(exclude_seen, true) AS exclude_seen
+        FROM rec_requests),
+    pairs AS MATERIALIZED (
+        SELECT user_id, item_id FROM (FROM {REQUESTING_USERS} SEMI JOIN user_means USING (user_id)), item_means),
+    scores AS (
+        SELECT request_id, wanted, user_id, item_id, predicted_rating AS score, 'model' AS source
+        FROM requests JOIN {predictions("user", "pairs")} USING (user_id) LEFT JOIN cells USING (user_id, item_id)
+        WHERE rating IS NULL OR NOT exclude_seen
+        UNION ALL
+        SELECT request_id, wanted, user_id, item_id, score, 'popular'
+        FROM (FROM requests ANTI JOIN user_means USING (user_id)), popularity)
+    SELECT request_id, rank, user_id, item_id, score, source FROM {best("scores", "request_id", "wanted")}"""

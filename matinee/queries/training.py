@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.models import FactorModel, NeighborModel, Recommender, build_model
 from matinee.plans import comparison
-from matinee.plans.cross_validation import cross_validate, cross_validate_all, summarize_folds
+from matinee.plans.cross_validation import cross_validate, cross_validate_all, cross_validate_means, summarize_folds
 from matinee.plans.evaluation import Holdout, metrics_table
 from matinee.plans.training import train, train_all
 from matinee.runtime import scratch_folder
@@ -62,6 +62,11 @@ def train_all_models(spark: SparkSession, folder: str) -> DataFrame:
     return metrics_table(spark, rows).select(*HEADLINE, "coverage")
 
 
+def cross_validate_baselines(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating errors of the global, user and movie means on the same five folds, which any model has to beat."""
+    return cross_validate_means(read_table(spark, folder, "ratings"))
+
+
 def cross_validate_user_knn(spark: SparkSession, folder: str) -> DataFrame:
     """All metrics of user-based neighbours on each of five folds."""
     return _cross_validate(NeighborModel("user_based"), spark, folder)

@@ -49,6 +49,18 @@ def _cross_validated(side: str) -> str:
     )
 
 
+def _baselines(fold: int) -> str:
+    return f"""(
+    WITH {holdout(folds(filtered(valid())), f"fold = {fold}")},
+    guesses AS (
+        SELECT rating, baseline,
+               coalesce(CASE baseline WHEN 'user_mean' THEN u.mean WHEN 'item_mean' THEN i.mean END,
+                        (SELECT avg(rating) FROM history)) AS predicted_rating
+        FROM test LEFT JOIN user_means u USING (user_id) LEFT JOIN item_means i USING (item_id),
+             unnest(['global_mean', 'user_mean', 'item_mean']) AS baselines(baseline))
+    SELECT {fold} AS fold, baseline, {ERRORS} FROM guesses GROUP BY baseline)"""
+
+
 def _setting(side: str, k: int, min_common: int) -> str:
     return f"""(
     WITH {similarities(side, min_common)}
@@ -58,6 +70,7 @@ def _setting(side: str, k: int, min_common: int) -> str:
 TRAIN_USER_KNN = _trained_neighbors("user", holdout(split(filtered(valid()))))
 TRAIN_ITEM_KNN = _trained_neighbors("item", holdout(split(filtered(valid()))))
 TRAIN_CONTENT = trained_content(valid(), tfidf())
+CROSS_VALIDATE_BASELINES = " UNION ALL ".join(map(_baselines, range(1, 6)))
 CROSS_VALIDATE_USER_KNN = _cross_validated("user")
 CROSS_VALIDATE_ITEM_KNN_SUMMARY = f"""
     SELECT metric, count(value)::INT AS n_folds, avg(value) AS mean_value, stddev_samp(value) AS std_value

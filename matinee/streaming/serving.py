@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.models import Recommender
 from matinee.operators.factor_scoring import FactorPredictor
 from matinee.operators.metrics import distinct_ratings, error_measures, error_sums
-from matinee.operators.popularity import popular_lists
-from matinee.operators.skew import lookup
-from matinee.plans.serving import DEFAULT_LIST_SIZE, MAX_LIST_SIZE
-from matinee.runtime import counted, in_parallel, materialize
+from matinee.plans.serving import distinct_requests, lists_as_asked
+from matinee.runtime import counted, materialize
 from matinee.sources.versions import Table
 from matinee.streaming.job import StreamJob
 from matinee.streaming.ratings import DAY_SECONDS, dated_ratings
@@ -32,30 +28,13 @@ class RequestServer(StreamJob):
         self.answers = Table(spark, f"{output}/answers", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        size = F.least(F.coalesce("list_size", F.lit(DEFAULT_LIST_SIZE)), F.lit(MAX_LIST_SIZE))
-        options = {"list_size": size, "exclude_seen": F.coalesce("exclude_seen", F.lit(True))}
-        return stream.withColumns(options).where(F.col("list_size") >= 1).dropDuplicates(["request_id"])
+        return distinct_requests(stream)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         # Computing the batch also commits the ids seen, so it happens even when a replay finds it answered.
         requests = materialize(rows)
-        if self.answers.has_batch(batch):
-            return
-        named = requests.where(F.col("user_id").isNotNull())
-
-        def answer(exclude_seen: bool, n_requests: int) -> DataFrame:
-            asking = named.where(F.col("exclude_seen") == exclude_seen)
-            lists = self.model.recommend_each(asking, F.col("list_size"), exclude_seen)
-            if "source" not in lists.columns:
-                lists = lists.withColumn("source", F.lit(self.model.kind))
-            return lookup(asking, lists, "user_id", busiest=n_requests)
-
-        options = named.groupBy("exclude_seen").count().collect()
-        parts = in_parallel(self.spark, [partial(answer, *option) for option in options])
-        anonymous = popular_lists(requests.where(F.col("user_id").isNull()), self.model.matrix, MAX_LIST_SIZE)
-        parts.append(anonymous.withColumn("source", F.lit("popular")))
-        wanted = (part.where(F.col("rank") <= F.col("list_size")).select(*self.answers.schema.names) for part in parts)
-        self.answers.apply(reduce(DataFrame.unionByName, wanted), batch)
+        if not self.answers.has_batch(batch):
+            self.answers.apply(lists_as_asked(self.model, requests), batch)
 
     def result(self) -> DataFrame:
         return self.answers.read()
