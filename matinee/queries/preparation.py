@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from matinee.operators import ratings, splits
 from matinee.operators.matrix import rating_cells
 from matinee.queries.inputs import history, history_matrix
-from matinee.sources import synthetic
 from matinee.sources.tables import read_table
 
 
@@ -64,19 +63,3 @@ def centered_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How large and dense the matrix is for minimums of 0, 5, 10 and 20 ratings, to help choose one."""
     return ratings.dataset_summary(history(spark, folder))
-
-
-def synthetic_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """A stand-in catalogue of the rated movies, for trying content models before real metadata is available."""
-    return synthetic.synthetic_movies(history(spark, folder))
-
-
-def synthetic_viewers(spark: SparkSession, folder: str) -> DataFrame:
-    """Stand-in demographics of the raters, for environments that may not hold the real ones."""
-    return synthetic.synthetic_viewers(history(spark, folder))
-
-
-def synthetic_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """A heavily skewed load test: as many ratings as the history has, drawn over the real accounts and catalogue."""
-    viewers, movies = (read_table(spark, folder, name) for name in ("viewers", "movies"))
-    return synthetic.synthetic_ratings(viewers, movies, history(spark, folder).count())

@@ -5,8 +5,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from matinee.queries import preparation
+from matinee.queries import inputs
 from matinee.sources import synthetic
+from matinee.sources.tables import read_table
 from tests import brute_force
 from tests.comparing import assert_rows
 
@@ -17,7 +18,7 @@ def history(sample_folder):
 
 
 def test_one_movie_for_each_rated_id(spark, sample_folder, history):
-    movies = preparation.synthetic_movies(spark, sample_folder).toPandas()
+    movies = synthetic.synthetic_movies(inputs.history(spark, sample_folder)).toPandas()
     assert sorted(movies.item_id) == sorted(history.item_id.unique())
     assert (movies.title == "Movie_" + movies.item_id.astype(str)).all()
     assert movies.release_year.between(1970, 2023).all()
@@ -27,14 +28,15 @@ def test_one_movie_for_each_rated_id(spark, sample_folder, history):
 
 
 def test_one_viewer_for_each_rater(spark, sample_folder, history):
-    viewers = preparation.synthetic_viewers(spark, sample_folder).toPandas()
+    viewers = synthetic.synthetic_viewers(inputs.history(spark, sample_folder)).toPandas()
     assert sorted(viewers.user_id) == sorted(history.user_id.unique())
     assert viewers.age.between(18, 69).all()
     assert set(viewers.gender) == {"M", "F"} and set(viewers.occupation) == set(synthetic.OCCUPATIONS)
 
 
 def test_as_many_ratings_as_the_history_over_known_ids(spark, sample_folder, history):
-    ratings = preparation.synthetic_ratings(spark, sample_folder).toPandas()
+    viewers, movies = (read_table(spark, sample_folder, name) for name in ("viewers", "movies"))
+    ratings = synthetic.synthetic_ratings(viewers, movies, inputs.history(spark, sample_folder).count()).toPandas()
     assert len(ratings) == len(history)
     assert ratings.user_id.isin(pd.read_parquet(f"{sample_folder}/viewers.parquet").user_id).all()
     assert ratings.item_id.isin(pd.read_parquet(f"{sample_folder}/movies.parquet").item_id).all()
