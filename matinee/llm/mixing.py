@@ -57,7 +57,8 @@ def mix_sources(
     """The documents repeated at their ``repetition_rates``, with a ``copy`` number from 0, in a global random order.
 
     The order is that of the added ``shuffle_key``. It and the number of copies depend only on the seed and the
-    doc_id, or on the text where the id is null. So repeated rows are each copied the same number of times.
+    doc_id, or on the text where the id is null. So repeated rows are each copied the same number of times, and
+    their copies tie in the order, which puts them side by side.
     """
     rates, totals = measured(
         repetition_rates(docs, weights, budget), rows=F.count("*"), busiest=F.max("count"), rate=F.max("rate")

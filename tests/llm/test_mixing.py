@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.functions.hashing import uniform
 from matinee.llm import queries
 from matinee.llm.mixing import mix_sources, poisson_quantile, repetition_rates
 from tests.llm import corpus
@@ -42,6 +43,20 @@ def test_sources_reach_their_weights_with_poisson_counts(docs):
     assert mix.shuffle_key.is_monotonic_increasing and abs(np.corrcoef(mix.index, mix.doc_id)[0, 1]) < 0.03
 
 
+def test_each_document_has_the_copies_of_its_own_draw(docs):
+    # The corpus has 270,000 characters, of which the web has 200,000 and books have 40,000.
+    rates = {"web": 0.25 * 270_000 / 200_000, "books": 0.75 * 270_000 / 40_000}
+    draws = docs.select("doc_id", "source", uniform(42, "copies", "doc_id")).collect()
+    wanted = [(key, copy) for key, source, share in draws for copy in range(quantile(share, rates.get(source, 0)))]
+    assert sorted(map(tuple, mix_sources(docs, {"web": 1, "books": 3}).select("doc_id", "copy").collect())) == wanted
+
+
+def test_copies_of_repeated_rows_lie_side_by_side(docs):
+    some = docs.where("doc_id % 100 = 0")
+    rows = mix_sources(some.union(some), 1).collect()
+    assert rows and rows[::2] == rows[1::2]
+
+
 def test_mix_depends_on_the_seed_but_not_on_the_layout(docs, task_sizes):
     first = mix_sources(docs, 0.5).collect()
     assert mix_sources(docs, 0.5, seed=1).collect() != first

@@ -43,6 +43,15 @@ def test_rules_alone_decide_without_outcomes(spark):
     corpus.assert_clashes_survive(rows)
 
 
+def test_ties_between_rules_and_a_very_long_url(spark):
+    rules = [Rule("allow", "b.example", "/x/"), Rule("block", "example", "/x/y/")]
+    rules += [Rule("allow", "c.example"), Rule("block", "c.example")]
+    urls = ["https://b.example/x/y/z", "https://c.example/", f"https://{'a.' * 2000}c.example/{'x/' * 100_000}"]
+    pages = corpus.table(spark, list(enumerate(urls)), "page_id long, url string")
+    judged = judge_urls(pages, corpus.table(spark, [], OUTCOMES), rules).orderBy("page_id").collect()
+    assert [(row.rule, row.verdict) for row in judged] == [("b.example/x/", "allow"), *[("c.example/", "block")] * 2]
+
+
 def test_a_host_is_blocked_only_on_enough_evidence(spark, as_if_huge):
     hosts = {f"h{n}.spam.test": (19, 20) for n in range(6)} | {"fine.spam.test": (0, 200), "unlucky.d0.test": (1, 1)}
     hosts |= {f"h{n}.d{domain}.test": (n % 2, 20) for domain in range(8) for n in range(3)}
