@@ -41,7 +41,7 @@ from matinee.runtime import TaskSizes, counted, materialize, work_meter, written
 HALF_WIDTH = 4
 # A block of a tile holds about so many texts at most, however short they are.
 BLOCK_TEXTS = 1024
-# A circle with more components than this is crowded.
+# A circle with more members than this is crowded.
 CROWD = 32
 # Shingles whose holders are multiplied at a time.
 PRODUCT_WIDTH = 1024
@@ -242,25 +242,17 @@ def _circles(texts: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the circles that span more than one component."""
+    """The members of the circles that span more than one component, saying whether their circle ``is_crowded``."""
     mixed = with_groups(written(members, "circles"), "pivot", mixed=F.min("component") < F.max("component"))
-    return mixed.where("mixed").select(*members.columns)
+    return mixed.where("mixed").withColumn("is_crowded", F.col("count") > CROWD).drop("mixed", "count")
 
 
 def _in_families(members: DataFrame) -> DataFrame:
-    """The same circles, but with overlapping crowded ones merged, and without those that lie inside such a family.
-
-    A family's ``pivot`` is negative, unlike that of any circle.
-    """
-    crowded = with_groups(members, "pivot", components=F.count_distinct("component")).where(f"components > {CROWD}")
-    links, n_links = counted(crowded.selectExpr("-1 - pivot AS family", "text_id"))
-    if not n_links:
-        return members
-    placed = materialize(members.join(connected_components(links).toDF("text_id", "family"), "text_id", "left"))
-    inside = F.every(F.col("family").isNotNull()) & (F.min("family") == F.max("family"))
-    others = with_groups(placed, "pivot", inside=inside).where("NOT inside").select(*members.columns)
-    families = placed.dropna(subset="family").withColumn("pivot", F.col("family")).select(*members.columns)
-    return materialize(others.union(families.distinct()))
+    """Merge every circle whose members all lie in crowded ones into the first of those. Merging parts no pair."""
+    firsts = members.where("is_crowded").groupBy("text_id").agg(F.min("pivot").alias("first"))
+    family = F.when(F.count("first") == F.count("*"), F.min("first"))
+    merged = with_groups(members.join(firsts, "text_id", "left"), "pivot", family=family)
+    return materialize(merged.selectExpr("coalesce(family, pivot) AS pivot", "text_id", "component", "size").distinct())
 
 
 def _words(texts: pa.Array) -> Words:

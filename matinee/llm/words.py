@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matinee.functions.arrays import ranges, starts_of
-from matinee.llm.batches import cut_at
+from matinee.llm.batches import bytes_of, cut_at
 
 SPACES = r"\x20\x09-\x0D"
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -85,13 +86,15 @@ class Words:
         hashes[long] += np.add.reduceat(hashed(self.starts[words] + skipped, lengths[words] - skipped), starts_of(more))
         return hashes
 
+    def spelled(self) -> pa.Array:
+        """Every word as a byte string."""
+        bounds = np.append(np.column_stack([self.starts, self.starts + self.lengths]), len(self.data))
+        return cut_at(self.data, bounds).take(np.arange(0, 2 * len(self.starts), 2))
+
     def spaced(self) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all words with one space after each, and where each word starts, followed by the total."""
-        edges = np.zeros(len(self.data) + 1, np.int8)
-        edges[self.starts] = 1
-        edges[self.starts + self.lengths] -= 1
-        letters, ends = self.data[np.cumsum(edges[:-1], dtype=np.int8).view(bool)], np.cumsum(self.lengths)
-        return np.insert(letters, ends, ord(" ")), np.append(0, ends + np.arange(1, len(ends) + 1))
+        letters, offsets = bytes_of(self.spelled())
+        return np.insert(letters, offsets[1:], ord(" ")), offsets + np.arange(len(offsets))
 
     def grams(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``k`` words, and their number per text. A shorter text is one run, unless empty.
@@ -107,7 +110,7 @@ class Words:
 
     def numbered_grams(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Like ``grams``, with numbers that are equal exactly if the words are. They hold only among these texts."""
-        spelled = cut_at(*self.spaced()).dictionary_encode()
+        spelled = self.spelled().dictionary_encode()
         words, places, counts = self._padded(spelled.indices.to_numpy().astype(np.int64) + 1, k)
         grams, base = np.zeros(len(words) - k, np.int64), len(spelled.dictionary) + 1
         for offset in range(k):
