@@ -112,7 +112,8 @@ class QualityModel:
         prior = (alpha - own) / (alpha + beta - evidence.isNotNull().cast("int"))
         score = _posterior(evidence, prior)
         judged = {"text_score": own, "site_prior": prior, "score": score, "kept": F.round(score, 9) >= threshold}
-        return lookup(keyed.drop(site), sites.drop("count"), key, "left", **sizes).withColumns(judged).drop(key, site)
+        joined = lookup(keyed.drop(site), sites.drop("count"), key, "left", **sizes)
+        return joined.withColumns(judged).drop(key, site, ratio)
 
 
 def junk_signals(texts: pa.Array, unlikely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -51,7 +51,8 @@ def test_odd_rows_without_labels_are_kept_if_they_have_words(spark):
 
 def test_empty_table(spark):
     labels = corpus.table(spark, [], "doc_id long, quality int")
-    assert queries.with_quality(corpus.documents(spark, []), labels).collect() == []
+    scored = queries.with_quality(corpus.documents(spark, []), labels)
+    assert scored.collect() == [] and scored.columns[5:] == ["text_score", "site_prior", "score", "kept"]
 
 
 def test_accuracy_on_held_out_documents(spark, corpus_folder):
