@@ -16,7 +16,7 @@ from matinee.operators.impacts import search_longer_vectors
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.popularity import lists_from_ranking, top_rated_lists
 from matinee.operators.ratings import valid_ratings
-from matinee.operators.retrieval import Buckets, best_distinct, ranked, with_floor
+from matinee.operators.retrieval import Buckets, best_distinct, ranked
 from matinee.operators.skew import lookup
 from matinee.operators.term_index import TermIndex
 from matinee.operators.text import TextIndex, term_sums
@@ -119,27 +119,29 @@ def profile_lists(
     Movies that share no term with it fill short lists. Users who are not among the ``profile_vectors`` get the
     top-rated movies.
     """
+    chosen, depth = profiles.join(users, "user_id"), depth_of(users, n)
 
     def by_profile() -> DataFrame:
-        chosen = profiles.join(users, "user_id")
-        queries = chosen.select(F.col("user_id").alias("query_id"), "terms", _on_rating_scale(), depth_of(users, n))
-        if exclude_seen:
-            seen = matrix.cells_of(users).selectExpr("user_id AS query_id", "item_id")
-            matches = index.by_term.search(queries, n, seen, matrix.longest("user"), matrix.longest("item"))
-        else:
-            matches = index.by_term.search(queries, n)
-        found = materialize(best_distinct(matches, n))
-        short = with_floor(queries, found, n).where("floor <= 0").selectExpr("query_id AS user_id", "depth")
+        queries = chosen.select(F.col("user_id").alias("query_id"), "terms", _on_rating_scale(), depth)
+        if not exclude_seen:
+            return index.by_term.search(queries, n)
+        seen = matrix.cells_of(users).selectExpr("user_id AS query_id", "item_id")
+        return index.by_term.search(queries, n, seen, matrix.longest("user"), matrix.longest("item"))
+
+    def by_id() -> DataFrame:
+        supply = chosen.select("user_id", depth, index.by_term.sure_matches().alias("supply"))
+        short = supply.join(matrix.users, "user_id").where("supply < depth + n_cells").select("user_id", "depth")
         zeros = index.vectors.select("item_id", F.lit(0.0).alias("score"))
-        filler = lists_from_ranking(short, zeros, matrix, n, exclude_seen).select("user_id", "item_id", "score")
-        return best_distinct(found.drop("rank").union(filler), n).withColumn("source", F.lit("profile"))
+        filler = lists_from_ranking(materialize(short), zeros, matrix, n, exclude_seen)
+        return filler.select("user_id", "item_id", "score")
 
     def by_mean_rating() -> DataFrame:
-        newcomers = users.join(profiles, "user_id", "left_anti")
-        return materialize(top_rated_lists(newcomers, matrix, n, exclude_seen)).withColumn("source", F.lit("top_rated"))
+        return top_rated_lists(materialize(users.join(profiles, "user_id", "left_anti")), matrix, n, exclude_seen)
 
-    personal, fallback = in_parallel(users.sparkSession, [by_profile, by_mean_rating])
-    return personal.withColumnRenamed("query_id", "user_id").unionByName(fallback)
+    matches, filler, fallback = in_parallel(users.sparkSession, [by_profile, by_id, by_mean_rating])
+    personal = best_distinct(matches.union(filler), n).withColumnRenamed("query_id", "user_id")
+    fallback = fallback.withColumn("source", F.lit("top_rated"))
+    return personal.withColumn("source", F.lit("profile")).unionByName(fallback)
 
 
 def audiences(vectors: DataFrame, profiles: DataFrame, n: int = 100) -> DataFrame:

@@ -20,6 +20,7 @@ class Contest:
         floors: per query, the score that a match must exceed. It rises as matches are entered, so a search that reads
             it between its steps can leave out more and more.
         usual_depth: how many matches a typical query wants.
+        most_skips: how many members one query skips at most.
         n_scored: how many scores have been entered.
     """
 
@@ -32,6 +33,7 @@ class Contest:
         asking = arrays.positions_in(self._query_ids, skips["query_id"].to_numpy())
         skipped = arrays.positions_in(self._item_ids, skips["item_id"].to_numpy())
         pairs = self._pairs(asking, skipped)[(asking >= 0) & (skipped >= 0)]
+        self.most_skips = np.bincount(pairs // members.num_rows).max(initial=0)
         self._skipped = np.append(np.sort(pairs), np.iinfo(np.int64).max)
         depths = self.per_query("depth", n).clip(max=self.n)
         self.usual_depth = int(np.median(depths))
@@ -70,8 +72,9 @@ class Contest:
         allowed = np.flatnonzero(self._skipped[self._skipped.searchsorted(pairs)] != pairs)
         if len(allowed):
             self._raise_floors(queries[allowed], scores[allowed])
-            self._waiting.append((queries[allowed], members[allowed], scores[allowed]))
-            self._n_waiting += len(allowed)
+            leading = allowed[scores[allowed] > self.floors[queries[allowed]]]
+            self._waiting.append((queries[leading], members[leading], scores[leading]))
+            self._n_waiting += len(leading)
         if self._n_waiting > MAX_WAITING:
             self._waiting, self._n_waiting = [self._best()], 0
 

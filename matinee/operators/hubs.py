@@ -46,15 +46,17 @@ def with_nearest_by_hubs(
     ``on_lists`` gives at least the ``k`` nearest of the neighbours that share an ordinary feature.
     """
     keys, nearest_first, holders = asking.columns, best_first("similarity", "neighbor_id"), _holders(vectors)
-    jobs = [lambda: materialize(top_n(on_lists(), keys, nearest_first, k)), partial(_regions, holders, k + 1)]
-    listed, regions = in_parallel(asking.sparkSession, jobs)
-
-    floors = listed.where(F.col("rank") == k).select(*keys, (F.col("similarity") - TIE_MARGIN).alias("floor"))
+    listed, regions = in_parallel(asking.sparkSession, [on_lists, partial(_regions, holders, k + 1)])
+    floor = F.lit(0.0)
+    # With one hub, only k + 1 holders contend at all. That is too few to make waiting for the floors worthwhile.
+    if regions.sizes.sum() > k + 1:
+        listed = materialize(top_n(listed, keys, nearest_first, k))
+        asking = asking.join(listed.where(F.col("rank") == k).select(*keys, "similarity"), keys, "left")
+        floor = F.greatest(F.col("similarity") - TIE_MARGIN, floor)
     hubs = F.lit(vectors.hubs).cast("array<long>")
     probes, n_probes = counted(
-        asking.join(holders.select("id", "vector"), "id")
-        .join(floors, keys, "left")
-        .withColumn("floor", F.greatest("floor", F.lit(0.0)))
+        asking.select(*keys, floor.alias("floor"))
+        .join(holders.select("id", "vector"), "id")
         .withColumn("needed", F.array_position(hubs, F.col("feature")) - 1 if "feature" in keys else F.lit(ANY_AXIS))
         .withColumn("query_id", F.monotonically_increasing_id())
     )

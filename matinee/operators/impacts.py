@@ -96,6 +96,11 @@ def scales_of(counts: np.ndarray) -> np.ndarray:
     return np.sqrt(np.append(counts, 0) + 1.0)
 
 
+def counts_of(scales: np.ndarray) -> np.ndarray:
+    """How many vectors hold the terms with these scales."""
+    return np.rint(np.square(scales)) - 1
+
+
 def search_listed(contest: Contest, scales: np.ndarray) -> None:
     """Search one ``shard`` of a term index: its members are on the lists of those terms whose ``shards`` name it."""
     queries, members = (SparseVectors.of(side["terms"], side["weights"]) for side in (contest.queries, contest.members))

@@ -30,9 +30,13 @@ def search_by_leading_axes(contest: Contest) -> None:
     margin = ROUNDING_PER_AXIS * sketches.shape[1]
 
     order, done = np.argsort(-lengths, kind="stable"), OPENING_MEMBERS * contest.usual_depth
-    active, opening = np.arange(len(asking)), order[:done]
-    for chunk in arrays.chunks(len(active), QUERIES_AT_ONCE):
-        contest.enter_block(active[chunk], opening, asking[chunk] @ vectors[opening].T + offsets[chunk, None])
+    active, indifferent = np.flatnonzero(asking.any(axis=1)), np.flatnonzero(~asking.any(axis=1))
+    # For a zero vector all members tie, so only the lowest ids matter.
+    lowest_ids = np.arange(len(order))[: contest.n + contest.most_skips]
+    for group, opening in ((active, order[:done]), (indifferent, lowest_ids)):
+        for chunk in arrays.chunks(len(group), QUERIES_AT_ONCE * MEMBERS_AT_ONCE // len(opening)):
+            queries = group[chunk]
+            contest.enter_block(queries, opening, asking[queries] @ vectors[opening].T + offsets[queries, None])
     while done < len(order) and len(active):
         block = order[done : done + min(done, MEMBERS_AT_ONCE)]
         longest, done = lengths[block[0]], done + len(block)
@@ -58,6 +62,6 @@ def _sketches(*sides: np.ndarray) -> list[np.ndarray]:
 
 def _products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     products = np.empty(len(left_rows))
-    for chunk in arrays.chunks(len(products), arrays.CACHE_ELEMENTS // left.shape[1]):
+    for chunk in arrays.chunks(len(products), arrays.CACHE_ELEMENTS // max(left.shape[1], 1)):
         products[chunk] = np.einsum("ij,ij->i", left.take(left_rows[chunk], 0), right.take(right_rows[chunk], 0))
     return products

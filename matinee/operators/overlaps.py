@@ -85,9 +85,10 @@ class IndexTile:
         neighbors = members[once]
 
         products = np.repeat(query.ratings, lengths) * self.ratings[entries]
-        on_hubs = query.hub_ratings[:, None] * self.hub_ratings.take(neighbors, axis=1)
-        dots = np.bincount(slots, products)[once] + on_hubs.sum(axis=0)
-        n_common = np.bincount(slots)[once] + np.count_nonzero(on_hubs, axis=0)
+        dots, n_common = np.bincount(slots, products)[once], np.bincount(slots)[once]
+        for hub in np.flatnonzero(query.hub_ratings):
+            theirs = self.hub_ratings[hub].take(neighbors)
+            dots, n_common = dots + query.hub_ratings[hub] * theirs, n_common + (theirs > 0)
 
         kept = np.flatnonzero((n_common >= self.min_common) & (self.ids[neighbors] != query.id))
         similarity = np.minimum(dots[kept] / (query.norm * self.norms[neighbors[kept]]), 1.0)

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.hashing import hex_draw
-from matinee.functions.ranking import best_first, depth_of, shortlist, top_n, with_shortlist
+from matinee.functions.ranking import best_first, depth_of, rounded, shortlist, top_n, with_shortlist
 from matinee.functions.scale import NEUTRAL_RATING
 from matinee.operators.matrix import RatingMatrix
-from matinee.operators.skew import lookup, with_positions
-from matinee.runtime import counted
+from matinee.operators.skew import lookup, with_positions, with_running_total
+from matinee.runtime import TaskSizes, counted
 
 TOP_RATED_MINIMUM = 5
 
@@ -54,10 +54,18 @@ def lists_from_ranking(
         return with_shortlist(users.select("user_id"), scores, n)
     depth, own_depth = n + matrix.longest("user"), (depth_of(users, n) + F.zeroifnull("n_cells")).cast("int")
     places = users.join(matrix.users, "user_id", "left").withColumn("rank", F.explode(F.sequence(F.lit(1), own_depth)))
-    listed = lookup(places.select("user_id", "rank"), shortlist(scores, depth), "rank", table_rows=depth)
+    listed = lookup(places.select("user_id", "rank"), _first(scores, depth), "rank", table_rows=depth)
     return top_n(listed.join(matrix.cells_of(users), ["user_id", "item_id"], "left_anti"), ["user_id"], best_first(), n)
 
 
+def _first(scores: DataFrame, depth: int) -> DataFrame:
+    """The ``shortlist`` of that ``depth``. One that is too long for a single task is numbered range by range."""
+    if depth <= TaskSizes.of(scores.sparkSession).broadcast_rows:
+        return shortlist(scores, depth)
+    ahead = with_running_total(scores.withColumn("order", -rounded("score")), ["order", "item_id"], F.lit(1), "ahead")
+    return ahead.where(F.col("ahead") < depth).selectExpr("int(ahead + 1) AS rank", *scores.columns)
+
+
 def random_lists(users: DataFrame, movies: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
     """``n`` different movies for each of the distinct ``users``, drawn uniformly and independently per user.
 

@@ -13,12 +13,12 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import arrays
 from matinee.functions.ranking import top_n
-from matinee.operators.impacts import ImpactLists, Probes, SparseVectors, scales_of, search_listed
+from matinee.operators.impacts import ImpactLists, Probes, SparseVectors, counts_of, scales_of, search_listed
 from matinee.operators.retrieval import Buckets, best_distinct
 from matinee.operators.skew import lookup
 from matinee.runtime import LocalLock, TaskSizes, counted, in_parallel, materialize, measured, written
@@ -32,7 +32,9 @@ POSTING_COST = 1 / 8
 # An approximate search tries each of these optimisms on so many queries.
 OPTIMISMS = (0.5, 0.6, 0.7, 0.8, 0.85, 0.9, 0.95, 1.0)
 CALIBRATION_QUERIES = 256
-DIRECTORY_SCHEMA = "term long, shard long, impact double, postings long, scale double"
+# A term with a lower weight may give scores that round to 0.
+FAINT = 1e-3
+DIRECTORY_SCHEMA = "term long, stored_in long, impact double, postings long, scale double"
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,8 @@ class TermShards:
 
     Attributes:
         postings: per ``shard`` and movie, its ``item_id``, ``terms`` and ``weights``, and each term's ``shards``.
-        directory: per block, its ``term``, ``shard``, highest ``impact``, ``postings`` and the term's ``scale``.
+        directory: per block, its ``term`` with its ``scale``, the shard that it is ``stored_in``, its highest
+            ``impact``, and at most how many ``postings`` it has.
         copies: how many of the movies with one vector are indexed, or None if no movie was left out.
     """
 
@@ -73,7 +76,7 @@ class TermShards:
     def search(self, queries: DataFrame, n_queries: int, n: int, skips: DataFrame | None, busiest: int) -> DataFrame:
         """``TermIndex.search`` for materialised queries with a ``floor`` and an ``optimism``."""
         blocks = self.blocks
-        directory = ImpactLists(blocks["term"], blocks["impact"], blocks["shard"])
+        directory = ImpactLists(blocks["term"], blocks["impact"], blocks["stored_in"])
         scales = np.ones(blocks["term"].max(initial=0) + 2)
         scales[blocks["term"]] = blocks["scale"]
         is_short = np.bincount(blocks["term"], blocks["postings"], len(scales)) <= n
@@ -84,7 +87,7 @@ class TermShards:
             return _promising_shards(probes, floors.to_numpy(), directory, is_short.take(probes.terms, mode="clip"))
 
         members = self.postings.withColumn("bucket", F.col("shard"))
-        sizes, places = np.bincount(blocks["shard"], blocks["postings"], 1), members.select("item_id", "bucket")
+        sizes, places = np.bincount(blocks["stored_in"], blocks["postings"], 1), members.select("item_id", "bucket")
         if skips is not None:
             skips = lookup(skips, places, "item_id", busiest=busiest, table_rows=sizes.sum())
         promising = route("terms", "weights", "optimism", "floor")
@@ -117,6 +120,15 @@ class TermIndex:
         asking, shards = in_parallel(queries.sparkSession, jobs)
         return shards.search(*asking, n, skips, per_movie)
 
+    def sure_matches(self) -> Column:
+        """For a query, at least how many movies score clearly above 0: those on the longest list that it weighs."""
+        blocks = self.shards().blocks
+        counts = np.zeros(blocks["term"].max(initial=0) + 1, np.int64)
+        counts[blocks["term"]] = counts_of(blocks["scale"])
+        lengths = F.from_json(F.lit(str(counts.tolist())), "array<long>")
+        weighed = F.zip_with("terms", "weights", lambda term, weight: F.when(weight > FAINT, F.get(lengths, term)))
+        return F.zeroifnull(F.array_max(weighed))
+
     def optimism_for(self, movies: DataFrame, n: int, recall: float, seed: int) -> float:
         """The lowest optimism with which a bounded sample of querying ``movies`` finds ``recall`` of its ``n`` others.
 
@@ -175,7 +187,7 @@ class _Layout:
         blocks = np.flatnonzero(np.diff(terms, prepend=-1) | np.diff(shards, prepend=-1))
         postings = np.add.reduceat(-(-self.postings // spans)[bands], blocks)
         columns = [terms[blocks], shards[blocks], self.impacts[bands[blocks]], postings, self.scales[terms[blocks]]]
-        return pa.table(columns, ["term", "shard", "impact", "postings", "scale"])
+        return pa.table(columns, ["term", "stored_in", "impact", "postings", "scale"])
 
 
 def _scales(vectors: DataFrame) -> np.ndarray:

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matinee.runtime import work_meter
+from matinee.runtime import shuffle_partitions, work_meter
 
 MAX_TASKS = 200_000
+# More tasks than so many per core or shuffle partition balance no better, so further tiles share one.
+MAX_WAVES = 8
 
 # A run of output rows, as one NumPy or Arrow array for each column.
 Columns = Mapping[str, Any]
@@ -34,8 +36,10 @@ def map_tiles(
     number, not by hash: they are few and heavy, so a hash collision would double the length of the stage. A null
     array arrives as an empty one.
     """
-    output = StructType.fromDDL(schema)
-    arrow_output, meter = to_arrow_schema(output), work_meter(left.sparkSession)
+    output, spark = StructType.fromDDL(schema), left.sparkSession
+    arrow_output, meter = to_arrow_schema(output), work_meter(spark)
+    if not left_is_dealt:
+        tasks = min(tasks, MAX_WAVES * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         parts = function(left_rows, right_rows) if left_rows.num_rows else ()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from matinee import ContentModel, TextIndex
 from matinee.functions.text import content_text, genre_list, title_year
 from matinee.operators import content
+from matinee.operators.popularity import top_rated_lists
 from matinee.operators.text import with_keywords
 from tests import brute_force, samples
 from tests.comparing import assert_rows
@@ -75,6 +76,13 @@ def test_lists_from_profiles_and_from_top_rated_movies(spark, model, catalogue,
     assert_rows(lists.drop_columns("source"), wanted)
 
 
+def test_a_ranking_too_long_to_broadcast_gives_the_same_lists(spark, model, task_sizes):
+    users = frame(spark, "user_id", [(samples.HEAVY_USER,), (3,), (samples.NEWCOMER,)])
+    wanted = top_rated_lists(users, model.matrix).toArrow()
+    task_sizes(broadcast_rows=0)
+    assert_rows(top_rated_lists(users, model.matrix), wanted)
+
+
 def test_approximate_search_skips_most_pairs_and_keeps_its_recall(spark, work):
     random = np.random.default_rng(0)
     titles = [" ".join(f"word{number}" for number in random.integers(0, 300, 3)) for _ in range(3000)]

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import HotKeys, lookup
+from matinee.operators.skew import HotKeys, lookup, with_running_total
 from matinee.runtime import INITIAL_PARTITIONS, shared_folder, task_count
 from tests.comparing import assert_rows
 
@@ -69,3 +69,10 @@ def test_cluster_uses_its_own_checkpoint_folder_or_is_refused():
 @pytest.mark.parametrize(("work", "tasks"), [(0, 2), (500, 32), (50_000, 100), (100_001, 200), (10**9, 10**6)])
 def test_tasks_grow_with_the_work(work, tasks):
     assert task_count(cluster_session({}), work, per_task=1000) == tasks
+
+
+def test_a_running_total_continues_across_ranges(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(1000).selectExpr("id * 7 % 1000 AS place")
+    totals = with_running_total(rows, ["place"], F.col("place"), "before")
+    assert_rows(totals, [(place, sum(range(place))) for place in range(1000)])
