@@ -7,12 +7,15 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from matinee import FactorModel
 from matinee.operators.matrix import OTHER_SIDE
 from matinee.operators.similarity import approximate_neighbors
+from matinee.plans.evaluation import Holdout, evaluate, metrics_table
 from matinee.queries import content, factors, fusion, neighbors, training
 from matinee.queries.inputs import history_matrix
 from tests import brute_force
@@ -276,6 +279,15 @@ def test_several_models_on_the_same_folds(spark, sample_folder, history, catalog
             assert_metrics(rows[name, fold], wanted, name)
 
 
+def test_non_negative_lists_on_a_fold_with_enough_users(spark, folder_of):
+    ratings, movies = (pq.read_table(f"{folder_of('sf0.01')}/{name}.parquet") for name in ("ratings", "movies"))
+    train, test = brute_force.folds(brute_force.filtered(brute_force.valid(ratings), 20))[0]
+    assert test.user_id.nunique() >= 200
+    holdout = Holdout.given(*(spark.createDataFrame(pa.Table.from_pandas(part)) for part in (train, test)))
+    (row,) = metrics_table(spark, [evaluate(FactorModel("nmf").fit(holdout.train), holdout)]).collect()
+    assert_metrics(row, Exact(train, Catalogue(movies, [])).metrics("nmf", test), "nmf")
+
+
 def test_model_comparison(spark, sample_folder, history, catalogue):
     train, test = brute_force.split(brute_force.filtered(history, 10))
     models, rows = Exact(train, catalogue), training.compare_models(spark, sample_folder).collect()
