@@ -12,20 +12,22 @@ Its members are then split by all their hexadecimal digits but a few, into bucke
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from matinee.arguments import require_positive
 from matinee.functions import arrays
 from matinee.functions.names import quoted, unused_name
-from matinee.llm.batches import computed, text_of
+from matinee.llm.batches import bytes_of, computed, text_of
 from matinee.llm.golay import with_nearby_indices
 from matinee.llm.groups import connected_components, with_groups
-from matinee.llm.words import ascii_lower, words_of
+from matinee.llm.words import Words
 from matinee.operators.skew import lookup
 from matinee.runtime import materialize, measured, written
 
@@ -33,6 +35,7 @@ from matinee.runtime import materialize, measured, written
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 HEX_DIGITS = 16
 MAX_DISTANCE = 3
+HASH_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -59,17 +62,8 @@ class SimHash:
         A bit is set if it is set in the XXH64 (seed 42) of over half the shingles, repeats included, so a tied vote
         gives 0. A to Z are lower-cased. A text that is null or has no words has the fingerprint zero.
         """
-        size, name = self.shingle_words, unused_name("hashes", docs)
-
-        def hashes(words: Column) -> Column:
-            firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-            shingles = F.transform(firsts, lambda at: F.xxhash64(F.concat_ws(" ", F.slice(words, at, size))))
-            return F.when(F.size(words) > 0, shingles).otherwise(F.array())
-
-        # Spark cannot hand nested lambdas to Python, and the generator keeps it from inlining them.
-        hashed = docs.withColumn(name, F.explode(F.transform(F.array(words_of(ascii_lower(text_of()))), hashes)))
-        bits = computed(majority_bits, "long", F.col(name))
-        return hashed.withColumn("fingerprint", F.lpad(F.lower(F.hex(bits)), HEX_DIGITS, "0")).drop(name)
+        bits = computed(self._fingerprints, "long", text_of())
+        return docs.withColumn("fingerprint", F.lpad(F.lower(F.hex(bits)), HEX_DIGITS, "0"))
 
     def group(self, rows: DataFrame) -> DataFrame:
         """Add the smallest doc_id that each row's ``fingerprint`` reaches as ``component_id``, and ``kept``.
@@ -122,6 +116,16 @@ class SimHash:
             parts = with_nearby_indices(parts, F.col("lead"), "near_lead").withColumn("lead", F.col("near_lead"))
         return parts.select("node", (F.shiftleft("turn", 48) + F.shiftleft("lead", 16) + F.col("index")).alias("key"))
 
+    def _fingerprints(self, texts: pa.Array) -> pa.Array:
+        """Once its words are single-spaced, every shingle is a slice of its text, and is hashed where it lies."""
+        words = Words.split(*bytes_of(pc.ascii_lower(texts)))
+        (data, places), sizes = words.spaced(), np.minimum(words.counts, self.shingle_words)
+        counts = np.where(sizes > 0, words.counts - sizes + 1, 0)
+        firsts = arrays.ranges(arrays.starts_of(words.counts), counts)
+        spans = map(slice, memoryview(places[firsts]), memoryview(places[firsts + np.repeat(sizes, counts)] - 1))
+        hashes = map(xxh64_intdigest, map(data.tobytes().__getitem__, spans), repeat(HASH_SEED))
+        return majority_bits(arrays.list_column(counts, np.fromiter(hashes, np.uint64, len(firsts))))
+
     def _split(self, fingerprints: DataFrame) -> DataFrame:
         """Each fingerprint without any ``distance`` of its digits. At most 16 ** ``distance`` share such a ``rest``."""
         blanks = [sum(15 << 4 * digit for digit in digits) for digits in combinations(range(HEX_DIGITS), self.distance)]
