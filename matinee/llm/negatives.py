@@ -2,8 +2,8 @@
 
 A shard of the vectors is held as one column per dimension. An anchor reads the columns in the order of its own
 components, largest magnitude first. The unread columns can add no less and no more than their minima and maxima allow,
-so every partial score brackets the final one. A row leaves the candidate bitmap once its bracket misses all windows of
-scores that are wanted, or lies below enough rows that are sure to end inside them.
+nor than the lengths involved, so every partial score brackets the final one. A row leaves the candidate bitmap once its
+bracket misses all windows of scores that are wanted. Windows narrow on the way, when a few leading rows are finished.
 
 Blocks of anchors meet the shards in tiles of bounded size, which return only their winners. Shards are cut by id, so a
 label or a vector that a third of all rows share is spread like any other.
@@ -32,6 +32,8 @@ POSITIVE_SCHEMA = "anchor_id long, positive_id long, positive_score long"
 TRIPLET_SCHEMA = f"{POSITIVE_SCHEMA}, negative_id long, negative_score long"
 # Columns that are read between two updates of the bitmap.
 DIMENSIONS_AT_ONCE = 8
+# So many leading rows per place in a list are finished, once only this share of the anchor's length is unread.
+LEADERS_PER_PLACE, UNREAD_LENGTH = 4, 0.45
 # Scores stay below this, so that neither they nor their brackets overflow.
 SCORE_LIMIT = 2**61
 
@@ -148,9 +150,10 @@ class VerticalScan:
     """Integer vectors as one column per dimension. ``n_read`` counts the components that searches have read."""
 
     def __init__(self, vectors: np.ndarray):
-        self.columns, self.n_read = np.ascontiguousarray(vectors.T), 0
         some = vectors if len(vectors) else np.zeros((1, vectors.shape[1]), vectors.dtype)
-        self.extremes = np.stack([some.min(axis=0), some.max(axis=0)])
+        self.extremes, self.longest = np.stack([some.min(axis=0), some.max(axis=0)]), _length(some).max()
+        narrowest = np.min_scalar_type(-1 - int(np.abs(self.extremes).max()))
+        self.columns, self.n_read = np.ascontiguousarray(vectors.T, narrowest), 0
 
     def best_in_windows(
         self, anchor: np.ndarray, bitmap: np.ndarray, windows: Sequence[ScoreWindow], n: int
@@ -158,27 +161,50 @@ class VerticalScan:
         """Per window, the ``n`` best rows of ``bitmap`` that score within it, and their scores. Lower rows win ties."""
         order = np.argsort(-np.abs(anchor), kind="stable")[: np.count_nonzero(anchor)]
         contributions = np.sort(anchor[order] * self.extremes[:, order], axis=0)
-        rows = np.flatnonzero(bitmap)
+        rows, narrowed = np.flatnonzero(bitmap), None
         scores = np.zeros(len(rows), np.int64)
         for step in arrays.chunks(len(order), DIMENSIONS_AT_ONCE):
-            for dimension in order[step]:
-                scores += anchor[dimension] * self.columns[dimension].take(rows)
-                self.n_read += len(rows)
-            least, most = contributions[:, step.stop :].sum(axis=1)
-            bitmap = _may_win(scores + least, scores + most, windows, n)
-            rows, scores = rows[bitmap], scores[bitmap]
+            scores += self._read(anchor, order[step], rows)
+            unread = order[step.stop :]
+            if narrowed is None and _length(anchor[unread]) <= UNREAD_LENGTH * _length(anchor):
+                narrowed = self._narrowed(windows, n, anchor, unread, rows, scores)
+            reach = math.ceil(_length(anchor[unread]) * self.longest)
+            least, most = contributions[:, step.stop :].sum(axis=1).clip(-reach, reach).tolist()
+            bitmap = np.zeros(len(rows), bool)
+            for low, high in narrowed or windows:
+                if low <= high:
+                    bitmap |= (scores >= low - most) & (scores <= high - least)
+            if not bitmap.all():
+                rows, scores = rows[bitmap], scores[bitmap]
         ranking = np.argsort(-scores, kind="stable")
         rows, scores = rows[ranking], scores[ranking]
         places = (np.flatnonzero((scores >= low) & (scores <= high))[:n] for low, high in windows)
         return [(rows[best], scores[best]) for best in places]
 
-
-def _may_win(lowest: np.ndarray, highest: np.ndarray, windows: Sequence[ScoreWindow], n: int) -> np.ndarray:
-    """Which rows, whose scores will end between ``lowest`` and ``highest``, can be among a window's first ``n``."""
-    bitmap = np.zeros(len(lowest), bool)
-    for low, high in windows:
-        if low <= high:
-            inside = lowest[(lowest >= low) & (highest <= high)]
-            to_reach = np.partition(inside, -n)[-n] if len(inside) >= n else low
-            bitmap |= (highest >= to_reach) & (lowest <= high)
-    return bitmap
+    def _read(self, anchor: np.ndarray, dimensions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """What some columns add to the scores of some rows."""
+        self.n_read += len(dimensions) * len(rows)
+        return sum(anchor[dimension] * self.columns[dimension].take(rows) for dimension in dimensions)
+
+    def _narrowed(
+        self,
+        windows: Sequence[ScoreWindow],
+        n: int,
+        anchor: np.ndarray,
+        unread: np.ndarray,
+        rows: np.ndarray,
+        scores: np.ndarray,
+    ) -> list[ScoreWindow]:
+        """Finish the rows that lead each window so far. If ``n`` of all those end inside, no lower score is wanted."""
+        is_finished, count = np.zeros(len(rows), bool), LEADERS_PER_PLACE * n
+        for _, high in windows:
+            below = np.flatnonzero(scores <= high)
+            is_finished[below[np.argpartition(-scores[below], count)[:count]] if len(below) > count else below] = True
+        exact = np.sort(scores[is_finished] + self._read(anchor, unread, rows[is_finished]))
+        ends = (exact.searchsorted(high, "right") for _, high in windows)
+        return [(max(low, int(exact[end - n])) if end >= n else low, high) for (low, high), end in zip(windows, ends)]
+
+
+def _length(vectors: np.ndarray) -> np.ndarray:
+    """The Euclidean lengths of integer vectors, rounded up."""
+    return np.linalg.norm(vectors.astype(float), axis=-1) * (1 + 1e-9)

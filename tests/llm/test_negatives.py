@@ -53,6 +53,16 @@ def test_scan_leaves_most_components_unread_if_a_few_dimensions_matter():
     assert scan.n_read < 0.2 * vectors.size
 
 
+def test_scan_leaves_much_unread_even_if_all_dimensions_are_alike():
+    vectors = np.random.default_rng(0).normal(size=(15_000, 64))
+    vectors = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(int)
+    scan, window = VerticalScan(vectors), HardNegatives().window(25_000)
+    for anchor in vectors[:20]:
+        ((_, found),) = scan.best_in_windows(anchor, np.ones(len(vectors), bool), [window], 10)
+        assert found.tolist() == sorted((score for score in vectors @ anchor if score <= window[1]), reverse=True)[:10]
+    assert scan.n_read < 0.6 * 20 * vectors.size
+
+
 def test_windows_round_inwards():
     assert [HardNegatives().window(score) for score in (10, 11, 0, -11)] == [(3, 9), (4, 9), (0, 0), (-3, -10)]
     with pytest.raises(ValueError):
