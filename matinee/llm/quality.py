@@ -22,12 +22,12 @@ from matinee.functions.names import unused_name
 from matinee.llm.batches import Kernel, bytes_of, computed, text_of
 from matinee.llm.logistic import fit_monotone, label_shares, labelled_sample
 from matinee.llm.shrinkage import shrunk_rates
-from matinee.llm.spelling import unlikely_letters, unlikely_trigrams, with_random_letters
+from matinee.llm.spelling import noise_shares, unlikely_trigrams, with_random_letters
 from matinee.llm.words import Words, between, distinct_per_text, is_space, sums_per_text
 from matinee.operators.skew import lookup
 from matinee.runtime import materialize, measured, written
 
-SIGNALS = ("capitals", "digits", "symbols", "symbol_words", "overlong_words", "stutter", "repeated_phrases", "spelling")
+SIGNALS = ("capitals", "digits", "symbols", "symbol_words", "overlong_words", "stutter", "repeated_phrases", "noise")
 # A signal enters the model as a ramp between every two successive shares, so its effect can be any rising curve.
 KNOTS = np.array([0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 1.0])
 # The ASCII punctuation that is rare in prose.
@@ -130,7 +130,6 @@ def junk_signals(texts: pa.Array, unlikely: np.ndarray) -> tuple[np.ndarray, np.
     # Scripts that are written without spaces have long words by nature, so only ASCII ones count.
     overlong = words.lengths * ((words.lengths > OVERLONG_BYTES) & (data[words.starts] < 128))
     ink, n_words = n_bytes - sums_per_text(spaces, n_bytes) + 12, words.counts + 2
-    n_unlikely, n_letters = unlikely_letters(data, offsets, unlikely)
     shares = {
         "capitals": sums_per_text(between(data, "A", "Z"), n_bytes) / ink,
         "digits": sums_per_text(between(data, "0", "9"), n_bytes) / ink,
@@ -139,7 +138,7 @@ def junk_signals(texts: pa.Array, unlikely: np.ndarray) -> tuple[np.ndarray, np.
         "overlong_words": sums_per_text(overlong, words.counts) / ink,
         "stutter": sums_per_text(stutter, words.counts) / n_words,
         "repeated_phrases": (n_phrases - distinct_per_text(phrases, n_phrases)[1]) / n_words,
-        "spelling": n_unlikely / (n_letters + 40),
+        "noise": noise_shares(data, offsets, unlikely),
     }
     return np.column_stack([shares[name] for name in SIGNALS]), words.counts
 

@@ -1,4 +1,4 @@
-"""How good documents spell their words: a model of letter trigrams, which tells language from keyboard noise."""
+"""How good documents spell their words: a model of letter trigrams, which tells language from random letters."""
 
 from __future__ import annotations
 
@@ -20,6 +20,10 @@ GAP, FOREIGN, N_SYMBOLS = 0, 27, 28
 UNLIKELY_RATIO = 8
 # What a shorter context predicts counts as so many observations of a longer one.
 SMOOTHING = 2.0
+# The chance that two letters of a text are equal is below the first value in noise, and above the second in a language.
+NOISE_COINCIDENCE, LANGUAGE_COINCIDENCE = 0.045, 0.055
+# Shares are damped by so many imagined ordinary letters, so that one odd word does not condemn a very short text.
+DAMPING_LETTERS = 40
 
 _SYMBOLS = np.where(np.arange(256) < 128, GAP, FOREIGN).astype(np.uint16)
 _SYMBOLS[list(string.ascii_letters.encode())] = np.tile(np.arange(1, FOREIGN), 2)
@@ -52,10 +56,19 @@ def unlikely_trigrams(texts: DataFrame) -> np.ndarray:
     return unlikely.ravel()
 
 
-def unlikely_letters(data: np.ndarray, offsets: np.ndarray, unlikely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the texts at ``offsets``, how many of their letters end an ``unlikely`` trigram, and how many they have."""
-    trigrams, symbols = _trigrams(data, offsets)
-    return sums_per_text(unlikely.take(trigrams), np.diff(offsets)), sums_per_text(symbols != GAP, np.diff(offsets))
+def noise_shares(data: np.ndarray, offsets: np.ndarray, unlikely: np.ndarray) -> np.ndarray:
+    """For the texts at ``offsets``, the share of their letters that end an ``unlikely`` trigram.
+
+    A language that was not learned has many such letters too. But it prefers some letters to others, as all languages
+    do, so the share counts only as far as a text uses the alphabet evenly.
+    """
+    (trigrams, symbols), lengths = _trigrams(data, offsets), np.diff(offsets)
+    cells = np.repeat(N_SYMBOLS * np.arange(len(lengths)), lengths) + symbols
+    letters = np.bincount(cells, minlength=N_SYMBOLS * len(lengths)).reshape(-1, N_SYMBOLS)[:, 1:].astype(float)
+    n_letters = letters.sum(axis=1)
+    coincidence = (letters * (letters - 1)).sum(axis=1) / np.maximum(n_letters * (n_letters - 1), 1)
+    evenness = np.interp(coincidence, (NOISE_COINCIDENCE, LANGUAGE_COINCIDENCE), (1, 0))
+    return evenness * sums_per_text(unlikely.take(trigrams), lengths) / (n_letters + DAMPING_LETTERS)
 
 
 def with_random_letters(texts: pa.Array) -> pa.Array:
