@@ -91,14 +91,14 @@ class QualityModel:
         """Add each document's ``text_score`` and ``site_prior``, their posterior ``score``, and whether it is ``kept``.
 
         ``host`` and ``section`` say where a document is from; nulls form a site of their own. Every document's text
-        score counts toward the priors of the others, so the rows are stored with their evidence, which is far cheaper
-        without ``keep_text``. A document is kept from a score of ``threshold`` on, that one included. One without words
-        scores 0 and says nothing about its site.
+        score counts toward the priors of the others, so the evidence is needed twice. It is stored, unless that would
+        mean storing the corpus in order to ``keep_text``; then texts are read twice. A document is kept from a score of
+        ``threshold`` on, that one included. One without words scores 0 and says nothing about its site.
         """
         key, site, ratio = (unused_name(name, docs) for name in ("section", "site", "evidence"))
         place = F.to_json(F.struct(host.alias("host"), section.alias("section")))
         keyed = docs.withColumns({key: F.xxhash64(place), site: F.xxhash64(host), ratio: self.evidence()})
-        keyed, evidence = written(keyed if keep_text else keyed.drop("text"), "evidence"), F.col(ratio)
+        keyed, evidence = keyed if keep_text else written(keyed.drop("text"), "evidence"), F.col(ratio)
         own = _posterior(evidence, F.lit(self.good_share))
         counts = keyed.groupBy(F.col(site).alias("host"), key).agg(
             F.count("*").alias("count"), F.sum(own).alias("hits"), F.count(evidence).alias("trials")
