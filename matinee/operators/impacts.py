@@ -8,11 +8,17 @@ The mass is best taken of the side with fewer terms. Either way, a list entry ha
 that list, and every match is on some list where impact times pull reaches its score. Lists are ordered by impact and
 read block by block, until a block's maximum is too low (Ding and Suel, 2011). As in MaxScore (Turtle and Flood, 1995),
 a query also skips its last terms, once these cannot reach its floor by themselves.
+
+Gathering the terms of one pair costs far more than a cell of a matrix product. So a list that many queries want is
+screened for all of them at once, in single precision, and only the pairs that may beat a floor are summed exactly.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +30,13 @@ from matinee.operators.contest import Contest
 FIRST_BLOCK = 4
 PAIRS_AT_ONCE = 1 << 16
 # Limits on the queries that walk together: their bitmap of members met, and their vectors spelled out densely.
-BITMAP_CELLS, DENSE_CELLS = 1 << 24, 1 << 19
+BITMAP_BITS, DENSE_CELLS = 1 << 28, 1 << 22
+# Queries take so many steps alone, which gives them floors, before they read the busy lists together.
+FIRST_STEPS = 3
+# A list is busy if so many queries want so many pairs of it in all.
+BUSY_READERS, BUSY_PAIRS = 8, 1 << 14
+# It is screened in blocks that grow by so many entries up to a limit, and floors rise after so many blocks.
+BLOCK_STEP, LARGEST_BLOCK, BLOCKS_AT_ONCE = 64, 384, 4
 
 
 @dataclass(frozen=True)
@@ -47,6 +59,36 @@ class SparseVectors:
     def ratios(self, scales: np.ndarray) -> np.ndarray:
         return self.weights / scales.take(self.terms, mode="clip")
 
+    @cached_property
+    def starts(self) -> np.ndarray:
+        return arrays.starts_of(self.lengths)
+
+    def spelled_out(self, chunk: slice, n_terms: int) -> np.ndarray:
+        """A run of the vectors as the rows of a dense matrix."""
+        entries = slice(*self.owners.searchsorted([chunk.start, chunk.stop]))
+        dense = np.zeros((chunk.stop - chunk.start, n_terms))
+        dense[self.owners[entries] - chunk.start, self.terms[entries]] = self.weights[entries]
+        return dense
+
+    def as_columns(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms that the ``chosen`` vectors hold, and a single-precision matrix of those terms by these vectors."""
+        lengths = self.lengths[chosen]
+        entries = arrays.ranges(self.starts[chosen], lengths)
+        is_held = np.bincount(self.terms[entries]) > 0
+        places = np.cumsum(is_held) - 1
+        columns = np.zeros((places[-1] + 1, len(chosen)), np.float32)
+        columns[places[self.terms[entries]], arrays.owners(lengths)] = self.weights[entries]
+        return np.flatnonzero(is_held), columns
+
+    def products(self, chosen: np.ndarray, dense: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The product of each of the ``chosen`` vectors, none of them empty, with its own one of the dense ``rows``."""
+        products, lengths, offsets = np.empty(len(chosen)), self.lengths[chosen], rows * dense.shape[1]
+        for part in arrays.chunks(len(chosen), arrays.CACHE_ELEMENTS * len(chosen) // max(2 * lengths.sum(), 1)):
+            entries = arrays.ranges(self.starts[chosen[part]], lengths[part])
+            terms = dense.take(np.repeat(offsets[part], lengths[part]) + self.terms.take(entries))
+            products[part] = np.add.reduceat(terms * self.weights.take(entries), arrays.starts_of(lengths[part]))
+        return products
+
 
 @dataclass(frozen=True)
 class Probes:
@@ -73,6 +115,11 @@ class Probes:
         owners, order = queries.owners, np.lexsort((-queries.ratios(scales), queries.owners))
         return cls(owners, queries.terms[order], queries.masses(scales)[owners], np.full(len(owners), np.inf))
 
+    def of_queries(self, chunk: slice) -> Probes:
+        """The probes of a run of the queries, which are numbered anew from 0."""
+        own = slice(*self.owners.searchsorted([chunk.start, chunk.stop]))
+        return Probes(self.owners[own] - chunk.start, self.terms[own], self.pulls[own], self.caps[own])
+
 
 class ImpactLists:
     """Numbered ``entries`` under their terms, by falling impact."""
@@ -119,40 +166,97 @@ def search_longer_vectors(contest: Contest) -> None:
 
 
 def _walk(contest: Contest, queries: SparseVectors, members: SparseVectors, probes: Probes, lists: ImpactLists) -> None:
-    """In every step, each query reads one block of the first list that is still promising. Floors are not negative."""
-    n_members, n_terms = len(members.lengths), members.terms.max(initial=queries.terms.max(initial=0)) + 1
-    cursors, ends, floors = lists.starts(probes.terms), lists.starts(probes.terms + 1), contest.floors
-    firsts = arrays.starts_of(members.lengths)
-    for chunk in arrays.chunks(len(floors), min(BITMAP_CELLS // n_members, DENSE_CELLS // n_terms)):
-        pending, size = np.arange(*probes.owners.searchsorted([chunk.start, chunk.stop])), chunk.stop - chunk.start
-        dense, met = np.zeros(size * n_terms), np.zeros(size * n_members, bool)
-        dense[(queries.owners[pending] - chunk.start) * n_terms + queries.terms[pending]] = queries.weights[pending]
-        block = FIRST_BLOCK * contest.usual_depth
-        while True:
-            pending = pending[cursors[pending] < ends[pending]]
-            bounds = np.minimum(probes.pulls[pending] * lists.impacts[cursors[pending]], probes.caps[pending])
-            pending = pending[bounds > floors[probes.owners[pending]]]
-            if not len(pending):
+    """Enter every pair that may win. Floors are not negative."""
+    n_queries, n_terms = len(queries.lengths), members.terms.max(initial=queries.terms.max(initial=0)) + 1
+    n_chunks = -(-n_queries // max(1, min(BITMAP_BITS // len(members.lengths), DENSE_CELLS // n_terms)))
+    for chunk in arrays.chunks(n_queries, -(-n_queries // n_chunks)):
+        readers = _Readers(contest, chunk, queries.spelled_out(chunk, n_terms), members, probes, lists)
+        readers.read_alone(FIRST_STEPS)
+        readers.read_busy_lists()
+        readers.read_alone()
+
+
+class _Readers:
+    """A ``chunk`` of the queries, given as ``dense`` rows, on their way down the lists. Each probe has a cursor."""
+
+    def __init__(
+        self,
+        contest: Contest,
+        chunk: slice,
+        dense: np.ndarray,
+        members: SparseVectors,
+        probes: Probes,
+        lists: ImpactLists,
+    ):
+        self.contest, self.first, self.floors = contest, chunk.start, contest.floors[chunk]
+        self.dense, self.members, self.probes, self.lists = dense, members, probes.of_queries(chunk), lists
+        self.cursors, self.ends = lists.starts(self.probes.terms), lists.starts(self.probes.terms + 1)
+        self.pending, self.block = np.arange(len(self.cursors)), FIRST_BLOCK * contest.usual_depth
+        self.met = np.zeros(len(dense) * len(members.lengths) // 8 + 1, np.uint8)
+
+    def read_alone(self, n_steps: int | None = None) -> None:
+        """In every step, each query reads one block of the first list that is still promising."""
+        for _ in itertools.islice(itertools.count(), n_steps):
+            self.pending = self._promising(self.pending)
+            if not len(self.pending):
                 break
-            turns = pending[np.diff(probes.owners[pending], prepend=-1) > 0]
-            asking, starts = probes.owners[turns], cursors[turns]
-            lengths = (lists.stops(probes.terms[turns], floors[asking] / probes.pulls[turns]) - starts).clip(1, block)
-            cursors[turns] += lengths
-            rows, found = np.repeat(asking - chunk.start, lengths), lists.entries[arrays.ranges(starts, lengths)]
-            pairs = rows * n_members + found
-            new, met[pairs] = np.flatnonzero(~met[pairs]), True
-            rows, found = rows[new], found[new]
-            contest.enter(rows + chunk.start, found, _products(dense, rows * n_terms, members, firsts, found))
-            block = min(2 * block, max(block, PAIRS_AT_ONCE // len(turns)))
-
-
-def _products(
-    dense: np.ndarray, offsets: np.ndarray, members: SparseVectors, firsts: np.ndarray, chosen: np.ndarray
-) -> np.ndarray:
-    """The products of the ``chosen`` members with the dense vectors that start at ``offsets``."""
-    products, lengths = np.empty(len(chosen)), members.lengths[chosen]
-    for part in arrays.chunks(len(chosen), arrays.CACHE_ELEMENTS * len(chosen) // max(2 * lengths.sum(), 1)):
-        entries = arrays.ranges(firsts[chosen[part]], lengths[part])
-        terms = dense.take(np.repeat(offsets[part], lengths[part]) + members.terms.take(entries))
-        products[part] = np.add.reduceat(terms * members.weights.take(entries), arrays.starts_of(lengths[part]))
-    return products
+            leading = self.pending[np.diff(self.probes.owners[self.pending], prepend=-1) > 0]
+            wanted = self._unread(leading).clip(1, self.block)
+            for part in arrays.chunks(len(leading), PAIRS_AT_ONCE // wanted.max()):
+                turns, lengths = leading[part], wanted[part]
+                found = self.lists.entries[arrays.ranges(self.cursors[turns], lengths)]
+                self._score(np.repeat(self.probes.owners[turns], lengths), found)
+                self.cursors[turns] += lengths
+            self.block = min(2 * self.block, max(self.block, LARGEST_BLOCK, PAIRS_AT_ONCE // len(leading)))
+
+    def read_busy_lists(self) -> None:
+        """Screen each busy list for all its readers. Those that promise most come first, as they raise most floors."""
+        pending, rough = self._promising(self.pending), self.dense.astype(np.float32)
+        pending = pending[np.argsort(self.probes.terms[pending], kind="stable")]
+        _, starts, counts = np.unique(self.probes.terms[pending], return_index=True, return_counts=True)
+        order = np.argsort(-np.bincount(arrays.owners(counts), self._bounds(pending)) / counts)
+        for at in order[counts[order] >= BUSY_READERS]:
+            reading = self._promising(pending[starts[at] : starts[at] + counts[at]])
+            if self._unread(reading).sum() >= BUSY_PAIRS:
+                blocks = self._screened(reading, rough)
+                while some := list(itertools.islice(blocks, BLOCKS_AT_ONCE)):
+                    self._score(*map(np.concatenate, zip(*some)))
+
+    def _screened(self, reading: np.ndarray, rough: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Block by block, the pairs that may beat a floor, for as long as enough of the probes of a list read on."""
+        # No product is negative, so rounding loses at most this share of their sum.
+        error, size = (rough.shape[1] + 4) * np.finfo(np.float32).eps, 0
+        while len(reading := self._promising(reading)) >= BUSY_READERS:
+            start, rows = self.cursors[reading].min(), self.probes.owners[reading]
+            size = min(size + BLOCK_STEP, LARGEST_BLOCK)
+            stop = min(start + size, self.ends[reading[0]])
+            found = self.lists.entries[start:stop]
+            terms, columns = self.members.as_columns(found)
+            bars = (self.floors[rows, None] * (1 - error)).astype(np.float32)
+            passed = np.flatnonzero(rough.take(rows, axis=0).take(terms, axis=1) @ columns >= bars)
+            self.contest.n_scored += len(rows) * len(found) - len(passed)
+            self.cursors[reading] = np.maximum(self.cursors[reading], stop)
+            yield rows[passed // len(found)], found[passed % len(found)]
+
+    def _bounds(self, probes: np.ndarray) -> np.ndarray:
+        """What a match that only one of these unfinished probes would still find can score at most."""
+        reach = self.probes.pulls[probes] * self.lists.impacts[self.cursors[probes]]
+        return np.minimum(reach, self.probes.caps[probes])
+
+    def _promising(self, probes: np.ndarray) -> np.ndarray:
+        probes = probes[self.cursors[probes] < self.ends[probes]]
+        return probes[self._bounds(probes) > self.floors[self.probes.owners[probes]]]
+
+    def _unread(self, probes: np.ndarray) -> np.ndarray:
+        """How many more entries each probe reads, unless its floor rises."""
+        lowest = self.floors[self.probes.owners[probes]] / self.probes.pulls[probes]
+        return self.lists.stops(self.probes.terms[probes], lowest) - self.cursors[probes]
+
+    def _score(self, rows: np.ndarray, found: np.ndarray) -> None:
+        """Enter those of some distinct pairs that have not met on another list."""
+        pairs = rows * len(self.members.lengths) + found
+        cells, bits = pairs >> 3, (1 << (pairs & 7)).astype(np.uint8)
+        new = np.flatnonzero(self.met[cells] & bits == 0)
+        np.add.at(self.met, cells[new], bits[new])
+        rows, found = rows[new], found[new]
+        self.contest.enter(rows + self.first, found, self.members.products(found, self.dense, rows))

@@ -1,6 +1,7 @@
 """Pruned searches for dense and sparse vectors: exact on hard cases, and economical on the given tables."""
 
 from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matinee import ContentModel, TextIndex, load_model, save_model
-from matinee.operators import content
+from matinee.operators import content, impacts
 from matinee.operators.contest import Contest
 from matinee.operators.factor_search import best_products
 from matinee.operators.impacts import search_listed, search_longer_vectors
@@ -22,6 +23,8 @@ from tests.comparing import assert_rows, partitions_read
 from tests.samples import frame, rating_frame
 
 SEEDS, LENGTHS = st.integers(0, 10**6), st.integers(1, 12)
+# Limits under which a few queries walk in several chunks, and screen every list that two of them share.
+ALL_LISTS_BUSY = {"FIRST_STEPS": 1, "BUSY_READERS": 2, "BUSY_PAIRS": 1, "BLOCK_STEP": 5, "BITMAP_BITS": 5000}
 
 
 def assert_exact_in_one_tile(strategy, queries: dict, members: dict, scores: np.ndarray, n: int, floor: float) -> None:
@@ -48,12 +51,8 @@ def test_leading_axes_lose_no_winner(seed, n, width, scale):
     assert_exact_in_one_tile(search_by_leading_axes, *sides, users @ items.T + offsets[:, None], n, -np.inf)
 
 
-@settings(deadline=None, max_examples=40, database=None, derandomize=True)
-@given(SEEDS, LENGTHS, st.integers(1, 60), st.booleans())
-def test_impact_lists_lose_no_winner(seed, n, n_terms, by_mass):
-    random = np.random.default_rng(seed)
-    counts = (random.poisson(1.5 / np.arange(1, n_terms + 1), (count, n_terms)) for count in (20, 500))
-    queries, members = map(brute_force.unit_rows, counts)
+def assert_exact_on_impact_lists(queries: np.ndarray, members: np.ndarray, n: int, scales: np.ndarray | None) -> None:
+    """Search the sparse form of dense rows: in one shard of an index with such ``scales``, or without them by mass."""
     asking, listed = (
         {
             "terms": pa.array(map(np.flatnonzero, side), pa.list_(pa.int64())),
@@ -62,10 +61,44 @@ def test_impact_lists_lose_no_winner(seed, n, n_terms, by_mass):
         for side in (queries, members)
     )
     listed |= {"shard": [0] * len(members), "shards": [0 * np.flatnonzero(row) for row in members]}
-    strategy = search_longer_vectors if by_mass else partial(search_listed, scales=random.uniform(1, 9, n_terms))
+    strategy = search_longer_vectors if scales is None else partial(search_listed, scales=scales)
     assert_exact_in_one_tile(strategy, asking, listed, queries @ members.T, n, 0.0)
 
 
+def sparse_rows(random: np.random.Generator, n_rows: int, n_terms: int) -> np.ndarray:
+    return brute_force.unit_rows(random.poisson(1.5 / np.arange(1, n_terms + 1), (n_rows, n_terms)))
+
+
+@settings(deadline=None, max_examples=40, database=None, derandomize=True)
+@given(SEEDS, LENGTHS, st.integers(1, 60), st.booleans())
+def test_impact_lists_lose_no_winner(seed, n, n_terms, by_mass):
+    random = np.random.default_rng(seed)
+    search = *(sparse_rows(random, count, n_terms) for count in (20, 500)), n
+    scales = None if by_mass else random.uniform(1, 9, n_terms)
+    assert_exact_on_impact_lists(*search, scales)
+    with patch.multiple(impacts, **ALL_LISTS_BUSY):
+        assert_exact_on_impact_lists(*search, scales)
+
+
+@pytest.mark.parametrize("scales", [None, np.ones(30)])
+def test_screening_keeps_winners_that_single_precision_cannot_tell_apart(scales):
+    random = np.random.default_rng(0)
+    queries, members = random.random((20, 30)), random.random(30) + 1e-7 * random.random((600, 30))
+    with patch.multiple(impacts, **ALL_LISTS_BUSY):
+        assert_exact_on_impact_lists(*map(brute_force.unit_rows, (queries, members)), 5, scales)
+
+
+def test_queries_that_share_lists_gather_far_fewer_pairs():
+    random, gathered, products = np.random.default_rng(0), [], impacts.SparseVectors.products
+    search = sparse_rows(random, 300, 60), sparse_rows(random, 6000, 60), 3, np.ones(60)
+    for busy_pairs in (impacts.BUSY_PAIRS, np.inf):
+        spy = patch.object(impacts.SparseVectors, "products", autospec=True, side_effect=products)
+        with patch.object(impacts, "BUSY_PAIRS", busy_pairs), spy as calls:
+            assert_exact_on_impact_lists(*search)
+        gathered.append(sum(len(call.args[1]) for call in calls.call_args_list))
+    assert gathered[0] < gathered[1] / 4
+
+
 def test_factor_lists_score_few_pairs_in_full(spark, work, folder_of):
     tables = (pq.read_table(f"{folder_of('sf0.1')}/{name}_factors.parquet") for name in ("user", "movie"))
     users, movies = (table.rename_columns([key, "vector"]) for table, key in zip(tables, ("query_id", "item_id")))
