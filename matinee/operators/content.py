@@ -16,9 +16,10 @@ from matinee.operators.impacts import search_longer_vectors
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.popularity import lists_from_ranking, top_rated_lists
 from matinee.operators.ratings import valid_ratings
-from matinee.operators.retrieval import Buckets, best_distinct, ranked
+from matinee.operators.retrieval import Buckets, best_distinct, ranked, with_floor
 from matinee.operators.skew import lookup
 from matinee.operators.term_index import TermIndex
+from matinee.operators.term_segments import SegmentedIndex
 from matinee.operators.text import TextIndex, term_sums
 from matinee.runtime import TaskSizes, counted, in_parallel, materialize
 
@@ -34,12 +35,19 @@ def similar_items(index: TextIndex, n: int = 10, items: DataFrame | None = None)
     return best_matches(queries, index.by_term, n)
 
 
-def best_matches(queries: DataFrame, among: TermIndex, n: int = 10) -> DataFrame:
-    """``similar_items`` for a table of text vectors ``among`` the movies of an index."""
+def best_matches(
+    queries: DataFrame, among: TermIndex | SegmentedIndex, n: int = 10, to_enter: DataFrame | None = None
+) -> DataFrame:
+    """``similar_items`` for a table of text vectors ``among`` the movies of an index.
+
+    If the queries have such lists already, and these are given, matches too weak ``to_enter`` them are not sought.
+    """
     require_positive(n=n)
-    asking = queries.selectExpr("item_id AS query_id", "terms", "weights")
+    asking = queries.selectExpr("item_id AS query_id", "terms", "weights", "0D AS floor")
+    if to_enter is not None:
+        asking = with_floor(asking, to_enter.selectExpr("query_item_id AS query_id", "rank", "similarity AS score"), n)
     zeros = among.vectors.select("item_id", F.lit(0.0).alias("score"))
-    filler = with_shortlist(asking.select("query_id"), zeros, n + 1).drop("rank")
+    filler = with_shortlist(asking.where("floor = 0").select("query_id"), zeros, n + 1).drop("rank")
     return _most_similar(among.search(asking, n + 1).unionByName(filler), n)
 
 

@@ -34,6 +34,7 @@ OPTIMISMS = (0.5, 0.6, 0.7, 0.8, 0.85, 0.9, 0.95, 1.0)
 CALIBRATION_QUERIES = 256
 # A term with a lower weight may give scores that round to 0.
 FAINT = 1e-3
+QUERY_DEFAULTS = {"floor": 0.0, "optimism": 1.0}
 DIRECTORY_SCHEMA = "term long, stored_in long, impact double, postings long, scale double"
 
 
@@ -67,6 +68,14 @@ class TermShards:
         directory = spark.createDataFrame(layout.directory(), DIRECTORY_SCHEMA).coalesce(1)
         return cls(postings, directory, copies if ranks["most"] == copies else None)
 
+    def without(self, items: DataFrame) -> TermShards:
+        """The same shards with the movies of a table of ``item_id`` masked. The directory stays an upper bound."""
+        copies = self.copies
+        if copies is not None:
+            masked = self.postings.join(items, "item_id", "left_semi").select("item_id", "terms", "weights").distinct()
+            copies -= masked.groupBy("terms", "weights").count().agg(F.max("count")).first()[0] or 0
+        return TermShards(self.postings.join(items, "item_id", "left_anti"), self.directory, copies)
+
     @cached_property
     def blocks(self) -> dict[str, np.ndarray]:
         """The columns of the directory, which has at most one row per term of the vocabulary and one per shard."""
@@ -104,7 +113,7 @@ class TermIndex:
     def shards(self, depth: int = 0) -> TermShards:
         """Shards that can list ``depth`` movies with one and the same vector, if there are so many."""
         with self._lock:
-            if self._shards is None or (self._shards.copies or depth) < depth:
+            if self._shards is None or (self._shards.copies is not None and self._shards.copies < depth):
                 self._shards = TermShards.build(self.vectors, depth + USUAL_COPIES)
             return self._shards
 
@@ -115,7 +124,7 @@ class TermIndex:
 
         Columns are those of ``matinee.operators.retrieval``. There are at most so many ``skips`` per query and movie.
         """
-        defaults = {"floor": F.lit(0.0)} | ({} if "optimism" in queries.columns else {"optimism": F.lit(1.0)})
+        defaults = {name: F.lit(value) for name, value in QUERY_DEFAULTS.items() if name not in queries.columns}
         jobs = [partial(counted, queries.withColumns(defaults)), partial(self.shards, n + per_query)]
         asking, shards = in_parallel(queries.sparkSession, jobs)
         return shards.search(*asking, n, skips, per_movie)

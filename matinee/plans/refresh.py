@@ -16,16 +16,18 @@ from matinee.operators.factor_scoring import factor_lists, fold_in
 from matinee.operators.matrix import RatingMatrix
 from matinee.operators.ratings import distinct_ids, valid_ratings
 from matinee.operators.skew import lookup
-from matinee.operators.term_index import TermIndex
+from matinee.operators.term_index import TermIndex, TermShards
+from matinee.operators.term_segments import SegmentedIndex
 from matinee.operators.text import TextIndex
 from matinee.plans.maintenance import catalogue_changes
-from matinee.runtime import in_parallel, materialize, measured
+from matinee.runtime import in_parallel, materialize, measured, write_table
 from matinee.sources import feeds, files
-from matinee.sources.versions import Table, VersionedFolder
+from matinee.sources.versions import CHANGES, WHOLE, Table, VersionedFolder
 
 log = logging.getLogger(__name__)
 
 ENTRY = "struct<rank: int, item_id: long, score: double, source: string, is_new: boolean>"
+POSTINGS_SCHEMA = "item_id long, terms array<int>, weights array<double>, shards array<int>, shard int"
 
 
 class StoredLists:
@@ -61,43 +63,49 @@ class StoredLists:
 
 
 class StoredSimilarMovies:
-    """The vocabulary, vectors and similar-movie lists of a catalogue, published together at ``path``."""
+    """The vocabulary, vectors and similar-movie lists of a catalogue, published together at ``path``.
+
+    A version marked as whole also has the term index. Later ones share that, and name the movies delivered since.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.location = spark, VersionedFolder(spark, path)
 
     def start(self, movies: DataFrame, stop_words: Sequence[str], n: int = 10) -> None:
-        index = TextIndex.of(movies, stop_words)
-        lists = content.similar_items(index, n).withColumn("is_new", F.lit(False))
-        self._publish("", index.vocabulary, index.vectors, lists, {"stop_words": list(stop_words), "n": n})
+        texts = TextIndex.of(movies, stop_words)
+        index = SegmentedIndex.of(texts.vectors, n + 1)
+        lists = content.best_matches(index.vectors, index, n).withColumn("is_new", F.lit(False))
+        self._publish("", texts.vocabulary, index, lists, {"stop_words": list(stop_words), "n": n})
 
     def merge(self, lines: DataFrame, batch: str) -> None:
         """Take in delivered catalogue ``lines`` under the stored vocabulary. Invalid ones are counted and left out.
 
         The whole catalogue is searched only for the delivered movies, and for those that had listed one of them.
-        Every other list can only gain delivered movies.
+        Every other list can only gain delivered movies, and only those that beat its last entry.
         """
         if self.location.has_batch(batch):
             return
-        settings, (vocabulary, vectors, old) = self.report(), map(self.read, ("vocabulary", "vectors", "lists"))
+        settings, vocabulary, old = self.report(), self.read("vocabulary"), self.read("lists")
         parsed, rejected = measured(feeds.parse_lines(lines, feeds.MOVIES), n_rejected=F.count("reason"))
         level = logging.WARNING if rejected["n_rejected"] else logging.INFO
         log.log(level, "Leaving out %d invalid catalogue lines", rejected["n_rejected"])
         changed = TextIndex.vectors_under(vocabulary, catalogue_changes(parsed), settings["stop_words"])
-        vectors, n = materialize(vectors.join(changed, "item_id", "left_anti").unionByName(changed)), settings["n"]
+        n = settings["n"]
+        index = self._index().updated(changed, n + 1)
 
         listing = lookup(old, changed.select("item_id"), "item_id").select(F.col("query_item_id").alias("item_id"))
         stale = materialize(listing.union(changed.select("item_id")).distinct())
+        renewing, gaining = (index.vectors.join(stale, "item_id", how) for how in ("left_semi", "left_anti"))
         searches = [
-            partial(content.best_matches, vectors.join(stale, "item_id", how), TermIndex(among), n)
-            for how, among in (("left_semi", vectors), ("left_anti", changed))
+            partial(content.best_matches, renewing, index, n),
+            partial(content.best_matches, gaining, TermIndex(changed), n, to_enter=old),
         ]
         renewed, gained = in_parallel(self.spark, searches)
         kept = old.join(stale.toDF("query_item_id"), "query_item_id", "left_anti").drop("is_new")
         lists = renewed.unionByName(top_n(kept.unionByName(gained), ["query_item_id"], best_first("similarity"), n))
         pair = ["query_item_id", "item_id"]
         marked = lists.join(old.select(*pair, "is_new"), pair, "left").withColumn("is_new", F.col("is_new").isNull())
-        self._publish(batch, vocabulary, vectors, marked.select(*old.columns), settings | rejected)
+        self._publish(batch, vocabulary, index, marked.select(*old.columns), settings | rejected)
 
     def read(self, table: str = "lists") -> DataFrame:
         """The current 'vocabulary', 'vectors' or 'lists'. A pair ``is_new`` if the last delivery added it."""
@@ -107,11 +115,29 @@ class StoredSimilarMovies:
         """The settings, and ``n_rejected`` lines of the last delivery."""
         return files.read_json(self.spark, f"{self.location.latest()}/report.json")
 
-    def _publish(self, batch: str, vocabulary: DataFrame, vectors: DataFrame, lists: DataFrame, report: dict) -> None:
-        tables = {"vocabulary": vocabulary, "vectors": vectors, "lists": lists}
-        with self.location.publish(batch) as folder:
-            in_parallel(self.spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()])
+    def _index(self) -> SegmentedIndex:
+        versions, spark = self.location.versions(), self.spark
+        folder = [version.folder for version in versions if version.kind == WHOLE][-1]
+        shards = TermShards(
+            spark.read.schema(POSTINGS_SCHEMA).parquet(f"{folder}/postings"),
+            spark.read.parquet(f"{folder}/directory"),
+            files.read_json(spark, f"{folder}/index.json")["copies"],
+        )
+        pending = self.read("pending") if versions[-1].kind == CHANGES else None
+        return SegmentedIndex(self.read("vectors"), shards, pending)
+
+    def _publish(
+        self, batch: str, vocabulary: DataFrame, index: SegmentedIndex, lists: DataFrame, report: dict
+    ) -> None:
+        is_whole, shards = index.pending is None, index.shards
+        parts = {"postings": shards.postings, "directory": shards.directory} if is_whole else {"pending": index.pending}
+        tables = {"vocabulary": vocabulary, "vectors": index.vectors, "lists": lists} | parts
+        with self.location.publish(batch, WHOLE if is_whole else CHANGES) as folder:
+            jobs = [partial(write_table, rows, f"{folder}/{name}", name == "postings") for name, rows in tables.items()]
+            in_parallel(self.spark, jobs)
             files.write_json(self.spark, f"{folder}/report.json", report)
+            if is_whole:
+                files.write_json(self.spark, f"{folder}/index.json", {"copies": shards.copies})
 
 
 def _one_row_each(lists: DataFrame) -> DataFrame:
