@@ -1,25 +1,28 @@
-"""URL filtering by hand-written rules first, and otherwise by the reputation of the host."""
+"""URL filtering by rules first, and otherwise by the reputation of the host.
+
+Rules are a table that is joined, so a blocklist may have millions. A host is looked up under each of its endings, and a
+path only at those lengths for which that ending has rules. No host's rules are ever gathered in one row.
+"""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from statistics import NormalDist
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.arguments import require_choice, require_share
 from matinee.functions.names import unused_name
-from matinee.llm.batches import with_fields
+from matinee.llm.domains import LONG_SUFFIXES, Suffixes, each_ending, load_of, n_labels, with_domains
 from matinee.llm.shrinkage import beta_lower_bound, shrunk_rates
 from matinee.operators.skew import lookup
 from matinee.runtime import measured
 
-# Common public suffixes of more than one label. Any other host's suffix is its last label.
-LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "org.uk")
+VERDICTS = ("allow", "block")
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class Rule:
     path: str = "/"
 
     def __post_init__(self) -> None:
-        require_choice("verdict", self.verdict, ("allow", "block"))
+        require_choice("verdict", self.verdict, VERDICTS)
 
     @property
     def name(self) -> str:
@@ -49,7 +52,7 @@ def path_of(url: Column) -> Column:
 
 
 def host_reputation(
-    pages: DataFrame, outcomes: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] = LONG_SUFFIXES
+    pages: DataFrame, outcomes: DataFrame, confidence: float = 0.95, suffixes: Suffixes = LONG_SUFFIXES
 ) -> DataFrame:
     """Per ``site`` of either table: its ``count`` of pages, its posterior ``bad_rate``, and a ``bad_rate_bound``.
 
@@ -62,16 +65,11 @@ def host_reputation(
     counts = seen.groupBy(_site_of(F.col("url")).alias("site")).agg(
         F.count("page").alias("count"), F.coalesce(F.sum("bad"), F.lit(0)).alias("hits"), F.count("bad").alias("trials")
     )
-    suffix = "|".join([*map(re.escape, suffixes), "[^.]*"])
-    site, alpha, beta = F.col("site"), F.col("alpha"), F.col("beta")
-    is_address = site.rlike(r"^([\d.]+|\[.*\])$")
-    levels = {
-        "suffix": F.when(is_address, "").otherwise(_first_match(site, rf"(?:^|\.)({suffix})$")),
-        "domain": F.when(is_address, site).otherwise(_first_match(site, rf"(?:^|\.)((?:[^.]*\.)?(?:{suffix}))$")),
-    }
-    return shrunk_rates(counts.withColumns(levels), [*levels, "site"]).select(
+    alpha, beta = F.col("alpha"), F.col("beta")
+    return shrunk_rates(with_domains(counts, suffixes), ["suffix", "domain", "site"]).select(
         "site",
-        *levels,
+        "suffix",
+        "domain",
         "count",
         (alpha / (alpha + beta)).alias("bad_rate"),
         beta_lower_bound(alpha, beta, NormalDist().inv_cdf(confidence)).alias("bad_rate_bound"),
@@ -81,16 +79,19 @@ def host_reputation(
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: DataFrame | Sequence[Rule] = (),
     max_bad_rate: float = 0.3,
     confidence: float = 0.95,
-    suffixes: Sequence[str] = LONG_SUFFIXES,
+    suffixes: Suffixes = LONG_SUFFIXES,
 ) -> DataFrame:
     """Add to each page the ``host`` and ``path`` of its ``url``, a ``rule``, a ``verdict`` and the host's rates.
 
     The longest rule that fits decides; of equally long ones, the one with the longer host, then the one that blocks.
     Without a rule, a page is blocked if ``host_reputation`` is confident that over ``max_bad_rate`` of its host's
     pages are bad. URLs that are null or lack ``://`` share the empty host. Without outcomes only rules block.
+
+    A table of ``rules`` has the fields of ``Rule``; its rows with a null or an unknown verdict are ignored. A table of
+    ``suffixes`` is as ``matinee.llm.domains`` reads it.
     """
     require_share(max_bad_rate=max_bad_rate)
     reputation, totals = measured(
@@ -103,24 +104,50 @@ def judge_urls(
     sizes = {"busiest": totals["busiest"], "table_rows": totals["rows"], "counts": table}
     joined = lookup(keyed, table.drop("count"), key, "left", **sizes)
     by_reputation = F.when(F.col(rates).bad_rate_bound > max_bad_rate, "block").otherwise("allow")
+    rule = unused_name("fitting", pages)
+    decided = {"rule": F.col(rule)["name"], "verdict": F.coalesce(F.col(rule).verdict, by_reputation)}
+    decided |= {name: F.col(rates)[name] for name in ("bad_rate", "bad_rate_bound")}
+    return _with_fitting_rule(joined, keyed, rules, rule).withColumns(decided).drop(key, rates, rule)
 
-    def decided(rule: Column) -> dict[str, Column]:
-        verdict = {"rule": rule["name"], "verdict": F.coalesce(rule.verdict, by_reputation)}
-        return verdict | {name: F.col(rates)[name] for name in ("bad_rate", "bad_rate_bound")}
-
-    return with_fields(joined, _fitting_rule(F.col("host"), F.col("path"), rules), decided).drop(key, rates)
 
+def _with_fitting_rule(rows: DataFrame, urls: DataFrame, rules: DataFrame | Sequence[Rule], name: str) -> DataFrame:
+    """``rows`` with the rule that decides, if any, as the struct ``name``. ``urls`` has the same hosts and paths.
 
-def _fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    ranked = sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict == "block"), reverse=True)
-    fitting = [
-        F.when(
-            F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in ranked
-    ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
+    No rule sees more than the *tail* of a host and the *stem* of a path, so each such place is looked up only once.
+    """
+    if not isinstance(rules, DataFrame):
+        columns = {f.name: pa.array([getattr(rule, f.name) for rule in rules], pa.string()) for f in fields(Rule)}
+        rules = rows.sparkSession.createDataFrame(pa.table(columns))
+    host, path = F.col("host"), F.col("path")
+    valid = rules.where(F.col("verdict").isin(*VERDICTS) & host.isNotNull() & path.isNotNull())
+    rules, most = measured(
+        valid.groupBy("host", "path").agg(F.max("verdict").alias("verdict")),
+        load=load_of("host", "path"),
+        labels=F.max(n_labels(host)),
+        host=F.zeroifnull(F.max(F.length(host))),
+        path=F.zeroifnull(F.max(F.length(path))),
+    )
+    # A host has no slash, so the first one tells tail and stem apart.
+    place = F.concat(F.right(host, F.lit(most["host"] + 1)), F.lit("/"), F.left(path, F.lit(most["path"])))
+    places, totals = measured(urls.groupBy(place.alias("place")).count(), rows=F.count("*"), busiest=F.max("count"))
+    fitting = _longest_rules(places, totals["rows"], rules, most["load"], most["labels"] or 1)
+    fitting, found = measured(fitting, load=load_of("place", "rule.name"))
+    key = unused_name("place", rows)
+    sizes = {"busiest": totals["busiest"], "table_rows": found["load"], "counts": places.toDF(key, "count")}
+    return lookup(rows.withColumn(key, place), fitting.toDF(key, name), key, "left", **sizes).drop(key)
+
+
+def _longest_rules(places: DataFrame, n_places: int, rules: DataFrame, load: int, most_labels: int) -> DataFrame:
+    """Each ``place`` that any of the distinct ``rules`` fits, with the ``rule`` that decides."""
+    tail = F.substring_index("place", "/", 1)
+    stem, sizes = F.substr("place", F.length(tail) + 2), {"busiest": n_places, "table_rows": load}
+    lengths = rules.select("host", F.length("path").alias("length")).distinct()
+    endings = places.select("place", stem.alias("stem"), each_ending(tail, most_labels).alias("host"))
+    starts = lookup(endings, lengths, "host", **sizes).where(F.col("length") <= F.length("stem"))
+    fits = lookup(starts.withColumn("path", F.left("stem", "length")), rules, ["host", "path"], **sizes)
+    name = F.concat("host", "path")
+    ranked = F.struct(F.length(name).alias("length"), F.length("host").alias("reach"), "verdict", name.alias("name"))
+    return fits.groupBy("place").agg(F.max(ranked).alias("rule"))
 
 
 def _site_of(url: Column) -> Column:

@@ -1,12 +1,15 @@
 """URL parsing, rules, and the reputation of hosts."""
 
+import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.llm import queries
+from matinee.llm.domains import read_public_suffixes, with_domains
 from matinee.llm.shrinkage import beta_lower_bound, shrunk_rates
 from matinee.llm.urls import Rule, host_reputation, judge_urls
 from tests.llm import corpus
@@ -52,6 +55,94 @@ def test_ties_between_rules_and_a_very_long_url(spark):
     assert [(row.rule, row.verdict) for row in judged] == [("b.example/x/", "allow"), *[("c.example/", "block")] * 2]
 
 
+def test_a_large_table_of_rules_equals_trying_each(spark, as_if_huge):
+    draw = random.Random(0)
+
+    def made_up(most_labels: int, longest_path: int) -> tuple[str, str]:
+        host = ".".join(draw.choices(["a", "b", "ab", "é", ""], k=draw.randint(1, most_labels)))
+        path = "/" + "".join(draw.choices("xy/", k=draw.randrange(longest_path)))
+        return host if draw.random() < 2 / 3 else "a.b", path
+
+    drawn = [(draw.choice(["allow", "block"]), *made_up(3, 7)) for _ in range(3000)]
+    rules = [rule for rule in drawn if len(rule[2]) > 2] + [("block", "é.ab", "")]
+    ignored = [(None, "a", "/"), ("maybe", "b", "/"), ("block", None, "/"), ("block", "a", None)]
+    urls = [("http://{}{}".format(*made_up(6, 10)),) for _ in range(600)] + [("http://a.b/xx",), ("x://é.ab",)] * 150
+    table = corpus.with_clashes(corpus.table(spark, rules + ignored, "verdict string, host string, path string"))
+    rows = judge_urls(corpus.table(spark, urls, "url string"), corpus.table(spark, [], OUTCOMES), table).collect()
+    assert len(rows) == len(urls) and any(row.rule is None for row in rows)
+    for row in rows:
+        fits = [
+            (len(host + path), len(host), verdict, host + path)
+            for verdict, host, path in rules
+            if f".{row.host}".endswith(f".{host}") and row.path.startswith(path)
+        ]
+        assert (row.verdict, row.rule) == (max(fits)[2:] if fits else ("allow", None))
+
+
+def test_a_suffix_list_with_wildcards_and_exceptions(spark, tmp_path, as_if_huge):
+    (tmp_path / "list.dat").write_text("// made up\n\nuk\nGOV.uk remark\nservice.gov.uk\nuk\n*.ck\n!www.ck\n*.kobe.jp\n")
+    parts = {
+        "a.tax.service.gov.uk": ("tax.service.gov.uk", "service.gov.uk"),
+        "www.leeds.gov.uk": ("leeds.gov.uk", "gov.uk"),
+        "gov.uk": ("gov.uk", "gov.uk"),
+        "a.shop.co.ck": ("shop.co.ck", "co.ck"),
+        "a.www.ck": ("www.ck", "ck"),
+        "kobe.jp": ("kobe.jp", "jp"),
+        "a.b.unlisted": ("b.unlisted", "unlisted"),
+        "[::1]": ("[::1]", ""),
+        "": ("", ""),
+    }
+    sites = corpus.table(spark, [(site,) for site in parts], "site string")
+    rows = with_domains(sites, read_public_suffixes(spark, str(tmp_path / "list.dat"))).collect()
+    assert {row.site: (row.domain, row.suffix) for row in rows} == parts
+    assert {row.suffix for row in with_domains(sites, []).collect()} == {"uk", "ck", "jp", "unlisted", ""}
+
+
+def plain_posteriors(counts: dict[tuple, tuple[float, float]]) -> dict[tuple, tuple[float, float]]:
+    """Alpha and beta from the hits and trials of groups, each known by its names from coarse to fine."""
+    if () in counts:
+        return {(): (1 + counts[()][0], 1 + counts[()][1] - counts[()][0])}
+    families = defaultdict(list)
+    for group, (hits, trials) in counts.items():
+        families[group[:-1]] += [(hits / trials, trials)] if trials else []
+    between = within = size = siblings = repeats = 0
+    for rates, trials in (np.array(family).T for family in families.values() if family):
+        between += trials @ (rates - np.average(rates, weights=trials)) ** 2
+        within += trials @ (rates * (1 - rates))
+        size += trials.sum() - trials @ trials / trials.sum()
+        siblings, repeats = siblings + len(rates) - 1, repeats + (trials - 1).sum()
+    strength = 10
+    if siblings and repeats > 0:
+        spread = (between - within / repeats * siblings) / size
+        strength = np.clip(within / repeats / spread, 2, 200) if spread > 0 else 200
+    weighed = {group: np.array(own) * (strength + 1) / (strength + max(own[1], 1)) for group, own in counts.items()}
+    parents = plain_posteriors({key: sum(own for at, own in weighed.items() if at[:-1] == key) for key in families})
+    posteriors = {}
+    for group, (hits, trials) in counts.items():
+        others = np.array(parents[group[:-1]]) - [weighed[group][0], weighed[group][1] - weighed[group][0]]
+        posteriors[group] = tuple(others * strength / (strength + others.sum() + 1) + [hits, trials - hits])
+    return posteriors
+
+
+def test_reputations_equal_a_plain_version(spark):
+    draw, counts = np.random.default_rng(0), {}
+    for suffix, mean in (("test", 0.1), ("co.uk", 0.3), ("github.io", 0.7)):
+        for domain, rate in enumerate(draw.beta(6 * mean, 6 * (1 - mean), 6)):
+            for host, trials in enumerate(draw.integers(0, 25, 5).tolist()):
+                hits = draw.binomial(trials, draw.beta(0.1 + 15 * rate, 0.1 + 15 * (1 - rate)))
+                counts[suffix, f"d{domain}", f"h{host}"] = hits, trials
+    hosts = {".".join(reversed(group)): own for group, own in counts.items()}
+    pages = corpus.table(spark, [(f"http://{host}/",) for host in hosts], "url string")
+    rows = judge_urls(pages, corpus.table(spark, outcomes_of(hosts), OUTCOMES)).collect()
+    posteriors = plain_posteriors(counts)
+    assert len(rows) == len(hosts) and {row.verdict for row in rows} == {"allow", "block"}
+    for row in rows:
+        alpha, beta = posteriors[tuple(reversed(row.host.split(".", 2)))]
+        bound = np.quantile(draw.beta(alpha, beta, 50_000), 0.05)
+        assert row.bad_rate == pytest.approx(alpha / (alpha + beta))
+        assert row.verdict == ("block" if bound > 0.3 else "allow") or abs(bound - 0.3) < 0.015
+
+
 def test_a_host_is_blocked_only_on_enough_evidence(spark, as_if_huge):
     hosts = {f"h{n}.spam.test": (19, 20) for n in range(6)} | {"fine.spam.test": (0, 200), "unlucky.d0.test": (1, 1)}
     hosts |= {f"h{n}.d{domain}.test": (n % 2, 20) for domain in range(8) for n in range(3)}
