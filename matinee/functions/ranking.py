@@ -40,6 +40,11 @@ def depth_of(rows: DataFrame, n: int) -> Column:
     return (F.col("depth") if "depth" in rows.columns else F.lit(n)).alias("depth")
 
 
+def own_depth(rows: DataFrame) -> list[str]:
+    """What to select to pass on the column ``depth``, if there is one."""
+    return ["depth"] if "depth" in rows.columns else []
+
+
 def shortlist(scores: DataFrame, n: int) -> DataFrame:
     """The ``n`` best rows of a table with ``item_id`` and ``score``, numbered from 1 in ``rank``."""
     entry = F.struct((-rounded("score")).alias("order"), F.col("item_id").alias("tie"), *scores.columns)

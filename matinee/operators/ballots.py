@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.hashing import bucket_of, each_of
+from matinee.functions.ranking import own_depth
 from matinee.functions.scale import MAX_RATING, MIN_RATING
 from matinee.operators.inverted_index import Blocks, InvertedIndex, RatingVectors, TileSearch
 from matinee.operators.skew import lookup, with_running_total
@@ -58,10 +59,14 @@ class Ballots:
 
     @classmethod
     def on(cls, features: DataFrame, vectors: RatingVectors) -> Ballots:
-        """The ballots on a table of ``feature`` and ``band``, with no hub or list that is too long for a task in it."""
-        marked = lookup(vectors.entries, features.select("feature", "band"), "feature", busiest=vectors.longest_list)
+        """The ballots on a table of ``feature`` and ``band``, with no hub or list that is too long for a task in it.
+
+        Features that are users may have a ``depth``, which their marks then carry to the tiles.
+        """
+        carried = ["band", *own_depth(features)]
+        marked = lookup(vectors.entries, features.select("feature", *carried), "feature", busiest=vectors.longest_list)
         piece = bucket_of(_n_pieces(vectors), "feature", "id").alias("piece")
-        marks = F.collect_list(F.struct("feature", "rating", "band")).alias("marks")
+        marks = F.collect_list(F.struct("feature", "rating", *carried)).alias("marks")
         rows = marked.groupBy("id", piece, "norm", "mean_rating", "hub_marks").agg(marks)
         rows, totals = measured(rows, marks=F.sum(F.size("marks")))
         return cls(vectors, rows, totals["marks"] or 0)
@@ -150,7 +155,8 @@ class Ballots:
 
     def _blank(self, needs: DataFrame, features: DataFrame) -> DataFrame:
         """Ballots without a voter, which only name the features that compete ``by_default``."""
-        named, n_named = counted(features.where("by_default").select("feature", F.lit(0.0).alias("rating"), "band"))
+        mark = "feature", F.lit(0.0).alias("rating"), "band", *own_depth(features)
+        named, n_named = counted(features.where("by_default").select(*mark))
         n_pieces = n_named // TaskSizes.of(needs.sparkSession).list_piece + 1
         pieces = named.groupBy(bucket_of(n_pieces, "feature", "band").alias("piece"))
         blank = pieces.agg(F.collect_list(F.struct(*named.columns)).alias("marks"), F.count("*").alias("n_marks"))
@@ -178,6 +184,7 @@ class Ballots:
         marks = F.when(n_shards > 1, F.filter("marks", lambda mark: shard_of(mark) == F.col("shard")))
         voter = {name: F.col(name) for name in ("id", "norm", "mean_rating")}
         voter |= {"rating": F.lit(0.0), "n_marks": F.size("hub_marks")}
+        depths = [f"marks.{name}" for name in own_depth(delivered.select(F.inline("marks")))]
         ballots = (
             laid_out(delivered)
             .withColumn("shard", F.explode(shards))
@@ -188,6 +195,7 @@ class Ballots:
                 "hub_marks",
                 F.col("marks.feature").alias("marked"),
                 F.col("marks.rating").alias("marks"),
+                *depths,
             )
         )
         # A vector without a ballot cannot vote, so no similarity to it is computed.

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from matinee.arguments import require_choice, require_positive
 from matinee.functions.hashing import bucket_of, each_of
-from matinee.functions.ranking import best_first, top_n
+from matinee.functions.ranking import best_first, own_depth, top_n
 from matinee.operators.matrix import OTHER_SIDE, RatingMatrix
 from matinee.operators.overlaps import HUB_STRIDE, REQUEST_COLUMNS, IndexTile
 from matinee.operators.skew import lookup, with_running_total
@@ -257,13 +257,14 @@ class InvertedIndex:
     def map_tiles(
         self, requests: DataFrame, lists: DataFrame, search: TileSearch, schema: str, tasks: int
     ) -> DataFrame:
-        """Run ``search`` on the requests and lists that share a ``tile`` number."""
+        """Run ``search`` on the requests and lists that share a ``tile`` number. Requests may have a ``depth``."""
         hubs, min_common = self.vectors.hubs, self.vectors.min_common
+        requests = requests.select("tile", *REQUEST_COLUMNS, *own_depth(requests))
 
         def run(own_requests: pa.Table, own_lists: pa.Table) -> Iterable[Columns]:
             return search(IndexTile(own_requests, own_lists, hubs, min_common))
 
-        return map_tiles(requests.select("tile", *REQUEST_COLUMNS), lists.drop("degree", "piece"), run, schema, tasks)
+        return map_tiles(requests, lists.drop("degree", "piece"), run, schema, tasks)
 
     def with_members(self, rows: DataFrame) -> DataFrame:
         """Join rows with ``feature`` and ``degree`` to each ``member`` of that list, salted by the list's length."""

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.hashing import bucket_of, each_of
-from matinee.functions.ranking import SCORE_UNITS, best_first, depth_of, rounded, top_n
+from matinee.functions.ranking import SCORE_UNITS, best_first, depth_of, own_depth, rounded, top_n
 from matinee.functions.scale import MAX_RATING
 from matinee.operators.ballots import Ballots, band_of, neighborhoods
 from matinee.operators.inverted_index import Blocks, InvertedIndex, RatingVectors
@@ -155,10 +155,11 @@ class _Sweep:
         """Scored pairs of ``id`` and ``feature`` that include each user's best ones, of all but the hubs."""
         vectors, index, features = self.vectors, self.index, features.where(~self.vectors.is_hub)
         fitting, per_block = features.where(index.fits), TaskSizes.of(self.spark).tile_side // 2
-        divide = partial(index.blocks, vectors.entries_of(asking), per_block, self._places(asking))
+        askers, longest = asking.select("id", *own_depth(asking)), self.matrix.longest(vectors.side)
+        requests = lookup(vectors.entries, askers, "id", busiest=longest)
+        divide = partial(index.blocks, requests, per_block, self._places(asking))
         ballots, blocks = in_parallel(self.spark, [partial(Ballots.on, fitting, vectors), divide])
-        options = {"k": self.k, "n": self.n, "between_users": self.between_users, "exclude_seen": self.exclude_seen}
-        count = partial(best_pairs, **options)
+        count = partial(best_pairs, k=self.k, between_users=self.between_users, exclude_seen=self.exclude_seen)
 
         def in_tiles() -> DataFrame:
             if is_head:

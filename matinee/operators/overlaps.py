@@ -51,7 +51,7 @@ class IndexTile:
     """
 
     def __init__(self, requests: pa.Table, lists: pa.Table, hubs: list[int], min_common: int):
-        self.hubs, self.min_common = np.array(hubs, dtype=np.int64), min_common
+        self.requests, self.hubs, self.min_common = requests, np.array(hubs, dtype=np.int64), min_common
         lists = lists.sort_by("feature")
         self.features, piece_of = arrays.numbered(lists["feature"].drop_null().to_numpy())
         pieces, self.ballots = lists[: len(piece_of)], lists[len(piece_of) :]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -48,12 +48,20 @@ def asked_voters(tile: IndexTile, k: int, between_users: bool) -> Iterator[Colum
         }
 
 
-def best_pairs(tile: IndexTile, k: int, n: int, between_users: bool, exclude_seen: bool) -> Iterator[Columns]:
-    """Each user's ``n`` best estimates, of all that the tile's queries have on the features of its ballots."""
+def best_pairs(tile: IndexTile, k: int, between_users: bool, exclude_seen: bool) -> Iterator[Columns]:
+    """Each user's ``depth`` best estimates, of all that the tile's queries have on the features of its ballots.
+
+    That number comes with the requests if the users are the queries, and with the marks if they are the features.
+    """
     if not tile.ballots.num_rows:
         return iter(())
-    shard = Shard(tile, k, between_users, exclude_seen)
-    return shard.best_features(n) if between_users else shard.best_queries(n)
+    shard, requests = Shard(tile, k, between_users, exclude_seen), tile.requests
+    if between_users:
+        ids, firsts = np.unique(requests["id"].to_numpy(), return_index=True)
+        return shard.best_features(dict(zip(ids, requests["depth"].to_numpy()[firsts].tolist())))
+    depths, marked = np.empty(len(shard.features), np.int64), arrays.flat(tile.ballots["marked"])
+    depths[arrays.positions_in(shard.features, marked)] = arrays.flat(tile.ballots["depth"])
+    return shard.best_queries(depths)
 
 
 def hub_voters(tile: IndexTile, k: int) -> Iterator[Columns]:
@@ -88,24 +96,26 @@ class Shard:
         self.first_vote = arrays.starts_of(self.n_votes)
         self.width = max(1, min(QUERIES_AT_ONCE, MAX_SIMILARITIES // max(len(tile.ids), len(self.features), 1)))
 
-    def best_features(self, n: int) -> Iterator[Columns]:
-        """Each query's ``n`` best features."""
+    def best_features(self, depths: Mapping[int, int]) -> Iterator[Columns]:
+        """Each query's best features, as many as ``depths`` has for its id."""
         for query, scores in self._scores():
-            best, _ = arrays.best_of_columns(scores[:, None], n, np.array([EXCLUDED]))
+            best, _ = arrays.best_of_columns(scores[:, None], depths[query.id], np.array([EXCLUDED]))
             yield {"id": np.full(len(best), query.id), "feature": self.features[best], "score": scores[best]}
 
-    def best_queries(self, n: int) -> Iterator[Columns]:
-        """Each feature's ``n`` best queries. A score is kept only while it beats the feature's ``n``-th so far."""
+    def best_queries(self, depths: np.ndarray) -> Iterator[Columns]:
+        """Each feature's best queries, to its own depth. A score is kept only while it beats the last one so far."""
         ids = np.array([query.id for query in self.tile.queries])
         to_beat = np.zeros(len(self.features), dtype=np.int64)
-        kept, n_kept = [], 0
+        kept, n_kept, n_places = [], 0, depths.sum()
 
         def leaders() -> list[np.ndarray]:
             columns, keys, scores = map(np.concatenate, zip(*kept))
             order = np.argsort(keys)
-            order = order[arrays.first_of_groups(columns[order], n)]
+            order = order[arrays.first_of_groups(columns[order], depths.max())]
             lengths = np.bincount(columns[order], minlength=len(to_beat))
-            to_beat[lengths == n] = keys[order[np.cumsum(lengths)[lengths == n] - 1]]
+            starts, is_full = arrays.starts_of(lengths), lengths >= depths
+            to_beat[is_full] = keys[order[(starts + depths - 1)[is_full]]]
+            order = order[arrays.ranges(starts, np.minimum(lengths, depths))]
             return [columns[order], keys[order], scores[order]]
 
         for query, scores in self._scores():
@@ -113,7 +123,7 @@ class Shard:
             better = np.flatnonzero(keys < to_beat)
             kept.append([better, keys[better], scores[better]])
             n_kept += len(better)
-            if n_kept > 2 * n * len(self.features):
+            if n_kept > 2 * n_places:
                 kept, n_kept = [leaders()], 0
         columns, keys, scores = leaders()
         yield {"id": ids[arrays.positions_of(keys)], "feature": self.features[columns], "score": scores}

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from matinee import NeighborModel, RatingMatrix
 from matinee.operators import neighbor_lists, neighbors, similarity
@@ -76,6 +77,20 @@ def test_movies_without_voters_compete_in_every_stretch(spark, task_sizes, side)
     assert_exact_lists(spark, as_ratings(users, items, stars), side, n=120)
 
 
+@pytest.mark.parametrize("side", ["user", "item"])
+def test_tiles_return_only_as_many_movies_as_each_user_asks_for(spark, task_sizes, work, side):
+    task_sizes(tile_entries=40_000)
+    ratings = as_ratings(*drawn(np.full((200, 1500), 0.025), [2, 3, 3.5, 4]))
+    dense, rows = brute_force.Ratings(brute_force.valid(ratings)), spark.createDataFrame(ratings)
+    model = NeighborModel(f"{side}_based", k_neighbors=3).fit(rows)
+    longest = brute_force.ranked_rows(dense.lists(dense.neighbor_scores(side, 3), dense.users, 100))
+    wanted = [row for row in longest if row[0] == 0 or row[1] <= 1 + row[0] % 3]
+    assert_rows(model.recommend_each(rows, F.expr("IF(user_id = 0, 100, 1 + user_id % 3)")).drop("source"), wanted)
+    returned = work()["rows_returned"]
+    assert_rows(model.recommend(rows, 100).drop("source"), longest)
+    assert returned < work()["rows_returned"] / 10
+
+
 @pytest.mark.parametrize("side", ["user", "item"])
 def test_wide_vectors_return_only_the_winners_of_each_tile(spark, task_sizes, monkeypatch, side):
     task_sizes(tile_entries=8000)
