@@ -51,10 +51,11 @@ def neighborhoods(vectors: RatingVectors) -> DataFrame:
 
 @dataclass(frozen=True)
 class Ballots:
-    """The ballots on some features, in ``rows`` of bounded length, which hold ``n_marks`` together."""
+    """The ballots on some features, in ``rows`` of bounded length. These are ``n_rows``, with ``n_marks`` in all."""
 
     vectors: RatingVectors
     rows: DataFrame
+    n_rows: int
     n_marks: int
 
     @classmethod
@@ -64,12 +65,13 @@ class Ballots:
         Features that are users may have a ``depth``, which their marks then carry to the tiles.
         """
         carried = ["band", *own_depth(features)]
-        marked = lookup(vectors.entries, features.select("feature", *carried), "feature", busiest=vectors.longest_list)
+        features, n_features = counted(features.select("feature", *carried))
+        marked = lookup(vectors.entries, features, "feature", busiest=vectors.longest_list, table_rows=n_features)
         piece = bucket_of(_n_pieces(vectors), "feature", "id").alias("piece")
         marks = F.collect_list(F.struct("feature", "rating", *carried)).alias("marks")
         rows = marked.groupBy("id", piece, "norm", "mean_rating", "hub_marks").agg(marks)
-        rows, totals = measured(rows, marks=F.sum(F.size("marks")))
-        return cls(vectors, rows, totals["marks"] or 0)
+        rows, totals = measured(rows, rows=F.count("*"), marks=F.sum(F.size("marks")))
+        return cls(vectors, rows, totals["rows"], totals["marks"] or 0)
 
     def count_everywhere(self, blocks: Blocks, count: TileSearch, schema: str) -> DataFrame:
         """Have every block ``count`` all ballots. It is for ballots or blocks whose number has a fixed bound."""
@@ -130,7 +132,8 @@ class Ballots:
         """
         vectors, spark, need = self.vectors, needs.sparkSession, F.col("need")
         n_salts = F.least(F.ceil(F.col("degree") / TaskSizes.of(spark).list_piece), F.lit(shuffle_partitions(spark)))
-        holders = lookup(vectors.entries, self._voters, "id", busiest=vectors.matrix.longest(vectors.side))
+        longest = vectors.matrix.longest(vectors.side)
+        holders = lookup(vectors.entries, self._voters, "id", busiest=longest, table_rows=self.n_rows)
         level = F.when(vectors.is_hub, F.col("best")).otherwise(0).alias("level")
         holders = holders.select("feature", bucket_of(n_salts, "id").alias("salt"), level, "id", "norm", "best")
         held = blocks.requests.select("tile", "feature", "degree").distinct()
@@ -199,7 +202,7 @@ class Ballots:
             )
         )
         # A vector without a ballot cannot vote, so no similarity to it is computed.
-        index = InvertedIndex.of(self.vectors).among(self._voters.select("id"))
+        index = InvertedIndex.of(self.vectors).among(self._voters.select("id"), self.n_rows)
         lists = in_each_shard(index.send(blocks)).unionByName(ballots, allowMissingColumns=True)
         return index.map_tiles(in_each_shard(blocks.requests), lists, count, schema, n_tiles)
 

@@ -166,10 +166,10 @@ class InvertedIndex:
         members = self.members.where(~is_long).unionByName(heads)
         return InvertedIndex(self.vectors, members, F.least(self.length, F.lit(size)))
 
-    def among(self, ids: DataFrame) -> InvertedIndex:
-        """Every list cut to the vectors with the given distinct ``id`` values."""
-        busiest = self.vectors.matrix.longest(self.vectors.side)
-        return InvertedIndex(self.vectors, lookup(self.members, ids, "id", "left_semi", busiest), self.length)
+    def among(self, ids: DataFrame, n_ids: int | None = None) -> InvertedIndex:
+        """Every list cut to the vectors with the given distinct ``id`` values, which are at most ``n_ids``."""
+        sizes = {"busiest": self.vectors.matrix.longest(self.vectors.side), "table_rows": n_ids}
+        return InvertedIndex(self.vectors, lookup(self.members, ids, "id", "left_semi", **sizes), self.length)
 
     def holding_hubs(self) -> InvertedIndex:
         """Every list cut to the vectors that hold any hub."""

@@ -32,7 +32,7 @@ from matinee.operators.neighbors import SCORE_SCHEMA, estimates, hub_estimates,
 from matinee.operators.popularity import with_popular_fallback
 from matinee.operators.skew import lookup
 from matinee.operators.votes import EXCLUDED, best_pairs
-from matinee.runtime import TaskSizes, in_parallel, materialize, measured, written
+from matinee.runtime import TaskSizes, counted, in_parallel, materialize, measured, written
 
 # The head's ratings fill this share of a task, and each stretch has at most so many times more than all before it.
 # Every stretch fetches a block's own lists anew, so it should be long enough for its ballots to weigh about as much.
@@ -137,10 +137,9 @@ class _Sweep:
 
     def _on_stretch(self, askers: DataFrame, movies: DataFrame, swept: _Frontier) -> DataFrame:
         """Bound every competing feature by its highest vote, and score what may still clear a bar."""
-        (asking, features), vectors, bar = self._sides(askers, movies), self.vectors, F.col("bar")
+        (asking, features), bar = self._sides(askers, movies), F.col("bar")
         vote = F.col("rating") - F.col("mean_rating") * int(self.between_users)
-        votes = lookup(self.index.members, features.select("feature"), "feature", "left_semi", vectors.longest_list)
-        features = features.join(votes.groupBy("feature").agg(F.max(vote).alias("ceiling")), "feature")
+        features = features.join(self.index.members.groupBy("feature").agg(F.max(vote).alias("ceiling")), "feature")
         if self.between_users:
             features, totals = measured(features.withColumn("band", band_of(F.col("ceiling"))), best=F.max("band"))
             band = band_of(bar - F.col("mean_rating"))
@@ -154,10 +153,7 @@ class _Sweep:
     def _scores(self, asking: DataFrame, features: DataFrame, is_head: bool) -> DataFrame:
         """Scored pairs of ``id`` and ``feature`` that include each user's best ones, of all but the hubs."""
         vectors, index, features = self.vectors, self.index, features.where(~self.vectors.is_hub)
-        fitting, per_block = features.where(index.fits), TaskSizes.of(self.spark).tile_side // 2
-        askers, longest = asking.select("id", *own_depth(asking)), self.matrix.longest(vectors.side)
-        requests = lookup(vectors.entries, askers, "id", busiest=longest)
-        divide = partial(index.blocks, requests, per_block, self._places(asking))
+        fitting, divide = features.where(index.fits), partial(self._blocks, asking)
         ballots, blocks = in_parallel(self.spark, [partial(Ballots.on, fitting, vectors), divide])
         count = partial(best_pairs, k=self.k, between_users=self.between_users, exclude_seen=self.exclude_seen)
 
@@ -170,6 +166,13 @@ class _Sweep:
         jobs = [in_tiles, partial(self._estimates, oversized)] if oversized else [in_tiles]
         return reduce(DataFrame.union, in_parallel(self.spark, jobs))
 
+    def _blocks(self, asking: DataFrame) -> Blocks:
+        """The entries of the ``asking`` vectors, with any depth of theirs. A small batch shuffles no others."""
+        askers, n_askers = counted(asking.select("id", *own_depth(asking)))
+        sizes = {"busiest": self.matrix.longest(self.vectors.side), "table_rows": n_askers}
+        requests = lookup(self.vectors.entries, askers, "id", **sizes)
+        return self.index.blocks(requests, TaskSizes.of(self.spark).tile_side // 2, self._places(asking))
+
     def _places(self, asking: DataFrame) -> DataFrame | None:
         """The order in which vectors fill blocks. It is of no use if the head is the whole catalogue."""
         if self.neighborhoods is None:
