@@ -80,7 +80,8 @@ def test_a_large_table_of_rules_equals_trying_each(spark, as_if_huge):
 
 
 def test_a_suffix_list_with_wildcards_and_exceptions(spark, tmp_path, as_if_huge):
-    (tmp_path / "list.dat").write_text("// made up\n\nuk\nGOV.uk remark\nservice.gov.uk\nuk\n*.ck\n!www.ck\n*.kobe.jp\n")
+    lines = ["// made up", "", "uk", "GOV.uk remark", "service.gov.uk", "uk", "*.ck", "!www.ck", "*.kobe.jp"]
+    (tmp_path / "list.dat").write_text("\n".join(lines))
     parts = {
         "a.tax.service.gov.uk": ("tax.service.gov.uk", "service.gov.uk"),
         "www.leeds.gov.uk": ("leeds.gov.uk", "gov.uk"),
