@@ -3,9 +3,10 @@
 import numpy as np
 import pytest
 
+from matinee import ContentModel
 from matinee.operators import retrieval
 from matinee.operators.factor_search import best_products
-from tests import brute_force
+from tests import brute_force, samples
 from tests.comparing import assert_rows
 from tests.samples import frame
 
@@ -27,3 +28,22 @@ def test_factor_lists_copy_no_user(spark, task_sizes, monkeypatch, stripe_parts)
     scores = enumerate(zip(3 + users @ items.T, is_free))
     wanted = {key: brute_force.best(np.flatnonzero(free), row[free], 1 + key % 7) for key, (row, free) in scores}
     assert_rows(found, brute_force.ranked_rows(wanted))
+
+
+@pytest.mark.parametrize("search", ["lists", "similar", "audiences"])
+def test_content_searches_route_a_query_to_one_bucket_only(spark, task_sizes, monkeypatch, search):
+    task_sizes(tile_entries=1000, tile_side=16)
+    ratings, movies = spark.createDataFrame(samples.ratings()), spark.createDataFrame(samples.movies())
+    model = ContentModel(stop_words=samples.STOP_WORDS).fit(ratings, movies)
+    run = {
+        "lists": lambda: model.recommend(ratings, 6),
+        "similar": model.similar_movies,
+        "audiences": lambda: model.audiences_of_unrated(ratings, 9),
+    }[search]
+    wanted, routed, route = run().collect(), [], retrieval._search
+    task_sizes(routed_products=0)
+    monkeypatch.setattr(retrieval, "ROUTED_COPIES", 0, raising=False)
+    monkeypatch.setattr(retrieval, "_search", lambda probes, *rest: routed.append(probes) or route(probes, *rest))
+    assert_rows(run(), wanted)
+    copies = [row.query_id for probes in routed for row in probes.select("query_id").collect()]
+    assert 0 < len(copies) == len(set(copies))
