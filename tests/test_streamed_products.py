@@ -1,10 +1,11 @@
 """A streamed matrix gives the factors of a blocked one, without sending vectors to blocks."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from matinee import FactorModel, RatingMatrix
-from matinee.operators import products
+from matinee.operators import grid, products, streamed_products
 from matinee.sources import files
 from tests import samples
 from tests.samples import rating_frame
@@ -36,3 +37,17 @@ def test_a_fit_removes_its_earlier_factors_and_nothing_else(spark, task_sizes, m
     users, _ = as_arrays(FactorModel("svd", n_factors=4, max_iterations=2).fit(matrix))
     assert sorted(path.name for path in tmp_path.iterdir()) == ["2", "3", "other"]
     assert len(users) == matrix.count("user")
+
+
+def test_the_order_in_which_parts_arrive_does_not_show():
+    random, ids = np.random.default_rng(0), np.arange(40)
+    values, factors = random.normal(size=(30, 40)), random.normal(size=(40, 5)).astype(np.float32)
+    rows, columns = np.nonzero(values)
+    cells = {"tile": 0 * rows, "id": rows, "other_tile": columns % 4, "other_id": columns, "value": values.ravel()}
+    parts = {tile: grid.to_bytes(grid.as_row(id=ids[tile::4], factors=factors[tile::4])) for tile in range(4)}
+    pieces = streamed_products._pieces(pa.table(cells))
+    pairs = [(pa.scalar(grid.to_bytes(piece)), pa.scalar(parts.get(number))) for number, piece in pieces]
+    norms = np.linalg.norm(factors, axis=0)
+    first, second = (streamed_products._summed(iter(own), 5, norms)[1].product for own in (pairs, pairs[::-1]))
+    np.testing.assert_array_equal(first, second)
+    np.testing.assert_allclose(first, values @ factors, atol=1e-12)
