@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import gc
 import logging
 import threading
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +20,7 @@ from matinee.operators.matrix import RatingMatrix
 from matinee.operators.ratings import filter_min_ratings, valid_ratings
 from matinee.operators.splits import train_test_split
 from matinee.operators.text import TextIndex
-from matinee.runtime import TaskSizes, counted, in_parallel, materialize, single_use
+from matinee.runtime import counted, in_parallel, materialize, single_use
 from matinee.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -62,19 +60,8 @@ class Holdout:
         return cls(RatingMatrix.of(train), *counted(valid_ratings(test).select("user_id", "item_id", "rating")))
 
     def in_turns(self, jobs: Iterable[Callable[[], T]]) -> list[T]:
-        """Run jobs that each fit a model of this size, side by side only while their cells fit one task per core.
-
-        Larger ones keep the cluster busy by themselves, and would just need their disk space all at once. Spark cleans
-        up a turn's checkpoints only after a garbage collection, so there is one before the next.
-        """
-        spark, results = self.test.sparkSession, []
-        room = spark.sparkContext.defaultParallelism * TaskSizes.of(spark).tile_entries
-        for turn in batched(jobs, max(1, room // max(1, self.train.n_cells))):
-            if results:
-                gc.collect()
-                spark._jvm.System.gc()
-            results += in_parallel(spark, turn)
-        return results
+        """Run jobs that each fit a model of this size, as ``RatingMatrix.in_turns`` does."""
+        return self.train.in_turns(jobs)
 
 
 def usable_ratings(ratings: DataFrame, min_ratings: int) -> tuple[DataFrame, int, int]:
